@@ -1,0 +1,35 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """Join skewed ``facts`` to a ``lookup`` table of any size.
+
+    Spark broadcasts the lookup if its size allows. Otherwise it shuffles both sides, and adaptive
+    execution splits the partitions of hot keys. It refuses to split them when an aggregation before
+    or after the join shares the join's shuffle, so neither is allowed to.
+    """
+    condition = on if isinstance(on, (str, Column)) else list(on)
+    return _forget_partitioning(facts.join(_forget_partitioning(lookup), condition, how))
+
+
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Keep every partition as it is, but stop Spark from relying on how they are keyed."""
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all cores by a fine-grained key, ahead of work far larger than the rows.
+
+    Spark sizes tasks by their input bytes, and would leave such work to a few of them.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *key)

@@ -1,0 +1,82 @@
+"""What a database does on INSERT and UPDATE: defaults, ids, constraints and update stamps."""
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickloom.functions.clock import wall_clock
+from tickloom.functions.codes import yes_or_no
+from tickloom.operators.ordering import Order, number_rows
+from tickloom.operators.quality import ColumnRules, column_violations, key_violations
+
+
+class ConstraintError(ValueError):
+    """Rows or a layout break a rule of the table that they are meant for."""
+
+
+def with_defaults(rows: DataFrame, schema: T.StructType, defaults: Mapping[str, object]) -> DataFrame:
+    """``rows`` in the layout of ``schema``. An omitted column takes its default; a null stays null."""
+    unknown = sorted({*rows.columns, *defaults} - set(schema.names))
+    if unknown:
+        raise ConstraintError(f"the table has no column {', '.join(unknown)}")
+    filled = rows.withColumns({name: F.lit(defaults.get(name)) for name in schema.names if name not in rows.columns})
+    return filled.select([F.col(column.name).cast(column.dataType) for column in schema])
+
+
+def assign_ids(rows: DataFrame, existing: DataFrame, order: Order, start: int = 1) -> DataFrame:
+    """Give ``rows`` consecutive values of ``id`` after the greatest existing one, or from ``start``."""
+    last_id = existing.agg(F.coalesce(F.max("id"), F.lit(start - 1))).scalar()
+    return number_rows(rows, order).select((F.col("row_no") + last_id).alias("id"), *rows.columns)
+
+
+def check_insert(table: DataFrame, rows: DataFrame, key: Sequence[str], rules: ColumnRules) -> None:
+    """Raise :class:`ConstraintError` if ``rows`` break a rule, or the key would not be unique."""
+    keys = table.select(*key).unionByName(rows.select(*key))
+    repeated = key_violations(keys, key, primary=True).select(*key, F.lit("unique").alias("rule"))
+    example = column_violations(rows, rules, key).unionByName(repeated, allowMissingColumns=True).first()
+    if example:
+        raise ConstraintError(f"rows cannot be inserted, for example {example.asDict()}")
+
+
+def update_rows(table: DataFrame, condition: Column | str, values: Mapping[str, object], now: datetime) -> DataFrame:
+    """Set ``values`` in the rows that meet ``condition``, and stamp them even if nothing changed."""
+    unknown = sorted(set(values) - set(table.columns))
+    if unknown:
+        raise ConstraintError(f"the table has no column {', '.join(unknown)}")
+    matches = F.expr(condition) if isinstance(condition, str) else condition
+    changes = {**values, "updated_at": wall_clock(now)}
+    return table.withColumns(
+        {
+            name: F.when(matches, F.lit(value).cast(table.schema[name].dataType)).otherwise(F.col(name))
+            for name, value in changes.items()
+        }
+    )
+
+
+def conform(
+    rows: DataFrame, schema: T.StructType, renames: Mapping[str, str], required: Sequence[str]
+) -> DataFrame:
+    """Bring an older or differently ordered layout to ``schema``.
+
+    Columns are renamed, then matched by name; absent ones are null unless ``required``. Text becomes
+    a boolean by Y and N, and a list by its commas.
+    """
+    renamed = rows.withColumnsRenamed({old: new for old, new in renames.items() if new not in rows.columns})
+    lacking = [name for name in required if name not in renamed.columns]
+    if lacking:
+        raise ConstraintError(f"the export lacks the required column {', '.join(lacking)}")
+
+    def converted(column: T.StructField) -> Column:
+        if column.name not in renamed.columns:
+            return F.lit(None)
+        value, is_text = F.col(column.name), isinstance(renamed.schema[column.name].dataType, T.StringType)
+        if is_text and isinstance(column.dataType, T.BooleanType):
+            return yes_or_no(value)
+        if is_text and isinstance(column.dataType, T.ArrayType):
+            return F.regexp_extract_all(value, F.lit(r"[^,\s{}]+"), 0)
+        return value
+
+    return renamed.select([converted(column).cast(column.dataType).alias(column.name) for column in schema])

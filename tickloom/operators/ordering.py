@@ -1,0 +1,97 @@
+"""First and last rows, row numbers, ranks and pages, none of which needs a single-task sort."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.money import quotient
+from tickloom.operators.joins import lookup_join
+from tickloom.sources.workspace import materialize
+
+PAGE_SIZE = 100
+
+# Up to this many leading rows are cheaper to find with a top-k than with a full sort.
+_TOP_K_ROWS = 10_000
+
+Order = Sequence[Column | str]
+
+
+def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by ``order``, then by its other columns; nulls are lowest.
+
+    This is an aggregation, so a key's rows are reduced before the shuffle, however many they are.
+    """
+    return _extreme_per_key(rows, key, order, "max")
+
+
+def first_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's smallest row by ``order``, then by its other columns; nulls are lowest."""
+    return _extreme_per_key(rows, key, order, "min")
+
+
+def _extreme_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
+    ranking = [*order, *(column for column in rows.columns if column not in (*key, *order))]
+    chosen = F.call_function(extreme, F.struct(*ranking)).alias("chosen")
+    columns = [column if column in key else f"chosen.{column}" for column in rows.columns]
+    return rows.groupBy(*key).agg(chosen).select(columns)
+
+
+def number_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``row_no``, counting from 1 in the given total order, and the ``row_count`` of the table.
+
+    The rows are sorted into ranges and stored, so that a retried task cannot see other ranges. Only
+    one count per range is collected, to offset the positions inside the ranges.
+    """
+    position = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    stored = materialize(rows.orderBy(*order).withColumns(position), "sorted")
+    ranges = stored.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    shifts = [0] * (max((number for number, _, _ in ranges), default=0) + 1)
+    total = 0
+    for number, first_serial, size in sorted(ranges):
+        shifts[number] = total + 1 - first_serial
+        total += size
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_range]")
+    numbers = {"row_no": F.col("_serial") + shift, "row_count": F.lit(total).cast("long")}
+    return stored.withColumns(numbers).drop(*position)
+
+
+def rank_descending(rows: DataFrame, value: str, row_id: str, name: str) -> DataFrame:
+    """Add column ``name``: 1 plus the number of rows with a greater non-null ``value``."""
+    numbered = number_rows(rows, [F.desc(value), row_id])
+    ranks = numbered.groupBy(value).agg(F.min("row_no").alias(name))
+    return lookup_join(numbered, ranks, value, "left").select(*rows.columns, name)
+
+
+def paginate(rows: DataFrame, order: Order, size: int = PAGE_SIZE) -> DataFrame:
+    """Give each row its ``page_no`` (from 0), its ``line_no`` (from 1) and a ``has_next`` flag."""
+    if size < 1:
+        raise ValueError("a page holds at least one row")
+    offset = F.col("row_no") - 1
+    page_no = quotient(offset, size)
+    return number_rows(rows, order).select(
+        page_no.alias("page_no"),
+        (offset % size + 1).cast("int").alias("line_no"),
+        ((page_no + 1) * size < F.col("row_count")).alias("has_next"),
+        *rows.columns,
+    )
+
+
+def single_page(rows: DataFrame, order: Order, number: int, size: int = PAGE_SIZE) -> DataFrame:
+    """One page of :func:`paginate`. Early pages are found without sorting the table."""
+    if number < 0:
+        raise ValueError("pages are numbered from 0")
+    needed = (number + 1) * size + 1
+    leading = rows.orderBy(*order).limit(needed) if needed <= _TOP_K_ROWS else rows
+    return paginate(leading, order, size).where(F.col("page_no") == number).orderBy("line_no")
+
+
+def preview(rows: DataFrame, order: Order, count: int = 10) -> DataFrame:
+    """The first ``count`` rows in the given order, numbered in ``row_no``."""
+    row_no = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(count).select(row_no.alias("row_no"), "*")
+
+
+def alternate_rows(rows: DataFrame, sequence_id: str = "id") -> DataFrame:
+    """Every other row of a numbered table: those whose sequence id is odd."""
+    return rows.where(F.pmod(sequence_id, F.lit(2)) == 1)

@@ -1,0 +1,78 @@
+"""The constraints of a database, as audits that work on any table."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.operators.joins import lookup_join
+
+
+@dataclass(frozen=True)
+class ColumnRules:
+    """Columns that must be filled, the longest texts allowed, and the most digits before the point."""
+
+    required: Sequence[str] = ()
+    max_length: Mapping[str, int] = field(default_factory=dict)
+    whole_digits: Mapping[str, int] = field(default_factory=dict)
+
+
+def stack_findings(findings: Iterable[DataFrame]) -> DataFrame:
+    """Several audits' findings in one frame; columns that an audit lacks are null."""
+    return reduce(lambda stacked, more: stacked.unionByName(more, allowMissingColumns=True), findings)
+
+
+def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows of each named table."""
+    return stack_findings(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    )
+
+
+def duplicate_rows(rows: DataFrame) -> DataFrame:
+    """Whole rows that occur more than once, with their number of ``copies``. Nulls equal nulls."""
+    return _with_copies(rows).where("copies > 1")
+
+
+def key_violations(rows: DataFrame, key: Sequence[str], primary: bool = False) -> DataFrame:
+    """Key values that occur more than once, with their ``row_count`` and distinct ``versions``.
+
+    One version means plain copies; more mean a conflict. A null passes a unique key, but breaks a
+    ``primary`` one even if it occurs once.
+    """
+    has_null = F.expr(" OR ".join(f"`{column}` IS NULL" for column in key))
+    return (
+        _with_copies(rows if primary else rows.where(~has_null))
+        .groupBy(*key)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
+        .where((F.col("row_count") > 1) | has_null)
+    )
+
+
+def column_violations(rows: DataFrame, rules: ColumnRules, shown: Sequence[str]) -> DataFrame:
+    """One row per input row and broken rule: the ``shown`` columns, ``column_name`` and ``rule``."""
+    checks = [
+        *((column, "required", F.isnull(column)) for column in rules.required),
+        *((column, "length", F.length(column) > limit) for column, limit in rules.max_length.items()),
+        *((column, "precision", F.abs(column) >= 10**digits) for column, digits in rules.whole_digits.items()),
+    ]
+    if not checks:
+        raise ValueError("there is no rule to check")
+    findings = [
+        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+        for column, rule, broken in checks
+    ]
+    offenders = rows.where(reduce(lambda either, broken: either | broken, (broken for _, _, broken in checks)))
+    return offenders.select(*shown, F.inline(F.array(*findings))).where("rule IS NOT NULL")
+
+
+def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """The child rows whose ``column`` is filled but occurs nowhere in the parent's column."""
+    known = parent.select(F.col(parent_column).alias(column)).distinct()
+    return lookup_join(child.where(F.isnotnull(column)), known, column, "left_anti").select(child.columns)
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))

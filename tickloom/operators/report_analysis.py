@@ -1,0 +1,26 @@
+"""What exported backtest reports say when they are taken together."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.money import ratio
+from tickloom.sources.reports import day_lines, distinct_reports, report_days
+
+VOLATILITY_BAND = 5
+
+
+def results_by_condition(reports: DataFrame) -> DataFrame:
+    """Day results by weekday (1 is Monday), breakout and volatility band. A file saved twice counts once."""
+    band = (F.floor(F.col("vol_entry") / VOLATILITY_BAND) * VOLATILITY_BAND).try_cast("int")
+    return (
+        report_days(day_lines(distinct_reports(reports)))
+        .where("breakout IS NOT NULL AND vol_entry IS NOT NULL")
+        .groupBy((F.weekday("trade_date") + 1).alias("weekday"), "breakout", band.alias("vol_band"))
+        .agg(
+            F.count("*").alias("days"),
+            F.count_distinct("report_id").alias("reports"),
+            F.count_if(F.col("profit") > 0).alias("win_days"),
+            ratio(F.sum("profit"), F.count("*")).alias("avg_profit"),
+            F.min("profit").alias("worst_day"),
+        )
+    )

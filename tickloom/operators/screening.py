@@ -1,0 +1,20 @@
+"""Bad rows are never dropped silently: they get a ``reason``, which is null for good rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def first_reason(**faults: Column) -> Column:
+    """The name of the first fault that applies; null if none does."""
+    return F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
+
+
+def accepted(rows: DataFrame) -> DataFrame:
+    """The good rows, without the ``reason`` and the raw ``payload`` that only bad rows need."""
+    return rows.where("reason IS NULL").drop("reason", "payload")
+
+
+def rejected(rows: DataFrame, *locators: str) -> DataFrame:
+    """The bad rows: whole, or as the ``locators`` that find them plus ``reason`` and ``payload``."""
+    bad = rows.where("reason IS NOT NULL")
+    return bad.select(*locators, "reason", "payload") if locators else bad

@@ -1,0 +1,91 @@
+"""Running values along each key's timeline, without one task per key.
+
+A window over a whole key sends all rows of a busy instrument or order to one task. Here the
+timeline is cut into slices. Each slice is summed up, the few summaries are accumulated per key,
+and every slice then runs on its own, starting from the value that was carried into it.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import bucket_start
+from tickloom.operators.joins import lookup_join
+
+SLICE_SECONDS = 3600
+
+
+class Running(NamedTuple):
+    """A value and an aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``."""
+
+    aggregate: Callable[[str], Column]
+    value: Column
+
+
+def with_preceding(
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    tie_break: Sequence[str],
+    slice_seconds: int = SLICE_SECONDS,
+    **running: Running,
+) -> DataFrame:
+    """Add each ``running`` aggregate over the rows of the same key that come strictly before.
+
+    Rows are ordered by the non-null ``time``, then by ``tie_break``. A key's first row gets nulls.
+    """
+
+    def over_preceding(window) -> dict[str, Column]:
+        preceding = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: spec.aggregate(name).over(preceding) for name, spec in running.items()}
+
+    sliced = rows.withColumn("_slice", bucket_start(F.col(time), slice_seconds))
+    sliced = sliced.withColumns({name: spec.value for name, spec in running.items()})
+    carried = (
+        sliced.groupBy(*key, "_slice")
+        .agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
+        .withColumns(over_preceding(Window.partitionBy(*key).orderBy("_slice")))
+        .dropna(how="all", subset=list(running))
+    )
+    # A carried row has no time, so it sorts to the front of its slice.
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumns(over_preceding(Window.partitionBy(*key, "_slice").orderBy(time, *tie_break)))
+        .where(F.col(time).isNotNull())
+        .drop("_slice")
+    )
+
+
+def join_asof(
+    requests: DataFrame,
+    facts: DataFrame,
+    key: Sequence[str],
+    time: str,
+    slice_seconds: int = SLICE_SECONDS,
+    **running: Running,
+) -> DataFrame:
+    """Give each request the ``running`` aggregates over the facts of its key at or before its time.
+
+    Both frames name ``key`` and ``time`` alike; requests without such facts get nulls. Facts of keys
+    that nobody asks for are dropped, and slices without a request shrink to one row before they are
+    shuffled. ``requests`` is read several times, so materialize it first if it is costly.
+    """
+    asked = requests.select(*key, time).dropna()
+    slice_start = bucket_start(F.col(time), slice_seconds).alias("_slice")
+    asked_slices = asked.select(*key, slice_start, F.lit(True).alias("_asked")).distinct()
+
+    values = [spec.value.alias(name) for name, spec in running.items()]
+    relevant = lookup_join(facts, asked.select(*key).distinct(), key, "left_semi")
+    relevant = relevant.where(F.col(time).isNotNull()).select(*key, time, slice_start, *values)
+    reduced = (
+        lookup_join(relevant, asked_slices, [*key, "_slice"], "left")
+        .groupBy(*key, F.when(F.col("_asked"), F.col(time)).otherwise(F.col("_slice")).alias(time))
+        .agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
+    )
+
+    timeline = reduced.unionByName(asked.distinct().withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    totals = {name: Running(spec.aggregate, F.col(name)) for name, spec in running.items()}
+    answers = with_preceding(timeline, key, time, ["_asked"], slice_seconds, **totals).where("_asked")
+    return lookup_join(requests, answers.drop("_asked"), [*key, time], "left")

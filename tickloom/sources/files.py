@@ -1,0 +1,45 @@
+"""Small metadata operations on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``root``, configured like the session."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def glob(self, pattern: str) -> list[str]:
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def last_match(self, pattern: str) -> str | None:
+        """The path that sorts last among those that match."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. An existing file is never replaced."""
+        target, draft = self._path(path), self._path(f"{path}.{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{path} was created by another writer")
+
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._path(pattern)) or []

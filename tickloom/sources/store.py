@@ -1,0 +1,210 @@
+"""Output tables that change atomically.
+
+Overwriting a folder in place loses the table if the job stops midway, and cannot be done while
+the job reads from it. So Spark writes each change to a new ``load=...`` folder, and a small commit
+file then lists the folders that make up the table. Half-written loads are never listed, and
+nothing is ever deleted. A table has one writer at a time.
+"""
+
+import json
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, field
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickloom.sources.files import FileSystem
+
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "mode": "FAILFAST",
+    },
+}
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int = 0
+    file_format: str = "parquet"
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+class StoredTable:
+    """A Parquet or CSV table under ``path``.
+
+    ``partition_by`` names non-null columns with few values, such as codes, dates and months;
+    ``sort_by`` orders the rows inside each file. Readers need only the path.
+
+    Every write can carry ``notes``, small values that are committed together with the rows. Jobs
+    use them to remember how far they got.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
+        self.file_format = file_format
+        self._files = FileSystem(spark, self.path)
+
+    def exists(self) -> bool:
+        return self._current().number > 0
+
+    def notes(self) -> dict:
+        return self._current().notes
+
+    def partition_values(self, column: str) -> list[str]:
+        """The stored values of a partition column, as text and in order."""
+        levels = (level.partition("=") for folder in self._current().folders for level in folder.split("/"))
+        return sorted({value for name, _, value in levels if name == column})
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned frame."""
+        commit = self._current()
+        if not commit.number:
+            raise FileNotFoundError(f"no table has been committed at {self.path}")
+        return self._read(commit, commit.folders)
+
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
+        """Make ``rows`` the whole table. Like all writes, returns the written rows as stored."""
+        return self._publish(self._current(), rows.schema, [], self._write(rows), notes)
+
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
+        commit = self._current_like(rows)
+        return self._publish(commit, rows.schema, commit.folders, self._write(rows), notes)
+
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that ``rows`` fall in and leave the others untouched."""
+        commit = self._current_like(rows)
+        written = self._write(rows)
+        touched = {_partition_of(folder) for folder in written}
+        kept = [folder for folder in commit.folders if _partition_of(folder) not in touched]
+        return self._publish(commit, rows.schema, kept, written, None)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        notes: Mapping | None = None,
+    ) -> DataFrame:
+        """Rewrite the partitions that ``rows`` fall in as ``combine(stored, rows)``.
+
+        Other partitions are neither read nor written. If nothing is stored there yet, ``rows`` are
+        written as they are.
+        """
+        commit = self._current_like(rows)
+        touched = self._folders_touched(commit, rows)
+        merged = combine(self._read(commit, touched), rows).select(rows.columns) if touched else rows
+        kept = sorted(set(commit.folders) - set(touched))
+        return self._publish(commit, rows.schema, kept, self._write(merged), notes)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``rows``, replacing stored rows with the same key. The key must decide the partition."""
+        return self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
+
+    def unused_loads(self) -> list[str]:
+        """Superseded and half-written load folders, for a retention job to remove."""
+        used = {folder.partition("/")[0] for folder in self._current().folders}
+        return [load for load in self._files.glob(f"{self.path}/load=*") if load.split("/")[-1] not in used]
+
+    def _current(self) -> _Commit:
+        latest = self._files.last_match(f"{self.path}/_commits/*.json")
+        return _Commit(**json.loads(self._files.read_text(latest))) if latest else _Commit()
+
+    def _current_like(self, rows: DataFrame) -> _Commit:
+        commit = self._current()
+        if commit.number:
+            stored, offered = StructType.fromJson(commit.schema).simpleString(), rows.schema.simpleString()
+            if stored != offered:
+                raise ValueError(f"{self.path} holds {stored}, not {offered}")
+        return commit
+
+    def _folders_touched(self, commit: _Commit, rows: DataFrame) -> list[str]:
+        if not (self.partition_by and commit.folders):
+            return commit.folders
+        touched = {
+            "/".join(f"{column}={row[column]}" for column in self.partition_by)
+            for row in rows.select(self.partition_by).distinct().collect()
+        }
+        return [folder for folder in commit.folders if _partition_of(folder) in touched]
+
+    def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(nulls).limit(0)
+        reader = self.spark.read.format(commit.file_format).schema(schema)
+        reader = reader.options(basePath=self.path, **FORMAT_OPTIONS[commit.file_format])
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(schema.names)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write a new load and return its folders, relative to the table."""
+        load = f"load={uuid4()}"
+        if self.partition_by:
+            # Gathers each partition into few files, and splits one that is too large for a task.
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        writer.partitionBy(self.partition_by).save(f"{self.path}/{load}")
+        levels = "".join(f"/{column}=*" for column in self.partition_by)
+        return [folder[folder.rindex(load) :] for folder in self._files.glob(f"{self.path}/{load}{levels}")]
+
+    def _publish(
+        self, previous: _Commit, schema: StructType, kept: list[str], written: list[str], notes: Mapping | None
+    ) -> DataFrame:
+        all_notes = {**previous.notes, **(notes or {})}
+        commit = _Commit(previous.number + 1, self.file_format, schema.jsonValue(), kept + written, all_notes)
+        self._files.publish_text(f"{self.path}/_commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+        return self._read(commit, written)
+
+
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run independent writes as concurrent Spark jobs and return their results in order."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [job.result() for job in running]
+
+
+def replace_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Store each frame as the table of its name in ``folder``, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+
+    def write(name: str) -> Callable[[], DataFrame]:
+        return lambda: StoredTable(spark, f"{folder}/{name}").replace(tables[name])
+
+    return dict(zip(tables, write_together(spark, *map(write, tables))))
+
+
+def observed_counts(observation: Observation, names: Sequence[str]) -> dict[str, int]:
+    """The counts that were observed during a finished write."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        # Spark drops the observation from a plan that turns out to have no rows.
+        return dict.fromkeys(names, 0)

@@ -1,0 +1,51 @@
+"""Working folders and intermediate results, kept where every executor can reach them."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="tickloom-")
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    The result is computed once and survives the loss of executors. Spark also learns its true
+    size, so it can broadcast a small result instead of shuffling the large table it is joined to.
+    """
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached while several outputs are written from them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
