@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tickloom.backtest.market import with_option_prices
-from tickloom.backtest.marks import with_marks
-from tickloom.backtest.schedule import index_bars, schedule_runs, with_volatility
+from tickloom.backtest.marks import excursions
+from tickloom.backtest.schedule import RUN_KEY, index_bars, schedule_runs, with_volatility
 from tickloom.backtest.trades import enter_legs, exit_legs, settle
 from tickloom.operators.bars import opening_gaps, usable_bars
 from tickloom.operators.joins import lookup_join
@@ -27,11 +27,15 @@ class Backtester:
     def entered(self, configs: DataFrame) -> DataFrame:
         return enter_legs(with_option_prices(self.scheduled(configs), self.master, self.fo_bars))
 
-    def marked(self, configs: DataFrame) -> DataFrame:
-        return with_marks(exit_legs(self.entered(configs)))
+    def exited(self, configs: DataFrame) -> DataFrame:
+        return exit_legs(self.entered(configs))
 
     def settled(self, configs: DataFrame) -> DataFrame:
-        return settle(exit_legs(self.entered(configs)))
+        return settle(self.exited(configs))
+
+    def settled_with_excursions(self, configs: DataFrame) -> DataFrame:
+        exited = self.exited(configs)
+        return settle(exited).join(excursions(exited), list(RUN_KEY), "left")
 
     def with_market_context(self, runs: DataFrame) -> DataFrame:
         """Add the index's opening gap and the move of the volatility index; nulls where unknown."""

@@ -1,42 +1,48 @@
 """Parameter sets as validated backtest configurations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import is_clock_time
 from tickloom.operators.instruments import watched_indices
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordering import first_per_group
-from tickloom.operators.screening import first_reason
 
 DEFAULT_END_TIME = "15:05:00"
 
+# Why a configuration's legs cannot be traded; null if they can.
+LEG_FAULT = """
+    CASE WHEN legs IS NULL OR size(legs) = 0 THEN 'no_legs'
+         WHEN exists(legs, leg -> (leg.side IN ('BUY', 'SELL')) IS NOT TRUE) THEN 'unknown_side'
+         WHEN exists(legs, leg -> (leg.option_type IN ('CE', 'PE')) IS NOT TRUE) THEN 'unknown_option_type'
+         WHEN exists(legs, leg -> (bigint(leg.lots) * lot_size > 0) IS NOT TRUE) THEN 'no_units'
+         WHEN exists(legs, leg -> leg.stop_pct IS NOT NULL AND leg.stop_points IS NOT NULL) THEN 'two_kinds_of_stop'
+    END"""
+
 
 def stored_configurations(params: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row per parameter set, with its index's terms and its valid, distinct ``entry_times``.
 
     A set names its index by name or alias. One that can never trade has a ``reason``.
     """
-    indices = watched_indices(watchlist).select(
-        F.explode(F.array("underlying", "alias")).alias("called"), "underlying", "spot_name", "step", "lot_size"
+    indices = watched_indices(watchlist).selectExpr(
+        "explode(array(underlying, alias)) AS called", "underlying", "spot_name", "step", "lot_size"
     )
     end_time = F.col("end_time")
-    entry_times = F.filter(
-        "start_time", lambda start: is_clock_time(start) & is_clock_time(end_time) & (start < end_time)
-    )
-    schedule_fault = first_reason(
-        unknown_underlying=F.isnull("underlying"),
-        invalid_end_time=~is_clock_time(end_time),
-        no_valid_start_time=F.isnull("entry_times") | (F.size("entry_times") == 0),
-        reversed_dates=F.col("from_date") > F.col("to_date"),
-    )
+    valid_starts = F.filter("start_time", lambda start: is_clock_time(start) & (start < end_time))
+    schedule_fault = """
+        CASE WHEN underlying IS NULL THEN 'unknown_underlying'
+             WHEN end_time IS NULL THEN 'invalid_end_time'
+             WHEN entry_times IS NULL OR size(entry_times) = 0 THEN 'no_valid_start_time'
+             WHEN from_date > to_date THEN 'reversed_dates'
+        END"""
     return (
-        params.withColumnsRenamed({"id": "config_id", "underlying": "called"})
-        .fillna(DEFAULT_END_TIME, "end_time")
+        params.withColumnRenamed("underlying", "called")
+        .withColumn("end_time", F.when(end_time.isNull(), DEFAULT_END_TIME).when(is_clock_time(end_time), end_time))
+        .withColumn("entry_times", F.sort_array(F.array_distinct(valid_starts)))
         .transform(lookup_join, first_per_group(indices, ["called"], ["underlying"]), "called", "left")
-        .withColumn("entry_times", F.sort_array(F.array_distinct(entry_times)))
-        .select(
-            "config_id",
+        .selectExpr(
+            "id AS config_id",
             "underlying",
             "spot_name",
             "step",
@@ -50,25 +56,6 @@ def stored_configurations(params: DataFrame, watchlist: DataFrame) -> DataFrame:
             "target",
             "stop_loss",
             "legs",
-            F.coalesce(schedule_fault, leg_fault()).alias("reason"),
+            f"coalesce({schedule_fault}, {LEG_FAULT}) AS reason",
         )
     )
-
-
-def leg_fault() -> Column:
-    """Why a configuration's ``legs`` cannot be traded; null if they can."""
-
-    def fails(rule) -> Column:
-        return F.exists("legs", lambda leg: ~rule(leg).eqNullSafe(True))
-
-    return first_reason(
-        no_legs=F.isnull("legs") | (F.size("legs") == 0),
-        unknown_side=fails(lambda leg: leg.side.isin("BUY", "SELL")),
-        unknown_option_type=fails(lambda leg: leg.option_type.isin("CE", "PE")),
-        no_units=fails(lambda leg: leg_units(leg) > 0),
-        stop_in_percent_and_points=fails(lambda leg: leg.stop_pct.isNull() | leg.stop_points.isNull()),
-    )
-
-
-def leg_units(leg: Column) -> Column:
-    return leg.lots.cast("long") * F.col("lot_size")

@@ -1,15 +1,18 @@
 """The contracts that a run trades, and their prices through the day."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import count_leading
-from tickloom.functions.money import nearest_strike, to_hundredths
+from tickloom.functions.arrays import last_offset
+from tickloom.functions.money import nearest_strike
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.contracts import CHAIN_KEY, option_chain, with_next_expiry
-from tickloom.operators.joins import lookup_join
+from tickloom.operators.joins import lookup_join, spread
 from tickloom.sources.workspace import materialize
 
+_LOOKAHEAD_PASSES = 4
+LOOKAHEAD = 2**_LOOKAHEAD_PASSES
+
 _PAIR_KEY = ("strike", "trade_date", "underlying")
 _SIDES = ("call", "put")
 
@@ -18,7 +21,7 @@ def pick_contracts(runs: DataFrame, master: DataFrame) -> DataFrame:
     """Add the at-the-money ``strike``, the nearest ``expiry``, ``call_contract`` and ``put_contract``."""
     struck = runs.withColumn("strike", nearest_strike(F.col("spot_entry"), F.col("step")))
     chain = option_chain(master, "description", call="call_contract", put="put_contract")
-    return lookup_join(with_next_expiry(struck, master, F.col("trade_date")), chain, CHAIN_KEY, "left")
+    return lookup_join(with_next_expiry(struck, master, "trade_date"), chain, CHAIN_KEY, "left")
 
 
 def with_option_prices(runs: DataFrame, master: DataFrame, fo_bars: DataFrame) -> DataFrame:
@@ -32,11 +35,10 @@ def with_option_prices(runs: DataFrame, master: DataFrame, fo_bars: DataFrame) -
     pairs = picked.select(*_PAIR_KEY, "call_contract", "put_contract").distinct()
     # Rows that carry a day of prices are too wide to be worth broadcasting.
     paths = price_paths(pairs, fo_bars).hint("merge")
-    return lookup_join(picked, paths, _PAIR_KEY, "left").withColumns(
-        {
-            "first_bar": F.expr("cast(array_position(times, entry_ts) AS int) - 1"),
-            "last_bar": count_leading(F.col("times"), lambda time: time <= F.col("end_ts")) - 1,
-        }
+    return lookup_join(picked, paths, _PAIR_KEY, "left").selectExpr(
+        "*",
+        "int(array_position(times, entry_ts)) - 1 AS first_bar",
+        f"{last_offset('times', '<= end_ts')} AS last_bar",
     )
 
 
@@ -44,38 +46,49 @@ def price_paths(pairs: DataFrame, fo_bars: DataFrame) -> DataFrame:
     """One row per call-and-put pair and day, holding that day's bars as parallel arrays.
 
     ``times`` lists the moments at which either contract has a bar, so the clock bounds its length.
-    ``call_bars`` and ``put_bars`` hold prices in hundredths: ``high`` and ``low``, null where the
-    contract has no bar; ``close``, carried over such holes; and ``latest``, the offset of the bar
-    that the close comes from.
-    """
-    wanted = pairs.withColumn("name", F.explode(F.array("call_contract", "put_contract")))
-    bars = fo_bars.where(has_prices()).withColumn("trade_date", F.to_date("datetime"))
-    in_time_order = Window.partitionBy(*_PAIR_KEY).orderBy("datetime")
-    so_far = in_time_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def finished(side: str) -> Column:
-        return F.max(F.when(F.col("name") == F.col(f"{side}_contract"), F.struct(*COMPLETENESS))).alias(side)
-
-    def prices(side: str) -> Column:
-        bar = F.col(side)
-        return F.struct(
-            to_hundredths(bar.high).alias("high"),
-            to_hundredths(bar.low).alias("low"),
-            F.last(to_hundredths(bar.close), ignorenulls=True).over(so_far).alias("close"),
-            F.max(F.when(bar.isNotNull(), F.col("offset"))).over(so_far).alias("latest"),
-        ).alias(side)
-
-    def arrays(side: str) -> Column:
-        parts = (F.col(f"day.{side}.{part}").alias(part) for part in ("high", "low", "close", "latest"))
-        return F.struct(*parts).alias(f"{side}_bars")
+    ``call_bars`` and ``put_bars`` hold prices in whole hundredths, which are as exact as decimals
+    and far cheaper:
 
+    - ``high`` and ``low``, null where the contract has no bar;
+    - ``high_ahead`` and ``low_ahead``, their extremes over the next ``LOOKAHEAD`` offsets;
+    - ``close``, carried over holes, and ``latest``, the offset of the bar that it comes from.
+    """
+    wanted = pairs.selectExpr("*", "explode(array(call_contract, put_contract)) AS name")
+    bars = fo_bars.where(has_prices()).selectExpr("*", "to_date(datetime) AS trade_date")
+    finished = (f"max(if(name = {side}_contract, struct({', '.join(COMPLETENESS)}), NULL)) AS {side}" for side in _SIDES)
+    prices = (f"bigint({side}.{price} * 100) AS {side}_{price}" for side in _SIDES for price in ("high", "low", "close"))
+    offsets = (f"filter(sequence(0, size(day) - 1), bar -> day[bar].{side}_close IS NOT NULL) AS {side}_offsets" for side in _SIDES)
     return (
         lookup_join(bars, wanted, ["name", "trade_date"])
         .groupBy("datetime", *_PAIR_KEY)
-        .agg(*map(finished, _SIDES))
-        .withColumn("offset", F.row_number().over(in_time_order) - 1)
-        .select(*_PAIR_KEY, "datetime", *map(prices, _SIDES))
+        .agg(*map(F.expr, finished))
+        .selectExpr(*_PAIR_KEY, f"struct(datetime, {', '.join(prices)}) AS moment")
+        .transform(spread, *_PAIR_KEY)
         .groupBy(*_PAIR_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("datetime", *_SIDES))).alias("day"))
-        .select(*_PAIR_KEY, F.col("day.datetime").alias("times"), *map(arrays, _SIDES))
+        .agg(F.expr("sort_array(collect_list(moment)) AS day"))
+        .selectExpr("*", *offsets)
+        .selectExpr("*", *map(_latest_offsets, _SIDES))
+        .selectExpr(*_PAIR_KEY, "day.datetime AS times", *map(_price_arrays, _SIDES))
     )
+
+
+def _latest_offsets(side: str) -> str:
+    earlier = f"get({side}_offsets, {last_offset(f'{side}_offsets', '< bar')})"
+    return f"transform(day, (moment, bar) -> if(moment.{side}_close IS NULL, {earlier}, bar)) AS {side}_latest"
+
+
+def _price_arrays(side: str) -> str:
+    def ahead(price: str, extreme: str) -> str:
+        # Each pass doubles the number of offsets that an element covers.
+        shifts = ", ".join(str(2**power) for power in range(_LOOKAHEAD_PASSES))
+        return f"""aggregate(array({shifts}), day.{side}_{price}, (near, shift) ->
+            zip_with(near, slice(near, shift + 1, size(near)), (here, there) -> {extreme}(here, there)))"""
+
+    return f"""named_struct(
+        'high', day.{side}_high,
+        'low', day.{side}_low,
+        'high_ahead', {ahead("high", "greatest")},
+        'low_ahead', {ahead("low", "least")},
+        'close', transform({side}_latest, bar -> day[bar].{side}_close),
+        'latest', {side}_latest
+    ) AS {side}_bars"""

@@ -1,96 +1,87 @@
-"""The combined mark-to-market result of a run from moment to moment."""
+"""The combined mark-to-market result of a run from moment to moment.
 
-from pyspark.sql import Column, DataFrame
+A run is expanded to one row per bar and aggregated again inside the same task, so only one row per
+run is shuffled.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.backtest import rules
+from tickloom.backtest.rules import as_amount, sum_over_legs
 from tickloom.backtest.schedule import RUN_KEY
-from tickloom.functions.arrays import bind
-from tickloom.functions.money import AMOUNT, from_hundredths, to_hundredths
-
-
-def with_marks(exited: DataFrame) -> DataFrame:
-    """Add ``marks``: the run's result in hundredths at every offset from ``first_bar`` to ``last_bar``.
-
-    An open leg is worth its latest close; a closed leg stays frozen at its exit price.
-    """
-    first_bar = F.col("first_bar")
-
-    def add_leg(marks: Column, leg: Column) -> Column:
-        while_open = F.slice(rules.bars_of(leg).close, first_bar + 1, leg.exit.bar - first_bar)
-        return F.zip_with(
-            marks,
-            while_open,
-            lambda mark, close: mark + (F.coalesce(close, leg.exit.price) - leg.entry) * leg.sign * leg.units,
-        )
-
-    flat = F.expr("array_repeat(0L, last_bar - first_bar + 1)")
-    return exited.withColumn("marks", F.aggregate("legs", flat, add_leg))
+from tickloom.operators.screening import accepted
 
+# Between two exits the same legs are open, so the mark is a fixed amount plus multiples of the
+# call's and the put's close. That keeps the work per bar independent of the number of legs.
+_STRETCHES = f"""
+    transform(array_distinct(array_prepend(exits.bar, first_bar)), since -> named_struct(
+        'since', since,
+        'through', coalesce(array_min(filter(exits.bar, bar -> bar > since)) - 1, since),
+        'fixed', {sum_over_legs("(if(leaving.bar > since, 0, leaving.price) - leg.entry) * leg.signed_units")},
+        'calls', {sum_over_legs("if(leaving.bar > since AND leg.is_call, leg.signed_units, 0)")},
+        'puts', {sum_over_legs("if(leaving.bar > since AND NOT leg.is_call, leg.signed_units, 0)")}
+    ))"""
 
-def with_extremes(marked: DataFrame) -> DataFrame:
-    """Add the greatest and least mark, ``max_profit`` and ``max_loss``, and when each first occurred."""
-    columns = {}
-    for name, mark in {"max_profit": F.array_max("marks"), "max_loss": F.array_min("marks")}.items():
-        columns[name] = from_hundredths(mark, AMOUNT)
-        columns[f"{name}_ts"] = _time_of_mark(F.array_position("marks", mark))
-    return marked.withColumns(columns)
 
+def run_marks(exited: DataFrame, *carried: str) -> DataFrame:
+    """One row per traded run and moment: its ``bar`` offset, its ``time`` and the ``mark`` in hundredths.
 
-def money_exits(marked: DataFrame) -> DataFrame:
-    """When each run's mark first reaches its money ``stop_loss`` or ``target``, and the mark then."""
-
-    def first_breach(limit: Column) -> Column:
-        def breached(mark: Column, step: Column) -> Column:
-            bar = F.col("first_bar") + step
-            has_bar = F.exists("legs", lambda leg: (bar <= leg.exit.bar) & rules.bars_of(leg).high[bar].isNotNull())
-            # Where no open leg has a bar the mark repeats, so only the 0 of the entry can be new there.
-            return ((mark <= limit.stop) | (mark >= limit.target)) & (step > 0) & ((mark != 0) | has_bar)
+    A run's moments are its entry and every bar of one of its legs through that leg's exit. An open
+    leg is worth its latest close; a closed leg stays frozen at its exit price.
+    """
 
-        return F.array_position(F.transform("marks", breached), True).cast("int")
+    def last_exit(of_side: str) -> str:
+        return f"array_max(zip_with(legs, exits, (leg, leaving) -> if({of_side}, leaving.bar, -1)))"
 
-    stop = to_hundredths(F.col("stop_loss"))
-    limits = F.struct(stop.alias("stop"), to_hundredths(F.col("target")).alias("target"))
-    breach = F.col("breach")
-    mark = F.element_at("marks", F.when(breach > 0, breach).otherwise(-1))
-    last_moment = F.array_max(F.transform("legs", lambda leg: rules.exit_time(leg, leg.exit.bar)))
-    return marked.withColumn("breach", bind(limits, first_breach)).select(
+    held = accepted(exited).selectExpr(
         *RUN_KEY,
-        F.when(breach > 0, _time_of_mark(breach)).otherwise(last_moment).alias("exit_ts"),
-        F.when(breach == 0, "none").when(mark <= stop, "stop").otherwise("target").alias("reason"),
-        from_hundredths(mark, AMOUNT).alias("pnl"),
+        *carried,
+        "times",
+        "call_bars.close AS call_close",
+        "call_bars.latest AS call_latest",
+        f"{last_exit('leg.is_call')} AS last_call_exit",
+        "put_bars.close AS put_close",
+        "put_bars.latest AS put_latest",
+        f"{last_exit('NOT leg.is_call')} AS last_put_exit",
+        f"{_STRETCHES} AS stretches",
     )
-
-
-def mark_changes() -> Column:
-    """A run's marks as an array of (time, change), the form in which several runs add up."""
-    return F.expr(
-        """transform(marks, (mark, step) -> named_struct(
-               'time', times[first_bar + step], 'change', mark - coalesce(get(marks, step - 1), 0)))"""
+    return (
+        held.selectExpr("*", "inline_outer(stretches)")
+        .selectExpr("*", "explode(sequence(since, through)) AS bar")
+        .where("bar <= last_call_exit AND call_latest[bar] = bar OR bar <= last_put_exit AND put_latest[bar] = bar")
+        .selectExpr(
+            "*",
+            "times[bar] AS time",
+            "fixed + if(calls = 0, 0, calls * call_close[bar]) + if(puts = 0, 0, puts * put_close[bar]) AS mark",
+        )
     )
 
 
-def combined_extremes(changes: Column) -> Column:
-    """The (max_profit, max_loss) of several runs held together, from all their :func:`mark_changes`."""
-
-    def state(time: Column, mark: Column, high: Column, low: Column) -> Column:
-        return F.struct(time.alias("time"), mark.alias("mark"), high.alias("high"), low.alias("low"))
-
-    def advance(so_far: Column, step: Column) -> Column:
-        # A mark counts only once all changes of its moment are in.
-        complete = F.when(step.time > so_far.time, so_far.mark)
-        return state(step.time, so_far.mark + step.change, F.greatest(so_far.high, complete), F.least(so_far.low, complete))
+def excursions(exited: DataFrame) -> DataFrame:
+    """Each run's greatest and least mark, ``max_profit`` and ``max_loss``, and when each first occurred."""
+    return _per_run(
+        run_marks(exited),
+        f"{as_amount('max(mark)')} AS max_profit",
+        "max_by(time, mark * size(times) - bar) AS max_profit_ts",
+        f"{as_amount('min(mark)')} AS max_loss",
+        "min_by(time, mark * size(times) + bar) AS max_loss_ts",
+    )
 
-    def finish(end: Column) -> Column:
-        return F.struct(
-            from_hundredths(F.greatest(end.high, end.mark), AMOUNT).alias("max_profit"),
-            from_hundredths(F.least(end.low, end.mark), AMOUNT).alias("max_loss"),
-        )
 
-    zero = F.lit(0).cast("long")
-    return F.aggregate(F.sort_array(changes), state(F.lit(None).cast("timestamp_ntz"), zero, zero, zero), advance, finish)
+def money_exits(exited: DataFrame) -> DataFrame:
+    """When each run's mark first reaches its money ``stop_loss`` or ``target``, and the mark then."""
+    marks = run_marks(exited, "first_bar", "bigint(stop_loss * 100) AS stop", "bigint(target * 100) AS target")
+    reason = """
+        CASE WHEN bar > first_bar AND mark <= stop THEN -1 WHEN bar > first_bar AND mark >= target THEN 1 ELSE 0 END"""
+    # The earliest breach ranks first; without a breach, the latest moment does.
+    ranked = marks.selectExpr("*", f"{reason} AS breach", "if(breach = 0, 2 * size(times) - bar, bar) AS rank")
+    return _per_run(
+        ranked,
+        "min_by(time, rank) AS exit_ts",
+        "CASE min_by(breach, rank) WHEN -1 THEN 'stop' WHEN 1 THEN 'target' ELSE 'none' END AS reason",
+        f"{as_amount('min_by(mark, rank)')} AS pnl",
+    )
 
 
-def _time_of_mark(position: Column) -> Column:
-    """The time of the mark at a position counted from 1."""
-    return F.col("times")[F.col("first_bar") + position - 1]
+def _per_run(marks: DataFrame, *aggregates: str) -> DataFrame:
+    return marks.groupBy(*RUN_KEY).agg(*map(F.expr, aggregates))

@@ -21,7 +21,7 @@ def daily_results(settled: DataFrame, *further: Column) -> DataFrame:
         .groupBy("config_id", "trade_date")
         .agg(
             F.count("*").cast("int").alias("runs"),
-            F.sum(F.size("legs")).cast("int").alias("legs"),
+            F.sum("leg_count").cast("int").alias("legs"),
             F.sum("stops").cast("int").alias("stops"),
             F.sum("hits").cast("int").alias("hits"),
             F.sum("pnl").cast(AMOUNT).alias("pnl"),

@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.backtest import metrics
-from tickloom.backtest.marks import combined_extremes, mark_changes
-from tickloom.backtest.trades import settle
 from tickloom.functions.clock import clock_time_of
 from tickloom.functions.codes import translate
 from tickloom.functions.money import AMOUNT
@@ -20,23 +18,21 @@ _DAY_HEADER = "Date,Profit,Max Profit/Loss,Gap Up/Down,VIX,Prev Day H/L,Spot Cha
 _UNKNOWN = "NA"
 
 
-def report_days(marked: DataFrame) -> DataFrame:
-    """One row per configuration and traded day, with all that the day's line shows of its runs.
+def report_days(runs: DataFrame) -> DataFrame:
+    """One row per configuration and traded day, from settled runs with their excursions.
 
-    The extremes are those of the day's runs held together. The interval for market context is that
-    of the earliest run, which spans the others.
+    With several start times, the day's extremes are the sums of its runs' extremes, which enclose
+    the combined mark at every moment. Market context comes from the earliest run, which spans the rest.
     """
-    runs = settle(marked.withColumn("changes", mark_changes()))
-    cells = F.array_join(F.transform("legs", _leg_cell), ",")
     context = ("spot_name", "start_ts", "end_ts", "spot_entry", "spot_exit", "spot_change")
     days = metrics.daily_results(
-        runs.withColumn("cells", cells),
+        runs.withColumn("cells", F.array_join(F.transform("legs", _leg_cell), ",")),
+        F.sum("max_profit").alias("max_profit"),
+        F.sum("max_loss").alias("max_loss"),
         F.min(F.struct("entry_time", *context)).alias("earliest"),
         F.map_from_entries(F.collect_list(F.struct("entry_time", "cells"))).alias("leg_cells"),
-        F.flatten(F.collect_list("changes")).alias("changes"),
     )
-    extremes = combined_extremes(F.col("changes"))
-    return days.withColumn("extremes", extremes).select("*", "extremes.*", "earliest.*").drop("extremes", "earliest", "changes")
+    return days.select("*", "earliest.*").drop("earliest")
 
 
 def render_reports(configs: DataFrame, days: DataFrame) -> DataFrame:

@@ -1,79 +1,82 @@
-"""When and at what price a leg leaves the market, as expressions on a run's price arrays.
+"""When and at what price a leg leaves the market, as SQL expressions over a run's price arrays.
 
-Prices are whole hundredths. A leg's ``sign`` is 1 if it is bought and -1 if it is sold, which lets
-one rule serve both sides.
+The expressions speak of one ``leg``. Prices are whole hundredths, and a leg's ``sign`` is 1 if it
+is bought and -1 if it is sold.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tickloom.backtest.market import LOOKAHEAD
+from tickloom.functions.money import AMOUNT, PRICE
 
-from tickloom.functions.money import AMOUNT, from_hundredths
+BARS = "if(leg.is_call, call_bars, put_bars)"
 
 
-def bars_of(leg: Column) -> Column:
-    return F.when(leg.option_type == "CE", F.col("call_bars")).otherwise(F.col("put_bars"))
-
-
-def worst_prices(leg: Column) -> Column:
-    """Per bar, the price least in the leg's favour."""
-    bars = bars_of(leg)
-    return F.when(leg.sign > 0, bars.low).otherwise(bars.high)
-
+def stop_level(entry: str = "leg.entry") -> str:
+    """The leg's points or percent against it from ``entry``; null without a stop."""
+    return f"coalesce({entry} + leg.stop_distance, try_cast(round({entry} * leg.stop_factor) AS long))"
 
-def best_prices(leg: Column) -> Column:
-    bars = bars_of(leg)
-    return F.when(leg.sign > 0, bars.high).otherwise(bars.low)
 
+def target_level(entry: str = "leg.entry") -> str:
+    return f"try_cast(round({entry} * leg.target_factor) AS long)"
 
-def stop_level(leg: Column, entry: Column) -> Column:
-    """The leg's points or percent against it from ``entry``; null without a stop."""
-    return F.coalesce(entry - leg.sign * leg.stop_hundredths, _percent_away(entry, -leg.sign * leg.stop_pct))
 
+def exit_at(bar: str, reason: str, price: str) -> str:
+    """An exit. Exits order by bar and then by reason, which puts 'stop' before 'target' before 'time'."""
+    return f"named_struct('bar', {bar}, 'reason', '{reason}', 'price', {price})"
 
-def target_level(leg: Column, entry: Column) -> Column:
-    return _percent_away(entry, leg.sign * leg.target_pct)
 
+def first_exit(stop: str, target: str, after: str, through: str) -> str:
+    """The leg's exit among the bars after offset ``after`` through offset ``through``.
 
-def _percent_away(price: Column, percent: Column) -> Column:
-    return F.round(price * (percent + 100) * F.expr("0.01")).try_cast("long")
+    The first bar to reach ``stop`` or ``target`` exits at that level; otherwise the last close does.
+    A level that is not reached in time yields a later offset, and so loses to the timed exit.
+    """
 
+    def first_bar(price: str, reaches: str) -> str:
+        """Leap over whole stretches that stay short of the level, then step through the last one."""
+        leaps = f"array_repeat({LOOKAHEAD}, int(({through} - {after}) div {LOOKAHEAD}))"
+        return _let(
+            f"""aggregate(
+                array_repeat(1, {LOOKAHEAD - 1}),
+                aggregate({leaps}, {after} + 1, (bar, leap) -> if(get(ahead, bar) {reaches}, bar, bar + leap)),
+                (bar, step) -> if(get(prices, bar) {reaches}, bar, bar + step)
+            )""",
+            prices=f"{BARS}.{price}",
+            ahead=f"{BARS}.{price}_ahead",
+        )
 
-def reaches_stop(leg: Column, worst: Column, stop: Column) -> Column:
-    return (worst - stop) * leg.sign <= 0
+    def exit_on(level: str, is_above: str) -> str:
+        rise, fall = first_bar("high", f">= {level}"), first_bar("low", f"<= {level}")
+        bar = f"CASE WHEN {level} IS NULL THEN {through} + 1 WHEN {is_above} THEN {rise} ELSE {fall} END"
+        return exit_at(bar, level, level)
 
+    timed = exit_at(through, "time", f"{BARS}.close[{through}]")
+    earliest = f"least({exit_on('stop', 'leg.sign < 0')}, {exit_on('target', 'leg.sign > 0')}, {timed})"
+    return _let(earliest, stop=stop, target=target)
 
-def reaches_target(leg: Column, best: Column, target: Column) -> Column:
-    return (best - target) * leg.sign >= 0
 
+def _let(body: str, **two_values: str) -> str:
+    """``body`` with two named values, which are then worked out once instead of for every bar."""
+    arrays = ", ".join(f"array({value})" for value in two_values.values())
+    return f"zip_with({arrays}, ({', '.join(two_values)}) -> {body})[0]"
 
-def exit_at(bar: Column, reason: str, price: Column) -> Column:
-    """An exit. Exits order by bar and then by reason, which puts 'stop' before 'target' before 'time'."""
-    return F.struct(bar.alias("bar"), F.lit(reason).alias("reason"), price.alias("price"))
 
+def time_of(bar: str) -> str:
+    """The time of the leg's own latest bar at an offset."""
+    return f"times[{BARS}.latest[{bar}]]"
 
-def first_exit(leg: Column, after: Column, through: Column) -> Column:
-    """The leg's exit among the bars after offset ``after`` through offset ``through``.
 
-    The first bar to reach its ``stop`` or ``target`` exits at that level; otherwise the last close does.
-    """
+def profit(entry: str, exit_price: str) -> str:
+    return f"({exit_price} - {entry}) * leg.signed_units"
 
-    def first_bar_to(reach, prices: Column, level: Column) -> Column:
-        reached = F.transform(F.slice(prices, after + 2, through - after), lambda price: reach(leg, price, level))
-        # A level that is never reached counts as reached one bar too late.
-        found = after + F.array_position(F.array_append(reached, True), True).cast("int")
-        return F.when(level.isNotNull(), found).otherwise(through + 1)
 
-    return F.least(
-        exit_at(first_bar_to(reaches_stop, worst_prices(leg), leg.stop), "stop", leg.stop),
-        exit_at(first_bar_to(reaches_target, best_prices(leg), leg.target), "target", leg.target),
-        exit_at(through, "time", bars_of(leg).close[through]),
-    )
+def sum_over_legs(value: str) -> str:
+    """The sum of a whole number that is worked out from each ``leg`` and its exit, ``leaving``."""
+    return f"aggregate(zip_with(legs, exits, (leg, leaving) -> {value}), 0L, (sum, value) -> sum + value)"
 
 
-def exit_time(leg: Column, exit_bar: Column) -> Column:
-    """The time of the leg's own latest bar at the offset."""
-    return F.col("times")[bars_of(leg).latest[exit_bar]]
+def as_price(hundredths: str) -> str:
+    return f"cast(({hundredths}) * 0.01 AS {PRICE})"
 
 
-def profit(leg: Column, entry: Column, exit_price: Column) -> Column:
-    return from_hundredths((exit_price - entry) * leg.sign * leg.units, AMOUNT)
+def as_amount(hundredths: str) -> str:
+    return f"cast(({hundredths}) * 0.01 AS {AMOUNT})"

@@ -1,9 +1,9 @@
 """Runs: one per configuration, trading day and start time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import count_leading
+from tickloom.functions.arrays import last_offset
 from tickloom.functions.clock import at_time
 from tickloom.functions.money import PRICE
 from tickloom.operators.bars import COMPLETENESS, has_prices
@@ -20,17 +20,18 @@ def index_bars(equity_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:
-    """Per name and day with any bar, the ``closes`` of its usable bars as an array in time order.
+    """Per name and day with any bar, the ``close_times`` and ``closes`` of its usable bars, in order.
 
-    Versions of a bar are settled first, so the clock bounds the array: 375 one-minute bars a session.
+    Versions of a bar are settled first, so the clock bounds the arrays: 375 one-minute bars a session.
     """
     finished = F.max(F.when(has_prices(), F.struct(*COMPLETENESS)))
-    closes = F.collect_list(F.when(F.isnotnull("close"), F.struct("datetime", "close")))
     return (
         bars.groupBy("datetime", "name")
-        .agg(finished["close"].alias("close"))
-        .groupBy("name", F.to_date("datetime").alias("trade_date"))
-        .agg(F.sort_array(closes).alias("closes"))
+        .agg(finished["close"].alias("close"), F.expr("to_date(datetime) AS trade_date"))
+        .transform(spread, "name", "trade_date")
+        .groupBy("name", "trade_date")
+        .agg(F.expr("sort_array(collect_list(if(close IS NULL, NULL, struct(datetime, close)))) AS day"))
+        .selectExpr("name", "trade_date", "day.datetime AS close_times", "day.close AS closes")
     )
 
 
@@ -41,7 +42,8 @@ def schedule_runs(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
     first bar in that interval (``entry_ts``, ``spot_entry``) and last close (``spot_exit``).
     """
     # Expanding by date before the join gives it a key that splits a popular index by day.
-    sessions = spot_bars.agg(F.collect_set(F.to_date("datetime"))).scalar()
+    sessions = spot_bars.agg(F.expr("collect_set(to_date(datetime))")).scalar()
+    closes = daily_closes(spot_bars).withColumnRenamed("name", "spot_name")
     day = F.col("trade_date")
     intervals = F.transform(
         "entry_times",
@@ -56,7 +58,7 @@ def schedule_runs(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
         .withColumn("sessions", sessions)
         .withColumn("trade_date", F.explode_outer("sessions"))
         .where("trade_date BETWEEN coalesce(from_date, trade_date) AND coalesce(to_date, trade_date)")
-        .transform(lookup_join, daily_closes(spot_bars).withColumnRenamed("name", "spot_name"), ["spot_name", "trade_date"])
+        .transform(lookup_join, closes, ["spot_name", "trade_date"])
         .select("*", F.inline(intervals))
         .transform(_with_interval_closes, "spot")
         .withColumnRenamed("spot_entry_ts", "entry_ts")
@@ -71,21 +73,17 @@ def with_volatility(runs: DataFrame, equity_bars: DataFrame, name: str = VOLATIL
 
 
 def _with_interval_closes(runs: DataFrame, series: str) -> DataFrame:
-    """Replace ``closes`` by the first and last of them from ``start_ts`` through ``end_ts``."""
-    closes = F.col("closes")
-    bounds = {
-        "_before": count_leading(closes, lambda bar: bar.datetime < F.col("start_ts")),
-        "_through": count_leading(closes, lambda bar: bar.datetime <= F.col("end_ts")),
-    }
-
-    def bar_at(offset: Column) -> Column:
-        return F.when(F.expr("_before < _through"), F.get(closes, offset))
-
-    first, last = bar_at(F.col("_before")), bar_at(F.col("_through") - 1)
+    """Replace the day's closes by the first and last of them from ``start_ts`` through ``end_ts``."""
+    located = runs.selectExpr(
+        "*",
+        f"{last_offset('close_times', '< start_ts')} + 1 AS _first",
+        f"{last_offset('close_times', '<= end_ts')} AS _last",
+    )
     values = {
-        f"{series}_entry_ts": first.datetime,
-        f"{series}_entry": first.close,
-        f"{series}_exit": last.close,
-        f"{series}_change": (last.close - first.close).cast(PRICE),
+        "entry_ts": "close_times[_first]",
+        "entry": "closes[_first]",
+        "exit": "closes[_last]",
+        "change": f"cast(closes[_last] - closes[_first] AS {PRICE})",
     }
-    return runs.withColumns(bounds).withColumns(values).drop("closes", *bounds)
+    columns = (f"if(_first <= _last, {value}, NULL) AS {series}_{name}" for name, value in values.items())
+    return located.selectExpr("* EXCEPT (close_times, closes, _first, _last)", *columns)

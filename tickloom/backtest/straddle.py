@@ -1,19 +1,21 @@
 """The short straddle: sell the at-the-money call and put, each with its own stop."""
 
+import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.backtest.configurations import leg_fault
+from tickloom.backtest.configurations import LEG_FAULT
 from tickloom.functions.clock import CLOCK_TIME
-from tickloom.functions.money import AMOUNT
+from tickloom.functions.money import AMOUNT, PRICE
 from tickloom.operators.instruments import watched_indices
 from tickloom.operators.screening import accepted
-from tickloom.schemas import LEG
+
+_SETTINGS = f"array<struct<entry_time: string, end_time: string, stop_pct: {PRICE}, stop_points: {PRICE}>>"
 
 
 @dataclass(frozen=True)
@@ -38,31 +40,32 @@ class Straddle:
 
 def straddle_configurations(watchlist: DataFrame, settings: Sequence[Straddle], tickers: Sequence[str] = ()) -> DataFrame:
     """One configuration per setting and watched index, or only the indices named in ``tickers``."""
-
-    def configuration(number: int, setting: Straddle) -> Column:
-        def sold(option_type: str) -> Column:
-            values = ("SELL", option_type, 1, setting.stop_pct, setting.stop_points, None)
-            return F.struct(*map(F.lit, values)).cast(LEG.simpleString())
-
-        return F.struct(
-            F.lit(number).alias("config_id"),
-            F.array(F.lit(setting.entry_time)).alias("entry_times"),
-            F.lit(setting.end_time).alias("end_time"),
-            F.array(sold("CE"), sold("PE")).alias("legs"),
-        )
-
     indices = watched_indices(watchlist)
     if tickers:
         indices = indices.where(F.col("underlying").isin(*tickers) | F.col("alias").isin(*tickers))
-    configurations = F.inline(F.array(*(configuration(*numbered) for numbered in enumerate(settings))))
-    return indices.select("underlying", "spot_name", "step", "lot_size", configurations).withColumns(
-        {
-            "stop_pct": F.col("legs")[0].stop_pct,
-            "from_date": F.lit(None).cast("date"),
-            "to_date": F.lit(None).cast("date"),
-            "move_stop_to_cost": F.lit(False),
-            "reason": leg_fault(),
-        }
+    listed = F.from_json(F.lit(json.dumps([asdict(setting) for setting in settings], default=float)), _SETTINGS)
+    legs = f"""
+        transform(array('CE', 'PE'), option_type -> named_struct(
+            'side', 'SELL', 'option_type', option_type, 'lots', 1, 'stop_pct', setting.stop_pct,
+            'stop_points', setting.stop_points, 'target_pct', cast(NULL AS {PRICE})
+        ))"""
+    return (
+        indices.select("*", F.posexplode(listed).alias("config_id", "setting"))
+        .selectExpr(
+            "config_id",
+            "underlying",
+            "spot_name",
+            "step",
+            "lot_size",
+            "date(NULL) AS from_date",
+            "date(NULL) AS to_date",
+            "array(setting.entry_time) AS entry_times",
+            "setting.end_time",
+            "setting.stop_pct",
+            "false AS move_stop_to_cost",
+            f"{legs} AS legs",
+        )
+        .selectExpr("*", f"{LEG_FAULT} AS reason")
     )
 
 

@@ -1,115 +1,116 @@
 """Entering and exiting the legs of each run. A run stays one row, with its legs in an array."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.backtest import rules
-from tickloom.backtest.configurations import leg_units
+from tickloom.backtest.rules import as_amount, as_price, first_exit, profit, stop_level, sum_over_legs, target_level, time_of
 from tickloom.backtest.schedule import RUN_KEY
-from tickloom.functions.money import AMOUNT, from_hundredths, to_hundredths
-from tickloom.operators.screening import first_reason
+
+_HAS_CALL, _HAS_PUT = "array_contains(legs.option_type, 'CE')", "array_contains(legs.option_type, 'PE')"
+_SIGN = "if(leg.side = 'BUY', 1, -1)"
+
+_SKIP_REASON = f"""
+    CASE WHEN reason IS NOT NULL THEN reason
+         WHEN entry_ts IS NULL THEN 'no_index_bar'
+         WHEN strike IS NULL THEN 'no_strike_step'
+         WHEN expiry IS NULL THEN 'no_listed_expiry'
+         WHEN {_HAS_CALL} AND call_contract IS NULL OR {_HAS_PUT} AND put_contract IS NULL THEN 'no_listed_contract'
+         WHEN {_HAS_CALL} AND get(call_bars.high, first_bar) IS NULL
+              OR {_HAS_PUT} AND get(put_bars.high, first_bar) IS NULL THEN 'no_entry_price'
+    END"""
+
+_ENTERED_LEGS = f"""
+    transform(legs, (leg, offset) -> named_struct(
+        'leg_no', offset + 1,
+        'side', leg.side,
+        'sign', {_SIGN},
+        'option_type', leg.option_type,
+        'is_call', leg.option_type = 'CE',
+        'contract', if(leg.option_type = 'CE', call_contract, put_contract),
+        'lots', leg.lots,
+        'signed_units', {_SIGN} * bigint(leg.lots) * lot_size,
+        'entry', if(leg.option_type = 'CE', call_bars, put_bars).close[first_bar],
+        'stop_distance', bigint(leg.stop_points * 100) * -{_SIGN},
+        'stop_factor', (100 - {_SIGN} * leg.stop_pct) * 0.01,
+        'target_factor', (100 + {_SIGN} * leg.target_pct) * 0.01
+    ))"""
+
+_SETTLED_LEGS = f"""
+    zip_with(legs, exits, (leg, leaving) -> named_struct(
+        'leg_no', leg.leg_no,
+        'side', leg.side,
+        'option_type', leg.option_type,
+        'contract', leg.contract,
+        'units', abs(leg.signed_units),
+        'entry_price', {as_price("leg.entry")},
+        'exit_ts', {time_of("leaving.bar")},
+        'exit_price', {as_price("leaving.price")},
+        'reason', leaving.reason,
+        'pnl', {as_amount(profit("leg.entry", "leaving.price"))}
+    ))"""
 
 
 def enter_legs(runs: DataFrame) -> DataFrame:
-    """Give each leg its contract, its ``entry`` price and its ``stop`` and ``target`` levels.
+    """Give each leg its contract and its ``entry`` price.
 
     A run is traded whole or not at all: a skipped run has a ``reason`` and no legs.
     """
-
-    def contract(leg: Column) -> Column:
-        return F.when(leg.option_type == "CE", F.col("call_contract")).otherwise(F.col("put_contract"))
-
-    def entered(leg: Column, offset: Column) -> Column:
-        return F.struct(
-            (offset + 1).alias("leg_no"),
-            *(leg[setting].alias(setting) for setting in ("side", "option_type", "lots", "stop_pct", "target_pct")),
-            to_hundredths(leg.stop_points).alias("stop_hundredths"),
-            F.when(leg.side == "BUY", 1).otherwise(-1).cast("long").alias("sign"),
-            leg_units(leg).alias("units"),
-            contract(leg).alias("contract"),
-            rules.bars_of(leg).close[F.col("first_bar")].alias("entry"),
-        )
-
-    def with_levels(leg: Column) -> Column:
-        stop, target = rules.stop_level(leg, leg.entry), rules.target_level(leg, leg.entry)
-        return leg.withField("stop", stop).withField("target", target)
-
-    fault = first_reason(
-        no_index_bar=F.isnull("entry_ts"),
-        no_strike_step=F.isnull("strike"),
-        no_listed_expiry=F.isnull("expiry"),
-        no_listed_contract=F.exists("legs", lambda leg: contract(leg).isNull()),
-        no_entry_price=F.exists("legs", lambda leg: F.get(rules.bars_of(leg).high, "first_bar").isNull()),
-    )
-    legs = F.transform(F.transform("legs", entered), with_levels)
-    return runs.withColumn("reason", F.coalesce("reason", fault)).withColumn("legs", F.when(F.isnull("reason"), legs))
+    screened = runs.withColumn("reason", F.expr(_SKIP_REASON))
+    return screened.withColumn("legs", F.expr(f"if(reason IS NULL, {_ENTERED_LEGS}, NULL)"))
 
 
-def exit_legs(runs: DataFrame) -> DataFrame:
-    """Give each entered leg its ``exit``: the first stop or target, else the end of the run.
+def exit_legs(entered: DataFrame) -> DataFrame:
+    """Add ``exits``, one per leg: its first stop or target, else the end of the run.
 
     With ``move_stop_to_cost``, the legs that outlive the run's first stop are then stopped at cost.
     """
-    first_bar, last_bar, first_stop = F.col("first_bar"), F.col("last_bar"), F.col("first_stop")
-    exited = F.transform("legs", lambda leg: leg.withField("exit", rules.first_exit(leg, first_bar, last_bar)))
-    stop_bars = F.transform("legs", lambda leg: F.when(leg.exit.reason == "stop", leg.exit.bar))
-
-    def exit_again(leg: Column) -> Column:
-        later_exit = leg.withField("exit", rules.first_exit(leg, first_stop, last_bar))
-        return F.when(leg.exit.bar > first_stop, later_exit).otherwise(leg)
-
-    at_cost = F.transform(F.transform("legs", lambda leg: leg.withField("stop", leg.entry)), exit_again)
+    own_exits = f"transform(legs, leg -> {first_exit(stop_level(), target_level(), 'first_bar', 'last_bar')})"
+    first_stop = "array_min(filter(exits, leaving -> move_stop_to_cost AND leaving.reason = 'stop')).bar"
+    exit_at_cost = first_exit("leg.entry", target_level(), "first_stop", "last_bar")
+    final_exits = f"zip_with(legs, exits, (leg, own) -> if(own.bar > first_stop, {exit_at_cost}, own))"
     return (
-        runs.withColumn("legs", exited)
-        .withColumn("first_stop", F.when(F.col("move_stop_to_cost"), F.array_min(stop_bars)))
-        .withColumn("legs", F.when(first_stop.isNotNull(), at_cost).otherwise(F.col("legs")))
+        entered.withColumn("exits", F.expr(own_exits))
+        .withColumn("first_stop", F.expr(first_stop))
+        .withColumn("exits", F.expr(final_exits))
         .drop("first_stop")
     )
 
 
-def settle(runs: DataFrame) -> DataFrame:
-    """Restate exited legs in times and money, add the run's totals, and drop the price arrays."""
-
-    def settled(leg: Column) -> Column:
-        return F.struct(
-            *(leg[name].alias(name) for name in ("leg_no", "side", "option_type", "units", "contract")),
-            from_hundredths(leg.entry).alias("entry_price"),
-            rules.exit_time(leg, leg.exit.bar).alias("exit_ts"),
-            from_hundredths(leg.exit.price).alias("exit_price"),
-            leg.exit.reason.alias("reason"),
-            rules.profit(leg, leg.entry, leg.exit.price).alias("pnl"),
-        )
-
-    total = "aggregate(legs, 0L, (sum, leg) -> sum + (leg.exit.price - leg.entry) * leg.sign * leg.units)"
-    return runs.withColumns(
+def settle(exited: DataFrame) -> DataFrame:
+    """Restate the legs in times and money, add the run's totals, and drop the price arrays."""
+    return exited.withColumns(
         {
-            "legs": F.transform("legs", settled),
+            "legs": F.expr(_SETTLED_LEGS),
             "lots": F.expr("aggregate(legs, 0L, (sum, leg) -> sum + leg.lots)"),
-            "stops": F.expr("size(filter(legs, leg -> leg.exit.reason = 'stop'))"),
-            "hits": F.expr("size(filter(legs, leg -> leg.exit.reason IN ('stop', 'target')))"),
-            "pnl": from_hundredths(F.expr(total), AMOUNT),
+            "leg_count": F.expr("size(exits)"),
+            "stops": F.expr("size(filter(exits, leaving -> leaving.reason = 'stop'))"),
+            "hits": F.expr("size(filter(exits, leaving -> leaving.reason IN ('stop', 'target')))"),
+            "pnl": F.expr(as_amount(sum_over_legs(profit("leg.entry", "leaving.price")))),
         }
-    ).drop("times", "call_bars", "put_bars", "first_bar", "last_bar")
+    ).drop("exits", "times", "call_bars", "put_bars", "first_bar", "last_bar")
 
 
 def entry_rows(entered: DataFrame) -> DataFrame:
     """One row per leg of the traded runs, as it was entered."""
-    return _one_row_per_leg(entered).select(
+    return _one_row_per_leg(entered).selectExpr(
         *RUN_KEY,
-        *(f"leg.{name}" for name in ("leg_no", "side", "option_type", "units")),
+        "leg.leg_no",
+        "leg.side",
+        "leg.option_type",
+        "abs(leg.signed_units) AS units",
         "entry_ts",
-        F.col("spot_entry").alias("spot"),
+        "spot_entry AS spot",
         "strike",
         "expiry",
         "leg.contract",
-        from_hundredths(F.col("leg.entry")).alias("entry_price"),
+        f"{as_price('leg.entry')} AS entry_price",
     )
 
 
 def exit_rows(settled: DataFrame) -> DataFrame:
     """One row per leg of the traded runs, as it was settled."""
     shown = ("leg_no", "contract", "entry_price", "exit_ts", "exit_price", "reason", "pnl")
-    return _one_row_per_leg(settled).select(*RUN_KEY, *(f"leg.{name}" for name in shown))
+    return _one_row_per_leg(settled).selectExpr(*RUN_KEY, *(f"leg.{name}" for name in shown))
 
 
 def _one_row_per_leg(runs: DataFrame) -> DataFrame:

@@ -1,87 +1,67 @@
 """Two further ways to manage a leg: entering again after a stop, and leaving one lot at a time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.backtest import rules
+from tickloom.backtest.rules import BARS, as_amount, as_price, exit_at, first_exit, profit, stop_level, target_level
 from tickloom.backtest.schedule import RUN_KEY
 from tickloom.backtest.trades import settle
-from tickloom.functions.arrays import count_leading, evaluated_once
+from tickloom.functions.arrays import evaluated_once, last_offset
 from tickloom.functions.clock import at_time, is_clock_time
-from tickloom.functions.money import from_hundredths
 from tickloom.operators.screening import accepted
 
-_NO_TRIPS = "cast(array() AS array<struct<bar: int, entry: long, exit: struct<bar: int, reason: string, price: long>>>)"
-
 
 def reentries(entered: DataFrame) -> DataFrame:
     """One row per leg and entry: a stopped leg enters again at that bar's close if a bar follows.
 
-    Each entry's levels depend on the one before, so a leg's bars are folded in one pass. There is
-    no limit on the number of entries, and legs do not affect each other.
+    Each entry depends on the exit before it, so a leg's trips are built by a fold. Every trip uses
+    up a bar, which makes one step per bar enough for any number of them.
     """
-    leg, first_bar = F.col("leg"), F.col("first_bar")
-
-    def with_own_bars(leg: Column) -> Column:
-        return (
-            leg.withField("worst", rules.worst_prices(leg))
-            .withField("best", rules.best_prices(leg))
-            .withField("final_bar", rules.bars_of(leg).latest[F.col("last_bar")])
-        )
-
-    def holding(bar: Column, entry: Column, closed: Column) -> Column:
-        """The state of the fold. A null ``entry`` has no levels to reach, which ends the leg."""
-        levels = rules.stop_level(leg, entry).alias("stop"), rules.target_level(leg, entry).alias("target")
-        return F.struct(bar.alias("bar"), entry.alias("entry"), *levels, closed.alias("closed"))
-
-    def close(held: Column, bar: Column, reason: str, price: Column) -> Column:
-        leaving = rules.exit_at(bar, reason, price).alias("exit")
-        return F.array_append(held.closed, F.struct(held.bar.alias("bar"), held.entry.alias("entry"), leaving))
-
-    closes = rules.bars_of(leg).close
-
-    def advance(held: Column, bar: Column) -> Column:
-        entered_again = holding(bar, F.when(bar < leg.final_bar, closes[bar]), close(held, bar, "stop", held.stop))
-        finished = holding(bar, F.lit(None).cast("long"), close(held, bar, "target", held.target))
-        return (
-            F.when(rules.reaches_stop(leg, leg.worst[bar], held.stop), entered_again)
-            .when(rules.reaches_target(leg, leg.best[bar], held.target), finished)
-            .otherwise(held)
-        )
-
-    def finish(held: Column) -> Column:
-        timed = close(held, leg.final_bar, "time", closes[leg.final_bar])
-        return F.when(held.entry.isNull(), held.closed).otherwise(timed)
 
-    later_bars = F.slice(F.sequence(first_bar, leg.final_bar), 2, leg.final_bar - first_bar)
-    trips = F.aggregate(later_bars, holding(first_bar, leg.entry, F.expr(_NO_TRIPS)), advance, finish)
-    trip, times = F.col("trip"), F.col("times")
+    def trip(bar: str) -> str:
+        entry = f"{BARS}.close[{bar}]"
+        leaving = first_exit(stop_level(entry), target_level(entry), bar, "final_bar")
+        return f"named_struct('bar', {bar}, 'entry', {entry}, 'leaving', {leaving})"
+
+    def extended(earlier_trips: str, bar: str) -> str:
+        """The state of the fold after one more trip; ``next_bar`` is null once the leg is finished."""
+        return f"""transform(array({trip(bar)}), trip -> named_struct(
+            'trips', concat({earlier_trips}, array(trip)),
+            'next_bar', if(trip.leaving.reason = 'stop' AND trip.leaving.bar < final_bar, trip.leaving.bar, NULL)
+        ))[0]"""
+
+    trips = f"""
+        aggregate(
+            array_repeat(0, final_bar - first_bar),
+            {extended("array()", "first_bar")},
+            (so_far, unused) -> if(so_far.next_bar IS NULL, so_far, {extended("so_far.trips", "so_far.next_bar")})
+        ).trips"""
     return (
         accepted(entered)
-        .withColumn("leg", F.explode(F.transform("legs", with_own_bars)))
-        .select("*", F.posexplode(trips).alias("offset", "trip"))
-        .select(
+        .selectExpr("*", f"inline(transform(legs, leg -> (leg, {BARS}.latest[last_bar]))) AS (leg, final_bar)")
+        .selectExpr(*RUN_KEY, "times", "leg", f"posexplode({trips}) AS (offset, trip)")
+        .selectExpr(
             *RUN_KEY,
             "leg.leg_no",
-            (F.col("offset") + 1).alias("round_no"),
-            times[trip.bar].alias("entry_ts"),
-            from_hundredths(trip.entry).alias("entry_price"),
-            times[trip.exit.bar].alias("exit_ts"),
-            from_hundredths(trip.exit.price).alias("exit_price"),
-            "trip.exit.reason",
-            rules.profit(leg, trip.entry, trip.exit.price).alias("pnl"),
+            "offset + 1 AS round_no",
+            "times[trip.bar] AS entry_ts",
+            f"{as_price('trip.entry')} AS entry_price",
+            "times[trip.leaving.bar] AS exit_ts",
+            f"{as_price('trip.leaving.price')} AS exit_price",
+            "trip.leaving.reason",
+            f"{as_amount(profit('trip.entry', 'trip.leaving.price'))} AS pnl",
         )
     )
 
 
 def enter_hourly(configs: DataFrame) -> DataFrame:
     """Schedule each configuration every hour from its first start time, up to its repair or end time."""
-    first = F.get("entry_times", 0)
-    hours = F.sequence(F.substring(first, 1, 2).cast("int"), F.lit(23))
-    hourly = F.transform(hours, lambda hour: F.format_string("%02d%s", hour, F.substring(first, 3, 6)))
-    return configs.withColumn(
-        "repair_time", F.when(is_clock_time(F.col("repair_time")), F.col("repair_time"))
-    ).withColumn("entry_times", F.filter(hourly, lambda start: start < F.least("repair_time", "end_time")))
+    hourly = """
+        transform(sequence(int(left(get(entry_times, 0), 2)), 23),
+                  hour -> format_string('%02d%s', hour, substring(entry_times[0], 3)))"""
+    repair_time = F.when(is_clock_time(F.col("repair_time")), F.col("repair_time"))
+    entry_times = F.expr(f"filter({hourly}, start -> start < least(repair_time, end_time))")
+    return configs.withColumn("repair_time", repair_time).withColumn("entry_times", entry_times)
 
 
 def scale_out(entered: DataFrame) -> DataFrame:
@@ -91,34 +71,23 @@ def scale_out(entered: DataFrame) -> DataFrame:
     comes before the end, each lot still open then is adjusted: it is closed if it is losing
     (reason 'repair'), and otherwise its stop moves to cost.
     """
-    first_bar, repair_bar, last_bar = F.col("first_bar"), F.col("repair_bar"), F.col("last_bar")
     repair_ts = F.least(at_time(F.col("trade_date"), F.col("repair_time")), "end_ts")
-    bars_until_repair = count_leading(F.col("times"), lambda time: time <= F.col("repair_ts"))
-
-    def two_lots(leg: Column) -> Column:
-        return F.array(leg, leg.withField("stop", F.lit(None).cast("long")))
-
-    def until_repair(lot: Column) -> Column:
-        return lot.withField("exit", rules.first_exit(lot, first_bar, repair_bar)).withField("stop", lot.entry)
-
-    def after_repair(lot: Column) -> Column:
-        is_adjusted = (lot.exit.reason == "time") & (F.col("repair_ts") < F.col("end_ts"))
-        is_losing = (lot.exit.price - lot.entry) * lot.sign < 0
-        leaving = (
-            F.when(is_adjusted & is_losing, rules.exit_at(repair_bar, "repair", lot.exit.price))
-            .when(is_adjusted, rules.first_exit(lot, repair_bar, last_bar))
-            .otherwise(lot.exit)
-        )
-        return lot.withField("exit", leaving)
-
-    lots = F.transform(F.transform(F.flatten(F.transform("legs", two_lots)), until_repair), after_repair)
+    stop = f"if(offset % 2 = 0, {stop_level()}, NULL)"
+    until_repair = f"transform(legs, (leg, offset) -> {first_exit(stop, target_level(), 'first_bar', 'repair_bar')})"
+    exits = f"""
+        zip_with(legs, {until_repair}, (leg, early) -> CASE
+            WHEN early.reason != 'time' OR repair_ts = end_ts THEN early
+            WHEN {profit("leg.entry", "early.price")} < 0 THEN {exit_at("repair_bar", "repair", "early.price")}
+            ELSE {first_exit("leg.entry", target_level(), "repair_bar", "last_bar")}
+        END)"""
     shown = ("contract", "side", "units", "entry_price", "exit_ts", "exit_price", "reason", "pnl")
     return (
         accepted(entered)
         .withColumn("repair_ts", evaluated_once(repair_ts))
-        .withColumn("repair_bar", F.greatest(bars_until_repair - 1, first_bar))
-        .withColumn("legs", lots)
+        .withColumn("repair_bar", F.expr(f"greatest({last_offset('times', '<= repair_ts')}, first_bar)"))
+        .withColumn("legs", F.expr("flatten(transform(legs, leg -> array(leg, leg)))"))
+        .withColumn("exits", F.expr(exits))
         .transform(settle)
-        .select(*RUN_KEY, "entry_ts", F.posexplode_outer("legs").alias("offset", "lot"))
+        .selectExpr(*RUN_KEY, "entry_ts", "posexplode_outer(legs) AS (offset, lot)")
         .selectExpr(*RUN_KEY, "lot.leg_no", "offset % 2 + 1 AS lot_no", "entry_ts", *(f"lot.{name}" for name in shown))
     )

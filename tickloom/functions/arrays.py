@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HALVING_STRIDES = f"array({', '.join(str(2**power) for power in range(30, -1, -1))})"
-
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``, however often that uses it."""
@@ -22,13 +20,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def count_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
-    """How many leading elements satisfy ``holds``, by binary search.
+def last_offset(ascending: str, comparison: str) -> str:
+    """SQL for the offset of the last element below a bound, by binary search; -1 if there is none.
 
-    The array must be ordered so that all such elements come first.
+    Both arguments are SQL, as in ``last_offset("times", "<= end_ts")``.
     """
-    return F.aggregate(
-        F.expr(_HALVING_STRIDES),
-        F.lit(0),
-        lambda count, stride: F.when(holds(F.get(items, count + stride - 1)), count + stride).otherwise(count),
-    )
+    return f"""
+        aggregate(
+            transform(sequence(int(log2(greatest(size({ascending}), 1))), 0), power -> shiftleft(1, power)),
+            -1,
+            (found, stride) -> if(get({ascending}, found + stride) {comparison}, found + stride, found)
+        )"""

@@ -28,12 +28,3 @@ def ratio(dividend: Column, divisor: Column) -> Column:
 def sum_where(condition: Column, value: Column) -> Column:
     """The sum of ``value`` over the rows that meet ``condition``; 0 without such rows."""
     return F.zeroifnull(F.sum(F.when(condition, value)))
-
-
-def to_hundredths(price: Column) -> Column:
-    """A price as a whole number of hundredths, which is as exact as a decimal and far cheaper."""
-    return (price * 100).cast("long")
-
-
-def from_hundredths(hundredths: Column, kind: str = PRICE) -> Column:
-    return (hundredths * F.expr("0.01")).cast(kind)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.backtest.backtester import Backtester
-from tickloom.backtest.marks import with_extremes
 from tickloom.backtest.report_text import render_reports, report_days
 from tickloom.backtest.schedule import RUN_KEY
-from tickloom.backtest.trades import exit_rows, settle
+from tickloom.backtest.trades import exit_rows
 from tickloom.operators.screening import accepted, rejected
 from tickloom.sources.reports import write_report_files
 from tickloom.sources.store import StoredTable, write_together
@@ -23,7 +22,7 @@ def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) ->
     four, the rows of these configurations are replaced and those of others stay.
     """
     spark = configs.sparkSession
-    runs = materialize(settle(with_extremes(backtester.marked(configs))), "settled-runs")
+    runs = materialize(backtester.settled_with_excursions(configs), "settled-runs")
     sheet = backtester.with_market_context(accepted(runs)).select(
         *RUN_KEY,
         "expiry",
@@ -61,7 +60,8 @@ def export_reports(backtester: Backtester, configs: DataFrame, folder: str) -> D
 
     Every export gets its own folder below ``files``, with one subfolder per report.
     """
-    days = materialize(backtester.with_market_context(report_days(backtester.marked(configs))), "report-days")
+    days = report_days(backtester.settled_with_excursions(configs))
+    days = materialize(backtester.with_market_context(days), "report-days")
     reports = StoredTable(configs.sparkSession, f"{folder}/reports").replace(render_reports(configs, days))
     write_report_files(reports, f"{folder}/files/export={uuid4()}")
     return reports

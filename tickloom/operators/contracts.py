@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import codes
-from tickloom.functions.arrays import count_leading
+from tickloom.functions.arrays import last_offset
 from tickloom.functions.money import nearest_strike
 from tickloom.operators.bars import usable_bars
 from tickloom.operators.instruments import index_options, watched_indices
@@ -24,12 +24,12 @@ def expiry_calendar(master: DataFrame) -> DataFrame:
     )
 
 
-def next_listed(day: Column) -> Column:
-    """The earliest date in ``listed`` on or after ``day``."""
-    return F.get("listed", count_leading(F.col("listed"), lambda expiry: expiry < day))
+def next_listed(day: str) -> Column:
+    """The earliest date in ``listed`` on or after the date in column ``day``."""
+    return F.expr(f"get(listed, {last_offset('listed', f'< {day}')} + 1)")
 
 
-def with_next_expiry(rows: DataFrame, master: DataFrame, day: Column) -> DataFrame:
+def with_next_expiry(rows: DataFrame, master: DataFrame, day: str) -> DataFrame:
     """Add the nearest ``expiry`` of each row's ``underlying``; null if none is listed."""
     with_calendar = lookup_join(rows, expiry_calendar(master), "underlying", "left")
     return with_calendar.withColumn("expiry", next_listed(day)).drop("listed")
@@ -62,7 +62,7 @@ def resolve_expiries(master: DataFrame, bars: DataFrame) -> DataFrame:
             is_listed(weekly).alias("weekly_listed"),
             monthly.alias("monthly_expiry"),
             is_listed(monthly).alias("monthly_listed"),
-            next_listed(day).alias("next_listed"),
+            next_listed("calendar_date").alias("next_listed"),
         )
     )
 
@@ -103,11 +103,11 @@ def atm_contracts(index_quotes: DataFrame, watchlist: DataFrame, master: DataFra
         .agg(F.min("underlying").alias("underlying"), F.min_by("step", "underlying").alias("step"))
     )
     struck = lookup_join(index_quotes, indices, "index_name", "left").withColumns(
-        {"spot": F.col("price"), "strike": nearest_strike(F.col("price"), F.col("step"))}
+        {"spot": F.col("price"), "strike": nearest_strike(F.col("price"), F.col("step")), "day": F.to_date("ts")}
     )
     chain = option_chain(master, "exchange_instrument_id", call="ce_id", put="pe_id")
     return (
-        lookup_join(with_next_expiry(struck, master, F.to_date("ts")), chain, CHAIN_KEY, "left")
+        lookup_join(with_next_expiry(struck, master, "day"), chain, CHAIN_KEY, "left")
         .select("call_id", "quote_no", "underlying", "spot", "strike", "expiry", "ce_id", "pe_id")
         .fillna(UNKNOWN_ID, ["ce_id", "pe_id"])
     )

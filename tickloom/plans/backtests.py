@@ -12,7 +12,7 @@ from tickloom.backtest.backtester import Backtester
 from tickloom.backtest.configurations import stored_configurations
 from tickloom.backtest.schedule import RUN_KEY, with_volatility
 from tickloom.jobs.backtests import export_reports, write_day_sheet
-from tickloom.operators.screening import accepted, rejected
+from tickloom.operators.screening import rejected
 from tickloom.sources.store import replace_tables
 from tickloom.sources.tables import Tables
 from tickloom.sources.workspace import materialize, new_folder
@@ -79,14 +79,13 @@ def hourly_scale_out_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_excursion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the highest and lowest combined mark-to-market result within each run."""
     backtester, configs = _stored(spark, data_dir)
-    extremes = marks.with_extremes(accepted(backtester.marked(configs)))
-    return extremes.select(*RUN_KEY, "max_profit", "max_profit_ts", "max_loss", "max_loss_ts")
+    return marks.excursions(backtester.exited(configs))
 
 
 def strategy_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each run's combined result first reaches its money target or stop."""
     backtester, configs = _stored(spark, data_dir)
-    return marks.money_exits(accepted(backtester.marked(configs)))
+    return marks.money_exits(backtester.exited(configs))
 
 
 def daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
