@@ -4,6 +4,8 @@ They take one row per ``config_id`` and ``trade_date``, so the calendar bounds e
 printed reports, a day counts with its profit truncated to a whole amount, ``pnl_whole``.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,3 +137,16 @@ def month_grid(days: DataFrame) -> DataFrame:
     month, pnl = F.month("trade_date"), F.col("pnl_whole")
     months = [sum_where(month == number, pnl).alias(name) for number, name in enumerate(MONTH_COLUMNS, start=1)]
     return days.groupBy("config_id", F.year("trade_date").alias("trade_year")).agg(*months, F.sum(pnl).alias("total_pnl"))
+
+
+def headline_figures(days: DataFrame) -> DataFrame:
+    """One row per configuration with its summary, streaks, expiries and deepest drawdown.
+
+    ``days`` is read once for each of the four, so materialize it first if it is costly.
+    """
+    parts = (
+        streaks(days),
+        by_expiry(days).select("config_id", "expiries", "avg_expiry_pnl").distinct(),
+        drawdown(days).select("config_id", "max_drawdown", "return_to_drawdown").distinct(),
+    )
+    return reduce(lambda figures, part: figures.join(part, "config_id"), parts, summary(days))

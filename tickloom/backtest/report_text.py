@@ -1,24 +1,102 @@
-"""Backtest results as multi-section CSV reports, in the format that ``sources.reports`` reads."""
+"""Backtest results as multi-section CSV reports, in the format that ``sources.reports`` reads.
 
-from pyspark.sql import Column, DataFrame
+The texts are SQL expressions. ``concat`` gives null if a part is null, which then prints as NA.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.backtest import metrics
-from tickloom.functions.clock import clock_time_of
-from tickloom.functions.codes import translate
 from tickloom.functions.money import AMOUNT
 from tickloom.functions.text import MONTHS
 from tickloom.operators.screening import accepted
-from tickloom.sources.reports import BREAKOUTS, OPTION_WORDS
+from tickloom.sources.reports import BREAKOUTS, HIT_COUNT_LABEL, OPTION_WORDS, SUMMARY_LABELS
 
 # Header lines of the report format.
 _LEG_HEADER = "Lot Size, Action Type, Segment, Option Type, Target Profit, Stop Loss, Index, Expiry Type"
 _GRID_HEADER = ",".join(("Year", *MONTHS, "Total"))
 _DAY_HEADER = "Date,Profit,Max Profit/Loss,Gap Up/Down,VIX,Prev Day H/L,Spot Change"
-_UNKNOWN = "NA"
 
 
-def report_days(runs: DataFrame) -> DataFrame:
+def _wording(value: str, meanings: dict[str, str]) -> str:
+    """The printed words for a value, from a table of words and what they mean."""
+    return f"CASE {value} " + " ".join(f"WHEN '{meaning}' THEN '{words}'" for words, meaning in meanings.items()) + " END"
+
+
+def _or_unknown(text: str) -> str:
+    return f"coalesce({text}, 'NA')"
+
+
+_LEG_CELLS = """
+    concat_ws(',', transform(legs, leg -> concat(
+        leg.pnl, ' (', leg.entry_price, '-', leg.exit_price, ' = ', leg.exit_price - leg.entry_price, ') ',
+        strike, leg.option_type, if(leg.reason = 'time', '', substring(string(leg.exit_ts), 11, 9))
+    )))"""
+
+_DAY_CELLS = (
+    "date_format(trade_date, 'd MMM yyyy (EEE)')",
+    "string(pnl_whole)",
+    "concat(bigint(max_profit), '/', bigint(max_loss))",
+    f"concat(gap_points, ' (', try_cast(gap_pct AS {AMOUNT}), '%)')",
+    "concat(vol_entry, ' - ', vol_exit)",
+    _wording("breakout", BREAKOUTS),
+    "concat(spot_change, ' (', spot_entry, '-', spot_exit, ')')",
+)
+
+_LEG_DEFINITIONS = f"""
+    transform(legs, leg -> concat_ws(',',
+        leg.lots, leg.side, 'Options', {_wording("leg.option_type", OPTION_WORDS)},
+        coalesce(concat(leg.target_pct, ' %'), ''),
+        coalesce(concat(leg.stop_pct, ' %'), concat(leg.stop_points, ' pts'), ''),
+        underlying, 'Weekly'
+    ))"""
+
+_SETTINGS = (
+    "'POSITIONS'",
+    "'Square Off,Leg'",
+    "concat('Move SL to Cost,', if(move_stop_to_cost, 'True', 'False'))",
+    rf"concat_ws('\n', '{_LEG_HEADER}', {_LEG_DEFINITIONS})",
+    """concat('From Date,', date_format(first_day, 'EEE MMM dd yyyy'),
+              ',,To Date,', date_format(last_day, 'EEE MMM dd yyyy'))""",
+    """concat('Entry Time,', regexp_replace(entry_times[0], ':00$', ''),
+              ',,Exit Time,', regexp_replace(end_time, ':00$', ''))""",
+    "concat_ws('', 'Target Profit, ', target, ',, Stop Loss, ', stop_loss)",
+    "'Strategy Type, Intraday'",
+)
+
+# How the summary's figures are printed, where they are not amounts of money.
+_FIGURE_TEXTS = {
+    "expiries": "string(expiries)",
+    "win_pct": "concat(win_pct, '% (', win_days, ')')",
+    "loss_pct": "concat(loss_pct, '% (', loss_days, ')')",
+    "lots": "string(lots)",
+    "return_to_drawdown": f"string(try_cast(return_to_drawdown AS {AMOUNT}))",
+    "max_win_streak": "concat(max_win_streak, ' Days')",
+    "max_loss_streak": "concat(max_loss_streak, ' Days')",
+    "expectancy": f"string(try_cast(expectancy AS {AMOUNT}))",
+}
+
+_SUMMARY_LINES = ", ".join(
+    f"""concat('{label}, ', {_or_unknown(_FIGURE_TEXTS.get(column, f"concat('₹', {column})"))})"""
+    for column, label in SUMMARY_LABELS.items()
+)
+
+# Every start time has its own leg columns, which hold NA on a day when that run was skipped.
+_WEEK_BLOCKS = rf"""
+    transform(array_distinct(day_lines.expiry), expiry -> concat_ws('\n',
+        concat_ws(',', '{_DAY_HEADER}', flatten(transform(entry_times, (start, run) -> transform(legs, (leg, offset) ->
+            format_string('(%d) %s %s %d Lot ATM %s',
+                          run * size(legs) + offset + 1, start, initcap(leg.side), leg.lots, leg.option_type)
+        )))),
+        transform(filter(day_lines, line -> line.expiry = expiry), line -> concat_ws(',', line.cells,
+            transform(entry_times, start -> coalesce(
+                map_from_entries(line.run_cells)[start], concat_ws(',', array_repeat('NA', size(legs)))
+            ))
+        ))
+    ))"""
+
+
+def days_to_print(runs: DataFrame) -> DataFrame:
     """One row per configuration and traded day, from settled runs with their excursions.
 
     With several start times, the day's extremes are the sums of its runs' extremes, which enclose
@@ -26,11 +104,11 @@ def report_days(runs: DataFrame) -> DataFrame:
     """
     context = ("spot_name", "start_ts", "end_ts", "spot_entry", "spot_exit", "spot_change")
     days = metrics.daily_results(
-        runs.withColumn("cells", F.array_join(F.transform("legs", _leg_cell), ",")),
+        runs,
         F.sum("max_profit").alias("max_profit"),
         F.sum("max_loss").alias("max_loss"),
         F.min(F.struct("entry_time", *context)).alias("earliest"),
-        F.map_from_entries(F.collect_list(F.struct("entry_time", "cells"))).alias("leg_cells"),
+        F.expr(f"collect_list(struct(entry_time, {_LEG_CELLS} AS cells)) AS run_cells"),
     )
     return days.select("*", "earliest.*").drop("earliest")
 
@@ -38,160 +116,35 @@ def report_days(runs: DataFrame) -> DataFrame:
 def render_reports(configs: DataFrame, days: DataFrame) -> DataFrame:
     """One report per configuration that traded: (report_id, file_name, content).
 
-    ``days`` comes from :func:`report_days`, with market context, and is read once per section. A
+    ``days`` comes from :func:`days_to_print`, with market context, and is read once per section. A
     report gathers one line per trading day, so the calendar bounds its size.
     """
-    weeks = (
-        days.groupBy("config_id", "expiry")
-        .agg(F.collect_list(F.struct("trade_date", _day_cells().alias("cells"), "leg_cells")).alias("lines"))
-        .groupBy("config_id")
-        .agg(F.collect_list(F.struct("expiry", "lines")).alias("weeks"))
-    )
-    parts = accepted(configs).join(weeks, "config_id")
-    for figures in _figures(days):
-        parts = parts.join(figures, "config_id")
-    grid = F.concat_ws("\n", F.lit(_GRID_HEADER), "grid_lines")
-    return parts.select(
-        F.col("config_id").alias("report_id"),
-        _text("config_", F.col("config_id"), ".csv").alias("file_name"),
-        F.concat_ws("\n\n", *_settings(), _summary(), grid, _week_blocks()).alias("content"),
-    )
-
-
-def _text(*parts: Column | str) -> Column:
-    """Literal texts and values joined; null if a value is null."""
-    return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))
-
-
-def _cell(*parts: Column | str, otherwise: str = _UNKNOWN) -> Column:
-    return F.coalesce(_text(*parts), F.lit(otherwise))
-
-
-def _in_order(items: Column, by: str) -> Column:
-    """An array of structs sorted by their date field ``by``."""
-    return F.array_sort(items, lambda left, right: F.datediff(left[by], right[by]))
-
-
-def _leg_cell(leg: Column) -> Column:
-    hit_time = F.when(leg.reason != "time", _text(" ", clock_time_of(leg.exit_ts))).otherwise("")
-    prices = _text(leg.entry_price, "-", leg.exit_price, " = ", leg.exit_price - leg.entry_price)
-    return _text(leg.pnl, " (", prices, ") ", F.col("strike"), leg.option_type, hit_time)
 
+    def lines(rows: DataFrame, order: str, line: str, name: str) -> DataFrame:
+        return rows.groupBy("config_id").agg(F.expr(f"sort_array(collect_list(struct({order}, {line} AS line))).line AS {name}"))
 
-def _day_cells() -> Column:
-    return F.concat_ws(
-        ",",
-        F.date_format("trade_date", "d MMM yyyy (EEE)"),
-        "pnl_whole",
-        _cell(F.col("max_profit").cast("long"), "/", F.col("max_loss").cast("long")),
-        _cell(F.col("gap_points"), " (", F.col("gap_pct").try_cast(AMOUNT), "%)"),
-        _cell(F.col("vol_entry"), " - ", F.col("vol_exit")),
-        _cell(translate(F.col("breakout"), zip(BREAKOUTS.values(), BREAKOUTS))),
-        _cell(F.col("spot_change"), " (", F.col("spot_entry"), "-", F.col("spot_exit"), ")"),
+    cells = f"concat_ws(',', {', '.join(map(_or_unknown, _DAY_CELLS))})"
+    day_lines = days.groupBy("config_id").agg(
+        F.expr(f"sort_array(collect_list(struct(trade_date, expiry, {cells} AS cells, run_cells))) AS day_lines"),
+        F.min("trade_date").alias("first_day"),
+        F.max("trade_date").alias("last_day"),
     )
-
-
-def _week_blocks() -> Column:
-    """One block of day lines per expiry. Every start time has its own leg columns."""
-    legs_per_run = F.size("legs")
-
-    def titles(start: Column, run: Column) -> Column:
-        def title(leg: Column, offset: Column) -> Column:
-            number = run * legs_per_run + offset + 1
-            return _text("(", number, ") ", start, " ", F.initcap(leg.side), " ", leg.lots, " Lot ATM ", leg.option_type)
-
-        return F.transform("legs", title)
-
-    def line(day: Column) -> Column:
-        skipped = F.array_join(F.array_repeat(F.lit(_UNKNOWN), legs_per_run), ",")
-        runs = F.transform("entry_times", lambda start: F.coalesce(day.leg_cells[start], skipped))
-        return F.concat_ws(",", day.cells, runs)
-
-    header = F.concat_ws(",", F.lit(_DAY_HEADER), F.flatten(F.transform("entry_times", titles)))
-    return F.transform(
-        _in_order(F.col("weeks"), "expiry"),
-        lambda week: F.concat_ws("\n", header, F.transform(_in_order(week.lines, "trade_date"), line)),
+    hit_line = f"concat(hits, '{HIT_COUNT_LABEL}, ', days, ' Days')"
+    grid_line = f"concat_ws(',', trade_year, {', '.join(metrics.MONTH_COLUMNS)}, total_pnl)"
+    sections = (
+        *_SETTINGS,
+        rf"concat_ws('\n', {_SUMMARY_LINES}, hit_lines)",
+        rf"concat_ws('\n', '{_GRID_HEADER}', grid_lines)",
+        _WEEK_BLOCKS,
     )
-
-
-def _settings() -> list[Column]:
-    def definition(leg: Column) -> Column:
-        return F.concat_ws(
-            ",",
-            leg.lots,
-            leg.side,
-            F.lit("Options"),
-            translate(leg.option_type, zip(OPTION_WORDS.values(), OPTION_WORDS)),
-            _cell(leg.target_pct, " %", otherwise=""),
-            F.coalesce(_text(leg.stop_pct, " %"), _cell(leg.stop_points, " pts", otherwise="")),
-            "underlying",
-            F.lit("Weekly"),
+    return (
+        day_lines.join(accepted(configs), "config_id")
+        .join(metrics.headline_figures(days), "config_id")
+        .join(lines(metrics.hit_counts(days), "hits", hit_line, "hit_lines"), "config_id")
+        .join(lines(metrics.month_grid(days), "trade_year", grid_line, "grid_lines"), "config_id")
+        .selectExpr(
+            "config_id AS report_id",
+            "concat('config_', config_id, '.csv') AS file_name",
+            rf"concat_ws('\n\n', {', '.join(sections)}) AS content",
         )
-
-    def day(column: str) -> Column:
-        return F.date_format(column, "EEE MMM dd yyyy")
-
-    def clock(time: Column) -> Column:
-        return F.regexp_replace(time, r":00\z", "")
-
-    target, stop_loss = (_cell(F.col(name), otherwise="") for name in ("target", "stop_loss"))
-    return [
-        F.lit("POSITIONS"),
-        F.lit("Square Off,Leg"),
-        _text("Move SL to Cost,", F.when(F.col("move_stop_to_cost"), "True").otherwise("False")),
-        F.concat_ws("\n", F.lit(_LEG_HEADER), F.transform("legs", definition)),
-        _text("From Date,", day("first_day"), ",,To Date,", day("last_day")),
-        _text("Entry Time,", clock(F.get("entry_times", 0)), ",,Exit Time,", clock(F.col("end_time"))),
-        _text("Target Profit, ", target, ",, Stop Loss, ", stop_loss),
-        F.lit("Strategy Type, Intraday"),
-    ]
-
-
-def _figures(days: DataFrame) -> list[DataFrame]:
-    """The statistics that a report prints, each with one row per configuration."""
-
-    def lines(rows: DataFrame, order: str, line: Column, name: str) -> DataFrame:
-        ordered = F.sort_array(F.collect_list(F.struct(order, line.alias("line"))))
-        return rows.groupBy("config_id").agg(ordered["line"].alias(name))
-
-    hit_line = _text(F.col("hits"), " SL/TP Hit Count, ", F.col("days"), " Days")
-    grid_line = F.concat_ws(",", "trade_year", *metrics.MONTH_COLUMNS, "total_pnl")
-    return [
-        metrics.summary(days),
-        metrics.streaks(days),
-        metrics.by_expiry(days).select("config_id", "expiries", "avg_expiry_pnl").distinct(),
-        metrics.drawdown(days)
-        .groupBy("config_id", "max_drawdown", "return_to_drawdown")
-        .agg(F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day")),
-        lines(metrics.hit_counts(days), "hits", hit_line, "hit_lines"),
-        lines(metrics.month_grid(days), "trade_year", grid_line, "grid_lines"),
-    ]
-
-
-def _summary() -> Column:
-    def money(column: str) -> Column:
-        return _cell("₹", F.col(column))
-
-    def share(name: str) -> Column:
-        return _text(F.col(f"{name}_pct"), "% (", F.col(f"{name}_days"), ")")
-
-    # The summary's labels, in the order in which they are printed.
-    figures = {
-        "Overall Profit": money("total_pnl"),
-        "Avg Expiry Profit": money("avg_expiry_pnl"),
-        "Avg Day Profit": money("avg_day"),
-        "Max Profit": money("best_day"),
-        "Max Loss": money("worst_day"),
-        "Total Expiries": F.col("expiries"),
-        "Win% (Days)": share("win"),
-        "Loss% (Days)": share("loss"),
-        "Avg Profit On Win Days": money("avg_win"),
-        "Avg Loss On Loss Days": money("avg_loss"),
-        "Lot Size": F.col("lots"),
-        "Max Drawdown (MDD)": money("max_drawdown"),
-        "Return to MDD Ratio": _cell(F.col("return_to_drawdown").try_cast(AMOUNT)),
-        "Max Winning Streak": _text(F.col("max_win_streak"), " Days"),
-        "Max Losing Streak": _text(F.col("max_loss_streak"), " Days"),
-        "Expectancy": _cell(F.col("expectancy").try_cast(AMOUNT)),
-    }
-    return F.concat_ws("\n", *(_text(f"{label}, ", value) for label, value in figures.items()), "hit_lines")
+    )

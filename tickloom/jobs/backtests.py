@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.backtest.backtester import Backtester
-from tickloom.backtest.report_text import render_reports, report_days
+from tickloom.backtest.report_text import days_to_print, render_reports
 from tickloom.backtest.schedule import RUN_KEY
 from tickloom.backtest.trades import exit_rows
 from tickloom.operators.screening import accepted, rejected
 from tickloom.sources.reports import write_report_files
-from tickloom.sources.store import StoredTable, write_together
+from tickloom.sources.store import StoredTable, run_together
 from tickloom.sources.workspace import materialize
 
 
@@ -52,7 +52,7 @@ def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) ->
     def write(name: str):
         return lambda: StoredTable(spark, f"{folder}/{name}").merge(results[name], replace_these)
 
-    return write_together(spark, *map(write, results))[0]
+    return run_together(spark, *map(write, results))[0]
 
 
 def export_reports(backtester: Backtester, configs: DataFrame, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def export_reports(backtester: Backtester, configs: DataFrame, folder: str) -> D
 
     Every export gets its own folder below ``files``, with one subfolder per report.
     """
-    days = report_days(backtester.settled_with_excursions(configs))
+    days = days_to_print(backtester.settled_with_excursions(configs))
     days = materialize(backtester.with_market_context(days), "report-days")
     reports = StoredTable(configs.sparkSession, f"{folder}/reports").replace(render_reports(configs, days))
     write_report_files(reports, f"{folder}/files/export={uuid4()}")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import month_of, wall_clock
@@ -14,7 +14,7 @@ from tickloom.operators.joins import lookup_join
 from tickloom.operators.screening import accepted, rejected
 from tickloom.operators.ticks import INSTRUMENT, tick_bars
 from tickloom.operators.universe import feed_names
-from tickloom.sources.store import StoredTable, observed_counts, write_together
+from tickloom.sources.store import StoredTable, run_together
 from tickloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -75,24 +75,22 @@ class OptionBarStore:
     ) -> AppendReport:
         """Append the option bars from ``cutoff`` on (and before ``until``) that the store lacks.
 
-        The ``quarantine`` table is set to the rows of ``fo_bars`` without a time or a valid name.
+        Bars that the store holds, copies and unfinished versions count as skipped. The ``quarantine``
+        table is set to the rows of ``fo_bars`` without a time or a valid name.
         """
         screened = bars.screen_keys(fo_bars)
         options = in_period(accepted(screened), "datetime", cutoff, until).where(~bars.is_future(F.col("name")))
-        held = _stored_period(self.table, cutoff, until) if self.table.exists() else options.limit(0)
-        counts = Observation()
-        new = (
-            bars.finished_bars(options)
-            .join(held.selectExpr(*bars.BAR_KEY, "true AS is_held"), list(bars.BAR_KEY), "left")
-            .observe(counts, F.expr("count_if(is_held IS NULL) AS added"), F.expr("count(is_held) AS skipped"))
-            .where("is_held IS NULL")
-        )
-        write_together(
+        new = bars.finished_bars(options)
+        if self.table.exists():
+            new = new.join(_stored_period(self.table, cutoff, until), list(bars.BAR_KEY), "left_anti")
+        enriched = bars.enrich_option_bars(new, master).withColumn("trade_month", month_of("date"))
+        added, offered, _ = run_together(
             fo_bars.sparkSession,
-            lambda: self.table.append(bars.enrich_option_bars(new, master).withColumn("trade_month", month_of("date"))),
+            lambda: self.table.append(enriched).count(),
+            options.count,
             lambda: self.quarantine.replace(rejected(screened)),
         )
-        report = AppendReport(**observed_counts(counts, AppendReport._fields))
+        report = AppendReport(added, skipped=offered - added)
         log.info("appended to %s: %s", self.table.path, report)
         return report
 
@@ -108,7 +106,7 @@ class BarStore:
         """Load all months, or only the given yyyy-MM ``months``, replacing just what is loaded."""
         screened = bars.screen_keys(bars.stack_bars(fo_bars, equity_bars))
         wanted = accepted(screened).where(month_of("datetime").isin(*months)) if months else accepted(screened)
-        write_together(
+        run_together(
             fo_bars.sparkSession,
             lambda: self.table.replace_partitions(bars.unify_bars(wanted, master, F.localtimestamp())),
             lambda: self.quarantine.replace(rejected(screened)),

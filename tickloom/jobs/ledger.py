@@ -15,7 +15,7 @@ from tickloom.operators.maintenance import ConstraintError, assign_ids, check_in
 from tickloom.operators.positions import attribute_fills, run_results
 from tickloom.operators.quality import ColumnRules
 from tickloom.operators.screening import accepted, rejected
-from tickloom.sources.store import StoredTable, write_together
+from tickloom.sources.store import StoredTable, run_together
 from tickloom.sources.workspace import cached
 
 REQUIRED_SUBSCRIBER_COLUMNS = ("id", "customer_id", "strategy_id", "run_counter", "is_active")
@@ -30,7 +30,7 @@ def post_run_results(positions: DataFrame, events: DataFrame, folder: str) -> Da
     results, quarantine = StoredTable(spark, f"{folder}/run_results"), StoredTable(spark, f"{folder}/quarantine")
     with cached(attribute_fills(positions, events)) as fills:
         postings = run_results(fills).withColumn("created_at", F.localtimestamp())
-        write_together(
+        run_together(
             spark,
             lambda: results.upsert(postings, ["subscriber_id", "run_counter"]),
             lambda: quarantine.replace(rejected(fills).drop("sign", "value")),

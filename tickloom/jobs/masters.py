@@ -11,7 +11,7 @@ from tickloom.operators.instruments import MASTER_KEY
 from tickloom.operators.screening import accepted, first_reason, rejected
 from tickloom.schemas import INSTRUMENT_MASTER
 from tickloom.sources.master_dumps import DumpLayout, daily_snapshots, decode_dump_lines
-from tickloom.sources.store import StoredTable, observed_counts, write_together
+from tickloom.sources.store import StoredTable, run_together
 from tickloom.sources.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ class CurrentMaster:
         screened = _screen(master)
         batches = accepted(screened).withColumn("day", F.to_date("updated_at"))
         content = F.sum(F.xxhash64(F.to_json(F.struct(*INSTRUMENT_MASTER.names))).cast("decimal(38,0)"))
-        fingerprints, _ = write_together(
+        fingerprints, _ = run_together(
             spark,
             batches.groupBy("day").agg(content.cast("string")).collect,
             lambda: self.quarantine.replace(rejected(screened)),
@@ -80,7 +80,7 @@ class CurrentMaster:
             known = self.table.read().select(*MASTER_KEY, "created_at", listing.alias("latest"), listing.alias("stored"))
             both = both.unionByName(known)
         counts = Observation()
-        self.table.replace(
+        merged = self.table.replace(
             both.groupBy(*MASTER_KEY)
             .agg(F.max("latest").alias("latest"), F.max("stored").alias("stored"), F.min("created_at").alias("created_at"))
             .observe(counts, F.expr("count_if(stored IS NULL) AS inserted"), F.expr("count_if(stored != latest) AS updated"))
@@ -93,7 +93,8 @@ class CurrentMaster:
             ),
             notes,
         )
-        report = MergeReport(**observed_counts(counts, MergeReport._fields))
+        # Spark drops the observation from a plan that turns out to have no rows.
+        report = MergeReport(0, 0) if merged.isEmpty() else MergeReport(**counts.get)
         log.info("merged a batch into %s: %s", self.table.path, report)
         return report
 

@@ -1,6 +1,6 @@
 """What a database does on INSERT and UPDATE: defaults, ids, constraints and update stamps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +19,7 @@ class ConstraintError(ValueError):
 
 def with_defaults(rows: DataFrame, schema: T.StructType, defaults: Mapping[str, object]) -> DataFrame:
     """``rows`` in the layout of ``schema``. An omitted column takes its default; a null stays null."""
-    unknown = sorted({*rows.columns, *defaults} - set(schema.names))
-    if unknown:
-        raise ConstraintError(f"the table has no column {', '.join(unknown)}")
+    _require_columns([*rows.columns, *defaults], schema.names)
     filled = rows.withColumns({name: F.lit(defaults.get(name)) for name in schema.names if name not in rows.columns})
     return filled.select([F.col(column.name).cast(column.dataType) for column in schema])
 
@@ -43,9 +41,7 @@ def check_insert(table: DataFrame, rows: DataFrame, key: Sequence[str], rules: C
 
 def update_rows(table: DataFrame, condition: Column | str, values: Mapping[str, object], now: datetime) -> DataFrame:
     """Set ``values`` in the rows that meet ``condition``, and stamp them even if nothing changed."""
-    unknown = sorted(set(values) - set(table.columns))
-    if unknown:
-        raise ConstraintError(f"the table has no column {', '.join(unknown)}")
+    _require_columns(values, table.columns)
     matches = F.expr(condition) if isinstance(condition, str) else condition
     changes = {**values, "updated_at": wall_clock(now)}
     return table.withColumns(
@@ -56,6 +52,14 @@ def update_rows(table: DataFrame, condition: Column | str, values: Mapping[str,
     )
 
 
+def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str], now: datetime) -> DataFrame:
+    """Update many rows at once: ``changes`` has one row per ``key``, with the columns to set."""
+    changed = [name for name in changes.columns if name not in key]
+    joined = table.join(changes.select(*key, F.struct(*changed).alias("_new")), list(key), "left")
+    values = {name: F.col("_new")[name] for name in changed}
+    return update_rows(joined, "_new IS NOT NULL", values, now).select(table.columns)
+
+
 def conform(
     rows: DataFrame, schema: T.StructType, renames: Mapping[str, str], required: Sequence[str]
 ) -> DataFrame:
@@ -65,9 +69,7 @@ def conform(
     a boolean by Y and N, and a list by its commas.
     """
     renamed = rows.withColumnsRenamed({old: new for old, new in renames.items() if new not in rows.columns})
-    lacking = [name for name in required if name not in renamed.columns]
-    if lacking:
-        raise ConstraintError(f"the export lacks the required column {', '.join(lacking)}")
+    _require_columns(required, renamed.columns)
 
     def converted(column: T.StructField) -> Column:
         if column.name not in renamed.columns:
@@ -80,3 +82,9 @@ def conform(
         return value
 
     return renamed.select([converted(column).cast(column.dataType).alias(column.name) for column in schema])
+
+
+def _require_columns(needed: Iterable[str], present: Sequence[str]) -> None:
+    lacking = [name for name in needed if name not in present]
+    if lacking:
+        raise ConstraintError(f"the table has no column {', '.join(lacking)}")

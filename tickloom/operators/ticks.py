@@ -32,8 +32,8 @@ def trades(ticks: DataFrame) -> DataFrame:
 def tick_bars(ticks: DataFrame, length: int = MINUTE) -> DataFrame:
     """Bars of ``length`` seconds per instrument, opened and closed in order of (ts, seq)."""
     bucketed = trades(ticks).withColumn("bar_start", bucket_start(F.col("ts"), length))
-    pieces = _pieces(bucketed, "bar_start", *INSTRUMENT)
-    return pieces.select("segment", "instrument_id", "bar_start", *_bar_columns(), "tick_count")
+    pieces = partial_bars(bucketed, "bar_start", *INSTRUMENT)
+    return pieces.select("segment", "instrument_id", "bar_start", *bar_columns(), "tick_count")
 
 
 def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -48,9 +48,9 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     wanted = lookup_join(ticks.withColumn("day", F.to_date("ts")), wanted_days, [*INSTRUMENT, "day"], "left_semi")
     by_minute = trades(wanted).withColumn("minute", bucket_start(F.col("ts"), MINUTE))
 
-    minutes = _pieces(by_minute, F.col("minute").alias("start"), *INSTRUMENT)
+    minutes = partial_bars(by_minute, F.col("minute").alias("start"), *INSTRUMENT)
     minutes = minutes.withColumns({"whole": F.lit(True), "block": F.to_date("start").cast("timestamp_ntz")})
-    instants = _pieces(by_minute, F.col("ts").alias("start"), F.col("minute").alias("block"), *INSTRUMENT)
+    instants = partial_bars(by_minute, F.col("ts").alias("start"), F.col("minute").alias("block"), *INSTRUMENT)
     pieces = minutes.unionByName(instants.withColumn("whole", F.lit(False)))
 
     return (
@@ -64,7 +64,7 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
             F.min("low").alias("low"),
             F.sum("volume").alias("volume"),
         )
-        .select("call_id", "bar_start", *_bar_columns())
+        .select("call_id", "bar_start", *bar_columns())
     )
 
 
@@ -101,7 +101,7 @@ def _request_spans(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     return spans.withColumn("block", F.explode(F.sequence(first_block, "span_end", block_length)))
 
 
-def _pieces(ticks: DataFrame, *key: Column | str) -> DataFrame:
+def partial_bars(ticks: DataFrame, *key: Column | str) -> DataFrame:
     """Partial bars, which keep their first and last tick so that they can be combined further."""
     tick = F.struct("ts", "seq", "price")
     return ticks.groupBy(*key).agg(
@@ -114,7 +114,8 @@ def _pieces(ticks: DataFrame, *key: Column | str) -> DataFrame:
     )
 
 
-def _bar_columns() -> list[Column | str]:
+def bar_columns() -> list[Column | str]:
+    """Open, high, low, close and volume of :func:`partial_bars`."""
     return [F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "volume"]
 
 

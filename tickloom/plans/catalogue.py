@@ -7,11 +7,12 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.ledger import renew_subscriptions
+from tickloom.jobs.ledger import conform_subscriber_exports, renew_subscriptions
 from tickloom.operators import catalogue
 from tickloom.operators.maintenance import update_rows
 from tickloom.operators.positions import attribute_fills, run_results
 from tickloom.plans.defaults import EVENING, TODAY
+from tickloom.schemas import OLDER_SUBSCRIBERS, SUBSCRIBERS
 from tickloom.sources.store import StoredTable
 from tickloom.sources.tables import Tables
 from tickloom.sources.workspace import new_folder
@@ -79,3 +80,11 @@ def strategy_update(
     if not table.exists():
         table.replace(Tables(spark, data_dir)["strategies"])
     return table.replace(update_rows(table.read(), condition, values, now))
+
+
+def conform_subscribers(
+    spark: SparkSession, data_dir: str, *, older_exports: Sequence[str] = (), output: str | None = None
+) -> DataFrame:
+    """Store the subscribers, together with exports in the older layout, as one table in the current one."""
+    exports = {Tables(spark, data_dir).path("subscribers"): SUBSCRIBERS, **dict.fromkeys(older_exports, OLDER_SUBSCRIBERS)}
+    return conform_subscriber_exports(spark, exports, output or new_folder(spark, "subscribers"))

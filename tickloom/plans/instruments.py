@@ -37,7 +37,8 @@ def master_upsert(spark: SparkSession, data_dir: str, *, output: str | None = No
     master = Tables(spark, data_dir)["instrument_master"]
     current = CurrentMaster(spark, output or new_folder(spark, "current-master"))
     merged_days = current.merge_snapshots(master)
-    if merged_days and any(current.merge_batch(instruments.updated_on(master, min(merged_days)))):
+    oldest = instruments.updated_on(master, min(merged_days)) if merged_days else master.limit(0)
+    if any(current.merge_batch(oldest)):
         raise RuntimeError(f"merging an old batch again changed {current.table.path}")
     return current.table.read()
 

@@ -8,14 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.backtest import report_analysis
 from tickloom.jobs.loss_model import score_losing_days
-from tickloom.operators import report_analysis
 from tickloom.operators.screening import accepted, rejected
 from tickloom.sources import reports
 from tickloom.sources.store import replace_tables
 from tickloom.sources.tables import Tables
 from tickloom.sources.workspace import cached, new_folder
 
+FIRST_SCORED_DAY = date(2021, 1, 1)
+
 
 def _reports(spark: SparkSession, data_dir: str, report_folder: str | None) -> DataFrame:
     if report_folder:
@@ -81,11 +83,16 @@ def report_pnl_by_condition(spark: SparkSession, data_dir: str, *, report_folder
     return report_analysis.results_by_condition(_reports(spark, data_dir, report_folder))
 
 
+def report_summary_audit(spark: SparkSession, data_dir: str, *, report_folder: str | None = None) -> DataFrame:
+    """Recompute each report's summary from its day lines and compare it with the printed one."""
+    return report_analysis.audit_summaries(_reports(spark, data_dir, report_folder))
+
+
 def losing_day_model(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_scored_day: date = date(2021, 1, 1),
+    first_scored_day: date = FIRST_SCORED_DAY,
     report_folder: str | None = None,
     output: str | None = None,
 ) -> DataFrame:

@@ -19,9 +19,27 @@ from tickloom.operators.screening import accepted, first_reason
 
 # Wording of the report format.
 LEG_HEADER_START = "Lot Size, Action Type"
-SUMMARY_START = "Overall Profit"
 BREAKOUTS = {"Day Open > PDH": "above", "Day Open < PDL": "below", "-": "none"}
 OPTION_WORDS = {"CALL": "CE", "PUT": "PE"}
+HIT_COUNT_LABEL = " SL/TP Hit Count"
+SUMMARY_LABELS = {
+    "total_pnl": "Overall Profit",
+    "avg_expiry_pnl": "Avg Expiry Profit",
+    "avg_day": "Avg Day Profit",
+    "best_day": "Max Profit",
+    "worst_day": "Max Loss",
+    "expiries": "Total Expiries",
+    "win_pct": "Win% (Days)",
+    "loss_pct": "Loss% (Days)",
+    "avg_win": "Avg Profit On Win Days",
+    "avg_loss": "Avg Loss On Loss Days",
+    "lots": "Lot Size",
+    "max_drawdown": "Max Drawdown (MDD)",
+    "return_to_drawdown": "Return to MDD Ratio",
+    "max_win_streak": "Max Winning Streak",
+    "max_loss_streak": "Max Losing Streak",
+    "expectancy": "Expectancy",
+}
 
 _LEVEL = r"(\d+(?:\.\d+)?)"
 _SIGNED = r"(-?\d+(?:\.\d+)?)"
@@ -74,7 +92,7 @@ def day_lines(reports: DataFrame) -> DataFrame:
     occurrence = F.row_number().over(Window.partitionBy("report_id", "trade_date", "reason").orderBy("line_no"))
     return (
         reports.select("report_id", F.posexplode(F.split("content", r"\r?\n")).alias("offset", "line"))
-        .where(F.col("line").rlike(r"\A\d+ [A-Za-z]"))
+        .where(F.col("line").rlike(r"\A\d+ [A-Za-z]{3}"))
         .selectExpr("report_id", "offset + 1 AS line_no", "split(line, ',') AS cells")
         .withColumn("trade_date", named_month_date(*date_parts))
         .withColumn("profit", part_of(_cell(2), r"([-+]?\d+)").try_cast("long"))
@@ -153,7 +171,7 @@ def report_settings(reports: DataFrame) -> DataFrame:
 
 def report_figures(reports: DataFrame) -> DataFrame:
     """The printed summary and month grid in long form. Of repeated labels the first counts."""
-    summary_text = F.regexp_extract("content", rf"{_BY_LINE}^({SUMMARY_START}{_UP_TO_BLANK_LINE})", 1)
+    summary_text = F.regexp_extract("content", rf"{_BY_LINE}^({SUMMARY_LABELS['total_pnl']}{_UP_TO_BLANK_LINE})", 1)
     grid_rows = _rows_after(rf"[^,\n]*,{_PADDING}Jan{_PADDING}(?=,|$)")
     figures = F.concat(
         F.transform(_split_rows(summary_text), _summary_figure), F.flatten(F.transform(grid_rows, _grid_figures))

@@ -12,9 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,7 +50,8 @@ class StoredTable:
     """A Parquet or CSV table under ``path``.
 
     ``partition_by`` names non-null columns with few values, such as codes, dates and months;
-    ``sort_by`` orders the rows inside each file. Readers need only the path.
+    ``sort_by`` orders the rows inside each file. Readers need only the path. In CSV, an empty
+    text reads back as null.
 
     Every write can carry ``notes``, small values that are committed together with the rows. Jobs
     use them to remember how far they got.
@@ -184,10 +184,10 @@ class StoredTable:
         return self._read(commit, written)
 
 
-def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
-    """Run independent writes as concurrent Spark jobs and return their results in order."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs side by side and return their results in order."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 
@@ -198,13 +198,4 @@ def replace_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     def write(name: str) -> Callable[[], DataFrame]:
         return lambda: StoredTable(spark, f"{folder}/{name}").replace(tables[name])
 
-    return dict(zip(tables, write_together(spark, *map(write, tables))))
-
-
-def observed_counts(observation: Observation, names: Sequence[str]) -> dict[str, int]:
-    """The counts that were observed during a finished write."""
-    try:
-        return observation.get
-    except Py4JJavaError:
-        # Spark drops the observation from a plan that turns out to have no rows.
-        return dict.fromkeys(names, 0)
+    return dict(zip(tables, run_together(spark, *map(write, tables))))

@@ -10,7 +10,7 @@ from tickloom.operators.joins import lookup_join
 from tickloom.operators.screening import accepted, rejected
 from tickloom.operators.ticks import INSTRUMENT, MINUTE, priced, tick_bars
 from tickloom.schemas import TICKS
-from tickloom.sources.store import StoredTable, write_together
+from tickloom.sources.store import StoredTable, run_together
 from tickloom.streaming.runner import append_once, holds_batch, start_batches
 
 GRACE_SECONDS = 120
@@ -52,7 +52,7 @@ class MinuteBars:
         if self.pending.exists():
             pool = pool.unionByName(self.pending.read())
         is_finished = _has_passed(F.lit(clock).cast("timestamp_ntz")) & ~F.col("is_straggler")
-        write_together(
+        run_together(
             ticks.sparkSession,
             lambda: append_once(self.table, _dated_bars(pool.where(is_finished)), batch_id),
             lambda: append_once(self.late_ticks, arrived.where("received_at > deadline").drop("deadline"), batch_id),
@@ -121,7 +121,7 @@ class BarIngest:
             labels = {"trade_month": month_of("datetime"), "trade_date": F.to_date("datetime")}
             return finished_bars(versions.drop(*labels)).withColumns(labels)
 
-        write_together(
+        run_together(
             bars.sparkSession,
             lambda: self.table.merge(settled(accepted(screened)), lambda stored, new: settled(stored.unionByName(new))),
             lambda: append_once(self.quarantine, rejected(screened), batch_id),

@@ -8,7 +8,7 @@ from tickloom.operators.joins import lookup_join
 from tickloom.operators.screening import accepted, rejected
 from tickloom.operators.ticks import INSTRUMENT, latest_prices
 from tickloom.sources.quotes import TRADE_QUOTE, decode_quotes
-from tickloom.sources.store import StoredTable, write_together
+from tickloom.sources.store import StoredTable, run_together
 from tickloom.sources.workspace import cached, materialize
 from tickloom.streaming.runner import append_once, start_batches
 
@@ -30,7 +30,7 @@ class QuoteFeed:
                 traded = accepted(quotes).where(F.col("message_code") == TRADE_QUOTE)
                 wanted = lookup_join(traded, instruments, INSTRUMENT, "left_semi")
                 prices = wanted.select("call_id", "quote_no", "ts", "segment", "instrument_id", "price")
-                write_together(
+                run_together(
                     batch.sparkSession,
                     lambda: append_once(self.prices, prices, batch_id),
                     lambda: append_once(self.quarantine, rejected(quotes, "call_id", "quote_no"), batch_id),
