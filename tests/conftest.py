@@ -5,6 +5,8 @@ import pytest
 from tickloom.session import build_session
 from tickloom.sources.workspace import SHARED_FOLDER_SETTING
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -4,12 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tickloom.backtest.market import with_option_prices
+from tickloom.backtest.market import pick_contracts, with_option_prices
 from tickloom.backtest.marks import excursions
-from tickloom.backtest.schedule import RUN_KEY, index_bars, schedule_runs, with_volatility
+from tickloom.backtest.schedule import RUN_KEY, index_bars, market_slots, schedule_runs, with_volatility
 from tickloom.backtest.trades import enter_legs, exit_legs, settle
 from tickloom.operators.bars import opening_gaps, usable_bars
 from tickloom.operators.joins import lookup_join
+from tickloom.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -21,11 +22,14 @@ class Backtester:
     fo_bars: DataFrame
     master: DataFrame
 
-    def scheduled(self, configs: DataFrame) -> DataFrame:
-        return schedule_runs(configs, index_bars(self.equity_bars, self.watchlist))
+    def slots(self, configs: DataFrame) -> DataFrame:
+        return market_slots(configs, index_bars(self.equity_bars, self.watchlist))
 
     def entered(self, configs: DataFrame) -> DataFrame:
-        return enter_legs(with_option_prices(self.scheduled(configs), self.master, self.fo_bars))
+        # Few of all option bars are ever at the money. Once stored, the picks can narrow the bar
+        # table during its scan, before anything of it is shuffled.
+        picks = materialize(pick_contracts(self.slots(configs), self.master), "picked-contracts")
+        return enter_legs(with_option_prices(schedule_runs(configs, picks), picks, self.fo_bars))
 
     def exited(self, configs: DataFrame) -> DataFrame:
         return exit_legs(self.entered(configs))

@@ -8,7 +8,6 @@ from tickloom.functions.money import nearest_strike
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.contracts import CHAIN_KEY, option_chain, with_next_expiry
 from tickloom.operators.joins import lookup_join, spread
-from tickloom.sources.workspace import materialize
 
 _LOOKAHEAD_PASSES = 4
 LOOKAHEAD = 2**_LOOKAHEAD_PASSES
@@ -17,25 +16,22 @@ _PAIR_KEY = ("strike", "trade_date", "underlying")
 _SIDES = ("call", "put")
 
 
-def pick_contracts(runs: DataFrame, master: DataFrame) -> DataFrame:
+def pick_contracts(slots: DataFrame, master: DataFrame) -> DataFrame:
     """Add the at-the-money ``strike``, the nearest ``expiry``, ``call_contract`` and ``put_contract``."""
-    struck = runs.withColumn("strike", nearest_strike(F.col("spot_entry"), F.col("step")))
+    struck = slots.withColumn("strike", nearest_strike(F.col("spot_entry"), F.col("step")))
     chain = option_chain(master, "description", call="call_contract", put="put_contract")
     return lookup_join(with_next_expiry(struck, master, "trade_date"), chain, CHAIN_KEY, "left")
 
 
-def with_option_prices(runs: DataFrame, master: DataFrame, fo_bars: DataFrame) -> DataFrame:
-    """Pick each run's contracts and attach their day of prices; see :func:`price_paths`.
+def with_option_prices(runs: DataFrame, picks: DataFrame, fo_bars: DataFrame) -> DataFrame:
+    """Attach to each run the day of prices of the contracts picked for it; see :func:`price_paths`.
 
-    ``first_bar`` and ``last_bar`` are the run's entry and end as offsets into those arrays. Only a
-    small part of all option bars is ever at the money, so the picks are stored first and narrow
-    the bar table before anything of it is aggregated.
+    ``first_bar`` and ``last_bar`` are the run's entry and end as offsets into those arrays.
     """
-    picked = materialize(pick_contracts(runs, master), "backtest-runs")
-    pairs = picked.select(*_PAIR_KEY, "call_contract", "put_contract").distinct()
+    pairs = picks.select(*_PAIR_KEY, "call_contract", "put_contract").distinct()
     # Rows that carry a day of prices are too wide to be worth broadcasting.
     paths = price_paths(pairs, fo_bars).hint("merge")
-    return lookup_join(picked, paths, _PAIR_KEY, "left").selectExpr(
+    return lookup_join(runs, paths, _PAIR_KEY, "left").selectExpr(
         "*",
         "int(array_position(times, entry_ts)) - 1 AS first_bar",
         f"{last_offset('times', '<= end_ts')} AS last_bar",

@@ -13,6 +13,8 @@ from tickloom.operators.joins import lookup_join, spread
 RUN_KEY = ("config_id", "trade_date", "entry_time")
 VOLATILITY_INDEX = "VOL INDEX"
 
+_SLOT_KEY = ("underlying", "spot_name", "step", "entry_time", "end_time")
+
 
 def index_bars(equity_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The bars of the watched indices."""
@@ -35,34 +37,40 @@ def daily_closes(bars: DataFrame) -> DataFrame:
     )
 
 
-def schedule_runs(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
-    """Expand configurations over their index's sessions and their start times.
+def market_slots(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
+    """One row per index, session, start time and end time that some configuration may trade.
 
-    A run keeps its configuration's columns. It gains ``start_ts`` and ``end_ts``, and the index's
-    first bar in that interval (``entry_ts``, ``spot_entry``) and last close (``spot_exit``).
+    Many configurations share such a slot, so the market is looked up once for all of them. A slot has
+    ``start_ts`` and ``end_ts``, and the index's first bar in that interval (``entry_ts``,
+    ``spot_entry``) and last close (``spot_exit``).
     """
-    # Expanding by date before the join gives it a key that splits a popular index by day.
-    sessions = spot_bars.agg(F.expr("collect_set(to_date(datetime))")).scalar()
-    closes = daily_closes(spot_bars).withColumnRenamed("name", "spot_name")
     day = F.col("trade_date")
-    intervals = F.transform(
-        "entry_times",
-        lambda start: F.struct(
-            start.alias("entry_time"),
-            at_time(day, start).alias("start_ts"),
-            at_time(day, F.col("end_time")).alias("end_ts"),
-        ),
-    )
     return (
-        spread(configs, "config_id", "underlying")
-        .withColumn("sessions", sessions)
-        .withColumn("trade_date", F.explode_outer("sessions"))
-        .where("trade_date BETWEEN coalesce(from_date, trade_date) AND coalesce(to_date, trade_date)")
-        .transform(lookup_join, closes, ["spot_name", "trade_date"])
-        .select("*", F.inline(intervals))
+        _by_start_time(configs)
+        .groupBy(*_SLOT_KEY)
+        .agg(F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"))
+        .join(daily_closes(spot_bars).withColumnRenamed("name", "spot_name"), "spot_name")
+        .where("trade_date BETWEEN from_date AND to_date")
+        .withColumns({"start_ts": at_time(day, F.col("entry_time")), "end_ts": at_time(day, F.col("end_time"))})
         .transform(_with_interval_closes, "spot")
         .withColumnRenamed("spot_entry_ts", "entry_ts")
-        .drop("sessions", "entry_times", "from_date", "to_date")
+        .drop("from_date", "to_date")
+    )
+
+
+def schedule_runs(configs: DataFrame, slots: DataFrame) -> DataFrame:
+    """One run per configuration and slot in its date range, with the columns of both."""
+    starts = spread(_by_start_time(configs).drop("spot_name", "step"), "config_id", "underlying", "entry_time")
+    runs = lookup_join(starts, slots, ["underlying", "entry_time", "end_time"])
+    return runs.where("trade_date BETWEEN from_date AND to_date").drop("from_date", "to_date")
+
+
+def _by_start_time(configs: DataFrame) -> DataFrame:
+    return configs.selectExpr(
+        "* EXCEPT (entry_times, from_date, to_date)",
+        "explode(entry_times) AS entry_time",
+        "coalesce(from_date, DATE '0001-01-01') AS from_date",
+        "coalesce(to_date, DATE '9999-12-31') AS to_date",
     )
 
 

@@ -12,7 +12,7 @@ from tickloom.operators.screening import accepted, first_reason, rejected
 from tickloom.schemas import INSTRUMENT_MASTER
 from tickloom.sources.master_dumps import DumpLayout, daily_snapshots, decode_dump_lines
 from tickloom.sources.store import StoredTable, run_together
-from tickloom.sources.workspace import cached, new_folder
+from tickloom.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ class CurrentMaster:
         spark = master.sparkSession
         screened = _screen(master)
         batches = accepted(screened).withColumn("day", F.to_date("updated_at"))
-        content = F.sum(F.xxhash64(F.to_json(F.struct(*INSTRUMENT_MASTER.names))).cast("decimal(38,0)"))
+        content = F.sum(F.xxhash64(*INSTRUMENT_MASTER.names).cast("decimal(38,0)"))
         fingerprints, _ = run_together(
             spark,
             batches.groupBy("day").agg(content.cast("string")).collect,
@@ -67,8 +67,7 @@ class CurrentMaster:
         pending = {day: mark for day, mark in sorted(fingerprints) if merged.get(str(day)) != mark}
         if len(pending) > 1:
             # Divide the backlog by day once, so that no merge has to scan all of it.
-            backlog = StoredTable(spark, new_folder(spark, "master-backlog"), ["day"])
-            batches = backlog.replace(batches.where(F.col("day").isin(*pending)))
+            batches = materialize(batches.where(F.col("day").isin(*pending)), "master-backlog", ["day"])
         return {day: self.merge_batch(batches.where(F.col("day") == day), {str(day): mark}) for day, mark in pending.items()}
 
     def merge_batch(self, rows: DataFrame, notes: dict | None = None) -> MergeReport:

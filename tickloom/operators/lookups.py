@@ -26,6 +26,7 @@ LOOKUP_ROUTES = {
 
 # A search term is joined on this many characters at most; the whole term is then checked.
 _SEARCH_KEY_LENGTH = 32
+_SEARCH_HEAD_LENGTH = 5
 
 
 def symbol_directory(master: DataFrame) -> DataFrame:
@@ -134,31 +135,34 @@ def answer_contract_requests(calls: DataFrame, master: DataFrame) -> DataFrame:
 def search_instruments(searches: DataFrame, master: DataFrame) -> DataFrame:
     """Every instrument whose name or description contains a search's ``symbol``, in any case.
 
-    Comparing every term with every instrument would be a cross join. Instead each text is cut into
-    all its pieces of the lengths that terms have, and the pieces are equi-joined to the terms.
+    Comparing every term with every instrument would be a cross join. Instead, the first characters
+    at each position of a text are looked up to learn how long the terms starting like that are. The
+    pieces of those lengths are then equi-joined to the terms.
     """
     terms = (
-        searches.select(F.upper(F.trim("symbol")).alias("term"))
+        searches.selectExpr("upper(trim(symbol)) AS term")
         .where("term != ''")
         .distinct()
-        .withColumn("piece", F.substring("term", 1, _SEARCH_KEY_LENGTH))
+        .selectExpr("term", f"left(term, {_SEARCH_HEAD_LENGTH}) AS head", f"left(term, {_SEARCH_KEY_LENGTH}) AS piece")
+        .transform(materialize, "search-terms")
     )
-    lengths = terms.agg(F.collect_set(F.length("piece"))).scalar()
+    head_lengths = terms.agg(F.expr("collect_set(length(head))")).scalar()
+    piece_lengths = terms.selectExpr("head", "length(piece) AS piece_length").distinct()
 
     name, description = F.upper("name"), F.upper("description")
     texts = F.when(description.contains(name), F.array(description)).otherwise(F.array(description, name))
     instruments = master.dropna(subset=list(MASTER_KEY)).select(*MASTER_KEY, "name", "description").distinct()
-    pieces = (
-        spread(instruments, *instruments.columns)
-        .withColumn("lengths", lengths)
-        .withColumn("text", F.explode(texts))
-        .withColumn("length", F.explode("lengths"))
-        .where("length <= char_length(text)")
-        .selectExpr("*", "explode(sequence(1, char_length(text) - length + 1)) AS start")
-        .selectExpr(*MASTER_KEY, "description", "text", "substring(text, start, length) AS piece")
-    )
     return (
-        lookup_join(pieces, terms, "piece")
+        spread(instruments, "exchange_instrument_id", "description")
+        .withColumn("head_lengths", head_lengths)
+        .withColumn("text", F.explode(texts))
+        .withColumn("head_length", F.explode("head_lengths"))
+        .where("head_length <= length(text)")
+        .selectExpr("*", "explode(sequence(1, length(text) - head_length + 1)) AS start")
+        .selectExpr("*", "substring(text, start, head_length) AS head")
+        .transform(lookup_join, piece_lengths, "head")
+        .selectExpr(*MASTER_KEY, "description", "text", "substring(text, start, piece_length) AS piece")
+        .transform(lookup_join, terms, "piece")
         .where("contains(text, term)")
         .groupBy(*MASTER_KEY, "term")
         .agg(F.min("description").alias("description"))

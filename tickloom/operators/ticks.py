@@ -10,6 +10,7 @@ from tickloom.functions.clock import DAY_SECONDS, bucket_start, month_of, second
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordering import greatest_per_key
 from tickloom.operators.timeline import Running, join_asof
+from tickloom.sources.workspace import materialize
 
 # Ids recur across segments, so an instrument is both. The id leads because it sorts faster.
 INSTRUMENT = ("instrument_id", "segment")
@@ -43,16 +44,20 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     is assembled from whole minutes, and needs single instants only at its two ragged ends, or
     throughout if its bar length is not a whole number of minutes.
     """
-    spans = _request_spans(requests, ticks)
-    wanted_days = spans.select(*INSTRUMENT, F.to_date("block").alias("day")).distinct()
-    wanted = lookup_join(ticks.withColumn("day", F.to_date("ts")), wanted_days, [*INSTRUMENT, "day"], "left_semi")
-    by_minute = trades(wanted).withColumn("minute", bucket_start(F.col("ts"), MINUTE))
-
-    minutes = partial_bars(by_minute, F.col("minute").alias("start"), *INSTRUMENT)
-    minutes = minutes.withColumns({"whole": F.lit(True), "block": F.to_date("start").cast("timestamp_ntz")})
-    instants = partial_bars(by_minute, F.col("ts").alias("start"), F.col("minute").alias("block"), *INSTRUMENT)
-    pieces = minutes.unionByName(instants.withColumn("whole", F.lit(False)))
-
+    spans = materialize(_request_spans(requests, ticks), "request-spans")
+    wanted_days = spans.groupBy(*INSTRUMENT, F.to_date("block").alias("day")).agg(
+        F.min("span_start").alias("wanted_from"), F.max("span_end").alias("wanted_until")
+    )
+    wanted = lookup_join(ticks.withColumn("day", F.to_date("ts")), wanted_days, [*INSTRUMENT, "day"])
+    ragged_minutes = spans.where("NOT whole").selectExpr(*INSTRUMENT, "block AS minute", "true AS is_ragged").distinct()
+    pieces = (
+        trades(wanted.where("ts >= wanted_from AND ts < wanted_until"))
+        .withColumn("minute", bucket_start(F.col("ts"), MINUTE))
+        .transform(lookup_join, ragged_minutes, [*INSTRUMENT, "minute"], "left")
+        .selectExpr("*", "explode(if(is_ragged, array(true, false), array(true))) AS whole")
+        .transform(partial_bars, F.expr("if(whole, minute, ts) AS start"), *INSTRUMENT, "whole", "minute")
+        .selectExpr("*", "if(whole, cast(date(minute) AS timestamp_ntz), minute) AS block")
+    )
     return (
         lookup_join(pieces, spans, [*INSTRUMENT, "whole", "block"])
         .where("start >= span_start AND start < span_end")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.backtest import marks, metrics, straddle, trades, variants
 from tickloom.backtest.backtester import Backtester
 from tickloom.backtest.configurations import stored_configurations
-from tickloom.backtest.schedule import RUN_KEY, with_volatility
+from tickloom.backtest.schedule import RUN_KEY, schedule_runs, with_volatility
 from tickloom.jobs.backtests import export_reports, write_day_sheet
 from tickloom.operators.screening import rejected
 from tickloom.sources.store import replace_tables
@@ -38,13 +38,13 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
 def entry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the stored configurations into runs: one per trading day in range and start time."""
     backtester, configs = _stored(spark, data_dir)
-    return backtester.scheduled(configs).select(*RUN_KEY, "end_time", "underlying")
+    return schedule_runs(configs, backtester.slots(configs)).select(*RUN_KEY, "end_time", "underlying")
 
 
 def session_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the index level and the volatility index at the start and end of each run."""
     backtester, configs = _stored(spark, data_dir)
-    return with_volatility(backtester.scheduled(configs), backtester.equity_bars).select(
+    return schedule_runs(configs, with_volatility(backtester.slots(configs), backtester.equity_bars)).select(
         *RUN_KEY, "spot_entry", "spot_exit", "spot_change", "vol_entry", "vol_exit", "vol_change"
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tickloom.functions import codes
 from tickloom.functions.arrays import evaluated_once
 from tickloom.functions.text import strip, typed_field
+from tickloom.operators.joins import spread
 from tickloom.operators.ordering import first_per_group
 from tickloom.operators.screening import accepted, first_reason
 from tickloom.schemas import INSTRUMENT_MASTER
@@ -35,8 +36,10 @@ def decode_dump_lines(calls: DataFrame, layout: DumpLayout) -> DataFrame:
     instrument id has a ``reason`` and its text as ``payload``.
     """
     is_text = F.schema_of_variant("result").eqNullSafe("STRING")
+    # A day's large pages are fetched in one burst, so they lie together in the log.
+    dumps = spread(calls_to(calls, "master").where(F.col("segment") == layout.segment), "call_id")
     pages = (
-        open_envelopes(calls_to(calls, "master").where(F.col("segment") == layout.segment))
+        open_envelopes(dumps)
         .withColumn("failure", F.coalesce("failure", first_reason(result_not_text=~is_text)))
         .withColumn("body", F.when(F.isnotnull("failure"), F.col("body")))
     )

@@ -1,7 +1,7 @@
 """Working folders and intermediate results, kept where every executor can reach them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -30,14 +30,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     The result is computed once and survives the loss of executors. Spark also learns its true
     size, so it can broadcast a small result instead of shuffling the large table it is joined to.
     """
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
