@@ -65,13 +65,28 @@ def call(call_id: int, route: str, result=None, at: str = "2021-07-15 10:00:00",
 def tick(seq: int, time: str, price, quantity: int | None = 1, **columns) -> dict:
     """A tick of one derivative. A ``time`` without a date is on 2021-07-15."""
     ts = time if " " in time else f"2021-07-15 {time}"
-    return {"seq": seq, "segment": 2, "instrument_id": 7, "ts": ts, "received_at": ts, "price": price, "quantity": quantity, **columns}
+    return {
+        "seq": seq,
+        "segment": 2,
+        "instrument_id": 7,
+        "ts": ts,
+        "received_at": ts,
+        "price": price,
+        "quantity": quantity,
+        **columns,
+    }
 
 
 def bar(name: str | None, time: str, close, **columns) -> dict:
     """A flat bar unless ``columns`` say otherwise. A ``time`` without a date is on 2021-07-15."""
     moment = time if " " in time else f"2021-07-15 {time}"
-    return {"name": name, "datetime": moment, **dict.fromkeys(("open", "high", "low", "close"), close), "volume": 1, **columns}
+    return {
+        "name": name,
+        "datetime": moment,
+        **dict.fromkeys(("open", "high", "low", "close"), close),
+        "volume": 1,
+        **columns,
+    }
 
 
 def _plain(value):
@@ -104,7 +119,9 @@ def _row_counts(table: pa.Table) -> Counter:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. JSON may differ in formatting, and floats in the last digits."""
-    assert [(column.name, column.type) for column in actual.schema] == [(column.name, column.type) for column in expected.schema]
+    assert [(column.name, column.type) for column in actual.schema] == [
+        (column.name, column.type) for column in expected.schema
+    ]
     found, wanted = _row_counts(actual), _row_counts(expected)
     assert {"extra": list(found - wanted)[:3], "missing": list(wanted - found)[:3]} == {"extra": [], "missing": []}
 

@@ -66,7 +66,9 @@ def test_appending_skips_the_keys_that_the_store_holds(spark, folder):
     store, master = bar_stores.OptionBarStore(spark, folder), frame(spark, "instrument_master", [])
     first = [bar("ACE", "2021-06-30 10:00:00", 1), bar("ACE", "10:00:00", 2), bar("AFUT", "10:00:00", 3)]
     assert store.append(frame(spark, "fo_bars", first), master, cutoff=date(2021, 7, 1)) == (1, 0)
-    second = frame(spark, "fo_bars", [bar("ACE", "10:00:00", 9), bar("ACE", "10:01:00", 4), bar("x" * 101, "10:00:00", 1)])
+    second = frame(
+        spark, "fo_bars", [bar("ACE", "10:00:00", 9), bar("ACE", "10:01:00", 4), bar("x" * 101, "10:00:00", 1)]
+    )
     with stopped_before_commit("option_bars"):
         store.append(second, master)
     assert [store.append(second, master) for _ in range(2)] == [(1, 1), (0, 2)]
@@ -78,7 +80,9 @@ def test_reloading_a_month_leaves_the_others_untouched(spark, folder):
     store = bar_stores.BarStore(spark, folder)
 
     def load(close, *months):
-        derivatives = frame(spark, "fo_bars", [bar("AFUT", "2021-06-30 23:30:00", close), bar("AFUT", "10:00:00", close)])
+        derivatives = frame(
+            spark, "fo_bars", [bar("AFUT", "2021-06-30 23:30:00", close), bar("AFUT", "10:00:00", close)]
+        )
         equities = frame(spark, "equity_bars", [bar("AFUT", "10:00:00", close)])
         store.load(derivatives, equities, frame(spark, "instrument_master", []), months)
 
@@ -118,7 +122,9 @@ def test_requests_with_ragged_ends_and_odd_lengths_equal_a_plain_range_join(spar
     feed = [tick(seq, moment(), dice.randrange(50), dice.choice([None, 1, 5])) for seq in range(400)]
     ranges = [(moment(), moment()) for _ in range(120)] + [("1970-01-01", "9999-01-01"), (None, moment())]
     requests = [
-        call(number, "ohlc", segment=2, instrument_id=7, args={"start_time": start, "end_time": end, "seconds": seconds})
+        call(
+            number, "ohlc", segment=2, instrument_id=7, args={"start_time": start, "end_time": end, "seconds": seconds}
+        )
         for number, (start, end) in enumerate(ranges)
         for seconds in [(60, 7, 90, 420, 3600, 100_000, 0)[number % 7]]
     ]
@@ -137,7 +143,10 @@ def test_gaps_count_at_the_ends_of_the_day_too(spark):
         frame(spark, "instrument_master", [{"name": "IDX", "description": "ACE"}]),
         frame(spark, "watchlist", [{"name": "IDX", "kind": "index", "spot_name": "SPOT"}]),
     )
-    assert rows_of(gaps.drop("contract", "underlying")) == [("2021-07-14", 0, 0, 0, None), ("2021-07-15", 7, 5, 3, "10:00:00")]
+    assert rows_of(gaps.drop("contract", "underlying")) == [
+        ("2021-07-14", 0, 0, 0, None),
+        ("2021-07-15", 7, 5, 3, "10:00:00"),
+    ]
 
 
 def test_activity_estimates_are_close_and_ignore_order_and_repeats(spark, data_root):

@@ -11,7 +11,10 @@ from tickloom import cli
     ("words", "settings"),
     [
         ("instrument_universe data --today 2021-07-14 --strict", {"today": date(2021, 7, 14), "strict": True}),
-        ("short_straddle_backtest data --tickers A B --stop-points 12.5", {"tickers": ["A", "B"], "stop_points": Decimal("12.5")}),
+        (
+            "short_straddle_backtest data --tickers A B --stop-points 12.5",
+            {"tickers": ["A", "B"], "stop_points": Decimal("12.5")},
+        ),
         ("bars_scan data --types 1 8", {"types": [1, 8]}),
     ],
 )

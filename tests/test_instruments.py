@@ -32,7 +32,11 @@ def index(name: str, step: int | None = 50, low: int | None = None, high: int |
 
 
 def test_an_exact_half_goes_to_the_even_strike(spark):
-    bars = [bar("IDX SPOT", "10:00:00", 15625), bar("IDX SPOT", "10:01:00", 15675), bar("IDX SPOT", "10:02:00", 15625.01)]
+    bars = [
+        bar("IDX SPOT", "10:00:00", 15625),
+        bar("IDX SPOT", "10:01:00", 15675),
+        bar("IDX SPOT", "10:02:00", 15625.01),
+    ]
     watchlist = frame(spark, "watchlist", [index("IDX"), index("FLAT", step=0)])
     strikes = contracts.atm_strikes(frame(spark, "equity_bars", [*bars, bar("FLAT SPOT", "10:00:00", 1)]), watchlist)
     assert rows_of(strikes, "spot", "strike") == [(1, None), (15625, 15600), (15625.01, 15650), (15675, 15700)]
@@ -57,7 +61,12 @@ def test_a_grid_starts_at_its_lowest_strike_and_can_be_empty_or_long(spark):
                ('LONG', 1, 1, 25000) AS bounds(underlying, step, lowest, highest)"""
     )
     long_grid = [("LONG", strike) for strike in range(1, 25_001)]
-    assert rows_of(universe.strike_grid(bounds)) == [*long_grid, ("SHIFTED", 10.5), ("SHIFTED", 60.5), ("SHIFTED", 110.5)]
+    assert rows_of(universe.strike_grid(bounds)) == [
+        *long_grid,
+        ("SHIFTED", 10.5),
+        ("SHIFTED", 60.5),
+        ("SHIFTED", 110.5),
+    ]
 
 
 @pytest.mark.parametrize(("strict", "expected"), [(False, [1, 2, 4, 5, 7, 9]), (True, [1, 2, 7, 9])])
@@ -75,7 +84,11 @@ def test_the_universe_applies_each_of_its_rules(spark, strict, expected):
         option(10, name="SHARE", instrument_type=8, series="SM"),
         option(11, strike=125),
     ]
-    watchlist = [index("IDX", low=100, high=200), index("OTHER", low=1010, high=1010), {"name": "SHARE", "kind": "equity"}]
+    watchlist = [
+        index("IDX", low=100, high=200),
+        index("OTHER", low=1010, high=1010),
+        {"name": "SHARE", "kind": "equity"},
+    ]
     last_july = frame(spark, "fo_bars", [bar("IDX300CE", "2020-07-20 10:00:00", 1)])
     found = universe.instrument_universe(
         frame(spark, "instrument_master", master), last_july, frame(spark, "watchlist", watchlist), TODAY, strict
@@ -89,7 +102,12 @@ def test_the_universe_is_delivered_in_order_of_name(spark, data_root):
 
 
 def test_lookups_prefer_the_smallest_id_and_null_arguments_match_nothing(spark):
-    master = [option(5, lotsize=25, updated_at="2021-07-01"), option(5, lotsize=20), option(6, lotsize=99), option(7, strike=None)]
+    master = [
+        option(5, lotsize=25, updated_at="2021-07-01"),
+        option(5, lotsize=20),
+        option(6, lotsize=99),
+        option(7, strike=None),
+    ]
     terms = {"series": "OPTIDX", "expiry": "29JUL2021", "option_type": "CE", "strike": 100}
     calls = [
         call(1, "option_symbol", segment=2, symbol="IDX", args=terms),
@@ -98,7 +116,9 @@ def test_lookups_prefer_the_smallest_id_and_null_arguments_match_nothing(spark):
         call(4, "search_id", segment=2, instrument_id=6, symbol="ignored"),
         call(5, "search_id", segment=1, instrument_id=6),
     ]
-    answers = lookups.answer_contract_requests(frame(spark, "api_calls", calls), frame(spark, "instrument_master", master))
+    answers = lookups.answer_contract_requests(
+        frame(spark, "api_calls", calls), frame(spark, "instrument_master", master)
+    )
     assert rows_of(answers, "call_id", "exchange_instrument_id", "lotsize") == [
         (1, 5, 20),
         (2, None, None),
@@ -110,11 +130,22 @@ def test_lookups_prefer_the_smallest_id_and_null_arguments_match_nothing(spark):
 
 def test_search_is_literal_and_checks_long_terms_whole(spark):
     long_name = "The Very Long Name Of An Invented Company"
-    master = [option(1, description="Société 5%"), option(2, description=None, name="A_B"), option(3, description=long_name)]
+    master = [
+        option(1, description="Société 5%"),
+        option(2, description=None, name="A_B"),
+        option(3, description=long_name),
+    ]
     terms = [" société ", "societe", "%", "_", "", None, long_name[1:], long_name + "!"]
-    searches = frame(spark, "api_calls", [call(number, "search_text", symbol=term) for number, term in enumerate(terms)])
+    searches = frame(
+        spark, "api_calls", [call(number, "search_text", symbol=term) for number, term in enumerate(terms)]
+    )
     found = lookups.search_instruments(searches, frame(spark, "instrument_master", master))
-    assert rows_of(found, "term", "exchange_instrument_id") == [("%", 1), (long_name[1:].upper(), 3), ("SOCIÉTÉ", 1), ("_", 2)]
+    assert rows_of(found, "term", "exchange_instrument_id") == [
+        ("%", 1),
+        (long_name[1:].upper(), 3),
+        ("SOCIÉTÉ", 1),
+        ("_", 2),
+    ]
 
 
 def test_an_instrument_that_skips_a_snapshot_is_removed_and_added_again(spark):
@@ -135,7 +166,11 @@ def test_an_instrument_that_skips_a_snapshot_is_removed_and_added_again(spark):
 
 
 def test_merging_resumes_after_a_stop_and_takes_a_changed_day_again(spark, folder):
-    rows = [option(1, updated_at="2021-07-01", lotsize=25), option(1, updated_at="2021-07-05"), option(2, updated_at="2021-07-05")]
+    rows = [
+        option(1, updated_at="2021-07-01", lotsize=25),
+        option(1, updated_at="2021-07-05"),
+        option(2, updated_at="2021-07-05"),
+    ]
     current = CurrentMaster(spark, folder)
 
     def merge(*more):
@@ -146,7 +181,9 @@ def test_merging_resumes_after_a_stop_and_takes_a_changed_day_again(spark, folde
     assert merge() == {date(2021, 7, 5): (1, 1)}
     assert merge() == {}
     assert merge(option(3, updated_at="2021-07-01"), option(None)) == {date(2021, 7, 1): (1, 0)}
-    assert rows_of(current.table.read(), "exchange_instrument_id", "lotsize", "date(created_at)", "date(updated_at)") == [
+    assert rows_of(
+        current.table.read(), "exchange_instrument_id", "lotsize", "date(created_at)", "date(updated_at)"
+    ) == [
         (1, None, "2021-07-01", "2021-07-05"),
         (2, None, "2021-07-05", "2021-07-05"),
         (3, None, "2021-07-01", "2021-07-01"),

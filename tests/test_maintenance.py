@@ -36,23 +36,38 @@ def test_an_insert_that_breaks_a_constraint_is_refused(spark, row):
 
 
 def test_a_null_passes_a_unique_key_but_not_a_primary_one(spark):
-    rows = spark.sql("SELECT * FROM VALUES (1, 'a'), (1, 'a'), (2, 'a'), (2, NULL), (3, 'a'), (NULL, 'a') AS t(id, name)")
+    rows = spark.sql(
+        "SELECT * FROM VALUES (1, 'a'), (1, 'a'), (2, 'a'), (2, NULL), (3, 'a'), (NULL, 'a') AS t(id, name)"
+    )
     assert rows_of(quality.key_violations(rows, ["id"])) == [(1, 2, 1), (2, 2, 2)]
     assert rows_of(quality.key_violations(rows, ["id"], primary=True)) == [(None, 1, 1), (1, 2, 1), (2, 2, 2)]
 
 
 def test_an_update_stamps_matching_rows_even_if_no_value_changes(spark, tmp_path, folder):
-    data_dir = write_tables(tmp_path, strategies=[{"id": n, "capital_required": capital} for n, capital in enumerate([5, 7, 9, None])])
+    data_dir = write_tables(
+        tmp_path, strategies=[{"id": n, "capital_required": capital} for n, capital in enumerate([5, 7, 9, None])]
+    )
     for _ in range(2):
-        table = strategy_update(spark, data_dir, condition="capital_required < 8", values={"capital_required": 7}, now=NOW, output=folder)
-        assert rows_of(table, "id", "capital_required", "updated_at") == [(0, 7, "18:00:00"), (1, 7, "18:00:00"), (2, 9, None), (3, None, None)]
+        table = strategy_update(
+            spark, data_dir, condition="capital_required < 8", values={"capital_required": 7}, now=NOW, output=folder
+        )
+        assert rows_of(table, "id", "capital_required", "updated_at") == [
+            (0, 7, "18:00:00"),
+            (1, 7, "18:00:00"),
+            (2, 9, None),
+            (3, None, None),
+        ]
 
 
 def test_a_table_of_changes_can_set_a_value_to_null(spark):
     table = frame(spark, "strategies", [{"id": number, "description": "old"} for number in (1, 2, 3)])
     changes = spark.sql("SELECT * FROM VALUES (1, 'new'), (2, NULL), (9, 'unknown') AS t(id, description)")
     changed = maintenance.apply_changes(table, changes, ["id"], NOW)
-    assert rows_of(changed, "id", "description", "updated_at") == [(1, "new", "18:00:00"), (2, None, "18:00:00"), (3, "old", None)]
+    assert rows_of(changed, "id", "description", "updated_at") == [
+        (1, "new", "18:00:00"),
+        (2, None, "18:00:00"),
+        (3, "old", None),
+    ]
 
 
 def test_no_subscription_is_renewed_twice(spark, tmp_path, folder):
@@ -69,19 +84,26 @@ def test_no_subscription_is_renewed_twice(spark, tmp_path, folder):
         subscription_renewal(spark, data_dir, now=NOW, output=folder)
     for _ in range(2):
         renewals = subscription_renewal(spark, data_dir, now=NOW, output=folder).where("id > 14")
-        assert rows_of(renewals, "id", "renewed_from", "run_counter", "end_date") == [(15, 9, 0, "2021-08-14"), (16, 10, 0, "2021-08-14")]
+        assert rows_of(renewals, "id", "renewed_from", "run_counter", "end_date") == [
+            (15, 9, 0, "2021-08-14"),
+            (16, 10, 0, "2021-08-14"),
+        ]
     assert rows_of(StoredTable(spark, f"{folder}/quarantine").read(), "id", "reason") == [(14, "unknown_strategy")]
 
 
 def test_older_exports_are_conformed_and_incomplete_ones_refused(spark, tmp_path):
     data_dir = write_tables(tmp_path, subscribers=[subscription(1, broker_id=4, is_active="?")])
     older = spark.sql(
-        "SELECT 'n' AS status, DATE '2021-07-01' AS start_time, 2L AS id, 1L AS customer_id, 5L AS strategy_id, 0 AS run_counter"
+        """SELECT 'n' AS status, DATE '2021-07-01' AS start_time, 2L AS id, 1L AS customer_id, 5L AS strategy_id,
+                  0 AS run_counter"""
     )
     older.write.parquet(f"{tmp_path}/older")
     older.drop("status").write.parquet(f"{tmp_path}/incomplete")
     conformed = conform_subscribers(spark, data_dir, older_exports=[f"{tmp_path}/older"])
-    assert rows_of(conformed, "id", "broker_id", "is_active", "start_date") == [(1, 4, None, None), (2, None, False, "2021-07-01")]
+    assert rows_of(conformed, "id", "broker_id", "is_active", "start_date") == [
+        (1, 4, None, None),
+        (2, None, False, "2021-07-01"),
+    ]
     with pytest.raises(maintenance.ConstraintError, match="incomplete.*is_active"):
         conform_subscribers(spark, data_dir, older_exports=[f"{tmp_path}/incomplete"])
 

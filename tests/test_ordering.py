@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, session_settings
+from tickloom.operators import joins
 from tickloom.operators.ordering import alternate_rows, first_per_group, paginate, rank_descending, single_page
 from tickloom.operators.timeline import Running, join_asof, with_preceding
 
@@ -36,7 +37,9 @@ def test_pages_run_on_across_ranges_and_a_full_last_page_has_no_next(spark):
     assert pages == [(place // 10, place % 10 + 1, place < 20, 29 - place) for place in range(30)]
 
 
-@pytest.mark.parametrize(("number", "ids", "has_next"), [(0, [0, 1], True), (5_000, [10_000, 10_001], False), (5_001, [], False)])
+@pytest.mark.parametrize(
+    ("number", "ids", "has_next"), [(0, [0, 1], True), (5_000, [10_000, 10_001], False), (5_001, [], False)]
+)
 def test_a_single_page_is_found_early_late_and_beyond_the_end(spark, number, ids, has_next):
     page = single_page(spark.range(10_002), ["id"], number, size=2)
     assert rows_of(page, "id", "has_next") == [(row_id, has_next) for row_id in ids]
@@ -58,9 +61,13 @@ def test_running_values_do_not_depend_on_the_slices(spark, slice_seconds):
     assert rows_of(with_preceding(rows, ["key"], "ts", ["id"], slice_seconds, **running)) == rows_of(expected)
 
 
-def test_asof_join_equals_comparing_every_request_with_every_fact(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["many_requests", "few_requests"])
+def test_asof_join_equals_comparing_every_request_with_every_fact(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     facts = events(spark, 400, seed=3)
-    requests = events(spark, 150, seed=4).selectExpr("id", "nullif(key, 3) + id % 2 AS key", "if(id % 13 = 0, NULL, ts) AS ts")
+    requests = events(spark, 150, seed=4).selectExpr(
+        "id", "nullif(key, 3) + id % 2 AS key", "if(id % 13 = 0, NULL, ts) AS ts"
+    )
     known = facts.collect()
 
     def total(request):

@@ -4,15 +4,21 @@ from bisect import bisect_left, bisect_right
 from datetime import date, datetime
 
 from tests.support import call, duckdb_over, frame, rows_of, tick
-from tickloom.jobs.ledger import post_run_results
+from tickloom.jobs.ledger import RunResults
 from tickloom.operators import orders, positions
 from tickloom.plans.orders import fill_latency_quantiles
 from tickloom.plans.restatements import restatements
-from tickloom.sources.store import StoredTable
 
 
 def event(event_id: int, time: str, status: str | None, cum_qty: int | None = 0, order_id: int = 1, **columns) -> dict:
-    return {"id": event_id, "order_id": order_id, "order_date": f"2021-07-15 {time}", "status": status, "cum_qty": cum_qty, **columns}
+    return {
+        "id": event_id,
+        "order_id": order_id,
+        "order_date": f"2021-07-15 {time}",
+        "status": status,
+        "cum_qty": cum_qty,
+        **columns,
+    }
 
 
 def fill(fill_id: int, time: str, side: str, quantity: int, price=10, **columns) -> dict:
@@ -41,9 +47,20 @@ def test_signals_become_tickets(spark):
 
 def test_fills_are_confirmed_by_the_first_entry_of_the_latest_book(spark):
     def entry(order_id, status, price="1,234.50", time="2021-07-15T10:15:03.987+05:30"):
-        return {"AppOrderID": order_id, "OrderStatus": status, "OrderAverageTradedPrice": price, "LastUpdateDateTime": time}
-
-    latest = [entry(1, "Filled"), entry(1, "Open"), entry(2, "PartiallyFilled"), entry(3, "Filled", ""), entry(4, "Filled", time="2021")]
+        return {
+            "AppOrderID": order_id,
+            "OrderStatus": status,
+            "OrderAverageTradedPrice": price,
+            "LastUpdateDateTime": time,
+        }
+
+    latest = [
+        entry(1, "Filled"),
+        entry(1, "Open"),
+        entry(2, "PartiallyFilled"),
+        entry(3, "Filled", ""),
+        entry(4, "Filled", time="2021"),
+    ]
     calls = [
         *(call(order_id, "place_order", {"AppOrderID": order_id}) for order_id in range(1, 6)),
         call(10, "order_book", [entry(1, "New"), entry(9, "Filled")]),
@@ -73,13 +90,17 @@ def test_late_and_repeated_events_take_their_place_in_time(spark):
         (3, 2, "PartiallyFilled", 6_300_000),
     ]
     assert rows_of(orders.trade_book(events), "event_id", "fill_qty") == [(2, 30), (3, 20)]
-    books = [rows_of(orders.order_book_at(events, datetime(2021, 7, 15, hour)), "status", "is_open") for hour in (9, 11, 12)]
+    books = [
+        rows_of(orders.order_book_at(events, datetime(2021, 7, 15, hour)), "status", "is_open") for hour in (9, 11, 12)
+    ]
     assert books == [[], [("PartiallyFilled", True)], [("Filled", False)]]
 
 
 def test_latency_quantiles_are_observed_values_of_nearly_the_right_rank(spark, data_root):
     exact = duckdb_over(f"{data_root}/sf0.1").sql(restatements()["sorted_fill_latencies"]).fetchall()
-    estimated = {(row.broker_id, row.order_type): row for row in fill_latency_quantiles(spark, f"{data_root}/sf0.1").collect()}
+    estimated = {
+        (row.broker_id, row.order_type): row for row in fill_latency_quantiles(spark, f"{data_root}/sf0.1").collect()
+    }
     assert len(estimated) == len(exact) > 0
     for broker_id, order_type, latencies in exact:
         row, count = estimated[broker_id, order_type], len(latencies)
@@ -99,7 +120,11 @@ def test_a_flat_position_needs_no_price_and_an_open_one_does(spark):
     ]
     feed = frame(spark, "ticks", [tick(1, "12:00:00", 11), tick(2, "12:00:00", 0), tick(3, "12:00:01", 99)])
     nets = positions.net_positions(frame(spark, "positions", booked), feed, datetime(2021, 7, 15, 12))
-    assert rows_of(nets, "net_qty", "cash", "ltp", "mtm") == [(-5, 50, None, None), (0, 10, None, 10), (10, -100, 11, 10)]
+    assert rows_of(nets, "net_qty", "cash", "ltp", "mtm") == [
+        (-5, 50, None, None),
+        (0, 10, None, 10),
+        (10, -100, 11, 10),
+    ]
 
 
 def test_holdings_leave_out_today_and_intraday_fills(spark):
@@ -115,7 +140,11 @@ def test_holdings_leave_out_today_and_intraday_fills(spark):
 
 
 def test_squareoffs_and_conversions_see_the_position_at_their_call(spark):
-    booked = frame(spark, "positions", [fill(1, "2021-07-14 10:00:00", "B", 100), fill(2, "10:00:00", "S", 25), fill(3, "10:00:01", "B", 1)])
+    booked = frame(
+        spark,
+        "positions",
+        [fill(1, "2021-07-14 10:00:00", "B", 100), fill(2, "10:00:00", "S", 25), fill(3, "10:00:01", "B", 1)],
+    )
     calls = [
         about_position(1, "squareoff", qty=50, qty_type="Percentage"),
         about_position(2, "squareoff", qty=999, mode="DayWise"),
@@ -126,19 +155,30 @@ def test_squareoffs_and_conversions_see_the_position_at_their_call(spark):
         about_position(7, "convert", qty=60, product="MIS", new_product="CNC"),
     ]
     log = frame(spark, "api_calls", calls)
-    assert rows_of(positions.squareoff_quantities(log, booked)) == [(1, 75, "SELL", 37), (2, -25, "BUY", 25), (3, 75, None, 0), (4, 0, None, 0)]
+    assert rows_of(positions.squareoff_quantities(log, booked)) == [
+        (1, 75, "SELL", 37),
+        (2, -25, "BUY", 25),
+        (3, 75, None, 0),
+        (4, 0, None, 0),
+    ]
     converted = positions.convert_positions(log, booked)
-    assert rows_of(converted, "product_type", "net_before", "moved_qty", "net_after") == [("MIS", 0, 35, 35), ("NRML", 76, -35, 41)]
+    assert rows_of(converted, "product_type", "net_before", "moved_qty", "net_after") == [
+        ("MIS", 0, 35, 35),
+        ("NRML", 76, -35, 41),
+    ]
 
 
 def test_posting_again_replaces_a_run_and_keeps_the_others(spark, folder):
     events = frame(spark, "order_events", [event(number, "10:00:00", "New", subscriber_id=number) for number in (5, 6)])
+    results = RunResults(spark, folder)
 
     def post(*booked):
-        return rows_of(post_run_results(frame(spark, "positions", booked), events, folder), "subscriber_id", "run_counter", "pnl")
+        return rows_of(results.post(frame(spark, "positions", booked), events), "subscriber_id", "run_counter", "pnl")
 
     opening = fill(1, "10:00:00", "B", 10, order_id=1, run_counter=1)
     assert post(opening, fill(2, "10:00:00", "S", 1, order_id=1, run_counter=2)) == [(5, 1, -100), (5, 2, 10)]
-    closing, stray = fill(3, "11:00:00", "S", 10, 13, order_id=1, run_counter=1), fill(4, "11:00:00", "S", 1, order_id=9, run_counter=1)
+    closing, stray = fill(3, "11:00:00", "S", 10, 13, order_id=1, run_counter=1), fill(
+        4, "11:00:00", "S", 1, order_id=9, run_counter=1
+    )
     assert post(opening, closing, stray) == [(5, 1, 30), (5, 2, 10)]
-    assert rows_of(StoredTable(spark, f"{folder}/quarantine").read(), "id", "reason") == [(4, "no_subscriber")]
+    assert rows_of(results.quarantine.read(), "id", "reason") == [(4, "no_subscriber")]

@@ -39,7 +39,8 @@ Year,Jan,Feb
 
 Date,Profit,Max Profit/Loss,Gap Up/Down,VIX,Prev Day H/L,Spot Change,(1) Sell
 3 Mar 2020 (Tue),NA,1/0,NA,NA,-,NA
-3 Mar 2020 (Sun),-140,260/-515,-31.5 (-0.25%),NA,Day Open < PDL,48.20 (12410.35-12458.55),NA,-1050.00 (60-81 = 21.00) 12400CE 13:37:00
+3 Mar 2020 (Sun),-140,260/-515,-31.5 (-0.25%),NA,Day Open < PDL,48.20 (12410.35-12458.55),NA,\
+-1050.00 (60-81 = 21.00) 12400CE 13:37:00
 3 Mar 2020 (Tue),999,1/0,NA,NA,-,NA
 31 Apr 2020 (Fri),5,1/0,NA,NA,-,NA
 4 Mar 2020 (Wed),20,1/x,NA,21.4 - 21.85,?,NA
@@ -80,7 +81,9 @@ def test_unreadable_settings_are_null(report):
 
 
 def test_figures_are_taken_as_printed(report):
-    figures = {label: values for label, *values in rows_of(reports.report_figures(report), "label", "figure", "day_count")}
+    figures = {
+        label: values for label, *values in rows_of(reports.report_figures(report), "label", "figure", "day_count")
+    }
     assert len(figures) == 3 + 13
     assert [figures[label] for label in ("Overall Profit", "Win% (Days)", "Expectancy", "2020-03", "2020-total")] == [
         [-410, None],
@@ -117,7 +120,9 @@ def test_exported_files_read_back_as_the_results_they_were_written_from(spark, d
     lines = reports.day_lines(exported)
     days = backtests.daily_pnl(spark, data_dir)
     assert rejected(lines).isEmpty()
-    assert rows_of(reports.report_days(lines).where("profit BETWEEN max_loss AND max_profit"), "report_id", "trade_date", "profit") == (
+    assert rows_of(
+        reports.report_days(lines).where("profit BETWEEN max_loss AND max_profit"), "report_id", "trade_date", "profit"
+    ) == (
         rows_of(days, "config_id", "trade_date", "pnl_whole")
     )
     shown = ("trade_date", "entry_price", "exit_price", "pnl")
@@ -135,7 +140,9 @@ def test_the_loss_model_ranks_held_out_days_without_seeing_their_outcome(spark,
     scored = scores.collect()
     others = sorted(row.loss_probability for row in scored if not row.is_loss)
     losing = [row.loss_probability for row in scored if row.is_loss]
-    area = sum(bisect_left(others, score) + bisect_right(others, score) for score in losing) / (2 * len(losing) * len(others))
+    area = sum(bisect_left(others, score) + bisect_right(others, score) for score in losing) / (
+        2 * len(losing) * len(others)
+    )
     assert len(scored) >= 1000 and area >= 0.75
     assert all(0 <= row.loss_probability <= 1 for row in scored)
     assert StoredTable(spark, f"{folder}/quality").read().first().area_under_roc == pytest.approx(area)

@@ -65,7 +65,11 @@ def test_rejected_quotes_keep_their_place(spark):
         None,
         '{"MessageCode": 1504, "IndexValue": 1.5e4}',
     ]
-    calls = [call(1, "quotes", {"listQuotes": quotes}), call(2, "quotes", {"listQuotes": []}), call(3, "quotes", body="<html>")]
+    calls = [
+        call(1, "quotes", {"listQuotes": quotes}),
+        call(2, "quotes", {"listQuotes": []}),
+        call(3, "quotes", body="<html>"),
+    ]
     assert rows_of(decode_quotes(frame(spark, "api_calls", calls)), "call_id", "quote_no", "price", "reason") == [
         (1, 0, None, "unreadable_quote"),
         (1, 1, 1.01, None),
@@ -94,7 +98,10 @@ def test_dump_lines_are_typed_and_broken_ones_quarantined(spark, folder):
     calls = frame(spark, "api_calls", [call(1, "master", page, segment=2), call(2, "master", [page], segment=2)])
     snapshot = load_daily_snapshots(calls, DERIVATIVES_DUMP, folder)
     shown = ("exchange_segment", "exchange_instrument_id", "price_band_high", "freeze_qty", "contract_expiration")
-    assert rows_of(snapshot, *shown) == [("NSEFO", 5, None, None, "2021-07-29 14:30:00"), ("NSEFO", 6, None, None, None)]
+    assert rows_of(snapshot, *shown) == [
+        ("NSEFO", 5, None, None, "2021-07-29 14:30:00"),
+        ("NSEFO", 6, None, None, None),
+    ]
     assert rows_of(StoredTable(spark, f"{folder}/quarantine").read(), "call_id", "line_no", "reason") == [
         (1, 4, "too_many_fields"),
         (1, 5, "no_instrument_id"),

@@ -22,7 +22,9 @@ def test_a_table_that_was_never_committed_cannot_be_read(spark, folder):
 
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, folder):
     table = StoredTable(spark, folder, ["month"])
-    june = {file for file in table.replace(months(spark, ("06", 1, "a"), ("07", 2, "b"))).inputFiles() if "=06/" in file}
+    june = {
+        file for file in table.replace(months(spark, ("06", 1, "a"), ("07", 2, "b"))).inputFiles() if "=06/" in file
+    }
     table.replace_partitions(months(spark, ("07", 3, "c")))
     assert rows_of(StoredTable(spark, folder).read()) == [("06", 1, "a"), ("07", 3, "c")]
     assert june and june < set(table.read().inputFiles())

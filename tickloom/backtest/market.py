@@ -14,6 +14,7 @@ LOOKAHEAD = 2**_LOOKAHEAD_PASSES
 
 _PAIR_KEY = ("strike", "trade_date", "underlying")
 _SIDES = ("call", "put")
+_RUNS_PER_SALT = 500
 
 
 def pick_contracts(slots: DataFrame, master: DataFrame) -> DataFrame:
@@ -26,12 +27,17 @@ def pick_contracts(slots: DataFrame, master: DataFrame) -> DataFrame:
 def with_option_prices(runs: DataFrame, picks: DataFrame, fo_bars: DataFrame) -> DataFrame:
     """Attach to each run the day of prices of the contracts picked for it; see :func:`price_paths`.
 
-    ``first_bar`` and ``last_bar`` are the run's entry and end as offsets into those arrays.
+    ``first_bar`` and ``last_bar`` are the run's entry and end as offsets into those arrays. The runs
+    of a popular slot are salted, and its prices are copied once per salt.
     """
-    pairs = picks.select(*_PAIR_KEY, "call_contract", "put_contract").distinct()
+    salts = F.ceil(F.col("sharers") / _RUNS_PER_SALT)
+    pairs = picks.groupBy(*_PAIR_KEY, "call_contract", "put_contract").agg(F.max(salts).alias("salts"))
+    paths = price_paths(pairs, fo_bars).selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
+    salted = runs.withColumn("salt", F.pmod(F.xxhash64("config_id"), salts))
+    key = [*_PAIR_KEY, "salt"]
     # Rows that carry a day of prices are too wide to be worth broadcasting.
-    paths = price_paths(pairs, fo_bars).hint("merge")
-    return lookup_join(runs, paths, _PAIR_KEY, "left").selectExpr(
+    joined = spread(salted, *key).join(spread(paths, *key).hint("merge"), key, "left")
+    return joined.drop("sharers", "salt").selectExpr(
         "*",
         "int(array_position(times, entry_ts)) - 1 AS first_bar",
         f"{last_offset('times', '<= end_ts')} AS last_bar",
@@ -49,25 +55,35 @@ def price_paths(pairs: DataFrame, fo_bars: DataFrame) -> DataFrame:
     - ``high_ahead`` and ``low_ahead``, their extremes over the next ``LOOKAHEAD`` offsets;
     - ``close``, carried over holes, and ``latest``, the offset of the bar that it comes from.
     """
+    pair = (*_PAIR_KEY, "salts")
     wanted = pairs.selectExpr("*", "explode(array(call_contract, put_contract)) AS name")
     bars = fo_bars.where(has_prices()).selectExpr("*", "to_date(datetime) AS trade_date")
-    finished = (f"max(if(name = {side}_contract, struct({', '.join(COMPLETENESS)}), NULL)) AS {side}" for side in _SIDES)
-    prices = (f"bigint({side}.{price} * 100) AS {side}_{price}" for side in _SIDES for price in ("high", "low", "close"))
-    offsets = (f"filter(sequence(0, size(day) - 1), bar -> day[bar].{side}_close IS NOT NULL) AS {side}_offsets" for side in _SIDES)
     return (
         lookup_join(bars, wanted, ["name", "trade_date"])
-        .groupBy("datetime", *_PAIR_KEY)
-        .agg(*map(F.expr, finished))
-        .selectExpr(*_PAIR_KEY, f"struct(datetime, {', '.join(prices)}) AS moment")
+        .groupBy("datetime", *pair)
+        .agg(*(F.expr(_finished_bar(side)) for side in _SIDES))
+        .selectExpr(*pair, f"struct(datetime, {', '.join(map(_in_hundredths, _SIDES))}) AS moment")
         .transform(spread, *_PAIR_KEY)
-        .groupBy(*_PAIR_KEY)
+        .groupBy(*pair)
         .agg(F.expr("sort_array(collect_list(moment)) AS day"))
-        .selectExpr("*", *offsets)
+        .selectExpr("*", *map(_own_offsets, _SIDES))
         .selectExpr("*", *map(_latest_offsets, _SIDES))
-        .selectExpr(*_PAIR_KEY, "day.datetime AS times", *map(_price_arrays, _SIDES))
+        .selectExpr(*pair, "day.datetime AS times", *map(_price_arrays, _SIDES))
     )
 
 
+def _finished_bar(side: str) -> str:
+    return f"max(if(name = {side}_contract, struct({', '.join(COMPLETENESS)}), NULL)) AS {side}"
+
+
+def _in_hundredths(side: str) -> str:
+    return ", ".join(f"bigint({side}.{price} * 100) AS {side}_{price}" for price in ("high", "low", "close"))
+
+
+def _own_offsets(side: str) -> str:
+    return f"filter(sequence(0, size(day) - 1), bar -> day[bar].{side}_close IS NOT NULL) AS {side}_offsets"
+
+
 def _latest_offsets(side: str) -> str:
     earlier = f"get({side}_offsets, {last_offset(f'{side}_offsets', '< bar')})"
     return f"transform(day, (moment, bar) -> if(moment.{side}_close IS NULL, {earlier}, bar)) AS {side}_latest"

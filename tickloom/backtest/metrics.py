@@ -136,7 +136,8 @@ def month_grid(days: DataFrame) -> DataFrame:
     """Profit per year, in twelve zero-filled month columns and a total."""
     month, pnl = F.month("trade_date"), F.col("pnl_whole")
     months = [sum_where(month == number, pnl).alias(name) for number, name in enumerate(MONTH_COLUMNS, start=1)]
-    return days.groupBy("config_id", F.year("trade_date").alias("trade_year")).agg(*months, F.sum(pnl).alias("total_pnl"))
+    years = days.groupBy("config_id", F.year("trade_date").alias("trade_year"))
+    return years.agg(*months, F.sum(pnl).alias("total_pnl"))
 
 
 def headline_figures(days: DataFrame) -> DataFrame:

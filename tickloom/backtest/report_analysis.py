@@ -44,9 +44,10 @@ def audit_summaries(reports: DataFrame) -> DataFrame:
         "bigint(NULL) AS lots",
     )
     labels = {column: label for column, label in SUMMARY_LABELS.items() if column not in _NOT_RECOMPUTED}
+    as_printed = [F.col(column).cast(AMOUNT).alias(label) for column, label in labels.items()]
     recomputed = (
         headline_figures(materialize(days, "report-days"))
-        .select(F.col("config_id").alias("report_id"), *(F.col(name).cast(AMOUNT).alias(labels[name]) for name in labels))
+        .select(F.col("config_id").alias("report_id"), *as_printed)
         .unpivot("report_id", None, "label", "recomputed")
     )
     return (

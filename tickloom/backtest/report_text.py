@@ -20,7 +20,8 @@ _DAY_HEADER = "Date,Profit,Max Profit/Loss,Gap Up/Down,VIX,Prev Day H/L,Spot Cha
 
 def _wording(value: str, meanings: dict[str, str]) -> str:
     """The printed words for a value, from a table of words and what they mean."""
-    return f"CASE {value} " + " ".join(f"WHEN '{meaning}' THEN '{words}'" for words, meaning in meanings.items()) + " END"
+    cases = " ".join(f"WHEN '{meaning}' THEN '{words}'" for words, meaning in meanings.items())
+    return f"CASE {value} {cases} END"
 
 
 def _or_unknown(text: str) -> str:
@@ -121,7 +122,8 @@ def render_reports(configs: DataFrame, days: DataFrame) -> DataFrame:
     """
 
     def lines(rows: DataFrame, order: str, line: str, name: str) -> DataFrame:
-        return rows.groupBy("config_id").agg(F.expr(f"sort_array(collect_list(struct({order}, {line} AS line))).line AS {name}"))
+        in_order = F.expr(f"sort_array(collect_list(struct({order}, {line} AS line))).line")
+        return rows.groupBy("config_id").agg(in_order.alias(name))
 
     cells = f"concat_ws(',', {', '.join(map(_or_unknown, _DAY_CELLS))})"
     day_lines = days.groupBy("config_id").agg(

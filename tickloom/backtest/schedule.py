@@ -40,7 +40,7 @@ def daily_closes(bars: DataFrame) -> DataFrame:
 def market_slots(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
     """One row per index, session, start time and end time that some configuration may trade.
 
-    Many configurations share such a slot, so the market is looked up once for all of them. A slot has
+    The market is looked up once for all the configurations that share such a slot, its ``sharers``. It has
     ``start_ts`` and ``end_ts``, and the index's first bar in that interval (``entry_ts``,
     ``spot_entry``) and last close (``spot_exit``).
     """
@@ -48,7 +48,7 @@ def market_slots(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
     return (
         _by_start_time(configs)
         .groupBy(*_SLOT_KEY)
-        .agg(F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"))
+        .agg(F.count("*").alias("sharers"), F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"))
         .join(daily_closes(spot_bars).withColumnRenamed("name", "spot_name"), "spot_name")
         .where("trade_date BETWEEN from_date AND to_date")
         .withColumns({"start_ts": at_time(day, F.col("entry_time")), "end_ts": at_time(day, F.col("end_time"))})

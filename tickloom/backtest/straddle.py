@@ -38,7 +38,9 @@ class Straddle:
             raise ValueError("the entry time must come before the end time")
 
 
-def straddle_configurations(watchlist: DataFrame, settings: Sequence[Straddle], tickers: Sequence[str] = ()) -> DataFrame:
+def straddle_configurations(
+    watchlist: DataFrame, settings: Sequence[Straddle], tickers: Sequence[str] = ()
+) -> DataFrame:
     """One configuration per setting and watched index, or only the indices named in ``tickers``."""
     indices = watched_indices(watchlist)
     if tickers:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.backtest.rules import as_amount, as_price, first_exit, profit, stop_level, sum_over_legs, target_level, time_of
+from tickloom.backtest.rules import (
+    as_amount,
+    as_price,
+    first_exit,
+    profit,
+    stop_level,
+    sum_over_legs,
+    target_level,
+    time_of,
+)
 from tickloom.backtest.schedule import RUN_KEY
 
 _HAS_CALL, _HAS_PUT = "array_contains(legs.option_type, 'CE')", "array_contains(legs.option_type, 'PE')"

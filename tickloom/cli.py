@@ -43,7 +43,7 @@ def _add_command(commands, name: str, query: Callable) -> None:
     text = inspect.getdoc(query)
     command = commands.add_parser(name, help=text.splitlines()[0], description=text)
     command.add_argument("data_dir", help="folder with the input tables")
-    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead of showing it")
+    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     for setting in inspect.signature(query).parameters.values():
         if setting.kind is setting.KEYWORD_ONLY:
             flag = f"--{setting.name.replace('_', '-')}"

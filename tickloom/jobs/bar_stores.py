@@ -125,7 +125,8 @@ class BarStore:
         """
         found = _stored_period(self.table, start, end).where(F.col("instrument_type").isin(*types))
         if isinstance(names, DataFrame):
-            return lookup_join(found, names.select("instrument_name").distinct(), "instrument_name", "left_semi")
+            wanted = materialize(names.select("instrument_name").distinct(), "scanned-names")
+            return lookup_join(found, wanted, "instrument_name", "left_semi")
         return found if names is None else found.where(F.col("instrument_name").isin(*names))
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom import schemas
 from tickloom.functions.clock import wall_clock
 from tickloom.operators.catalogue import TERM_DAYS, lapsed_subscriptions
 from tickloom.operators.maintenance import ConstraintError, assign_ids, check_insert, conform, with_defaults
 from tickloom.operators.positions import attribute_fills, run_results
 from tickloom.operators.quality import ColumnRules
 from tickloom.operators.screening import accepted, rejected
+from tickloom.schemas import CONFORMED_SUBSCRIBERS
 from tickloom.sources.store import StoredTable, run_together
 from tickloom.sources.workspace import cached
 
@@ -24,18 +24,23 @@ REQUIRED_SUBSCRIBER_COLUMNS = ("id", "customer_id", "strategy_id", "run_counter"
 OLDER_SUBSCRIBER_NAMES = {"status": "is_active", "start_time": "start_date", "end_time": "end_date"}
 
 
-def post_run_results(positions: DataFrame, events: DataFrame, folder: str) -> DataFrame:
-    """Post each subscriber's run profits, replacing earlier postings of a run; return the table."""
-    spark = positions.sparkSession
-    results, quarantine = StoredTable(spark, f"{folder}/run_results"), StoredTable(spark, f"{folder}/quarantine")
-    with cached(attribute_fills(positions, events)) as fills:
-        postings = run_results(fills).withColumn("created_at", F.localtimestamp())
-        run_together(
-            spark,
-            lambda: results.upsert(postings, ["subscriber_id", "run_counter"]),
-            lambda: quarantine.replace(rejected(fills).drop("sign", "value")),
-        )
-    return results.read()
+class RunResults:
+    """A stored table with the profit of each subscriber's runs."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = StoredTable(spark, f"{folder}/run_results")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+
+    def post(self, positions: DataFrame, events: DataFrame) -> DataFrame:
+        """Post the runs of these fills, replacing their earlier postings, and return the table."""
+        with cached(attribute_fills(positions, events)) as fills:
+            postings = run_results(fills).withColumn("created_at", F.localtimestamp())
+            run_together(
+                positions.sparkSession,
+                lambda: self.table.upsert(postings, ["subscriber_id", "run_counter"]),
+                lambda: self.quarantine.replace(rejected(fills).drop("sign", "value")),
+            )
+        return self.table.read()
 
 
 def renew_subscriptions(table: StoredTable, strategies: DataFrame, refusals: StoredTable, now: datetime) -> DataFrame:
@@ -67,14 +72,13 @@ def renew_subscriptions(table: StoredTable, strategies: DataFrame, refusals: Sto
 
 def conform_subscriber_exports(spark: SparkSession, exports: Mapping[str, StructType], folder: str) -> DataFrame:
     """Store Parquet ``exports``, given as path and declared schema, as one table in the current layout."""
-    current = schemas.struct(**{**{column.name: column.dataType for column in schemas.SUBSCRIBERS}, "is_active": schemas.FLAG})
 
     def read(path: str, declared: StructType) -> DataFrame:
         # Spark fills a declared column that the files lack with nulls, which would hide its absence.
         present = spark.read.parquet(path).columns
         rows = spark.read.schema(declared).parquet(path).select([name for name in declared.names if name in present])
         try:
-            return conform(rows, current, OLDER_SUBSCRIBER_NAMES, REQUIRED_SUBSCRIBER_COLUMNS)
+            return conform(rows, CONFORMED_SUBSCRIBERS, OLDER_SUBSCRIBER_NAMES, REQUIRED_SUBSCRIBER_COLUMNS)
         except ConstraintError as refusal:
             raise ConstraintError(f"{path}: {refusal}") from None
 

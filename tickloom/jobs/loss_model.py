@@ -2,14 +2,11 @@
 
 import logging
 from datetime import date
-from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.sources.reports import day_lines, report_days, report_settings
@@ -18,74 +15,62 @@ from tickloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# Scores are rounded, because the last digits of a fit depend on the order in which tasks add up.
-_SCORE_DIGITS = 4
-_NO_KNOWLEDGE = 0.5
-
-
-def _features() -> dict[str, Column]:
-    """What is known at entry. A missing input counts as 0 and has a flag of its own."""
-
-    def leg_mean(value: str) -> Column:
-        return F.expr(f"try_divide(aggregate(legs, 0D, (sum, leg) -> sum + coalesce({value}, 0)), size(legs))")
-
-    gap = F.abs("gap_pct")
-    conditions = {
-        "gap": gap,
-        "gap_root": F.sqrt(gap),
-        "gap_unknown": gap.isNull(),
-        "volatility": F.col("vol_entry"),
-        "volatility_unknown": F.isnull("vol_entry"),
-        "broke_out": F.col("breakout") != "none",
-        "single_leg": F.size("legs") == 1,
-        "stopped_share": leg_mean("int(leg.stop_pct IS NOT NULL)"),
-        "stop_tightness": leg_mean("try_divide(10D, leg.stop_pct)"),
-        "targeted_share": leg_mean("int(leg.target_pct IS NOT NULL)"),
-        **{f"weekday_{number}": F.weekday("trade_date") == number for number in range(1, 5)},
-    }
-    # What hurts a seller of options helps a buyer, so each condition also enters with that sign.
-    direction = leg_mean("CASE leg.side WHEN 'SELL' THEN 1 WHEN 'BUY' THEN -1 END")
-    numbers = {name: value.cast("double") for name, value in conditions.items()}
-    signed = {f"{name}_for_seller": value * direction for name, value in numbers.items()}
-    return {name: F.zeroifnull(value) for name, value in {"direction": direction, **numbers, **signed}.items()}
+# The last digits of a fit depend on the order in which tasks add up. Dropping them makes it repeatable.
+_WEIGHT_DIGITS = 4
+_INTERCEPT = "intercept"
 
 
-def score_losing_days(reports: DataFrame, first_scored_day: date, folder: str) -> DataFrame:
-    """Fit a logistic regression to the days before ``first_scored_day`` and score the days from it on.
+def _leg_mean(value: str) -> str:
+    return f"try_divide(aggregate(legs, 0D, (sum, leg) -> sum + coalesce({value}, 0)), size(legs))"
 
-    The model is saved below ``models`` and the reloaded one does the scoring. The ``scores`` table
-    is returned; the ``quality`` table says how well the scores tell losing days from others.
-    """
-    spark = reports.sparkSession
-    features = _features()
+
+# What is known at entry. A missing input counts as 0, and the two main ones have a flag for that.
+_CONDITIONS = {
+    "gap": "abs(gap_pct)",
+    "gap_root": "sqrt(abs(gap_pct))",
+    "gap_unknown": "gap_pct IS NULL",
+    "volatility": "vol_entry",
+    "volatility_unknown": "vol_entry IS NULL",
+    "broke_out": "breakout != 'none'",
+    "single_leg": "size(legs) = 1",
+    "stopped_share": _leg_mean("int(leg.stop_pct IS NOT NULL)"),
+    "stop_tightness": _leg_mean("try_divide(10D, leg.stop_pct)"),
+    "targeted_share": _leg_mean("int(leg.target_pct IS NOT NULL)"),
+    **{f"weekday_{number}": f"weekday(trade_date) = {number}" for number in range(1, 5)},
+}
+
+# What hurts a seller of options helps a buyer, so each condition also enters with this sign.
+_DIRECTION = _leg_mean("CASE leg.side WHEN 'SELL' THEN 1 WHEN 'BUY' THEN -1 END")
+
+FEATURES = ("direction", *_CONDITIONS, *(f"{name}_for_seller" for name in _CONDITIONS))
+
+
+def day_examples(reports: DataFrame) -> DataFrame:
+    """One row per report and day, with ``is_loss`` and the ``FEATURES``."""
     days = report_days(day_lines(reports)).join(report_settings(reports).select("report_id", "legs"), "report_id")
-    examples = days.withColumns({**features, "is_loss": F.col("profit") < 0})
-    examples = materialize(examples.select("report_id", "trade_date", "is_loss", *features), "loss-examples")
-    labelled = examples.withColumn("label", F.col("is_loss").cast("double"))
-    earlier, later = (labelled.where(side) for side in (F.col("trade_date") < first_scored_day, F.col("trade_date") >= first_scored_day))
-
-    if earlier.isEmpty():
-        log.warning("no days before %s to learn from", first_scored_day)
-        model_path, scored = None, later.withColumn("loss_probability", F.lit(_NO_KNOWLEDGE))
-    else:
-        model_path = _fit_and_save(earlier, list(features), folder)
-        chance = F.round(vector_to_array("probability")[1], _SCORE_DIGITS)
-        scored = PipelineModel.load(model_path).transform(later).withColumn("loss_probability", chance)
-
-    scored = scored.select("report_id", "trade_date", "is_loss", "loss_probability")
-    scores = StoredTable(spark, f"{folder}/scores").replace(scored, {"model": model_path})
-    StoredTable(spark, f"{folder}/quality").replace(score_quality(scores))
-    return scores
+    inputs = {"direction": _DIRECTION, **_CONDITIONS}
+    plain = (f"coalesce(double({value}), 0) AS {name}" for name, value in inputs.items())
+    signed = (f"{name} * direction AS {name}_for_seller" for name in _CONDITIONS)
+    return days.selectExpr("report_id", "trade_date", "profit < 0 AS is_loss", *plain).selectExpr("*", *signed)
 
 
-def _fit_and_save(examples: DataFrame, features: list[str], folder: str) -> str:
-    stages = [
-        VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.001, maxIter=20),
-    ]
-    path = f"{folder}/models/{uuid4()}"
-    Pipeline(stages=stages).fit(examples).save(path)
-    return path
+def fit(examples: DataFrame) -> DataFrame:
+    """A logistic regression, as one row with the weight of each feature. Without examples all are 0."""
+    weights = dict.fromkeys((_INTERCEPT, *FEATURES), 0.0)
+    if not examples.isEmpty():
+        assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+        regression = LogisticRegression(family="binomial", regParam=0.001, maxIter=20)
+        model = regression.fit(assembled.selectExpr("features", "double(is_loss) AS label"))
+        weights = dict(zip(weights, [model.intercept, *model.coefficients.toArray().tolist()]))
+    columns = [F.lit(round(weight, _WEIGHT_DIGITS)).alias(name) for name, weight in weights.items()]
+    return examples.sparkSession.range(1, numPartitions=1).select(columns)
+
+
+def score(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Each example's ``loss_probability`` under a model from :func:`fit`."""
+    weights = model.first()
+    log_odds = sum((F.col(name) * weights[name] for name in FEATURES), F.lit(weights[_INTERCEPT]))
+    return examples.select("report_id", "trade_date", "is_loss", (1 / (1 + F.exp(-log_odds))).alias("loss_probability"))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
@@ -99,3 +84,17 @@ def score_quality(scores: DataFrame) -> DataFrame:
         F.expr("avg(pow(loss_probability - label, 2))").alias("brier_score"),
         F.when(F.bool_or("is_loss") & ~F.bool_and("is_loss"), area).alias("area_under_roc"),
     )
+
+
+def score_losing_days(reports: DataFrame, first_scored_day: date, folder: str) -> DataFrame:
+    """Learn from the days before ``first_scored_day`` and return the scores of the days from it on.
+
+    Stores the tables ``model``, ``scores`` and ``quality``. The model scores as it was read back.
+    """
+    spark = reports.sparkSession
+    examples = materialize(day_examples(reports), "loss-examples")
+    is_scored = F.col("trade_date") >= first_scored_day
+    model = StoredTable(spark, f"{folder}/model").replace(fit(examples.where(~is_scored)))
+    scores = StoredTable(spark, f"{folder}/scores").replace(score(examples.where(is_scored), model))
+    StoredTable(spark, f"{folder}/quality").replace(score_quality(scores))
+    return scores

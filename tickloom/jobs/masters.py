@@ -68,22 +68,27 @@ class CurrentMaster:
         if len(pending) > 1:
             # Divide the backlog by day once, so that no merge has to scan all of it.
             batches = materialize(batches.where(F.col("day").isin(*pending)), "master-backlog", ["day"])
-        return {day: self.merge_batch(batches.where(F.col("day") == day), {str(day): mark}) for day, mark in pending.items()}
+        return {
+            day: self.merge_batch(batches.where(F.col("day") == day), {str(day): mark}) for day, mark in pending.items()
+        }
 
     def merge_batch(self, rows: DataFrame, notes: dict | None = None) -> MergeReport:
         """Insert unknown instruments and update known ones. An older row never replaces a newer one."""
-        listing = F.struct("updated_at", *_TERMS)
-        both = accepted(_screen(rows)).select(*MASTER_KEY, F.col("updated_at").alias("created_at"), listing.alias("latest"))
-        both = both.withColumn("stored", F.lit(None).cast(both.schema["latest"].dataType))
+        listing = f"struct(updated_at, {', '.join(_TERMS)})"
+        both = accepted(_screen(rows)).selectExpr("*", "updated_at AS created_at", "false AS is_stored")
         if self.table.exists():
-            known = self.table.read().select(*MASTER_KEY, "created_at", listing.alias("latest"), listing.alias("stored"))
-            both = both.unionByName(known)
+            both = both.unionByName(self.table.read().selectExpr("*", "true AS is_stored"), allowMissingColumns=True)
         counts = Observation()
+        inserted, updated = "count_if(stored IS NULL) AS inserted", "count_if(stored != latest) AS updated"
         merged = self.table.replace(
             both.groupBy(*MASTER_KEY)
-            .agg(F.max("latest").alias("latest"), F.max("stored").alias("stored"), F.min("created_at").alias("created_at"))
-            .observe(counts, F.expr("count_if(stored IS NULL) AS inserted"), F.expr("count_if(stored != latest) AS updated"))
-            .select(
+            .agg(
+                F.expr(f"max({listing}) AS latest"),
+                F.expr(f"max(if(is_stored, {listing}, NULL)) AS stored"),
+                F.min("created_at").alias("created_at"),
+            )
+            .observe(counts, F.expr(inserted), F.expr(updated))
+            .selectExpr(
                 "exchange_segment",
                 "exchange_instrument_id",
                 *(f"latest.{term}" for term in _TERMS),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.codes import yes_or_no
 from tickloom.functions.money import AMOUNT
-from tickloom.operators.joins import lookup_join, spread
+from tickloom.operators.joins import lookup_join, salted_join
 from tickloom.operators.ordering import rank_descending
 from tickloom.operators.screening import first_reason
 
@@ -55,7 +55,7 @@ def subscriptions_with_params(subscribers: DataFrame, params: DataFrame, keep_un
     ``keep_unmatched`` also lists the subscriptions whose strategy has no set.
     """
     sets = params.selectExpr("id AS params_id", "strategy_id", "script_name", "underlying")
-    return lookup_join(spread(subscribers, "id"), sets, "strategy_id", "left" if keep_unmatched else "inner").selectExpr(
+    return salted_join(subscribers, sets, "strategy_id", "id", "left" if keep_unmatched else "inner").selectExpr(
         "id AS subscriber_id",
         "params_id",
         "strategy_id",

@@ -3,6 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A million rows of a few numbers make a hash table of roughly 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -25,6 +29,30 @@ def _forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame is short enough for a few of its number columns to be broadcast. Runs a count."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
+def salted_join(
+    many: DataFrame, few: DataFrame, key: str, row_id: str, how: str = "inner", rows_per_salt: int = 1_000
+) -> DataFrame:
+    """A many-to-many join, inner or left, in which a popular key is shared out among tasks.
+
+    Adaptive execution goes by the size of the input and misses keys whose output is the large part.
+    So each key gets a salt per ``rows_per_salt`` of its rows in ``many``, and a copy of ``few`` for each.
+    """
+    popular = many.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = lookup_join(rows, popular, key, "left").fillna(1, "_salts")
+        return counted.withColumn("_salt", salt).drop("_salts")
+
+    shares = salted(many, F.pmod(F.xxhash64(row_id), "_salts"))
+    copies = salted(few, F.expr("explode(sequence(0, _salts - 1))"))
+    return spread(shares, key, "_salt").join(spread(copies, key, "_salt"), [key, "_salt"], how).drop("_salt")
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal rows out to all cores by a fine-grained key, ahead of work far larger than the rows.
 

@@ -76,20 +76,18 @@ def ticks_against_bars(ticks: DataFrame, fo_bars: DataFrame, master: DataFrame)
     ranges = fo_bars.groupBy(F.col("name").alias("contract"), F.to_date("datetime").alias("trade_date")).agg(
         F.min("low").alias("bar_low"), F.max("high").alias("bar_high")
     )
-    prices = (
-        trades(ticks.where(F.col("segment") == codes.DERIVATIVES))
-        .select("instrument_id", F.to_date("ts").alias("trade_date"), "price")
-        .transform(lookup_join, contracts, "instrument_id", "left")
-        .transform(lookup_join, ranges, ["contract", "trade_date"], "left")
-    )
+    ranges = lookup_join(contracts, ranges, "contract").drop("contract")
+    prices = trades(ticks.where(F.col("segment") == codes.DERIVATIVES)).withColumn("trade_date", F.to_date("ts"))
     return (
-        prices.groupBy("instrument_id", "trade_date", "contract", "bar_low", "bar_high")
+        lookup_join(prices, ranges, ["instrument_id", "trade_date"], "left")
+        .groupBy("instrument_id", "trade_date", "bar_low", "bar_high")
         .agg(
             F.count("*").alias("tick_count"),
             F.min("price").alias("tick_low"),
             F.max("price").alias("tick_high"),
             F.expr("count_if(price < bar_low OR price > bar_high)").alias("outside"),
         )
+        .join(contracts, "instrument_id", "left")
         .selectExpr(
             "instrument_id",
             "trade_date",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_SECONDS, bucket_start, month_of, seconds, wall_clock
-from tickloom.operators.joins import lookup_join
+from tickloom.operators.joins import can_broadcast, lookup_join
 from tickloom.operators.ordering import greatest_per_key
 from tickloom.operators.timeline import Running, join_asof
 from tickloom.sources.workspace import materialize
@@ -45,13 +45,11 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     throughout if its bar length is not a whole number of minutes.
     """
     spans = materialize(_request_spans(requests, ticks), "request-spans")
-    wanted_days = spans.groupBy(*INSTRUMENT, F.to_date("block").alias("day")).agg(
-        F.min("span_start").alias("wanted_from"), F.max("span_end").alias("wanted_until")
-    )
-    wanted = lookup_join(ticks.withColumn("day", F.to_date("ts")), wanted_days, [*INSTRUMENT, "day"])
+    if can_broadcast(spans):
+        ticks = _within_spans(ticks, spans)
     ragged_minutes = spans.where("NOT whole").selectExpr(*INSTRUMENT, "block AS minute", "true AS is_ragged").distinct()
     pieces = (
-        trades(wanted.where("ts >= wanted_from AND ts < wanted_until"))
+        trades(ticks)
         .withColumn("minute", bucket_start(F.col("ts"), MINUTE))
         .transform(lookup_join, ragged_minutes, [*INSTRUMENT, "minute"], "left")
         .selectExpr("*", "explode(if(is_ragged, array(true, false), array(true))) AS whole")
@@ -73,6 +71,15 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
+def _within_spans(ticks: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ticks in the part of their instrument's day that is asked for, found without a shuffle."""
+    wanted = spans.groupBy(*INSTRUMENT, F.to_date("block").alias("day")).agg(
+        F.min("span_start").alias("wanted_from"), F.max("span_end").alias("wanted_until")
+    )
+    matched = ticks.withColumn("day", F.to_date("ts")).join(F.broadcast(wanted), [*INSTRUMENT, "day"])
+    return matched.where("ts >= wanted_from AND ts < wanted_until")
+
+
 def _request_spans(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     """Cut each request into spans of whole minutes or of instants, one row per ``block`` to join on.
 

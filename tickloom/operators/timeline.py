@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import bucket_start
-from tickloom.operators.joins import lookup_join
+from tickloom.operators.joins import can_broadcast, lookup_join
 
 SLICE_SECONDS = 3600
 
@@ -68,24 +68,34 @@ def join_asof(
 ) -> DataFrame:
     """Give each request the ``running`` aggregates over the facts of its key at or before its time.
 
-    Both frames name ``key`` and ``time`` alike; requests without such facts get nulls. Facts of keys
-    that nobody asks for are dropped, and slices without a request shrink to one row before they are
-    shuffled. ``requests`` is read several times, so materialize it first if it is costly.
+    Both frames name ``key`` and ``time`` alike; requests without such facts get nulls. ``requests`` is
+    read several times, so materialize it first if it is costly.
     """
-    asked = requests.select(*key, time).dropna()
-    slice_start = bucket_start(F.col(time), slice_seconds).alias("_slice")
-    asked_slices = asked.select(*key, slice_start, F.lit(True).alias("_asked")).distinct()
-
-    values = [spec.value.alias(name) for name, spec in running.items()]
-    relevant = lookup_join(facts, asked.select(*key).distinct(), key, "left_semi")
-    relevant = relevant.where(F.col(time).isNotNull()).select(*key, time, slice_start, *values)
-    reduced = (
-        lookup_join(relevant, asked_slices, [*key, "_slice"], "left")
-        .groupBy(*key, F.when(F.col("_asked"), F.col(time)).otherwise(F.col("_slice")).alias(time))
-        .agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
-    )
-
-    timeline = reduced.unionByName(asked.distinct().withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    asked = requests.select(*key, time).dropna().withColumn("_asked", F.lit(True))
+    values = (spec.value.alias(name) for name, spec in running.items())
+    known = facts.where(F.col(time).isNotNull()).select(*key, time, *values)
+    if can_broadcast(requests):
+        known = _only_as_fine_as_asked(known, asked, key, time, slice_seconds)
+    moments = known.groupBy(*key, time).agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
+
+    timeline = moments.unionByName(asked.distinct(), allowMissingColumns=True)
     totals = {name: Running(spec.aggregate, F.col(name)) for name, spec in running.items()}
     answers = with_preceding(timeline, key, time, ["_asked"], slice_seconds, **totals).where("_asked")
     return lookup_join(requests, answers.drop("_asked"), [*key, time], "left")
+
+
+def _only_as_fine_as_asked(
+    facts: DataFrame, asked: DataFrame, key: Sequence[str], time: str, slice_seconds: int
+) -> DataFrame:
+    """Drop the facts of keys that nobody asks for, and move those of unasked slices to the slice's start.
+
+    No answer changes, but most slices then shrink to one row before they are shuffled.
+    """
+    slice_start = bucket_start(F.col(time), slice_seconds).alias("_slice")
+    asked_slices = asked.select(*key, slice_start, "_asked").distinct()
+    return (
+        facts.join(F.broadcast(asked.select(*key).distinct()), list(key), "left_semi")
+        .select("*", slice_start)
+        .join(F.broadcast(asked_slices), [*key, "_slice"], "left")
+        .withColumn(time, F.when(F.col("_asked"), F.col(time)).otherwise(F.col("_slice")))
+    )

@@ -39,7 +39,8 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated keys among bars and positions, telling plain copies from conflicting versions."""
     tables = Tables(spark, data_dir)
     findings = quality.stack_findings(
-        quality.key_violations(tables[name], key).withColumn("table_name", F.lit(name)) for name, key in UNIQUE_KEYS.items()
+        quality.key_violations(tables[name], key).withColumn("table_name", F.lit(name))
+        for name, key in UNIQUE_KEYS.items()
     )
     return findings.select("table_name", "name", "datetime", "id", "row_count", "versions")
 
@@ -47,10 +48,11 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw bars that break a required-value, length or precision rule."""
     tables = Tables(spark, data_dir)
-    return quality.stack_findings(
-        quality.column_violations(tables[name], BAR_RULES, ["name", "datetime"]).select(F.lit(name).alias("table_name"), "*")
+    findings = quality.stack_findings(
+        quality.column_violations(tables[name], BAR_RULES, ["name", "datetime"]).withColumn("table_name", F.lit(name))
         for name in ("fo_bars", "equity_bars")
     )
+    return findings.select("table_name", "name", "datetime", "column_name", "rule")
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holes in each contract's day of bars, measured against its index's bars."""
     tables = Tables(spark, data_dir)
-    return reconciliation.bar_gaps(tables["fo_bars"], tables["equity_bars"], tables["instrument_master"], tables["watchlist"])
+    return reconciliation.bar_gaps(
+        tables["fo_bars"], tables["equity_bars"], tables["instrument_master"], tables["watchlist"]
+    )
 
 
 def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,6 +174,7 @@ def straddle_parameter_sweep(
 ) -> DataFrame:
     """Compare entry times and stop sizes for the short straddle on every index, and rank them."""
     tables = Tables(spark, data_dir)
-    settings = [straddle.Straddle(start, end_time, stop) for start, stop in sorted(set(product(start_times, stop_pcts)))]
+    combinations = sorted(set(product(start_times, stop_pcts)))
+    settings = [straddle.Straddle(start, end_time, stop) for start, stop in combinations]
     settled = _backtester(tables).settled(straddle.straddle_configurations(tables["watchlist"], settings))
     return straddle.rank_settings(settled).withColumn("stop_pct", F.col("stop_pct").cast("int"))

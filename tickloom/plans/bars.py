@@ -56,7 +56,9 @@ def option_bar_incremental_load(
     return store.read()
 
 
-def bar_store_load(spark: SparkSession, data_dir: str, *, months: Sequence[str] = (), output: str | None = None) -> DataFrame:
+def bar_store_load(
+    spark: SparkSession, data_dir: str, *, months: Sequence[str] = (), output: str | None = None
+) -> DataFrame:
     """Load option, future and equity bars into one store divided by instrument type and month."""
     tables = Tables(spark, data_dir)
     store = bar_stores.BarStore(spark, output or new_folder(spark, "bar-store"))
@@ -83,7 +85,9 @@ def bars_scan(
         bar_store_load(spark, data_dir, output=store)
     wanted = names or Tables(spark, data_dir)["positions"].selectExpr("rtrim(instrument) AS instrument_name")
     found = bar_stores.BarStore(spark, store).scan(types, wanted, start, end)
-    return found.select("instrument_type", "instrument_name", "datetime", "underlying", "expiry", *bars.PRICES, "volume", "oi")
+    return found.select(
+        "instrument_type", "instrument_name", "datetime", "underlying", "expiry", *bars.PRICES, "volume", "oi"
+    )
 
 
 def universe_bar_collection(
@@ -98,7 +102,9 @@ def universe_bar_collection(
     """Build and store one-minute bars from ticks for every instrument in today's universe."""
     tables = Tables(spark, data_dir)
     universe = instrument_universe(tables["instrument_master"], tables["fo_bars"], tables["watchlist"], today)
-    return bar_stores.collect_universe_bars(tables["ticks"], universe, output or new_folder(spark, "minute-bars"), start, end)
+    return bar_stores.collect_universe_bars(
+        tables["ticks"], universe, output or new_folder(spark, "minute-bars"), start, end
+    )
 
 
 def bar_resample(spark: SparkSession, data_dir: str, *, seconds: int = 3600) -> DataFrame:

@@ -55,7 +55,9 @@ def strategy_scoreboard(spark: SparkSession, data_dir: str, *, today: date = TOD
     return catalogue.scoreboard(tables["strategies"], tables["subscribers"], runs, today)
 
 
-def subscription_renewal(spark: SparkSession, data_dir: str, *, now: datetime = EVENING, output: str | None = None) -> DataFrame:
+def subscription_renewal(
+    spark: SparkSession, data_dir: str, *, now: datetime = EVENING, output: str | None = None
+) -> DataFrame:
     """Add a new 30-day term for each lapsed active subscription to a stored copy of the table."""
     tables = Tables(spark, data_dir)
     folder = output or new_folder(spark, "renewals")
@@ -86,5 +88,8 @@ def conform_subscribers(
     spark: SparkSession, data_dir: str, *, older_exports: Sequence[str] = (), output: str | None = None
 ) -> DataFrame:
     """Store the subscribers, together with exports in the older layout, as one table in the current one."""
-    exports = {Tables(spark, data_dir).path("subscribers"): SUBSCRIBERS, **dict.fromkeys(older_exports, OLDER_SUBSCRIBERS)}
+    exports = {
+        Tables(spark, data_dir).path("subscribers"): SUBSCRIBERS,
+        **dict.fromkeys(older_exports, OLDER_SUBSCRIBERS),
+    }
     return conform_subscriber_exports(spark, exports, output or new_folder(spark, "subscribers"))

@@ -62,7 +62,9 @@ def index_option_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def instrument_universe(spark: SparkSession, data_dir: str, *, today: date = TODAY, strict: bool = False) -> DataFrame:
     """List, by name, the instruments to collect bars for: futures, options on the grid, and equities."""
     tables = Tables(spark, data_dir)
-    wanted = universe.instrument_universe(tables["instrument_master"], tables["fo_bars"], tables["watchlist"], today, strict)
+    wanted = universe.instrument_universe(
+        tables["instrument_master"], tables["fo_bars"], tables["watchlist"], today, strict
+    )
     return wanted.orderBy("name", "exchange_instrument_id")
 
 

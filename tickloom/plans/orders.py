@@ -25,7 +25,8 @@ def order_tickets(spark: SparkSession, data_dir: str, *, output: str | None = No
 def order_fills(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Confirm each placed order against the polled order books, setting failed calls aside."""
     calls = Tables(spark, data_dir)["api_calls"]
-    replace_tables(output or new_folder(spark, "fills"), quarantine=failed_responses(calls, "place_order", "order_book"))
+    failed = failed_responses(calls, "place_order", "order_book")
+    replace_tables(output or new_folder(spark, "fills"), quarantine=failed)
     return orders.confirm_fills(calls)
 
 
@@ -58,6 +59,8 @@ def odd_sequence_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_listing(spark: SparkSession, data_dir: str, *, page: int | None = None, size: int = PAGE_SIZE) -> DataFrame:
     """Cut the order records into numbered pages in order of time; ``page`` returns just one."""
-    records = Tables(spark, data_dir)["order_events"].selectExpr("id", "order_id", "order_date", "rtrim(status) AS status")
+    records = Tables(spark, data_dir)["order_events"].selectExpr(
+        "id", "order_id", "order_date", "rtrim(status) AS status"
+    )
     order = [F.asc_nulls_last("order_date"), "id"]
     return paginate(records, order, size) if page is None else single_page(records, order, page, size)

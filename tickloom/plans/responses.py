@@ -29,5 +29,8 @@ def account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Decode the doubly encoded quote responses into one price row per quote."""
     with cached(decode_quotes(Tables(spark, data_dir)["api_calls"])) as quotes:
-        folder = output or new_folder(spark, "quotes")
-        return replace_tables(folder, quotes=accepted(quotes), quarantine=rejected(quotes, "call_id", "quote_no"))["quotes"]
+        return replace_tables(
+            output or new_folder(spark, "quotes"),
+            quotes=accepted(quotes),
+            quarantine=rejected(quotes, "call_id", "quote_no"),
+        )["quotes"]

@@ -1,5 +1,6 @@
 WITH bars AS (
-    SELECT 'fo_bars' AS table_name, * FROM fo_bars UNION ALL BY NAME SELECT 'equity_bars' AS table_name, * FROM equity_bars
+    SELECT 'fo_bars' AS table_name, * FROM fo_bars UNION ALL BY NAME SELECT 'equity_bars' AS table_name,
+           * FROM equity_bars
 )
 SELECT table_name, name, datetime, 'name' AS column_name, 'required' AS rule FROM bars WHERE name IS NULL
 UNION ALL SELECT table_name, name, datetime, 'datetime', 'required' FROM bars WHERE datetime IS NULL

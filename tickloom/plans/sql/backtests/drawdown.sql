@@ -2,7 +2,8 @@ WITH running AS (
     SELECT config_id, trade_date, (sum(pnl_whole) OVER (PARTITION BY config_id ORDER BY trade_date))::BIGINT AS cum_pnl
     FROM {{daily_pnl}}
 ), fallen AS (
-    SELECT *, greatest(0, max(cum_pnl) OVER (PARTITION BY config_id ORDER BY trade_date)) AS peak, cum_pnl - peak AS drawdown
+    SELECT *, greatest(0, max(cum_pnl) OVER (PARTITION BY config_id ORDER BY trade_date)) AS peak,
+           cum_pnl - peak AS drawdown
     FROM running
 )
 SELECT *, min(drawdown) OVER whole AS max_drawdown,

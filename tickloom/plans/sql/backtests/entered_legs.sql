@@ -3,7 +3,8 @@ WITH opened AS (
     SELECT r.*, datetime AS entry_ts, close AS spot,
            CASE WHEN step > 0 THEN round_even(close / step, 0)::BIGINT * step END AS strike
     FROM {{run_intervals}} r
-    JOIN {{usable_equity_bars}} ON name = spot_name AND datetime::DATE = trade_date AND datetime BETWEEN start_ts AND end_ts
+    JOIN {{usable_equity_bars}} ON name = spot_name AND datetime::DATE = trade_date
+        AND datetime BETWEEN start_ts AND end_ts
     QUALIFY row_number() OVER (PARTITION BY config_id, trade_date, entry_time ORDER BY datetime) = 1
 ), legs AS (
     SELECT o.* EXCLUDE (legs), expiry, unnest(legs, max_depth := 2), generate_subscripts(legs, 1)::INT AS leg_no
@@ -14,5 +15,6 @@ SELECT l.*, lots::BIGINT * lot_size AS units, CASE side WHEN 'BUY' THEN 1 WHEN '
 FROM legs l
 LEFT JOIN {{option_contracts}} USING (underlying, expiry, strike, option_type)
 LEFT JOIN {{usable_fo_bars}} ON name = contract AND datetime = entry_ts
-QUALIFY bool_and(coalesce(close IS NOT NULL AND units > 0 AND sign IS NOT NULL AND stop_pct + stop_points IS NULL, false))
+QUALIFY bool_and(coalesce(close IS NOT NULL AND units > 0 AND sign IS NOT NULL AND stop_pct + stop_points IS NULL,
+false))
     OVER (PARTITION BY config_id, trade_date, entry_time)

@@ -1,21 +1,4 @@
-WITH levels AS (
-    SELECT *, round(entry_price - sign * coalesce(stop_points, entry_price::DECIMAL(20, 2) * stop_pct * 0.01), 2) AS own_stop,
-           round(entry_price + sign * entry_price::DECIMAL(20, 2) * target_pct * 0.01, 2) AS aim
-    FROM {{leg_bars}}
-), moved AS (
-    SELECT *, min(datetime) FILTER (datetime > entry_ts AND if(sign = 1, low <= own_stop, high >= own_stop))
-                  OVER (PARTITION BY config_id, trade_date, entry_time) AS first_stop,
-           CASE WHEN move_stop_to_cost AND datetime > first_stop THEN entry_price ELSE own_stop END AS stop
-    FROM levels
-), judged AS (
-    SELECT *, CASE WHEN datetime > entry_ts AND if(sign = 1, low <= stop, high >= stop) THEN 'stop'
-                   WHEN datetime > entry_ts AND if(sign = 1, high >= aim, low <= aim) THEN 'target'
-                   WHEN datetime = max(datetime) OVER (PARTITION BY config_id, trade_date, entry_time, leg_no) THEN 'time'
-              END AS reason
-    FROM moved
-)
-SELECT config_id, trade_date, entry_time, leg_no, contract, entry_price, datetime AS exit_ts,
-       (CASE reason WHEN 'stop' THEN stop WHEN 'target' THEN aim ELSE close END)::DECIMAL(12, 2) AS exit_price, reason,
-       (sign * (exit_price - entry_price) * units)::DECIMAL(18, 2) AS pnl
-FROM judged WHERE reason IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY config_id, trade_date, entry_time, leg_no ORDER BY datetime) = 1
+SELECT config_id, trade_date, entry_time, leg_no, contract, entry_price, datetime AS exit_ts, price AS exit_price,
+       reason, worth AS pnl
+FROM {{held_leg_bars}}
+WHERE reason IS NOT NULL

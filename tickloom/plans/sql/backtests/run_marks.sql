@@ -1,15 +1,10 @@
--- Each run's combined result at each of its moments.
-WITH exits AS {{leg_exits}},
-held AS (
-    SELECT config_id, trade_date, entry_time, leg_no, datetime, entry_ts,
-           CASE WHEN datetime = exit_ts THEN pnl ELSE sign * (close - b.entry_price) * units END AS worth
-    FROM {{leg_bars}} b JOIN exits USING (config_id, trade_date, entry_time, leg_no)
-    WHERE datetime <= exit_ts
-), moments AS (
-    SELECT config_id, trade_date, entry_time, leg_no, datetime, entry_ts
-    FROM (SELECT DISTINCT config_id, trade_date, entry_time, datetime, entry_ts FROM held)
-    JOIN exits USING (config_id, trade_date, entry_time)
+-- Each run's combined result at each of its moments, as the running sum of its legs' changes.
+WITH changes AS (
+    SELECT *, worth - lag(worth, 1, 0) OVER leg AS change
+    FROM {{held_leg_bars}}
+    WINDOW leg AS (PARTITION BY config_id, trade_date, entry_time, leg_no ORDER BY datetime)
 )
-SELECT config_id, trade_date, entry_time, m.entry_ts, datetime, sum(worth)::DECIMAL(18, 2) AS mark
-FROM moments m ASOF JOIN held USING (config_id, trade_date, entry_time, leg_no, datetime)
-GROUP BY ALL
+SELECT config_id, trade_date, entry_time, entry_ts, datetime, (sum(sum(change)) OVER run)::DECIMAL(18, 2) AS mark
+FROM changes
+GROUP BY config_id, trade_date, entry_time, entry_ts, datetime
+WINDOW run AS (PARTITION BY config_id, trade_date, entry_time ORDER BY datetime)

@@ -1,8 +1,10 @@
 WITH runs AS {{run_intervals}},
 seen AS (
-    SELECT config_id, trade_date, entry_time, is_spot, arg_min(close, datetime) AS first, arg_max(close, datetime) AS last
+    SELECT config_id, trade_date, entry_time, is_spot, arg_min(close, datetime) AS first,
+           arg_max(close, datetime) AS last
     FROM (SELECT *, unnest([spot_name, 'VOL INDEX']) AS series, unnest([true, false]) AS is_spot FROM runs)
-    JOIN {{usable_equity_bars}} ON name = series AND datetime::DATE = trade_date AND datetime BETWEEN start_ts AND end_ts
+    JOIN {{usable_equity_bars}} ON name = series AND datetime::DATE = trade_date
+        AND datetime BETWEEN start_ts AND end_ts
     GROUP BY ALL
 )
 SELECT config_id, trade_date, entry_time,

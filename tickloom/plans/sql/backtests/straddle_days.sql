@@ -16,12 +16,14 @@ opened AS (
     SELECT s.*, coalesce(bool_or(high >= stop) FILTER (datetime > entry_ts), false) AS stopped,
            arg_max(close, datetime) AS last_close
     FROM (SELECT *, round(entry * (100 + stop_pct) * 0.01, 2) AS stop FROM sold) s
-    JOIN bars ON name = contract AND datetime::DATE = trade_date AND datetime >= entry_ts AND datetime::TIME <= TIME '14:55:00'
+    JOIN bars ON name = contract AND datetime::DATE = trade_date AND datetime >= entry_ts
+        AND datetime::TIME <= TIME '14:55:00'
     GROUP BY ALL
 ), legs AS (
     SELECT *, if(stopped, stop, last_close)::DECIMAL(12, 2) AS exit FROM closed
 )
-SELECT entry_time, stop_pct, underlying, trade_date, c.entry_ts, c.strike, c.expiry, c.entry AS ce_entry, c.exit AS ce_exit,
+SELECT entry_time, stop_pct, underlying, trade_date, c.entry_ts, c.strike, c.expiry, c.entry AS ce_entry,
+       c.exit AS ce_exit,
        p.entry AS pe_entry, p.exit AS pe_exit, c.stopped::INT + p.stopped::INT AS legs_stopped,
        ((c.entry + p.entry - c.exit - p.exit) * c.lot_size)::DECIMAL(18, 2) AS pnl
 FROM legs c JOIN legs p USING (entry_time, stop_pct, underlying, trade_date)

@@ -4,7 +4,8 @@ WITH turns AS (
     FROM {{daily_pnl}}
 ), spells AS (
     SELECT config_id, outcome, began, count(*) AS length
-    FROM (SELECT *, max(trade_date) FILTER (turned) OVER (PARTITION BY config_id ORDER BY trade_date) AS began FROM turns)
+    FROM (SELECT *, max(trade_date) FILTER (turned) OVER (PARTITION BY config_id ORDER BY trade_date) AS began
+        FROM turns)
     GROUP BY ALL
 )
 SELECT config_id,

@@ -1,6 +1,7 @@
 WITH requests AS (
     SELECT call_id, called_at, c.args.ltp AS fallback, CASE route WHEN 'ltp_eq' THEN 1 ELSE 2 END AS segment,
-           CASE WHEN regexp_full_match(symbol, '[0-9]{1,18}') THEN symbol::BIGINT ELSE coalesce(id, -1) END AS instrument_id
+           CASE WHEN regexp_full_match(symbol, '[0-9]{1,18}') THEN symbol::BIGINT
+               ELSE coalesce(id, -1) END AS instrument_id
     FROM api_calls c
     LEFT JOIN (SELECT route, symbol, min(exchange_instrument_id) AS id FROM {{symbol_candidates}} GROUP BY ALL)
         USING (route, symbol)

@@ -3,7 +3,8 @@ WITH indices AS (
 ), picked AS (
     SELECT call_id, quote_no, name AS underlying, price AS spot,
            CASE WHEN step > 0 THEN round_even(price / step, 0)::BIGINT * step END AS strike,
-           (SELECT min(l.expiry) FROM {{listed_expiries}} l WHERE l.underlying = i.name AND l.expiry >= ts::DATE) AS expiry
+           (SELECT min(l.expiry) FROM {{listed_expiries}} l WHERE l.underlying = i.name AND l.expiry >= ts::DATE)
+               AS expiry
     FROM {{quote_ingest}} LEFT JOIN indices i ON spot_name = index_name
     WHERE message_code = 1504
 )

@@ -13,7 +13,8 @@ WITH listed AS (
                      CASE WHEN n.series IS DISTINCT FROM o.series THEN 'series' END,
                      CASE WHEN n.lotsize IS DISTINCT FROM o.lotsize THEN 'lotsize' END,
                      CASE WHEN n.price_band_low IS DISTINCT FROM o.price_band_low THEN 'price_band_low' END,
-                     CASE WHEN n.price_band_high IS DISTINCT FROM o.price_band_high THEN 'price_band_high' END) AS terms,
+                     CASE WHEN n.price_band_high IS DISTINCT FROM o.price_band_high THEN 'price_band_high' END)
+                         AS terms,
            CASE WHEN o.day IS NULL THEN 'added' WHEN n.day IS NULL THEN 'removed'
                 WHEN terms <> '' THEN 'changed' END AS change
     FROM (SELECT * FROM pairs JOIN listed ON day = snapshot_date) n

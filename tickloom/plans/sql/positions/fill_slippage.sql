@@ -5,7 +5,8 @@ WITH placed AS (
 ), marked AS (
     SELECT p.*, CASE WHEN ts::DATE = placed_at::DATE THEN price END AS market
     FROM placed p
-    ASOF LEFT JOIN {{instant_prices}} t ON p.segment = t.segment AND p.instrument_id = t.instrument_id AND placed_at >= ts
+    ASOF LEFT JOIN {{instant_prices}} t ON p.segment = t.segment AND p.instrument_id = t.instrument_id
+        AND placed_at >= ts
 )
 SELECT broker_id, entry_date::DATE AS trade_date, count(*) AS fills, count(market) AS priced_fills,
        coalesce(sum(value) FILTER (market IS NOT NULL), 0)::DECIMAL(18, 2) AS turnover,

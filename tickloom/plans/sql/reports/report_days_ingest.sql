@@ -9,7 +9,8 @@ SELECT report_id, trade_date, cells[2]::BIGINT AS profit,
        try_cast(extremes.high AS BIGINT) AS max_profit, try_cast(extremes.low AS BIGINT) AS max_loss,
        try_cast(gap.points AS DECIMAL(12, 2)) AS gap_points, try_cast(gap.pct AS DECIMAL(12, 2)) AS gap_pct,
        try_cast(vol.entry AS DECIMAL(12, 2)) AS vol_entry, try_cast(vol.exit AS DECIMAL(12, 2)) AS vol_exit,
-       CASE cells[6] WHEN 'Day Open > PDH' THEN 'above' WHEN 'Day Open < PDL' THEN 'below' WHEN '-' THEN 'none' END AS breakout,
+       CASE cells[6] WHEN 'Day Open > PDH' THEN 'above' WHEN 'Day Open < PDL' THEN 'below'
+           WHEN '-' THEN 'none' END AS breakout,
        try_cast(spot.change AS DECIMAL(12, 2)) AS spot_change, try_cast(spot.entry AS DECIMAL(12, 2)) AS spot_entry,
        try_cast(spot.exit AS DECIMAL(12, 2)) AS spot_exit
 FROM unpacked

@@ -4,7 +4,8 @@ headers AS (
     WHERE starts_with(line, 'Lot Size, Action Type') GROUP BY ALL
 ), pairs AS (
     SELECT report_id, trimmed[place] AS label, nullif(trimmed[place + 1], '') AS value
-    FROM (SELECT *, generate_subscripts(trimmed, 1) AS place FROM lines WHERE NOT starts_with(line, 'Lot Size, Action Type'))
+    FROM (SELECT *, generate_subscripts(trimmed, 1) AS place FROM lines
+        WHERE NOT starts_with(line, 'Lot Size, Action Type'))
     QUALIFY row_number() OVER (PARTITION BY report_id, label ORDER BY line_no, place) = 1
 ), settings AS (
     SELECT report_id, map_from_entries(list((label, value))) AS setting FROM pairs GROUP BY ALL

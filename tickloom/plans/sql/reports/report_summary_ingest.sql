@@ -6,7 +6,8 @@ summaries AS (
     SELECT report_id, min(block) AS block, min(line_no) AS header_no FROM lines WHERE trimmed[2] = 'Jan' GROUP BY ALL
 ), figures AS (
     SELECT report_id, line_no, 'summary' AS section, trimmed[1] AS label,
-           regexp_extract(trimmed[2], '-?\d+(\.\d+)?') AS figure, regexp_extract(trimmed[2], '\((\d+)\)', 1) AS day_count
+           regexp_extract(trimmed[2], '-?\d+(\.\d+)?') AS figure,
+           regexp_extract(trimmed[2], '\((\d+)\)', 1) AS day_count
     FROM lines JOIN summaries USING (report_id, block) WHERE line_no >= first_no
     UNION ALL
     SELECT report_id, line_no, 'grid', trimmed[1] || '-' || if(place = 13, 'total', printf('%02d', place)),

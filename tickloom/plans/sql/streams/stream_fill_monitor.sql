@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT *, min(order_date) OVER (PARTITION BY order_id) AS placed_at, placed_at + INTERVAL 27500 MILLISECOND AS deadline
+    SELECT *, min(order_date) OVER (PARTITION BY order_id) AS placed_at,
+           placed_at + INTERVAL 27500 MILLISECOND AS deadline
     FROM {{timed_events}}
 ), fills AS (
     SELECT order_id, order_date, trade_price FROM events WHERE status = 'Filled' AND order_date <= deadline

@@ -146,6 +146,8 @@ SUBSCRIBERS = struct(
     **_AUDIT,
 )
 
+CONFORMED_SUBSCRIBERS = struct(**{column.name: column.dataType for column in SUBSCRIBERS} | {"is_active": FLAG})
+
 OLDER_SUBSCRIBERS = struct(
     id=LONG,
     customer_id=LONG,

@@ -76,8 +76,8 @@ class MinuteBars:
         if has_stragglers:
             minute = [*INSTRUMENT, "deadline"]
             in_time = self._with_deadline(archive).where("received_at <= deadline")
-            counted_before = lookup_join(in_time, waiting.where("is_straggler").select(minute).distinct(), minute, "left_semi")
-            ticks = ticks.unionByName(counted_before.select(TICKS.names))
+            to_correct = waiting.where("is_straggler").select(minute).distinct()
+            ticks = ticks.unionByName(lookup_join(in_time, to_correct, minute, "left_semi").select(TICKS.names))
         self.table.upsert(_dated_bars(ticks), [*INSTRUMENT, "bar_start"])
         self.pending.replace(waiting.limit(0), {"clock": clock})
 
@@ -85,7 +85,8 @@ class MinuteBars:
         return F.lit(self.pending.notes().get("clock")).cast("timestamp_ntz")
 
     def _with_deadline(self, ticks: DataFrame) -> DataFrame:
-        return priced(ticks).withColumn("deadline", bucket_start(F.col("ts"), MINUTE) + seconds(MINUTE + self.grace_seconds))
+        deadline = bucket_start(F.col("ts"), MINUTE) + seconds(MINUTE + self.grace_seconds)
+        return priced(ticks).withColumn("deadline", deadline)
 
 
 def _has_passed(clock: Column) -> Column:
