@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.sources.workspace import is_local
+
 # A million rows of a few numbers make a hash table of roughly 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -59,5 +61,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Spark sizes tasks by their input bytes, and would leave such work to a few of them.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        # A cluster may not have all its executors yet.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *key)

@@ -12,7 +12,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # A backtest or a streaming batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

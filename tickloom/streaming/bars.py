@@ -15,6 +15,8 @@ from tickloom.streaming.runner import append_once, holds_batch, start_batches
 
 GRACE_SECONDS = 120
 
+_BAR_KEY = (*INSTRUMENT, "bar_start")
+
 
 class MinuteBars:
     """Builds one-minute bars from ticks and appends each bar once its minute is finished.
@@ -31,7 +33,7 @@ class MinuteBars:
     def __init__(self, spark: SparkSession, folder: str, grace_seconds: int = GRACE_SECONDS):
         self.folder = folder
         self.grace_seconds = grace_seconds
-        self.table = StoredTable(spark, f"{folder}/bars", ["trade_date"], [*INSTRUMENT, "bar_start"])
+        self.table = StoredTable(spark, f"{folder}/bars", ["trade_date"], _BAR_KEY)
         self.late_ticks = StoredTable(spark, f"{folder}/late_ticks")
         self.pending = StoredTable(spark, f"{folder}/pending")
 
@@ -74,13 +76,16 @@ class MinuteBars:
             return
         ticks = waiting.select(TICKS.names)
         if has_stragglers:
-            minute = [*INSTRUMENT, "deadline"]
             in_time = self._with_deadline(archive).where("received_at <= deadline")
-            to_correct = waiting.where("is_straggler").select(minute).distinct()
-            ticks = ticks.unionByName(lookup_join(in_time, to_correct, minute, "left_semi").select(TICKS.names))
-        self.table.upsert(_dated_bars(ticks), [*INSTRUMENT, "bar_start"])
+            ticks = ticks.unionByName(_in_minutes_of(in_time, waiting.where("is_straggler")).select(TICKS.names))
+        self.table.upsert(_dated_bars(ticks), _BAR_KEY)
         self.pending.replace(waiting.limit(0), {"clock": clock})
 
+    def recover_late_ticks(self, archive: DataFrame) -> None:
+        """Rebuild from ``archive`` the bars that missed late ticks, this time with them. Run after :meth:`close`."""
+        missed = self._with_deadline(self.late_ticks.read())
+        self.table.upsert(_dated_bars(_in_minutes_of(self._with_deadline(archive), missed)), _BAR_KEY)
+
     def _clock(self) -> Column:
         return F.lit(self.pending.notes().get("clock")).cast("timestamp_ntz")
 
@@ -93,6 +98,11 @@ def _has_passed(clock: Column) -> Column:
     return (F.col("deadline") < clock).eqNullSafe(True)
 
 
+def _in_minutes_of(ticks: DataFrame, others: DataFrame) -> DataFrame:
+    minute = [*INSTRUMENT, "deadline"]
+    return lookup_join(ticks, others.select(minute).distinct(), minute, "left_semi")
+
+
 def _dated_bars(ticks: DataFrame) -> DataFrame:
     return tick_bars(ticks).withColumn("trade_date", F.to_date("bar_start"))
 
