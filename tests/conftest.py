@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tickloom.session import build_session
-from tickloom.sources.workspace import SHARED_FOLDER_SETTING
+from tickloom.storage.workspace import SHARED_FOLDER_SETTING
 
 pytest.register_assert_rewrite("tests.support")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickloom.schemas import TABLES
-from tickloom.sources.files import FileSystem
+from tickloom.storage.files import FileSystem
 
 
 def _typed(value, kind: pa.DataType):

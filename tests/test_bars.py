@@ -14,11 +14,11 @@ from tests.support import (
 )
 from tickloom.jobs import bar_stores
 from tickloom.operators import bars, reconciliation, ticks
-from tickloom.operators.screening import accepted, rejected
 from tickloom.plans.bars import ohlc_requests
 from tickloom.plans.restatements import restatements
-from tickloom.sources.store import StoredTable
+from tickloom.relational.screening import accepted, rejected
 from tickloom.sources.tables import Tables
+from tickloom.storage.store import StoredTable
 
 
 def test_packed_rows_are_restored_or_rejected(spark):

@@ -4,9 +4,10 @@ import pytest
 
 from tests.support import frame, rows_of, stopped_before_commit, write_tables
 from tickloom import schemas
-from tickloom.operators import catalogue, maintenance, quality
+from tickloom.operators import catalogue
 from tickloom.plans.catalogue import conform_subscribers, strategy_update, subscription_renewal
-from tickloom.sources.store import StoredTable
+from tickloom.relational import maintenance, quality
+from tickloom.storage.store import StoredTable
 
 NOW = datetime(2021, 7, 15, 18)
 

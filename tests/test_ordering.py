@@ -5,9 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, session_settings
-from tickloom.operators import joins
-from tickloom.operators.ordering import alternate_rows, first_per_group, paginate, rank_descending, single_page
-from tickloom.operators.timeline import Running, join_asof, with_preceding
+from tickloom.relational import joins
+from tickloom.relational.ordering import alternate_rows, first_per_group, paginate, rank_descending, single_page
+from tickloom.relational.timeline import Running, join_asof, with_preceding
 
 SEVERAL_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

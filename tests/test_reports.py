@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tickloom.backtest.report_analysis import audit_summaries
 from tickloom.jobs.loss_model import score_losing_days
-from tickloom.operators.screening import accepted, rejected
-from tickloom.plans import backtests
-from tickloom.plans import reports as report_plans
+from tickloom.plans import backtests, reports as report_plans
+from tickloom.relational.screening import accepted, rejected
 from tickloom.sources import reports
-from tickloom.sources.store import StoredTable
 from tickloom.sources.tables import Tables
+from tickloom.storage.store import StoredTable
 
 # Made up for the tests, with damaged cells and lines on purpose.
 REPORT = """POSITIONS

@@ -8,7 +8,7 @@ from tickloom.plans.responses import response_ingest
 from tickloom.sources.master_dumps import CASH_DUMP, DERIVATIVES_DUMP
 from tickloom.sources.quotes import decode_quotes, subscribed_instruments
 from tickloom.sources.responses import account_snapshots
-from tickloom.sources.store import StoredTable
+from tickloom.storage.store import StoredTable
 
 
 def error(description: str, **members) -> str:

@@ -3,10 +3,10 @@ from datetime import date
 import pytest
 
 from tests.support import rows_of, stopped_before_commit
-from tickloom.sources.database import in_process_database
-from tickloom.sources.files import FileSystem
-from tickloom.sources.store import StoredTable
-from tickloom.sources.workspace import SHARED_FOLDER_SETTING, materialize
+from tickloom.storage.database import in_process_database
+from tickloom.storage.files import FileSystem
+from tickloom.storage.store import StoredTable
+from tickloom.storage.workspace import SHARED_FOLDER_SETTING, materialize
 
 
 def months(spark, *rows):

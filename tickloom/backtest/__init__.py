@@ -4,10 +4,13 @@ A *run* is one configuration on one day from one start time. Its *legs* are call
 same at-the-money strike. The steps are:
 
 1. ``configurations``: match parameter sets to the watchlist and validate them.
-2. ``schedule``: expand them into runs and read the index level at each run's start.
-3. ``market``: pick strike and expiry, and join each run to the day's bars of its call and put.
-4. ``trades``, ``marks`` and ``variants``: entries, exits and marks, as array expressions on that row.
-5. ``metrics`` and ``report_text``: days, summaries and exported reports.
+2. ``schedule``: find the time *slots* that they trade, read the index there, and list the runs.
+3. ``market``: pick each slot's strike and expiry, and join each run to the day's bars of its call and put.
+4. ``trades`` and ``variants``: entries and exits by the ``rules``, as array expressions on that row.
+5. ``marks``: the run's value from bar to bar, its extremes and its money exit.
+6. ``metrics`` and ``report_text``: days, summaries and exported reports.
+
+``backtester`` chains the first four.
 
 Runs times bars is by far the largest quantity involved, and it is never shuffled.
 """

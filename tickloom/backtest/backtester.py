@@ -9,8 +9,8 @@ from tickloom.backtest.marks import excursions
 from tickloom.backtest.schedule import RUN_KEY, index_bars, market_slots, schedule_runs, with_volatility
 from tickloom.backtest.trades import enter_legs, exit_legs, settle
 from tickloom.operators.bars import opening_gaps, usable_bars
-from tickloom.operators.joins import lookup_join
-from tickloom.sources.workspace import materialize
+from tickloom.relational.joins import lookup_join
+from tickloom.storage.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import is_clock_time
 from tickloom.operators.instruments import watched_indices
-from tickloom.operators.joins import lookup_join
-from tickloom.operators.ordering import first_per_group
+from tickloom.relational.joins import lookup_join
+from tickloom.relational.ordering import first_per_group
 
 DEFAULT_END_TIME = "15:05:00"
 

@@ -7,7 +7,7 @@ from tickloom.functions.arrays import last_offset
 from tickloom.functions.money import nearest_strike
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.contracts import CHAIN_KEY, option_chain, with_next_expiry
-from tickloom.operators.joins import lookup_join, spread
+from tickloom.relational.joins import lookup_join, spread
 
 _LOOKAHEAD_PASSES = 4
 LOOKAHEAD = 2**_LOOKAHEAD_PASSES

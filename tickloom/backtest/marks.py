@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.backtest.rules import as_amount, sum_over_legs
 from tickloom.backtest.schedule import RUN_KEY
-from tickloom.operators.screening import accepted
+from tickloom.relational.screening import accepted
 
 # Between two exits the same legs are open, so the mark is a fixed amount plus multiples of the
 # call's and the put's close. That keeps the work per bar independent of the number of legs.

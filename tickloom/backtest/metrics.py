@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.money import AMOUNT, quotient, ratio, sum_where
 from tickloom.functions.text import MONTHS
-from tickloom.operators.screening import accepted
+from tickloom.relational.screening import accepted
 
 MONTH_COLUMNS = tuple(f"{month.lower()}_pnl" for month in MONTHS)
 

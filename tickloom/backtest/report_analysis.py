@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.backtest.metrics import headline_figures
 from tickloom.functions.money import AMOUNT, ratio
 from tickloom.sources.reports import SUMMARY_LABELS, day_lines, distinct_reports, report_days, report_figures
-from tickloom.sources.workspace import materialize
+from tickloom.storage.workspace import materialize
 
 VOLATILITY_BAND = 5
 

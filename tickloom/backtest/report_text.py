@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.backtest import metrics
 from tickloom.functions.money import AMOUNT
 from tickloom.functions.text import MONTHS
-from tickloom.operators.screening import accepted
+from tickloom.relational.screening import accepted
 from tickloom.sources.reports import BREAKOUTS, HIT_COUNT_LABEL, OPTION_WORDS, SUMMARY_LABELS
 
 # Header lines of the report format.

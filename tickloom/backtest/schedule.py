@@ -8,7 +8,7 @@ from tickloom.functions.clock import at_time
 from tickloom.functions.money import PRICE
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.instruments import watched_indices
-from tickloom.operators.joins import lookup_join, spread
+from tickloom.relational.joins import lookup_join, spread
 
 RUN_KEY = ("config_id", "trade_date", "entry_time")
 VOLATILITY_INDEX = "VOL INDEX"
@@ -40,9 +40,9 @@ def daily_closes(bars: DataFrame) -> DataFrame:
 def market_slots(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
     """One row per index, session, start time and end time that some configuration may trade.
 
-    The market is looked up once for all the configurations that share such a slot, its ``sharers``. It has
-    ``start_ts`` and ``end_ts``, and the index's first bar in that interval (``entry_ts``,
-    ``spot_entry``) and last close (``spot_exit``).
+    The market is looked up once for all the configurations that share such a slot; ``sharers`` counts
+    them. A slot runs from ``start_ts`` to ``end_ts``, and holds the index's first bar in that interval
+    (``entry_ts``, ``spot_entry``) and its last close (``spot_exit``).
     """
     day = F.col("trade_date")
     return (

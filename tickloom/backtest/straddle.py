@@ -1,10 +1,11 @@
-"""The short straddle: sell the at-the-money call and put, each with its own stop."""
+"""Straddles: one lot each of the at-the-money call and put, both sold or both bought."""
 
 import json
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from decimal import Decimal
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,19 +14,27 @@ from tickloom.backtest.configurations import LEG_FAULT
 from tickloom.functions.clock import CLOCK_TIME
 from tickloom.functions.money import AMOUNT, PRICE
 from tickloom.operators.instruments import watched_indices
-from tickloom.operators.screening import accepted
+from tickloom.relational.screening import accepted
 
-_SETTINGS = f"array<struct<entry_time: string, end_time: string, stop_pct: {PRICE}, stop_points: {PRICE}>>"
+_SETTINGS = f"""
+    array<struct<entry_time: string, end_time: string, stop_pct: {PRICE}, stop_points: {PRICE},
+                 side: string, target: {AMOUNT}, stop_loss: {AMOUNT}>>"""
 
 
 @dataclass(frozen=True)
 class Straddle:
-    """One setting. The stop is given in percent of the entry price or in points, never both."""
+    """One setting. A leg's stop is given in percent of its entry price or in points, never both.
+
+    ``target`` and the negative ``stop_loss`` are amounts of money for both legs together.
+    """
 
     entry_time: str
     end_time: str
     stop_pct: Decimal | int | None = None
     stop_points: Decimal | int | None = None
+    side: Literal["SELL", "BUY"] = "SELL"
+    target: Decimal | None = None
+    stop_loss: Decimal | None = None
 
     def __post_init__(self):
         if self.stop_pct is not None and self.stop_points is not None:
@@ -48,7 +57,7 @@ def straddle_configurations(
     listed = F.from_json(F.lit(json.dumps([asdict(setting) for setting in settings], default=float)), _SETTINGS)
     legs = f"""
         transform(array('CE', 'PE'), option_type -> named_struct(
-            'side', 'SELL', 'option_type', option_type, 'lots', 1, 'stop_pct', setting.stop_pct,
+            'side', setting.side, 'option_type', option_type, 'lots', 1, 'stop_pct', setting.stop_pct,
             'stop_points', setting.stop_points, 'target_pct', cast(NULL AS {PRICE})
         ))"""
     return (
@@ -64,6 +73,8 @@ def straddle_configurations(
             "array(setting.entry_time) AS entry_times",
             "setting.end_time",
             "setting.stop_pct",
+            "setting.target",
+            "setting.stop_loss",
             "false AS move_stop_to_cost",
             f"{legs} AS legs",
         )

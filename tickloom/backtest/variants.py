@@ -8,7 +8,7 @@ from tickloom.backtest.schedule import RUN_KEY
 from tickloom.backtest.trades import settle
 from tickloom.functions.arrays import evaluated_once, last_offset
 from tickloom.functions.clock import at_time, is_clock_time
-from tickloom.operators.screening import accepted
+from tickloom.relational.screening import accepted
 
 
 def reentries(entered: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from tickloom.backtest.backtester import Backtester
 from tickloom.backtest.report_text import days_to_print, render_reports
 from tickloom.backtest.schedule import RUN_KEY
 from tickloom.backtest.trades import exit_rows
-from tickloom.operators.screening import accepted, rejected
+from tickloom.relational.screening import accepted, rejected
 from tickloom.sources.reports import write_report_files
-from tickloom.sources.store import StoredTable, run_together
-from tickloom.sources.workspace import materialize
+from tickloom.storage.store import StoredTable, run_together
+from tickloom.storage.workspace import materialize
 
 
 def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) -> DataFrame:

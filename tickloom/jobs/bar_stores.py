@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import month_of, wall_clock
 from tickloom.operators import bars
-from tickloom.operators.joins import lookup_join
-from tickloom.operators.screening import accepted, rejected
 from tickloom.operators.ticks import INSTRUMENT, tick_bars
 from tickloom.operators.universe import feed_names
-from tickloom.sources.store import StoredTable, run_together
-from tickloom.sources.workspace import materialize
+from tickloom.relational.joins import lookup_join
+from tickloom.relational.screening import accepted, rejected
+from tickloom.storage.store import StoredTable, run_together
+from tickloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import wall_clock
 from tickloom.operators.catalogue import TERM_DAYS, lapsed_subscriptions
-from tickloom.operators.maintenance import ConstraintError, assign_ids, check_insert, conform, with_defaults
 from tickloom.operators.positions import attribute_fills, run_results
-from tickloom.operators.quality import ColumnRules
-from tickloom.operators.screening import accepted, rejected
+from tickloom.relational.maintenance import ConstraintError, assign_ids, check_insert, conform, with_defaults
+from tickloom.relational.quality import ColumnRules
+from tickloom.relational.screening import accepted, rejected
 from tickloom.schemas import CONFORMED_SUBSCRIBERS
-from tickloom.sources.store import StoredTable, run_together
-from tickloom.sources.workspace import cached
+from tickloom.storage.store import StoredTable, run_together
+from tickloom.storage.workspace import materialize
 
 REQUIRED_SUBSCRIBER_COLUMNS = ("id", "customer_id", "strategy_id", "run_counter", "is_active")
 
@@ -33,13 +33,13 @@ class RunResults:
 
     def post(self, positions: DataFrame, events: DataFrame) -> DataFrame:
         """Post the runs of these fills, replacing their earlier postings, and return the table."""
-        with cached(attribute_fills(positions, events)) as fills:
-            postings = run_results(fills).withColumn("created_at", F.localtimestamp())
-            run_together(
-                positions.sparkSession,
-                lambda: self.table.upsert(postings, ["subscriber_id", "run_counter"]),
-                lambda: self.quarantine.replace(rejected(fills).drop("sign", "value")),
-            )
+        fills = materialize(attribute_fills(positions, events), "attributed-fills")
+        postings = run_results(fills).withColumn("created_at", F.localtimestamp())
+        run_together(
+            positions.sparkSession,
+            lambda: self.table.upsert(postings, ["subscriber_id", "run_counter"]),
+            lambda: self.quarantine.replace(rejected(fills).drop("sign", "value")),
+        )
         return self.table.read()
 
 

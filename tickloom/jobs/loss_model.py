@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.sources.reports import day_lines, report_days, report_settings
-from tickloom.sources.store import StoredTable
-from tickloom.sources.workspace import materialize
+from tickloom.storage.store import StoredTable
+from tickloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 

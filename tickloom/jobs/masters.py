@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.instruments import MASTER_KEY
-from tickloom.operators.screening import accepted, first_reason, rejected
+from tickloom.relational.screening import accepted, first_reason, rejected
 from tickloom.schemas import INSTRUMENT_MASTER
 from tickloom.sources.master_dumps import DumpLayout, daily_snapshots, decode_dump_lines
-from tickloom.sources.store import StoredTable, run_together
-from tickloom.sources.workspace import cached, materialize
+from tickloom.storage.store import StoredTable, run_together
+from tickloom.storage.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 

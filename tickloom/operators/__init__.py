@@ -1 +1 @@
-"""Transformations that take DataFrames and return DataFrames."""
+"""Transformations of market and trading data. They take DataFrames and return DataFrames."""

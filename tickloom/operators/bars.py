@@ -11,9 +11,9 @@ from tickloom.functions.clock import bucket_start, clock_time_of, month_of, seco
 from tickloom.functions.money import PRICE, ratio
 from tickloom.functions.text import non_empty, part_of, typed_field
 from tickloom.operators.instruments import latest_listing
-from tickloom.operators.joins import lookup_join
-from tickloom.operators.ordering import greatest_per_key
-from tickloom.operators.screening import first_reason
+from tickloom.relational.joins import lookup_join
+from tickloom.relational.ordering import greatest_per_key
+from tickloom.relational.screening import first_reason
 from tickloom.schemas import FO_BARS
 
 BAR_KEY = ("datetime", "name")

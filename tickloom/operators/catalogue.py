@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.codes import yes_or_no
 from tickloom.functions.money import AMOUNT
-from tickloom.operators.joins import lookup_join, salted_join
-from tickloom.operators.ordering import rank_descending
-from tickloom.operators.screening import first_reason
+from tickloom.relational.joins import lookup_join, salted_join
+from tickloom.relational.ordering import rank_descending
+from tickloom.relational.screening import first_reason
 
 TERM_DAYS = 30
 VOWELS = ("a", "e", "i", "o", "u")

@@ -8,8 +8,8 @@ from tickloom.functions.arrays import last_offset
 from tickloom.functions.money import nearest_strike
 from tickloom.operators.bars import usable_bars
 from tickloom.operators.instruments import index_options, watched_indices
-from tickloom.operators.joins import lookup_join
 from tickloom.operators.lookups import UNKNOWN_ID
+from tickloom.relational.joins import lookup_join
 
 CHAIN_KEY = ("underlying", "expiry", "strike")
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tickloom.functions import codes
 from tickloom.functions.clock import wall_clock
 from tickloom.functions.text import non_empty
-from tickloom.operators.joins import lookup_join
-from tickloom.operators.ordering import greatest_per_key
+from tickloom.relational.joins import lookup_join
+from tickloom.relational.ordering import greatest_per_key
 
 MASTER_KEY = ("exchange_instrument_id", "exchange_segment")
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tickloom.functions import codes
 from tickloom.functions.text import has_shape, named_month_date, part_of
 from tickloom.operators.instruments import MASTER_KEY
-from tickloom.operators.joins import lookup_join, spread
 from tickloom.operators.ticks import with_price_asof
+from tickloom.relational.joins import lookup_join, spread
 from tickloom.sources.responses import calls_to
-from tickloom.sources.workspace import materialize
+from tickloom.storage.workspace import materialize
 
 UNKNOWN_ID = -1
 

@@ -10,9 +10,9 @@ from tickloom.functions.clock import millis_between, wall_clock
 from tickloom.functions.json_values import json_amount, json_number, json_text, member
 from tickloom.functions.money import PRICE
 from tickloom.functions.text import iso_time
-from tickloom.operators.ordering import first_per_group
-from tickloom.operators.screening import first_reason
-from tickloom.operators.timeline import Running, with_preceding
+from tickloom.relational.ordering import first_per_group
+from tickloom.relational.screening import first_reason
+from tickloom.relational.timeline import Running, with_preceding
 from tickloom.sources.responses import calls_to, good_responses, open_envelopes
 
 # The broker's order states.

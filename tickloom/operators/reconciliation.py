@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import codes
 from tickloom.operators.instruments import watched_indices
-from tickloom.operators.joins import lookup_join
-from tickloom.operators.ordering import first_per_group
 from tickloom.operators.positions import booked_rows
 from tickloom.operators.ticks import trades
-from tickloom.sources.workspace import materialize
+from tickloom.relational.joins import lookup_join
+from tickloom.relational.ordering import first_per_group
+from tickloom.storage.workspace import materialize
 
 
 def bar_gaps(fo_bars: DataFrame, equity_bars: DataFrame, master: DataFrame, watchlist: DataFrame) -> DataFrame:

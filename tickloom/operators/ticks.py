@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_SECONDS, bucket_start, month_of, seconds, wall_clock
-from tickloom.operators.joins import can_broadcast, lookup_join
-from tickloom.operators.ordering import greatest_per_key
-from tickloom.operators.timeline import Running, join_asof
-from tickloom.sources.workspace import materialize
+from tickloom.relational.joins import can_broadcast, lookup_join
+from tickloom.relational.ordering import greatest_per_key
+from tickloom.relational.timeline import Running, join_asof
+from tickloom.storage.workspace import materialize
 
 # Ids recur across segments, so an instrument is both. The id leads because it sorts faster.
 INSTRUMENT = ("instrument_id", "segment")

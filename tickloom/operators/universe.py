@@ -9,7 +9,7 @@ from tickloom.functions import codes
 from tickloom.functions.clock import wall_clock
 from tickloom.functions.money import PRICE
 from tickloom.operators.instruments import index_options, updated_on, watched_indices
-from tickloom.operators.joins import lookup_join
+from tickloom.relational.joins import lookup_join
 
 # The derivative series that are collected, and the underlying that is left out.
 COLLECTED_SERIES = ("OPTIDX", "FUTIDX", "FUTSTK")

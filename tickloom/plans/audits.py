@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import quality, reconciliation
+from tickloom.operators import reconciliation
 from tickloom.operators.bars import MAX_NAME_LENGTH, PRICES
+from tickloom.relational import quality
 from tickloom.schemas import TABLES
 from tickloom.sources.tables import Tables
 

@@ -1,4 +1,4 @@
-"""Backtests of the stored configurations and of the short straddle."""
+"""Backtests of the stored configurations and of straddles."""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tickloom.backtest import marks, metrics, straddle, trades, variants
 from tickloom.backtest.backtester import Backtester
-from tickloom.backtest.configurations import stored_configurations
+from tickloom.backtest.configurations import DEFAULT_END_TIME, stored_configurations
 from tickloom.backtest.schedule import RUN_KEY, schedule_runs, with_volatility
 from tickloom.jobs.backtests import export_reports, write_day_sheet
-from tickloom.operators.screening import rejected
-from tickloom.sources.store import replace_tables
+from tickloom.relational.screening import rejected
 from tickloom.sources.tables import Tables
-from tickloom.sources.workspace import materialize, new_folder
+from tickloom.storage.store import replace_tables
+from tickloom.storage.workspace import materialize, new_folder
 
 STRADDLE_ENTRY, STRADDLE_END, STRADDLE_STOP_PCT = "13:00:00", "14:55:00", 30
 
@@ -164,6 +164,24 @@ def short_straddle_backtest(
     return replace_tables(output or new_folder(spark, "straddle"), days=days)["days"]
 
 
+def long_straddle_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tickers: Sequence[str] = (),
+    start_time: str = "09:45:00",
+    end_time: str = DEFAULT_END_TIME,
+    target: Decimal = Decimal(3000),
+    stop_loss: Decimal = Decimal(-1500),
+) -> DataFrame:
+    """Buy the straddle on every index and day, and leave when it has gained or lost a set amount."""
+    setting = straddle.Straddle(start_time, end_time, side="BUY", target=target, stop_loss=stop_loss)
+    tables = Tables(spark, data_dir)
+    configs = straddle.straddle_configurations(tables["watchlist"], [setting], tickers)
+    exited = _backtester(tables).exited(configs.withColumn("config_id", F.col("underlying")))
+    return marks.money_exits(exited).withColumnRenamed("config_id", "underlying").drop("entry_time")
+
+
 def straddle_parameter_sweep(
     spark: SparkSession,
     data_dir: str,

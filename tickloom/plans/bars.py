@@ -10,14 +10,14 @@ from tickloom.functions import codes
 from tickloom.jobs import bar_stores
 from tickloom.operators import bars, ticks
 from tickloom.operators.lookups import answer_price_requests
-from tickloom.operators.ordering import preview
-from tickloom.operators.screening import accepted, rejected
 from tickloom.operators.universe import instrument_universe
 from tickloom.plans.defaults import TODAY
+from tickloom.relational.ordering import preview
+from tickloom.relational.screening import accepted, rejected
 from tickloom.sources.responses import calls_to
-from tickloom.sources.store import StoredTable, replace_tables
 from tickloom.sources.tables import Tables
-from tickloom.sources.workspace import new_folder
+from tickloom.storage.store import StoredTable, replace_tables
+from tickloom.storage.workspace import new_folder
 
 
 def bar_table_dedup_rebuild(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

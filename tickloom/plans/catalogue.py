@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.ledger import conform_subscriber_exports, renew_subscriptions
 from tickloom.operators import catalogue
-from tickloom.operators.maintenance import update_rows
 from tickloom.operators.positions import attribute_fills, run_results
 from tickloom.plans.defaults import EVENING, TODAY
+from tickloom.relational.maintenance import update_rows
 from tickloom.schemas import OLDER_SUBSCRIBERS, SUBSCRIBERS
-from tickloom.sources.store import StoredTable
 from tickloom.sources.tables import Tables
-from tickloom.sources.workspace import new_folder
+from tickloom.storage.store import StoredTable
+from tickloom.storage.workspace import new_folder
 
 
 def price_filter(spark: SparkSession, data_dir: str, *, above: int = 1000) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.masters import CurrentMaster, load_daily_snapshots
 from tickloom.operators import contracts, instruments, lookups, universe
-from tickloom.operators.screening import accepted
 from tickloom.plans.defaults import TODAY
+from tickloom.relational.screening import accepted
 from tickloom.sources.master_dumps import CASH_DUMP, DERIVATIVES_DUMP
 from tickloom.sources.quotes import INDEX_QUOTE, decode_quotes
 from tickloom.sources.responses import calls_to
 from tickloom.sources.tables import Tables
-from tickloom.sources.workspace import new_folder
+from tickloom.storage.workspace import new_folder
 
 
 def fo_master_daily_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import orders
-from tickloom.operators.ordering import PAGE_SIZE, alternate_rows, paginate, single_page
-from tickloom.operators.screening import accepted, rejected
 from tickloom.plans.defaults import MIDDAY
+from tickloom.relational.ordering import PAGE_SIZE, alternate_rows, paginate, single_page
+from tickloom.relational.screening import accepted, rejected
 from tickloom.sources.responses import failed_responses
-from tickloom.sources.store import replace_tables
 from tickloom.sources.tables import Tables
-from tickloom.sources.workspace import new_folder
+from tickloom.storage.store import replace_tables
+from tickloom.storage.workspace import new_folder
 
 
 def order_tickets(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tickloom.backtest import report_analysis
 from tickloom.jobs.loss_model import score_losing_days
-from tickloom.operators.screening import accepted, rejected
+from tickloom.relational.screening import accepted, rejected
 from tickloom.sources import reports
-from tickloom.sources.store import replace_tables
 from tickloom.sources.tables import Tables
-from tickloom.sources.workspace import cached, new_folder
+from tickloom.storage.store import replace_tables
+from tickloom.storage.workspace import cached, materialize, new_folder
 
 FIRST_SCORED_DAY = date(2021, 1, 1)
 
@@ -29,24 +29,24 @@ def report_days_ingest(
     spark: SparkSession, data_dir: str, *, report_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Load the reports' day lines into typed rows, quarantining damaged and repeated lines."""
-    with cached(reports.day_lines(_reports(spark, data_dir, report_folder))) as lines:
-        return replace_tables(
-            output or new_folder(spark, "report-days"),
-            days=reports.report_days(lines),
-            quarantine=rejected(lines, "report_id", "line_no"),
-        )["days"]
+    lines = materialize(reports.day_lines(_reports(spark, data_dir, report_folder)), "day-lines")
+    return replace_tables(
+        output or new_folder(spark, "report-days"),
+        days=reports.report_days(lines),
+        quarantine=rejected(lines, "report_id", "line_no"),
+    )["days"]
 
 
 def report_legs_ingest(
     spark: SparkSession, data_dir: str, *, report_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Unpack the reports' compound leg cells into typed rows, quarantining unreadable cells."""
-    with cached(reports.report_legs(reports.day_lines(_reports(spark, data_dir, report_folder)))) as legs:
-        return replace_tables(
-            output or new_folder(spark, "report-legs"),
-            legs=accepted(legs).drop("line_no"),
-            quarantine=rejected(legs, "report_id", "line_no", "leg_no"),
-        )["legs"]
+    legs = materialize(reports.report_legs(reports.day_lines(_reports(spark, data_dir, report_folder))), "leg-cells")
+    return replace_tables(
+        output or new_folder(spark, "report-legs"),
+        legs=accepted(legs).drop("line_no"),
+        quarantine=rejected(legs, "report_id", "line_no", "leg_no"),
+    )["legs"]
 
 
 def report_settings_ingest(
@@ -69,12 +69,12 @@ def report_summary_ingest(
     spark: SparkSession, data_dir: str, *, report_folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Load the reports' printed summary figures and month grids in long form."""
-    with cached(reports.report_figures(_reports(spark, data_dir, report_folder))) as figures:
-        stored = replace_tables(
-            output or new_folder(spark, "report-figures"),
-            summary=figures.where("section = 'summary'"),
-            month_grid=figures.where("section = 'grid'"),
-        )
+    figures = materialize(reports.report_figures(_reports(spark, data_dir, report_folder)), "figures")
+    stored = replace_tables(
+        output or new_folder(spark, "report-figures"),
+        summary=figures.where("section = 'summary'"),
+        month_grid=figures.where("section = 'grid'"),
+    )
     return stored["summary"].unionByName(stored["month_grid"])
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.screening import accepted, rejected
+from tickloom.relational.screening import accepted, rejected
 from tickloom.sources import responses
 from tickloom.sources.quotes import decode_quotes
-from tickloom.sources.store import replace_tables
 from tickloom.sources.tables import Tables
-from tickloom.sources.workspace import cached, new_folder
+from tickloom.storage.store import replace_tables
+from tickloom.storage.workspace import cached, new_folder
 
 
 def response_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.schemas import TABLES
 from tickloom.sources.quotes import subscribed_instruments
 from tickloom.sources.tables import Tables
-from tickloom.sources.workspace import new_folder
+from tickloom.storage.workspace import new_folder
 from tickloom.streaming.bars import BarIngest, MinuteBars
 from tickloom.streaming.fills import FillMonitor
 from tickloom.streaming.prices import LastPrices, QuoteFeed

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.workspace import is_local
+from tickloom.storage.workspace import is_local
 
 # A million rows of a few numbers make a hash table of roughly 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000

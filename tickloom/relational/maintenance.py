@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from tickloom.functions.clock import wall_clock
 from tickloom.functions.codes import yes_or_no
-from tickloom.operators.ordering import Order, number_rows
-from tickloom.operators.quality import ColumnRules, column_violations, key_violations
+from tickloom.relational.ordering import Order, number_rows
+from tickloom.relational.quality import ColumnRules, column_violations, key_violations
 
 
 class ConstraintError(ValueError):

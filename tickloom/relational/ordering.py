@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.money import quotient
-from tickloom.operators.joins import lookup_join
-from tickloom.sources.workspace import materialize
+from tickloom.relational.joins import lookup_join
+from tickloom.storage.workspace import materialize
 
 PAGE_SIZE = 100
 
@@ -31,10 +31,9 @@ def first_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
 
 
 def _extreme_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
-    ranking = [*order, *(column for column in rows.columns if column not in (*key, *order))]
-    chosen = F.call_function(extreme, F.struct(*ranking)).alias("chosen")
-    columns = [column if column in key else f"chosen.{column}" for column in rows.columns]
-    return rows.groupBy(*key).agg(chosen).select(columns)
+    ranking = ", ".join(f"`{column}`" for column in dict.fromkeys([*order, *rows.columns]) if column not in key)
+    columns = [f"`{column}`" if column in key else f"chosen.`{column}`" for column in rows.columns]
+    return rows.groupBy(*key).agg(F.expr(f"{extreme}(struct({ranking})) AS chosen")).selectExpr(*columns)
 
 
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import lookup_join
+from tickloom.relational.joins import lookup_join
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import bucket_start
-from tickloom.operators.joins import can_broadcast, lookup_join
+from tickloom.relational.joins import can_broadcast, lookup_join
 
 SLICE_SECONDS = 3600
 

@@ -1 +1 @@
-"""Readers, decoders and writers for the formats that a trading desk keeps its data in."""
+"""The input tables, and decoders for the formats that a trading desk keeps its data in."""

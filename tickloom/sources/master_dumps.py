@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from tickloom.functions import codes
 from tickloom.functions.arrays import evaluated_once
 from tickloom.functions.text import strip, typed_field
-from tickloom.operators.joins import spread
-from tickloom.operators.ordering import first_per_group
-from tickloom.operators.screening import accepted, first_reason
+from tickloom.relational.joins import spread
+from tickloom.relational.ordering import first_per_group
+from tickloom.relational.screening import accepted, first_reason
 from tickloom.schemas import INSTRUMENT_MASTER
 from tickloom.sources.responses import calls_to, open_envelopes
 

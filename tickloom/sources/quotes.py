@@ -7,8 +7,8 @@ from tickloom.functions.arrays import evaluated_once
 from tickloom.functions.codes import translate
 from tickloom.functions.json_values import json_number, json_object, json_text, member
 from tickloom.functions.money import PRICE
-from tickloom.operators.ordering import greatest_per_key
-from tickloom.operators.screening import first_reason
+from tickloom.relational.ordering import greatest_per_key
+from tickloom.relational.screening import first_reason
 from tickloom.sources.responses import calls_to, good_responses, open_envelopes
 
 # The broker's message codes, and the member that carries the price in each.

@@ -13,9 +13,9 @@ from tickloom.functions.clock import is_clock_time
 from tickloom.functions.codes import translate
 from tickloom.functions.money import AMOUNT, PRICE
 from tickloom.functions.text import has_shape, named_month_date, non_empty, part_of, strip
-from tickloom.operators.joins import spread
-from tickloom.operators.ordering import first_per_group
-from tickloom.operators.screening import accepted, first_reason
+from tickloom.relational.joins import spread
+from tickloom.relational.ordering import first_per_group
+from tickloom.relational.screening import accepted, first_reason
 
 # Wording of the report format.
 LEG_HEADER_START = "Lot Size, Action Type"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import evaluated_once
 from tickloom.functions.json_values import json_amount, json_object, json_text, member
 from tickloom.functions.money import AMOUNT
-from tickloom.operators.screening import first_reason
+from tickloom.relational.screening import first_reason
 
 
 def calls_to(calls: DataFrame, *routes: str) -> DataFrame:

@@ -15,7 +15,7 @@ class Tables:
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))

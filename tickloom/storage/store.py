@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.sources.files import FileSystem
+from tickloom.storage.files import FileSystem
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -154,13 +154,12 @@ class StoredTable:
         return [folder for folder in commit.folders if _partition_of(folder) in touched]
 
     def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
+        schema = StructType.fromJson(commit.schema).toNullable()
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(nulls).limit(0)
+            return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         reader = self.spark.read.format(commit.file_format).schema(schema)
         reader = reader.options(basePath=self.path, **FORMAT_OPTIONS[commit.file_format])
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(schema.names)
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).to(schema)
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write a new load and return its folders, relative to the table."""

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import bucket_start, month_of, seconds
 from tickloom.operators.bars import finished_bars, screen_keys
-from tickloom.operators.joins import lookup_join
-from tickloom.operators.screening import accepted, rejected
 from tickloom.operators.ticks import INSTRUMENT, MINUTE, priced, tick_bars
+from tickloom.relational.joins import lookup_join
+from tickloom.relational.screening import accepted, rejected
 from tickloom.schemas import TICKS
-from tickloom.sources.store import StoredTable, run_together
+from tickloom.storage.store import StoredTable, run_together
 from tickloom.streaming.runner import append_once, holds_batch, start_batches
 
 GRACE_SECONDS = 120

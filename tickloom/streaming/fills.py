@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.orders import FILL_LIMIT_MS, FILLED, clean_events
-from tickloom.sources.store import StoredTable
+from tickloom.storage.store import StoredTable
 from tickloom.streaming.runner import start_batches
 
 # Order ids rise, so a batch touches few blocks of neighbouring ids. Blocks share a bounded number

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.joins import lookup_join
-from tickloom.operators.screening import accepted, rejected
 from tickloom.operators.ticks import INSTRUMENT, latest_prices
+from tickloom.relational.joins import lookup_join
+from tickloom.relational.screening import accepted, rejected
 from tickloom.sources.quotes import TRADE_QUOTE, decode_quotes
-from tickloom.sources.store import StoredTable, run_together
-from tickloom.sources.workspace import cached, materialize
+from tickloom.storage.store import StoredTable, run_together
+from tickloom.storage.workspace import cached, materialize
 from tickloom.streaming.runner import append_once, start_batches
 
 

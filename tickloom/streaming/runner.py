@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickloom.sources.files import FileSystem
-from tickloom.sources.store import StoredTable
+from tickloom.storage.files import FileSystem
+from tickloom.storage.store import StoredTable
 
 # A backlog is worked off in batches of about this size, so that a restart repeats little.
 BATCH_BYTES = 64 * 1024**3
