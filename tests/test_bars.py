@@ -116,7 +116,8 @@ def test_requests_with_ragged_ends_and_odd_lengths_equal_a_plain_range_join(spar
     dice = random.Random(11)
 
     def moment() -> str:
-        around = dice.choice([datetime(2021, 7, 14, 9, 15), datetime(2021, 7, 15)])
+        """Around a session open, the start of daylight saving in the session's zone, or a midnight."""
+        around = dice.choice([datetime(2021, 3, 12, 9, 15), datetime(2021, 3, 14, 2), datetime(2021, 3, 16)])
         return str(around + timedelta(seconds=dice.randrange(-40, 40) * 7.5))
 
     feed = [tick(seq, moment(), dice.randrange(50), dice.choice([None, 1, 5])) for seq in range(400)]

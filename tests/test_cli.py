@@ -28,3 +28,10 @@ def test_a_command_runs_its_job_and_saves_the_result(spark, tmp_path, folder, mo
     data_dir = write_tables(tmp_path, strategies=[{"id": 1, "name": "old"}, {"id": 2, "name": "old"}])
     cli.main(["strategy_update", data_dir, "--condition", "id = 2", "--values", "name=a=b", "--save", folder])
     assert rows_of(spark.read.parquet(folder), "id", "name") == [(1, "old"), (2, "a=b")]
+
+
+def test_refused_settings_end_the_command_with_their_reason(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    with pytest.raises(SystemExit):
+        cli.main(["short_straddle_backtest", "data", "--stop-pct", "20", "--stop-points", "5"])
+    assert "not both" in capsys.readouterr().err

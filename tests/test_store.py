@@ -1,4 +1,5 @@
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
@@ -6,7 +7,7 @@ from tests.support import rows_of, stopped_before_commit
 from tickloom.storage.database import in_process_database
 from tickloom.storage.files import FileSystem
 from tickloom.storage.store import StoredTable
-from tickloom.storage.workspace import SHARED_FOLDER_SETTING, materialize
+from tickloom.storage.workspace import SHARED_FOLDER_SETTING, materialize, new_folder
 
 
 def months(spark, *rows):
@@ -76,6 +77,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    unset = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        new_folder(unset, "anything")
+
+
 @pytest.mark.parametrize("ranges", [1, 3, 50])
 def test_a_database_transfer_loses_and_doubles_nothing(spark, ranges):
     rows = spark.range(-5, 20).selectExpr(

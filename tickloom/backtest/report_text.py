@@ -61,7 +61,9 @@ _SETTINGS = (
               ',,To Date,', date_format(last_day, 'EEE MMM dd yyyy'))""",
     """concat('Entry Time,', regexp_replace(entry_times[0], ':00$', ''),
               ',,Exit Time,', regexp_replace(end_time, ':00$', ''))""",
-    "concat_ws('', 'Target Profit, ', target, ',, Stop Loss, ', stop_loss)",
+    "concat_ws(',', 'All Entry Times', entry_times)",
+    # The results come from the legs' own exits, so no money limit is printed as being in force.
+    "'Target Profit, ,, Stop Loss, '",
     "'Strategy Type, Intraday'",
 )
 

@@ -31,7 +31,7 @@ def _option(kind: type) -> dict:
     if isinstance(kind, UnionType):
         (kind,) = (member for member in get_args(kind) if member is not NoneType)
     if kind is bool:
-        return {"action": "store_true"}
+        return {"action": argparse.BooleanOptionalAction}
     if get_origin(kind) is Mapping:
         return {"action": _Assignments, "nargs": "+", "metavar": "COLUMN=VALUE"}
     if get_origin(kind) is Sequence:
@@ -60,11 +60,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    settings = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    settings = vars(parser.parse_args(arguments))
     query, data_dir, folder = all_queries()[settings.pop("query")], settings.pop("data_dir"), settings.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    result = query(build_session(), data_dir, **settings)
+    try:
+        result = query(build_session(), data_dir, **settings)
+    except ValueError as refusal:
+        parser.error(str(refusal))
     if folder:
         result.write.parquet(folder)
     else:

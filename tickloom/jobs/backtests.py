@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.backtest.backtester import Backtester
+from tickloom.backtest.metrics import daily_results
 from tickloom.backtest.report_text import days_to_print, render_reports
 from tickloom.backtest.schedule import RUN_KEY
 from tickloom.backtest.trades import exit_rows
@@ -14,12 +15,14 @@ from tickloom.sources.reports import write_report_files
 from tickloom.storage.store import StoredTable, run_together
 from tickloom.storage.workspace import materialize
 
+DAY_RESULTS = "day_results"
+
 
 def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) -> DataFrame:
     """Run ``configs`` and return the stored day sheet, which has one row per traded run.
 
-    Also keeps the tables ``leg_results``, ``skipped_runs`` and ``refused_configurations``. In all
-    four, the rows of these configurations are replaced and those of others stay.
+    Also keeps the tables ``leg_results``, ``day_results``, ``skipped_runs`` and ``refused_configurations``.
+    In all of them, the rows of these configurations are replaced and those of others stay.
     """
     spark = configs.sparkSession
     runs = materialize(backtester.settled_with_excursions(configs), "settled-runs")
@@ -42,6 +45,7 @@ def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) ->
     results = {
         "day_sheet": sheet,
         "leg_results": exit_rows(runs),
+        DAY_RESULTS: daily_results(runs),
         "skipped_runs": rejected(runs).select(*RUN_KEY, "reason"),
         "refused_configurations": rejected(configs).select("config_id", "reason"),
     }

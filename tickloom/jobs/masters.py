@@ -65,6 +65,9 @@ class CurrentMaster:
         )
         merged = self.table.notes()
         pending = {day: mark for day, mark in sorted(fingerprints) if merged.get(str(day)) != mark}
+        if not pending and not self.table.exists():
+            # An empty master still gives a table that can be read.
+            self.merge_batch(batches)
         if len(pending) > 1:
             # Divide the backlog by day once, so that no merge has to scan all of it.
             batches = materialize(batches.where(F.col("day").isin(*pending)), "master-backlog", ["day"])

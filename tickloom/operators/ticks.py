@@ -109,8 +109,10 @@ def _request_spans(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     whole, span_start = F.col("whole"), F.col("span_start")
     midnight = F.to_date(span_start).cast("timestamp_ntz")
     first_block = F.when(whole, midnight).otherwise(bucket_start(span_start, minute))
-    block_length = seconds(F.when(whole, DAY_SECONDS).otherwise(MINUTE))
-    return spans.withColumn("block", F.explode(F.sequence(first_block, "span_end", block_length)))
+    block_length = F.when(whole, DAY_SECONDS).otherwise(MINUTE)
+    # Counting in seconds, because a sequence of timestamps would follow the session's daylight saving.
+    offsets = F.sequence(F.lit(0), (F.col("span_end") - first_block).cast("long"), block_length)
+    return spans.withColumn("block", F.explode(offsets)).withColumn("block", first_block + seconds(F.col("block")))
 
 
 def partial_bars(ticks: DataFrame, *key: Column | str) -> DataFrame:

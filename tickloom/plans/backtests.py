@@ -1,4 +1,8 @@
-"""Backtests of the stored configurations and of straddles."""
+"""Backtests of the stored configurations and of straddles.
+
+The statistics run the backtest themselves, unless ``results`` names the output folder of an earlier
+:func:`backtest_day_sheet`.
+"""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -11,10 +15,10 @@ from tickloom.backtest import marks, metrics, straddle, trades, variants
 from tickloom.backtest.backtester import Backtester
 from tickloom.backtest.configurations import DEFAULT_END_TIME, stored_configurations
 from tickloom.backtest.schedule import RUN_KEY, schedule_runs, with_volatility
-from tickloom.jobs.backtests import export_reports, write_day_sheet
+from tickloom.jobs.backtests import DAY_RESULTS, export_reports, write_day_sheet
 from tickloom.relational.screening import rejected
 from tickloom.sources.tables import Tables
-from tickloom.storage.store import replace_tables
+from tickloom.storage.store import StoredTable, replace_tables
 from tickloom.storage.workspace import materialize, new_folder
 
 STRADDLE_ENTRY, STRADDLE_END, STRADDLE_STOP_PCT = "13:00:00", "14:55:00", 30
@@ -30,7 +34,9 @@ def _stored(spark: SparkSession, data_dir: str, config_ids: Sequence[int] = ())
     return _backtester(tables), stored_configurations(params, tables["watchlist"])
 
 
-def _days(spark: SparkSession, data_dir: str) -> DataFrame:
+def _days(spark: SparkSession, data_dir: str, results: str | None) -> DataFrame:
+    if results:
+        return StoredTable(spark, f"{results}/{DAY_RESULTS}").read()
     backtester, configs = _stored(spark, data_dir)
     return metrics.daily_results(backtester.settled(configs))
 
@@ -88,40 +94,42 @@ def strategy_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.money_exits(backtester.exited(configs))
 
 
-def daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_pnl(spark: SparkSession, data_dir: str, *, results: str | None = None) -> DataFrame:
     """Sum each configuration's leg results per day, with the number of stops and targets hit."""
-    return _days(spark, data_dir).drop("expiry", "lots")
+    return _days(spark, data_dir, results).drop("expiry", "lots")
 
 
-def backtest_summary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def backtest_summary(
+    spark: SparkSession, data_dir: str, *, results: str | None = None, output: str | None = None
+) -> DataFrame:
     """Store each configuration's total, mean, best and worst day, wins, losses and expectancy."""
     folder = output or new_folder(spark, "backtest-summary")
-    return replace_tables(folder, summary=metrics.summary(_days(spark, data_dir)))["summary"]
+    return replace_tables(folder, summary=metrics.summary(_days(spark, data_dir, results)))["summary"]
 
 
-def expiry_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def expiry_pnl(spark: SparkSession, data_dir: str, *, results: str | None = None) -> DataFrame:
     """Sum each configuration's results per weekly expiry, with the number of expiries and their mean."""
-    return metrics.by_expiry(_days(spark, data_dir))
+    return metrics.by_expiry(_days(spark, data_dir, results))
 
 
-def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown(spark: SparkSession, data_dir: str, *, results: str | None = None) -> DataFrame:
     """Give each configuration's running profit, its fall from the peak and its return to drawdown."""
-    return metrics.drawdown(_days(spark, data_dir))
+    return metrics.drawdown(_days(spark, data_dir, results))
 
 
-def streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaks(spark: SparkSession, data_dir: str, *, results: str | None = None) -> DataFrame:
     """Find each configuration's longest winning and losing sequence of days."""
-    return metrics.streaks(_days(spark, data_dir))
+    return metrics.streaks(_days(spark, data_dir, results))
 
 
-def stop_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_hit_counts(spark: SparkSession, data_dir: str, *, results: str | None = None) -> DataFrame:
     """Count the days on which none, one, two or more legs hit a stop or target."""
-    return metrics.hit_counts(_days(spark, data_dir))
+    return metrics.hit_counts(_days(spark, data_dir, results))
 
 
-def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_pivot(spark: SparkSession, data_dir: str, *, results: str | None = None) -> DataFrame:
     """Lay out each configuration's profit by year and month, with a yearly total."""
-    return metrics.month_grid(_days(spark, data_dir))
+    return metrics.month_grid(_days(spark, data_dir, results))
 
 
 def backtest_day_sheet(

@@ -37,21 +37,25 @@ def packed_row_repair(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def option_bar_incremental_load(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2021, 6, 25), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2021, 6, 25),
+    check_replay: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Enrich option bars and append those from the cutoff on to a store that is unique on name and time.
 
-    A new store is first filled with the bars before the cutoff. After that first load the append is
-    delivered once more, and must add nothing.
+    A new store is first filled with the bars before the cutoff. ``check_replay`` repeats the append,
+    which must add nothing.
     """
     tables = Tables(spark, data_dir)
     raw, master = tables["fo_bars"], tables["instrument_master"]
     store = bar_stores.OptionBarStore(spark, output or new_folder(spark, "option-bars"))
-    is_new = not store.table.exists()
-    if is_new:
+    if not store.table.exists():
         store.append(raw, master, until=cutoff)
     store.append(raw, master, cutoff)
-    if is_new and store.append(raw, master, cutoff).added:
+    if check_replay and store.append(raw, master, cutoff).added:
         raise RuntimeError(f"appending the same bars again changed {store.table.path}")
     return store.read()
 

@@ -28,17 +28,18 @@ def eq_master_daily_load(spark: SparkSession, data_dir: str, *, output: str | No
     return load_daily_snapshots(calls, CASH_DUMP, output or new_folder(spark, "eq-master"))
 
 
-def master_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def master_upsert(
+    spark: SparkSession, data_dir: str, *, check_replay: bool = True, output: str | None = None
+) -> DataFrame:
     """Merge the master's snapshots into one current row per instrument.
 
-    The oldest new batch is then delivered once more. It must change nothing, which guards against
-    old terms replacing newer ones.
+    ``check_replay`` then merges the oldest new batch again. That must change nothing, because old terms
+    never replace newer ones.
     """
     master = Tables(spark, data_dir)["instrument_master"]
     current = CurrentMaster(spark, output or new_folder(spark, "current-master"))
     merged_days = current.merge_snapshots(master)
-    oldest = instruments.updated_on(master, min(merged_days)) if merged_days else master.limit(0)
-    if any(current.merge_batch(oldest)):
+    if check_replay and merged_days and any(current.merge_batch(instruments.updated_on(master, min(merged_days)))):
         raise RuntimeError(f"merging an old batch again changed {current.table.path}")
     return current.table.read()
 
