@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
+import json
 import random
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from tests.support import (
     assert_same_rows,
@@ -60,6 +62,7 @@ def test_a_stopped_rebuild_leaves_the_old_table_and_a_rerun_finishes_it(spark, f
     with stopped_before_commit("raw"):
         bar_stores.rebuild_without_duplicates(table)
     assert [bar_stores.rebuild_without_duplicates(table) for _ in range(2)] == [(5, 3), (3, 3)]
+    assert json.loads(min(Path(table.path).glob("_reports/*.json")).read_text()) == {"rows_before": 5, "rows_after": 3}
 
 
 def test_appending_skips_the_keys_that_the_store_holds(spark, folder):

@@ -1,6 +1,5 @@
 """Loading, rebuilding and reading the stores of bars."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -17,8 +16,6 @@ from tickloom.relational.screening import accepted, rejected
 from tickloom.storage.store import StoredTable, run_together
 from tickloom.storage.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 BY_TYPE_AND_MONTH = ("instrument_type", "trade_month")
 
 
@@ -36,7 +33,7 @@ def rebuild_without_duplicates(table: StoredTable) -> RebuildReport:
     """Replace a table by its distinct rows. Readers see the old table until the new one is complete."""
     old = table.read()
     report = RebuildReport(old.count(), table.replace(old.distinct()).count())
-    log.info("rebuilt %s: %s", table.path, report)
+    table.report(**report._asdict())
     return report
 
 
@@ -91,7 +88,7 @@ class OptionBarStore:
             lambda: self.quarantine.replace(rejected(screened)),
         )
         report = AppendReport(added, skipped=offered - added)
-        log.info("appended to %s: %s", self.table.path, report)
+        self.table.report(**report._asdict())
         return report
 
 

@@ -1,6 +1,5 @@
 """Keeping the instrument master: a snapshot per day, and one current row per instrument."""
 
-import logging
 from datetime import date
 from typing import NamedTuple
 
@@ -14,8 +13,6 @@ from tickloom.sources.master_dumps import DumpLayout, daily_snapshots, decode_du
 from tickloom.storage.store import StoredTable, run_together
 from tickloom.storage.workspace import cached, materialize
 
-log = logging.getLogger(__name__)
-
 _TERMS = [name for name in INSTRUMENT_MASTER.names if name not in (*MASTER_KEY, "updated_at")]
 
 
@@ -102,7 +99,7 @@ class CurrentMaster:
         )
         # Spark drops the observation from a plan that turns out to have no rows.
         report = MergeReport(0, 0) if merged.isEmpty() else MergeReport(**counts.get)
-        log.info("merged a batch into %s: %s", self.table.path, report)
+        self.table.report(**report._asdict())
         return report
 
 

@@ -7,6 +7,7 @@ nothing is ever deleted. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from tickloom.storage.files import FileSystem
 
+log = logging.getLogger(__name__)
+
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -127,6 +130,11 @@ class StoredTable:
         """Add ``rows``, replacing stored rows with the same key. The key must decide the partition."""
         return self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
+    def report(self, **counts: int) -> None:
+        """Log what the latest write did, and keep that in ``_reports`` under the number of its commit."""
+        log.info("%s: %s", self.path, counts)
+        self._files.publish_text(f"{self.path}/_reports/{self._current().number:012d}.json", json.dumps(counts))
+
     def unused_loads(self) -> list[str]:
         """Superseded and half-written load folders, for a retention job to remove."""
         used = {folder.partition("/")[0] for folder in self._current().folders}
