@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tickloom.backtest.market import pick_contracts, with_option_prices
-from tickloom.backtest.marks import excursions
-from tickloom.backtest.schedule import RUN_KEY, index_bars, market_slots, schedule_runs, with_volatility
+from tickloom.backtest.marks import with_extremes
+from tickloom.backtest.schedule import index_bars, market_slots, schedule_runs, with_volatility
 from tickloom.backtest.trades import enter_legs, exit_legs, settle
 from tickloom.operators.bars import opening_gaps, usable_bars
 from tickloom.relational.joins import lookup_join
@@ -37,9 +37,8 @@ class Backtester:
     def settled(self, configs: DataFrame) -> DataFrame:
         return settle(self.exited(configs))
 
-    def settled_with_excursions(self, configs: DataFrame) -> DataFrame:
-        exited = self.exited(configs)
-        return settle(exited).join(excursions(exited), list(RUN_KEY), "left")
+    def settled_with_extremes(self, configs: DataFrame) -> DataFrame:
+        return settle(with_extremes(self.exited(configs)))
 
     def with_market_context(self, runs: DataFrame) -> DataFrame:
         """Add the index's opening gap and the move of the volatility index; nulls where unknown."""

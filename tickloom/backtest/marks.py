@@ -1,13 +1,9 @@
-"""The combined mark-to-market result of a run from moment to moment.
-
-A run is expanded to one row per bar and aggregated again inside the same task, so only one row per
-run is shuffled.
-"""
+"""The combined mark-to-market result of a run from moment to moment."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.backtest.rules import as_amount, sum_over_legs
+from tickloom.backtest.rules import as_amount, let, sum_over_legs
 from tickloom.backtest.schedule import RUN_KEY
 from tickloom.relational.screening import accepted
 
@@ -22,12 +18,16 @@ _STRETCHES = f"""
         'puts', {sum_over_legs("if(leaving.bar > since AND NOT leg.is_call, leg.signed_units, 0)")}
     ))"""
 
+_MARK = """
+    stretch.fixed + stretch.calls * coalesce(call_close[bar], 0) + stretch.puts * coalesce(put_close[bar], 0)"""
+
 
 def run_marks(exited: DataFrame, *carried: str) -> DataFrame:
     """One row per traded run and moment: its ``bar`` offset, its ``time`` and the ``mark`` in hundredths.
 
     A run's moments are its entry and every bar of one of its legs through that leg's exit. An open
-    leg is worth its latest close; a closed leg stays frozen at its exit price.
+    leg is worth its latest close; a closed leg stays frozen at its exit price. A run's rows stay in one
+    task, so aggregating them shuffles only one row per run.
     """
 
     def last_exit(of_side: str) -> str:
@@ -46,13 +46,13 @@ def run_marks(exited: DataFrame, *carried: str) -> DataFrame:
         f"{_STRETCHES} AS stretches",
     )
     return (
-        held.selectExpr("*", "inline_outer(stretches)")
-        .selectExpr("*", "explode(sequence(since, through)) AS bar")
+        held.selectExpr("*", "explode_outer(stretches) AS stretch")
+        .selectExpr("*", "explode(sequence(stretch.since, stretch.through)) AS bar")
         .where("bar <= last_call_exit AND call_latest[bar] = bar OR bar <= last_put_exit AND put_latest[bar] = bar")
         .selectExpr(
             "*",
             "times[bar] AS time",
-            "fixed + if(calls = 0, 0, calls * call_close[bar]) + if(puts = 0, 0, puts * put_close[bar]) AS mark",
+            f"{_MARK} AS mark",
         )
     )
 
@@ -68,6 +68,24 @@ def excursions(exited: DataFrame) -> DataFrame:
     )
 
 
+def with_extremes(exited: DataFrame) -> DataFrame:
+    """Add ``max_profit`` and ``max_loss`` as in :func:`excursions`, but to the run's own row.
+
+    That is slower per bar, and saves a second pass over the market when the legs are wanted too.
+    """
+    of_stretch = f"transform(sequence(stretch.since, stretch.through), bar -> {_MARK})"
+    marks = let(
+        f"flatten(transform({_STRETCHES}, stretch -> {of_stretch}))",
+        call_close="call_bars.close",
+        put_close="put_bars.close",
+    )
+    return exited.selectExpr("*", f"if(reason IS NULL, {marks}, NULL) AS marks").selectExpr(
+        "* EXCEPT (marks)",
+        f"{as_amount('array_max(marks)')} AS max_profit",
+        f"{as_amount('array_min(marks)')} AS max_loss",
+    )
+
+
 def money_exits(exited: DataFrame) -> DataFrame:
     """When each run's mark first reaches its money ``stop_loss`` or ``target``, and the mark then."""
     marks = run_marks(exited, "first_bar", "bigint(stop_loss * 100) AS stop", "bigint(target * 100) AS target")

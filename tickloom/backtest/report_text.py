@@ -100,7 +100,7 @@ _WEEK_BLOCKS = rf"""
 
 
 def days_to_print(runs: DataFrame) -> DataFrame:
-    """One row per configuration and traded day, from settled runs with their excursions.
+    """One row per configuration and traded day, from settled runs with their extremes.
 
     With several start times, the day's extremes are the sums of its runs' extremes, which enclose
     the combined mark at every moment. Market context comes from the earliest run, which spans the rest.

@@ -34,7 +34,7 @@ def first_exit(stop: str, target: str, after: str, through: str) -> str:
     def first_bar(price: str, reaches: str) -> str:
         """Leap over whole stretches that stay short of the level, then step through the last one."""
         leaps = f"array_repeat({LOOKAHEAD}, int(({through} - {after}) div {LOOKAHEAD}))"
-        return _let(
+        return let(
             f"""aggregate(
                 array_repeat(1, {LOOKAHEAD - 1}),
                 aggregate({leaps}, {after} + 1, (bar, leap) -> if(get(ahead, bar) {reaches}, bar, bar + leap)),
@@ -51,10 +51,10 @@ def first_exit(stop: str, target: str, after: str, through: str) -> str:
 
     timed = exit_at(through, "time", f"{BARS}.close[{through}]")
     earliest = f"least({exit_on('stop', 'leg.sign < 0')}, {exit_on('target', 'leg.sign > 0')}, {timed})"
-    return _let(earliest, stop=stop, target=target)
+    return let(earliest, stop=stop, target=target)
 
 
-def _let(body: str, **two_values: str) -> str:
+def let(body: str, **two_values: str) -> str:
     """``body`` with two named values, which are then worked out once instead of for every bar."""
     arrays = ", ".join(f"array({value})" for value in two_values.values())
     return f"zip_with({arrays}, ({', '.join(two_values)}) -> {body})[0]"

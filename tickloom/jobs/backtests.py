@@ -25,7 +25,7 @@ def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) ->
     In all of them, the rows of these configurations are replaced and those of others stay.
     """
     spark = configs.sparkSession
-    runs = materialize(backtester.settled_with_excursions(configs), "settled-runs")
+    runs = materialize(backtester.settled_with_extremes(configs), "settled-runs")
     sheet = backtester.with_market_context(accepted(runs)).select(
         *RUN_KEY,
         "expiry",
@@ -64,7 +64,7 @@ def export_reports(backtester: Backtester, configs: DataFrame, folder: str) -> D
 
     Every export gets its own folder below ``files``, with one subfolder per report.
     """
-    days = days_to_print(backtester.settled_with_excursions(configs))
+    days = days_to_print(backtester.settled_with_extremes(configs))
     days = materialize(backtester.with_market_context(days), "report-days")
     reports = StoredTable(configs.sparkSession, f"{folder}/reports").replace(render_reports(configs, days))
     write_report_files(reports, f"{folder}/files/export={uuid4()}")
