@@ -23,21 +23,26 @@ class Backtester:
     master: DataFrame
 
     def slots(self, configs: DataFrame) -> DataFrame:
+        """The time slots that the configurations trade, with the index level in each."""
         return market_slots(configs, index_bars(self.equity_bars, self.watchlist))
 
     def entered(self, configs: DataFrame) -> DataFrame:
+        """Runs with their day of prices and their entered legs."""
         # Few of all option bars are ever at the money. Once stored, the picks can narrow the bar
         # table during its scan, before anything of it is shuffled.
         picks = materialize(pick_contracts(self.slots(configs), self.master), "picked-contracts")
         return enter_legs(with_option_prices(schedule_runs(configs, picks), picks, self.fo_bars))
 
     def exited(self, configs: DataFrame) -> DataFrame:
+        """Entered runs with the exit of each leg."""
         return exit_legs(self.entered(configs))
 
     def settled(self, configs: DataFrame) -> DataFrame:
+        """Runs with their legs and totals in times and money, and without the price arrays."""
         return settle(self.exited(configs))
 
     def settled_with_extremes(self, configs: DataFrame) -> DataFrame:
+        """Settled runs with their ``max_profit`` and ``max_loss``."""
         return settle(with_extremes(self.exited(configs)))
 
     def with_market_context(self, runs: DataFrame) -> DataFrame:

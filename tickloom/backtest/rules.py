@@ -16,6 +16,7 @@ def stop_level(entry: str = "leg.entry") -> str:
 
 
 def target_level(entry: str = "leg.entry") -> str:
+    """The leg's percent in its favour from ``entry``; null without a target."""
     return f"try_cast(round({entry} * leg.target_factor) AS long)"
 
 
@@ -66,6 +67,7 @@ def time_of(bar: str) -> str:
 
 
 def profit(entry: str, exit_price: str) -> str:
+    """The leg's result in hundredths."""
     return f"({exit_price} - {entry}) * leg.signed_units"
 
 

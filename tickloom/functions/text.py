@@ -15,6 +15,7 @@ def strip(text: Column) -> Column:
 
 
 def non_empty(text: Column) -> Column:
+    """``text``, or null if it is empty."""
     return F.nullif(text, F.lit(""))
 
 

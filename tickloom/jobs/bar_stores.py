@@ -17,6 +17,7 @@ from tickloom.storage.store import StoredTable, run_together
 from tickloom.storage.workspace import materialize
 
 BY_TYPE_AND_MONTH = ("instrument_type", "trade_month")
+BUCKETS = 8
 
 
 class RebuildReport(NamedTuple):
@@ -61,7 +62,7 @@ class OptionBarStore:
     """Enriched option bars, unique on name and time. A stored bar is never changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/option_bars", ["trade_month"], ["name", "datetime"])
+        self.table = StoredTable(spark, f"{folder}/option_bars", ["trade_month"], ["name", "datetime"], BUCKETS)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def read(self) -> DataFrame:
@@ -96,7 +97,7 @@ class BarStore:
     """Option, future and equity bars in one layout, divided by instrument type and month."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/bars", BY_TYPE_AND_MONTH, ["instrument_name", "datetime"])
+        self.table = StoredTable(spark, f"{folder}/bars", BY_TYPE_AND_MONTH, ["instrument_name", "datetime"], BUCKETS)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def load(self, fo_bars: DataFrame, equity_bars: DataFrame, master: DataFrame, months: Sequence[str] = ()) -> None:
@@ -134,7 +135,8 @@ def collect_universe_bars(
 
     Bars that are collected again replace their earlier versions; all other stored bars stay.
     """
-    table = StoredTable(ticks.sparkSession, f"{folder}/minute_bars", BY_TYPE_AND_MONTH, [*INSTRUMENT, "datetime"])
+    key = [*INSTRUMENT, "datetime"]
+    table = StoredTable(ticks.sparkSession, f"{folder}/minute_bars", BY_TYPE_AND_MONTH, key, BUCKETS)
     names = materialize(feed_names(universe), "universe")
     wanted = lookup_join(in_period(ticks, "ts", start, end), names, INSTRUMENT, "left_semi")
     collected = lookup_join(tick_bars(wanted), names, INSTRUMENT).select(
@@ -145,5 +147,5 @@ def collect_universe_bars(
         "tick_count",
         month_of("bar_start").alias("trade_month"),
     )
-    table.upsert(collected, [*INSTRUMENT, "datetime"])
+    table.upsert(collected, key)
     return table.read().drop("trade_month")

@@ -40,6 +40,7 @@ def screen_keys(bars: DataFrame) -> DataFrame:
 
 
 def has_prices() -> Column:
+    """Whether a bar has all four prices."""
     return F.expr(" AND ".join(f"{price} IS NOT NULL" for price in PRICES))
 
 

@@ -90,7 +90,7 @@ def atm_strike(spark: SparkSession, data_dir: str) -> DataFrame:
 def atm_contract_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick strike, nearest expiry and the ids of call and put for each saved index quote."""
     tables = Tables(spark, data_dir)
-    quotes = accepted(decode_quotes(tables["api_calls"])).where(F.col("message_code") == INDEX_QUOTE)
+    quotes = accepted(decode_quotes(tables.for_parsing("api_calls"))).where(F.col("message_code") == INDEX_QUOTE)
     return contracts.atm_contracts(quotes, tables["watchlist"], tables["instrument_master"])
 
 

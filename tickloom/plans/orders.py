@@ -24,7 +24,7 @@ def order_tickets(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 def order_fills(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Confirm each placed order against the polled order books, setting failed calls aside."""
-    calls = Tables(spark, data_dir)["api_calls"]
+    calls = Tables(spark, data_dir).for_parsing("api_calls")
     failed = failed_responses(calls, "place_order", "order_book")
     replace_tables(output or new_folder(spark, "fills"), quarantine=failed)
     return orders.confirm_fills(calls)

@@ -22,7 +22,7 @@ FIRST_SCORED_DAY = date(2021, 1, 1)
 def _reports(spark: SparkSession, data_dir: str, report_folder: str | None) -> DataFrame:
     if report_folder:
         return reports.read_report_folder(spark, report_folder)
-    return Tables(spark, data_dir)["backtest_reports"]
+    return Tables(spark, data_dir).for_parsing("backtest_reports")
 
 
 def report_days_ingest(

@@ -12,7 +12,7 @@ from tickloom.storage.workspace import cached, new_folder
 
 def response_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Sort the responses into a table of results and a table of classified errors with their bodies."""
-    with cached(responses.classify_responses(Tables(spark, data_dir)["api_calls"])) as calls:
+    with cached(responses.classify_responses(Tables(spark, data_dir).for_parsing("api_calls"))) as calls:
         stored = replace_tables(
             output or new_folder(spark, "responses"),
             results=calls.where("outcome = 'ok'").drop("body"),
@@ -28,7 +28,7 @@ def account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Decode the doubly encoded quote responses into one price row per quote."""
-    with cached(decode_quotes(Tables(spark, data_dir)["api_calls"])) as quotes:
+    with cached(decode_quotes(Tables(spark, data_dir).for_parsing("api_calls"))) as quotes:
         return replace_tables(
             output or new_folder(spark, "quotes"),
             quotes=accepted(quotes),

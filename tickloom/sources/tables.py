@@ -4,7 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.relational.joins import spread
 from tickloom.schemas import TABLES
+from tickloom.storage.files import FileSystem
+
+# A usual size for a Parquet row group, the smallest unit that a task can read.
+_ROW_GROUP_BYTES = 32 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -19,3 +24,12 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+
+    def for_parsing(self, name: str) -> DataFrame:
+        """A table of texts that are costly to parse, dealt out by its id if a scan would leave cores idle."""
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        is_narrow = (
+            len(rows.inputFiles()) < cores
+            and FileSystem(self.spark, self.path(name)).size(self.path(name)) < cores * _ROW_GROUP_BYTES
+        )
+        return spread(rows, rows.columns[0]) if is_narrow else rows

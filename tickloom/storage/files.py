@@ -15,6 +15,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         return [status.getPath().toString() for status in self._matches(pattern)]
 

@@ -52,9 +52,10 @@ def _partition_of(folder: str) -> str:
 class StoredTable:
     """A Parquet or CSV table under ``path``.
 
-    ``partition_by`` names non-null columns with few values, such as codes, dates and months;
-    ``sort_by`` orders the rows inside each file. Readers need only the path. In CSV, an empty
-    text reads back as null.
+    ``partition_by`` names non-null columns with few values, such as codes, dates and months.
+    ``sort_by`` orders the rows inside each file. A large partition is written by several tasks if it
+    has several ``buckets``, which share out the values of the first sort column. Readers need only
+    the path. In CSV, an empty text reads back as null.
 
     Every write can carry ``notes``, small values that are committed together with the rows. Jobs
     use them to remember how far they got.
@@ -66,12 +67,14 @@ class StoredTable:
         path: str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        buckets: int = 1,
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.buckets = buckets
         self.file_format = file_format
         self._files = FileSystem(spark, self.path)
 
@@ -79,6 +82,7 @@ class StoredTable:
         return self._current().number > 0
 
     def notes(self) -> dict:
+        """The latest value of every note committed so far."""
         return self._current().notes
 
     def partition_values(self, column: str) -> list[str]:
@@ -98,6 +102,7 @@ class StoredTable:
         return self._publish(self._current(), rows.schema, [], self._write(rows), notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
+        """Add ``rows``, which must have the layout of the table."""
         commit = self._current_like(rows)
         return self._publish(commit, rows.schema, commit.folders, self._write(rows), notes)
 
@@ -174,7 +179,8 @@ class StoredTable:
         load = f"load={uuid4()}"
         if self.partition_by:
             # Gathers each partition into few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
+            bucket = F.pmod(F.xxhash64(self.sort_by[0]), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
+            rows = rows.withColumn("_bucket", bucket).hint("rebalance", *self.partition_by, "_bucket").drop("_bucket")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])

@@ -38,12 +38,15 @@ class MinuteBars:
         self.pending = StoredTable(spark, f"{folder}/pending")
 
     def start(self, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of ticks; see :func:`start_batches` for ``every``."""
         return start_batches(priced(ticks), self.add_batch, self.folder, every)
 
     def read(self) -> DataFrame:
+        """The bars finished so far."""
         return self.table.read().drop("trade_date")
 
     def add_batch(self, ticks: DataFrame, batch_id: int) -> None:
+        """Advance the clock by one batch and write the minutes that it finishes. Safe to repeat."""
         if holds_batch(self.pending, batch_id):
             return
         previous_clock = self._clock()
@@ -120,12 +123,14 @@ class BarIngest:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of bars; see :func:`start_batches` for ``every``."""
         return start_batches(bars, self.add_batch, self.folder, every)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("trade_date")
 
     def add_batch(self, bars: DataFrame, batch_id: int) -> None:
+        """Merge one batch into the store and quarantine its rows without a valid key. Safe to repeat."""
         screened = screen_keys(bars)
 
         def settled(versions: DataFrame) -> DataFrame:

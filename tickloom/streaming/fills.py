@@ -28,10 +28,12 @@ class FillMonitor:
         self.table = StoredTable(spark, f"{folder}/orders", ["id_block"])
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of order events; see :func:`start_batches` for ``every``."""
         watched = events.select("id", "order_id", "order_date", "status", "trade_price")
         return start_batches(watched, self.add_batch, self.folder, every)
 
     def add_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Bring the results of the orders in one batch up to date. Safe to repeat."""
         sightings = clean_events(events).select(
             "order_id",
             F.col("order_date").alias("placed_at"),

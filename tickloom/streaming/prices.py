@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.ticks import INSTRUMENT, latest_prices
-from tickloom.relational.joins import lookup_join
+from tickloom.relational.joins import lookup_join, spread
 from tickloom.relational.screening import accepted, rejected
 from tickloom.sources.quotes import TRADE_QUOTE, decode_quotes
+from tickloom.sources.responses import calls_to
 from tickloom.storage.store import StoredTable, run_together
 from tickloom.storage.workspace import cached, materialize
 from tickloom.streaming.runner import append_once, start_batches
@@ -26,7 +27,8 @@ class QuoteFeed:
         instruments = materialize(subscribed, "subscriptions")
 
         def add_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) as quotes:
+            # A live batch is often a single file, which one task would have to parse alone.
+            with cached(decode_quotes(spread(batch, "call_id"))) as quotes:
                 traded = accepted(quotes).where(F.col("message_code") == TRADE_QUOTE)
                 wanted = lookup_join(traded, instruments, INSTRUMENT, "left_semi")
                 prices = wanted.select("call_id", "quote_no", "ts", "segment", "instrument_id", "price")
@@ -36,7 +38,7 @@ class QuoteFeed:
                     lambda: append_once(self.quarantine, rejected(quotes, "call_id", "quote_no"), batch_id),
                 )
 
-        return start_batches(decode_quotes(calls), add_batch, self.folder, every)
+        return start_batches(calls_to(calls, "quotes"), add_batch, self.folder, every)
 
 
 class LastPrices:
@@ -47,6 +49,7 @@ class LastPrices:
         self.table = StoredTable(spark, f"{folder}/last_prices")
 
     def start(self, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of ticks; see :func:`start_batches` for ``every``."""
         return start_batches(latest_prices(ticks), self._publish, self.folder, every, output_mode="complete")
 
     def _publish(self, prices: DataFrame, batch_id: int) -> None:

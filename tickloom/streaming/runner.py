@@ -41,6 +41,7 @@ def start_batches(
 
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether the batch was committed to the table before the stream stopped."""
     return table.notes().get("batch_id", -1) >= batch_id
 
 
