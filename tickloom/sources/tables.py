@@ -26,10 +26,13 @@ class Tables:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def for_parsing(self, name: str) -> DataFrame:
-        """A table of texts that are costly to parse, dealt out by its id if a scan would leave cores idle."""
-        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        is_narrow = (
-            len(rows.inputFiles()) < cores
-            and FileSystem(self.spark, self.path(name)).size(self.path(name)) < cores * _ROW_GROUP_BYTES
-        )
-        return spread(rows, rows.columns[0]) if is_narrow else rows
+        """A table of texts that are costly to parse."""
+        return for_all_cores(self[name], self.path(name))
+
+
+def for_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` stored at ``path``, dealt out by their first column if a scan would leave cores idle."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_narrow = len(rows.inputFiles()) < cores and FileSystem(spark, path).size(path) < cores * _ROW_GROUP_BYTES
+    return spread(rows, rows.columns[0]) if is_narrow else rows
