@@ -165,10 +165,11 @@ class _WordSplitter:
 
 
 def _for_latin(pattern: str) -> str:
-    """``pattern`` with each Unicode category spelled out as its Latin members, for :mod:`re`."""
+    """``pattern`` for :mod:`re`, with each Unicode category spelled out as far as lower-cased Latin needs it."""
+    characters = "".join(map(chr, range(_LAST_LATIN + 1))).lower()
 
     def members(category: re.Match) -> str:
-        return "".join(each for each in map(chr, range(_LAST_LATIN + 1)) if unicodedata.category(each)[0] == category[1])
+        return "".join(each for each in characters if unicodedata.category(each).startswith(category[1]))
 
     return re.sub(r"\\p\{(\w)\}", members, pattern)
 
