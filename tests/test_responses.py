@@ -2,12 +2,15 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import call, frame, rows_of, stopped_before_commit, write_tables
 from tickloom.jobs.masters import load_daily_snapshots
 from tickloom.plans.responses import response_ingest
 from tickloom.sources.master_dumps import CASH_DUMP, DERIVATIVES_DUMP
 from tickloom.sources.quotes import decode_quotes, subscribed_instruments
-from tickloom.sources.responses import account_snapshots
+from tickloom.sources.responses import account_snapshots, classify_responses
 from tickloom.storage.store import StoredTable
 
 
@@ -27,6 +30,9 @@ def test_responses_are_classified_and_errors_keep_their_body(spark, tmp_path, fo
         ({"body": '{"type": "success"} tail'}, "bad_json"),
         ({"body": '{"a": 1}, {"b": 2}'}, "bad_json"),
         ({"body": '{"a": 1}] tail'}, "bad_json"),
+        ({"body": '{"type": "success"},"end of document"] junk'}, "bad_json"),
+        ({"body": '{"type": "success"},{"end":"0"}] junk'}, "bad_json"),
+        ({"body": '{"result": NaN}'}, "bad_json"),
         ({"body": "{'type': 'success'}"}, "bad_json"),
         ({"body": '[{"type": "success"}]'}, "bad_json"),
         ({"status_code": 400, "body": error("Invalid Token")}, "bad_token"),
@@ -42,6 +48,12 @@ def test_responses_are_classified_and_errors_keep_their_body(spark, tmp_path, fo
     assert rows_of(errors, "call_id", "body") == [(logged["call_id"], logged["body"]) for logged in calls[:-1]]
 
 
+def test_the_last_of_repeated_keys_counts_in_any_session(spark):
+    body = '{"type": "error", "type": "success", "result": {"a": 1, "a": 2}}'
+    calls = frame(spark.newSession(), "api_calls", [call(1, "balance", body=body)])
+    assert rows_of(classify_responses(calls), "outcome", "result") == [("ok", '{"a":2}')]
+
+
 def test_a_gap_in_the_latest_balance_is_not_filled_from_an_older_one(spark):
     calls = [
         call(2, "balance", {"CashAvailable": "5.00", "MarginUsed": "7.00"}, "2021-07-15 09:00:00", account_id=1),
@@ -109,6 +121,26 @@ def test_dump_lines_are_typed_and_broken_ones_quarantined(spark, folder):
     ]
 
 
+def with_page(calls, line: str, lines: int):
+    """Each call with a body of so many lines, whose instrument ids take the place of '#'."""
+    page = F.transform(F.sequence(F.lit(1), F.col("call_id") * lines), lambda n: F.replace(F.lit(line), F.lit("#"), n))
+    return calls.withColumn("body", F.to_json(F.struct(F.array_join(page, "\n").alias("result"))))
+
+
+@pytest.mark.parametrize("layout", [CASH_DUMP, DERIVATIVES_DUMP], ids=["cash", "derivatives"])
+def test_a_dump_of_25_megabytes_loads_every_line(spark, folder, layout):
+    line = cash_line("#", "N" * 30)
+    calls = with_page(frame(spark, "api_calls", [call(1, "master", segment=layout.segment)]).repartition(1), line, 180_000)
+    assert len(line) * 180_000 > 25e6
+    assert load_daily_snapshots(calls, layout, folder).count() == 180_000
+    assert StoredTable(spark, f"{folder}/quarantine").read().isEmpty()
+
+
+def test_a_text_result_may_be_longer_than_a_variant_can_hold(spark):
+    calls = with_page(frame(spark, "api_calls", [call(1, "master")]).repartition(1), "x" * 999_999, 135)
+    assert rows_of(classify_responses(calls), "outcome", "length(result)") == [("ok", 135 * 1_000_001)]
+
+
 def test_a_stored_day_is_reused_and_a_half_written_day_is_not(spark, folder):
     def load(*calls):
         snapshots = load_daily_snapshots(frame(spark, "api_calls", calls), CASH_DUMP, folder)

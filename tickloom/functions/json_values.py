@@ -1,25 +1,41 @@
 """Typed access to JSON. A text is parsed once into a variant, and members are read from that."""
 
-from pyspark.sql import Column
+from uuid import uuid4
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import bind
 from tickloom.functions.text import strip
 
-_END_MARK = "end of document"
+# Drawn anew by every process, so that no input can contain it.
+_END_MARK = f'{{"end":"{uuid4().hex}"}}'
+
+# Plain JSON only, and without the parser's limit of 20 million characters on a string.
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count. For variants, Spark offers this only per session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-def json_object(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one complete JSON object, else null.
+
+def json_object(text: Column, kind: str = "variant") -> Column:
+    """``text`` as a variant, or as a map of that ``kind``, if it is exactly one complete JSON object; else null.
 
     Spark's parser ignores whatever follows the first value. Parsing the text as the first element
     of an array that ends in a known mark turns such a tail into a failure.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    document = bind(wrapped, lambda pair: F.when(json_text(pair, "$[1]") == _END_MARK, member(pair, "$[0]")))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")), f"array<{kind}>", _PARSER_OPTIONS)
+    document = bind(pair, lambda both: F.when(F.to_json(F.get(both, 1)) == _END_MARK, both[0]))
     return F.when(strip(text).startswith("{"), document)
 
 
+def json_string(text: Column) -> Column:
+    """A non-null ``text`` as JSON, with quotes and escapes."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def member(value: Column, path: str, kind: str = "variant") -> Column:
     """The member at ``path`` as ``kind``; null if it is absent or does not convert."""
     return F.try_variant_get(value, path, kind)

@@ -35,15 +35,14 @@ def decode_dump_lines(calls: DataFrame, layout: DumpLayout) -> DataFrame:
     Empty, missing and unreadable fields are null. A line with too many fields or without an
     instrument id has a ``reason`` and its text as ``payload``.
     """
-    is_text = F.schema_of_variant("result").eqNullSafe("STRING")
     # A day's large pages are fetched in one burst, so they lie together in the log.
     dumps = spread(calls_to(calls, "master").where(F.col("segment") == layout.segment), "call_id")
     pages = (
         open_envelopes(dumps)
-        .withColumn("failure", F.coalesce("failure", first_reason(result_not_text=~is_text)))
+        .withColumn("failure", F.coalesce("failure", first_reason(result_not_text=F.isnull("result_text"))))
         .withColumn("body", F.when(F.isnotnull("failure"), F.col("body")))
     )
-    texts = F.when(F.isnull("failure"), F.split(F.col("result").cast("string"), "\n"))
+    texts = F.when(F.isnull("failure"), F.split("result_text", "\n"))
     lines = (
         pages.select("call_id", "called_at", "failure", "body", F.posexplode_outer(texts).alias("offset", "line"))
         .where(F.isnotnull("failure") | (strip(F.col("line")) != ""))

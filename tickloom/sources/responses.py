@@ -1,10 +1,10 @@
 """The log of calls to the broker. A response body is the JSON envelope {type, description, result}."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import evaluated_once
-from tickloom.functions.json_values import json_amount, json_object, json_text, member
+from tickloom.functions.json_values import accept_repeated_keys, json_amount, json_object, json_string, json_text, member
 from tickloom.functions.money import AMOUNT
 from tickloom.relational.screening import first_reason
 
@@ -15,28 +15,40 @@ def calls_to(calls: DataFrame, *routes: str) -> DataFrame:
 
 
 def open_envelopes(calls: DataFrame) -> DataFrame:
-    """Parse each body once and add ``failure``, ``description`` and ``result`` (a variant).
+    """Parse each body and add ``failure``, ``description``, ``result`` (a variant) and ``result_text``.
 
     ``failure`` is null for a good response: JSON content holding one object whose type is not
-    'error'. Otherwise it names what went wrong.
+    'error'. Otherwise it names what went wrong. ``result_text`` is a result that is a text, of any
+    length. Other results must fit a variant's 128 MB, or they fail as 'result_too_large'.
     """
+    accept_repeated_keys(calls.sparkSession)
     is_json = F.col("content_type").contains("json").eqNullSafe(True)
-    envelope = F.col("envelope")
-    description = json_text(envelope, "$.description")
-    is_error = json_text(envelope, "$.type") == "error"
+    body, envelope, oversized = F.col("body"), F.col("envelope"), F.col("oversized")
+
+    def text_of(name: str) -> Column:
+        return F.coalesce(json_text(envelope, f"$.{name}"), oversized[name])
+
+    is_unreadable = envelope.isNull() & oversized.isNull()
+    is_error = text_of("type") == "error"
     refused = is_error & (F.col("status_code") == 400)
     failure = first_reason(
-        no_response=F.isnull("status_code") & envelope.isNull(),
+        no_response=F.isnull("status_code") & is_unreadable,
         wrong_content_type=~is_json,
-        bad_json=envelope.isNull(),
-        bad_token=refused & (description == "Invalid Token"),
-        bad_request=refused & (description == "Bad Request"),
+        bad_json=is_unreadable,
+        bad_token=refused & (text_of("description") == "Invalid Token"),
+        bad_request=refused & (text_of("description") == "Bad Request"),
         other_error=is_error,
+        result_too_large=oversized["result"].substr(1, 1).isin("[", "{"),
     )
+    result = member(envelope, "$.result")
+    result_text = F.when(envelope.isNull() | (F.schema_of_variant(result) == "STRING"), text_of("result"))
+    as_texts = F.when(is_json & envelope.isNull(), json_object(body, "map<string, string>"))
+    parts = {"failure": failure, "description": text_of("description"), "result": result, "result_text": result_text}
     return (
-        calls.withColumn("envelope", evaluated_once(F.when(is_json, json_object(F.col("body")))))
-        .withColumns({"failure": failure, "description": description, "result": member(envelope, "$.result")})
-        .drop("envelope")
+        calls.withColumn("envelope", evaluated_once(F.when(is_json, json_object(body))))
+        .withColumn("oversized", evaluated_once(as_texts))
+        .withColumns(parts)
+        .drop("envelope", "oversized")
     )
 
 
@@ -55,19 +67,20 @@ def classify_responses(calls: DataFrame) -> DataFrame:
     """One row per call with its ``outcome``: 'ok' with the result as JSON, or an error with the body."""
     outcome = F.when(F.isnull("status_code"), "no_response").otherwise(F.coalesce("failure", F.lit("ok")))
     is_ok = F.col("outcome") == "ok"
-    result = F.col("result")
-    has_result = is_ok & result.isNotNull() & ~F.is_variant_null(result)
+    result, text = F.col("result"), F.col("result_text")
+    as_json = F.when(~F.is_variant_null(result), F.coalesce(F.to_json(result), F.when(text.isNotNull(), json_string(text))))
     return (
         open_envelopes(calls)
         .withColumn("outcome", outcome)
+        .withColumn("json", F.when(is_ok, as_json))
         .select(
             "call_id",
             "route",
             "outcome",
             F.when(F.col("outcome") != "no_response", F.col("description")).alias("description"),
             F.when(F.col("outcome") == "bad_request", json_text(result, "$.errors")).alias("errors"),
-            has_result.alias("has_result"),
-            F.when(has_result, F.to_json(result)).alias("result"),
+            F.isnotnull("json").alias("has_result"),
+            F.col("json").alias("result"),
             F.when(~is_ok, F.col("body")).alias("body"),
         )
     )
