@@ -61,9 +61,9 @@ def test_running_values_do_not_depend_on_the_slices(spark, slice_seconds):
     assert rows_of(with_preceding(rows, ["key"], "ts", ["id"], slice_seconds, **running)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["many_requests", "few_requests"])
-def test_asof_join_equals_comparing_every_request_with_every_fact(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("sieve_words", [1, 2**20], ids=["crowded_sieve", "roomy_sieve"])
+def test_asof_join_equals_comparing_every_request_with_every_fact(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
     facts = events(spark, 400, seed=3)
     requests = events(spark, 150, seed=4).selectExpr(
         "id", "nullif(key, 3) + id % 2 AS key", "if(id % 13 = 0, NULL, ts) AS ts"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_SECONDS, bucket_start, month_of, seconds, wall_clock
-from tickloom.relational.joins import can_broadcast, lookup_join
+from tickloom.relational.joins import lookup_join, possible_matches, with_possible_match
 from tickloom.relational.ordering import greatest_per_key
 from tickloom.relational.timeline import Running, join_asof
 from tickloom.storage.workspace import materialize
@@ -16,6 +16,9 @@ from tickloom.storage.workspace import materialize
 INSTRUMENT = ("instrument_id", "segment")
 MINUTE = 60
 
+_BLOCK_KEY = (*INSTRUMENT, "whole", "by_day", "block")
+_SHORT_SPAN_SECONDS = 3600
+
 # 2^14 registers give a standard error of 0.8% for at most 16 KB per sketch.
 _SKETCH_BITS = 14
 
@@ -44,20 +47,27 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     is assembled from whole minutes, and needs single instants only at its two ragged ends, or
     throughout if its bar length is not a whole number of minutes.
     """
-    spans = materialize(_request_spans(requests, ticks), "request-spans")
-    if can_broadcast(spans):
-        ticks = _within_spans(ticks, spans)
-    ragged_minutes = spans.where("NOT whole").selectExpr(*INSTRUMENT, "block AS minute", "true AS is_ragged").distinct()
+    spans = materialize(request_spans(requests, ticks), "request-spans")
+
+    def asked(condition: str, *block: str) -> DataFrame:
+        return spans.where(condition).selectExpr(*INSTRUMENT, *block)
+
     pieces = (
-        trades(ticks)
+        priced(ticks)
+        .selectExpr("*", f"{_midnight('ts')} AS day")
+        .transform(possible_matches, asked("true", f"{_midnight('block')} AS day"), [*INSTRUMENT, "day"])
+        .transform(trades)
+        .selectExpr("*", f"{_midnight('ts')} AS day")
         .withColumn("minute", bucket_start(F.col("ts"), MINUTE))
-        .transform(lookup_join, ragged_minutes, [*INSTRUMENT, "minute"], "left")
-        .selectExpr("*", "explode(if(is_ragged, array(true, false), array(true))) AS whole")
-        .transform(partial_bars, F.expr("if(whole, minute, ts) AS start"), *INSTRUMENT, "whole", "minute")
-        .selectExpr("*", "if(whole, cast(date(minute) AS timestamp_ntz), minute) AS block")
+        .transform(with_possible_match, asked("NOT by_day", "block AS minute"), [*INSTRUMENT, "minute"], "fine_minute")
+        .transform(with_possible_match, asked("by_day AND NOT whole", "block AS day"), [*INSTRUMENT, "day"], "fine_day")
+        .selectExpr("*", "stack(3, true, true, true, fine_day, false, true, fine_minute, false, false) AS (used, whole, by_day)")
+        .where("used")
+        .selectExpr("*", "if(whole, minute, ts) AS start", "if(by_day, day, minute) AS block")
+        .transform(partial_bars, "start", *_BLOCK_KEY)
     )
     return (
-        lookup_join(pieces, spans, [*INSTRUMENT, "whole", "block"])
+        lookup_join(pieces, spans, _BLOCK_KEY)
         .where("start >= span_start AND start < span_end")
         .groupBy("call_id", bucket_start(F.col("start"), F.col("seconds")).alias("bar_start"))
         .agg(
@@ -71,20 +81,12 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def _within_spans(ticks: DataFrame, spans: DataFrame) -> DataFrame:
-    """The ticks in the part of their instrument's day that is asked for, found without a shuffle."""
-    wanted = spans.groupBy(*INSTRUMENT, F.to_date("block").alias("day")).agg(
-        F.min("span_start").alias("wanted_from"), F.max("span_end").alias("wanted_until")
-    )
-    matched = ticks.withColumn("day", F.to_date("ts")).join(F.broadcast(wanted), [*INSTRUMENT, "day"])
-    return matched.where("ts >= wanted_from AND ts < wanted_until")
+def request_spans(requests: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Cut each request into spans of ``whole`` minutes or of instants, one row per ``block`` to join on.
 
-
-def _request_spans(requests: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Cut each request into spans of whole minutes or of instants, one row per ``block`` to join on.
-
-    A block is a day for whole minutes and a minute for instants. Ranges are first narrowed to the
-    time that the feed covers, so that an open-ended request does not expand without need.
+    A block is a day, so a long request never expands over its idle minutes. Only a short span of instants
+    has minutes as blocks, which spares it the rest of the day. Ranges are first narrowed to the time that
+    the feed covers, so that an open-ended request does not expand without need.
     """
     feed = ticks.agg(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last"))).scalar()
     start, end = F.col("start_time"), F.col("end_time")
@@ -106,15 +108,19 @@ def _request_spans(requests: DataFrame, ticks: DataFrame) -> DataFrame:
         """stack(3, false, start_time, body_start, true, body_start, body_end, false, body_end, end_time)
            AS (whole, span_start, span_end)""",
     ).where("span_start < span_end")
-    whole, span_start = F.col("whole"), F.col("span_start")
-    midnight = F.to_date(span_start).cast("timestamp_ntz")
-    first_block = F.when(whole, midnight).otherwise(bucket_start(span_start, minute))
-    block_length = F.when(whole, DAY_SECONDS).otherwise(MINUTE)
+    by_day, span_start = F.col("by_day"), F.col("span_start")
+    spans = spans.withColumn("by_day", F.col("whole") | (F.col("span_end") > span_start + seconds(_SHORT_SPAN_SECONDS)))
+    first_block = F.when(by_day, F.expr(_midnight("span_start"))).otherwise(bucket_start(span_start, minute))
+    block_length = F.when(by_day, DAY_SECONDS).otherwise(MINUTE)
     # Counting in seconds, because a sequence of timestamps would follow the session's daylight saving.
     offsets = F.sequence(F.lit(0), (F.col("span_end") - first_block).cast("long"), block_length)
     return spans.withColumn("block", F.explode(offsets)).withColumn("block", first_block + seconds(F.col("block")))
 
 
+def _midnight(moment: str) -> str:
+    return f"cast(date({moment}) AS timestamp_ntz)"
+
+
 def partial_bars(ticks: DataFrame, *key: Column | str) -> DataFrame:
     """Partial bars, which keep their first and last tick so that they can be combined further."""
     tick = F.struct("ts", "seq", "price")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.storage.workspace import is_local
 
-# A million rows of a few numbers make a hash table of roughly 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+# A sieve has at most this many rows of 64 bits each, which make a hash table of roughly 40 MB.
+SIEVE_WORDS = 2**20
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -31,28 +31,50 @@ def _forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
-def can_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame is short enough for a few of its number columns to be broadcast. Runs a count."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+def with_possible_match(rows: DataFrame, wanted: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the flag ``name``: true for every row whose key is in ``wanted``, and by chance for a few others.
+
+    The wanted keys set bits in a sieve of bounded size, which is broadcast. So ``rows`` are narrowed
+    without a shuffle, however many keys there are; a million of them let 1.5% of the others through.
+    """
+    spot = F.xxhash64(*key)
+    word, bit = F.pmod(F.shiftright(spot, 6), F.lit(SIEVE_WORDS)), spot.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    # Equal numbers of different types hash differently.
+    keys = wanted.select(*(F.col(column).try_cast(rows.schema[column].dataType).alias(column) for column in key))
+    sieve = keys.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    flagged = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    return flagged.select(*rows.columns, F.getbit("_bits", bit).eqNullSafe(1).alias(name))
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that :func:`with_possible_match` flags."""
+    return with_possible_match(rows, wanted, key, "_is_wanted").where("_is_wanted").drop("_is_wanted")
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, key: str, row_id: str, how: str = "inner", rows_per_salt: int = 1_000
+    many: DataFrame,
+    few: DataFrame,
+    key: str | Sequence[str],
+    row_id: str | Column,
+    how: str = "inner",
+    rows_per_salt: int = 1_000,
 ) -> DataFrame:
     """A many-to-many join, inner or left, in which a popular key is shared out among tasks.
 
     Adaptive execution goes by the size of the input and misses keys whose output is the large part.
     So each key gets a salt per ``rows_per_salt`` of its rows in ``many``, and a copy of ``few`` for each.
     """
+    key = [key] if isinstance(key, str) else list(key)
     popular = many.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         counted = lookup_join(rows, popular, key, "left").fillna(1, "_salts")
-        return counted.withColumn("_salt", salt).drop("_salts")
+        return spread(counted.withColumn("_salt", salt).drop("_salts"), *key, "_salt")
 
     shares = salted(many, F.pmod(F.xxhash64(row_id), "_salts"))
     copies = salted(few, F.expr("explode(sequence(0, _salts - 1))"))
-    return spread(shares, key, "_salt").join(spread(copies, key, "_salt"), [key, "_salt"], how).drop("_salt")
+    return shares.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

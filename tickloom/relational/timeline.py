@@ -8,11 +8,12 @@ and every slice then runs on its own, starting from the value that was carried i
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import bucket_start
-from tickloom.relational.joins import can_broadcast, lookup_join
+from tickloom.relational.joins import lookup_join, possible_matches, with_possible_match
+from tickloom.storage.workspace import materialize
 
 SLICE_SECONDS = 3600
 
@@ -36,24 +37,33 @@ def with_preceding(
 
     Rows are ordered by the non-null ``time``, then by ``tie_break``. A key's first row gets nulls.
     """
+    return with_running(rows, key, [time, *tie_break], bucket_start(F.col(time), slice_seconds), False, **running)
 
-    def over_preceding(window) -> dict[str, Column]:
-        preceding = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: spec.aggregate(name).over(preceding) for name, spec in running.items()}
 
-    sliced = rows.withColumn("_slice", bucket_start(F.col(time), slice_seconds))
-    sliced = sliced.withColumns({name: spec.value for name, spec in running.items()})
+def with_running(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_of: Column, inclusive: bool, **running: Running
+) -> DataFrame:
+    """Add each ``running`` aggregate over the key's earlier rows, and over the row itself if ``inclusive``.
+
+    The first column of ``order`` is never null, and ``slice_of`` is a coarser form of it.
+    """
+
+    def up_to(window: WindowSpec, last_row: int) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: spec.aggregate(name).over(so_far) for name, spec in running.items()}
+
+    sliced = rows.withColumn("_slice", slice_of).withColumns({name: spec.value for name, spec in running.items()})
     carried = (
         sliced.groupBy(*key, "_slice")
         .agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
-        .withColumns(over_preceding(Window.partitionBy(*key).orderBy("_slice")))
+        .withColumns(up_to(Window.partitionBy(*key).orderBy("_slice"), -1))
         .dropna(how="all", subset=list(running))
     )
-    # A carried row has no time, so it sorts to the front of its slice.
+    # A carried row has nothing to be ordered by, so it sorts to the front of its slice.
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumns(over_preceding(Window.partitionBy(*key, "_slice").orderBy(time, *tie_break)))
-        .where(F.col(time).isNotNull())
+        .withColumns(up_to(Window.partitionBy(*key, "_slice").orderBy(*order), 0 if inclusive else -1))
+        .where(F.isnotnull(order[0]))
         .drop("_slice")
     )
 
@@ -68,34 +78,29 @@ def join_asof(
 ) -> DataFrame:
     """Give each request the ``running`` aggregates over the facts of its key at or before its time.
 
-    Both frames name ``key`` and ``time`` alike; requests without such facts get nulls. ``requests`` is
-    read several times, so materialize it first if it is costly.
+    Both frames name ``key`` and ``time`` alike; requests without such facts get nulls. The facts are read
+    once. ``requests`` is read several times, so materialize it first if it is costly.
     """
+    slice_of = bucket_start(F.col(time), slice_seconds)
     asked = requests.select(*key, time).dropna().withColumn("_asked", F.lit(True))
     values = (spec.value.alias(name) for name, spec in running.items())
-    known = facts.where(F.col(time).isNotNull()).select(*key, time, *values)
-    if can_broadcast(requests):
-        known = _only_as_fine_as_asked(known, asked, key, time, slice_seconds)
-    moments = known.groupBy(*key, time).agg(*(spec.aggregate(name).alias(name) for name, spec in running.items()))
-
-    timeline = moments.unionByName(asked.distinct(), allowMissingColumns=True)
+    known = facts.where(F.isnotnull(time)).select(*key, time, *values)
+    moments = (
+        _only_as_fine_as_asked(known, asked, key, time, slice_of)
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy(*key, time)
+        .agg(F.max("_asked").alias("_asked"), *(spec.aggregate(name).alias(name) for name, spec in running.items()))
+    )
     totals = {name: Running(spec.aggregate, F.col(name)) for name, spec in running.items()}
-    answers = with_preceding(timeline, key, time, ["_asked"], slice_seconds, **totals).where("_asked")
+    answers = with_running(materialize(moments, "timeline"), key, [time], slice_of, True, **totals).where("_asked")
     return lookup_join(requests, answers.drop("_asked"), [*key, time], "left")
 
 
-def _only_as_fine_as_asked(
-    facts: DataFrame, asked: DataFrame, key: Sequence[str], time: str, slice_seconds: int
-) -> DataFrame:
+def _only_as_fine_as_asked(facts: DataFrame, asked: DataFrame, key: Sequence[str], time: str, slice_of: Column) -> DataFrame:
     """Drop the facts of keys that nobody asks for, and move those of unasked slices to the slice's start.
 
     No answer changes, but most slices then shrink to one row before they are shuffled.
     """
-    slice_start = bucket_start(F.col(time), slice_seconds).alias("_slice")
-    asked_slices = asked.select(*key, slice_start, "_asked").distinct()
-    return (
-        facts.join(F.broadcast(asked.select(*key).distinct()), list(key), "left_semi")
-        .select("*", slice_start)
-        .join(F.broadcast(asked_slices), [*key, "_slice"], "left")
-        .withColumn(time, F.when(F.col("_asked"), F.col(time)).otherwise(F.col("_slice")))
-    )
+    sliced = possible_matches(facts, asked, key).withColumn("_slice", slice_of)
+    flagged = with_possible_match(sliced, asked.withColumn("_slice", slice_of), [*key, "_slice"], "_is_fine")
+    return flagged.withColumn(time, F.when(F.col("_is_fine"), F.col(time)).otherwise(F.col("_slice"))).select(facts.columns)
