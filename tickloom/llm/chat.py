@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import bind, evaluated_once
-from tickloom.functions.json_values import json_object
+from tickloom.functions.json_values import accept_repeated_keys, json_object
 from tickloom.llm.json_schema import violations
 from tickloom.relational.joins import lookup_join
 from tickloom.storage.workspace import materialize
@@ -32,7 +32,7 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_recor
 
     ``tools`` holds the JSON Schema of each tool's arguments. A turn's calls are sorted so that each
     follows those it refers to, and their results follow the turn in that order, wherever they were
-    logged. The JSON has sorted keys, no spaces and no null members, in the arguments too.
+    logged. The JSON has sorted, unique keys and no spaces, in the arguments too.
 
     Nothing is dropped. What is wrong is listed in ``problems`` as (turn, call_id, problem), and a result
     without a call stays at its own turn. Repeated rows count once, and a null text is empty. A row
@@ -41,6 +41,7 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_recor
     """
     if turns_per_record < 1:
         raise ValueError("a record holds at least one turn")
+    accept_repeated_keys(turns.sparkSession)
     rows = _placed(_standardised(turns))
     is_result = (F.col("role") == "tool").eqNullSafe(True) & (F.size("tool_calls") == 0)
     others = _with_ordered_calls(rows.where(~is_result), tools)

@@ -56,7 +56,7 @@ def learn_rules(
     """Rules that pick out the targets among ``examples``, a record array of features in random order.
 
     Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the
-    rest. Learning ends at the first rule that is too rare or too often wrong.
+    rest. Learning ends at the first rule that is too rare, too often wrong, or not borne out by that rest.
     """
     rules = []
     while is_target.any():
@@ -68,7 +68,7 @@ def learn_rules(
         conditions = _prune(grown, examples[held_back], is_target[held_back])
         covered = _covers(conditions, examples)
         seen, unseen = is_target[covered], is_target[covered & held_back]
-        if seen.sum() < min_support or seen.mean() < min_precision or 2 * unseen.sum() < len(unseen):
+        if seen.sum() < min_support or seen.mean() < min_precision or 2 * unseen.sum() <= len(unseen):
             break
         rules.append(Rule(conditions, len(seen), float(seen.mean())))
         examples, is_target = examples[~covered], is_target[~covered]
@@ -93,20 +93,23 @@ def _grow(examples: np.ndarray, is_target: np.ndarray) -> tuple[Condition, ...]:
     return conditions
 
 
-def _splits(feature: str, values: np.ndarray, is_target: np.ndarray) -> list[tuple[tuple[float, float], Condition]]:
-    """The best condition on a feature in each direction, by FOIL gain and then by the gap that it lies in."""
+def _splits(feature: str, values: np.ndarray, is_target: np.ndarray) -> list[tuple[float, Condition]]:
+    """The best condition on a feature in each direction, with its FOIL gain.
+
+    The gain counts up to double for a threshold in a wide gap, which new examples are unlikely to cross.
+    """
     levels, level_of = np.unique(values, return_inverse=True)
     if len(levels) < 2:
         return []
     below, targets_below = np.cumsum(np.bincount(level_of))[:-1], np.cumsum(np.bincount(level_of, is_target))[:-1]
     sides = {False: (below, targets_below), True: (len(values) - below, is_target.sum() - targets_below)}
+    margins = 1 + np.minimum(np.diff(levels) / values.std(), 1)
     splits = []
     for above, (covered, targets) in sides.items():
-        gains = targets * np.log(np.maximum(targets, 1) / covered / is_target.mean())
+        gains = margins * targets * np.log(np.maximum(targets, 1) / covered / is_target.mean())
         at = gains.argmax()
         if gains[at] > 0:
-            low, high = levels[at], levels[at + 1]
-            splits.append(((gains[at], (high - low) / values.std()), Condition(feature, above, float(low + high) / 2)))
+            splits.append((gains[at], Condition(feature, above, float(levels[at] + levels[at + 1]) / 2)))
     return splits
 
 

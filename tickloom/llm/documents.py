@@ -8,6 +8,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.relational.joins import with_possible_match
+
 # Identifies and orders documents even where ids are null or repeated. Neither part is ever null.
 DOCUMENT = ("sort_id", "text_hash")
 
@@ -39,6 +41,15 @@ def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
+def split_off(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The wrapped rows that may be among the ``listed`` documents, and those that surely are not.
+
+    Only the former then need a join, so the rest of the corpus is never shuffled.
+    """
+    flagged = with_possible_match(rows.select("row", *DOCUMENT), listed, DOCUMENT, "may_be_listed")
+    return flagged.where("may_be_listed").drop("may_be_listed"), flagged.where("NOT may_be_listed").select("row")
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows, drawn by a hash of their values, so that every run draws the same ones."""
     total = rows.count()

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from tickloom.llm.batches import batch_udf, ranges, unnest
 from tickloom.llm.components import connected_components
-from tickloom.llm.documents import DOCUMENT, unwrap, wrap
+from tickloom.llm.documents import DOCUMENT, split_off, unwrap, wrap
 from tickloom.llm.gray_index import GrayIndex
 from tickloom.relational.joins import lookup_join, spread
 from tickloom.relational.ordering import first_per_group
@@ -64,9 +64,18 @@ def drop_near_duplicates(
     prints = _fingerprints(docs, shingle_words).drop("doc_id")
     distinct = materialize(first_per_group(prints, ["fingerprint"], DOCUMENT), "distinct-prints")
     survivors = first_per_group(_with_roots(distinct, max_distance, max_shard_size), ["root"], DOCUMENT)
+    contested = (
+        prints.groupBy(*DOCUMENT)
+        .count()
+        .join(survivors.select(*DOCUMENT, "root"), list(DOCUMENT), "left")
+        .where("root IS NULL OR count > 1")
+        .select(*DOCUMENT, F.isnull("root").alias("goes"))
+        .transform(materialize, "contested")
+    )
+    suspects, others = split_off(wrap(docs), contested)
     # Repeated rows shrink before their shuffle, which then serves the join as well.
-    once_each = wrap(docs).select("row", *DOCUMENT).dropDuplicates(DOCUMENT)
-    return unwrap(once_each.join(survivors, list(DOCUMENT), "left_semi"))
+    kept = suspects.dropDuplicates(DOCUMENT).join(contested.where("goes"), list(DOCUMENT), "left_anti")
+    return unwrap(kept.select("row").union(others))
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Array:
