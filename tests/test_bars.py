@@ -3,6 +3,8 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pytest
+
 from tests.support import (
     assert_same_rows,
     bar,
@@ -79,6 +81,23 @@ def test_appending_skips_the_keys_that_the_store_holds(spark, folder):
     assert rows_of(store.quarantine.read(), "reason") == [("name_too_long",)]
 
 
+@pytest.mark.parametrize("store_type", [bar_stores.OptionBarStore, bar_stores.BarStore])
+def test_rejects_survive_later_loads_and_a_rerun_adds_none_twice(spark, folder, store_type):
+    store, master = store_type(spark, folder), frame(spark, "instrument_master", [])
+
+    def rejects_after(*rows):
+        raw = frame(spark, "fo_bars", rows)
+        if store_type is bar_stores.BarStore:
+            store.load(raw, frame(spark, "equity_bars", []), master)
+        else:
+            store.append(raw, master)
+        return rows_of(store.quarantine.read(), "reason")
+
+    untimed = [{"name": "ACE"}] * 2
+    assert rejects_after(*untimed) == rejects_after(bar("ACE", "10:00:00", 1)) == [("no_datetime",)] * 2
+    assert rejects_after(*untimed, bar(None, "10:00:00", 1)) == [("no_datetime",)] * 2 + [("no_name",)]
+
+
 def test_reloading_a_month_leaves_the_others_untouched(spark, folder):
     store = bar_stores.BarStore(spark, folder)
 
@@ -138,6 +157,15 @@ def test_requests_with_ragged_ends_and_odd_lengths_equal_a_plain_range_join(spar
     assert_same_rows(ohlc_requests(spark, data_dir).toArrow(), expected)
 
 
+def test_a_long_request_of_an_odd_length_does_not_expand_over_idle_minutes(spark):
+    feed = frame(spark, "ticks", [tick(1, "2021-06-03 09:16:29", 5), tick(2, "09:16:30", 6)])
+    request = spark.sql("""
+        SELECT 1L AS call_id, 2 AS segment, 7L AS instrument_id, 90 AS seconds,
+               TIMESTAMP_NTZ '2021-06-01' AS start_time, TIMESTAMP_NTZ '2021-08-01' AS end_time""")
+    assert ticks.request_spans(request, feed).count() == (date(2021, 7, 16) - date(2021, 6, 3)).days
+    assert rows_of(ticks.requested_bars(request, feed), "close", "bar_start") == [(5, "2021-06-03 09:15:00"), (6, "09:16:30")]
+
+
 def test_gaps_count_at_the_ends_of_the_day_too(spark):
     spot = [bar("SPOT", f"10:0{minute}:00", 1) for minute in range(7)]
     contract = [bar("ACE", time, 1) for time in ("10:01:00", "10:01:00", "10:03:00", "10:04:30", "2021-07-14 10:00:00")]

@@ -182,3 +182,7 @@ def test_posting_again_replaces_a_run_and_keeps_the_others(spark, folder):
     )
     assert post(opening, closing, stray) == [(5, 1, 30), (5, 2, 10)]
     assert rows_of(results.quarantine.read(), "id", "reason") == [(4, "no_subscriber")]
+    post(fill(5, "12:00:00", "S", 1, order_id=1, run_counter=3))
+    assert rows_of(results.quarantine.read(), "id") == [(4,)]
+    post({**stray, "order_id": 1, "run_counter": 4})
+    assert results.quarantine.read().isEmpty()

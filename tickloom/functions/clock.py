@@ -1,6 +1,6 @@
 """Arithmetic on wall-clock times. No result depends on the session's time zone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tickloom.functions.text import has_shape
 
 DAY_SECONDS = 24 * 3600
 SESSION_OPEN_SECONDS = 9 * 3600 + 15 * 60
+SESSION_CLOSE_SECONDS = 15 * 3600 + 30 * 60
 CLOCK_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
@@ -17,6 +18,23 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_period(moment: str, start: date | None, end: date | None) -> Column:
+    """Whether ``moment`` lies from ``start`` to before ``end``, in a form that reaches the scan. None is open."""
+    from_start = F.lit(True) if start is None else F.col(moment) >= wall_clock(start)
+    return from_start if end is None else from_start & (F.col(moment) < wall_clock(end))
+
+
+def in_days(moment: str, first: date | None, last: date | None) -> Column:
+    """:func:`in_period` for the days from ``first`` through ``last``."""
+    return in_period(moment, first, last + timedelta(days=1) if last and last < date.max else None)
+
+
+def in_month(moment: str, day: date) -> Column:
+    """:func:`in_period` for the month of ``day``."""
+    first = day.replace(day=1)
+    return in_period(moment, first, (first + timedelta(days=31)).replace(day=1))
+
+
 def is_clock_time(text: Column) -> Column:
     """Whether ``text`` is a valid HH:mm:ss time. Such texts sort in time order."""
     return has_shape(text, CLOCK_TIME)

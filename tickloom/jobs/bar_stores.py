@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import month_of, wall_clock
+from tickloom.functions.clock import in_month, in_period, month_of
 from tickloom.operators import bars
 from tickloom.operators.ticks import INSTRUMENT, tick_bars
 from tickloom.operators.universe import feed_names
 from tickloom.relational.joins import lookup_join
 from tickloom.relational.screening import accepted, rejected
 from tickloom.storage.store import StoredTable, run_together
-from tickloom.storage.workspace import materialize
+from tickloom.storage.workspace import cached, materialize
 
 BY_TYPE_AND_MONTH = ("instrument_type", "trade_month")
 BUCKETS = 8
@@ -38,18 +40,14 @@ def rebuild_without_duplicates(table: StoredTable) -> RebuildReport:
     return report
 
 
-def in_period(rows: DataFrame, column: str, start: date | None, end: date | None) -> DataFrame:
-    """The rows from ``start`` inclusive to ``end`` exclusive; a missing bound is open."""
-    if start is not None:
-        rows = rows.where(F.col(column) >= wall_clock(start))
-    if end is not None:
-        rows = rows.where(F.col(column) < wall_clock(end))
-    return rows
+def _screened(raw: DataFrame, is_wanted: Column) -> DataFrame:
+    """The wanted period's bars with their ``reason``, and those without a time, which belong to no other."""
+    return bars.screen_keys(raw.where(is_wanted | F.isnull("datetime")))
 
 
 def _stored_period(table: StoredTable, start: date | None, end: date | None) -> DataFrame:
     """A period of a store, read from its months only. Spark cannot derive the month from the time."""
-    stored = in_period(table.read(), "datetime", start, end)
+    stored = table.read().where(in_period("datetime", start, end))
     if start is not None:
         stored = stored.where(F.col("trade_month") >= f"{start:%Y-%m}")
     if end is not None:
@@ -73,21 +71,21 @@ class OptionBarStore:
     ) -> AppendReport:
         """Append the option bars from ``cutoff`` on (and before ``until``) that the store lacks.
 
-        Bars that the store holds, copies and unfinished versions count as skipped. The ``quarantine``
-        table is set to the rows of ``fo_bars`` without a time or a valid name.
+        Only that period is read, and only once. Bars that the store holds, copies and unfinished versions
+        count as skipped. Rows without a time or a valid name are added to the ``quarantine`` table.
         """
-        screened = bars.screen_keys(fo_bars)
-        options = in_period(accepted(screened), "datetime", cutoff, until).where(~bars.is_future(F.col("name")))
-        new = bars.finished_bars(options)
-        if self.table.exists():
-            new = new.join(_stored_period(self.table, cutoff, until), list(bars.BAR_KEY), "left_anti")
-        enriched = bars.enrich_option_bars(new, master).withColumn("trade_month", month_of("date"))
-        added, offered, _ = run_together(
-            fo_bars.sparkSession,
-            lambda: self.table.append(enriched).count(),
-            options.count,
-            lambda: self.quarantine.replace(rejected(screened)),
-        )
+        with cached(_screened(fo_bars, in_period("datetime", cutoff, until))) as screened:
+            options = accepted(screened).where(~bars.is_future(F.col("name")))
+            new = bars.finished_bars(options)
+            if self.table.exists():
+                new = new.join(_stored_period(self.table, cutoff, until), list(bars.BAR_KEY), "left_anti")
+            enriched = bars.enrich_option_bars(new, master).withColumn("trade_month", month_of("date"))
+            added, offered, _ = run_together(
+                fo_bars.sparkSession,
+                lambda: self.table.append(enriched).count(),
+                options.count,
+                lambda: self.quarantine.append_missing(rejected(screened)),
+            )
         report = AppendReport(added, skipped=offered - added)
         self.table.report(**report._asdict())
         return report
@@ -102,12 +100,12 @@ class BarStore:
 
     def load(self, fo_bars: DataFrame, equity_bars: DataFrame, master: DataFrame, months: Sequence[str] = ()) -> None:
         """Load all months, or only the given yyyy-MM ``months``, replacing just what is loaded."""
-        screened = bars.screen_keys(bars.stack_bars(fo_bars, equity_bars))
-        wanted = accepted(screened).where(month_of("datetime").isin(*months)) if months else accepted(screened)
+        in_months = [in_month("datetime", date.fromisoformat(f"{month}-01")) for month in months]
+        screened = _screened(bars.stack_bars(fo_bars, equity_bars), reduce(or_, in_months, F.lit(not months)))
         run_together(
             fo_bars.sparkSession,
-            lambda: self.table.replace_partitions(bars.unify_bars(wanted, master, F.localtimestamp())),
-            lambda: self.quarantine.replace(rejected(screened)),
+            lambda: self.table.replace_partitions(bars.unify_bars(accepted(screened), master, F.localtimestamp())),
+            lambda: self.quarantine.append_missing(rejected(screened)),
         )
 
     def scan(
@@ -138,7 +136,7 @@ def collect_universe_bars(
     key = [*INSTRUMENT, "datetime"]
     table = StoredTable(ticks.sparkSession, f"{folder}/minute_bars", BY_TYPE_AND_MONTH, key, BUCKETS)
     names = materialize(feed_names(universe), "universe")
-    wanted = lookup_join(in_period(ticks, "ts", start, end), names, INSTRUMENT, "left_semi")
+    wanted = lookup_join(ticks.where(in_period("ts", start, end)), names, INSTRUMENT, "left_semi")
     collected = lookup_join(tick_bars(wanted), names, INSTRUMENT).select(
         *names.columns,
         F.col("bar_start").alias("datetime"),

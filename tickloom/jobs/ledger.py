@@ -32,13 +32,20 @@ class RunResults:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def post(self, positions: DataFrame, events: DataFrame) -> DataFrame:
-        """Post the runs of these fills, replacing their earlier postings, and return the table."""
+        """Post the runs of these fills, replacing their earlier postings, and return the table.
+
+        The ``quarantine`` table is brought up to date for these fills and keeps all others.
+        """
         fills = materialize(attribute_fills(positions, events), "attributed-fills")
         postings = run_results(fills).withColumn("created_at", F.localtimestamp())
+
+        def with_earlier(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(fills, "id", "left_anti").unionByName(new)
+
         run_together(
             positions.sparkSession,
             lambda: self.table.upsert(postings, ["subscriber_id", "run_counter"]),
-            lambda: self.quarantine.replace(rejected(fills).drop("sign", "value")),
+            lambda: self.quarantine.merge(rejected(fills).drop("sign", "value"), with_earlier),
         )
         return self.table.read()
 

@@ -58,7 +58,7 @@ class CurrentMaster:
         fingerprints, _ = run_together(
             spark,
             batches.groupBy("day").agg(content.cast("string")).collect,
-            lambda: self.quarantine.replace(rejected(screened)),
+            lambda: self.quarantine.append_missing(rejected(screened)),
         )
         merged = self.table.notes()
         pending = {day: mark for day, mark in sorted(fingerprints) if merged.get(str(day)) != mark}

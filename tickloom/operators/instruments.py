@@ -1,13 +1,13 @@
 """The instrument master: its current rows, its facets and how it changes between snapshots."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import codes
-from tickloom.functions.clock import wall_clock
+from tickloom.functions.clock import in_days
 from tickloom.functions.text import non_empty
 from tickloom.relational.joins import lookup_join
 from tickloom.relational.ordering import greatest_per_key
@@ -20,8 +20,7 @@ WATCHED_TERMS = ("description", "series", "lotsize", "price_band_low", "price_ba
 
 def updated_on(master: DataFrame, day: date) -> DataFrame:
     """The rows of one day's snapshot."""
-    updated_at = F.col("updated_at")
-    return master.where((updated_at >= wall_clock(day)) & (updated_at < wall_clock(day + timedelta(days=1))))
+    return master.where(in_days("updated_at", day, day))
 
 
 def latest_listing(master: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import codes
-from tickloom.functions.clock import wall_clock
+from tickloom.functions.clock import in_month, wall_clock
 from tickloom.functions.money import PRICE
 from tickloom.operators.instruments import index_options, updated_on, watched_indices
 from tickloom.relational.joins import lookup_join
@@ -42,10 +42,8 @@ def strike_bounds(
     master: DataFrame, fo_bars: DataFrame, watchlist: DataFrame, today: date, any_year: bool = False
 ) -> DataFrame:
     """Per index, the ``lowest`` and ``highest`` strike with bars this month, widened to its wanted range."""
-    in_month = F.month("datetime") == today.month
-    if not any_year:
-        in_month &= F.year("datetime") == today.year
-    with_bars = fo_bars.where(in_month).selectExpr("name AS description").distinct()
+    this_month = F.month("datetime") == today.month if any_year else in_month("datetime", today)
+    with_bars = fo_bars.where(this_month).selectExpr("name AS description").distinct()
     seen = (
         lookup_join(master, with_bars, "description", "left_semi")
         .groupBy(F.col("name").alias("underlying"))

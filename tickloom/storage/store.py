@@ -45,7 +45,11 @@ class _Commit:
     notes: dict = field(default_factory=dict)
 
 
-def _partition_of(folder: str) -> str:
+def load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
@@ -77,6 +81,7 @@ class StoredTable:
         self.buckets = buckets
         self.file_format = file_format
         self._files = FileSystem(spark, self.path)
+        self._known: _Commit | None = None
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -106,12 +111,19 @@ class StoredTable:
         commit = self._current_like(rows)
         return self._publish(commit, rows.schema, commit.folders, self._write(rows), notes)
 
+    def append_missing(self, rows: DataFrame) -> DataFrame:
+        """Add the ``rows`` that equal no stored row. Earlier loads stay, and a repeated load adds nothing."""
+        if self.exists():
+            is_stored = [F.col(f"new.`{name}`").eqNullSafe(F.col(f"stored.`{name}`")) for name in rows.columns]
+            rows = rows.alias("new").join(self.read().distinct().alias("stored"), is_stored, "left_anti")
+        return self.append(rows)
+
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that ``rows`` fall in and leave the others untouched."""
         commit = self._current_like(rows)
         written = self._write(rows)
-        touched = {_partition_of(folder) for folder in written}
-        kept = [folder for folder in commit.folders if _partition_of(folder) not in touched]
+        touched = {partition_of(folder) for folder in written}
+        kept = [folder for folder in commit.folders if partition_of(folder) not in touched]
         return self._publish(commit, rows.schema, kept, written, None)
 
     def merge(
@@ -135,6 +147,17 @@ class StoredTable:
         """Add ``rows``, replacing stored rows with the same key. The key must decide the partition."""
         return self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
+    def folders(self) -> list[str]:
+        """The folders that make up the table, oldest first, as ``load=<id>[/<partition>]``."""
+        return list(self._current().folders)
+
+    def compact(self, folders: Sequence[str], combine: Callable[[DataFrame], DataFrame], tag: str = "") -> None:
+        """Rewrite some of the :meth:`folders` as ``combine`` of their rows, in one load whose name ends in ``tag``."""
+        commit = self._current()
+        rows, gone = self._read(commit, folders), set(folders)
+        kept = [folder for folder in commit.folders if folder not in gone]
+        self._publish(commit, rows.schema, kept, self._write(combine(rows).select(rows.columns), tag), None)
+
     def report(self, **counts: int) -> None:
         """Log what the latest write did, and keep that in ``_reports`` under the number of its commit."""
         log.info("%s: %s", self.path, counts)
@@ -142,12 +165,20 @@ class StoredTable:
 
     def unused_loads(self) -> list[str]:
         """Superseded and half-written load folders, for a retention job to remove."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        used = set(map(load_of, self.folders()))
         return [load for load in self._files.glob(f"{self.path}/load=*") if load.split("/")[-1] not in used]
 
     def _current(self) -> _Commit:
-        latest = self._files.last_match(f"{self.path}/_commits/*.json")
-        return _Commit(**json.loads(self._files.read_text(latest))) if latest else _Commit()
+        """The latest commit. All commits are listed only once; later ones are found by their number."""
+        if self._known is None:
+            latest = self._files.last_match(f"{self.path}/_commits/*.json")
+            self._known = _Commit(**json.loads(self._files.read_text(latest))) if latest else _Commit()
+        while self._files.is_file(following := self._commit_path(self._known.number + 1)):
+            self._known = _Commit(**json.loads(self._files.read_text(following)))
+        return self._known
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
 
     def _current_like(self, rows: DataFrame) -> _Commit:
         commit = self._current()
@@ -164,7 +195,7 @@ class StoredTable:
             "/".join(f"{column}={row[column]}" for column in self.partition_by)
             for row in rows.select(self.partition_by).distinct().collect()
         }
-        return [folder for folder in commit.folders if _partition_of(folder) in touched]
+        return [folder for folder in commit.folders if partition_of(folder) in touched]
 
     def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).toNullable()
@@ -174,9 +205,9 @@ class StoredTable:
         reader = reader.options(basePath=self.path, **FORMAT_OPTIONS[commit.file_format])
         return reader.load([f"{self.path}/{folder}" for folder in folders]).to(schema)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, tag: str = "") -> list[str]:
         """Write a new load and return its folders, relative to the table."""
-        load = f"load={uuid4()}"
+        load = f"load={uuid4()}{tag}"
         if self.partition_by:
             # Gathers each partition into few files, and splits one that is too large for a task.
             bucket = F.pmod(F.xxhash64(self.sort_by[0]), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
@@ -193,7 +224,7 @@ class StoredTable:
     ) -> DataFrame:
         all_notes = {**previous.notes, **(notes or {})}
         commit = _Commit(previous.number + 1, self.file_format, schema.jsonValue(), kept + written, all_notes)
-        self._files.publish_text(f"{self.path}/_commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+        self._files.publish_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
         return self._read(commit, written)
 
 

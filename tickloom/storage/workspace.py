@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tickloom-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = _folder_of_this_process()
     return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
 
 
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="tickloom-")
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
