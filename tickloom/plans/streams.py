@@ -1,7 +1,8 @@
 """Streaming jobs that work off what has arrived in a table's folder, and then end.
 
-Run again with the same ``output``, a job resumes where it stopped. To keep one running, start its
-class from ``tickloom.streaming`` with an interval.
+Run again with the same ``output``, a job resumes where it stopped. Such a job should be given
+``feed_ended=False``: it then leaves open what more rows could change, and writes only what is new. To keep
+one running, start its class from ``tickloom.streaming`` with an interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,37 +32,64 @@ def stream_quotes(
 
 
 def stream_last_price(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    feed_ended: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep the latest price of every instrument from the tick stream."""
-    prices = LastPrices(spark, output or new_folder(spark, "last-prices"))
-    prices.start(_stream(spark, data_dir, "ticks", files_per_batch)).awaitTermination()
-    return prices.table.read()
+    latest = LastPrices(spark, output or new_folder(spark, "last-prices"))
+    latest.start(_stream(spark, data_dir, "ticks", files_per_batch)).awaitTermination()
+    if feed_ended:
+        latest.prices.close()
+    return latest.prices.read()
 
 
 def stream_bars(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    feed_ended: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Build one-minute bars from the tick stream, setting aside the ticks that came too late."""
     bars = MinuteBars(spark, output or new_folder(spark, "streamed-bars"))
     bars.start(_stream(spark, data_dir, "ticks", files_per_batch)).awaitTermination()
-    bars.close(archive=Tables(spark, data_dir)["ticks"])
+    if feed_ended:
+        bars.close(archive=Tables(spark, data_dir)["ticks"])
     return bars.read()
 
 
 def stream_bar_ingest(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    feed_ended: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Merge arriving derivative bars into a store that is unique on name and time and safe to replay."""
     store = BarIngest(spark, output or new_folder(spark, "bar-ingest"))
     store.start(_stream(spark, data_dir, "fo_bars", files_per_batch)).awaitTermination()
+    if feed_ended:
+        store.bars.close()
     return store.read()
 
 
 def stream_fill_monitor(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    feed_ended: bool = True,
+    output: str | None = None,
 ) -> DataFrame:
     """Watch the order stream and give each order one result: its fill, or a timeout after 27.5 seconds."""
     monitor = FillMonitor(spark, output or new_folder(spark, "fill-monitor"))
     monitor.start(_stream(spark, data_dir, "order_events", files_per_batch)).awaitTermination()
-    return monitor.results(feed_ended=True)
+    if feed_ended:
+        monitor.orders.close()
+    return monitor.results(feed_ended)

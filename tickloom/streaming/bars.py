@@ -1,41 +1,48 @@
 """Bars as they arrive: built from the tick stream, or merged from a stream of ready-made bars."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import bucket_start, month_of, seconds
-from tickloom.operators.bars import finished_bars, screen_keys
+from tickloom.functions.clock import bucket_start, month_of, seconds, wall_clock
+from tickloom.operators.bars import BAR_KEY, finished_bars, screen_keys
 from tickloom.operators.ticks import INSTRUMENT, MINUTE, priced, tick_bars
 from tickloom.relational.joins import lookup_join
 from tickloom.relational.screening import accepted, rejected
-from tickloom.schemas import TICKS
 from tickloom.storage.store import StoredTable, run_together
-from tickloom.streaming.runner import append_once, holds_batch, start_batches
+from tickloom.streaming.journal import Journal, holds_batch
+from tickloom.streaming.runner import start_batches
 
 GRACE_SECONDS = 120
 
-_BAR_KEY = (*INSTRUMENT, "bar_start")
+# An arrival time this far ahead of every other is not believed until another one comes close to it.
+MAX_CLOCK_LEAP = timedelta(minutes=30)
+
+_MINUTE_KEY = (*INSTRUMENT, "bar_start")
 
 
 class MinuteBars:
     """Builds one-minute bars from ticks and appends each bar once its minute is finished.
 
     A minute's *deadline* is its end plus the grace period. A tick received after that is late and
-    goes to ``late_ticks``. The others wait in ``pending`` until the feed's clock, the greatest
-    ``received_at`` so far, has passed their deadline.
+    goes to ``late_ticks``. The others wait in ``pending`` until the feed's clock has passed their deadline.
+    The clock is read anew from each batch, so neither a wrong time nor a backlog in the wrong order sticks.
 
     A watermark would silently drop a tick that was received in time but reaches the job after its
-    minute was written, as happens when files land out of order. Such a *straggler* is kept instead,
+    minute was written, as happens when files land out of order. It goes to ``stragglers`` instead,
     and :meth:`close` corrects its bar, so the final bars do not depend on how the feed was split.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_seconds: int = GRACE_SECONDS):
         self.folder = folder
         self.grace_seconds = grace_seconds
-        self.table = StoredTable(spark, f"{folder}/bars", ["trade_date"], _BAR_KEY)
-        self.late_ticks = StoredTable(spark, f"{folder}/late_ticks")
+        self.bars = Journal(StoredTable(spark, f"{folder}/bars", ["trade_date"], _MINUTE_KEY))
+        self.late_ticks = Journal(StoredTable(spark, f"{folder}/late_ticks"))
+        self.stragglers = Journal(StoredTable(spark, f"{folder}/stragglers"))
         self.pending = StoredTable(spark, f"{folder}/pending")
+        self._written_minutes = Journal(StoredTable(spark, f"{folder}/written_minutes"))
 
     def start(self, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of ticks; see :func:`start_batches` for ``every``."""
@@ -43,62 +50,81 @@ class MinuteBars:
 
     def read(self) -> DataFrame:
         """The bars finished so far."""
-        return self.table.read().drop("trade_date")
+        return self.bars.read().drop("trade_date")
 
     def add_batch(self, ticks: DataFrame, batch_id: int) -> None:
-        """Advance the clock by one batch and write the minutes that it finishes. Safe to repeat."""
+        """Read the clock from one batch and write the minutes that it finishes. Safe to repeat."""
         if holds_batch(self.pending, batch_id):
             return
-        previous_clock = self._clock()
-        (clock,) = ticks.agg(F.greatest(F.max("received_at"), previous_clock).cast("string")).first()
+        times = ticks.select("received_at").distinct().orderBy(F.desc("received_at"))
+        arrivals = [row.received_at.isoformat() for row in times.take(2)]
+        previous = self.pending.notes().get("last_arrival", [])
+        clock = _believed_time([*arrivals, *previous])
 
         arrived = self._with_deadline(ticks)
-        pool = arrived.where("received_at <= deadline").withColumn("is_straggler", _has_passed(previous_clock))
+        in_time = arrived.where("received_at <= deadline")
         if self.pending.exists():
-            pool = pool.unionByName(self.pending.read())
-        is_finished = _has_passed(F.lit(clock).cast("timestamp_ntz")) & ~F.col("is_straggler")
+            in_time = in_time.unionByName(self.pending.read())
+        pool, stragglers = self._by_whether_written(in_time, batch_id)
+        is_finished = F.col("deadline") < wall_clock(clock) if clock else F.lit(False)
         run_together(
             ticks.sparkSession,
-            lambda: append_once(self.table, _dated_bars(pool.where(is_finished)), batch_id),
-            lambda: append_once(self.late_ticks, arrived.where("received_at > deadline").drop("deadline"), batch_id),
+            lambda: self.bars.add(_dated_bars(pool.where(is_finished)), batch_id),
+            lambda: self._written_minutes.add(_minutes_of(pool.where(is_finished), batch_id), batch_id),
+            lambda: self.late_ticks.add(arrived.where("received_at > deadline").drop("deadline"), batch_id),
+            lambda: self.stragglers.add(stragglers, batch_id),
         )
         # Committed last: until then, a repeated batch starts from the same pending ticks and clock.
-        self.pending.replace(pool.where(~is_finished), {"batch_id": batch_id, "clock": clock})
+        self.pending.replace(pool.where(~is_finished), {"batch_id": batch_id, "last_arrival": arrivals[:1] or previous})
 
     def close(self, archive: DataFrame) -> None:
-        """Finish the open minutes and correct the bars of stragglers, once the stream has stopped.
+        """Finish the open minutes and correct the bars of stragglers, once the feed has ended.
 
         ``archive`` is the feed as a table. It is read only if there are stragglers.
         """
         if not self.pending.exists():
             return
-        waiting = self.pending.read()
-        past_all = F.greatest(F.max("deadline") + seconds(1), self._clock()).cast("string")
-        count, has_stragglers, clock = waiting.agg(F.count("*"), F.bool_or("is_straggler"), past_all).first()
-        if not count:
-            return
-        ticks = waiting.select(TICKS.names)
-        if has_stragglers:
+        waiting, stragglers = self.pending.read(), self.stragglers.read()
+        ticks = waiting
+        if not stragglers.isEmpty():
             in_time = self._with_deadline(archive).where("received_at <= deadline")
-            ticks = ticks.unionByName(_in_minutes_of(in_time, waiting.where("is_straggler")).select(TICKS.names))
-        self.table.upsert(_dated_bars(ticks), _BAR_KEY)
-        self.pending.replace(waiting.limit(0), {"clock": clock})
+            ticks = ticks.unionByName(_in_minutes_of(in_time, stragglers).select(waiting.columns))
+        elif waiting.isEmpty():
+            return
+        # Recorded first: should the stream go on after a stop here, these ticks become stragglers.
+        self._written_minutes.table.append(_minutes_of(waiting, self.pending.notes()["batch_id"]))
+        self.bars.table.upsert(_dated_bars(ticks), _MINUTE_KEY)
+        self.pending.replace(waiting.limit(0))
+        self.stragglers.table.replace(stragglers.limit(0))
 
     def recover_late_ticks(self, archive: DataFrame) -> None:
         """Rebuild from ``archive`` the bars that missed late ticks, this time with them. Run after :meth:`close`."""
         missed = self._with_deadline(self.late_ticks.read())
-        self.table.upsert(_dated_bars(_in_minutes_of(self._with_deadline(archive), missed)), _BAR_KEY)
+        self.bars.table.upsert(_dated_bars(_in_minutes_of(self._with_deadline(archive), missed)), _MINUTE_KEY)
 
-    def _clock(self) -> Column:
-        return F.lit(self.pending.notes().get("clock")).cast("timestamp_ntz")
+    def _by_whether_written(self, ticks: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The ticks of minutes that no earlier batch has written, and the others."""
+        if not self._written_minutes.table.exists():
+            return ticks, ticks.limit(0)
+        # The calendar bounds this table: one row per traded minute.
+        written = F.broadcast(self._written_minutes.read().where(F.col("batch_id") < batch_id))
+        return tuple(ticks.join(written, "deadline", how).select(ticks.columns) for how in ("left_anti", "left_semi"))
 
     def _with_deadline(self, ticks: DataFrame) -> DataFrame:
         deadline = bucket_start(F.col("ts"), MINUTE) + seconds(MINUTE + self.grace_seconds)
         return priced(ticks).withColumn("deadline", deadline)
 
 
-def _has_passed(clock: Column) -> Column:
-    return (F.col("deadline") < clock).eqNullSafe(True)
+def _believed_time(arrivals: list[str]) -> datetime | None:
+    """The latest of some ISO times, or the one before it if it stands alone. One time is not enough."""
+    if len(arrivals) < 2:
+        return None
+    *_, second, latest = sorted(map(datetime.fromisoformat, arrivals))
+    return latest if latest - second <= MAX_CLOCK_LEAP else second
+
+
+def _minutes_of(ticks: DataFrame, batch_id: int) -> DataFrame:
+    return ticks.select("deadline", F.lit(batch_id).cast("long").alias("batch_id")).distinct()
 
 
 def _in_minutes_of(ticks: DataFrame, others: DataFrame) -> DataFrame:
@@ -113,32 +139,35 @@ def _dated_bars(ticks: DataFrame) -> DataFrame:
 class BarIngest:
     """Merges arriving bars into a store that is unique on name and time.
 
-    The most complete version of a bar wins, so replays and late bars need no special care. Months
-    are divided further by day, and a batch rewrites only the days that it has bars for.
+    The most complete version of a bar wins, so replays and late bars need no special care. A batch
+    appends its versions, and reading settles them. Months are divided further by day, so that closing
+    the store rewrites only the days that got new versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/bars", ["trade_month", "trade_date"], ["name", "datetime"])
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        table = StoredTable(spark, f"{folder}/bars", ["trade_month", "trade_date"], ["name", "datetime"])
+        self.bars = Journal(table, _settled_bars)
+        self.quarantine = Journal(StoredTable(spark, f"{folder}/quarantine"))
 
     def start(self, bars: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of bars; see :func:`start_batches` for ``every``."""
         return start_batches(bars, self.add_batch, self.folder, every)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("trade_date")
+        return self.bars.read().drop("trade_date")
 
     def add_batch(self, bars: DataFrame, batch_id: int) -> None:
         """Merge one batch into the store and quarantine its rows without a valid key. Safe to repeat."""
         screened = screen_keys(bars)
-
-        def settled(versions: DataFrame) -> DataFrame:
-            labels = {"trade_month": month_of("datetime"), "trade_date": F.to_date("datetime")}
-            return finished_bars(versions.drop(*labels)).withColumns(labels)
-
+        dated = accepted(screened).withColumns({"trade_month": month_of("datetime"), "trade_date": F.to_date("datetime")})
         run_together(
             bars.sparkSession,
-            lambda: self.table.merge(settled(accepted(screened)), lambda stored, new: settled(stored.unionByName(new))),
-            lambda: append_once(self.quarantine, rejected(screened), batch_id),
+            lambda: self.bars.add(_settled_bars(dated), batch_id),
+            lambda: self.quarantine.add(rejected(screened), batch_id),
         )
+
+
+def _settled_bars(versions: DataFrame) -> DataFrame:
+    # With month and day in the key, a reader's filter on them still prunes folders.
+    return finished_bars(versions, [*BAR_KEY, "trade_month", "trade_date"])

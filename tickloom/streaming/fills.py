@@ -6,26 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.orders import FILL_LIMIT_MS, FILLED, clean_events
 from tickloom.storage.store import StoredTable
+from tickloom.streaming.journal import Journal
 from tickloom.streaming.runner import start_batches
 
-# Order ids rise, so a batch touches few blocks of neighbouring ids. Blocks share a bounded number
-# of partitions, whatever the ids are.
-_BLOCK_BITS = 20
-_PARTITIONS = 1024
-
 
 class FillMonitor:
     """Keeps one result per order: 'filled' within the limit, or 'timed_out'.
 
-    A result follows from two minima, the order's first event and its first fill. Both are stored
-    with it, so waiting orders survive a restart, and an event that is repeated or arrives late, by
-    however long, leads to the same result as one that came in order.
+    A result follows from two minima, the order's first event and its first fill. Each batch appends
+    its own minima, so waiting orders survive a restart, and an event that is repeated or arrives late,
+    by however long, leads to the same result as one that came in order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit_ms: int = FILL_LIMIT_MS):
         self.folder = folder
         self.limit_ms = limit_ms
-        self.table = StoredTable(spark, f"{folder}/orders", ["id_block"])
+        self.orders = Journal(StoredTable(spark, f"{folder}/orders"), self._judge)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of order events; see :func:`start_batches` for ``every``."""
@@ -40,15 +36,13 @@ class FillMonitor:
             F.col("order_date").alias("last_seen_at"),
             F.when(F.col("status") == FILLED, F.struct("order_date", "id", "trade_price")).alias("fill"),
         )
-        self.table.merge(
-            self._judge(sightings), lambda stored, new: self._judge(stored.unionByName(new)), {"batch_id": batch_id}
-        )
+        self.orders.add(self._judge(sightings), batch_id)
 
     def results(self, feed_ended: bool = False) -> DataFrame:
         """The decided orders. While the feed runs, an order whose limit has not passed is left out."""
-        orders = self.table.read()
+        orders = self.orders.read()
         if not feed_ended:
-            clock = self.table.read().agg(F.max("last_seen_at")).scalar()
+            clock = self.orders.table.read().agg(F.max("last_seen_at")).scalar()
             orders = orders.where((F.col("outcome") == "filled") | (F.col("decided_at") < clock))
         return orders.select("order_id", "placed_at", "outcome", "decided_at", "traded_price")
 
@@ -67,7 +61,6 @@ class FillMonitor:
                     "outcome": F.when(in_time, "filled").otherwise("timed_out"),
                     "decided_at": F.least("fill.order_date", limit),
                     "traded_price": F.when(in_time, F.col("fill.trade_price")),
-                    "id_block": F.pmod(F.shiftright("order_id", _BLOCK_BITS), F.lit(_PARTITIONS)),
                 }
             )
         )

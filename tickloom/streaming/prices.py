@@ -11,7 +11,8 @@ from tickloom.sources.quotes import TRADE_QUOTE, decode_quotes
 from tickloom.sources.responses import calls_to
 from tickloom.storage.store import StoredTable, run_together
 from tickloom.storage.workspace import cached, materialize
-from tickloom.streaming.runner import append_once, start_batches
+from tickloom.streaming.journal import Journal, holds_batch
+from tickloom.streaming.runner import start_batches
 
 
 class QuoteFeed:
@@ -19,8 +20,8 @@ class QuoteFeed:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.prices = StoredTable(spark, f"{folder}/prices")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.prices = Journal(StoredTable(spark, f"{folder}/prices"))
+        self.quarantine = Journal(StoredTable(spark, f"{folder}/quarantine"))
 
     def start(self, calls: DataFrame, subscribed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the feed. The ``subscribed`` instruments are worked out once, not for every batch."""
@@ -34,23 +35,26 @@ class QuoteFeed:
                 prices = wanted.select("call_id", "quote_no", "ts", "segment", "instrument_id", "price")
                 run_together(
                     batch.sparkSession,
-                    lambda: append_once(self.prices, prices, batch_id),
-                    lambda: append_once(self.quarantine, rejected(quotes, "call_id", "quote_no"), batch_id),
+                    lambda: self.prices.add(prices, batch_id),
+                    lambda: self.quarantine.add(rejected(quotes, "call_id", "quote_no"), batch_id),
                 )
 
         return start_batches(calls_to(calls, "quotes"), add_batch, self.folder, every)
 
 
 class LastPrices:
-    """Keeps a table of every instrument's latest price. The state is one row per instrument."""
+    """Keeps a table of every instrument's latest price. A batch writes only the instruments that it holds."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/last_prices")
+        self.prices = Journal(StoredTable(spark, f"{folder}/last_prices"), latest_prices)
 
     def start(self, ticks: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of ticks; see :func:`start_batches` for ``every``."""
-        return start_batches(latest_prices(ticks), self._publish, self.folder, every, output_mode="complete")
+        return start_batches(latest_prices(ticks), self._publish, self.folder, every, output_mode="update")
 
-    def _publish(self, prices: DataFrame, batch_id: int) -> None:
-        self.table.replace(prices, {"batch_id": batch_id})
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        if holds_batch(self.prices.table, batch_id):
+            # Spark saves its own state only if the repeated batch is computed.
+            changed.write.format("noop").mode("overwrite").save()
+        self.prices.add(changed, batch_id)

@@ -1,4 +1,4 @@
-"""Reading landing folders as streams, and handing their batches to a job exactly once."""
+"""Reading landing folders as streams, and handing their batches to a job."""
 
 from collections.abc import Callable
 
@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.storage.files import FileSystem
-from tickloom.storage.store import StoredTable
 
 # A backlog is worked off in batches of about this size, so that a restart repeats little.
 BATCH_BYTES = 64 * 1024**3
@@ -38,14 +37,3 @@ def start_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     return writer.trigger(**trigger).foreachBatch(handle).start()
-
-
-def holds_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether the batch was committed to the table before the stream stopped."""
-    return table.notes().get("batch_id", -1) >= batch_id
-
-
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch unless the table has it; the id is committed together with the rows."""
-    if not holds_batch(table, batch_id):
-        table.append(rows, {"batch_id": batch_id})
