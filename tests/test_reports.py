@@ -93,9 +93,23 @@ def test_figures_are_taken_as_printed(report):
     ]
 
 
-def test_the_audit_notices_a_day_that_was_cut_off(spark):
-    audited = audit_summaries(frame(spark, "backtest_reports", [{"report_id": 1, "content": REPORT}]))
-    assert rows_of(audited.drop("report_id")) == [("Overall Profit", -410, -120, False), ("Win% (Days)", 50, 50, True)]
+def test_the_audit_notices_cut_off_days_missing_figures_and_empty_files(spark):
+    contents = {1: REPORT.replace("Expectancy, NA", "1 SL/TP Hit Count, 1 Days"), 2: "", 3: REPORT[:200]}
+    files = frame(spark, "backtest_reports", [{"report_id": key, "content": text} for key, text in contents.items()])
+    audited = {(report_id, label): tuple(rest) for report_id, label, *rest in rows_of(audit_summaries(files))}
+    expected = {
+        "Overall Profit": (-410, -120, False),
+        "Win% (Days)": (50, 50, True),
+        "Max Loss": (None, -140, False),
+        "1 SL/TP Hit Count": (1, 1, True),
+        "0 SL/TP Hit Count": (None, 1, False),
+        "2020-02": (0, 0, True),
+        "2020-03": (-410, -120, False),
+        "2020-total": (None, -120, False),
+    }
+    assert {label: audited[1, label] for label in expected} == expected
+    for report_id in (2, 3):
+        assert [row for key, row in audited.items() if key[0] == report_id] == [(None, None, False)] * 13
 
 
 def test_reports_can_come_as_a_folder_of_files(spark, tmp_path, folder):
@@ -115,6 +129,7 @@ def test_exported_files_read_back_as_the_results_they_were_written_from(spark, d
     (export,) = Path(folder, "files").iterdir()
     files = reports.read_report_folder(spark, str(export))
     assert rows_of(files, r"rtrim('\n', content)") == rows_of(exported, "content") != []
+    assert all(Path(row.file_name.removeprefix("file:")).read_text("utf-8") == f"{row.content}\n" for row in exported.collect())
 
     lines = reports.day_lines(exported)
     days = backtests.daily_pnl(spark, data_dir)

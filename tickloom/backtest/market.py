@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import last_offset
+from tickloom.functions.clock import in_days
 from tickloom.functions.money import nearest_strike
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.contracts import CHAIN_KEY, option_chain, with_next_expiry
@@ -28,11 +29,12 @@ def with_option_prices(runs: DataFrame, picks: DataFrame, fo_bars: DataFrame) ->
     """Attach to each run the day of prices of the contracts picked for it; see :func:`price_paths`.
 
     ``first_bar`` and ``last_bar`` are the run's entry and end as offsets into those arrays. The runs
-    of a popular slot are salted, and its prices are copied once per salt.
+    of a popular slot are salted, and its prices are copied once per salt. Only the picks' days are read.
     """
+    bars = fo_bars.where(in_days("datetime", *picks.agg(F.min("trade_date"), F.max("trade_date")).first()))
     salts = F.ceil(F.col("sharers") / _RUNS_PER_SALT)
     pairs = picks.groupBy(*_PAIR_KEY, "call_contract", "put_contract").agg(F.max(salts).alias("salts"))
-    paths = price_paths(pairs, fo_bars).selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
+    paths = price_paths(pairs, bars).selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
     salted = runs.withColumn("salt", F.pmod(F.xxhash64("config_id"), salts))
     key = [*_PAIR_KEY, "salt"]
     # Rows that carry a day of prices are too wide to be worth broadcasting.

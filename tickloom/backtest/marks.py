@@ -1,16 +1,17 @@
 """The combined mark-to-market result of a run from moment to moment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.backtest.rules import as_amount, let, sum_over_legs
+from tickloom.backtest.rules import BARS, as_amount, let, sum_over_legs
 from tickloom.backtest.schedule import RUN_KEY
+from tickloom.functions.arrays import evaluated_once
 from tickloom.relational.screening import accepted
 
 # Between two exits the same legs are open, so the mark is a fixed amount plus multiples of the
 # call's and the put's close. That keeps the work per bar independent of the number of legs.
 _STRETCHES = f"""
-    transform(array_distinct(array_prepend(exits.bar, first_bar)), since -> named_struct(
+    transform(sort_array(array_distinct(array_prepend(exits.bar, first_bar))), since -> named_struct(
         'since', since,
         'through', coalesce(array_min(filter(exits.bar, bar -> bar > since)) - 1, since),
         'fixed', {sum_over_legs("(if(leaving.bar > since, 0, leaving.price) - leg.entry) * leg.signed_units")},
@@ -21,6 +22,15 @@ _STRETCHES = f"""
 _MARK = """
     stretch.fixed + stretch.calls * coalesce(call_close[bar], 0) + stretch.puts * coalesce(put_close[bar], 0)"""
 
+# The run's marks at every offset from ``first_bar`` through its last exit.
+_MARKS = let(
+    f"flatten(transform({_STRETCHES}, stretch -> transform(sequence(stretch.since, stretch.through), bar -> {_MARK})))",
+    call_close="call_bars.close",
+    put_close="put_bars.close",
+)
+
+_LIMITS = ("bigint(stop_loss * 100) AS money_stop", "bigint(target * 100) AS money_target")
+
 
 def run_marks(exited: DataFrame, *carried: str) -> DataFrame:
     """One row per traded run and moment: its ``bar`` offset, its ``time`` and the ``mark`` in hundredths.
@@ -73,31 +83,98 @@ def with_extremes(exited: DataFrame) -> DataFrame:
 
     That is slower per bar, and saves a second pass over the market when the legs are wanted too.
     """
-    of_stretch = f"transform(sequence(stretch.since, stretch.through), bar -> {_MARK})"
-    marks = let(
-        f"flatten(transform({_STRETCHES}, stretch -> {of_stretch}))",
-        call_close="call_bars.close",
-        put_close="put_bars.close",
-    )
-    return exited.selectExpr("*", f"if(reason IS NULL, {marks}, NULL) AS marks").selectExpr(
+    return _with_marks(exited).selectExpr(
         "* EXCEPT (marks)",
         f"{as_amount('array_max(marks)')} AS max_profit",
         f"{as_amount('array_min(marks)')} AS max_loss",
     )
 
 
+def with_mark_changes(exited: DataFrame) -> DataFrame:
+    """Add ``changes``: each (time, change) by which the run's mark moves, in hundredths."""
+    changes = """
+        transform(marks, (mark, offset) ->
+            named_struct('time', times[first_bar + offset], 'change', mark - get(marks, offset - 1)))"""
+    return _with_marks(exited).selectExpr("* EXCEPT (marks)", f"filter({changes}, move -> move.change != 0) AS changes")
+
+
+def combined_extremes() -> Column:
+    """An aggregate over runs' ``changes``: the ``max_profit`` and ``max_loss`` that their marks reach together.
+
+    Changes at the same time count as one. Group by day at least, so that the clock bounds their number.
+    """
+    reached = "'high', greatest(so_far.high, so_far.mark), 'low', least(so_far.low, so_far.mark)"
+    moved = "'time', move.time, 'mark', so_far.mark + move.change"
+    return F.expr(f"""
+        aggregate(
+            sort_array(flatten(collect_list(changes))),
+            named_struct('time', cast(NULL AS timestamp_ntz), 'mark', 0L, 'high', 0L, 'low', 0L),
+            (so_far, move) -> if(move.time = so_far.time,
+                named_struct({moved}, 'high', so_far.high, 'low', so_far.low),
+                named_struct({moved}, {reached})),
+            so_far -> named_struct(
+                'max_profit', {as_amount("greatest(so_far.high, so_far.mark)")},
+                'max_loss', {as_amount("least(so_far.low, so_far.mark)")})
+        )""")
+
+
 def money_exits(exited: DataFrame) -> DataFrame:
     """When each run's mark first reaches its money ``stop_loss`` or ``target``, and the mark then."""
-    marks = run_marks(exited, "first_bar", "bigint(stop_loss * 100) AS stop", "bigint(target * 100) AS target")
+    return _money_exits(exited).select(*RUN_KEY, "exit_ts", "reason", "pnl")
+
+
+def squared_off(exited: DataFrame) -> DataFrame:
+    """Each run's ``reason`` and ``pnl`` under its money limits, once for each ``square_off`` setting.
+
+    Under 'Leg', legs leave one by one. Under 'All', the first leg to reach its own stop or target takes
+    the others with it, which gives the reason 'cut' unless the run ends by then anyway.
+    """
+    is_cut = "first_hit_ts < exit_ts"
+    return _money_exits(exited).selectExpr(
+        *RUN_KEY,
+        f"""stack(2, 'Leg', reason, pnl, 'All', if({is_cut}, 'cut', reason), if({is_cut}, first_hit_pnl, pnl))
+            AS (square_off, reason, pnl)""",
+    )
+
+
+def close_at_money_limits(exited: DataFrame) -> DataFrame:
+    """Have the legs that are still open at a run's money exit leave there, as 'money_stop' or 'money_target'."""
+    is_moment = f"exists(zip_with(legs, exits, (leg, own) -> bar <= own.bar AND {BARS}.latest[bar] = bar), yes -> yes)"
+    is_breach = "marks[bar - first_bar] <= money_stop OR marks[bar - first_bar] >= money_target"
+    breaches = f"filter(sequence(first_bar, array_max(exits.bar)), bar -> bar > first_bar AND ({is_breach}) AND {is_moment})"
+    closed = f"""named_struct(
+        'bar', breach,
+        'reason', if(marks[breach - first_bar] <= money_stop, 'money_stop', 'money_target'),
+        'price', {BARS}.close[breach])"""
+    return (
+        _with_marks(exited)
+        .selectExpr("*", *_LIMITS)
+        .withColumn("breach", evaluated_once(F.expr(f"get({breaches}, 0)")))
+        .withColumn("exits", F.expr(f"zip_with(legs, exits, (leg, own) -> if(own.bar > breach, {closed}, own))"))
+        .select(exited.columns)
+    )
+
+
+def _with_marks(exited: DataFrame) -> DataFrame:
+    return exited.selectExpr("*", f"if(reason IS NULL, {_MARKS}, NULL) AS marks")
+
+
+def _money_exits(exited: DataFrame) -> DataFrame:
+    """:func:`money_exits`, with the time and the mark at which a leg first reached its own stop or target."""
+    first_hit = "array_min(filter(exits, leaving -> leaving.reason IN ('stop', 'target')).bar) AS first_hit"
     reason = """
-        CASE WHEN bar > first_bar AND mark <= stop THEN -1 WHEN bar > first_bar AND mark >= target THEN 1 ELSE 0 END"""
+        CASE WHEN bar = first_bar THEN 0 WHEN mark <= money_stop THEN -1 WHEN mark >= money_target THEN 1 ELSE 0 END"""
     # The earliest breach ranks first; without a breach, the latest moment does.
-    ranked = marks.selectExpr("*", f"{reason} AS breach", "if(breach = 0, 2 * size(times) - bar, bar) AS rank")
+    ranked = run_marks(exited, "first_bar", first_hit, *_LIMITS).selectExpr(
+        "*", f"{reason} AS breach", "if(breach = 0, 2 * size(times) - bar, bar) AS rank"
+    )
     return _per_run(
         ranked,
         "min_by(time, rank) AS exit_ts",
         "CASE min_by(breach, rank) WHEN -1 THEN 'stop' WHEN 1 THEN 'target' ELSE 'none' END AS reason",
         f"{as_amount('min_by(mark, rank)')} AS pnl",
+        "min(if(bar = first_hit, time, NULL)) AS first_hit_ts",
+        f"{as_amount('min(if(bar = first_hit, mark, NULL))')} AS first_hit_pnl",
     )
 
 

@@ -1,9 +1,10 @@
-"""Statistics of day results, per configuration.
+"""Statistics of day results, per configuration or whatever else ``by`` names.
 
-They take one row per ``config_id`` and ``trade_date``, so the calendar bounds every window. As in
+They take one row per such key and ``trade_date``, so the calendar bounds every window. As in
 printed reports, a day counts with its profit truncated to a whole amount, ``pnl_whole``.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from tickloom.functions.text import MONTHS
 from tickloom.relational.screening import accepted
 
 MONTH_COLUMNS = tuple(f"{month.lower()}_pnl" for month in MONTHS)
+CONFIGURATION = ("config_id",)
 
 
 def daily_results(settled: DataFrame, *further: Column) -> DataFrame:
@@ -35,7 +37,18 @@ def daily_results(settled: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def summary(days: DataFrame) -> DataFrame:
+def money_limit_days(runs: DataFrame) -> DataFrame:
+    """The runs of ``marks.squared_off`` added up per configuration, square-off setting and day."""
+    counted = {"cut_runs": "cut", "money_stops": "stop", "money_targets": "target"}
+    return runs.groupBy("config_id", "square_off", "trade_date").agg(
+        F.count("*").cast("int").alias("runs"),
+        *(F.count_if(F.col("reason") == reason).cast("int").alias(name) for name, reason in counted.items()),
+        F.sum("pnl").cast(AMOUNT).alias("pnl"),
+        F.sum("pnl").cast("long").alias("pnl_whole"),
+    )
+
+
+def summary(days: DataFrame, by: Sequence[str] = CONFIGURATION) -> DataFrame:
     """Total, mean, best and worst day, wins, losses and expectancy. A zero day is neither."""
     pnl, count = F.col("pnl_whole"), F.col("days")
     wins, losses, won, lost = (F.col(name) for name in ("win_days", "loss_days", "won", "lost"))
@@ -45,7 +58,7 @@ def summary(days: DataFrame) -> DataFrame:
 
     expectancy = ratio(wins, count) * ratio(ratio(won, wins), ratio(-lost, losses)) - ratio(losses, count)
     return (
-        days.groupBy("config_id")
+        days.groupBy(*by)
         .agg(
             F.count("*").alias("days"),
             F.sum(pnl).alias("total_pnl"),
@@ -58,7 +71,7 @@ def summary(days: DataFrame) -> DataFrame:
             F.max("lots").alias("lots"),
         )
         .select(
-            "config_id",
+            *by,
             "days",
             "total_pnl",
             quotient(F.col("total_pnl"), count).alias("avg_day"),
@@ -87,31 +100,35 @@ def by_expiry(days: DataFrame) -> DataFrame:
     )
 
 
-def drawdown(days: DataFrame) -> DataFrame:
-    """Running profit and its fall from the peak. The peak starts at 0, so a losing first day counts."""
-    all_days = Window.partitionBy("config_id")
-    so_far = all_days.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    deepest = F.min("drawdown").over(all_days)
+def with_drawdown(days: DataFrame, by: Sequence[str] = CONFIGURATION) -> DataFrame:
+    """Add the running profit, its peak and its fall from that. The peak starts at 0, so a losing first day counts."""
+    so_far = Window.partitionBy(*by).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         days.withColumn("cum_pnl", F.sum("pnl_whole").over(so_far))
         .withColumn("peak", F.greatest(F.max("cum_pnl").over(so_far), F.lit(0)))
         .withColumn("drawdown", F.col("cum_pnl") - F.col("peak"))
-        .select(
-            "config_id",
-            "trade_date",
-            "cum_pnl",
-            "peak",
-            "drawdown",
-            deepest.alias("max_drawdown"),
-            ratio(F.sum("pnl_whole").over(all_days), -deepest).alias("return_to_drawdown"),
-        )
     )
 
 
-def streaks(days: DataFrame) -> DataFrame:
+def drawdown(days: DataFrame, by: Sequence[str] = CONFIGURATION) -> DataFrame:
+    """The figures of :func:`with_drawdown`, with the deepest fall and the ratio of the total profit to it."""
+    all_days = Window.partitionBy(*by)
+    deepest = F.min("drawdown").over(all_days)
+    return with_drawdown(days, by).select(
+        *by,
+        "trade_date",
+        "cum_pnl",
+        "peak",
+        "drawdown",
+        deepest.alias("max_drawdown"),
+        ratio(F.sum("pnl_whole").over(all_days), -deepest).alias("return_to_drawdown"),
+    )
+
+
+def streaks(days: DataFrame, by: Sequence[str] = CONFIGURATION) -> DataFrame:
     """The longest winning and losing sequence of days, the earliest on a tie. A zero day ends both."""
-    day_no = F.row_number().over(Window.partitionBy("config_id").orderBy("trade_date"))
-    no_within_outcome = F.row_number().over(Window.partitionBy("config_id", "outcome").orderBy("trade_date"))
+    day_no = F.row_number().over(Window.partitionBy(*by).orderBy("trade_date"))
+    no_within_outcome = F.row_number().over(Window.partitionBy(*by, "outcome").orderBy("trade_date"))
 
     def longest(outcome: int, name: str) -> list[Column]:
         best = F.min(F.when(F.col("outcome") == outcome, F.struct((-F.col("length")).alias("minus_length"), "start")))
@@ -120,9 +137,9 @@ def streaks(days: DataFrame) -> DataFrame:
     return (
         days.withColumn("outcome", F.signum("pnl_whole").cast("int"))
         .withColumn("streak", day_no - no_within_outcome)
-        .groupBy("config_id", "outcome", "streak")
+        .groupBy(*by, "outcome", "streak")
         .agg(F.count("*").alias("length"), F.min("trade_date").alias("start"))
-        .groupBy("config_id")
+        .groupBy(*by)
         .agg(*longest(1, "win"), *longest(-1, "loss"))
     )
 
@@ -132,11 +149,11 @@ def hit_counts(days: DataFrame) -> DataFrame:
     return days.groupBy("config_id", "hits").agg(F.count("*").alias("days"))
 
 
-def month_grid(days: DataFrame) -> DataFrame:
+def month_grid(days: DataFrame, by: Sequence[str] = CONFIGURATION) -> DataFrame:
     """Profit per year, in twelve zero-filled month columns and a total."""
     month, pnl = F.month("trade_date"), F.col("pnl_whole")
     months = [sum_where(month == number, pnl).alias(name) for number, name in enumerate(MONTH_COLUMNS, start=1)]
-    years = days.groupBy("config_id", F.year("trade_date").alias("trade_year"))
+    years = days.groupBy(*by, F.year("trade_date").alias("trade_year"))
     return years.agg(*months, F.sum(pnl).alias("total_pnl"))
 
 

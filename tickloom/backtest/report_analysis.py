@@ -1,11 +1,20 @@
 """What exported backtest reports say when they are taken together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.backtest.metrics import headline_figures
+from tickloom.backtest import metrics
 from tickloom.functions.money import AMOUNT, ratio
-from tickloom.sources.reports import SUMMARY_LABELS, day_lines, distinct_reports, report_days, report_figures
+from tickloom.relational.screening import accepted
+from tickloom.sources.reports import (
+    HIT_COUNT_LABEL,
+    SUMMARY_LABELS,
+    day_lines,
+    distinct_reports,
+    legs_hit,
+    report_days,
+    report_figures,
+)
 from tickloom.storage.workspace import materialize
 
 VOLATILITY_BAND = 5
@@ -32,27 +41,51 @@ def results_by_condition(reports: DataFrame) -> DataFrame:
 
 
 def audit_summaries(reports: DataFrame) -> DataFrame:
-    """Each printed summary figure beside the same figure recomputed from the report's day lines.
+    """Every report's summary, hit counts and month grid beside the same figures recomputed from its day lines.
 
-    They disagree when a file was cut off or day lines are damaged. Expiry weeks end on Thursday.
+    There is a row for each summary label of each report, and for each hit count and grid cell that is
+    printed or that the day lines call for. It ``agrees`` only if it is printed and equal, so an empty
+    or cut-off file disagrees, as does one with damaged day lines. Expiry weeks end on Thursday.
     """
-    days = report_days(day_lines(reports)).selectExpr(
-        "report_id AS config_id",
-        "trade_date",
-        "profit AS pnl_whole",
-        "next_day(trade_date - 1, 'THU') AS expiry",
-        "bigint(NULL) AS lots",
-    )
     labels = {column: label for column, label in SUMMARY_LABELS.items() if column not in _NOT_RECOMPUTED}
-    as_printed = [F.col(column).cast(AMOUNT).alias(label) for column, label in labels.items()]
-    recomputed = (
-        headline_figures(materialize(days, "report-days"))
-        .select(F.col("config_id").alias("report_id"), *as_printed)
-        .unpivot("report_id", None, "label", "recomputed")
+    label, key = F.col("label"), ["report_id", "label"]
+    is_tally = (F.col("section") == "grid") | label.endswith(HIT_COUNT_LABEL)
+    printed = report_figures(reports).where(is_tally | label.isin(*labels.values()))
+    expected = reports.select("report_id", F.explode(F.lit(list(labels.values()))).alias("label"))
+    recomputed = F.coalesce("recomputed", F.when(is_tally, F.lit(0).cast(AMOUNT)))
+    return (
+        expected.join(printed, key, "full")
+        .join(_recomputed_figures(reports, labels), key, "full")
+        .select(
+            *key,
+            F.col("figure").alias("printed"),
+            recomputed.alias("recomputed"),
+            (F.isnotnull("section") & F.col("figure").eqNullSafe(recomputed)).alias("agrees"),
+        )
+    )
+
+
+def _recomputed_figures(reports: DataFrame, summary_labels: dict[str, str]) -> DataFrame:
+    """Rows of (report_id, label, recomputed) for the reports that have day lines."""
+    days = accepted(day_lines(reports)).select(
+        F.col("report_id").alias("config_id"),
+        "trade_date",
+        F.col("profit").alias("pnl_whole"),
+        F.next_day(F.date_sub("trade_date", 1), "THU").alias("expiry"),
+        F.lit(None).cast("long").alias("lots"),
+        legs_hit().alias("hits"),
     )
+    days = materialize(days, "report-days")
+
+    def figures(rows: DataFrame, labels: dict[str, str], opening: Column) -> DataFrame:
+        values = [F.col(column).cast(AMOUNT).alias(label) for column, label in labels.items()]
+        wide = rows.select("config_id", opening.alias("opening"), *values)
+        long = wide.unpivot(["config_id", "opening"], None, "label", "recomputed")
+        return long.selectExpr("config_id AS report_id", "concat(opening, label) AS label", "recomputed")
+
+    periods = {column: f"-{month:02d}" for month, column in enumerate(metrics.MONTH_COLUMNS, start=1)}
     return (
-        report_figures(reports)
-        .where((F.col("section") == "summary") & F.col("label").isin(*labels.values()))
-        .join(recomputed, ["report_id", "label"], "left")
-        .selectExpr("report_id", "label", "figure AS printed", "recomputed", "figure <=> recomputed AS agrees")
+        figures(metrics.headline_figures(days), summary_labels, F.lit(""))
+        .union(figures(metrics.hit_counts(days), {"days": HIT_COUNT_LABEL}, F.col("hits")))
+        .union(figures(metrics.month_grid(days), {**periods, "total_pnl": "-total"}, F.col("trade_year")))
     )

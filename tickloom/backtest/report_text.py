@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.backtest import metrics
+from tickloom.backtest.marks import combined_extremes
 from tickloom.functions.money import AMOUNT
 from tickloom.functions.text import MONTHS
 from tickloom.relational.screening import accepted
@@ -100,24 +101,23 @@ _WEEK_BLOCKS = rf"""
 
 
 def days_to_print(runs: DataFrame) -> DataFrame:
-    """One row per configuration and traded day, from settled runs with their extremes.
+    """One row per configuration and traded day, from settled runs with the ``changes`` of their marks.
 
-    With several start times, the day's extremes are the sums of its runs' extremes, which enclose
-    the combined mark at every moment. Market context comes from the earliest run, which spans the rest.
+    With several start times, the day's extremes are those of all its runs taken together. Market
+    context comes from the earliest run, which spans the rest.
     """
     context = ("spot_name", "start_ts", "end_ts", "spot_entry", "spot_exit", "spot_change")
     days = metrics.daily_results(
         runs,
-        F.sum("max_profit").alias("max_profit"),
-        F.sum("max_loss").alias("max_loss"),
+        combined_extremes().alias("extremes"),
         F.min(F.struct("entry_time", *context)).alias("earliest"),
         F.expr(f"collect_list(struct(entry_time, {_LEG_CELLS} AS cells)) AS run_cells"),
     )
-    return days.select("*", "earliest.*").drop("earliest")
+    return days.select("*", "extremes.*", "earliest.*").drop("extremes", "earliest")
 
 
 def render_reports(configs: DataFrame, days: DataFrame) -> DataFrame:
-    """One report per configuration that traded: (report_id, file_name, content).
+    """One report per configuration that traded: (report_id, content).
 
     ``days`` comes from :func:`days_to_print`, with market context, and is read once per section. A
     report gathers one line per trading day, so the calendar bounds its size.
@@ -146,9 +146,5 @@ def render_reports(configs: DataFrame, days: DataFrame) -> DataFrame:
         .join(metrics.headline_figures(days), "config_id")
         .join(lines(metrics.hit_counts(days), "hits", hit_line, "hit_lines"), "config_id")
         .join(lines(metrics.month_grid(days), "trade_year", grid_line, "grid_lines"), "config_id")
-        .selectExpr(
-            "config_id AS report_id",
-            "concat('config_', config_id, '.csv') AS file_name",
-            rf"concat_ws('\n\n', {', '.join(sections)}) AS content",
-        )
+        .selectExpr("config_id AS report_id", rf"concat_ws('\n\n', {', '.join(sections)}) AS content")
     )

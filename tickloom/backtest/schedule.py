@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import last_offset
-from tickloom.functions.clock import at_time
+from tickloom.functions.clock import at_time, in_days
 from tickloom.functions.money import PRICE
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.instruments import watched_indices
-from tickloom.relational.joins import lookup_join, spread
+from tickloom.relational.joins import lookup_join, salted_join, spread
 
 RUN_KEY = ("config_id", "trade_date", "entry_time")
 VOLATILITY_INDEX = "VOL INDEX"
 
 _SLOT_KEY = ("underlying", "spot_name", "step", "entry_time", "end_time")
 
+# One task expands at most about this many start times over their sessions.
+STARTS_PER_SALT = 200
+
 
 def index_bars(equity_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The bars of the watched indices."""
@@ -42,14 +45,16 @@ def market_slots(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
 
     The market is looked up once for all the configurations that share such a slot; ``sharers`` counts
     them. A slot runs from ``start_ts`` to ``end_ts``, and holds the index's first bar in that interval
-    (``entry_ts``, ``spot_entry``) and its last close (``spot_exit``).
+    (``entry_ts``, ``spot_entry``) and its last close (``spot_exit``). Only the days that the
+    configurations span are read.
     """
-    day = F.col("trade_date")
+    day, period = F.col("trade_date"), (F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"))
+    starts = _by_start_time(configs)
+    closes = daily_closes(spot_bars.where(in_days("datetime", *starts.agg(*period).first())))
+    times = starts.groupBy(*_SLOT_KEY).agg(F.count("*").alias("sharers"), *period)
+    sessions = closes.withColumnRenamed("name", "spot_name")
     return (
-        _by_start_time(configs)
-        .groupBy(*_SLOT_KEY)
-        .agg(F.count("*").alias("sharers"), F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"))
-        .join(daily_closes(spot_bars).withColumnRenamed("name", "spot_name"), "spot_name")
+        salted_join(times, sessions, "spot_name", F.struct(*_SLOT_KEY), rows_per_salt=STARTS_PER_SALT)
         .where("trade_date BETWEEN from_date AND to_date")
         .withColumns({"start_ts": at_time(day, F.col("entry_time")), "end_ts": at_time(day, F.col("end_time"))})
         .transform(_with_interval_closes, "spot")
@@ -60,8 +65,8 @@ def market_slots(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
 
 def schedule_runs(configs: DataFrame, slots: DataFrame) -> DataFrame:
     """One run per configuration and slot in its date range, with the columns of both."""
-    starts = spread(_by_start_time(configs).drop("spot_name", "step"), "config_id", "underlying", "entry_time")
-    runs = lookup_join(starts, slots, ["underlying", "entry_time", "end_time"])
+    starts, key = _by_start_time(configs).drop("spot_name", "step"), ["underlying", "entry_time", "end_time"]
+    runs = salted_join(starts, slots, key, "config_id", rows_per_salt=STARTS_PER_SALT)
     return runs.where("trade_date BETWEEN from_date AND to_date").drop("from_date", "to_date")
 
 

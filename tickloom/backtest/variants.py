@@ -1,8 +1,9 @@
 """Two further ways to manage a leg: entering again after a stop, and leaving one lot at a time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.backtest.marks import close_at_money_limits
 from tickloom.backtest.rules import BARS, as_amount, as_price, exit_at, first_exit, profit, stop_level, target_level
 from tickloom.backtest.schedule import RUN_KEY
 from tickloom.backtest.trades import settle
@@ -10,83 +11,119 @@ from tickloom.functions.arrays import evaluated_once, last_offset
 from tickloom.functions.clock import at_time, is_clock_time
 from tickloom.relational.screening import accepted
 
+_BLOCK_BARS = 64
+
 
 def reentries(entered: DataFrame) -> DataFrame:
     """One row per leg and entry: a stopped leg enters again at that bar's close if a bar follows.
 
-    Each entry depends on the exit before it, so a leg's trips are built by a fold. Every trip uses
-    up a bar, which makes one step per bar enough for any number of them.
+    Each entry depends on the exit before it, so one pass over the leg's bars carries the current levels.
+    It notes only where they are reached, block by block, and the trips are worked out from that.
     """
 
-    def trip(bar: str) -> str:
-        entry = f"{BARS}.close[{bar}]"
-        leaving = first_exit(stop_level(entry), target_level(entry), bar, "final_bar")
-        return f"named_struct('bar', {bar}, 'entry', {entry}, 'leaving', {leaving})"
-
-    def extended(earlier_trips: str, bar: str) -> str:
-        """The state of the fold after one more trip; ``next_bar`` is null once the leg is finished."""
-        return f"""transform(array({trip(bar)}), trip -> named_struct(
-            'trips', concat({earlier_trips}, array(trip)),
-            'next_bar', if(trip.leaving.reason = 'stop' AND trip.leaving.bar < final_bar, trip.leaving.bar, NULL)
-        ))[0]"""
+    def walking(entry_bar: str, stops: str, target_bar: str = "int(NULL)") -> str:
+        """The state of the pass. Levels are multiplied by the leg's sign, so a stop is always below."""
+        entry = f"closes[{entry_bar}]"
+        return f"""named_struct('stop', {stop_level(entry)} * leg.sign, 'target', {target_level(entry)} * leg.sign,
+                                'stops', {stops}, 'target_bar', {target_bar})"""
 
-    trips = f"""
+    no_stops = "cast(array() AS array<int>)"
+    through_block = f"""
         aggregate(
-            array_repeat(0, final_bar - first_bar),
-            {extended("array()", "first_bar")},
-            (so_far, unused) -> if(so_far.next_bar IS NULL, so_far, {extended("so_far.trips", "so_far.next_bar")})
-        ).trips"""
+            sequence(start, least(start + {_BLOCK_BARS - 1}, final_bar)),
+            named_struct('stop', done[0].stop, 'target', done[0].target, 'stops', {no_stops}, 'target_bar', int(NULL)),
+            (now, bar) -> CASE
+                WHEN worst[bar] * leg.sign <= now.stop THEN {walking("bar", "array_append(now.stops, bar)")}
+                WHEN best[bar] * leg.sign >= now.target THEN {walking("int(NULL)", "now.stops", "bar")}
+                ELSE now
+            END)"""
+    blocks = f"""
+        aggregate(
+            sequence(first_bar + 1, final_bar + 1, {_BLOCK_BARS}),
+            array({walking("first_bar", no_stops)}),
+            (done, start) ->
+                if(start > final_bar OR done[0].target_bar IS NOT NULL, done, concat(array({through_block}), done)),
+            done -> named_struct('stops', flatten(reverse(done.stops)), 'target_bar', done[0].target_bar))"""
+    exit_price = f"""
+        CASE reason WHEN 'stop' THEN {stop_level("entry")} WHEN 'target' THEN {target_level("entry")}
+                    ELSE closes[final_bar] END"""
     return (
         accepted(entered)
-        .selectExpr("*", f"inline(transform(legs, leg -> (leg, {BARS}.latest[last_bar]))) AS (leg, final_bar)")
-        .selectExpr(*RUN_KEY, "times", "leg", f"posexplode({trips}) AS (offset, trip)")
+        .selectExpr("*", "explode_outer(legs) AS leg")
+        .selectExpr(
+            *RUN_KEY,
+            "times",
+            "leg",
+            "first_bar",
+            f"""stack(1, {BARS}.latest[last_bar], {BARS}.close, if(leg.sign > 0, {BARS}.low, {BARS}.high),
+                      if(leg.sign > 0, {BARS}.high, {BARS}.low)) AS (final_bar, closes, worst, best)""",
+        )
+        .selectExpr("*", f"inline(array({blocks}))")
+        .selectExpr("*", "posexplode_outer(array_prepend(array_remove(stops, final_bar), first_bar)) AS (offset, bar)")
+        .selectExpr(
+            "*",
+            "closes[bar] AS entry",
+            "CASE WHEN offset < size(stops) THEN 'stop' WHEN target_bar IS NULL THEN 'time' ELSE 'target' END AS reason",
+            f"{exit_price} AS exit",
+        )
         .selectExpr(
             *RUN_KEY,
             "leg.leg_no",
             "offset + 1 AS round_no",
-            "times[trip.bar] AS entry_ts",
-            f"{as_price('trip.entry')} AS entry_price",
-            "times[trip.leaving.bar] AS exit_ts",
-            f"{as_price('trip.leaving.price')} AS exit_price",
-            "trip.leaving.reason",
-            f"{as_amount(profit('trip.entry', 'trip.leaving.price'))} AS pnl",
+            "times[bar] AS entry_ts",
+            f"{as_price('entry')} AS entry_price",
+            "times[coalesce(get(stops, offset), target_bar, final_bar)] AS exit_ts",
+            f"{as_price('exit')} AS exit_price",
+            "reason",
+            f"{as_amount(profit('entry', 'exit'))} AS pnl",
         )
     )
 
 
 def enter_hourly(configs: DataFrame) -> DataFrame:
-    """Schedule each configuration every hour from its first start time, up to its repair or end time."""
+    """Schedule the configurations that can scale out every hour, from their first start up to their repair time.
+
+    They are those with a valid repair time before their end time, and a leg that has a stop.
+    """
     hourly = """
         transform(sequence(int(left(get(entry_times, 0), 2)), 23),
                   hour -> format_string('%02d%s', hour, substring(entry_times[0], 3)))"""
-    repair_time = F.when(is_clock_time(F.col("repair_time")), F.col("repair_time"))
-    entry_times = F.expr(f"filter({hourly}, start -> start < least(repair_time, end_time))")
-    return configs.withColumn("repair_time", repair_time).withColumn("entry_times", entry_times)
+    return (
+        configs.where(is_clock_time(F.col("repair_time")) & (F.col("repair_time") < F.col("end_time")))
+        .where("exists(legs, leg -> leg.stop_pct IS NOT NULL OR leg.stop_points IS NOT NULL)")
+        .withColumn("entry_times", F.expr(f"filter({hourly}, start -> start < repair_time)"))
+    )
 
 
 def scale_out(entered: DataFrame) -> DataFrame:
-    """Trade every leg as two equal lots; one row per lot.
+    """Trade every leg as exactly two lots, whatever its stored ``lots``; one row per lot.
 
-    Lot 1 leaves at the leg's stop and lot 2 stays on; both leave at the target. If the repair time
-    comes before the end, each lot still open then is adjusted: it is closed if it is losing
-    (reason 'repair'), and otherwise its stop moves to cost.
+    Lot 1 leaves at the leg's stop and lot 2 stays on; both leave at the target. At the repair time,
+    each lot still open is closed if it is losing (reason 'repair'), and otherwise its stop moves to
+    cost. All lots of a run leave when together they reach its money stop or target.
     """
-    repair_ts = F.least(at_time(F.col("trade_date"), F.col("repair_time")), "end_ts")
+    repair_ts = at_time(F.col("trade_date"), F.col("repair_time"))
+
+    def two_lots(leg: Column) -> Column:
+        lot = leg.withField("lots", F.lit(1)).withField("signed_units", (leg.sign * F.col("lot_size")).cast("long"))
+        return F.array(lot, lot)
+
     stop = f"if(offset % 2 = 0, {stop_level()}, NULL)"
     until_repair = f"transform(legs, (leg, offset) -> {first_exit(stop, target_level(), 'first_bar', 'repair_bar')})"
     exits = f"""
         zip_with(legs, {until_repair}, (leg, early) -> CASE
-            WHEN early.reason != 'time' OR repair_ts = end_ts THEN early
+            WHEN early.reason != 'time' THEN early
             WHEN {profit("leg.entry", "early.price")} < 0 THEN {exit_at("repair_bar", "repair", "early.price")}
             ELSE {first_exit("leg.entry", target_level(), "repair_bar", "last_bar")}
         END)"""
     shown = ("contract", "side", "units", "entry_price", "exit_ts", "exit_price", "reason", "pnl")
     return (
-        accepted(entered)
+        entered.where("reason IS NULL")
         .withColumn("repair_ts", evaluated_once(repair_ts))
         .withColumn("repair_bar", F.expr(f"greatest({last_offset('times', '<= repair_ts')}, first_bar)"))
-        .withColumn("legs", F.expr("flatten(transform(legs, leg -> array(leg, leg)))"))
+        .withColumn("legs", F.flatten(F.transform("legs", two_lots)))
         .withColumn("exits", F.expr(exits))
+        .transform(close_at_money_limits)
         .transform(settle)
         .selectExpr(*RUN_KEY, "entry_ts", "posexplode_outer(legs) AS (offset, lot)")
         .selectExpr(*RUN_KEY, "lot.leg_no", "offset % 2 + 1 AS lot_no", "entry_ts", *(f"lot.{name}" for name in shown))

@@ -1,18 +1,19 @@
-"""Storing backtest results: the day sheet and the exported reports."""
+"""Storing backtest results: the day sheet, results under money limits, and the exported reports."""
 
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.backtest import metrics
 from tickloom.backtest.backtester import Backtester
-from tickloom.backtest.metrics import daily_results
+from tickloom.backtest.marks import squared_off, with_mark_changes
 from tickloom.backtest.report_text import days_to_print, render_reports
 from tickloom.backtest.schedule import RUN_KEY
-from tickloom.backtest.trades import exit_rows
+from tickloom.backtest.trades import exit_rows, settle
 from tickloom.relational.screening import accepted, rejected
 from tickloom.sources.reports import write_report_files
-from tickloom.storage.store import StoredTable, run_together
+from tickloom.storage.store import StoredTable, replace_tables, run_together
 from tickloom.storage.workspace import materialize
 
 DAY_RESULTS = "day_results"
@@ -45,7 +46,7 @@ def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) ->
     results = {
         "day_sheet": sheet,
         "leg_results": exit_rows(runs),
-        DAY_RESULTS: daily_results(runs),
+        DAY_RESULTS: metrics.daily_results(runs),
         "skipped_runs": rejected(runs).select(*RUN_KEY, "reason"),
         "refused_configurations": rejected(configs).select("config_id", "reason"),
     }
@@ -59,13 +60,28 @@ def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) ->
     return run_together(spark, *map(write, results))[0]
 
 
+def write_money_limit_results(backtester: Backtester, configs: DataFrame, folder: str) -> DataFrame:
+    """Run ``configs`` under their money limits and both square-off settings, and return the stored days.
+
+    Also writes ``summary``, with deepest drawdown and streaks, and ``month_grid``, per configuration and setting.
+    """
+    by = ["config_id", "square_off"]
+    days = metrics.with_drawdown(metrics.money_limit_days(squared_off(backtester.exited(configs))), by).drop("peak")
+    days = StoredTable(configs.sparkSession, f"{folder}/money_limit_days").replace(days)
+    deepest = metrics.drawdown(days, by).select(*by, "max_drawdown", "return_to_drawdown").distinct()
+    lots = configs.selectExpr("config_id", "aggregate(legs, 0L, (sum, leg) -> sum + leg.lots) AS lots")
+    summary = metrics.summary(days.join(lots, "config_id"), by).join(deepest, by).join(metrics.streaks(days, by), by)
+    replace_tables(folder, summary=summary, month_grid=metrics.month_grid(days, by))
+    return days
+
+
 def export_reports(backtester: Backtester, configs: DataFrame, folder: str) -> DataFrame:
-    """Store one report per configuration in the ``reports`` table, and write each as a file.
+    """Write one report file per configuration, then list them in the ``reports`` table with path and content.
 
     Every export gets its own folder below ``files``, with one subfolder per report.
     """
-    days = days_to_print(backtester.settled_with_extremes(configs))
+    days = days_to_print(settle(with_mark_changes(backtester.exited(configs))))
     days = materialize(backtester.with_market_context(days), "report-days")
-    reports = StoredTable(configs.sparkSession, f"{folder}/reports").replace(render_reports(configs, days))
-    write_report_files(reports, f"{folder}/files/export={uuid4()}")
-    return reports
+    reports = materialize(render_reports(configs, days), "report-texts")
+    files = write_report_files(reports, f"{folder}/files/export={uuid4()}")
+    return StoredTable(configs.sparkSession, f"{folder}/reports").replace(files.join(reports, "report_id"))

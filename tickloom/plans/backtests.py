@@ -15,7 +15,7 @@ from tickloom.backtest import marks, metrics, straddle, trades, variants
 from tickloom.backtest.backtester import Backtester
 from tickloom.backtest.configurations import DEFAULT_END_TIME, stored_configurations
 from tickloom.backtest.schedule import RUN_KEY, schedule_runs, with_volatility
-from tickloom.jobs.backtests import DAY_RESULTS, export_reports, write_day_sheet
+from tickloom.jobs.backtests import DAY_RESULTS, export_reports, write_day_sheet, write_money_limit_results
 from tickloom.relational.screening import rejected
 from tickloom.sources.tables import Tables
 from tickloom.storage.store import StoredTable, replace_tables
@@ -77,7 +77,10 @@ def leg_reentries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_scale_out_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enter every hour with two lots, shed one at the stop, and adjust the rest at the repair time."""
+    """Enter every hour with two lots, shed one at the stop, and adjust the rest at the repair time.
+
+    This trades the configurations that have a repair time and a stop, within their money limits.
+    """
     backtester, configs = _stored(spark, data_dir)
     return variants.scale_out(backtester.entered(variants.enter_hourly(configs)))
 
@@ -140,6 +143,12 @@ def backtest_day_sheet(
     return write_day_sheet(backtester, configs, output or new_folder(spark, "day-sheet"))
 
 
+def money_limit_backtest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Store day results and statistics under the money limits, squaring off leg by leg and all at the first hit."""
+    backtester, configs = _stored(spark, data_dir)
+    return write_money_limit_results(backtester, configs, output or new_folder(spark, "money-limits"))
+
+
 def backtest_report_export(
     spark: SparkSession, data_dir: str, *, config_ids: Sequence[int] = (), output: str | None = None
 ) -> DataFrame:

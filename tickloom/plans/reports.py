@@ -84,7 +84,7 @@ def report_pnl_by_condition(spark: SparkSession, data_dir: str, *, report_folder
 
 
 def report_summary_audit(spark: SparkSession, data_dir: str, *, report_folder: str | None = None) -> DataFrame:
-    """Recompute each report's summary from its day lines and compare it with the printed one."""
+    """Recompute each report's summary, hit counts and month grid, and flag what is missing or printed otherwise."""
     return report_analysis.audit_summaries(_reports(spark, data_dir, report_folder))
 
 

@@ -63,19 +63,29 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     return files.select(
         F.xxhash64("_metadata.file_path").alias("report_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _unescaped("_metadata.file_name").alias("file_name"),
         F.ltrim("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")).alias("content"),
     )
 
 
-def write_report_files(reports: DataFrame, folder: str) -> None:
-    """Write each report as the one file in the new folder ``<folder>/report_id=<id>``."""
+def write_report_files(reports: DataFrame, folder: str) -> DataFrame:
+    """Write each report as the one file in the new folder ``<folder>/report_id=<id>``.
+
+    Returns each ``report_id`` with the path of its file as ``file_name``.
+    """
     spread(reports.select("report_id", "content"), "report_id").write.partitionBy("report_id").text(folder)
+    files = reports.sparkSession.read.schema("value string, report_id long").text(folder, wholetext=True)
+    return files.select("report_id", _unescaped("_metadata.file_path").alias("file_name"))
+
+
+def _unescaped(address: str) -> Column:
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
     """One report per distinct content: the one with the smallest id."""
-    return reports.groupBy("content").agg(F.min("report_id").alias("report_id"))
+    firsts = reports.groupBy(F.sha2("content", 256)).agg(F.min("report_id").alias("report_id"))
+    return reports.join(firsts, "report_id", "left_semi")
 
 
 def day_lines(reports: DataFrame) -> DataFrame:
@@ -118,13 +128,12 @@ def report_days(lines: DataFrame) -> DataFrame:
 
 def report_legs(lines: DataFrame) -> DataFrame:
     """One typed row per leg cell of the good :func:`day_lines`; misshapen cells have a ``reason``."""
-    leg_cells = F.slice("cells", _CELLS_BEFORE_LEGS + 1, F.size("cells"))
     cell = F.col("cell")
     misshapen = ~has_shape(cell, _LEG_CELL)
     numbers = {"pnl": AMOUNT, "entry_price": PRICE, "exit_price": PRICE, "price_move": PRICE, "strike": "long"}
     return (
         accepted(lines)
-        .select("report_id", "line_no", "trade_date", F.posexplode(leg_cells).alias("offset", "cell"))
+        .select("report_id", "line_no", "trade_date", F.posexplode(_leg_cells()).alias("offset", "cell"))
         .select(
             "report_id",
             "line_no",
@@ -138,6 +147,11 @@ def report_legs(lines: DataFrame) -> DataFrame:
     )
 
 
+def legs_hit() -> Column:
+    """How many legs of one of the :func:`day_lines` show the time at which they hit their stop or target."""
+    return F.size(F.filter(_leg_cells(), lambda cell: part_of(cell, _LEG_CELL, 7) != ""))
+
+
 def report_settings(reports: DataFrame) -> DataFrame:
     """One row per report: its settings, null where unreadable, and its leg definitions in ``legs``."""
     labels = {
@@ -185,6 +199,10 @@ def _cell(number: int) -> Column:
     return F.get("cells", number - 1)
 
 
+def _leg_cells() -> Column:
+    return F.slice("cells", _CELLS_BEFORE_LEGS + 1, F.size("cells"))
+
+
 def _unpack(cell: Column, pattern: str, **kinds: str) -> list[Column]:
     """One typed column per group of ``pattern``, in order."""
     groups = enumerate(kinds.items(), start=1)
