@@ -11,7 +11,7 @@ from tickloom.functions.clock import bucket_start, clock_time_of, month_of, seco
 from tickloom.functions.money import PRICE, ratio
 from tickloom.functions.text import non_empty, part_of, typed_field
 from tickloom.operators.instruments import latest_listing
-from tickloom.relational.joins import lookup_join
+from tickloom.relational.joins import lookup_join, possible_matches
 from tickloom.relational.ordering import greatest_per_key
 from tickloom.relational.screening import first_reason
 from tickloom.schemas import FO_BARS
@@ -54,6 +54,19 @@ def usable_bars(bars: DataFrame) -> DataFrame:
     return finished_bars(bars.where("name IS NOT NULL AND datetime IS NOT NULL").where(has_prices()))
 
 
+def listed_bars(fo_bars: DataFrame, listings: DataFrame, *terms: str) -> DataFrame:
+    """The usable bars of listed contracts, with ``contract``, ``trade_date``, ``underlying``, ``expiry`` and ``terms``.
+
+    Of the master rows in ``listings`` that state all of these, a contract's latest one counts.
+    """
+    stated = ["name", "contract_expiration", *terms]
+    contracts = latest_listing(listings.select("description", "updated_at", *stated).dropna(subset=stated), ["description"])
+    contracts = contracts.selectExpr("description AS name", "name AS underlying", "date(contract_expiration) AS expiry", *terms)
+    bars = usable_bars(possible_matches(fo_bars, listings.selectExpr("description AS name"), ["name"]))
+    named = lookup_join(bars, contracts, "name").withColumnRenamed("name", "contract")
+    return named.withColumn("trade_date", F.to_date("datetime"))
+
+
 def is_future(name: Column) -> Column:
     return name.endswith("FUT")
 

@@ -10,6 +10,7 @@ from tickloom.plans import (
     backtests,
     bars,
     catalogue,
+    derivatives,
     instruments,
     orders,
     positions,
@@ -18,7 +19,7 @@ from tickloom.plans import (
     streams,
 )
 
-AREAS = (instruments, bars, responses, orders, positions, catalogue, audits, backtests, reports, streams)
+AREAS = (instruments, bars, derivatives, responses, orders, positions, catalogue, audits, backtests, reports, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
