@@ -163,7 +163,9 @@ def test_a_long_request_of_an_odd_length_does_not_expand_over_idle_minutes(spark
         SELECT 1L AS call_id, 2 AS segment, 7L AS instrument_id, 90 AS seconds,
                TIMESTAMP_NTZ '2021-06-01' AS start_time, TIMESTAMP_NTZ '2021-08-01' AS end_time""")
     assert ticks.request_spans(request, feed).count() == (date(2021, 7, 16) - date(2021, 6, 3)).days
-    assert rows_of(ticks.requested_bars(request, feed), "close", "bar_start") == [(5, "2021-06-03 09:15:00"), (6, "09:16:30")]
+    assert rows_of(ticks.requested_bars(request, feed), "close", "bar_start") == [
+        (5, "2021-06-03 09:15:00"), (6, "09:16:30")
+    ]
 
 
 def test_gaps_count_at_the_ends_of_the_day_too(spark):

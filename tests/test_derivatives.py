@@ -55,7 +55,9 @@ def test_the_chain_summary_equals_trying_every_strike(spark, tmp_path):
     contracts = {f"{strike}-{kind}": (strike, kind) for strike in (90, 97.5, 100, 110, 150) for kind in (3, 4)}
     bars, expected = [], []
     for day in (f"2021-06-{number:02d}" for number in range(1, 31)):
-        interest = {name: dice.choice([None, 0, 10, 10, 70]) for name in dice.sample(list(contracts), dice.randint(1, 8))}
+        interest = {
+            name: dice.choice([None, 0, 10, 10, 70]) for name in dice.sample(list(contracts), dice.randint(1, 8))
+        }
         for name, oi in interest.items():
             series = [(9, oi and 5, 2), (10, oi, None), (11, None, 1)]
             bars += [bar(name, f"{day} {hour:02d}:00:00", 1, oi=held, volume=volume) for hour, held, volume in series]
@@ -68,7 +70,8 @@ def test_the_chain_summary_equals_trying_every_strike(spark, tmp_path):
         totals = sum(calls), sum(puts), 3 * len(calls), 3 * len(puts), sum(puts) / sum(calls) if sum(calls) else None
         expected.append(("IDX", "2021-07-15", day, len(payouts), *totals, min(payouts, key=payouts.get)))
     master = [option(name, *terms) for name, terms in contracts.items()]
-    assert rows_of(derivatives.option_chain_summary(spark, write_tables(tmp_path, instrument_master=master, fo_bars=bars))) == expected
+    data_dir = write_tables(tmp_path, instrument_master=master, fo_bars=bars)
+    assert rows_of(derivatives.option_chain_summary(spark, data_dir)) == expected
 
 
 def by_bisection(close: float, spot: float | None, strike: float, sign: int, years: float) -> tuple:
@@ -81,7 +84,9 @@ def by_bisection(close: float, spot: float | None, strike: float, sign: int, yea
     def time_value_and_delta(volatility: float) -> tuple[float, float]:
         deviation, side = volatility * sqrt(years), 1 if strike > spot else -1
         upper = log(spot / strike) / deviation + deviation / 2
-        return side * (spot * normal(side * upper) - strike * normal(side * (upper - deviation))), sign * normal(sign * upper)
+        return side * (
+            spot * normal(side * upper) - strike * normal(side * (upper - deviation))
+        ), sign * normal(sign * upper)
 
     wanted, low, high = round(close - max(sign * (spot - strike), 0), 2), 0.001, 10.0
     if not (0 < wanted < min(spot, strike) and time_value_and_delta(low)[0] <= wanted <= time_value_and_delta(high)[0]):

@@ -51,7 +51,8 @@ def test_opening_gap(answer):
         bar("A", "2021-07-13 09:15:00", 0, open=245),
         bar("A", "2021-07-14 09:15:00", 5),
     ]
-    assert answer("opening_gap", "day(trade_date)", "prev_close", "gap_points", "gap_pct", "breakout", equity_bars=bars) == [
+    shown = ("day(trade_date)", "prev_close", "gap_points", "gap_pct", "breakout")
+    assert answer("opening_gap", *shown, equity_bars=bars) == [
         (9, None, None, None, None),
         (12, 200, 10, 5, "none"),
         (13, 250, -5, -2, "below"),
@@ -71,9 +72,13 @@ def test_positions_daywise(answer):
 def test_fill_slippage(answer):
     placed = {1: ["10:00:05", "10:30:00"], 2: ["10:00:20"], 3: ["09:00:00"]}
     events = [{"order_id": order, "order_date": f"2021-07-15 {at}"} for order, times in placed.items() for at in times]
-    ticks = [tick(1, "2021-07-14 15:00:00", 90), tick(2, "10:00:05", 99), tick(3, "10:00:05", 100), tick(4, "10:00:10", 104)]
+    ticks = [
+        tick(1, "2021-07-14 15:00:00", 90), tick(2, "10:00:05", 99), tick(3, "10:00:05", 100), tick(4, "10:00:10", 104)
+    ]
     fills = [booked(1, "B", 10, 101), booked(2, "S", 2, 103.5), booked(3, "B", 5, 95)]
-    assert answer("fill_slippage", positions=fills, order_events=events, ticks=ticks) == [(3, "2021-07-15", 3, 2, 1217, 11)]
+    assert answer("fill_slippage", positions=fills, order_events=events, ticks=ticks) == [
+        (3, "2021-07-15", 3, 2, 1217, 11)
+    ]
 
 
 def test_strategy_scoreboard(answer):
@@ -85,7 +90,8 @@ def test_strategy_scoreboard(answer):
     ]
     events = [{"order_id": order, "subscriber_id": owner} for order, owner in [(1, 10), (1, 10), (2, 10), (3, 11)]]
     fills = [booked(1, "B", 10, 5), booked(2, "S", 10, 8), booked(3, "B", 1, 40)]
-    assert answer("strategy_scoreboard", strategies=strategies, subscribers=subscribers, order_events=events, positions=fills) == [
+    tables = {"strategies": strategies, "subscribers": subscribers, "order_events": events, "positions": fills}
+    assert answer("strategy_scoreboard", **tables) == [
         (1, "s1", 2, 1, 500, 2, 1, -10, 3),
         (2, "s2", 0, 0, 0, 0, 0, 0, 1),
         (3, "s3", 0, 0, 0, 0, 0, 0, 1),
@@ -95,8 +101,12 @@ def test_strategy_scoreboard(answer):
 def test_atm_contract_selection(answer):
     levels = [("SPOT", 1050), ("SPOT", 1150), ("OTHER", 7)]
     quotes = [json.dumps({"MessageCode": 1504, "IndexName": name, "IndexValue": level}) for name, level in levels]
-    master = [option(5, 1000, 3), option(4, 1000, 3), option(6, 1200, 4), option(1, 1000, 4, contract_expiration="2021-07-14")]
-    tables = {"api_calls": [call(1, "quotes", {"listQuotes": quotes})], "watchlist": [INDEX], "instrument_master": master}
+    master = [
+        option(5, 1000, 3), option(4, 1000, 3), option(6, 1200, 4), option(1, 1000, 4, contract_expiration="2021-07-14")
+    ]
+    tables = {
+        "api_calls": [call(1, "quotes", {"listQuotes": quotes})], "watchlist": [INDEX], "instrument_master": master
+    }
     assert answer("atm_contract_selection", **tables) == [
         (1, 0, "IDX", 1050, 1000, "2021-07-22", 4, -1),
         (1, 1, "IDX", 1150, 1200, "2021-07-22", -1, 6),
@@ -107,15 +117,25 @@ def test_atm_contract_selection(answer):
 def test_index_option_listing(answer):
     listed = [option(1, 1000, 3), option(1, 1000, 3), option(2, 1200, 9)]
     others = [option(3, 1050, 3), option(4, 1300, 4), option(5, 1100, 4, series="OPTSTK")]
-    found = answer("index_option_listing", "strike_price", "option_type", instrument_master=listed + others, watchlist=[INDEX])
+    found = answer(
+        "index_option_listing", "strike_price", "option_type", instrument_master=listed + others, watchlist=[INDEX]
+    )
     assert found == [(1000, "CE"), (1000, "CE"), (1200, None)]
 
 
 def test_strike_grid_coverage(answer):
     master = [option(1, 900, 3), option(1, 900, 3), option(2, 900, 3), option(3, 1100, 4), option(4, 1400, 4)]
-    master += [option(5, 1000, 3, updated_at="2021-07-14"), option(6, 1200, 3, contract_expiration="2021-09-01 14:30:00")]
-    bars = [bar("IDX1", "2021-07-31 23:59:59", 1), bar("IDX4", "2020-07-15 10:00:00", 1), bar("IDX4", "2021-08-01 00:00:00", 1)]
-    found = answer("strike_grid_coverage", "strike", "calls", "puts", instrument_master=master, fo_bars=bars, watchlist=[INDEX])
+    master += [
+        option(5, 1000, 3, updated_at="2021-07-14"), option(6, 1200, 3, contract_expiration="2021-09-01 14:30:00")
+    ]
+    bars = [
+        bar("IDX1", "2021-07-31 23:59:59", 1),
+        bar("IDX4", "2020-07-15 10:00:00", 1),
+        bar("IDX4", "2021-08-01 00:00:00", 1),
+    ]
+    found = answer(
+        "strike_grid_coverage", "strike", "calls", "puts", instrument_master=master, fo_bars=bars, watchlist=[INDEX]
+    )
     assert found == [(900, 2, 0), (1000, 0, 0), (1100, 0, 1), (1200, 0, 0)]
 
 
@@ -157,8 +177,12 @@ def test_tick_bar_reconciliation(answer):
 
 
 def test_order_position_reconciliation(answer):
-    events = [{"order_id": order, "cum_qty": filled} for order, filled in [(1, 5), (1, 10), (2, 10), (3, None), (4, 10)]]
-    fills = [booked(1, "B", 10, 1), booked(1, "B", 10, 1), booked(2, "S", 4, 1), booked(3, "B", 1, 1), booked(5, "B", 2, 1)]
+    events = [
+        {"order_id": order, "cum_qty": filled} for order, filled in [(1, 5), (1, 10), (2, 10), (3, None), (4, 10)]
+    ]
+    fills = [
+        booked(1, "B", 10, 1), booked(1, "B", 10, 1), booked(2, "S", 4, 1), booked(3, "B", 1, 1), booked(5, "B", 2, 1)
+    ]
     assert answer("order_position_reconciliation", order_events=events, positions=fills) == [
         (2, 10, 4, "under_booked"),
         (3, 0, 1, "over_booked"),
@@ -190,7 +214,12 @@ DAMAGED_TABLES = {
     "watchlist": [{**INDEX, "lot_size": 25}],
     "equity_bars": [bar("SPOT", "10:00:00", 1000)],
     "strategy_params": [
-        {"id": 1, "underlying": "IDX", "start_time": ["10:00:00"], "legs": [{"side": "BUY", "option_type": "CE", "lots": 1}]}
+        {
+            "id": 1,
+            "underlying": "IDX",
+            "start_time": ["10:00:00"],
+            "legs": [{"side": "BUY", "option_type": "CE", "lots": 1}],
+        }
     ],
 }
 

@@ -36,7 +36,14 @@ def test_one_sale_closes_two_buys_and_opens_a_short_position(spark):
 def test_lots_equal_working_through_a_queue(spark, units_per_slice):
     dice = random.Random(1)
     booked = [
-        fill(number, dice.choice("BS"), dice.choice([1, 2, 5, 40]), dice.randrange(99), f"{dice.randint(10, 19)}:00:00", account)
+        fill(
+            number,
+            dice.choice("BS"),
+            dice.choice([1, 2, 5, 40]),
+            dice.randrange(99),
+            f"{dice.randint(10, 19)}:00:00",
+            account,
+        )
         for number, account in enumerate(dice.choices([0] * 20 + list(range(40)), k=400))
     ]
     queues, expected = defaultdict(deque), []

@@ -129,7 +129,9 @@ def test_exported_files_read_back_as_the_results_they_were_written_from(spark, d
     (export,) = Path(folder, "files").iterdir()
     files = reports.read_report_folder(spark, str(export))
     assert rows_of(files, r"rtrim('\n', content)") == rows_of(exported, "content") != []
-    assert all(Path(row.file_name.removeprefix("file:")).read_text("utf-8") == f"{row.content}\n" for row in exported.collect())
+    assert all(
+        Path(row.file_name.removeprefix("file:")).read_text("utf-8") == f"{row.content}\n" for row in exported.collect()
+    )
 
     lines = reports.day_lines(exported)
     days = backtests.daily_pnl(spark, data_dir)

@@ -130,7 +130,9 @@ def with_page(calls, line: str, lines: int):
 @pytest.mark.parametrize("layout", [CASH_DUMP, DERIVATIVES_DUMP], ids=["cash", "derivatives"])
 def test_a_dump_of_25_megabytes_loads_every_line(spark, folder, layout):
     line = cash_line("#", "N" * 30)
-    calls = with_page(frame(spark, "api_calls", [call(1, "master", segment=layout.segment)]).repartition(1), line, 180_000)
+    calls = with_page(
+        frame(spark, "api_calls", [call(1, "master", segment=layout.segment)]).repartition(1), line, 180_000
+    )
     assert len(line) * 180_000 > 25e6
     assert load_daily_snapshots(calls, layout, folder).count() == 180_000
     assert StoredTable(spark, f"{folder}/quarantine").read().isEmpty()

@@ -141,7 +141,8 @@ def close_at_money_limits(exited: DataFrame) -> DataFrame:
     """Have the legs that are still open at a run's money exit leave there, as 'money_stop' or 'money_target'."""
     is_moment = f"exists(zip_with(legs, exits, (leg, own) -> bar <= own.bar AND {BARS}.latest[bar] = bar), yes -> yes)"
     is_breach = "marks[bar - first_bar] <= money_stop OR marks[bar - first_bar] >= money_target"
-    breaches = f"filter(sequence(first_bar, array_max(exits.bar)), bar -> bar > first_bar AND ({is_breach}) AND {is_moment})"
+    held_bars = "sequence(first_bar, array_max(exits.bar))"
+    breaches = f"filter({held_bars}, bar -> bar > first_bar AND ({is_breach}) AND {is_moment})"
     closed = f"""named_struct(
         'bar', breach,
         'reason', if(marks[breach - first_bar] <= money_stop, 'money_stop', 'money_target'),

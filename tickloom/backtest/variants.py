@@ -63,7 +63,7 @@ def reentries(entered: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             "closes[bar] AS entry",
-            "CASE WHEN offset < size(stops) THEN 'stop' WHEN target_bar IS NULL THEN 'time' ELSE 'target' END AS reason",
+            "if(offset < size(stops), 'stop', if(target_bar IS NULL, 'time', 'target')) AS reason",
             f"{exit_price} AS exit",
         )
         .selectExpr(

@@ -8,10 +8,10 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
-from tickloom.plans.registry import all_queries
+from tickloom.plans.registry import AREAS, all_queries
 from tickloom.session import build_session
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -51,18 +51,19 @@ def _add_command(commands, name: str, query: Callable) -> None:
             command.add_argument(flag, default=argparse.SUPPRESS, help=hint, **_option(setting.annotation))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Sequence[ModuleType] = AREAS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Run one query or job over a folder of tables.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="query")
-    for name, query in all_queries().items():
+    for name, query in all_queries(areas).items():
         _add_command(commands, name, query)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = AREAS) -> None:
+    parser = build_parser(areas)
     settings = vars(parser.parse_args(arguments))
-    query, data_dir, folder = all_queries()[settings.pop("query")], settings.pop("data_dir"), settings.pop("save")
+    query = all_queries(areas)[settings.pop("query")]
+    data_dir, folder = settings.pop("data_dir"), settings.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
     try:

@@ -60,8 +60,10 @@ def listed_bars(fo_bars: DataFrame, listings: DataFrame, *terms: str) -> DataFra
     Of the master rows in ``listings`` that state all of these, a contract's latest one counts.
     """
     stated = ["name", "contract_expiration", *terms]
-    contracts = latest_listing(listings.select("description", "updated_at", *stated).dropna(subset=stated), ["description"])
-    contracts = contracts.selectExpr("description AS name", "name AS underlying", "date(contract_expiration) AS expiry", *terms)
+    complete = listings.select("description", "updated_at", *stated).dropna(subset=stated)
+    contracts = latest_listing(complete, ["description"]).selectExpr(
+        "description AS name", "name AS underlying", "date(contract_expiration) AS expiry", *terms
+    )
     bars = usable_bars(possible_matches(fo_bars, listings.selectExpr("description AS name"), ["name"]))
     named = lookup_join(bars, contracts, "name").withColumnRenamed("name", "contract")
     return named.withColumn("trade_date", F.to_date("datetime"))

@@ -33,7 +33,8 @@ def continuous_series(fo_bars: DataFrame, master: DataFrame) -> DataFrame:
         .transform(materialize, "front-contracts")
     )
     gap = F.when(F.isnotnull("rolled_from"), F.coalesce("spread", "jump"))
-    later_days = Window.partitionBy("underlying").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("underlying").orderBy(F.desc("trade_date"))
+    later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
     adjustments = days.join(_spreads_before_rolls(days, bars), ["contract", "trade_date"], "left").select(
         "contract", "trade_date", F.zeroifnull(F.sum(gap).over(later_days)).cast(AMOUNT).alias("adjustment")
     )

@@ -61,7 +61,9 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
         .withColumn("minute", bucket_start(F.col("ts"), MINUTE))
         .transform(with_possible_match, asked("NOT by_day", "block AS minute"), [*INSTRUMENT, "minute"], "fine_minute")
         .transform(with_possible_match, asked("by_day AND NOT whole", "block AS day"), [*INSTRUMENT, "day"], "fine_day")
-        .selectExpr("*", "stack(3, true, true, true, fine_day, false, true, fine_minute, false, false) AS (used, whole, by_day)")
+        .selectExpr(
+            "*", "stack(3, true, true, true, fine_day, false, true, fine_minute, false, false) AS (used, whole, by_day)"
+        )
         .where("used")
         .selectExpr("*", "if(whole, minute, ts) AS start", "if(by_day, day, minute) AS block")
         .transform(partial_bars, "start", *_BLOCK_KEY)

@@ -1,7 +1,8 @@
 """All ready-made queries, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,11 +23,11 @@ from tickloom.plans import (
 AREAS = (instruments, bars, derivatives, responses, orders, positions, catalogue, audits, backtests, reports, streams)
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(areas: Sequence[ModuleType] = AREAS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every area, in the order in which they are defined."""
     return {
         name: member
-        for area in AREAS
+        for area in areas
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
     }

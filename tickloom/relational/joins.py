@@ -44,7 +44,7 @@ def with_possible_match(rows: DataFrame, wanted: DataFrame, key: Sequence[str],
     keys = wanted.select(*(F.col(column).try_cast(rows.schema[column].dataType).alias(column) for column in key))
     sieve = keys.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
     flagged = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
-    return flagged.select(*rows.columns, F.getbit("_bits", bit).eqNullSafe(1).alias(name))
+    return flagged.withColumn(name, F.getbit("_bits", bit).eqNullSafe(1)).drop("_word", "_bits")
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

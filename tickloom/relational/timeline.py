@@ -96,11 +96,14 @@ def join_asof(
     return lookup_join(requests, answers.drop("_asked"), [*key, time], "left")
 
 
-def _only_as_fine_as_asked(facts: DataFrame, asked: DataFrame, key: Sequence[str], time: str, slice_of: Column) -> DataFrame:
+def _only_as_fine_as_asked(
+    facts: DataFrame, asked: DataFrame, key: Sequence[str], time: str, slice_of: Column
+) -> DataFrame:
     """Drop the facts of keys that nobody asks for, and move those of unasked slices to the slice's start.
 
     No answer changes, but most slices then shrink to one row before they are shuffled.
     """
     sliced = possible_matches(facts, asked, key).withColumn("_slice", slice_of)
     flagged = with_possible_match(sliced, asked.withColumn("_slice", slice_of), [*key, "_slice"], "_is_fine")
-    return flagged.withColumn(time, F.when(F.col("_is_fine"), F.col(time)).otherwise(F.col("_slice"))).select(facts.columns)
+    moment = F.when(F.col("_is_fine"), F.col(time)).otherwise(F.col("_slice"))
+    return flagged.withColumn(time, moment).select(facts.columns)

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import evaluated_once
-from tickloom.functions.json_values import accept_repeated_keys, json_amount, json_object, json_string, json_text, member
+from tickloom.functions.json_values import (
+    accept_repeated_keys,
+    json_amount,
+    json_object,
+    json_string,
+    json_text,
+    member,
+)
 from tickloom.functions.money import AMOUNT
 from tickloom.relational.screening import first_reason
 
@@ -68,7 +75,7 @@ def classify_responses(calls: DataFrame) -> DataFrame:
     outcome = F.when(F.isnull("status_code"), "no_response").otherwise(F.coalesce("failure", F.lit("ok")))
     is_ok = F.col("outcome") == "ok"
     result, text = F.col("result"), F.col("result_text")
-    as_json = F.when(~F.is_variant_null(result), F.coalesce(F.to_json(result), F.when(text.isNotNull(), json_string(text))))
+    as_json = F.when(text.isNotNull(), json_string(text)).when(~F.is_variant_null(result), F.to_json(result))
     return (
         open_envelopes(calls)
         .withColumn("outcome", outcome)

@@ -160,10 +160,10 @@ class BarIngest:
     def add_batch(self, bars: DataFrame, batch_id: int) -> None:
         """Merge one batch into the store and quarantine its rows without a valid key. Safe to repeat."""
         screened = screen_keys(bars)
-        dated = accepted(screened).withColumns({"trade_month": month_of("datetime"), "trade_date": F.to_date("datetime")})
+        labels = {"trade_month": month_of("datetime"), "trade_date": F.to_date("datetime")}
         run_together(
             bars.sparkSession,
-            lambda: self.bars.add(_settled_bars(dated), batch_id),
+            lambda: self.bars.add(_settled_bars(accepted(screened).withColumns(labels)), batch_id),
             lambda: self.quarantine.add(rejected(screened), batch_id),
         )
 
