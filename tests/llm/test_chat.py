@@ -15,7 +15,9 @@ TOOLS = {"add": {"type": "object", "properties": {"x": {"type": "integer"}}, "re
 
 
 def calling(*calls: tuple, role: str = "assistant") -> tuple:
-    return role, None, [(call_id, name, arguments) for call_id, arguments, name in ((*call, "add")[:3] for call in calls)]
+    return role, None, [
+        (call_id, name, arguments) for call_id, arguments, name in ((*call, "add")[:3] for call in calls)
+    ]
 
 
 def answering(call_id: str | None, text: str = "done") -> tuple:
@@ -55,7 +57,9 @@ def test_each_fault_is_named_and_no_turn_is_lost(spark):
 
 
 def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
-    calls = ("sum", '{"x": "${right}", "y": "${left}"}'), ("right", '{"x": "${left}"}'), ("left", '{ "z": [1.50], "x": 1}')
+    calls = ("sum", '{"x": "${right}", "y": "${left}"}'), ("right", '{"x": "${left}"}'), (
+        "left", '{ "z": [1.50], "x": 1}'
+    )
     turns = [(" User", 'Add "é"\n'), answering("sum", "3"), calling(*calls), answering("right"), answering("left")]
     rows = [(1, turn, *row) for turn, row in enumerate(turns)]
     (record,) = format_chats(table(spark, LAYOUT, rows[::-1] + rows), TOOLS).collect()

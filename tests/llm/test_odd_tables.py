@@ -20,7 +20,7 @@ from tickloom.llm.toxicity import score_toxicity
 from tickloom.storage.workspace import materialize
 
 # Names that the operators use internally.
-CLASHING = ("row", "sort_id", "text_hash", "fingerprint", "spans", "values", "item", "label", "n_lines", "a.b")
+CLASHING = ("own:text", "sort_id", "text_hash", "fingerprint", "spans", "values", "item", "label", "n_lines", "a.`b")
 
 
 @pytest.fixture(scope="module")
@@ -48,12 +48,16 @@ def operators(vocabulary, toxicity_models, secret_model):
     }
 
 
-@pytest.mark.parametrize("name", ["simhash", "packing", "quality", "lines", "tokens", "toxicity", "sentences", "secrets"])
+@pytest.mark.parametrize(
+    "name", ["simhash", "packing", "quality", "lines", "tokens", "toxicity", "sentences", "secrets"]
+)
 def test_odd_rows_and_an_empty_table(operators, odd_docs, name):
     result = materialize(operators[name](odd_docs), "result")
     # SimHash keeps one of the five blank texts and one of the repeated rows.
     expected_rows = 7 if name == "simhash" else 12
-    assert rows_of(result, *(f"`{column}`" for column in CLASHING)) == [("mine",) * len(CLASHING)] * expected_rows
+    assert rows_of(
+        result, *(f"`{column.replace('`', '``')}`" for column in CLASHING)
+    ) == [("mine",) * len(CLASHING)] * expected_rows
     nothing = operators[name](odd_docs.limit(0))
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
 

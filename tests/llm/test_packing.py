@@ -60,8 +60,12 @@ def test_breeding_beats_best_fit_decreasing_and_is_repeatable(spark):
 
 
 def test_only_elites_migrate_and_they_go_round_the_ring(spark):
-    packings = table(spark, "name string, island int, is_elite boolean", [("a", 0, True), ("b", 0, False), ("c", 2, True)])
-    assert rows_of(packing._with_migrants(packings, 3), "name", "island") == [("a", 0), ("a", 1), ("b", 0), ("c", 0), ("c", 2)]
+    packings = table(
+        spark, "name string, island int, is_elite boolean", [("a", 0, True), ("b", 0, False), ("c", 2, True)]
+    )
+    assert rows_of(packing._with_migrants(packings, 3), "name", "island") == [
+        ("a", 0), ("a", 1), ("b", 0), ("c", 0), ("c", 2)
+    ]
 
 
 def test_only_long_documents_are_cut(spark):

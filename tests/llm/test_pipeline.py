@@ -34,7 +34,10 @@ def corpus(spark, tmp_path_factory) -> Corpus:
         407: "",
         None: prose(dice, 400),
     }
-    rows = [(number, text, None, None, text and len(text), "mine", "mine", "mine") for number, text in texts.items()]
+    rows = [
+        (number, text, None, None, None if text is None else len(text), "mine", "mine", "mine")
+        for number, text in texts.items()
+    ]
     table(spark, LAYOUT, rows + rows[:3]).write.parquet(f"{folder}/documents.parquet")
     labels = [(number, int(number % 8 == 0)) for number in range(300)]
     table(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
@@ -46,12 +49,13 @@ def test_every_stage_takes_effect_and_the_run_chains_them(spark, corpus, tokeniz
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, corpus.folder), name)
         assert docs.dtypes == corpus.documents().dtypes
-        assert docs.where("NOT n_chars <=> length(text) AND text != '' OR score || secrets || row != 'mineminemine'").isEmpty()
+        assert set(rows_of(docs, "n_chars <=> length(text)", "score", "secrets", "row")) == {(True, *["mine"] * 3)}
         texts[name] = dict(rows_of(docs, "doc_id", "text"))
 
     clean, trimmed, distinct, masked = texts.values()
     assert set(range(408)) - set(clean) == set(range(0, 400, 8))
-    assert {number for number, text in clean.items() if trimmed.get(number) != text} == {400, 402} and 400 not in trimmed
+    assert {number for number, text in clean.items() if trimmed.get(number) != text} == {400, 402}
+    assert 400 not in trimmed
     assert set(trimmed) - set(distinct) == {404, 407} and docs.count() == len(distinct)
     assert masked == {**distinct, 405: distinct[405].replace(KEY, "[REDACTED]")}
 

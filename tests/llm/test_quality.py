@@ -29,7 +29,10 @@ def test_statistics_equal_plain_counting(spark):
     dice = random.Random(1)
     pieces = ["a", "a", "b🙂", "#", "\xa0"]
     texts = [
-        "".join(dice.choice(pieces[: dice.randint(2, 5)]) + dice.choice([" ", " ", "\n", "\r\n", "\v "]) for _ in range(size))
+        "".join(
+            dice.choice(pieces[: dice.randint(2, 5)]) + dice.choice([" ", " ", "\n", "\r\n", "\v "])
+            for _ in range(size)
+        )
         for size in [*range(25), *range(25, 400, 7)]
     ]
     numbers = [str(number) for number in range(70)]

@@ -98,6 +98,8 @@ def test_a_span_grows_until_it_has_enough_sentences_and_words():
 def test_a_passage_inside_other_sentences_loses_its_whole_sentences(spark):
     dice = random.Random(4)
     first, *middle, last = (sentence(dice) for _ in range(6))
-    hosts = [f"Before {first} {' '.join(middle)} {last[:-1]} after.", f"Other {first}  {'\n'.join(middle)} {last[:-1]} too."]
+    hosts = [
+        f"Before {first} {' '.join(middle)} {last[:-1]} after.", f"Other {first}  {'\n'.join(middle)} {last[:-1]} too."
+    ]
     found = by_id(remove_repeated_sentences(documents(spark, hosts)))
     assert [row.text for row in found] == [hosts[0], f"Other {first}  {last[:-1]} too."]

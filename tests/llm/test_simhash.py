@@ -62,7 +62,9 @@ def test_the_index_finds_exactly_the_close_pairs_of_each_shard(distance):
     prints = clustered_prints(distance, 400)
     index = GrayIndex(prints, (prints % np.uint64(3)).astype(np.int64))
     found = [
-        tuple(sorted(index.fingerprints[list(pair)].tolist())) for lot in index.close_pairs(distance) for pair in zip(*lot)
+        tuple(
+            sorted(index.fingerprints[list(pair)].tolist())
+        ) for lot in index.close_pairs(distance) for pair in zip(*lot)
     ]
     pairs = combinations(prints.tolist(), 2)
     assert sorted(found) == [(a, b) for a, b in pairs if a % 3 == b % 3 and are_close(a, b, distance)]
@@ -100,7 +102,9 @@ def test_groups_equal_comparing_all_documents_and_their_first_stays(spark):
     docs = documents(spark, texts)
     found = by_id(simhash.duplicate_groups(docs))
     assert [(row.fingerprint % 2**64, row.component_id) for row in found] == list(zip(prints, expected.values()))
-    assert rows_of(simhash.drop_near_duplicates(docs)) == [(first, texts[first]) for first in sorted(set(expected.values()))]
+    assert rows_of(simhash.drop_near_duplicates(docs)) == [
+        (first, texts[first]) for first in sorted(set(expected.values()))
+    ]
 
 
 def test_null_and_repeated_ids(spark):

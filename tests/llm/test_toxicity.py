@@ -28,7 +28,9 @@ def test_unseen_texts_are_told_apart(spark, toxicity_models):
 
 
 def test_an_unseen_inflection_is_reached_through_its_stem(spark, toxicity_models):
-    assert predictions(spark, toxicity_models, ["ba ZORKFACED, den zorkfacing", "ba quuxfaced, den quuxfacing"]) == [1, 0]
+    assert predictions(
+        spark, toxicity_models, ["ba ZORKFACED, den zorkfacing", "ba quuxfaced, den quuxfacing"]
+    ) == [1, 0]
 
 
 def test_a_long_text_is_judged_by_its_density(spark, toxicity_models):

@@ -75,7 +75,8 @@ def _standardised(turns: DataFrame) -> DataFrame:
 
 def _placed(rows: DataFrame) -> DataFrame:
     """Add ``aside``: null for a row that holds its turn, else the version that names its own record."""
-    versions = rows.dropna(subset=_TURN).groupBy(*_TURN).agg(F.min("version").alias("winner"), F.max("version").alias("last"))
+    by_turn = rows.dropna(subset=_TURN).groupBy(*_TURN)
+    versions = by_turn.agg(F.min("version").alias("winner"), F.max("version").alias("last"))
     disputed = materialize(versions.where("winner != last").drop("last"), "disputed-turns")
     has_no_place = F.isnull("conv_id") | F.isnull("turn") | (F.col("version") != F.col("winner"))
     return lookup_join(rows, disputed, _TURN, "left").withColumn("aside", F.when(has_no_place, F.col("version")))

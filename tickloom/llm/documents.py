@@ -13,6 +13,7 @@ from tickloom.relational.joins import with_possible_match
 # Identifies and orders documents even where ids are null or repeated. Neither part is ever null.
 DOCUMENT = ("sort_id", "text_hash")
 
+_OWN = "own:"
 _LAST_ID = 2**63 - 1
 _DRAWS = 2**40
 
@@ -22,13 +23,20 @@ def clean_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def wrap(docs: DataFrame) -> DataFrame:
-    """Each input row as the struct ``row``, beside its clean ``text`` and its ``DOCUMENT`` key.
+def set_aside(rows: DataFrame, *working: Column | str) -> DataFrame:
+    """The ``working`` columns, beside all of the caller's under names that no working column can clash with."""
+    return rows.select(*(_column(name).alias(_OWN + name) for name in rows.columns), *working)
 
-    Inside the struct, the caller's columns cannot clash with an operator's working columns.
-    """
-    return docs.select(
-        F.struct("*").alias("row"),
+
+def own(name: str) -> Column:
+    """One of the columns that were :func:`set_aside`."""
+    return _column(_OWN + name)
+
+
+def wrap(docs: DataFrame) -> DataFrame:
+    """Set the columns of ``docs`` aside, and work with the clean ``text`` and the ``DOCUMENT`` key."""
+    return set_aside(
+        docs,
         clean_text().alias("text"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("sort_id"),
         F.xxhash64("text").alias("text_hash"),
@@ -36,18 +44,19 @@ def wrap(docs: DataFrame) -> DataFrame:
 
 
 def unwrap(rows: DataFrame, **results: Column) -> DataFrame:
-    """The caller's columns out of ``row``, with ``results`` in place of their namesakes or at the end."""
-    own = [results.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names]
-    return rows.select(*own, *(value.alias(name) for name, value in results.items()))
+    """The columns that were set aside, with ``results`` in place of their namesakes or at the end."""
+    names = [name.removeprefix(_OWN) for name in rows.columns if name.startswith(_OWN)]
+    restored = [results.pop(name.lower(), own(name)).alias(name) for name in names]
+    return rows.select(*restored, *(value.alias(name) for name, value in results.items()))
 
 
 def split_off(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The wrapped rows that may be among the ``listed`` documents, and those that surely are not.
 
-    Only the former then need a join, so the rest of the corpus is never shuffled.
+    Only the former then need a join, so the rest of the corpus is not shuffled.
     """
-    flagged = with_possible_match(rows.select("row", *DOCUMENT), listed, DOCUMENT, "may_be_listed")
-    return flagged.where("may_be_listed").drop("may_be_listed"), flagged.where("NOT may_be_listed").select("row")
+    flagged = with_possible_match(rows.drop("text"), listed, DOCUMENT, "may_be_listed")
+    return flagged.where("may_be_listed"), flagged.where("NOT may_be_listed")
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
@@ -69,3 +78,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples:
     chosen = bounded_sample(known.groupBy("doc_id").agg(F.max("label").alias("label")), max_examples)
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return joined.select(clean_text().alias("text"), "label")
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

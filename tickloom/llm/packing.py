@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import unwrap
+from tickloom.llm.documents import set_aside, unwrap
 from tickloom.llm.genetic import Island
 from tickloom.relational.joins import spread
 from tickloom.relational.ordering import first_per_group
@@ -48,7 +48,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
     ended = F.concat(F.coalesce("ids", F.array()), F.array(F.lit(end_id)))
-    whole = docs.withColumn("ids", ended).select(F.struct("*").alias("row"), "ids")
+    whole = set_aside(docs, ended.alias("ids"))
     starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(capacity))
     return unwrap(
         whole.select("*", F.posexplode(starts).alias("piece", "start")),
@@ -66,7 +66,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, breeding: Breeding
     ``capacity`` cannot be placed and gets nulls. Sequence ids are unique, but not consecutive.
     """
     # The numbering is stored before it is used, so that a retried task cannot change it.
-    numbered = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("item"))
+    numbered = set_aside(pieces, "length", F.monotonically_increasing_id().alias("item"))
     stored = materialize(numbered, "pieces")
     short = stored.where(F.col("length").between(1, capacity - 1)).select(F.col("length").cast("int"), "item")
     shards = short.count() // breeding.shard_pieces + 1

@@ -64,7 +64,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = to
     corpus = Corpus(spark, data_dir)
     scored = toxicity.score_toxicity(corpus.documents(), corpus.toxicity_models(), threshold)
     return scored.select(
-        "doc_id", is_held_out().alias("held_out"), "score", "predicted", "toxic_log_likelihood", "ordinary_log_likelihood"
+        "doc_id", is_held_out().alias(
+            "held_out"
+        ), "score", "predicted", "toxic_log_likelihood", "ordinary_log_likelihood"
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import batch_udf
-from tickloom.llm.documents import DOCUMENT, unwrap, wrap
+from tickloom.llm.documents import DOCUMENT, own, unwrap, wrap
 from tickloom.relational.joins import lookup_join
 from tickloom.storage.workspace import materialize
 
@@ -36,10 +36,10 @@ def remove_repeats(docs: DataFrame, find_passages: PassageFinder) -> DataFrame:
     is_cut = F.isnotnull("spans")
     cut_out = batch_udf(spark, _cut_out, "text string, spans array<struct<start: int, end: int>>")
     joined = lookup_join(rows.drop("text"), cuts, DOCUMENT, "left")
-    edited = joined.withColumn("edit", cut_out(F.when(is_cut, F.make_valid_utf8("row.text")), "spans"))
+    edited = joined.withColumn("edit", cut_out(F.when(is_cut, F.make_valid_utf8(own("text"))), "spans"))
     return unwrap(
         edited,
-        text=F.when(is_cut, F.col("edit.text")).otherwise(F.col("row.text")),
+        text=F.when(is_cut, F.col("edit.text")).otherwise(own("text")),
         removed_spans=F.col("edit.spans"),
         removed_chars=F.aggregate("edit.spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
     )

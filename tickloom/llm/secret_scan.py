@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import bind, evaluated_once
-from tickloom.llm.documents import bounded_sample, clean_text, unwrap, wrap
+from tickloom.llm.documents import bounded_sample, clean_text, own, unwrap, wrap
 from tickloom.llm.forest import Forest, train_forest
 from tickloom.llm.secret_features import features
 from tickloom.storage.workspace import materialize
@@ -70,7 +70,7 @@ def scan_secrets(
     rows = rows.withColumn("secrets", F.filter(places, lambda found: found.score >= threshold))
     return unwrap(
         rows,
-        text=F.when(F.size("secrets") > 0, redacted).otherwise(F.col("row.text")),
+        text=F.when(F.size("secrets") > 0, redacted).otherwise(own("text")),
         n_candidates=F.size("values"),
         n_secrets=F.size("secrets"),
         secrets=F.col("secrets"),
@@ -79,7 +79,8 @@ def scan_secrets(
 
 def findings_for_review(docs: DataFrame, model: SecretModel, path: str | None = None) -> DataFrame:
     """One row per candidate, in the clear. With an ``is_secret`` added by a person, they train the next model."""
-    return _scored_candidates(docs, model, path).select("row.doc_id", "path", F.inline("candidates"))
+    rows = _scored_candidates(docs, model, path)
+    return rows.select(own("doc_id").alias("doc_id"), "path", F.inline("candidates"))
 
 
 def _scored_candidates(docs: DataFrame, model: SecretModel, path: str | None) -> DataFrame:
@@ -109,7 +110,7 @@ def _scored_candidates(docs: DataFrame, model: SecretModel, path: str | None) ->
         "scores": model.forest.scores("features"),
         "ends": bind(strides, _running_totals),
     }
-    rows = wrap(docs).withColumn("path", clean_text(F.col("row")[path].cast("string")) if path else F.lit(""))
+    rows = wrap(docs).withColumn("path", clean_text(own(path).cast("string")) if path else F.lit(""))
     for name, value in steps.items():
         rows = rows.withColumn(name, evaluated_once(value))
     return rows.withColumn("candidates", F.transform("contexts", located))

@@ -126,7 +126,7 @@ _RECIPES = (
 def seed_findings(
     spark: SparkSession, dictionary: Sequence[str], count: int = SEED_FINDINGS, seed: int = 0
 ) -> DataFrame:
-    """``count`` made-up rows of (is_secret, value, before, after, path), with words from the start of ``dictionary``."""
+    """``count`` made-up rows of (is_secret, value, before, after, path), worded from the start of ``dictionary``."""
     words = F.split(F.lit(" ".join(dictionary[:_COMMON_WORDS]) or "word"), " ")
     recipe = (F.col("id") % len(_RECIPES)).cast("int")
 
@@ -145,16 +145,15 @@ def _pick(choices: Column, draw: Column) -> Column:
 
 def _filled(template: Column, words: Column, draw: Column) -> Column:
     """The template with each slot filled in. Splitting at the brackets leaves the slots at the odd places."""
-    alphabets = F.create_map(*(F.lit(part) for entry in _ALPHABETS.items() for part in entry))
+    alphabets = F.map_from_arrays(
+        F.lit(list(_ALPHABETS)), F.array(*(F.split(F.lit(letters), "") for letters in _ALPHABETS.values()))
+    )
 
     def fill(part: Column, place: Column) -> Column:
         kind, least, most = (F.get(F.split(part, " "), at) for at in range(3))
         slot_draw = F.xxhash64(draw, place)
         word, length = _pick(words, slot_draw), _pick(F.sequence(least.cast("int"), most.cast("int")), slot_draw)
-        characters = F.transform(
-            F.sequence(F.lit(1), length),
-            lambda at: F.substr(alphabets[kind], F.pmod(F.hash(slot_draw, at), F.length(alphabets[kind])) + 1, F.lit(1)),
-        )
+        characters = F.transform(F.sequence(F.lit(1), length), lambda at: _pick(alphabets[kind], F.hash(slot_draw, at)))
         return (
             F.when(place % 2 == 0, part)
             .when(kind == "word", word)

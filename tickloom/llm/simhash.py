@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from tickloom.llm.batches import batch_udf, ranges, unnest
 from tickloom.llm.components import connected_components
-from tickloom.llm.documents import DOCUMENT, split_off, unwrap, wrap
+from tickloom.llm.documents import DOCUMENT, own, split_off, unwrap, wrap
 from tickloom.llm.gray_index import GrayIndex
 from tickloom.relational.joins import lookup_join, spread
 from tickloom.relational.ordering import first_per_group
@@ -75,7 +75,7 @@ def drop_near_duplicates(
     suspects, others = split_off(wrap(docs), contested)
     # Repeated rows shrink before their shuffle, which then serves the join as well.
     kept = suspects.dropDuplicates(DOCUMENT).join(contested.where("goes"), list(DOCUMENT), "left_anti")
-    return unwrap(kept.select("row").union(others))
+    return unwrap(kept.unionByName(others))
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Array:
@@ -111,7 +111,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     fingerprint = batch_udf(docs.sparkSession, partial(fingerprints_of, shingle_words=shingle_words), "long")
-    return materialize(wrap(docs).select("row.doc_id", *DOCUMENT, fingerprint("text").alias("fingerprint")), "prints")
+    prints = wrap(docs).select(own("doc_id").alias("doc_id"), *DOCUMENT, fingerprint("text").alias("fingerprint"))
+    return materialize(prints, "prints")
 
 
 def _with_roots(distinct: DataFrame, max_distance: int, max_shard_size: int) -> DataFrame:

@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import evaluated_once
 from tickloom.llm.batches import batch_udf, nest, offsets_of
-from tickloom.llm.documents import DOCUMENT, labelled_texts, unwrap, wrap
+from tickloom.llm.documents import DOCUMENT, labelled_texts, set_aside, unwrap, wrap
 from tickloom.llm.kneser_ney import CLASSES, ClassModels, expression_keys, fit_class_models
 from tickloom.relational.joins import lookup_join
 
@@ -64,8 +63,7 @@ def score_toxicity(
 
 def drop_toxic(docs: DataFrame, models: ClassModels, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return unwrap(score_toxicity(rows, models, threshold).where("predicted = 0"))
+    return unwrap(score_toxicity(set_aside(docs, "doc_id", "text"), models, threshold).where("predicted = 0"))
 
 
 def _with_weight_sums(rows: DataFrame, models: ClassModels, max_broadcast: int) -> DataFrame:
@@ -89,7 +87,7 @@ def _with_weight_sums(rows: DataFrame, models: ClassModels, max_broadcast: int)
         return nest(offsets_of(is_other.sum(axis=1))[offsets], keys[is_other])
 
     sums = batch_udf(spark, frequent_sums, "n_words long, toxic double, ordinary double")("text")
-    scored = rows.withColumn("sums", evaluated_once(sums)).select("row", *DOCUMENT, "sums.*")
+    scored = rows.select("*", F.inline(F.array(sums)))
     if not min_count:
         return scored
 
