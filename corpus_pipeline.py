@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import Corpus, packing_manifest
-from tickloom.llm.documents import unwrap
+from tickloom.llm.documents import own, set_aside, unwrap
 from tickloom.llm.line_dedup import remove_repeated_lines
 from tickloom.llm.secret_scan import scan_secrets
 from tickloom.llm.simhash import drop_near_duplicates
@@ -29,8 +29,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out chunks of lines that occur earlier, and drop the documents that this leaves blank."""
-    cut = remove_repeated_lines(_for_editing(docs))
-    return _edited(cut.where((F.col("removed_chars") == 0) | F.col("text").rlike(r"\S")))
+    cut = remove_repeated_lines(set_aside(docs, "doc_id", "text"))
+    return _edited(docs, cut.where((F.col("removed_chars") == 0) | F.col("text").rlike(r"\S")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials. Every document stays."""
-    return _edited(scan_secrets(_for_editing(docs, "source"), Corpus(spark, sf_dir).secret_model(), path="source"))
+    model = Corpus(spark, sf_dir).secret_model()
+    return _edited(docs, scan_secrets(set_aside(docs, "doc_id", "text", "source"), model, path="source"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,19 +66,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _for_editing(docs: DataFrame, *needed: str) -> DataFrame:
-    """What an operator reads, with the whole input in ``row``, where its results cannot replace a column."""
-    return docs.select("doc_id", "text", *needed, F.struct("*").alias("row"))
-
-
-def _edited(rows: DataFrame) -> DataFrame:
-    """The input's columns with the new text, and with ``n_chars`` brought up to date where the text changed."""
+def _edited(docs: DataFrame, result: DataFrame) -> DataFrame:
+    """The columns of ``docs`` with the result's text, and with ``n_chars`` brought up to date where that changed."""
     changes = {"text": F.col("text")}
-    for field in rows.schema["row"].dataType:
-        if field.name == "n_chars":
-            is_changed = F.col("text") != F.col("row.text")
-            changes["n_chars"] = F.when(is_changed, F.length("text").cast(field.dataType)).otherwise(F.col("row.n_chars"))
-    return unwrap(rows, **changes)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(F.col("text") != own("text"), length).otherwise(own("n_chars"))
+    return unwrap(result, **changes)
 
 
 if __name__ == "__main__":
