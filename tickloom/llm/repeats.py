@@ -1,19 +1,20 @@
 """Removing every occurrence of a passage but its first in the corpus: the part that all such operators share.
 
 Passages are first counted by hash alone. Only those whose hash recurs are compared by content, and
-only the documents that lose something are rewritten. Firsts are found by aggregation and looked up by
+only the documents that lose something are shuffled. Firsts are found by aggregation and looked up by
 joins that split hot keys, so a passage may occur in any share of the documents.
 """
 
 from collections.abc import Callable, Iterable
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import batch_udf
-from tickloom.llm.documents import DOCUMENT, own, unwrap, wrap
-from tickloom.relational.joins import lookup_join
+from tickloom.llm.batches import batch_udf, unnest
+from tickloom.llm.documents import DOCUMENT, own, split_off, unwrap, wrap
+from tickloom.relational.joins import lookup_join, possible_matches
 from tickloom.storage.workspace import materialize
 
 # Start and end in characters, a signed 64-bit hash, and the bytes that decide whether two passages are equal.
@@ -33,15 +34,16 @@ def remove_repeats(docs: DataFrame, find_passages: PassageFinder) -> DataFrame:
     spark, rows = docs.sparkSession, wrap(docs)
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     cuts = materialize(_later_occurrences(rows, find_passages).groupBy(*DOCUMENT).agg(spans), "cuts")
-    is_cut = F.isnotnull("spans")
+    touched, untouched = split_off(rows, cuts)
     cut_out = batch_udf(spark, _cut_out, "text string, spans array<struct<start: int, end: int>>")
-    joined = lookup_join(rows.drop("text"), cuts, DOCUMENT, "left")
-    edited = joined.withColumn("edit", cut_out(F.when(is_cut, F.make_valid_utf8(own("text"))), "spans"))
+    edit = cut_out(F.when(F.isnotnull("spans"), F.make_valid_utf8(own("text"))), F.coalesce("spans", F.array()))
+    edited = lookup_join(touched, cuts, DOCUMENT, "left").withColumn("edit", edit)
+    removed = F.coalesce("edit.spans", F.array())
     return unwrap(
-        edited,
-        text=F.when(is_cut, F.col("edit.text")).otherwise(own("text")),
-        removed_spans=F.col("edit.spans"),
-        removed_chars=F.aggregate("edit.spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
+        edited.unionByName(untouched, allowMissingColumns=True),
+        text=F.coalesce("edit.text", own("text")),
+        removed_spans=removed,
+        removed_chars=F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
     )
 
 
@@ -58,7 +60,7 @@ def _later_occurrences(rows: DataFrame, find_passages: PassageFinder) -> DataFra
     recurring = materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"), "recurring")
 
     passages = batch_udf(spark, passages_of, "array<struct<start: int, end: int, hash: long, content: binary>>")
-    found = rows.select(*DOCUMENT, F.inline(passages("text")))
+    found = possible_matches(rows.select(*DOCUMENT, F.inline(passages("text"))), recurring, ["hash"])
     suspects = materialize(lookup_join(found, recurring, "hash", "left_semi"), "suspects")
 
     place = F.struct(*DOCUMENT, "start")
@@ -67,9 +69,11 @@ def _later_occurrences(rows: DataFrame, find_passages: PassageFinder) -> DataFra
 
 
 def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+    offsets, spans = unnest(span_lists)
+    starts, ends = (spans.field(name).to_numpy().tolist() for name in ("start", "end"))
     kept, removed = [], []
-    for text, spans in zip(texts.to_pylist(), span_lists.to_pylist()):
-        merged = _merged((span["start"], span["end"]) for span in spans or ())
+    for text, (first, last) in zip(texts.to_pylist(), pairwise(offsets)):
+        merged = _merged(zip(starts[first:last], ends[first:last]))
         edges = [0, *(edge for span in merged for edge in span), None]
         kept.append(text and "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
         removed.append(merged)
