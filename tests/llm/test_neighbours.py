@@ -43,7 +43,7 @@ def test_recall_against_brute_force(spark, kind):
 def test_a_usual_query_verifies_only_a_share_of_the_vectors(kind, share):
     matrix = sample(kind)
     index = CollisionIndex(matrix, 20, 128, 0.95, seed=0)
-    assert np.median([len(index.candidates(query)) for query in matrix[:50]]) < share * len(matrix)
+    assert np.median([len(index.verified(query)[0]) for query in matrix[:50]]) < share * len(matrix)
 
 
 def test_ties_go_to_the_smaller_id_however_many_copies_there_are(spark):
@@ -56,7 +56,9 @@ def test_ties_go_to_the_smaller_id_however_many_copies_there_are(spark):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
-    rows = [(0, [1, 0]), (1, [-2, 1]), (1, [-2, 1]), (2, [3, 0]), (3, [1, 1, 1]), (None, [9, 9]), *enumerate(unusable, 4)]
+    rows = [
+        (0, [1, 0]), (1, [-2, 1]), (1, [-2, 1]), (2, [3, 0]), (3, [1, 1, 1]), (None, [9, 9]), *enumerate(unusable, 4)
+    ]
     vectors = table(spark, LAYOUT, rows)
     assert rows_of(nearest_neighbours(vectors, vectors.where("vec_id != 1"))) == [
         (0, 1, 2, 3),
@@ -64,4 +66,5 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
         (2, 1, 0, 3),
         (2, 2, 1, -6),
     ]
-    assert nearest_neighbours(vectors.limit(0), vectors).isEmpty() and nearest_neighbours(vectors, vectors.limit(0)).isEmpty()
+    assert nearest_neighbours(vectors.limit(0), vectors).isEmpty()
+    assert nearest_neighbours(vectors, vectors.limit(0)).isEmpty()

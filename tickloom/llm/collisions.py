@@ -17,6 +17,7 @@ import numpy as np
 _HALF_WINDOW = 1.7
 _RADIUS_GROWTH = 2.0
 _MIN_RADIUS = 0.05
+_ROUNDING = 1e-12
 # The first radius is the usual distance to the last wanted neighbour, among so many of the vectors.
 _RADIUS_SAMPLE = 16
 
@@ -33,7 +34,7 @@ class CollisionIndex:
         scaled = vectors / np.abs(vectors).max()
         self._scaled = scaled / np.linalg.norm(scaled, axis=1).max()
         lift = np.sqrt(np.maximum(1 - np.square(self._scaled).sum(axis=1), 0))
-        directions = np.random.default_rng(seed).standard_normal((projections, vectors.shape[1] + 1))
+        directions = _random_directions(projections, vectors.shape[1] + 1, seed)
         self._directions = directions[:, :-1]
 
         # The sorted arrays lie end to end, each shifted into a range of its own, so one search serves all.
@@ -54,26 +55,31 @@ class CollisionIndex:
 
     def search(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions and exact inner products of the nearest vectors found; ties go to the earlier position."""
-        candidates = self.candidates(query)
-        scores = (self._vectors[candidates] * query).sum(axis=1)
+        candidates, products = self.verified(query)
+        # A matrix product may round copies differently, so all that come close are scored row by row.
+        finalists = np.sort(candidates[products >= np.partition(products, -self._k)[-self._k] - _ROUNDING])
+        scores = (self._vectors[finalists] * query).sum(axis=1)
         best = np.argsort(-scores, kind="stable")[: self._k]
-        return candidates[best], scores[best]
+        return finalists[best], scores[best]
 
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        """The ascending positions of the vectors that reach the threshold at the final radius."""
+    def verified(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the vectors that reach the threshold, each verified once, and their scaled products."""
         direction = _unit(query)
         centres = self._directions @ direction
-        low = high = np.searchsorted(self._values, centres + self._shifts)
+        low = high = self._position(centres)
         collisions, radius = np.zeros(len(self._vectors), np.int64), self._first_radius
+        is_verified, found, products = np.zeros(len(self._vectors), bool), [], []
         while True:
             new_low, new_high = (self._position(centres + side * _HALF_WINDOW * radius) for side in (-1, 1))
             collisions = self._widened(collisions, low, high, new_low, new_high)
             low, high = new_low, new_high
-            found = np.flatnonzero(collisions >= self._threshold)
-            needed = self._kth_distance(self._scaled[found] @ direction)
+            found.append(np.flatnonzero((collisions >= self._threshold) & ~is_verified))
+            products.append(self._scaled.take(found[-1], axis=0) @ direction)
+            is_verified[found[-1]] = True
+            needed = self._kth_distance(np.concatenate(products))
             if needed <= radius:
-                return found
-            radius = min(_RADIUS_GROWTH * radius, needed + 1e-6)
+                return np.concatenate(found), np.concatenate(products)
+            radius = min(_RADIUS_GROWTH * radius, needed + _ROUNDING)
 
     def _position(self, values: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._values, np.clip(values, -self._reach, self._reach) + self._shifts)
@@ -98,6 +104,13 @@ class CollisionIndex:
         return sqrt(max(2 - 2 * np.partition(products, -self._k)[-self._k], 0))
 
 
+def _random_directions(count: int, dimensions: int, seed: int) -> np.ndarray:
+    """Standard normal vectors in orthogonal sets, which make a collision count vary less than independent ones."""
+    random = np.random.default_rng(seed)
+    sets = [random.standard_normal((dimensions, min(dimensions, count - done))) for done in range(0, count, dimensions)]
+    return np.vstack([np.linalg.qr(each).Q.T for each in sets]) * np.sqrt(random.chisquare(dimensions, (count, 1)))
+
+
 def _unit(vector: np.ndarray) -> np.ndarray:
     scaled = vector / np.abs(vector).max()
     return scaled / np.linalg.norm(scaled)
