@@ -126,8 +126,8 @@ def hamming_links(
     distinct: DataFrame, max_distance: int = MAX_DISTANCE, max_shard_size: int = MAX_SHARD_SIZE
 ) -> DataFrame:
     """Links (node, other) that connect the same values of ``fingerprint`` as all pairs within the distance."""
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"the distance must be from 0 to {BITS - 1} bits")
+    if not 0 <= max_distance < BITS // 2:
+        raise ValueError(f"the distance must be at least 0 and under {BITS // 2} bits, which unrelated texts differ in")
 
     def search(bundle: pa.Table) -> pa.Table:
         index = GrayIndex(bundle["fingerprint"].to_numpy().view(np.uint64), bundle["shard"].to_numpy())
@@ -148,16 +148,17 @@ def _shards(distinct: DataFrame, max_distance: int, max_shard_size: int) -> Data
     limit = max(max_shard_size, 2**max_distance)
     settled, crowded, masks = [], distinct.selectExpr("fingerprint", "0L AS mask"), {0}
     while True:
-        finer = {mask: _finer_masks(mask, max_distance + 1) for mask in masks}
-        table = ", ".join(f"{mask}L, array({', '.join(f'{each}L' for each in finer[mask])})" for mask in finer)
+        finer = {mask: ", ".join(f"{each}L" for each in _finer_masks(mask, max_distance + 1)) for mask in masks}
+        table = ", ".join(f"{mask}L, array({listed})" for mask, listed in finer.items())
         dealt = crowded.selectExpr("fingerprint", f"explode(map({table})[mask]) AS mask")
         dealt = dealt.withColumn("shard", F.expr("xxhash64(mask, fingerprint & mask)"))
-        too_large = materialize(dealt.groupBy("shard").count().where(F.col("count") > float(limit)), "large-shards")
-        if too_large.isEmpty():
+        too_large = materialize(dealt.groupBy("mask", "shard").count().where(F.col("count") > limit), "large-shards")
+        masks = {row.mask for row in too_large.select("mask").distinct().collect()}
+        if not masks:
             return reduce(DataFrame.union, settled, dealt.select("shard", "fingerprint"))
-        sized = materialize(lookup_join(dealt, too_large, "shard", "left"), "shards")
+        sized = materialize(lookup_join(dealt, too_large, ["mask", "shard"], "left"), "shards")
         settled.append(sized.where("count IS NULL").select("shard", "fingerprint"))
-        crowded, masks = sized.where("count IS NOT NULL"), set().union(*finer.values())
+        crowded = sized.where("count IS NOT NULL")
 
 
 def _finer_masks(mask: int, blocks: int) -> list[int]:
