@@ -39,9 +39,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials. Every document stays."""
-    model = Corpus(spark, sf_dir).secret_model()
-    return _edited(docs, scan_secrets(set_aside(docs, "doc_id", "text", "source"), model, path="source"))
+    """Mask credentials, taking ``source`` as a document's path if there is one. Every document stays."""
+    path = F.col("source") if "source" in docs.columns else F.lit("")
+    rows = set_aside(docs, "doc_id", "text", path.alias("path"))
+    return _edited(docs, scan_secrets(rows, Corpus(spark, sf_dir).secret_model(), "path"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
