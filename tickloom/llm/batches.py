@@ -1,6 +1,10 @@
 """Working on a batch of rows at a time in Arrow and numpy, inside Spark's tasks."""
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 1024**2
+PATIENCE_SECONDS = 3.0
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -22,8 +27,36 @@ def limit_batches(spark: SparkSession) -> None:
 
 def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """``function`` from Arrow arrays to an Arrow array, as a column function over small batches."""
+
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in without_stalling(batches):
+            yield function(*columns) if isinstance(columns, tuple) else function(columns)
+
     limit_batches(spark)
-    return F.arrow_udf(lambda *columns: function(*columns), result_type)
+    return F.arrow_udf(apply, result_type)
+
+
+def without_stalling(batches: Iterator, patience: float = PATIENCE_SECONDS) -> Iterator:
+    """``batches`` as they are, but one more is fetched for each ``patience`` seconds that the caller is busy.
+
+    A worker and its executor talk over one connection. If it fills up in both directions and a packet is
+    dropped, Linux can leave the worker's write blocked for good, unless the worker also reads.
+    """
+    batches, fetched = iter(batches), deque()
+
+    def fetch_until(resumed: Event) -> None:
+        while not resumed.wait(patience) and (following := list(islice(batches, 1))):
+            fetched.extend(following)
+
+    with ThreadPoolExecutor(1) as helper:
+        while (batch := fetched.popleft() if fetched else next(batches, None)) is not None:
+            resumed = Event()
+            fetching = helper.submit(fetch_until, resumed)
+            try:
+                yield batch
+            finally:
+                resumed.set()
+            fetching.result()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import flat_map, limit_batches, nest, offsets_of, unnest
+from tickloom.llm.batches import flat_map, limit_batches, nest, offsets_of, unnest, without_stalling
 from tickloom.relational.joins import lookup_join
 from tickloom.storage.workspace import materialize
 
@@ -92,7 +92,9 @@ def fit_class_models(examples: DataFrame) -> ClassModels:
         F.col("share").alias("word_share"),
         *(unigram[name].alias(f"{name}_unigram") for name in CLASSES),
     )
-    pairs = pairs.selectExpr("key", "count", "toxic", "shiftrightunsigned(key, 32) AS first", "key & 4294967295 AS last")
+    pairs = pairs.selectExpr(
+        "key", "count", "toxic", "shiftrightunsigned(key, 32) AS first", "key & 4294967295 AS last"
+    )
     pairs = lookup_join(lookup_join(pairs, last_words, "last"), words.selectExpr("key AS first", "freed"), "first")
     pairs = materialize(pairs.withColumn("share", _toxic_share(F.col("word_share"))), "pairs")
     followers = pairs.groupBy(F.col("first").alias("key")).agg(
@@ -146,7 +148,7 @@ def _checksums(words: pa.Array) -> np.ndarray:
 
 def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each batch's pairs by the word before them, and pack the counts into one row per bucket of pairs."""
-    for batch in batches:
+    for batch in without_stalling(batches):
         offsets, words = _word_ids(batch["text"])
         first = np.roll(words, 1)
         pair = first << 32 | words
