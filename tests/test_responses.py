@@ -43,7 +43,7 @@ def test_responses_are_classified_and_errors_keep_their_body(spark, tmp_path, fo
     calls = [call(number, "balance", **columns) for number, (columns, _) in enumerate(cases)]
     result = response_ingest(spark, write_tables(tmp_path, api_calls=calls), output=folder)
     assert rows_of(result, "call_id", "outcome") == [(number, outcome) for number, (_, outcome) in enumerate(cases)]
-    assert rows_of(result.where("errors IS NOT NULL OR has_result"), "call_id", "errors") == [(10, "no id")]
+    assert rows_of(result.where("errors IS NOT NULL OR has_result"), "call_id", "errors") == [(13, "no id")]
     errors = StoredTable(spark, f"{folder}/errors").read()
     assert rows_of(errors, "call_id", "body") == [(logged["call_id"], logged["body"]) for logged in calls[:-1]]
 
@@ -129,7 +129,7 @@ def with_page(calls, line: str, lines: int):
 
 @pytest.mark.parametrize("layout", [CASH_DUMP, DERIVATIVES_DUMP], ids=["cash", "derivatives"])
 def test_a_dump_of_25_megabytes_loads_every_line(spark, folder, layout):
-    line = cash_line("#", "N" * 30)
+    line = cash_line("#", "N" * 32)
     calls = with_page(
         frame(spark, "api_calls", [call(1, "master", segment=layout.segment)]).repartition(1), line, 180_000
     )

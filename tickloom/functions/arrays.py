@@ -20,6 +20,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def fields_evaluated_once(struct: Column) -> Column:
+    """Like :func:`evaluated_once`, with a column for each field.
+
+    Prefer it to several of those in a row: Spark 4.1 can lose a column when it prunes a struct below them.
+    """
+    return F.inline(F.array(struct))
+
+
 def last_offset(ascending: str, comparison: str) -> str:
     """SQL for the offset of the last element below a bound, by binary search; -1 if there is none.
 

@@ -74,8 +74,8 @@ def write_report_files(reports: DataFrame, folder: str) -> DataFrame:
     Returns each ``report_id`` with the path of its file as ``file_name``.
     """
     spread(reports.select("report_id", "content"), "report_id").write.partitionBy("report_id").text(folder)
-    files = reports.sparkSession.read.schema("value string, report_id long").text(folder, wholetext=True)
-    return files.select("report_id", _unescaped("_metadata.file_path").alias("file_name"))
+    files = reports.sparkSession.read.schema("value string, report_id string").text(folder, wholetext=True)
+    return files.select(F.col("report_id").cast("long"), _unescaped("_metadata.file_path").alias("file_name"))
 
 
 def _unescaped(address: str) -> Column:

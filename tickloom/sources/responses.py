@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import evaluated_once
+from tickloom.functions.arrays import bind, fields_evaluated_once
 from tickloom.functions.json_values import (
     accept_repeated_keys,
     json_amount,
@@ -30,7 +30,7 @@ def open_envelopes(calls: DataFrame) -> DataFrame:
     """
     accept_repeated_keys(calls.sparkSession)
     is_json = F.col("content_type").contains("json").eqNullSafe(True)
-    body, envelope, oversized = F.col("body"), F.col("envelope"), F.col("oversized")
+    envelope, oversized = F.col("envelope"), F.col("oversized")
 
     def text_of(name: str) -> Column:
         return F.coalesce(json_text(envelope, f"$.{name}"), oversized[name])
@@ -49,14 +49,19 @@ def open_envelopes(calls: DataFrame) -> DataFrame:
     )
     result = member(envelope, "$.result")
     result_text = F.when(envelope.isNull() | (F.schema_of_variant(result) == "STRING"), text_of("result"))
-    as_texts = F.when(is_json & envelope.isNull(), json_object(body, "map<string, string>"))
     parts = {"failure": failure, "description": text_of("description"), "result": result, "result_text": result_text}
-    return (
-        calls.withColumn("envelope", evaluated_once(F.when(is_json, json_object(body))))
-        .withColumn("oversized", evaluated_once(as_texts))
-        .withColumns(parts)
-        .drop("envelope", "oversized")
-    )
+    parsed = calls.select("*", fields_evaluated_once(_parsed(F.when(is_json, F.col("body")))))
+    return parsed.withColumns(parts).drop("envelope", "oversized")
+
+
+def _parsed(body: Column) -> Column:
+    """A body's object as the variant ``envelope``, or as the map of texts ``oversized`` if it does not fit one."""
+
+    def with_fallback(envelope: Column) -> Column:
+        as_texts = F.when(envelope.isNull(), json_object(body, "map<string, string>"))
+        return F.struct(envelope.alias("envelope"), as_texts.alias("oversized"))
+
+    return bind(json_object(body), with_fallback)
 
 
 def good_responses(calls: DataFrame, *routes: str) -> DataFrame:
