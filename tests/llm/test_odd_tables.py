@@ -62,6 +62,13 @@ def test_odd_rows_and_an_empty_table(operators, odd_docs, name):
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
 
 
+@pytest.mark.parametrize("name", ["quality", "toxicity", "secrets"])
+def test_fields_of_a_struct_can_be_picked_after_a_scan(operators, odd_docs, name):
+    docs = materialize(odd_docs.where("doc_id = 1").withColumn("meta", F.expr("(1 AS a, 2 AS b, 3 AS c)")), "nested")
+    result = operators[name](docs)
+    assert result.select("meta.a", "meta.c", result.columns[-1]).first()[:2] == (1, 3)
+
+
 def test_quality_secrets_and_chats_run_no_python_and_scans_no_shuffle(operators, odd_docs):
     def plan(result) -> str:
         return result._jdf.queryExecution().executedPlan().toString()

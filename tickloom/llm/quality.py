@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import bind
+from tickloom.functions.arrays import bind, fields_evaluated_once
 from tickloom.llm.decision_list import MIN_PRECISION, Rule, first_match, learn_rules
 from tickloom.llm.documents import bounded_sample, labelled_texts, unwrap, wrap
 from tickloom.storage.workspace import materialize
@@ -70,8 +70,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _with_statistics(rows: DataFrame) -> DataFrame:
-    # A generator evaluates the counts once, however many later filters mention them.
-    counted = rows.select("*", F.inline(F.array(_counts(F.col("text")))))
+    counted = rows.select("*", fields_evaluated_once(_counts(F.col("text"))))
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     ratios = {name: F.col(count) / F.greatest(total, F.lit(1)) for name, (count, total) in FEATURES.items()}

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import bind, evaluated_once
+from tickloom.functions.arrays import bind, fields_evaluated_once
 from tickloom.llm.documents import bounded_sample, clean_text, own, unwrap, wrap
 from tickloom.llm.forest import Forest, train_forest
 from tickloom.llm.secret_features import features
@@ -62,8 +62,7 @@ def scan_secrets(
     came from, if there is one; null counts as unknown. Every row stays and is scanned on its own, and a
     text without secrets, null included, is returned as it came.
     """
-    is_secret = F.transform("scores", lambda score: score >= threshold)
-    shown = F.zip_with("values", is_secret, lambda value, hide: F.when(hide, mask).otherwise(value))
+    shown = F.transform("candidates", lambda found: F.when(found.score >= threshold, mask).otherwise(found.value))
     redacted = F.concat_ws("", F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value)))
     places = F.transform("candidates", lambda found: found.dropFields("value", "before", "after"))
     rows = _scored_candidates(docs, model, path)
@@ -71,7 +70,7 @@ def scan_secrets(
     return unwrap(
         rows,
         text=F.when(F.size("secrets") > 0, redacted).otherwise(own("text")),
-        n_candidates=F.size("values"),
+        n_candidates=F.size("found"),
         n_secrets=F.size("secrets"),
         secrets=F.col("secrets"),
     )
@@ -84,36 +83,43 @@ def findings_for_review(docs: DataFrame, model: SecretModel, path: str | None =
 
 
 def _scored_candidates(docs: DataFrame, model: SecretModel, path: str | None) -> DataFrame:
-    """Split each text into candidate ``values`` and the ``gaps`` around them, and add ``scores`` and ``candidates``."""
-    values, gaps = F.col("values"), F.col("gaps")
-
-    def in_context(value: Column, at: Column) -> Column:
-        # A long name before the value is a candidate itself, so the context reaches across it.
-        before = F.concat_ws("", F.get(gaps, at - 1), F.get(values, at - 1), gaps[at])
-        after = F.concat_ws("", gaps[at + 1], F.get(values, at + 1))
-        return F.struct(value.alias("value"), _tail(before).alias("before"), _head(after).alias("after"))
+    """Add each text's ``candidates`` with their context, span and score, and the ``gaps`` around them."""
 
     def measured(found: Column) -> Column:
         return features(found.value, found.before, found.after, F.col("path"), model.dictionary)
 
-    def located(found: Column, at: Column) -> Column:
-        end = F.col("ends")[at]
-        with_span = found.withField("start", end - F.length(found.value)).withField("end", end)
-        return with_span.withField("score", F.col("scores")[at])
-
-    strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-    steps = {
-        "values": F.regexp_extract_all("text", F.lit(CANDIDATE), 0),
-        "gaps": F.when(F.size(values) > 0, F.split("text", CANDIDATE)),
-        "contexts": F.transform(values, in_context),
-        "features": F.transform("contexts", measured),
-        "scores": model.forest.scores("features"),
-        "ends": bind(strides, _running_totals),
-    }
-    rows = wrap(docs).withColumn("path", clean_text(own(path).cast("string")) if path else F.lit(""))
-    for name, value in steps.items():
-        rows = rows.withColumn(name, evaluated_once(value))
-    return rows.withColumn("candidates", F.transform("contexts", located))
+    all_values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
+    scored = F.zip_with("found", model.forest.scores("features"), lambda found, score: found.withField("score", score))
+    return (
+        wrap(docs)
+        .withColumn("path", clean_text(own(path).cast("string")) if path else F.lit(""))
+        .select("*", fields_evaluated_once(bind(all_values, _split_at)))
+        .withColumn("features", F.transform("found", measured))
+        .withColumn("candidates", scored)
+    )
+
+
+def _split_at(values: Column) -> Column:
+    """A struct of the ``gaps`` that the candidate ``values`` leave in ``text``, and of the values as ``found``."""
+
+    def located(gaps: Column, ends: Column) -> Column:
+        def in_context(value: Column, at: Column) -> Column:
+            # A long name before the value is a candidate itself, so the context reaches across it.
+            return F.struct(
+                value.alias("value"),
+                _tail(F.concat_ws("", F.get(gaps, at - 1), F.get(values, at - 1), gaps[at])).alias("before"),
+                _head(F.concat_ws("", gaps[at + 1], F.get(values, at + 1))).alias("after"),
+                (ends[at] - F.length(value)).alias("start"),
+                ends[at].alias("end"),
+            )
+
+        return F.struct(gaps.alias("gaps"), F.transform(values, in_context).alias("found"))
+
+    def with_ends(gaps: Column) -> Column:
+        strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+        return bind(bind(strides, _running_totals), lambda ends: located(gaps, ends))
+
+    return bind(F.when(F.size(values) > 0, F.split("text", CANDIDATE)), with_ends)
 
 
 def _head(text: Column) -> Column:

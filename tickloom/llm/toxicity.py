@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrays import fields_evaluated_once
 from tickloom.llm.batches import batch_udf, nest, offsets_of
 from tickloom.llm.documents import DOCUMENT, labelled_texts, set_aside, unwrap, wrap
 from tickloom.llm.kneser_ney import CLASSES, ClassModels, expression_keys, fit_class_models
@@ -87,7 +88,7 @@ def _with_weight_sums(rows: DataFrame, models: ClassModels, max_broadcast: int)
         return nest(offsets_of(is_other.sum(axis=1))[offsets], keys[is_other])
 
     sums = batch_udf(spark, frequent_sums, "n_words long, toxic double, ordinary double")("text")
-    scored = rows.select("*", F.inline(F.array(sums)))
+    scored = rows.select("*", fields_evaluated_once(sums))
     if not min_count:
         return scored
 
