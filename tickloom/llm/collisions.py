@@ -18,8 +18,11 @@ _HALF_WINDOW = 1.7
 _RADIUS_GROWTH = 2.0
 _MIN_RADIUS = 0.05
 _ROUNDING = 1e-12
-# The first radius is the usual distance to the last wanted neighbour, among so many of the vectors.
-_RADIUS_SAMPLE = 16
+# The first radius reaches the last wanted neighbour for most of a sample of the vectors.
+_RADIUS_SAMPLE, _RADIUS_QUANTILE = 32, 0.75
+
+# Where each projection's window starts and ends.
+_Windows = tuple[np.ndarray, np.ndarray]
 
 
 class CollisionIndex:
@@ -50,8 +53,8 @@ class CollisionIndex:
         spread = sqrt(projections * chance * (1 - chance))
         self._threshold = min(int(projections * chance - NormalDist().inv_cdf(recall) * spread), projections)
         sample = vectors[:: -(-len(vectors) // _RADIUS_SAMPLE)]
-        usual = np.median([self._kth_distance(self._scaled @ _unit(vector)) for vector in sample])
-        self._first_radius = max(float(usual), _MIN_RADIUS)
+        distances = [self._kth_distance(self._scaled @ _unit(vector)) for vector in sample]
+        self._first_radius = max(float(np.quantile(distances, _RADIUS_QUANTILE)), _MIN_RADIUS)
 
     def search(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions and exact inner products of the nearest vectors found; ties go to the earlier position."""
@@ -66,13 +69,11 @@ class CollisionIndex:
         """The positions of the vectors that reach the threshold, each verified once, and their scaled products."""
         direction = _unit(query)
         centres = self._directions @ direction
-        low = high = self._position(centres)
-        collisions, radius = np.zeros(len(self._vectors), np.int64), self._first_radius
+        collisions, windows, radius = 0, None, self._first_radius
         is_verified, found, products = np.zeros(len(self._vectors), bool), [], []
         while True:
-            new_low, new_high = (self._position(centres + side * _HALF_WINDOW * radius) for side in (-1, 1))
-            collisions = self._widened(collisions, low, high, new_low, new_high)
-            low, high = new_low, new_high
+            wider = self._windows(centres, radius)
+            collisions, windows = self._widened(collisions, windows or (wider[0], wider[0]), wider), wider
             found.append(np.flatnonzero((collisions >= self._threshold) & ~is_verified))
             products.append(self._scaled.take(found[-1], axis=0) @ direction)
             is_verified[found[-1]] = True
@@ -81,13 +82,13 @@ class CollisionIndex:
                 return np.concatenate(found), np.concatenate(products)
             radius = min(_RADIUS_GROWTH * radius, needed + _ROUNDING)
 
-    def _position(self, values: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._values, np.clip(values, -self._reach, self._reach) + self._shifts)
+    def _windows(self, centres: np.ndarray, radius: float) -> _Windows:
+        edges = np.clip(centres[:, None] + np.array([-1, 1]) * _HALF_WINDOW * radius, -self._reach, self._reach)
+        return tuple(np.searchsorted(self._values, edges + self._shifts[:, None]).T)
 
-    def _widened(
-        self, collisions: np.ndarray, low: np.ndarray, high: np.ndarray, new_low: np.ndarray, new_high: np.ndarray
-    ) -> np.ndarray:
+    def _widened(self, collisions: np.ndarray | int, windows: _Windows, wider: _Windows) -> np.ndarray:
         """The counts for wider windows: from the entries that they gain, or from those left outside if fewer."""
+        (low, high), (new_low, new_high) = windows, wider
         inside = (new_high - new_low).sum()
         if inside - (high - low).sum() <= len(self._members) - inside:
             return collisions + self._tally(np.append(new_low, high), np.append(low, new_high))
