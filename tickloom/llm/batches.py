@@ -31,6 +31,7 @@ def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], result_typ
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in without_stalling(batches):
             yield function(*columns) if isinstance(columns, tuple) else function(columns)
+        release_memory()
 
     limit_batches(spark)
     return F.arrow_udf(apply, result_type)
@@ -59,6 +60,11 @@ def without_stalling(batches: Iterator, patience: float = PATIENCE_SECONDS) -> I
             fetching.result()
 
 
+def release_memory() -> None:
+    """End a task by giving Arrow's freed memory back, since the Python worker lives on."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import flat_map, limit_batches, nest, offsets_of, unnest, without_stalling
+from tickloom.llm.batches import flat_map, limit_batches, nest, offsets_of, release_memory, unnest, without_stalling
 from tickloom.relational.joins import lookup_join
 from tickloom.storage.workspace import materialize
 
@@ -166,6 +166,7 @@ def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         }
         lists = {name: nest(offsets_of(sizes), column.combine_chunks()) for name, column in columns.items()}
         yield pa.record_batch({"bucket": buckets, **lists})
+    release_memory()
 
 
 def _continuation_counts(examples: DataFrame) -> DataFrame:
