@@ -28,6 +28,7 @@ class Backtester:
 
     def entered(self, configs: DataFrame) -> DataFrame:
         """Runs with their day of prices and their entered legs."""
+        configs = materialize(configs, "configurations")
         # Few of all option bars are ever at the money. Once stored, the picks can narrow the bar
         # table during its scan, before anything of it is shuffled.
         picks = materialize(pick_contracts(self.slots(configs), self.master), "picked-contracts")

@@ -8,7 +8,7 @@ from tickloom.functions.clock import in_days
 from tickloom.functions.money import nearest_strike
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.contracts import CHAIN_KEY, option_chain, with_next_expiry
-from tickloom.relational.joins import lookup_join, spread
+from tickloom.relational.joins import lookup_join, possible_matches, spread
 
 _LOOKAHEAD_PASSES = 4
 LOOKAHEAD = 2**_LOOKAHEAD_PASSES
@@ -57,11 +57,11 @@ def price_paths(pairs: DataFrame, fo_bars: DataFrame) -> DataFrame:
     - ``high_ahead`` and ``low_ahead``, their extremes over the next ``LOOKAHEAD`` offsets;
     - ``close``, carried over holes, and ``latest``, the offset of the bar that it comes from.
     """
-    pair = (*_PAIR_KEY, "salts")
+    pair, contract_day = (*_PAIR_KEY, "salts"), ("name", "trade_date")
     wanted = pairs.selectExpr("*", "explode(array(call_contract, put_contract)) AS name")
     bars = fo_bars.where(has_prices()).selectExpr("*", "to_date(datetime) AS trade_date")
     return (
-        lookup_join(bars, wanted, ["name", "trade_date"])
+        lookup_join(possible_matches(bars, wanted, contract_day), wanted, contract_day)
         .groupBy("datetime", *pair)
         .agg(*(F.expr(_finished_bar(side)) for side in _SIDES))
         .selectExpr(*pair, f"struct(datetime, {', '.join(map(_in_hundredths, _SIDES))}) AS moment")

@@ -136,8 +136,8 @@ def collect_universe_bars(
     key = [*INSTRUMENT, "datetime"]
     table = StoredTable(ticks.sparkSession, f"{folder}/minute_bars", BY_TYPE_AND_MONTH, key, BUCKETS)
     names = materialize(feed_names(universe), "universe")
-    wanted = lookup_join(ticks.where(in_period("ts", start, end)), names, INSTRUMENT, "left_semi")
-    collected = lookup_join(tick_bars(wanted), names, INSTRUMENT).select(
+    built = tick_bars(ticks.where(in_period("ts", start, end)), wanted=names.select(*INSTRUMENT))
+    collected = lookup_join(built, names, INSTRUMENT).select(
         *names.columns,
         F.col("bar_start").alias("datetime"),
         *bars.PRICES,

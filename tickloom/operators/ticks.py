@@ -1,12 +1,13 @@
 """Bars, last prices and size estimates from the tick feed."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_SECONDS, bucket_start, month_of, seconds, wall_clock
+from tickloom.functions.money import quotient
 from tickloom.relational.joins import lookup_join, possible_matches, with_possible_match
 from tickloom.relational.ordering import greatest_per_key
 from tickloom.relational.timeline import Running, join_asof
@@ -16,6 +17,10 @@ from tickloom.storage.workspace import materialize
 INSTRUMENT = ("instrument_id", "segment")
 MINUTE = 60
 
+# A tick floods a task from about this many copies on, which a sample tells by seeing it so many times.
+# Beyond the largest floods, none can hold more than a thousandth of the rows.
+FLOOD_COPIES, _FLOOD_SIGHTINGS, _MAX_FLOODS = 100_000, 5, 1_000
+
 _BLOCK_KEY = (*INSTRUMENT, "whole", "by_day", "block")
 _SHORT_SPAN_SECONDS = 3600
 
@@ -33,10 +38,34 @@ def trades(ticks: DataFrame) -> DataFrame:
     return priced(ticks).select("seq", *INSTRUMENT, "ts", "price", "quantity").distinct()
 
 
-def tick_bars(ticks: DataFrame, length: int = MINUTE) -> DataFrame:
-    """Bars of ``length`` seconds per instrument, opened and closed in order of (ts, seq)."""
-    bucketed = trades(ticks).withColumn("bar_start", bucket_start(F.col("ts"), length))
-    pieces = partial_bars(bucketed, "bar_start", *INSTRUMENT)
+def trades_by_minute(ticks: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """:func:`trades` with their ``minute``, after one shuffle that also serves aggregating by instrument and minute.
+
+    ``wanted`` lists instruments, alone or with a ``quarter`` of an hour. Most other ticks are left out.
+    """
+    rows = priced(_without_floods(ticks)).select("seq", *INSTRUMENT, "ts", "price", "quantity")
+    if wanted is not None:
+        rows = possible_matches(
+            rows.withColumn("quarter", _quarter(F.col("ts"))), wanted, wanted.columns
+        ).drop("quarter")
+    return rows.withColumn("minute", bucket_start(F.col("ts"), MINUTE)).repartition(*INSTRUMENT, "minute").distinct()
+
+
+def _without_floods(ticks: DataFrame) -> DataFrame:
+    """Reduce the ticks that are replayed so often that they would flood a task. A sample of the numbers finds them."""
+    sampled = ticks.select("seq").sample(_FLOOD_SIGHTINGS / FLOOD_COPIES).groupBy("seq").count()
+    floods = sampled.where(F.col("count") >= _FLOOD_SIGHTINGS).orderBy(F.desc("count")).take(_MAX_FLOODS)
+    is_flood = F.col("seq").isin([row.seq for row in floods])
+    return ticks.where(~is_flood).union(ticks.where(is_flood).distinct()) if floods else ticks
+
+
+def tick_bars(ticks: DataFrame, length: int = MINUTE, wanted: DataFrame | None = None) -> DataFrame:
+    """Bars of ``length`` seconds per instrument, opened and closed in order of (ts, seq).
+
+    If only some instruments are ``wanted``, most others get no bars.
+    """
+    bar_start = F.col("minute") if length == MINUTE else bucket_start(F.col("ts"), length)
+    pieces = partial_bars(trades_by_minute(ticks, wanted), bar_start.alias("bar_start"), *INSTRUMENT)
     return pieces.select("segment", "instrument_id", "bar_start", *bar_columns(), "tick_count")
 
 
@@ -52,13 +81,12 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     def asked(condition: str, *block: str) -> DataFrame:
         return spans.where(condition).selectExpr(*INSTRUMENT, *block)
 
+    block_end = F.col("block") + seconds(F.when(F.col("by_day"), DAY_SECONDS).otherwise(MINUTE))
+    first, last = _quarter(F.greatest("span_start", "block")), _quarter(F.least("span_end", block_end))
+    days = spans.groupBy(*INSTRUMENT, F.to_date("block")).agg(F.sequence(F.min(first), F.max(last)).alias("quarters"))
     pieces = (
-        priced(ticks)
-        .selectExpr("*", f"{_midnight('ts')} AS day")
-        .transform(possible_matches, asked("true", f"{_midnight('block')} AS day"), [*INSTRUMENT, "day"])
-        .transform(trades)
+        trades_by_minute(ticks, days.select(*INSTRUMENT, F.explode("quarters").alias("quarter")))
         .selectExpr("*", f"{_midnight('ts')} AS day")
-        .withColumn("minute", bucket_start(F.col("ts"), MINUTE))
         .transform(with_possible_match, asked("NOT by_day", "block AS minute"), [*INSTRUMENT, "minute"], "fine_minute")
         .transform(with_possible_match, asked("by_day AND NOT whole", "block AS day"), [*INSTRUMENT, "day"], "fine_day")
         .selectExpr(
@@ -66,7 +94,7 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
         )
         .where("used")
         .selectExpr("*", "if(whole, minute, ts) AS start", "if(by_day, day, minute) AS block")
-        .transform(partial_bars, "start", *_BLOCK_KEY)
+        .transform(partial_bars, "start", "minute", *_BLOCK_KEY)
     )
     return (
         lookup_join(pieces, spans, _BLOCK_KEY)
@@ -119,6 +147,11 @@ def request_spans(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     return spans.withColumn("block", F.explode(offsets)).withColumn("block", first_block + seconds(F.col("block")))
 
 
+def _quarter(moment: Column) -> Column:
+    """The number of the quarter of an hour that holds ``moment``."""
+    return quotient((moment - wall_clock(date(1970, 1, 1))).cast("long"), 15 * MINUTE)
+
+
 def _midnight(moment: str) -> str:
     return f"cast(date({moment}) AS timestamp_ntz)"
 

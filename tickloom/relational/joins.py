@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.storage.workspace import is_local
 
-# A sieve has at most this many rows of 64 bits each, which make a hash table of roughly 40 MB.
+# A sieve has at most this many rows of 64 bits each, which make a hash table of 60 MB at most.
 SIEVE_WORDS = 2**20
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
