@@ -16,8 +16,8 @@ The result is one table of log weights. A text's log-likelihood is a constant pe
 weights of all its stems, words and pairs.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from math import log
 from zlib import crc32
 
@@ -60,63 +60,90 @@ class ClassModels:
     toxic_share: float
 
 
+@dataclass(frozen=True)
+class _ClassModel:
+    """The formulas of one class, over rows with a ``count``, its toxic ``share`` and the ``stem_share``."""
+
+    name: str
+    prior: float
+    # What an unseen word gets of the freed count at a lift of 1, and the sum of all words' counts.
+    floor: float = 0.0
+    total: float = 1.0
+
+    def normalised(self, stems: DataFrame, words: DataFrame) -> "_ClassModel":
+        (extra_lift,) = _totals(stems, self.lift("stem_share") - 1)
+        n_words, seen = _totals(words, F.lit(1), self.discounted())
+        freed = DISCOUNT * max(n_words, 1)
+        return replace(self, floor=freed / (_FORMS * (_STEMS + extra_lift)), total=seen + freed)
+
+    def lift(self, share: str = "share") -> Column:
+        return F.col(share) / self.prior if self.name == "toxic" else (1 - F.col(share)) / (1 - self.prior)
+
+    def discounted(self) -> Column:
+        return (F.col("count") - DISCOUNT) * self.lift()
+
+    def unigram(self) -> Column:
+        return (self.discounted() + self.floor * self.lift("stem_share")) / self.total
+
+    def word_weight(self) -> Column:
+        """A word is predicted once and is a context once, so it carries its back-off weight as well."""
+        back_off = -F.log1p(F.zeroifnull(f"{self.name}_followers") / F.col("freed"))
+        return F.log1p(self.discounted() / (self.floor * self.lift("stem_share"))) + back_off
+
+    def pair_weight(self) -> Column:
+        return F.log1p(self.discounted() / (F.col("freed") * F.col(f"{self.name}_unigram")))
+
+
 def fit_class_models(examples: DataFrame) -> ClassModels:
     """Count the ``text`` of all examples, which are toxic where ``label`` is true. Only totals are collected."""
     counts = materialize(_continuation_counts(examples), "ngram-counts")
-    words = counts.where(F.col("key").between(0, _STEMS * _FORMS - 1))
-    pairs = counts.where(~F.col("key").between(0, _STEMS * _FORMS - 1))
-    n_types, count, toxic = _totals(words, F.lit(1), F.col("count"), F.col("toxic"))
+    is_word = F.col("key").between(0, _STEMS * _FORMS - 1)
+    count, toxic = _totals(counts.where(is_word), F.col("count"), F.col("toxic"))
     prior = (toxic + _MIN_SHARE) / (count + 1)
-    freed = DISCOUNT * max(n_types, 1)
 
-    def lift(name: str, share: str = "share") -> Column:
-        return F.col(share) / prior if name == "toxic" else (1 - F.col(share)) / (1 - prior)
+    stems, words = _stem_and_word_shares(counts.where(is_word), prior)
+    models = [_ClassModel(name, prior).normalised(stems, words) for name in CLASSES]
+    pairs = _pair_shares(counts.where(~is_word), words, models)
+    followers = pairs.groupBy(F.col("first").alias("key")).agg(
+        *(F.sum(model.discounted()).alias(f"{model.name}_followers") for model in models)
+    )
 
-    def discounted(name: str) -> Column:
-        return (F.col("count") - DISCOUNT) * lift(name)
+    def weighted(rows: DataFrame, weight: Callable[[_ClassModel], Column]) -> DataFrame:
+        return rows.select("key", "count", *(weight(model).cast("float").alias(model.name) for model in models))
 
+    weights = (
+        weighted(stems.withColumnRenamed("stem", "key"), lambda model: F.log(model.lift("stem_share")))
+        .union(weighted(words.join(followers, "key", "left"), _ClassModel.word_weight))
+        .union(weighted(pairs, _ClassModel.pair_weight))
+    )
+    per_word = tuple(log(model.floor / model.total) for model in models)
+    return ClassModels(materialize(weights, "ngram-weights"), per_word, prior)
+
+
+def _stem_and_word_shares(words: DataFrame, prior: float) -> tuple[DataFrame, DataFrame]:
     words = words.withColumn("stem", F.col("key") - F.col("key") % _FORMS)
     stems = words.groupBy("stem").agg(F.sum("count").alias("count"), F.sum("toxic").alias("toxic"))
     stems = materialize(stems.select("stem", "count", _toxic_share(F.lit(prior)).alias("stem_share")), "stems")
     words = lookup_join(words, stems.drop("count"), "stem").withColumn("share", _toxic_share(F.col("stem_share")))
-    words = materialize(words, "words")
-
-    extra_lift = dict(zip(CLASSES, _totals(stems, *(lift(name, "stem_share") - 1 for name in CLASSES))))
-    seen_mass = dict(zip(CLASSES, _totals(words, *map(discounted, CLASSES))))
-    floor = {name: freed / (_FORMS * (_STEMS + extra_lift[name])) for name in CLASSES}
-    unseen = {name: floor[name] * lift(name, "stem_share") for name in CLASSES}
-    unigram = {name: (discounted(name) + unseen[name]) / (seen_mass[name] + freed) for name in CLASSES}
-
-    last_words = words.select(
-        F.col("key").alias("last"),
-        F.col("share").alias("word_share"),
-        *(unigram[name].alias(f"{name}_unigram") for name in CLASSES),
-    )
-    pairs = pairs.selectExpr(
-        "key", "count", "toxic", "shiftrightunsigned(key, 32) AS first", "key & 4294967295 AS last"
-    )
-    pairs = lookup_join(lookup_join(pairs, last_words, "last"), words.selectExpr("key AS first", "freed"), "first")
-    pairs = materialize(pairs.withColumn("share", _toxic_share(F.col("word_share"))), "pairs")
-    followers = pairs.groupBy(F.col("first").alias("key")).agg(
-        *(F.sum(discounted(name)).alias(f"{name}_followers") for name in CLASSES)
-    )
+    return stems, materialize(words, "words")
 
-    def pair_weight(name: str) -> Column:
-        return F.log1p(discounted(name) / (F.col("freed") * F.col(f"{name}_unigram"))).alias(name)
 
-    def word_weight(name: str) -> Column:
-        # A word is predicted once and is a context once, so it carries its back-off weight as well.
-        back_off = -F.log1p(F.zeroifnull(f"{name}_followers") / F.col("freed"))
-        return (F.log1p(discounted(name) / unseen[name]) + back_off).alias(name)
+def _pair_shares(pairs: DataFrame, words: DataFrame, models: Sequence[_ClassModel]) -> DataFrame:
+    """Add each pair's share, the count ``freed`` after its first word, and the probabilities of its last."""
+    unigrams = (model.unigram().alias(f"{model.name}_unigram") for model in models)
+    first_words = words.selectExpr("key AS first", "freed")
+    last_words = words.select(F.col("key").alias("last"), F.col("share").alias("word_share"), *unigrams)
+    split = pairs.selectExpr("key", "count", "toxic", f"{_first_of('key')} AS first", f"{_last_of('key')} AS last")
+    joined = lookup_join(lookup_join(split, last_words, "last"), first_words, "first")
+    return materialize(joined.withColumn("share", _toxic_share(F.col("word_share"))), "pairs")
 
-    weights = (
-        pairs.select("key", "count", *map(pair_weight, CLASSES))
-        .union(words.join(followers, "key", "left").select("key", "count", *map(word_weight, CLASSES)))
-        .union(stems.select("stem", "count", *(F.log(lift(name, "stem_share")) for name in CLASSES)))
-        .withColumns({name: F.col(name).cast("float") for name in CLASSES})
-    )
-    per_word = tuple(log(floor[name] / (seen_mass[name] + freed)) for name in CLASSES)
-    return ClassModels(materialize(weights, "ngram-weights"), per_word, prior)
+
+def _first_of(pair: str) -> str:
+    return f"shiftrightunsigned({pair}, 32)"
+
+
+def _last_of(pair: str) -> str:
+    return f"{pair} & {2**32 - 1}"
 
 
 def expression_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -188,8 +215,8 @@ def _continuation_counts(examples: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("count"), F.sum("toxic").alias("toxic"))
     )
     roles = f"""stack(3,
-        pair & 4294967295, 1L, toxic / count, 0D,
-        shiftrightunsigned(pair, 32), 0L, 0D, if(count >= {MIN_PAIR_COUNT}, {DISCOUNT}D, count),
+        {_last_of("pair")}, 1L, toxic / count, 0D,
+        {_first_of("pair")}, 0L, 0D, if(count >= {MIN_PAIR_COUNT}, {DISCOUNT}D, count),
         if(count >= {MIN_PAIR_COUNT}, pair, NULL), count, toxic, 0D
     ) AS (key, count, toxic, freed)"""
     sums = (F.sum(name).alias(name) for name in ("count", "toxic", "freed"))
