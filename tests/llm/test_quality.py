@@ -80,3 +80,9 @@ def test_rules_from_a_sample_reject_unseen_junk_and_keep_clean_text(spark):
         (number % 6 > 1,) * 2 for number in range(600)
     ]
     assert learn_quality_rules(docs, labels.limit(0)) == []
+
+
+def test_a_rule_against_few_distinct_words_spares_long_texts(spark):
+    texts = [prose(random.Random(3), 5000), " ".join(word for word in "abcde" for _ in range(5))]
+    judged = judge_quality(documents(spark, texts), [Rule((Condition("distinct_word_share", False, 0.45),))])
+    assert rows_of(judged, "doc_id", "base_failed", "kept") == [(0, False, True), (1, False, False)]

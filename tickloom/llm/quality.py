@@ -17,6 +17,7 @@ from tickloom.storage.workspace import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
+SEGMENT_WORDS = 100
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MAX_EXAMPLES = 20_000
@@ -83,7 +84,7 @@ def _counts(text: Column) -> Column:
     def counts(words: Column, hashes: Column, lines: Column) -> Column:
         values = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(hashes)),
+            "n_distinct_words": F.size(F.array_distinct(F.transform(hashes, _within_segment))),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
@@ -106,6 +107,11 @@ def _counts(text: Column) -> Column:
     )
 
 
+def _within_segment(word_hash: Column, at: Column) -> Column:
+    """Words are told apart anew in every segment. Otherwise any long text would look repetitive."""
+    return word_hash.bitwiseXOR(F.floor(at / SEGMENT_WORDS))
+
+
 def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
