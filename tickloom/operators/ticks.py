@@ -24,6 +24,13 @@ FLOOD_COPIES, _FLOOD_SIGHTINGS, _MAX_FLOODS = 100_000, 5, 1_000
 _BLOCK_KEY = (*INSTRUMENT, "whole", "by_day", "block")
 _SHORT_SPAN_SECONDS = 3600
 
+# A tick always counts in its whole minute, and as an instant if its day or its minute is asked for that finely.
+_USES_OF_A_TICK = """stack(3,
+    true, true, true,
+    fine_day, false, true,
+    fine_minute, false, false
+) AS (used, whole, by_day)"""
+
 # 2^14 registers give a standard error of 0.8% for at most 16 KB per sketch.
 _SKETCH_BITS = 14
 
@@ -45,9 +52,8 @@ def trades_by_minute(ticks: DataFrame, wanted: DataFrame | None = None) -> DataF
     """
     rows = priced(_without_floods(ticks)).select("seq", *INSTRUMENT, "ts", "price", "quantity")
     if wanted is not None:
-        rows = possible_matches(
-            rows.withColumn("quarter", _quarter(F.col("ts"))), wanted, wanted.columns
-        ).drop("quarter")
+        timed = rows.withColumn("quarter", _quarter(F.col("ts")))
+        rows = possible_matches(timed, wanted, wanted.columns).drop("quarter")
     return rows.withColumn("minute", bucket_start(F.col("ts"), MINUTE)).repartition(*INSTRUMENT, "minute").distinct()
 
 
@@ -89,9 +95,7 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
         .selectExpr("*", f"{_midnight('ts')} AS day")
         .transform(with_possible_match, asked("NOT by_day", "block AS minute"), [*INSTRUMENT, "minute"], "fine_minute")
         .transform(with_possible_match, asked("by_day AND NOT whole", "block AS day"), [*INSTRUMENT, "day"], "fine_day")
-        .selectExpr(
-            "*", "stack(3, true, true, true, fine_day, false, true, fine_minute, false, false) AS (used, whole, by_day)"
-        )
+        .selectExpr("*", _USES_OF_A_TICK)
         .where("used")
         .selectExpr("*", "if(whole, minute, ts) AS start", "if(by_day, day, minute) AS block")
         .transform(partial_bars, "start", "minute", *_BLOCK_KEY)
