@@ -16,10 +16,13 @@ from tickloom.functions.arrays import fields_evaluated_once
 from tickloom.llm.batches import batch_udf, nest, offsets_of
 from tickloom.llm.documents import DOCUMENT, labelled_texts, set_aside, unwrap, wrap
 from tickloom.llm.kneser_ney import CLASSES, ClassModels, expression_keys, fit_class_models
-from tickloom.relational.joins import lookup_join
+from tickloom.relational.joins import lookup_join, possible_matches
 
 THRESHOLD = 0.3
-MAX_EXAMPLES = 1_000_000
+
+# So many texts of 500 words give a model that is still broadcast whole. A larger one scores just as
+# exactly, but its join shuffles several times the size of the corpus.
+MAX_EXAMPLES = 100_000
 
 # Sixteen bytes each to send, and about fifty in a task's hash table.
 MAX_BROADCAST_EXPRESSIONS = 3_000_000
@@ -93,8 +96,9 @@ def _with_weight_sums(rows: DataFrame, models: ClassModels, max_broadcast: int)
         return scored
 
     asked = rows.select(*DOCUMENT, F.posexplode(batch_udf(spark, other_keys, "array<long>")("text")).alias("at", "key"))
+    rare = models.weights.where(F.col("count") < min_count)
     # Repeated rows are one document, whose expressions must count once.
-    answered = lookup_join(asked, models.weights.where(F.col("count") < min_count), "key").distinct()
+    answered = lookup_join(possible_matches(asked, rare, ["key"]), rare, "key").distinct()
     rest = answered.groupBy(*DOCUMENT).agg(*(F.sum(name).alias(f"{name}_rest") for name in CLASSES))
     whole = {name: F.col(name) + F.zeroifnull(f"{name}_rest") for name in CLASSES}
     return lookup_join(scored, rest, DOCUMENT, "left").withColumns(whole)
