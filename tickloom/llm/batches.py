@@ -61,7 +61,7 @@ def without_stalling(batches: Iterator, patience: float = PATIENCE_SECONDS) -> I
 
 
 def release_memory() -> None:
-    """End a task by giving Arrow's freed memory back, since the Python worker lives on."""
+    """Give Arrow's freed memory back. Otherwise the Python worker keeps it, even after its task."""
     pa.default_memory_pool().release_unused()
 
 

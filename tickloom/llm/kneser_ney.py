@@ -149,6 +149,7 @@ def _last_of(pair: str) -> str:
 def expression_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Per word, and per end of a text, a row with the keys of its stem, itself and its pair; and the texts' offsets."""
     offsets, words = _word_ids(texts)
+    release_memory()
     return offsets, np.column_stack([words - words % _FORMS, words, np.roll(words, 1) << 32 | words])
 
 

@@ -7,7 +7,6 @@ have more than that, the rest is joined, so every word of every text meets the w
 from math import log
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ THRESHOLD = 0.3
 # exactly, but its join shuffles several times the size of the corpus.
 MAX_EXAMPLES = 100_000
 
-# Sixteen bytes each to send, and about fifty in a task's hash table.
+# Sixteen bytes each, in every Python worker.
 MAX_BROADCAST_EXPRESSIONS = 3_000_000
 
 # The mean log-likelihood ratio is weighed as if a text had at most this many words, so that a long
@@ -74,20 +73,22 @@ def _with_weight_sums(rows: DataFrame, models: ClassModels, max_broadcast: int)
     """Add ``n_words``, and per class the sum of the weights of the text's expressions."""
     spark = rows.sparkSession
     min_count = _least_broadcast_count(models.weights, max_broadcast)
-    frequent = models.weights.where(F.col("count") >= min_count).select("key", *CLASSES).toArrow()
+    frequent = models.weights.where(F.col("count") >= min_count).select("key", *CLASSES).toArrow().sort_by("key")
     # A key that is not among them is found at position -1, which weighs nothing.
-    weights = np.column_stack([np.append(frequent[name].to_numpy(), np.float32(0)) for name in CLASSES])
-    shared = spark.sparkContext.broadcast((pd.Index(frequent["key"].to_numpy()), weights))
+    weights = [np.append(frequent[name].to_numpy(), np.float32(0)) for name in CLASSES]
+    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), weights))
 
     def frequent_sums(texts: pa.Array) -> pa.Array:
-        (index, table), (offsets, keys) = shared.value, expression_keys(texts)
-        found = table.take(index.get_indexer(keys.ravel()), axis=0)
-        sums = [np.add.reduceat(column, offsets[:-1] * keys.shape[1], dtype=np.float64) for column in found.T]
+        (known, tables), (offsets, keys) = shared.value, expression_keys(texts)
+        sums = np.zeros((len(CLASSES), len(texts)))
+        for kind in keys.T:
+            found = _positions(known, kind)
+            sums += [np.add.reduceat(table[found], offsets[:-1], dtype=np.float64) for table in tables]
         return pa.StructArray.from_arrays([np.diff(offsets) - 1, *sums], ["n_words", *CLASSES])
 
     def other_keys(texts: pa.Array) -> pa.Array:
         offsets, keys = expression_keys(texts)
-        is_other = (shared.value[0].get_indexer(keys.ravel()) < 0).reshape(keys.shape)
+        is_other = np.column_stack([_positions(shared.value[0], kind) < 0 for kind in keys.T])
         return nest(offsets_of(is_other.sum(axis=1))[offsets], keys[is_other])
 
     sums = batch_udf(spark, frequent_sums, "n_words long, toxic double, ordinary double")("text")
@@ -104,6 +105,15 @@ def _with_weight_sums(rows: DataFrame, models: ClassModels, max_broadcast: int)
     return lookup_join(scored, rest, DOCUMENT, "left").withColumns(whole)
 
 
+def _positions(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in ``ascending``, or -1. Searching in order is as fast as a hash table and needs none."""
+    distinct, place_of = np.unique(keys, return_inverse=True)
+    at = np.searchsorted(ascending, distinct, "right") - 1
+    is_known = at >= 0
+    is_known[is_known] = ascending[at[is_known]] == distinct[is_known]
+    return np.where(is_known, at, -1)[place_of]
+
+
 def _least_broadcast_count(weights: DataFrame, max_broadcast: int) -> int:
     """The least power of two that at most ``max_broadcast`` counts reach; 0 if there are no more than that in all."""
     sizes = weights.groupBy(F.length(F.bin("count")).alias("bits")).agg(F.count("*")).collect()
