@@ -6,14 +6,14 @@ import pytest
 
 from tests.llm.support import by_id, documents, prose, sentence, table
 from tests.support import rows_of, session_settings
-from tickloom.llm.line_dedup import MAX_LINES, line_chunks, remove_repeated_lines
+from tickloom.llm.line_dedup import MAX_LINES, line_blocks, line_chunks, remove_repeated_lines
 from tickloom.llm.repeats import remove_repeats
 from tickloom.llm.substring_dedup import remove_repeated_sentences, sentence_spans
 
 OPERATORS = pytest.mark.parametrize(
     ("remove", "find", "spelling"),
     [
-        (remove_repeated_lines, line_chunks, lambda passage: passage.rstrip("\n")),
+        (remove_repeated_lines, line_blocks, lambda passage: passage.rstrip("\n")),
         (remove_repeated_sentences, sentence_spans, lambda passage: tuple(passage.split())),
     ],
     ids=["lines", "sentences"],
@@ -69,6 +69,20 @@ def test_passages_with_equal_hashes_are_compared_by_content(spark):
     assert rows_of(found, "doc_id", "text") == [(0, "one"), (1, "two"), (2, "")]
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_repeated_block_goes_whole_whatever_lines_surround_it(spark, min_lines):
+    dice = random.Random(5)
+    texts, expected = [], []
+    for length in (1, 2, 3, 4, 5, 20):
+        block = prose(dice, length)
+        for copy in range(12):
+            before, after = prose(dice, dice.randint(1, 5)), prose(dice, dice.randint(1, 5))
+            texts.append(f"{before}\n{block}\n{after}")
+            expected.append(f"{before}\n{after}" if copy and length >= min_lines else texts[-1])
+    found = by_id(remove_repeated_lines(documents(spark, texts), min_lines=min_lines))
+    assert [row.text for row in found] == expected
+
+
 def test_chunks_cover_the_text_and_withstand_a_shift():
     dice = random.Random(3)
     block = prose(dice, 200)

@@ -20,16 +20,27 @@ _MODULUS = 2**64
 def remove_repeated_lines(
     docs: DataFrame, window_lines: int = WINDOW_LINES, min_lines: int = MIN_LINES, max_lines: int = MAX_LINES
 ) -> DataFrame:
-    """Remove every chunk of lines that equals, byte for byte, an earlier chunk anywhere in the corpus.
+    """Remove every block of ``min_lines`` or more lines that equals, byte for byte, an earlier one in the corpus.
 
-    See :func:`line_chunks` for the chunks and :func:`remove_repeats` for the result. A single line is
+    See :func:`line_blocks` for the blocks and :func:`remove_repeats` for the result. A single line is
     never removed on its own, so null, blank and one-line texts stay as they are. A later copy of a longer
     text is left blank. Rows with equal id and text are one document and get the same result.
     """
     if window_lines < 1 or not 2 <= min_lines <= max_lines:
         raise ValueError("the window needs a line, and a chunk from two lines up to max_lines")
-    chunks = partial(line_chunks, window_lines=window_lines, min_lines=min_lines, max_lines=max_lines)
-    return remove_repeats(docs, chunks)
+    blocks = partial(line_blocks, window_lines=window_lines, min_lines=min_lines, max_lines=max_lines)
+    return remove_repeats(docs, blocks)
+
+
+def line_blocks(
+    text: str, window_lines: int = WINDOW_LINES, min_lines: int = MIN_LINES, max_lines: int = MAX_LINES
+) -> Iterator[Passage]:
+    """The :func:`line_chunks` of a text, and every other run of ``min_lines`` adjacent non-blank lines.
+
+    Chunks miss a short block, and the edges of a long one, where other lines around it move the cuts.
+    The runs cover all of a block whatever surrounds it.
+    """
+    return _passages(text, window_lines, min_lines, max_lines, with_runs=True)
 
 
 def line_chunks(
@@ -41,13 +52,20 @@ def line_chunks(
     from its edges. Chunks have at least ``min_lines`` lines and about twice as many on average. One that
     reaches ``max_lines`` is cut there. Blank lines are not counted and go with the line before them.
     """
+    return _passages(text, window_lines, min_lines, max_lines, with_runs=False)
+
+
+def _passages(text: str, window_lines: int, min_lines: int, max_lines: int, with_runs: bool) -> Iterator[Passage]:
     lines = text.split("\n")
     starts = [0, *accumulate(len(line) + 1 for line in lines)]
     filled = [number for number, line in enumerate(lines) if line and not line.isspace()]
     if len(filled) < min_lines:
         return
     rolling = _rolling_hashes([xxh3_64_intdigest(lines[number].encode()) for number in filled], window_lines)
-    for first, end in pairwise(_cuts(rolling, min_lines, max_lines)):
+    blocks = set(pairwise(_cuts(rolling, min_lines, max_lines)))
+    if with_runs:
+        blocks.update(enumerate(range(min_lines, len(filled) + 1)))
+    for first, end in sorted(blocks):
         start = starts[filled[first]]
         content = text[start : starts[filled[end - 1] + 1] - 1].encode()
         next_start = starts[filled[end]] if end < len(filled) else len(text)
