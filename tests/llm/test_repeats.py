@@ -1,10 +1,11 @@
 """Line and sentence deduplication, against one pass over the corpus that remembers every passage."""
 
 import random
+from textwrap import fill
 
 import pytest
 
-from tests.llm.support import by_id, documents, prose, sentence, table
+from tests.llm.support import by_id, documents, prose, sentence, table, words
 from tests.support import rows_of, session_settings
 from tickloom.llm.line_dedup import MAX_LINES, line_blocks, line_chunks, remove_repeated_lines
 from tickloom.llm.repeats import remove_repeats
@@ -117,3 +118,37 @@ def test_a_passage_inside_other_sentences_loses_its_whole_sentences(spark):
     ]
     found = by_id(remove_repeated_sentences(documents(spark, hosts)))
     assert [row.text for row in found] == [hosts[0], f"Other {first}  {last[:-1]} too."]
+
+
+def test_over_fifty_repeated_words_go_whatever_their_sentences(spark):
+    dice = random.Random(6)
+    long, fifty, more = (" ".join(words(dice, count)) for count in (101, 50, 51))
+    few_whole = f"{sentence(dice, 25)} {sentence(dice, 4)} {sentence(dice, 4)} {sentence(dice, 25)[:-1]}"
+    unspaced = "".join(chr(0x4E00 + dice.randrange(2000)) for _ in range(60))
+    wrapped = " ".join(sentence(dice, 15) for _ in range(4))
+    cases = [(long, long), (long, ""), (wrapped, wrapped), (fill(wrapped, 17, break_long_words=False), "")]
+    for number, passage in enumerate([fifty, more, few_whole, unspaced]):
+        for host in "abc":
+            text = f"{host}{number} {passage} {number}{host}"
+            cases.append((text, text if host == "a" or passage == fifty else f"{host}{number} {number}{host}"))
+    found = by_id(remove_repeated_sentences(documents(spark, [text for text, _ in cases])))
+    assert [row.text for row in found] == [left for _, left in cases]
+
+
+def test_repeated_windows_equal_one_pass_that_remembers_every_window(spark):
+    dice = random.Random(7)
+    source = [*words(dice, 300), *["la", "di"] * 50, *words(dice, 300)]
+    texts = [
+        [word for at in dice.sample(range(650), 3) for word in source[at : at + dice.randint(30, 130)]]
+        for _ in range(60)
+    ]
+    seen, expected = set(), []
+    for text in texts:
+        gone = set()
+        for at in range(len(text) - 50):
+            if tuple(text[at : at + 51]) in seen:
+                gone.update(range(at, at + 51))
+            seen.add(tuple(text[at : at + 51]))
+        expected.append([word for at, word in enumerate(text) if at not in gone])
+    found = by_id(remove_repeated_sentences(documents(spark, map(" ".join, texts)).repartition(3)))
+    assert [row.text.split() for row in found] == expected != texts

@@ -6,10 +6,11 @@ joins that split hot keys, so a passage may occur in any share of the documents.
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import batch_udf, unnest
@@ -20,6 +21,7 @@ from tickloom.storage.workspace import materialize
 # Start and end in characters, a signed 64-bit hash, and the bytes that decide whether two passages are equal.
 Passage = tuple[int, int, int, bytes]
 PassageFinder = Callable[[str], Iterable[Passage]]
+Span = tuple[int, int]
 
 _PASSAGE_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "hash": pa.int64(), "content": pa.binary()})
 
@@ -31,12 +33,21 @@ def remove_repeats(docs: DataFrame, find_passages: PassageFinder) -> DataFrame:
     characters of the original text, in order and apart from each other. Every row stays, and a text
     that loses nothing, null included, is returned as it came.
     """
-    spark, rows = docs.sparkSession, wrap(docs)
-    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    cuts = materialize(_later_occurrences(rows, find_passages).groupBy(*DOCUMENT).agg(spans), "cuts")
+    rows = wrap(docs)
+    cuts = later_occurrences(rows, find_passages).groupBy(*DOCUMENT).agg(collected_spans().alias("spans"))
+    return remove_spans(rows, cuts, lambda text, spans: spans)
+
+
+def remove_spans(rows: DataFrame, cuts: DataFrame, choose: Callable[..., list[Span]]) -> DataFrame:
+    """The result of :func:`remove_repeats` for wrapped rows, and ``cuts`` with the ``spans`` of some documents.
+
+    ``choose`` gets such a document's text and each list of spans in its row, and returns what is to go, in order.
+    """
+    spark, cuts = rows.sparkSession, materialize(cuts, "cuts")
     touched, untouched = split_off(rows, cuts)
-    cut_out = batch_udf(spark, _cut_out, "text string, spans array<struct<start: int, end: int>>")
-    edit = cut_out(F.when(F.isnotnull("spans"), F.make_valid_utf8(own("text"))), F.coalesce("spans", F.array()))
+    cut_out = batch_udf(spark, partial(_cut_out, choose), "text string, spans array<struct<start: int, end: int>>")
+    lists = (F.coalesce(name, F.array()) for name in cuts.columns if name not in DOCUMENT)
+    edit = cut_out(F.when(F.isnotnull("spans"), F.make_valid_utf8(own("text"))), *lists)
     edited = lookup_join(touched, cuts, DOCUMENT, "left").withColumn("edit", edit)
     removed = F.coalesce("edit.spans", F.array())
     return unwrap(
@@ -47,7 +58,9 @@ def remove_repeats(docs: DataFrame, find_passages: PassageFinder) -> DataFrame:
     )
 
 
-def _later_occurrences(rows: DataFrame, find_passages: PassageFinder) -> DataFrame:
+def later_occurrences(rows: DataFrame, find_passages: PassageFinder) -> DataFrame:
+    """The document, ``start`` and ``end`` of every passage of the wrapped rows that has occurred before."""
+
     def passages_of(texts: pa.Array) -> pa.Array:
         return pa.array([list(find_passages(text)) for text in texts.to_pylist()], pa.list_(_PASSAGE_TYPE))
 
@@ -62,18 +75,32 @@ def _later_occurrences(rows: DataFrame, find_passages: PassageFinder) -> DataFra
     passages = batch_udf(spark, passages_of, "array<struct<start: int, end: int, hash: long, content: binary>>")
     found = possible_matches(rows.select(*DOCUMENT, F.inline(passages("text"))), recurring, ["hash"])
     suspects = materialize(lookup_join(found, recurring, "hash", "left_semi"), "suspects")
+    return marked_as_later(suspects, ["hash", "content"]).where("is_later").select(*DOCUMENT, "start", "end")
 
+
+def marked_as_later(occurrences: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``is_later``: whether the same ``key`` occurs in an earlier document, or at an earlier ``start``."""
     place = F.struct(*DOCUMENT, "start")
-    firsts = suspects.groupBy("hash", "content").agg(F.min(place).alias("first"))
-    return lookup_join(suspects, firsts, ["hash", "content"]).where(place > F.col("first"))
+    firsts = occurrences.groupBy(key).agg(F.min(place).alias("first"))
+    return lookup_join(occurrences, firsts, key).withColumn("is_later", place > F.col("first")).drop("first")
+
+
+def collected_spans(wanted: Column | bool = True) -> Column:
+    """An aggregate of the distinct (start, end) of the ``wanted`` rows, in order."""
+    return F.sort_array(F.collect_set(F.when(F.lit(wanted), F.struct("start", "end"))))
 
 
-def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-    offsets, spans = unnest(span_lists)
+def span_lists(lists: pa.Array) -> Iterable[list[Span]]:
+    """Each list of (start, end) in a batch."""
+    offsets, spans = unnest(lists)
     starts, ends = (spans.field(name).to_numpy().tolist() for name in ("start", "end"))
+    return (list(zip(starts[first:last], ends[first:last])) for first, last in pairwise(offsets))
+
+
+def _cut_out(choose: Callable[..., list[Span]], texts: pa.Array, *lists: pa.Array) -> pa.Array:
     kept, removed = [], []
-    for text, (first, last) in zip(texts.to_pylist(), pairwise(offsets)):
-        merged = _merged(zip(starts[first:last], ends[first:last]))
+    for text, *spans in zip(texts.to_pylist(), *map(span_lists, lists)):
+        merged = merged_spans(choose(text, *spans))
         edges = [0, *(edge for span in merged for edge in span), None]
         kept.append(text and "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
         removed.append(merged)
@@ -81,9 +108,9 @@ def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, span_type)], ["text", "spans"])
 
 
-def _merged(ascending: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+def merged_spans(ascending: Iterable[Span]) -> list[Span]:
     """Join the spans that overlap or touch."""
-    spans: list[tuple[int, int]] = []
+    spans: list[Span] = []
     for start, end in ascending:
         if spans and start <= spans[-1][1]:
             spans[-1] = spans[-1][0], max(spans[-1][1], end)

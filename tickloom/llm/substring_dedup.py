@@ -7,9 +7,12 @@ from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tickloom.llm.repeats import Passage, remove_repeats
+from tickloom.llm.documents import DOCUMENT, wrap
+from tickloom.llm.repeats import Passage, Span, collected_spans, later_occurrences, merged_spans, remove_spans
+from tickloom.llm.word_windows import UNSPACED, WINDOW_WORDS, WORD, repeated_windows
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
@@ -17,8 +20,6 @@ MIN_WORDS = 20
 # A line break, or a closing mark with any quotes and brackets after it, and the white space that follows.
 # Scripts without spaces have full-width marks that need none.
 _SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=\n)|["'”’»)\]]*+(?=\s)|(?<=[。！？])[」』”’）]*+)\s*""")
-# Kana and ideographs, each of which counts as a word.
-_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 
 
 def remove_repeated_sentences(
@@ -26,13 +27,24 @@ def remove_repeated_sentences(
 ) -> DataFrame:
     """Remove the sentences covered by any span that has occurred before, in that document or an earlier one.
 
+    Any 51 words in a row that have occurred before, and that this would leave standing, go as well,
+    however they are divided into sentences and lines.
+
     See :func:`sentence_spans` for the spans and :func:`remove_repeats` for the result. Null, blank and
     short texts have no span and stay as they are. A later copy of a longer text is left blank. Rows
     with equal id and text are one document and get the same result.
     """
     if min_sentences < 1:
         raise ValueError("a span has at least one sentence")
-    return remove_repeats(docs, partial(sentence_spans, min_sentences=min_sentences, min_words=min_words))
+    rows = wrap(docs)
+    sentences = later_occurrences(rows, partial(sentence_spans, min_sentences=min_sentences, min_words=min_words))
+    found = sentences.withColumn("in_words", F.lit(False)).unionByName(
+        repeated_windows(rows).withColumn("in_words", F.lit(True))
+    )
+    cuts = found.groupBy(*DOCUMENT).agg(
+        collected_spans(~F.col("in_words")).alias("spans"), collected_spans(F.col("in_words")).alias("windows")
+    )
+    return remove_spans(rows, cuts, _with_standing_windows)
 
 
 def sentence_spans(text: str, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> Iterator[Passage]:
@@ -47,8 +59,8 @@ def sentence_spans(text: str, min_sentences: int = MIN_SENTENCES, min_words: int
     if edges[-1] < len(text):
         edges.append(len(text))
     sentences = [text[start:end] for start, end in zip(edges, edges[1:])]
-    if _UNSPACED.search(text):
-        sentences = [_UNSPACED.sub(r" \g<0> ", sentence) for sentence in sentences]
+    if UNSPACED.search(text):
+        sentences = [UNSPACED.sub(r" \g<0> ", sentence) for sentence in sentences]
     words = [sentence.split() for sentence in sentences]
     spelled = [" ".join(sentence).encode() for sentence in words]
     for start, end in _runs([0, *accumulate(map(len, words))], min_sentences, min_words):
@@ -56,6 +68,22 @@ def sentence_spans(text: str, min_sentences: int = MIN_SENTENCES, min_words: int
         yield edges[start], edges[end], int.from_bytes(digest[:8], signed=True), digest[8:]
 
 
+def _with_standing_windows(text: str, spans: list[Span], windows: list[Span]) -> list[Span]:
+    """``spans`` of characters, and those of the repeated ``windows`` of words that they take nothing from."""
+    spans = merged_spans(spans)
+    if not windows or spans == [(0, len(text))]:
+        return spans
+    starts = [*map(re.Match.start, WORD.finditer(text)), len(text)]
+    edges = [0, *(bisect_left(starts, edge) for span in spans for edge in span), len(starts) - 1]
+    kept = [(first, end) for first, end in zip(edges[::2], edges[1::2]) if end - first >= WINDOW_WORDS]
+    for start, end in windows:
+        at = bisect_left(kept, start + WINDOW_WORDS, key=lambda part: part[1])
+        while at < len(kept) and kept[at][0] <= end - WINDOW_WORDS:
+            spans.append((starts[max(start, kept[at][0])], starts[min(end, kept[at][1])]))
+            at += 1
+    return sorted(spans)
+
+
 def _runs(words_before: list[int], min_sentences: int, min_words: int) -> list[tuple[int, int]]:
     count = len(words_before) - 1
     ends = (bisect_left(words_before, words_before[start] + min_words, start + min_sentences) for start in range(count))
