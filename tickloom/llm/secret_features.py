@@ -39,7 +39,7 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
         return F.regexp_count(value, F.lit(pattern)) / F.length(value)
 
     def named_by(words: str) -> Column:
-        return before.rlike(rf"(?i)(?:{words})(?: is)?[^\p{{L}}\p{{N}}.]{{0,6}}\z")
+        return before.rlike(rf"(?i)(?:{words})(?:[ \t]+is)?(?:[ \t]*+[^\p{{L}}\p{{N}}.]){{0,6}}[ \t]*\z")
 
     of_length = [F.length(value), F.size(F.array_distinct(F.split(value, "")))]
     of_transitions = [share("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"), _counting_steps(value) / F.length(value)]

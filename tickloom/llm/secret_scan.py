@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import bind, fields_evaluated_once
 from tickloom.llm.documents import bounded_sample, clean_text, own, unwrap, wrap
 from tickloom.llm.forest import Forest, train_forest
-from tickloom.llm.secret_features import features
+from tickloom.llm.secret_features import SECRET_WORDS, features
 from tickloom.storage.workspace import materialize
 
 MAX_EXAMPLES = 100_000
@@ -20,15 +20,23 @@ THRESHOLD = 0.5
 MASK = "[REDACTED]"
 CONTEXT_CHARS = 40
 
+_BLANKS = rf"[ \t]{{0,{CONTEXT_CHARS}}}"
 _KEY_FILE = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
 _ADDRESS_PASSWORD = r"""(?<=:)[^\s:/@"']{4,}+(?=@\w)"""
 _ASSIGNED_VALUE = r"""(?<=[:=] ?["']?)(?!//|=)(?:[^\s"'`,;<>()&]|&(?!\w{1,40}=)){8,}+"""
+# A value of any length that is called a secret. The first, short look behind spares most words the second.
+_NAMED_VALUE = (
+    r"""(?<=[:="'`]|[:=sS \t][ \t])"""
+    rf"""(?<=(?i:(?:{SECRET_WORDS})["']?{_BLANKS}(?:[:=]|[ \t]is[ \t:])){_BLANKS}["'`]?)"""
+    rf"(?!//|=|[\w.+-]*(?:://|(?i:{SECRET_WORDS})[:=]))"
+    r"""(?:[^\s"'`,;<>()&.]|\.(?=\S)|&(?!\w{1,40}=))++"""
+)
 _LONG_TOKEN = (
     r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++"
     r"""(?:\.[\w-]{8,}+){0,2}(?:={1,2}+(?![\w"']))?"""
 )
 # No candidate starts inside a token, which rules out most positions at a glance.
-CANDIDATE = rf"(?<![\w+/-])(?:{_ADDRESS_PASSWORD}|{_KEY_FILE}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+CANDIDATE = rf"(?<![\w+/-])(?:{_ADDRESS_PASSWORD}|{_KEY_FILE}|{_ASSIGNED_VALUE}|{_NAMED_VALUE}|{_LONG_TOKEN})"
 
 
 @dataclass(frozen=True)

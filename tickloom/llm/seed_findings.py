@@ -45,6 +45,8 @@ _ISSUED = (
 )
 _RANDOM = ("<hex 10 24>", "<hex 24 64>", "<alnum 8 20>", "<alnum 20 64>", "<base64 22 86>==", "<url 20 60>", _UUID)
 _PASSWORDS = ("<any 8 24>", "<Word><word><digit 2 4>!", "<word><word><digit 2 6>", "<lower 4 8><digit 4 8>")
+_SHORT_PASSWORDS = ("<any 4 7>", "<alnum 2 3><digit 1 1><any 1 3>", "<lower 3 5><digit 1 2>", "<Word><digit 1 2>!")
+_PLAIN_VALUES = ("<word>", "<word>", "<Word>", "<lower 1 3>", "<lower 3 10>", "<digit 1 2>", "null", "None", "***")
 _PLACEHOLDERS = (
     "your_<word>_here",
     "YOUR_<WORD>_KEY",
@@ -90,6 +92,7 @@ _AS_SECRET = (
     "client_secret: ",
     "Authorization: Bearer ",
 )
+_AS_SUBJECT = ("<word> the password is ", "<word> key is ", "<word> secret is ")
 _IN_ADDRESS = ("postgres://<word>:", "<word> https://<word>:")
 _AS_HARMLESS = ("<word> commit ", "sha256:", 'checksum = "', "<word>_id=", '"uuid": "', "ETag: ", "image/png;base64,")
 _AS_SETTING = ("<word> = ", '"<word>": "', "<word>: ", "?<word>=")
@@ -114,6 +117,8 @@ _RECIPES = (
     _Recipe(True, _RANDOM, _AS_SECRET, _SETTINGS_PATHS),
     _Recipe(True, _RANDOM + _PASSWORDS * 2, _AS_SECRET, _SETTINGS_PATHS),
     _Recipe(True, _RANDOM + _PASSWORDS, _IN_ADDRESS, _SETTINGS_PATHS, ("@<word>.org/<word>",)),
+    _Recipe(True, _SHORT_PASSWORDS, _AS_SECRET + _AS_SUBJECT, _SETTINGS_PATHS),
+    _Recipe(False, _PLAIN_VALUES, _AS_SECRET + _AS_SUBJECT, _SETTINGS_PATHS + _SAMPLE_PATHS),
     _Recipe(False, _RANDOM, _AS_HARMLESS + _AS_SETTING, _SAMPLE_PATHS),
     _Recipe(False, _RANDOM, _IN_PROSE, _SAMPLE_PATHS),
     _Recipe(False, _PLACEHOLDERS, _AS_SECRET + _IN_PROSE, _SAMPLE_PATHS),
