@@ -8,7 +8,7 @@ from threading import Event
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -37,6 +37,17 @@ def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], result_typ
     return F.arrow_udf(apply, result_type)
 
 
+def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], layout: str) -> DataFrame:
+    """Apply ``function`` to the small Arrow record batches of each partition."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(without_stalling(batches))
+        release_memory()
+
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, layout)
+
+
 def without_stalling(batches: Iterator, patience: float = PATIENCE_SECONDS) -> Iterator:
     """``batches`` as they are, but one more is fetched for each ``patience`` seconds that the caller is busy.
 
