@@ -6,9 +6,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import neighbours, packing, simhash, substring_dedup, toxicity
+from tickloom.llm import embedding_dedup, neighbours, packing, simhash, spelling, substring_dedup, toxicity
 from tickloom.llm.bpe import Vocabulary, decode_documents, encode_documents, vocabulary_path
 from tickloom.llm.chat import format_chats
+from tickloom.llm.clustering import KMeans, cluster_vectors
 from tickloom.llm.corpus import Corpus, is_held_out, packing_manifest
 from tickloom.llm.line_dedup import remove_repeated_lines
 from tickloom.llm.quality import BASE_STATISTICS, judge_quality, learn_quality_rules
@@ -63,11 +64,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = to
     """Score every document for toxicity, marking those whose labels were held out of training."""
     corpus = Corpus(spark, data_dir)
     scored = toxicity.score_toxicity(corpus.documents(), corpus.toxicity_models(), threshold)
-    return scored.select(
-        "doc_id", is_held_out().alias(
-            "held_out"
-        ), "score", "predicted", "toxic_log_likelihood", "ordinary_log_likelihood"
-    )
+    held_out = is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "toxic_log_likelihood", "ordinary_log_likelihood")
 
 
 def chat_records(spark: SparkSession, data_dir: str, *, tools: str | None = None) -> DataFrame:
@@ -101,3 +99,35 @@ def nearest_embeddings(
     """Search all embeddings for the nearest neighbours of those whose id is a multiple of ``query_every``."""
     vectors = Corpus(spark, data_dir).table("embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def spelling_groups(
+    spark: SparkSession, data_dir: str, *, min_length: int = spelling.MIN_LENGTH, min_count: int = spelling.MIN_COUNT
+) -> DataFrame:
+    """Give every word of the documents its count, its number of near words and the form that it is a variant of."""
+    occurrences = spelling.word_occurrences(Corpus(spark, data_dir).documents())
+    return spelling.group_spellings(occurrences, min_length, min_count)
+
+
+def duplicate_embeddings(
+    spark: SparkSession, data_dir: str, *, threshold: float = embedding_dedup.THRESHOLD
+) -> DataFrame:
+    """Link the embeddings of each label that point almost the same way, and keep the least id of each group."""
+    return embedding_dedup.duplicate_vectors(Corpus(spark, data_dir).table("embeddings"), threshold)
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = KMeans.k,
+    rounds: int = KMeans.rounds,
+    dimensions: int = KMeans.dimensions,
+    seed: int = KMeans.seed,
+) -> DataFrame:
+    """Cluster all embeddings by k-means, and give each its cluster, its distance and a digest of its centroid."""
+    vectors = Corpus(spark, data_dir).table("embeddings").select("vec_id", "embedding")
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return cluster_vectors(vectors, KMeans(k, rounds, dimensions, seed=seed)).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"), "n_measured"
+    )
