@@ -1,15 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.storage.workspace import is_local
 
-# A sieve has at most this many rows of 64 bits each, which make a hash table of 60 MB at most.
-SIEVE_WORDS = 2**20
+# A sieve has rows of 64 bits, at some 60 bytes each in a hash table. It gets at most the first number of them
+# if nobody has counted the keys, and at most the second otherwise.
+SIEVE_WORDS, MAX_SIEVE_WORDS = 2**20, 2**22
 
+SALTS = "_salts"
+
+_KEYS_PER_WORD = 3
+_MAX_BITS_PER_KEY = 3
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -31,25 +37,37 @@ def _forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
-def with_possible_match(rows: DataFrame, wanted: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+def with_possible_match(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], name: str, n_keys: int | None = None
+) -> DataFrame:
     """Add the flag ``name``: true for every row whose key is in ``wanted``, and by chance for a few others.
 
-    The wanted keys set bits in a sieve of bounded size, which is broadcast. So ``rows`` are narrowed
-    without a shuffle, however many keys there are; a million of them let 1.5% of the others through.
+    The wanted keys set bits in a sieve of bounded size, which is broadcast. So ``rows`` are narrowed without
+    a shuffle, however many keys there are. A sieve that is sized by an estimate of ``n_keys`` lets under 0.5%
+    of the others through up to 12 million keys, and 10% at 50 million. Without one, it holds a quarter as many.
     """
-    spot = F.xxhash64(*key)
-    word, bit = F.pmod(F.shiftright(spot, 6), F.lit(SIEVE_WORDS)), spot.bitwiseAND(63).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    words, bits_per_key = _sieve_shape(n_keys)
+    spot = f"xxhash64({', '.join(f'`{column}`' for column in key)})"
+    word = F.expr(f"pmod({spot} >> {6 * bits_per_key}, {words})")
+    mask = F.expr(" | ".join(f"(1L << int({spot} >> {6 * bit} & 63))" for bit in range(bits_per_key)))
     # Equal numbers of different types hash differently.
     keys = wanted.select(*(F.col(column).try_cast(rows.schema[column].dataType).alias(column) for column in key))
-    sieve = keys.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     flagged = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
-    return flagged.withColumn(name, F.getbit("_bits", bit).eqNullSafe(1)).drop("_word", "_bits")
+    return flagged.withColumn(name, F.bitwise_not("_bits").bitwiseAND(mask).eqNullSafe(0)).drop("_word", "_bits")
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str], n_keys: int | None = None) -> DataFrame:
     """The rows that :func:`with_possible_match` flags."""
-    return with_possible_match(rows, wanted, key, "_is_wanted").where("_is_wanted").drop("_is_wanted")
+    return with_possible_match(rows, wanted, key, "_is_wanted", n_keys).where("_is_wanted").drop("_is_wanted")
+
+
+def _sieve_shape(n_keys: int | None) -> tuple[int, int]:
+    """The words of a sieve, and the bits that a key sets in one of them. A crowded sieve does better with fewer."""
+    if not n_keys:
+        return SIEVE_WORDS, _MAX_BITS_PER_KEY
+    words = min(n_keys // _KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+    return words, max(min(int(64 * words / n_keys * log(2)), _MAX_BITS_PER_KEY), 1)
 
 
 def salted_join(
@@ -66,15 +84,20 @@ def salted_join(
     So each key gets a salt per ``rows_per_salt`` of its rows in ``many``, and a copy of ``few`` for each.
     """
     key = [key] if isinstance(key, str) else list(key)
-    popular = many.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    popular = many.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias(SALTS)).where(F.col(SALTS) > 1)
+    many, few = (lookup_join(rows, popular, key, "left").fillna(1, SALTS) for rows in (many, few))
+    return join_with_salts(many, few, key, row_id, how)
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        counted = lookup_join(rows, popular, key, "left").fillna(1, "_salts")
-        return spread(counted.withColumn("_salt", salt).drop("_salts"), *key, "_salt")
 
-    shares = salted(many, F.pmod(F.xxhash64(row_id), "_salts"))
-    copies = salted(few, F.expr("explode(sequence(0, _salts - 1))"))
-    return shares.join(copies, [*key, "_salt"], how).drop("_salt")
+def join_with_salts(
+    many: DataFrame, few: DataFrame, key: Sequence[str], row_id: str | Column, how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_join` for two sides that already agree on each key's number of salts, in the column ``SALTS``."""
+    shares = many.withColumn("_salt", F.pmod(F.xxhash64(row_id), SALTS))
+    copies = few.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS} - 1))"))
+    shares, copies = (spread(rows.drop(SALTS), *key, "_salt") for rows in (shares, copies))
+    # Both sides are in place by then, so a broadcast would only add a step.
+    return shares.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

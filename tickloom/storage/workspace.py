@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,6 +47,13 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """:func:`materialize`, and the values of some ``aggregates``, which are taken as the rows pass and cost no job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.struct(*aggregates).alias("values")), label)
+    return stored, tuple(observation.get["values"])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them."""
