@@ -24,15 +24,23 @@ def in_period(moment: str, start: date | None, end: date | None) -> Column:
     return from_start if end is None else from_start & (F.col(moment) < wall_clock(end))
 
 
+def whole_days(first: date | None, last: date | None) -> tuple[date | None, date | None]:
+    """The start and the end of the days from ``first`` through ``last``."""
+    return first, last + timedelta(days=1) if last and last < date.max else None
+
+
+def whole_month(day: date) -> tuple[date, date]:
+    """The start and the end of the month of ``day``."""
+    first = day.replace(day=1)
+    return first, (first + timedelta(days=31)).replace(day=1)
+
+
 def in_days(moment: str, first: date | None, last: date | None) -> Column:
-    """:func:`in_period` for the days from ``first`` through ``last``."""
-    return in_period(moment, first, last + timedelta(days=1) if last and last < date.max else None)
+    return in_period(moment, *whole_days(first, last))
 
 
 def in_month(moment: str, day: date) -> Column:
-    """:func:`in_period` for the month of ``day``."""
-    first = day.replace(day=1)
-    return in_period(moment, first, (first + timedelta(days=31)).replace(day=1))
+    return in_period(moment, *whole_month(day))
 
 
 def is_clock_time(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.relational.joins import spread
 from tickloom.schemas import TABLES
+from tickloom.sources.periods import TableFiles
 from tickloom.storage.files import FileSystem
 
 # A usual size for a Parquet row group, the smallest unit that a task can read.
@@ -23,7 +24,11 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return self.files(name).read()
+
+    def files(self, name: str) -> TableFiles:
+        """A table for jobs that read only a period of it."""
+        return TableFiles(self.spark, self.path(name), TABLES[name])
 
     def for_parsing(self, name: str) -> DataFrame:
         """A table of texts that are costly to parse."""
