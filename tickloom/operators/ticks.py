@@ -11,15 +11,18 @@ from tickloom.functions.money import quotient
 from tickloom.relational.joins import lookup_join, possible_matches, with_possible_match
 from tickloom.relational.ordering import greatest_per_key
 from tickloom.relational.timeline import Running, join_asof
-from tickloom.storage.workspace import materialize
+from tickloom.sources.periods import Source, within
+from tickloom.storage.workspace import materialize_measured
 
 # Ids recur across segments, so an instrument is both. The id leads because it sorts faster.
 INSTRUMENT = ("instrument_id", "segment")
 MINUTE = 60
 
-# A tick floods a task from about this many copies on, which a sample tells by seeing it so many times.
-# Beyond the largest floods, none can hold more than a thousandth of the rows.
-FLOOD_COPIES, _FLOOD_SIGHTINGS, _MAX_FLOODS = 100_000, 5, 1_000
+# So many consecutive tick numbers make a lane, which bounds the ticks that are ever gathered together.
+_LANE_TICKS = 2**16
+
+# A request of more days than this is first narrowed to the time that the feed covers.
+_LONG_REQUEST_DAYS = 400
 
 _BLOCK_KEY = (*INSTRUMENT, "whole", "by_day", "block")
 _SHORT_SPAN_SECONDS = 3600
@@ -45,56 +48,57 @@ def trades(ticks: DataFrame) -> DataFrame:
     return priced(ticks).select("seq", *INSTRUMENT, "ts", "price", "quantity").distinct()
 
 
-def trades_by_minute(ticks: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """:func:`trades` with their ``minute``, after one shuffle that also serves aggregating by instrument and minute.
+def trades_by_minute(ticks: DataFrame) -> DataFrame:
+    """:func:`trades` with their ``minute``, after one shuffle.
 
-    ``wanted`` lists instruments, alone or with a ``quarter`` of an hour. Most other ticks are left out.
+    Copies collapse before the shuffle, however many there are, and a minute of any size is shared out by lanes.
+    The ticks of one lane of an instrument's minute come out together, so summing them up shuffles only the sums.
     """
-    rows = priced(_without_floods(ticks)).select("seq", *INSTRUMENT, "ts", "price", "quantity")
-    if wanted is not None:
-        timed = rows.withColumn("quarter", _quarter(F.col("ts")))
-        rows = possible_matches(timed, wanted, wanted.columns).drop("quarter")
-    return rows.withColumn("minute", bucket_start(F.col("ts"), MINUTE)).repartition(*INSTRUMENT, "minute").distinct()
-
-
-def _without_floods(ticks: DataFrame) -> DataFrame:
-    """Reduce the ticks that are replayed so often that they would flood a task. A sample of the numbers finds them."""
-    sampled = ticks.select("seq").sample(_FLOOD_SIGHTINGS / FLOOD_COPIES).groupBy("seq").count()
-    floods = sampled.where(F.col("count") >= _FLOOD_SIGHTINGS).orderBy(F.desc("count")).take(_MAX_FLOODS)
-    is_flood = F.col("seq").isin([row.seq for row in floods])
-    return ticks.where(~is_flood).union(ticks.where(is_flood).distinct()) if floods else ticks
-
+    lane = quotient(F.col("seq"), _LANE_TICKS).alias("lane")
+    return (
+        priced(ticks)
+        .withColumn("minute", bucket_start(F.col("ts"), MINUTE))
+        .groupBy(*INSTRUMENT, "minute", lane)
+        .agg(F.collect_set(F.struct("seq", "ts", "price", "quantity")).alias("trades"))
+        .select(*INSTRUMENT, "minute", F.inline_outer("trades"))
+    )
 
-def tick_bars(ticks: DataFrame, length: int = MINUTE, wanted: DataFrame | None = None) -> DataFrame:
-    """Bars of ``length`` seconds per instrument, opened and closed in order of (ts, seq).
 
-    If only some instruments are ``wanted``, most others get no bars.
-    """
+def tick_bars(ticks: DataFrame, length: int = MINUTE) -> DataFrame:
+    """Bars of ``length`` seconds per instrument, opened and closed in order of (ts, seq)."""
     bar_start = F.col("minute") if length == MINUTE else bucket_start(F.col("ts"), length)
-    pieces = partial_bars(trades_by_minute(ticks, wanted), bar_start.alias("bar_start"), *INSTRUMENT)
+    pieces = partial_bars(trades_by_minute(ticks), bar_start.alias("bar_start"), *INSTRUMENT)
     return pieces.select("segment", "instrument_id", "bar_start", *bar_columns(), "tick_count")
 
 
-def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
+def requested_bars(requests: DataFrame, ticks: Source) -> DataFrame:
     """Bars for each request of (call_id, segment, instrument_id, start_time, end_time, seconds).
 
-    Many requests overlap on a busy instrument, so its ticks are summed up per minute once. A request
-    is assembled from whole minutes, and needs single instants only at its two ragged ends, or
-    throughout if its bar length is not a whole number of minutes.
+    The ticks are scanned once, from the first request's start to the last one's end, and a sieve keeps the
+    quarters of an hour that are asked for. Many requests overlap on a busy instrument, so its ticks are summed
+    up per minute once. A request is assembled from whole minutes, and needs single instants only at its two
+    ragged ends, or throughout if its bar length is not a whole number of minutes.
     """
-    spans = materialize(request_spans(requests, ticks), "request-spans")
-
-    def asked(condition: str, *block: str) -> DataFrame:
-        return spans.where(condition).selectExpr(*INSTRUMENT, *block)
-
     block_end = F.col("block") + seconds(F.when(F.col("by_day"), DAY_SECONDS).otherwise(MINUTE))
     first, last = _quarter(F.greatest("span_start", "block")), _quarter(F.least("span_end", block_end))
+    extent = F.min("span_start"), F.max("span_end"), F.count("*"), F.sum(last - first + 1)
+    spans, (start, end, n_spans, n_quarters) = materialize_measured(request_spans(requests, ticks), "spans", *extent)
+
+    def with_flag(rows: DataFrame, block: str, is_asked: str) -> DataFrame:
+        asked = spans.where(is_asked).withColumnRenamed("block", block)
+        return with_possible_match(rows, asked, [*INSTRUMENT, block], f"fine_{block}", n_spans)
+
     days = spans.groupBy(*INSTRUMENT, F.to_date("block")).agg(F.sequence(F.min(first), F.max(last)).alias("quarters"))
+    quarters = days.select(*INSTRUMENT, F.explode("quarters").alias("quarter"))
     pieces = (
-        trades_by_minute(ticks, days.select(*INSTRUMENT, F.explode("quarters").alias("quarter")))
+        within(ticks, "ts", (start, end))
+        .where(F.lit(n_spans > 0))
+        .withColumn("quarter", _quarter(F.col("ts")))
+        .transform(possible_matches, quarters, quarters.columns, n_quarters)
+        .transform(trades_by_minute)
         .selectExpr("*", f"{_midnight('ts')} AS day")
-        .transform(with_possible_match, asked("NOT by_day", "block AS minute"), [*INSTRUMENT, "minute"], "fine_minute")
-        .transform(with_possible_match, asked("by_day AND NOT whole", "block AS day"), [*INSTRUMENT, "day"], "fine_day")
+        .transform(with_flag, "minute", "NOT by_day")
+        .transform(with_flag, "day", "by_day AND NOT whole")
         .selectExpr("*", _USES_OF_A_TICK)
         .where("used")
         .selectExpr("*", "if(whole, minute, ts) AS start", "if(by_day, day, minute) AS block")
@@ -115,22 +119,14 @@ def requested_bars(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     )
 
 
-def request_spans(requests: DataFrame, ticks: DataFrame) -> DataFrame:
+def request_spans(requests: DataFrame, ticks: Source) -> DataFrame:
     """Cut each request into spans of ``whole`` minutes or of instants, one row per ``block`` to join on.
 
     A block is a day, so a long request never expands over its idle minutes. Only a short span of instants
-    has minutes as blocks, which spares it the rest of the day. Ranges are first narrowed to the time that
-    the feed covers, so that an open-ended request does not expand without need.
+    has minutes as blocks, which spares it the rest of the day.
     """
-    feed = ticks.agg(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last"))).scalar()
     start, end = F.col("start_time"), F.col("end_time")
-    narrowed = (
-        requests.where("seconds > 0 AND start_time < end_time")
-        .withColumn("feed", feed)
-        .where("start_time <= feed.last AND end_time > feed.first")
-        .withColumn("start_time", F.greatest(start, "feed.first"))
-        .withColumn("end_time", F.least(end, F.col("feed.last") + seconds(1)))
-    )
+    narrowed = _within_feed(requests.where("seconds > 0 AND start_time < end_time"), ticks)
     minute = F.lit(MINUTE)
     next_minute = F.least(bucket_start(start, minute) + seconds(MINUTE), end)
     cut = narrowed.withColumn("body_start", F.when(F.col("seconds") % MINUTE == 0, next_minute).otherwise(end))
@@ -151,6 +147,19 @@ def request_spans(requests: DataFrame, ticks: DataFrame) -> DataFrame:
     return spans.withColumn("block", F.explode(offsets)).withColumn("block", first_block + seconds(F.col("block")))
 
 
+def _within_feed(requests: DataFrame, ticks: Source) -> DataFrame:
+    """Keep open-ended requests from expanding over centuries. Only if there is one is the feed's range looked up."""
+    if requests.where(F.datediff("end_time", "start_time") > _LONG_REQUEST_DAYS).isEmpty():
+        return requests
+    feed = within(ticks, "ts", (None, None)).agg(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    return (
+        requests.withColumn("feed", feed.scalar())
+        .where("start_time <= feed.last AND end_time > feed.first")
+        .withColumn("start_time", F.greatest("start_time", "feed.first"))
+        .withColumn("end_time", F.least("end_time", F.col("feed.last") + seconds(1)))
+    )
+
+
 def _quarter(moment: Column) -> Column:
     """The number of the quarter of an hour that holds ``moment``."""
     return quotient((moment - wall_clock(date(1970, 1, 1))).cast("long"), 15 * MINUTE)
