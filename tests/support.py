@@ -89,6 +89,13 @@ def bar(name: str | None, time: str, close, **columns) -> dict:
     }
 
 
+def fill(fill_id: int, time: str, side: str, quantity: int, price=10, **columns) -> dict:
+    """A booked fill of one derivative position. A ``time`` without a date is on 2021-07-15."""
+    position = {"account_id": 1, "exchange": "NSEFO  ", "instrument_id": 7, "product_type": "NRML   "}
+    trade = {"txn_type": side, "quantity": quantity, "traded_price": price}
+    return {"id": fill_id, "entry_date": time if " " in time else f"2021-07-15 {time}", **position, **trade, **columns}
+
+
 def _plain(value):
     if isinstance(value, Decimal):
         return float(value)
@@ -126,6 +133,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert {"extra": list(found - wanted)[:3], "missing": list(wanted - found)[:3]} == {"extra": [], "missing": []}
 
 
+def plan_metrics(plan, node_name: str, metric: str) -> list[int]:
+    """What Spark counted in each node of a physical plan that has run, for the nodes whose name starts as given."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return plan_metrics(plan.executedPlan(), node_name, metric)
+    if name.endswith("QueryStage"):
+        return plan_metrics(plan.plan(), node_name, metric)
+    children = (plan.children().apply(at) for at in range(plan.children().size()))
+    own = [plan.metrics().apply(metric).value()] if name.startswith(node_name) else []
+    return own + [value for child in children for value in plan_metrics(child, node_name, metric)]
+
+
 @contextmanager
 def in_background(tasks: Mapping[object, Callable]) -> Iterator[dict[object, Future]]:
     """Run small Spark jobs side by side; one at a time they would leave most cores idle."""

@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime
 
-from tests.support import call, duckdb_over, frame, rows_of, tick
+from tests.support import call, duckdb_over, fill, frame, rows_of, tick
 from tickloom.jobs.ledger import RunResults
 from tickloom.operators import orders, positions
 from tickloom.plans.orders import fill_latency_quantiles
@@ -21,12 +21,6 @@ def event(event_id: int, time: str, status: str | None, cum_qty: int | None = 0,
     }
 
 
-def fill(fill_id: int, time: str, side: str, quantity: int, price=10, **columns) -> dict:
-    position = {"account_id": 1, "exchange": "NSEFO  ", "instrument_id": 7, "product_type": "NRML   "}
-    trade = {"txn_type": side, "quantity": quantity, "traded_price": price}
-    return {"id": fill_id, "entry_date": time if " " in time else f"2021-07-15 {time}", **position, **trade, **columns}
-
-
 def about_position(call_id: int, route: str, **arguments) -> dict:
     return call(call_id, route, account_id=1, segment=2, instrument_id=7, args={"product": "NRML", **arguments})
 
