@@ -2,21 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import in_month, in_period, month_of
+from tickloom.functions.clock import in_period, month_of, whole_month
+from tickloom.jobs.bar_intake import BarIntake
 from tickloom.operators import bars
 from tickloom.operators.ticks import INSTRUMENT, tick_bars
 from tickloom.operators.universe import feed_names
-from tickloom.relational.joins import lookup_join
-from tickloom.relational.screening import accepted, rejected
-from tickloom.storage.store import StoredTable, run_together
-from tickloom.storage.workspace import cached, materialize
+from tickloom.relational.joins import lookup_join, possible_matches
+from tickloom.sources.periods import Source, within
+from tickloom.storage.store import StoredTable
+from tickloom.storage.workspace import materialize, materialize_measured
 
 BY_TYPE_AND_MONTH = ("instrument_type", "trade_month")
 BUCKETS = 8
@@ -40,11 +39,6 @@ def rebuild_without_duplicates(table: StoredTable) -> RebuildReport:
     return report
 
 
-def _screened(raw: DataFrame, is_wanted: Column) -> DataFrame:
-    """The wanted period's bars with their ``reason``, and those without a time, which belong to no other."""
-    return bars.screen_keys(raw.where(is_wanted | F.isnull("datetime")))
-
-
 def _stored_period(table: StoredTable, start: date | None, end: date | None) -> DataFrame:
     """A period of a store, read from its months only. Spark cannot derive the month from the time."""
     stored = table.read().where(in_period("datetime", start, end))
@@ -61,31 +55,32 @@ class OptionBarStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, f"{folder}/option_bars", ["trade_month"], ["name", "datetime"], BUCKETS)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self._intake = BarIntake(spark, folder)
+        self.quarantine = self._intake.quarantine
 
     def read(self) -> DataFrame:
         return self.table.read().drop("trade_month")
 
     def append(
-        self, fo_bars: DataFrame, master: DataFrame, cutoff: date | None = None, until: date | None = None
+        self, fo_bars: Source, master: DataFrame, cutoff: date | None = None, until: date | None = None
     ) -> AppendReport:
         """Append the option bars from ``cutoff`` on (and before ``until``) that the store lacks.
 
-        Only that period is read, and only once. Bars that the store holds, copies and unfinished versions
-        count as skipped. Rows without a time or a valid name are added to the ``quarantine`` table.
+        Of the files that an earlier append has seen, only that period is read. Bars that the store holds, copies
+        and unfinished versions count as skipped. Rows without a time or a valid name go to the ``quarantine`` table.
         """
-        with cached(_screened(fo_bars, in_period("datetime", cutoff, until))) as screened:
-            options = accepted(screened).where(~bars.is_future(F.col("name")))
-            new = bars.finished_bars(options)
+        is_option = ~bars.is_future(F.col("name"))
+
+        def add_missing(valid: DataFrame) -> int:
+            new = bars.finished_bars(valid.where(is_option))
             if self.table.exists():
                 new = new.join(_stored_period(self.table, cutoff, until), list(bars.BAR_KEY), "left_anti")
             enriched = bars.enrich_option_bars(new, master).withColumn("trade_month", month_of("date"))
-            added, offered, _ = run_together(
-                fo_bars.sparkSession,
-                lambda: self.table.append(enriched).count(),
-                options.count,
-                lambda: self.quarantine.append_missing(rejected(screened)),
-            )
+            return self.table.append(enriched).count()
+
+        added, offered = self._intake.admit(
+            [fo_bars], [(cutoff, until)], add_missing, lambda valid: valid.where(is_option).count()
+        )
         report = AppendReport(added, skipped=offered - added)
         self.table.report(**report._asdict())
         return report
@@ -96,16 +91,16 @@ class BarStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = StoredTable(spark, f"{folder}/bars", BY_TYPE_AND_MONTH, ["instrument_name", "datetime"], BUCKETS)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self._intake = BarIntake(spark, folder)
+        self.quarantine = self._intake.quarantine
 
-    def load(self, fo_bars: DataFrame, equity_bars: DataFrame, master: DataFrame, months: Sequence[str] = ()) -> None:
+    def load(self, fo_bars: Source, equity_bars: Source, master: DataFrame, months: Sequence[str] = ()) -> None:
         """Load all months, or only the given yyyy-MM ``months``, replacing just what is loaded."""
-        in_months = [in_month("datetime", date.fromisoformat(f"{month}-01")) for month in months]
-        screened = _screened(bars.stack_bars(fo_bars, equity_bars), reduce(or_, in_months, F.lit(not months)))
-        run_together(
-            fo_bars.sparkSession,
-            lambda: self.table.replace_partitions(bars.unify_bars(accepted(screened), master, F.localtimestamp())),
-            lambda: self.quarantine.append_missing(rejected(screened)),
+        self._intake.admit(
+            [fo_bars, equity_bars],
+            [whole_month(date.fromisoformat(f"{month}-01")) for month in months] or [(None, None)],
+            lambda valid: self.table.replace_partitions(bars.unify_bars(valid, master, F.localtimestamp())),
+            combine=bars.stack_bars,
         )
 
     def scan(
@@ -127,16 +122,16 @@ class BarStore:
 
 
 def collect_universe_bars(
-    ticks: DataFrame, universe: DataFrame, folder: str, start: date | None = None, end: date | None = None
+    ticks: Source, universe: DataFrame, folder: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Build the universe's one-minute bars for a period of days, store them, and return the store.
 
     Bars that are collected again replace their earlier versions; all other stored bars stay.
     """
     key = [*INSTRUMENT, "datetime"]
-    table = StoredTable(ticks.sparkSession, f"{folder}/minute_bars", BY_TYPE_AND_MONTH, key, BUCKETS)
-    names = materialize(feed_names(universe), "universe")
-    built = tick_bars(ticks.where(in_period("ts", start, end)), wanted=names.select(*INSTRUMENT))
+    table = StoredTable(universe.sparkSession, f"{folder}/minute_bars", BY_TYPE_AND_MONTH, key, BUCKETS)
+    names, (n_names,) = materialize_measured(feed_names(universe), "universe", F.count("*"))
+    built = tick_bars(possible_matches(within(ticks, "ts", (start, end)), names, INSTRUMENT, n_names))
     collected = lookup_join(built, names, INSTRUMENT).select(
         *names.columns,
         F.col("bar_start").alias("datetime"),

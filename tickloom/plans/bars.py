@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import codes
+from tickloom.functions.clock import in_period
 from tickloom.jobs import bar_stores
+from tickloom.jobs.tick_store import TickStore
 from tickloom.operators import bars, ticks
 from tickloom.operators.lookups import answer_price_requests
+from tickloom.operators.tick_cleaning import SLICE_SECONDS
 from tickloom.operators.universe import instrument_universe
 from tickloom.plans.defaults import TODAY
 from tickloom.relational.ordering import preview
@@ -50,7 +53,7 @@ def option_bar_incremental_load(
     which must add nothing.
     """
     tables = Tables(spark, data_dir)
-    raw, master = tables["fo_bars"], tables["instrument_master"]
+    raw, master = tables.files("fo_bars"), tables["instrument_master"]
     store = bar_stores.OptionBarStore(spark, output or new_folder(spark, "option-bars"))
     if not store.table.exists():
         store.append(raw, master, until=cutoff)
@@ -66,7 +69,7 @@ def bar_store_load(
     """Load option, future and equity bars into one store divided by instrument type and month."""
     tables = Tables(spark, data_dir)
     store = bar_stores.BarStore(spark, output or new_folder(spark, "bar-store"))
-    store.load(tables["fo_bars"], tables["equity_bars"], tables["instrument_master"], months)
+    store.load(tables.files("fo_bars"), tables.files("equity_bars"), tables["instrument_master"], months)
     return store.table.read()
 
 
@@ -107,10 +110,28 @@ def universe_bar_collection(
     tables = Tables(spark, data_dir)
     universe = instrument_universe(tables["instrument_master"], tables["fo_bars"], tables["watchlist"], today)
     return bar_stores.collect_universe_bars(
-        tables["ticks"], universe, output or new_folder(spark, "minute-bars"), start, end
+        tables.files("ticks"), universe, output or new_folder(spark, "minute-bars"), start, end
     )
 
 
+def tick_store_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    slice_seconds: int = SLICE_SECONDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Load the tick feed into a store by day, without replays, and quarantine unpriced ticks and price spikes.
+
+    ``start`` and ``end`` limit the load to the ticks received in that time. Both kinds of tick are returned.
+    """
+    store = TickStore(spark, output or new_folder(spark, "tick-store"), slice_seconds)
+    store.load(Tables(spark, data_dir)["ticks"].where(in_period("received_at", start, end)))
+    return store.table.read().drop("trade_date")
+
+
 def bar_resample(spark: SparkSession, data_dir: str, *, seconds: int = 3600) -> DataFrame:
     """Resample the derivative bars to longer bars, counted from the session open."""
     return bars.resample(bars.usable_bars(Tables(spark, data_dir)["fo_bars"]), seconds)
@@ -134,7 +155,7 @@ def ohlc_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = calls_to(tables["api_calls"], "ohlc").select(
         "call_id", *ticks.INSTRUMENT, "args.start_time", "args.end_time", "args.seconds"
     )
-    return ticks.requested_bars(requests, tables["ticks"])
+    return ticks.requested_bars(requests, tables.files("ticks"))
 
 
 def last_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,11 +111,14 @@ class StoredTable:
         commit = self._current_like(rows)
         return self._publish(commit, rows.schema, commit.folders, self._write(rows), notes)
 
-    def append_missing(self, rows: DataFrame) -> DataFrame:
-        """Add the ``rows`` that equal no stored row. Earlier loads stay, and a repeated load adds nothing."""
+    def append_missing(self, rows: DataFrame, among: Column | str = "true") -> DataFrame:
+        """Add the ``rows`` that equal no stored row. Earlier loads stay, and a repeated load adds nothing.
+
+        ``among`` is a condition that all ``rows`` meet. Other stored rows then need not be read.
+        """
         if self.exists():
             is_stored = [F.col(f"new.`{name}`").eqNullSafe(F.col(f"stored.`{name}`")) for name in rows.columns]
-            rows = rows.alias("new").join(self.read().distinct().alias("stored"), is_stored, "left_anti")
+            rows = rows.alias("new").join(self.read().where(among).distinct().alias("stored"), is_stored, "left_anti")
         return self.append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
