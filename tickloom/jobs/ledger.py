@@ -16,6 +16,7 @@ from tickloom.relational.quality import ColumnRules
 from tickloom.relational.screening import accepted, rejected
 from tickloom.schemas import CONFORMED_SUBSCRIBERS
 from tickloom.storage.store import StoredTable, run_together
+from tickloom.storage.updates import KEY_BUCKETS, BucketedTable
 from tickloom.storage.workspace import materialize
 
 REQUIRED_SUBSCRIBER_COLUMNS = ("id", "customer_id", "strategy_id", "run_counter", "is_active")
@@ -25,27 +26,24 @@ OLDER_SUBSCRIBER_NAMES = {"status": "is_active", "start_time": "start_date", "en
 
 
 class RunResults:
-    """A stored table with the profit of each subscriber's runs."""
+    """A stored table with the profit of each subscriber's runs, divided into ``buckets`` by subscriber."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, f"{folder}/run_results")
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
+        self.table = BucketedTable(spark, f"{folder}/run_results", "subscriber_id", buckets)
+        self.quarantine = BucketedTable(spark, f"{folder}/quarantine", "id", buckets)
 
     def post(self, positions: DataFrame, events: DataFrame) -> DataFrame:
         """Post the runs of these fills, replacing their earlier postings, and return the table.
 
-        The ``quarantine`` table is brought up to date for these fills and keeps all others.
+        Only the buckets of their subscribers are rewritten. The ``quarantine`` table is brought up to date
+        for these fills and keeps all others.
         """
         fills = materialize(attribute_fills(positions, events), "attributed-fills")
         postings = run_results(fills).withColumn("created_at", F.localtimestamp())
-
-        def with_earlier(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(fills, "id", "left_anti").unionByName(new)
-
         run_together(
             positions.sparkSession,
-            lambda: self.table.upsert(postings, ["subscriber_id", "run_counter"]),
-            lambda: self.quarantine.merge(rejected(fills).drop("sign", "value"), with_earlier),
+            lambda: self.table.replace(postings, accepted(fills), ["subscriber_id", "run_counter"]),
+            lambda: self.quarantine.replace(rejected(fills).drop("sign", "value"), fills),
         )
         return self.table.read()
 
