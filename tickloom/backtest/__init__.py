@@ -1,11 +1,11 @@
 """Intraday option strategies, evaluated over stored bars for any number of configurations at once.
 
 A *run* is one configuration on one day from one start time. Its *legs* are calls and puts on the
-same at-the-money strike. The steps are:
+same at-the-money strike, all of the nearest expiry or each of its weekly or monthly one. The steps are:
 
 1. ``configurations``: match parameter sets to the watchlist and validate them.
 2. ``schedule``: find the time *slots* that they trade, read the index there, and list the runs.
-3. ``market``: pick each slot's strike and expiry, and join each run to the day's bars of its call and put.
+3. ``market``: store each slot's strike and contracts as a plan, and join each run to their bars of the day.
 4. ``trades`` and ``variants``: entries and exits by the ``rules``, as array expressions on that row.
 5. ``marks``: the run's value from bar to bar, its extremes and its money exit.
 6. ``metrics`` and ``report_text``: days, summaries and exported reports.

@@ -3,14 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.backtest.market import pick_contracts, with_option_prices
 from tickloom.backtest.marks import with_extremes
-from tickloom.backtest.schedule import index_bars, market_slots, schedule_runs, with_volatility
+from tickloom.backtest.schedule import index_bars, market_slots, schedule_runs, traded_days, with_volatility
 from tickloom.backtest.trades import enter_legs, exit_legs, settle
 from tickloom.operators.bars import opening_gaps, usable_bars
 from tickloom.relational.joins import lookup_join
-from tickloom.storage.workspace import materialize
+from tickloom.sources.periods import Source
+from tickloom.storage.workspace import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -19,20 +21,26 @@ class Backtester:
 
     watchlist: DataFrame
     equity_bars: DataFrame
-    fo_bars: DataFrame
+    fo_bars: Source
     master: DataFrame
 
-    def slots(self, configs: DataFrame) -> DataFrame:
-        """The time slots that the configurations trade, with the index level in each."""
-        return market_slots(configs, index_bars(self.equity_bars, self.watchlist))
+    def scheduled(self, configs: DataFrame, with_moves: bool = False) -> DataFrame:
+        """Runs with the index level at their start and end and, ``with_moves``, the volatility index there."""
+        configs, slots = self._with_slots(configs)
+        slots = with_volatility(slots, self.equity_bars) if with_moves else slots
+        return schedule_runs(configs, materialize(slots, "slots"))
 
     def entered(self, configs: DataFrame) -> DataFrame:
-        """Runs with their day of prices and their entered legs."""
-        configs = materialize(configs, "configurations")
-        # Few of all option bars are ever at the money. Once stored, the picks can narrow the bar
-        # table during its scan, before anything of it is shuffled.
-        picks = materialize(pick_contracts(self.slots(configs), self.master), "picked-contracts")
-        return enter_legs(with_option_prices(schedule_runs(configs, picks), picks, self.fo_bars))
+        """Runs with their day of prices and their entered legs.
+
+        Legs trade the nearest expiry, unless ``configurations.with_expiry_types`` has given each its own.
+        """
+        by_type = "expiry_types" in configs.columns
+        if not by_type:
+            configs = configs.withColumn("expiry_types", F.lit(None).cast("array<string>"))
+        configs, slots = self._with_slots(configs)
+        plan = pick_contracts(slots, self.master, by_type)
+        return enter_legs(with_option_prices(schedule_runs(configs, plan.slots), plan, self.fo_bars))
 
     def exited(self, configs: DataFrame) -> DataFrame:
         """Entered runs with the exit of each leg."""
@@ -51,3 +59,8 @@ class Backtester:
         gaps = opening_gaps(usable_bars(index_bars(self.equity_bars, self.watchlist).drop("symbol")))
         gaps = gaps.selectExpr("name AS spot_name", "trade_date", "gap_points", "gap_pct", "breakout")
         return lookup_join(with_volatility(runs, self.equity_bars), gaps, ["spot_name", "trade_date"], "left")
+
+    def _with_slots(self, configs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The configurations as stored, and the time slots that they trade."""
+        stored, days = materialize_measured(configs, "configurations", *traded_days())
+        return stored, market_slots(stored, self.equity_bars, *days)

@@ -1,14 +1,19 @@
 """Parameter sets as validated backtest configurations."""
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import is_clock_time
+from tickloom.operators.contracts import EXPIRY_TYPES, WEEKLY
 from tickloom.operators.instruments import watched_indices
 from tickloom.relational.joins import lookup_join
 from tickloom.relational.ordering import first_per_group
 
 DEFAULT_END_TIME = "15:05:00"
+EXPIRY_SETTING = ("ce_expiry_type", "pe_expiry_type")
 
 # Why a configuration's legs cannot be traded; null if they can.
 LEG_FAULT = """
@@ -59,3 +64,23 @@ def stored_configurations(params: DataFrame, watchlist: DataFrame) -> DataFrame:
             f"coalesce({schedule_fault}, {LEG_FAULT}) AS reason",
         )
     )
+
+
+def with_expiry_types(
+    configs: DataFrame,
+    of_legs: Sequence[str] = (),
+    of_calls: Sequence[str] = (WEEKLY,),
+    of_puts: Sequence[str] = (WEEKLY,),
+) -> DataFrame:
+    """Have each leg trade its 'Weekly' or 'Monthly' expiry, as ``expiry_types`` then lists, and not the nearest one.
+
+    ``of_legs`` gives the types of the first legs, in order. The other legs take that of their option type. Each
+    configuration is repeated for every setting: a ``ce_expiry_type`` of calls with a ``pe_expiry_type`` of puts.
+    """
+    if not (of_calls and of_puts and {*of_legs, *of_calls, *of_puts} <= set(EXPIRY_TYPES)):
+        raise ValueError(f"an expiry type is one of {', '.join(EXPIRY_TYPES)}")
+    settings = ", ".join(f"struct('{call}', '{put}')" for call, put in sorted(set(product(of_calls, of_puts))))
+    own = f"get(cast(array({', '.join(map(repr, of_legs))}) AS array<string>), offset)"
+    chosen = f"coalesce({own}, if(leg.option_type = 'CE', ce_expiry_type, pe_expiry_type))"
+    repeated = configs.selectExpr("*", f"inline(array({settings})) AS ({', '.join(EXPIRY_SETTING)})")
+    return repeated.selectExpr("*", f"transform(legs, (leg, offset) -> {chosen}) AS expiry_types")

@@ -1,44 +1,91 @@
-"""The contracts that a run trades, and their prices through the day."""
+"""The contracts that a run trades, and their prices through the day.
+
+A slot offers one or two ``expiries``. Its ``contracts`` are the call and the put of each in turn, and a
+contract's place in that list is its *series*.
+"""
+
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import last_offset
-from tickloom.functions.clock import in_days
+from tickloom.functions.clock import whole_days
 from tickloom.functions.money import nearest_strike
 from tickloom.operators.bars import COMPLETENESS, has_prices
-from tickloom.operators.contracts import CHAIN_KEY, option_chain, with_next_expiry
+from tickloom.operators.contracts import (
+    CHAIN_KEY,
+    EXPIRY_TYPES,
+    expiry_calendar,
+    next_listed,
+    option_chain,
+    tradable_expiry,
+)
 from tickloom.relational.joins import lookup_join, possible_matches, spread
+from tickloom.sources.periods import Source, within
+from tickloom.storage.workspace import materialize_measured
+
+MAX_SERIES = 2 * len(EXPIRY_TYPES)
 
 _LOOKAHEAD_PASSES = 4
 LOOKAHEAD = 2**_LOOKAHEAD_PASSES
 
-_PAIR_KEY = ("strike", "trade_date", "underlying")
-_SIDES = ("call", "put")
+_STRIKE_DAY = ("strike", "trade_date", "underlying")
 _RUNS_PER_SALT = 500
 
 
-def pick_contracts(slots: DataFrame, master: DataFrame) -> DataFrame:
-    """Add the at-the-money ``strike``, the nearest ``expiry``, ``call_contract`` and ``put_contract``."""
-    struck = slots.withColumn("strike", nearest_strike(F.col("spot_entry"), F.col("step")))
-    chain = option_chain(master, "description", call="call_contract", put="put_contract")
-    return lookup_join(with_next_expiry(struck, master, "trade_date"), chain, CHAIN_KEY, "left")
+class SlotPlan(NamedTuple):
+    """The stored ``slots`` with their contracts, and what every later scan and join needs to know about them."""
 
+    slots: DataFrame
+    n_series: int
+    n_slots: int
+    first_day: date | None
+    last_day: date | None
 
-def with_option_prices(runs: DataFrame, picks: DataFrame, fo_bars: DataFrame) -> DataFrame:
+
+def pick_contracts(slots: DataFrame, master: DataFrame, by_type: bool = False) -> SlotPlan:
+    """Add the at-the-money ``strike``, the ``expiries`` and the ``contracts``, with nulls for what is not listed.
+
+    The expiry is the nearest one or, ``by_type``, the weekly and the monthly one.
+    """
+    day = F.col("trade_date")
+    expiries = [tradable_expiry(day, each) for each in EXPIRY_TYPES] if by_type else [next_listed("trade_date")]
+    picks = lookup_join(slots, expiry_calendar(master), "underlying", "left").select(
+        *slots.columns,
+        nearest_strike(F.col("spot_entry"), F.col("step")).alias("strike"),
+        F.array(*expiries).alias("expiries"),
+        F.array().cast("array<string>").alias("contracts"),
+    )
+    chain = option_chain(master, "description", call="call", put="put")
+    for offset in range(len(expiries)):
+        listed = lookup_join(picks.withColumn("expiry", F.get("expiries", offset)), chain, CHAIN_KEY, "left")
+        picks = listed.withColumn("contracts", F.concat("contracts", F.array("call", "put"))).select(picks.columns)
+    stored, extent = materialize_measured(picks, "slot-plan", F.count("*"), F.min(day), F.max(day))
+    return SlotPlan(stored, 2 * len(expiries), *extent)
+
+
+def with_option_prices(runs: DataFrame, plan: SlotPlan, fo_bars: Source) -> DataFrame:
     """Attach to each run the day of prices of the contracts picked for it; see :func:`price_paths`.
 
     ``first_bar`` and ``last_bar`` are the run's entry and end as offsets into those arrays. The runs
-    of a popular slot are salted, and its prices are copied once per salt. Only the picks' days are read.
+    of a popular slot are salted, and its prices are copied once per salt. Few of all option bars are ever at
+    the money, so the plan narrows the bar table during its scan, before anything of it is shuffled.
     """
-    bars = fo_bars.where(in_days("datetime", *picks.agg(F.min("trade_date"), F.max("trade_date")).first()))
-    salts = F.ceil(F.col("sharers") / _RUNS_PER_SALT)
-    pairs = picks.groupBy(*_PAIR_KEY, "call_contract", "put_contract").agg(F.max(salts).alias("salts"))
-    paths = price_paths(pairs, bars).selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
-    salted = runs.withColumn("salt", F.pmod(F.xxhash64("config_id"), salts))
-    key = [*_PAIR_KEY, "salt"]
+    contract_day, salts = ["name", "trade_date"], F.ceil(F.col("sharers") / _RUNS_PER_SALT)
+    bars = within(fo_bars, "datetime", whole_days(plan.first_day, plan.last_day)).where(has_prices())
+    picked = plan.slots.selectExpr("explode(contracts) AS name", "trade_date")
+    dated = bars.withColumn("trade_date", F.to_date("datetime"))
+    candidates = possible_matches(dated, picked, contract_day, plan.n_slots * plan.n_series)
+
+    strikes = plan.slots.groupBy(*_STRIKE_DAY, "contracts").agg(F.max(salts).alias("salts"))
+    wanted = strikes.selectExpr(*_STRIKE_DAY, "salts", "posexplode(contracts) AS (series, name)")
+    paths = price_paths(lookup_join(candidates, wanted, contract_day), [*_STRIKE_DAY, "salts"], plan.n_series)
+    copies = paths.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
+    salted, key = runs.withColumn("salt", F.pmod(F.xxhash64("config_id"), salts)), [*_STRIKE_DAY, "salt"]
     # Rows that carry a day of prices are too wide to be worth broadcasting.
-    joined = spread(salted, *key).join(spread(paths, *key).hint("merge"), key, "left")
+    joined = spread(salted, *key).join(spread(copies, *key).hint("merge"), key, "left")
     return joined.drop("sharers", "salt").selectExpr(
         "*",
         "int(array_position(times, entry_ts)) - 1 AS first_bar",
@@ -46,63 +93,56 @@ def with_option_prices(runs: DataFrame, picks: DataFrame, fo_bars: DataFrame) ->
     )
 
 
-def price_paths(pairs: DataFrame, fo_bars: DataFrame) -> DataFrame:
-    """One row per call-and-put pair and day, holding that day's bars as parallel arrays.
+def price_paths(bars: DataFrame, key: list[str], n_series: int) -> DataFrame:
+    """One row per ``key``, which includes the day, holding the bars of each ``series`` as parallel arrays.
 
-    ``times`` lists the moments at which either contract has a bar, so the clock bounds its length.
-    ``call_bars`` and ``put_bars`` hold prices in whole hundredths, which are as exact as decimals
-    and far cheaper:
+    ``times`` lists the moments at which any series has a bar, so the clock bounds its length. ``bars`` holds
+    each series' prices in whole hundredths, which are as exact as decimals and far cheaper:
 
     - ``high`` and ``low``, null where the contract has no bar;
     - ``high_ahead`` and ``low_ahead``, their extremes over the next ``LOOKAHEAD`` offsets;
     - ``close``, carried over holes, and ``latest``, the offset of the bar that it comes from.
     """
-    pair, contract_day = (*_PAIR_KEY, "salts"), ("name", "trade_date")
-    wanted = pairs.selectExpr("*", "explode(array(call_contract, put_contract)) AS name")
-    bars = fo_bars.where(has_prices()).selectExpr("*", "to_date(datetime) AS trade_date")
+    names = [f"series{number}" for number in range(n_series)]
+    finished = F.struct(*COMPLETENESS)
     return (
-        lookup_join(possible_matches(bars, wanted, contract_day), wanted, contract_day)
-        .groupBy("datetime", *pair)
-        .agg(*(F.expr(_finished_bar(side)) for side in _SIDES))
-        .selectExpr(*pair, f"struct(datetime, {', '.join(map(_in_hundredths, _SIDES))}) AS moment")
-        .transform(spread, *_PAIR_KEY)
-        .groupBy(*pair)
+        bars.groupBy("datetime", *key)
+        .agg(*(F.max(F.when(F.col("series") == number, finished)).alias(name) for number, name in enumerate(names)))
+        .selectExpr(*key, f"struct(datetime, {', '.join(map(_in_hundredths, names))}) AS moment")
+        .transform(spread, *key)
+        .groupBy(*key)
         .agg(F.expr("sort_array(collect_list(moment)) AS day"))
-        .selectExpr("*", *map(_own_offsets, _SIDES))
-        .selectExpr("*", *map(_latest_offsets, _SIDES))
-        .selectExpr(*pair, "day.datetime AS times", *map(_price_arrays, _SIDES))
+        .selectExpr("*", *map(_own_offsets, names))
+        .selectExpr("*", *map(_latest_offsets, names))
+        .selectExpr(*key, "day.datetime AS times", f"array({', '.join(map(_price_arrays, names))}) AS bars")
     )
 
 
-def _finished_bar(side: str) -> str:
-    return f"max(if(name = {side}_contract, struct({', '.join(COMPLETENESS)}), NULL)) AS {side}"
-
-
-def _in_hundredths(side: str) -> str:
-    return ", ".join(f"bigint({side}.{price} * 100) AS {side}_{price}" for price in ("high", "low", "close"))
+def _in_hundredths(series: str) -> str:
+    return ", ".join(f"bigint({series}.{price} * 100) AS {series}_{price}" for price in ("high", "low", "close"))
 
 
-def _own_offsets(side: str) -> str:
-    return f"filter(sequence(0, size(day) - 1), bar -> day[bar].{side}_close IS NOT NULL) AS {side}_offsets"
+def _own_offsets(series: str) -> str:
+    return f"filter(sequence(0, size(day) - 1), bar -> day[bar].{series}_close IS NOT NULL) AS {series}_offsets"
 
 
-def _latest_offsets(side: str) -> str:
-    earlier = f"get({side}_offsets, {last_offset(f'{side}_offsets', '< bar')})"
-    return f"transform(day, (moment, bar) -> if(moment.{side}_close IS NULL, {earlier}, bar)) AS {side}_latest"
+def _latest_offsets(series: str) -> str:
+    earlier = f"get({series}_offsets, {last_offset(f'{series}_offsets', '< bar')})"
+    return f"transform(day, (moment, bar) -> if(moment.{series}_close IS NULL, {earlier}, bar)) AS {series}_latest"
 
 
-def _price_arrays(side: str) -> str:
+def _price_arrays(series: str) -> str:
     def ahead(price: str, extreme: str) -> str:
         # Each pass doubles the number of offsets that an element covers.
         shifts = ", ".join(str(2**power) for power in range(_LOOKAHEAD_PASSES))
-        return f"""aggregate(array({shifts}), day.{side}_{price}, (near, shift) ->
+        return f"""aggregate(array({shifts}), day.{series}_{price}, (near, shift) ->
             zip_with(near, slice(near, shift + 1, size(near)), (here, there) -> {extreme}(here, there)))"""
 
     return f"""named_struct(
-        'high', day.{side}_high,
-        'low', day.{side}_low,
+        'high', day.{series}_high,
+        'low', day.{series}_low,
         'high_ahead', {ahead("high", "greatest")},
         'low_ahead', {ahead("low", "least")},
-        'close', transform({side}_latest, bar -> day[bar].{side}_close),
-        'latest', {side}_latest
-    ) AS {side}_bars"""
+        'close', transform({series}_latest, bar -> day[bar].{series}_close),
+        'latest', {series}_latest
+    )"""

@@ -3,32 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.backtest.rules import BARS, as_amount, let, sum_over_legs
+from tickloom.backtest.market import MAX_SERIES
+from tickloom.backtest.rules import BARS, as_amount, exit_at, sum_over_legs
 from tickloom.backtest.schedule import RUN_KEY
 from tickloom.functions.arrays import evaluated_once
 from tickloom.relational.screening import accepted
 
-# Between two exits the same legs are open, so the mark is a fixed amount plus multiples of the
-# call's and the put's close. That keeps the work per bar independent of the number of legs.
+# Between two exits the same legs are open, so the mark is a fixed amount plus a multiple of each
+# contract's close. That keeps the work per bar independent of the number of legs.
 _STRETCHES = f"""
     transform(sort_array(array_distinct(array_prepend(exits.bar, first_bar))), since -> named_struct(
         'since', since,
         'through', coalesce(array_min(filter(exits.bar, bar -> bar > since)) - 1, since),
         'fixed', {sum_over_legs("(if(leaving.bar > since, 0, leaving.price) - leg.entry) * leg.signed_units")},
-        'calls', {sum_over_legs("if(leaving.bar > since AND leg.is_call, leg.signed_units, 0)")},
-        'puts', {sum_over_legs("if(leaving.bar > since AND NOT leg.is_call, leg.signed_units, 0)")}
+        'units', transform(bars, (prices, series) ->
+            {sum_over_legs("if(leaving.bar > since AND leg.series = series, leg.signed_units, 0)")})
     ))"""
 
-_MARK = """
-    stretch.fixed + stretch.calls * coalesce(call_close[bar], 0) + stretch.puts * coalesce(put_close[bar], 0)"""
+_MARK = " + ".join(
+    ["stretch.fixed", *(f"coalesce(get(stretch.units, {n}) * get(closes, {n})[bar], 0)" for n in range(MAX_SERIES))]
+)
+_IS_MOMENT = " OR ".join(f"bar <= get(last_exits, {n}) AND get(latests, {n})[bar] = bar" for n in range(MAX_SERIES))
 
 # The run's marks at every offset from ``first_bar`` through its last exit.
-_MARKS = let(
-    f"flatten(transform({_STRETCHES}, stretch -> transform(sequence(stretch.since, stretch.through), bar -> {_MARK})))",
-    call_close="call_bars.close",
-    put_close="put_bars.close",
-)
+_MARKS = f"""
+    transform(array(bars.close), closes ->
+        flatten(transform({_STRETCHES}, stretch -> transform(sequence(stretch.since, stretch.through), bar -> {_MARK})))
+    )[0]"""
 
+_FIRST_HIT = "array_min(filter(exits, leaving -> leaving.reason IN ('stop', 'target')).bar)"
 _LIMITS = ("bigint(stop_loss * 100) AS money_stop", "bigint(target * 100) AS money_target")
 
 
@@ -39,31 +42,21 @@ def run_marks(exited: DataFrame, *carried: str) -> DataFrame:
     leg is worth its latest close; a closed leg stays frozen at its exit price. A run's rows stay in one
     task, so aggregating them shuffles only one row per run.
     """
-
-    def last_exit(of_side: str) -> str:
-        return f"array_max(zip_with(legs, exits, (leg, leaving) -> if({of_side}, leaving.bar, -1)))"
-
+    last_exit = "array_max(zip_with(legs, exits, (leg, leaving) -> if(leg.series = series, leaving.bar, -1)))"
     held = accepted(exited).selectExpr(
         *RUN_KEY,
         *carried,
         "times",
-        "call_bars.close AS call_close",
-        "call_bars.latest AS call_latest",
-        f"{last_exit('leg.is_call')} AS last_call_exit",
-        "put_bars.close AS put_close",
-        "put_bars.latest AS put_latest",
-        f"{last_exit('NOT leg.is_call')} AS last_put_exit",
+        "bars.close AS closes",
+        "bars.latest AS latests",
+        f"transform(bars, (prices, series) -> {last_exit}) AS last_exits",
         f"{_STRETCHES} AS stretches",
     )
     return (
         held.selectExpr("*", "explode_outer(stretches) AS stretch")
         .selectExpr("*", "explode(sequence(stretch.since, stretch.through)) AS bar")
-        .where("bar <= last_call_exit AND call_latest[bar] = bar OR bar <= last_put_exit AND put_latest[bar] = bar")
-        .selectExpr(
-            "*",
-            "times[bar] AS time",
-            f"{_MARK} AS mark",
-        )
+        .where(_IS_MOMENT)
+        .selectExpr("*", "times[bar] AS time", f"{_MARK} AS mark")
     )
 
 
@@ -137,6 +130,16 @@ def squared_off(exited: DataFrame) -> DataFrame:
     )
 
 
+def close_at_first_hit(exited: DataFrame) -> DataFrame:
+    """Have the legs that are still open when another reaches its own stop or target leave with it, as 'cut'."""
+    closed = exit_at("first_hit", "cut", f"{BARS}.close[first_hit]")
+    return (
+        exited.withColumn("first_hit", evaluated_once(F.expr(_FIRST_HIT)))
+        .withColumn("exits", F.expr(f"zip_with(legs, exits, (leg, own) -> if(own.bar > first_hit, {closed}, own))"))
+        .drop("first_hit")
+    )
+
+
 def close_at_money_limits(exited: DataFrame) -> DataFrame:
     """Have the legs that are still open at a run's money exit leave there, as 'money_stop' or 'money_target'."""
     is_moment = f"exists(zip_with(legs, exits, (leg, own) -> bar <= own.bar AND {BARS}.latest[bar] = bar), yes -> yes)"
@@ -162,7 +165,7 @@ def _with_marks(exited: DataFrame) -> DataFrame:
 
 def _money_exits(exited: DataFrame) -> DataFrame:
     """:func:`money_exits`, with the time and the mark at which a leg first reached its own stop or target."""
-    first_hit = "array_min(filter(exits, leaving -> leaving.reason IN ('stop', 'target')).bar) AS first_hit"
+    first_hit = f"{_FIRST_HIT} AS first_hit"
     reason = """
         CASE WHEN bar = first_bar THEN 0 WHEN mark <= money_stop THEN -1 WHEN mark >= money_target THEN 1 ELSE 0 END"""
     # The earliest breach ranks first; without a breach, the latest moment does.

@@ -32,7 +32,7 @@ def _or_unknown(text: str) -> str:
 _LEG_CELLS = """
     concat_ws(',', transform(legs, leg -> concat(
         leg.pnl, ' (', leg.entry_price, '-', leg.exit_price, ' = ', leg.exit_price - leg.entry_price, ') ',
-        strike, leg.option_type, if(leg.reason = 'time', '', substring(string(leg.exit_ts), 11, 9))
+        strike, leg.option_type, if(leg.reason IN ('stop', 'target'), substring(string(leg.exit_ts), 11, 9), '')
     )))"""
 
 _DAY_CELLS = (
@@ -46,16 +46,16 @@ _DAY_CELLS = (
 )
 
 _LEG_DEFINITIONS = f"""
-    transform(legs, leg -> concat_ws(',',
+    transform(legs, (leg, offset) -> concat_ws(',',
         leg.lots, leg.side, 'Options', {_wording("leg.option_type", OPTION_WORDS)},
         coalesce(concat(leg.target_pct, ' %'), ''),
         coalesce(concat(leg.stop_pct, ' %'), concat(leg.stop_points, ' pts'), ''),
-        underlying, 'Weekly'
+        underlying, expiry_types[offset]
     ))"""
 
 _SETTINGS = (
     "'POSITIONS'",
-    "'Square Off,Leg'",
+    "concat('Square Off,', square_off)",
     "concat('Move SL to Cost,', if(move_stop_to_cost, 'True', 'False'))",
     rf"concat_ws('\n', '{_LEG_HEADER}', {_LEG_DEFINITIONS})",
     """concat('From Date,', date_format(first_day, 'EEE MMM dd yyyy'),
@@ -63,8 +63,7 @@ _SETTINGS = (
     """concat('Entry Time,', regexp_replace(entry_times[0], ':00$', ''),
               ',,Exit Time,', regexp_replace(end_time, ':00$', ''))""",
     "concat_ws(',', 'All Entry Times', entry_times)",
-    # The results come from the legs' own exits, so no money limit is printed as being in force.
-    "'Target Profit, ,, Stop Loss, '",
+    "concat_ws('', 'Target Profit, ', target, ',, Stop Loss, ', stop_loss)",
     "'Strategy Type, Intraday'",
 )
 
@@ -119,8 +118,9 @@ def days_to_print(runs: DataFrame) -> DataFrame:
 def render_reports(configs: DataFrame, days: DataFrame) -> DataFrame:
     """One report per configuration that traded: (report_id, content).
 
-    ``days`` comes from :func:`days_to_print`, with market context, and is read once per section. A
-    report gathers one line per trading day, so the calendar bounds its size.
+    ``configs`` also names the ``square_off`` setting and the ``expiry_types`` that were in force. ``days`` comes
+    from :func:`days_to_print`, with market context, and is read once per section. A report gathers one line per
+    trading day, so the calendar bounds its size.
     """
 
     def lines(rows: DataFrame, order: str, line: str, name: str) -> DataFrame:

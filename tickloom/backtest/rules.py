@@ -7,7 +7,7 @@ is bought and -1 if it is sold.
 from tickloom.backtest.market import LOOKAHEAD
 from tickloom.functions.money import AMOUNT, PRICE
 
-BARS = "if(leg.is_call, call_bars, put_bars)"
+BARS = "bars[leg.series]"
 
 
 def stop_level(entry: str = "leg.entry") -> str:

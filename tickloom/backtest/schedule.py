@@ -1,6 +1,8 @@
 """Runs: one per configuration, trading day and start time."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import last_offset
@@ -8,12 +10,13 @@ from tickloom.functions.clock import at_time, in_days
 from tickloom.functions.money import PRICE
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.instruments import watched_indices
-from tickloom.relational.joins import lookup_join, salted_join, spread
+from tickloom.relational.joins import SALTS, join_with_salts, lookup_join, spread
 
 RUN_KEY = ("config_id", "trade_date", "entry_time")
 VOLATILITY_INDEX = "VOL INDEX"
 
 _SLOT_KEY = ("underlying", "spot_name", "step", "entry_time", "end_time")
+_FROM_DATE, _TO_DATE = "coalesce(from_date, DATE '0001-01-01')", "coalesce(to_date, DATE '9999-12-31')"
 
 # One task expands at most about this many start times over their sessions.
 STARTS_PER_SALT = 200
@@ -24,37 +27,48 @@ def index_bars(equity_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     return lookup_join(equity_bars, watched_indices(watchlist).selectExpr("spot_name AS name"), "name", "left_semi")
 
 
-def daily_closes(bars: DataFrame) -> DataFrame:
+def daily_closes(bars: DataFrame, *of_name: str) -> DataFrame:
     """Per name and day with any bar, the ``close_times`` and ``closes`` of its usable bars, in order.
 
     Versions of a bar are settled first, so the clock bounds the arrays: 375 one-minute bars a session.
+    ``of_name`` lists further columns to keep, which the name must decide.
     """
     finished = F.max(F.when(has_prices(), F.struct(*COMPLETENESS)))
     return (
-        bars.groupBy("datetime", "name")
+        bars.groupBy("datetime", "name", *of_name)
         .agg(finished["close"].alias("close"), F.expr("to_date(datetime) AS trade_date"))
         .transform(spread, "name", "trade_date")
-        .groupBy("name", "trade_date")
+        .groupBy("name", "trade_date", *of_name)
         .agg(F.expr("sort_array(collect_list(if(close IS NULL, NULL, struct(datetime, close)))) AS day"))
-        .selectExpr("name", "trade_date", "day.datetime AS close_times", "day.close AS closes")
+        .selectExpr("name", "trade_date", *of_name, "day.datetime AS close_times", "day.close AS closes")
     )
 
 
-def market_slots(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
+def traded_days() -> tuple[Column, Column]:
+    """Aggregates over configurations: the first and the last day that any of them may trade."""
+    has_start = F.size("entry_times") > 0
+    return F.min(F.when(has_start, F.expr(_FROM_DATE))), F.max(F.when(has_start, F.expr(_TO_DATE)))
+
+
+def market_slots(
+    configs: DataFrame, equity_bars: DataFrame, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """One row per index, session, start time and end time that some configuration may trade.
 
-    The market is looked up once for all the configurations that share such a slot; ``sharers`` counts
-    them. A slot runs from ``start_ts`` to ``end_ts``, and holds the index's first bar in that interval
-    (``entry_ts``, ``spot_entry``) and its last close (``spot_exit``). Only the days that the
-    configurations span are read.
+    The market is looked up once for all the configurations that share such a slot. ``sharers`` counts
+    them, which tells every later join how to salt the slot. A slot runs from ``start_ts`` to ``end_ts``, and
+    holds the index's first bar in that interval (``entry_ts``, ``spot_entry``) and its last close (``spot_exit``).
+    Given the :func:`traded_days`, only their bars are read.
     """
     day, period = F.col("trade_date"), (F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"))
-    starts = _by_start_time(configs)
-    closes = daily_closes(spot_bars.where(in_days("datetime", *starts.agg(*period).first())))
-    times = starts.groupBy(*_SLOT_KEY).agg(F.count("*").alias("sharers"), *period)
-    sessions = closes.withColumnRenamed("name", "spot_name")
+    times = _by_start_time(configs).groupBy(*_SLOT_KEY).agg(F.count("*").alias("sharers"), *period)
+    by_index = configs.where("size(entry_times) > 0").groupBy("spot_name")
+    indices = by_index.agg(_salts_for(F.sum(F.size("entry_times"))))
+    bars = equity_bars.where(in_days("datetime", first_day, last_day)).withColumnRenamed("name", "spot_name")
+    spot_bars = lookup_join(bars, indices, "spot_name").withColumnRenamed("spot_name", "name")
+    sessions = daily_closes(spot_bars, SALTS).withColumnRenamed("name", "spot_name")
     return (
-        salted_join(times, sessions, "spot_name", F.struct(*_SLOT_KEY), rows_per_salt=STARTS_PER_SALT)
+        join_with_salts(lookup_join(times, indices, "spot_name"), sessions, ["spot_name"], F.struct(*_SLOT_KEY))
         .where("trade_date BETWEEN from_date AND to_date")
         .withColumns({"start_ts": at_time(day, F.col("entry_time")), "end_ts": at_time(day, F.col("end_time"))})
         .transform(_with_interval_closes, "spot")
@@ -64,18 +78,23 @@ def market_slots(configs: DataFrame, spot_bars: DataFrame) -> DataFrame:
 
 
 def schedule_runs(configs: DataFrame, slots: DataFrame) -> DataFrame:
-    """One run per configuration and slot in its date range, with the columns of both."""
+    """One run per configuration and slot in its date range, with the columns of both. ``slots`` is read twice."""
     starts, key = _by_start_time(configs).drop("spot_name", "step"), ["underlying", "entry_time", "end_time"]
-    runs = salted_join(starts, slots, key, "config_id", rows_per_salt=STARTS_PER_SALT)
+    salted = slots.select("*", _salts_for(F.col("sharers")))
+    runs = join_with_salts(lookup_join(starts, salted.select(*key, SALTS).distinct(), key), salted, key, "config_id")
     return runs.where("trade_date BETWEEN from_date AND to_date").drop("from_date", "to_date")
 
 
+def _salts_for(starts: Column) -> Column:
+    return F.ceil(starts / STARTS_PER_SALT).alias(SALTS)
+
+
 def _by_start_time(configs: DataFrame) -> DataFrame:
     return configs.selectExpr(
         "* EXCEPT (entry_times, from_date, to_date)",
         "explode(entry_times) AS entry_time",
-        "coalesce(from_date, DATE '0001-01-01') AS from_date",
-        "coalesce(to_date, DATE '9999-12-31') AS to_date",
+        f"{_FROM_DATE} AS from_date",
+        f"{_TO_DATE} AS to_date",
     )
 
 

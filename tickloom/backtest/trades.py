@@ -1,8 +1,9 @@
 """Entering and exiting the legs of each run. A run stays one row, with its legs in an array."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.backtest.configurations import EXPIRY_SETTING
 from tickloom.backtest.rules import (
     as_amount,
     as_price,
@@ -14,18 +15,23 @@ from tickloom.backtest.rules import (
     time_of,
 )
 from tickloom.backtest.schedule import RUN_KEY
+from tickloom.operators.contracts import MONTHLY
 
-_HAS_CALL, _HAS_PUT = "array_contains(legs.option_type, 'CE')", "array_contains(legs.option_type, 'PE')"
+_TRADE = ("leg.contract", "leg.entry_price", "leg.exit_ts", "leg.exit_price", "leg.reason", "leg.pnl")
 _SIGN = "if(leg.side = 'BUY', 1, -1)"
 
-_SKIP_REASON = f"""
+# Each leg's place among the slot's contracts.
+_LEG_SERIES = f"""
+    transform(legs, (leg, offset) ->
+        2 * int(get(expiry_types, offset) <=> '{MONTHLY}') + int(leg.option_type <=> 'PE'))"""
+
+_SKIP_REASON = """
     CASE WHEN reason IS NOT NULL THEN reason
          WHEN entry_ts IS NULL THEN 'no_index_bar'
          WHEN strike IS NULL THEN 'no_strike_step'
-         WHEN expiry IS NULL THEN 'no_listed_expiry'
-         WHEN {_HAS_CALL} AND call_contract IS NULL OR {_HAS_PUT} AND put_contract IS NULL THEN 'no_listed_contract'
-         WHEN {_HAS_CALL} AND get(call_bars.high, first_bar) IS NULL
-              OR {_HAS_PUT} AND get(put_bars.high, first_bar) IS NULL THEN 'no_entry_price'
+         WHEN exists(leg_series, series -> expiries[series div 2] IS NULL) THEN 'no_listed_expiry'
+         WHEN exists(leg_series, series -> contracts[series] IS NULL) THEN 'no_listed_contract'
+         WHEN exists(leg_series, series -> get(bars[series].high, first_bar) IS NULL) THEN 'no_entry_price'
     END"""
 
 _ENTERED_LEGS = f"""
@@ -34,11 +40,12 @@ _ENTERED_LEGS = f"""
         'side', leg.side,
         'sign', {_SIGN},
         'option_type', leg.option_type,
-        'is_call', leg.option_type = 'CE',
-        'contract', if(leg.option_type = 'CE', call_contract, put_contract),
+        'series', leg_series[offset],
+        'expiry', expiries[leg_series[offset] div 2],
+        'contract', contracts[leg_series[offset]],
         'lots', leg.lots,
         'signed_units', {_SIGN} * bigint(leg.lots) * lot_size,
-        'entry', if(leg.option_type = 'CE', call_bars, put_bars).close[first_bar],
+        'entry', bars[leg_series[offset]].close[first_bar],
         'stop_distance', bigint(leg.stop_points * 100) * -{_SIGN},
         'stop_factor', (100 - {_SIGN} * leg.stop_pct) * 0.01,
         'target_factor', (100 + {_SIGN} * leg.target_pct) * 0.01
@@ -49,6 +56,7 @@ _SETTLED_LEGS = f"""
         'leg_no', leg.leg_no,
         'side', leg.side,
         'option_type', leg.option_type,
+        'expiry', leg.expiry,
         'contract', leg.contract,
         'units', abs(leg.signed_units),
         'entry_price', {as_price("leg.entry")},
@@ -62,10 +70,16 @@ _SETTLED_LEGS = f"""
 def enter_legs(runs: DataFrame) -> DataFrame:
     """Give each leg its contract and its ``entry`` price.
 
-    A run is traded whole or not at all: a skipped run has a ``reason`` and no legs.
+    A run is traded whole or not at all: a skipped run has a ``reason`` and no legs. A run's ``expiry`` is the
+    earliest of its legs'.
     """
-    screened = runs.withColumn("reason", F.expr(_SKIP_REASON))
-    return screened.withColumn("legs", F.expr(f"if(reason IS NULL, {_ENTERED_LEGS}, NULL)"))
+    expiry = "array_min(transform(leg_series, series -> expiries[series div 2]))"
+    return (
+        runs.withColumn("leg_series", F.expr(_LEG_SERIES))
+        .withColumns({"reason": F.expr(_SKIP_REASON), "expiry": F.expr(expiry)})
+        .withColumn("legs", F.expr(f"if(reason IS NULL, {_ENTERED_LEGS}, NULL)"))
+        .drop("leg_series", "expiries", "contracts")
+    )
 
 
 def exit_legs(entered: DataFrame) -> DataFrame:
@@ -96,7 +110,7 @@ def settle(exited: DataFrame) -> DataFrame:
             "hits": F.expr("size(filter(exits, leaving -> leaving.reason IN ('stop', 'target')))"),
             "pnl": F.expr(as_amount(sum_over_legs(profit("leg.entry", "leaving.price")))),
         }
-    ).drop("exits", "times", "call_bars", "put_bars", "first_bar", "last_bar")
+    ).drop("exits", "times", "bars", "first_bar", "last_bar")
 
 
 def entry_rows(entered: DataFrame) -> DataFrame:
@@ -110,7 +124,7 @@ def entry_rows(entered: DataFrame) -> DataFrame:
         "entry_ts",
         "spot_entry AS spot",
         "strike",
-        "expiry",
+        "leg.expiry",
         "leg.contract",
         f"{as_price('leg.entry')} AS entry_price",
     )
@@ -118,8 +132,19 @@ def entry_rows(entered: DataFrame) -> DataFrame:
 
 def exit_rows(settled: DataFrame) -> DataFrame:
     """One row per leg of the traded runs, as it was settled."""
-    shown = ("leg_no", "contract", "entry_price", "exit_ts", "exit_price", "reason", "pnl")
-    return _one_row_per_leg(settled).selectExpr(*RUN_KEY, *(f"leg.{name}" for name in shown))
+    return _one_row_per_leg(settled).select(*RUN_KEY, "leg.leg_no", *_TRADE)
+
+
+def exit_rows_by_setting(settled: DataFrame) -> DataFrame:
+    """:func:`exit_rows` of runs under several expiry settings, with each leg's ``expiry`` and ``strike``.
+
+    A run is ``comparable`` if it was traded under all of them. Only such runs make for a fair comparison, as
+    far expiries are thinly traded and often lack a price.
+    """
+    config_id, *moment = RUN_KEY
+    flagged = settled.withColumn("comparable", F.count("reason").over(Window.partitionBy(*RUN_KEY)) == 0)
+    terms = "leg.leg_no", "leg.expiry", "strike"
+    return _one_row_per_leg(flagged).select(config_id, *EXPIRY_SETTING, *moment, *terms, *_TRADE, "comparable")
 
 
 def _one_row_per_leg(runs: DataFrame) -> DataFrame:

@@ -1,29 +1,39 @@
-"""Storing backtest results: the day sheet, results under money limits, and the exported reports."""
+"""Storing backtest results: the day sheet, results under money limits and by expiry type, and the exported reports."""
 
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.backtest import metrics
 from tickloom.backtest.backtester import Backtester
-from tickloom.backtest.marks import squared_off, with_mark_changes
+from tickloom.backtest.configurations import EXPIRY_SETTING, with_expiry_types
+from tickloom.backtest.marks import close_at_first_hit, close_at_money_limits, squared_off, with_mark_changes
 from tickloom.backtest.report_text import days_to_print, render_reports
 from tickloom.backtest.schedule import RUN_KEY
-from tickloom.backtest.trades import exit_rows, settle
+from tickloom.backtest.trades import exit_rows, exit_rows_by_setting, settle
+from tickloom.functions.money import AMOUNT, sum_where
 from tickloom.relational.screening import accepted, rejected
 from tickloom.sources.reports import write_report_files
 from tickloom.storage.store import StoredTable, replace_tables, run_together
+from tickloom.storage.updates import KEY_BUCKETS, BucketedTable
 from tickloom.storage.workspace import materialize
 
 DAY_RESULTS = "day_results"
 
 
-def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) -> DataFrame:
+def result_table(spark: SparkSession, folder: str, name: str, buckets: int = KEY_BUCKETS) -> BucketedTable:
+    """One of the tables that :func:`write_day_sheet` keeps."""
+    return BucketedTable(spark, f"{folder}/{name}", "config_id", buckets)
+
+
+def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Run ``configs`` and return the stored day sheet, which has one row per traded run.
 
     Also keeps the tables ``leg_results``, ``day_results``, ``skipped_runs`` and ``refused_configurations``.
-    In all of them, the rows of these configurations are replaced and those of others stay.
+    In all of them, the rows of these configurations are replaced, even by none. The tables are divided into
+    ``buckets`` by configuration, and the files of other buckets stay as they are.
     """
     spark = configs.sparkSession
     runs = materialize(backtester.settled_with_extremes(configs), "settled-runs")
@@ -50,14 +60,28 @@ def write_day_sheet(backtester: Backtester, configs: DataFrame, folder: str) ->
         "skipped_runs": rejected(runs).select(*RUN_KEY, "reason"),
         "refused_configurations": rejected(configs).select("config_id", "reason"),
     }
+    tables = {name: result_table(spark, folder, name, buckets) for name in results}
+    run_together(spark, *(partial(tables[name].replace, rows, configs) for name, rows in results.items()))
+    return tables["day_sheet"].read()
 
-    def replace_these(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(configs, "config_id", "left_anti").unionByName(new)
 
-    def write(name: str):
-        return lambda: StoredTable(spark, f"{folder}/{name}").merge(results[name], replace_these)
+def write_expiry_comparison(backtester: Backtester, configs: DataFrame, folder: str) -> DataFrame:
+    """Run ``configs`` under their expiry settings and return the stored legs.
 
-    return run_together(spark, *map(write, results))[0]
+    Also writes ``skipped_runs``, with a reason per setting, and ``comparison``: per configuration and setting,
+    the number of runs, and the number and profit of those that every setting traded.
+    """
+    key = (*RUN_KEY, *EXPIRY_SETTING)
+    runs = materialize(backtester.settled(configs).select(*key, "strike", "legs", "reason"), "settled-runs")
+    skipped = rejected(runs).select(*key, "reason")
+    legs = replace_tables(folder, legs=exit_rows_by_setting(runs), skipped_runs=skipped)["legs"]
+    comparison = legs.groupBy("config_id", *EXPIRY_SETTING).agg(
+        F.expr("count_if(leg_no = 1) AS runs"),
+        F.expr("count_if(leg_no = 1 AND comparable) AS comparable_runs"),
+        sum_where(F.col("comparable"), F.col("pnl")).cast(AMOUNT).alias("comparable_pnl"),
+    )
+    replace_tables(folder, comparison=comparison)
+    return legs
 
 
 def write_money_limit_results(backtester: Backtester, configs: DataFrame, folder: str) -> DataFrame:
@@ -75,13 +99,26 @@ def write_money_limit_results(backtester: Backtester, configs: DataFrame, folder
     return days
 
 
-def export_reports(backtester: Backtester, configs: DataFrame, folder: str) -> DataFrame:
+def export_reports(
+    backtester: Backtester, configs: DataFrame, folder: str, square_off: str = "Leg", money_limits: bool = False
+) -> DataFrame:
     """Write one report file per configuration, then list them in the ``reports`` table with path and content.
 
+    With ``square_off`` 'All', the first leg to reach its stop or target takes the others with it. With
+    ``money_limits``, each configuration's money target and stop are in force. A report prints what applied.
     Every export gets its own folder below ``files``, with one subfolder per report.
     """
-    days = days_to_print(settle(with_mark_changes(backtester.exited(configs))))
-    days = materialize(backtester.with_market_context(days), "report-days")
-    reports = materialize(render_reports(configs, days), "report-texts")
+    if square_off not in ("Leg", "All"):
+        raise ValueError("the square-off setting is Leg or All")
+    exited = backtester.exited(configs)
+    printed = configs if "expiry_types" in configs.columns else with_expiry_types(configs)
+    if square_off == "All":
+        exited = close_at_first_hit(exited)
+    if money_limits:
+        exited = close_at_money_limits(exited)
+    else:
+        printed = printed.withColumns(dict.fromkeys(("target", "stop_loss"), F.lit(None).cast(AMOUNT)))
+    days = materialize(backtester.with_market_context(days_to_print(settle(with_mark_changes(exited)))), "report-days")
+    reports = materialize(render_reports(printed.withColumn("square_off", F.lit(square_off)), days), "report-texts")
     files = write_report_files(reports, f"{folder}/files/export={uuid4()}")
     return StoredTable(configs.sparkSession, f"{folder}/reports").replace(files.join(reports, "report_id"))

@@ -13,6 +13,8 @@ from tickloom.relational.joins import lookup_join
 
 CHAIN_KEY = ("underlying", "expiry", "strike")
 
+WEEKLY, MONTHLY = EXPIRY_TYPES = ("Weekly", "Monthly")
+
 
 def expiry_calendar(master: DataFrame) -> DataFrame:
     """Per index, its ``listed`` expiry dates in order. The list grows by about one date a week."""
@@ -43,14 +45,7 @@ def resolve_expiries(master: DataFrame, bars: DataFrame) -> DataFrame:
     """
     period = bars.agg(F.sequence(F.to_date(F.min("datetime")), F.to_date(F.max("datetime")))).scalar()
     day = F.col("calendar_date")
-    thursday, wednesday = (F.next_day(F.date_sub(day, 1), weekday) for weekday in ("THU", "WED"))
-    last_thursday = F.next_day(F.date_sub(F.last_day(thursday), 7), "THU")
-
-    def is_listed(expiry: Column) -> Column:
-        return F.array_contains("listed", expiry)
-
-    weekly = F.when(is_listed(thursday), thursday).otherwise(wednesday)
-    monthly = F.when(is_listed(last_thursday), last_thursday).otherwise(F.date_sub(last_thursday, 1))
+    weekly, monthly = (_scheduled_expiry(day, expiry_type) for expiry_type in EXPIRY_TYPES)
     return (
         expiry_calendar(master)
         .withColumn("period", period)
@@ -59,14 +54,32 @@ def resolve_expiries(master: DataFrame, bars: DataFrame) -> DataFrame:
             "underlying",
             day,
             weekly.alias("weekly_expiry"),
-            is_listed(weekly).alias("weekly_listed"),
+            _is_listed(weekly).alias("weekly_listed"),
             monthly.alias("monthly_expiry"),
-            is_listed(monthly).alias("monthly_listed"),
+            _is_listed(monthly).alias("monthly_listed"),
             next_listed("calendar_date").alias("next_listed"),
         )
     )
 
 
+def tradable_expiry(day: Column, expiry_type: str) -> Column:
+    """The weekly or monthly expiry of :func:`resolve_expiries` if it is ``listed`` and not yet past; else null."""
+    expiry = _scheduled_expiry(day, expiry_type)
+    return F.when(_is_listed(expiry) & (expiry >= day), expiry)
+
+
+def _scheduled_expiry(day: Column, expiry_type: str) -> Column:
+    thursday, wednesday = (F.next_day(F.date_sub(day, 1), weekday) for weekday in ("THU", "WED"))
+    if expiry_type == MONTHLY:
+        thursday = F.next_day(F.date_sub(F.last_day(thursday), 7), "THU")
+        wednesday = F.date_sub(thursday, 1)
+    return F.when(_is_listed(thursday), thursday).otherwise(wednesday)
+
+
+def _is_listed(expiry: Column) -> Column:
+    return F.array_contains("listed", expiry)
+
+
 def option_chain(master: DataFrame, column: str, call: str, put: str) -> DataFrame:
     """Per index, expiry and whole strike, the smallest ``column`` of its calls and of its puts."""
 

@@ -1,7 +1,8 @@
 """Backtests of the stored configurations and of straddles.
 
 The statistics run the backtest themselves, unless ``results`` names the output folder of an earlier
-:func:`backtest_day_sheet`.
+:func:`backtest_day_sheet`. Legs trade the nearest expiry, unless ``leg_expiry_types`` lists 'Weekly' or 'Monthly'
+for each leg in turn.
 """
 
 from collections.abc import Sequence
@@ -13,30 +14,35 @@ from pyspark.sql import functions as F
 
 from tickloom.backtest import marks, metrics, straddle, trades, variants
 from tickloom.backtest.backtester import Backtester
-from tickloom.backtest.configurations import DEFAULT_END_TIME, stored_configurations
-from tickloom.backtest.schedule import RUN_KEY, schedule_runs, with_volatility
-from tickloom.jobs.backtests import DAY_RESULTS, export_reports, write_day_sheet, write_money_limit_results
+from tickloom.backtest.configurations import DEFAULT_END_TIME, stored_configurations, with_expiry_types
+from tickloom.backtest.schedule import RUN_KEY
+from tickloom.jobs import backtests as jobs
+from tickloom.operators.contracts import EXPIRY_TYPES
 from tickloom.relational.screening import rejected
 from tickloom.sources.tables import Tables
-from tickloom.storage.store import StoredTable, replace_tables
+from tickloom.storage.store import replace_tables
+from tickloom.storage.updates import KEY_BUCKETS
 from tickloom.storage.workspace import materialize, new_folder
 
 STRADDLE_ENTRY, STRADDLE_END, STRADDLE_STOP_PCT = "13:00:00", "14:55:00", 30
 
 
 def _backtester(tables: Tables) -> Backtester:
-    return Backtester(tables["watchlist"], tables["equity_bars"], tables["fo_bars"], tables["instrument_master"])
+    return Backtester(tables["watchlist"], tables["equity_bars"], tables.files("fo_bars"), tables["instrument_master"])
 
 
-def _stored(spark: SparkSession, data_dir: str, config_ids: Sequence[int] = ()) -> tuple[Backtester, DataFrame]:
+def _stored(
+    spark: SparkSession, data_dir: str, config_ids: Sequence[int] = (), leg_expiry_types: Sequence[str] = ()
+) -> tuple[Backtester, DataFrame]:
     tables = Tables(spark, data_dir)
     params = tables["strategy_params"].where(F.col("id").isin(*config_ids)) if config_ids else tables["strategy_params"]
-    return _backtester(tables), stored_configurations(params, tables["watchlist"])
+    configs = stored_configurations(params, tables["watchlist"])
+    return _backtester(tables), with_expiry_types(configs, leg_expiry_types) if leg_expiry_types else configs
 
 
 def _days(spark: SparkSession, data_dir: str, results: str | None) -> DataFrame:
     if results:
-        return StoredTable(spark, f"{results}/{DAY_RESULTS}").read()
+        return jobs.result_table(spark, results, jobs.DAY_RESULTS).read()
     backtester, configs = _stored(spark, data_dir)
     return metrics.daily_results(backtester.settled(configs))
 
@@ -44,13 +50,13 @@ def _days(spark: SparkSession, data_dir: str, results: str | None) -> DataFrame:
 def entry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the stored configurations into runs: one per trading day in range and start time."""
     backtester, configs = _stored(spark, data_dir)
-    return schedule_runs(configs, backtester.slots(configs)).select(*RUN_KEY, "end_time", "underlying")
+    return backtester.scheduled(configs).select(*RUN_KEY, "end_time", "underlying")
 
 
 def session_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the index level and the volatility index at the start and end of each run."""
     backtester, configs = _stored(spark, data_dir)
-    return schedule_runs(configs, with_volatility(backtester.slots(configs), backtester.equity_bars)).select(
+    return backtester.scheduled(configs, with_moves=True).select(
         *RUN_KEY, "spot_entry", "spot_exit", "spot_change", "vol_entry", "vol_exit", "vol_change"
     )
 
@@ -136,25 +142,63 @@ def monthly_pivot(spark: SparkSession, data_dir: str, *, results: str | None = N
 
 
 def backtest_day_sheet(
-    spark: SparkSession, data_dir: str, *, config_ids: Sequence[int] = (), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config_ids: Sequence[int] = (),
+    leg_expiry_types: Sequence[str] = (),
+    buckets: int = KEY_BUCKETS,
+    output: str | None = None,
 ) -> DataFrame:
     """Store every run's profit and extremes beside the day's gap, volatility and index move."""
-    backtester, configs = _stored(spark, data_dir, config_ids)
-    return write_day_sheet(backtester, configs, output or new_folder(spark, "day-sheet"))
+    backtester, configs = _stored(spark, data_dir, config_ids, leg_expiry_types)
+    return jobs.write_day_sheet(backtester, configs, output or new_folder(spark, "day-sheet"), buckets)
 
 
-def money_limit_backtest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def money_limit_backtest(
+    spark: SparkSession, data_dir: str, *, leg_expiry_types: Sequence[str] = (), output: str | None = None
+) -> DataFrame:
     """Store day results and statistics under the money limits, squaring off leg by leg and all at the first hit."""
-    backtester, configs = _stored(spark, data_dir)
-    return write_money_limit_results(backtester, configs, output or new_folder(spark, "money-limits"))
+    backtester, configs = _stored(spark, data_dir, leg_expiry_types=leg_expiry_types)
+    return jobs.write_money_limit_results(backtester, configs, output or new_folder(spark, "money-limits"))
 
 
-def backtest_report_export(
-    spark: SparkSession, data_dir: str, *, config_ids: Sequence[int] = (), output: str | None = None
+def leg_expiry_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ce_expiry_types: Sequence[str] = EXPIRY_TYPES,
+    pe_expiry_types: Sequence[str] = EXPIRY_TYPES,
+    leg_expiry_types: Sequence[str] = (),
+    config_ids: Sequence[int] = (),
+    output: str | None = None,
 ) -> DataFrame:
-    """Write a CSV report per configuration: settings, legs, summary, month grid and days by expiry."""
+    """Trade every run with weekly and with monthly calls and puts, and store the legs of each setting.
+
+    ``leg_expiry_types`` fixes the types of the first legs whatever the setting, as a calendar spread needs. A run
+    is skipped under a setting if any leg's expiry is unlisted or past; no other expiry stands in.
+    """
     backtester, configs = _stored(spark, data_dir, config_ids)
-    return export_reports(backtester, configs, output or new_folder(spark, "reports"))
+    settings = with_expiry_types(configs, leg_expiry_types, ce_expiry_types, pe_expiry_types)
+    return jobs.write_expiry_comparison(backtester, settings, output or new_folder(spark, "leg-expiries"))
+
+
+def backtest_report_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    config_ids: Sequence[int] = (),
+    leg_expiry_types: Sequence[str] = (),
+    square_off: str = "Leg",
+    money_limits: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Write a CSV report per configuration: settings, legs, summary, month grid and days by expiry.
+
+    ``square_off`` is 'Leg' or 'All', and ``money_limits`` puts each configuration's money target and stop in force.
+    """
+    backtester, configs = _stored(spark, data_dir, config_ids, leg_expiry_types)
+    return jobs.export_reports(backtester, configs, output or new_folder(spark, "reports"), square_off, money_limits)
 
 
 def short_straddle_backtest(

@@ -1,14 +1,7 @@
 -- The legs of the runs that can be traded, with all their settings.
-WITH opened AS (
-    SELECT r.*, datetime AS entry_ts, close AS spot,
-           CASE WHEN step > 0 THEN round_even(close / step, 0)::BIGINT * step END AS strike
-    FROM {{run_intervals}} r
-    JOIN {{usable_equity_bars}} ON name = spot_name AND datetime::DATE = trade_date
-        AND datetime BETWEEN start_ts AND end_ts
-    QUALIFY row_number() OVER (PARTITION BY config_id, trade_date, entry_time ORDER BY datetime) = 1
-), legs AS (
+WITH legs AS (
     SELECT o.* EXCLUDE (legs), expiry, unnest(legs, max_depth := 2), generate_subscripts(legs, 1)::INT AS leg_no
-    FROM opened o ASOF JOIN {{listed_expiries}} l ON l.underlying = o.underlying AND trade_date <= expiry
+    FROM {{opened_runs}} o ASOF JOIN {{listed_expiries}} l ON l.underlying = o.underlying AND trade_date <= expiry
 )
 SELECT l.*, lots::BIGINT * lot_size AS units, CASE side WHEN 'BUY' THEN 1 WHEN 'SELL' THEN -1 END AS sign, contract,
        close AS entry_price
