@@ -59,7 +59,7 @@ def stream_bars(
     bars = MinuteBars(spark, output or new_folder(spark, "streamed-bars"))
     bars.start(_stream(spark, data_dir, "ticks", files_per_batch)).awaitTermination()
     if feed_ended:
-        bars.close(archive=Tables(spark, data_dir)["ticks"])
+        bars.close(archive=Tables(spark, data_dir).files("ticks"))
     return bars.read()
 
 

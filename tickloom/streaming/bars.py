@@ -1,6 +1,6 @@
 """Bars as they arrive: built from the tick stream, or merged from a stream of ready-made bars."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,15 @@ from tickloom.operators.bars import BAR_KEY, finished_bars, screen_keys
 from tickloom.operators.ticks import INSTRUMENT, MINUTE, priced, tick_bars
 from tickloom.relational.joins import lookup_join
 from tickloom.relational.screening import accepted, rejected
+from tickloom.sources.periods import Source, within
 from tickloom.storage.store import StoredTable, run_together
+from tickloom.storage.workspace import materialize
+from tickloom.streaming.feed_clock import read_clock
 from tickloom.streaming.journal import Journal, holds_batch
 from tickloom.streaming.runner import start_batches
 
 GRACE_SECONDS = 120
 
-# An arrival time this far ahead of every other is not believed until another one comes close to it.
-MAX_CLOCK_LEAP = timedelta(minutes=30)
-
 _MINUTE_KEY = (*INSTRUMENT, "bar_start")
 
 
@@ -56,11 +56,7 @@ class MinuteBars:
         """Read the clock from one batch and write the minutes that it finishes. Safe to repeat."""
         if holds_batch(self.pending, batch_id):
             return
-        times = ticks.select("received_at").distinct().orderBy(F.desc("received_at"))
-        arrivals = [row.received_at.isoformat() for row in times.take(2)]
-        previous = self.pending.notes().get("last_arrival", [])
-        clock = _believed_time([*arrivals, *previous])
-
+        clock, clock_notes = read_clock(ticks, "received_at", self.pending.notes())
         arrived = self._with_deadline(ticks)
         in_time = arrived.where("received_at <= deadline")
         if self.pending.exists():
@@ -75,20 +71,20 @@ class MinuteBars:
             lambda: self.stragglers.add(stragglers, batch_id),
         )
         # Committed last: until then, a repeated batch starts from the same pending ticks and clock.
-        self.pending.replace(pool.where(~is_finished), {"batch_id": batch_id, "last_arrival": arrivals[:1] or previous})
+        self.pending.replace(pool.where(~is_finished), {"batch_id": batch_id, **clock_notes})
 
-    def close(self, archive: DataFrame) -> None:
+    def close(self, archive: Source) -> None:
         """Finish the open minutes and correct the bars of stragglers, once the feed has ended.
 
-        ``archive`` is the feed as a table. It is read only if there are stragglers.
+        ``archive`` is the feed as a table. Only the time from the first straggler to the last is read from it.
         """
         if not self.pending.exists():
             return
         waiting, stragglers = self.pending.read(), self.stragglers.read()
         ticks = waiting
         if not stragglers.isEmpty():
-            in_time = self._with_deadline(archive).where("received_at <= deadline")
-            ticks = ticks.unionByName(_in_minutes_of(in_time, stragglers).select(waiting.columns))
+            in_time = self._archived_minutes(archive, stragglers).where("received_at <= deadline")
+            ticks = ticks.unionByName(in_time.select(waiting.columns))
         elif waiting.isEmpty():
             return
         # Recorded first: should the stream go on after a stop here, these ticks become stragglers.
@@ -97,10 +93,18 @@ class MinuteBars:
         self.pending.replace(waiting.limit(0))
         self.stragglers.table.replace(stragglers.limit(0))
 
-    def recover_late_ticks(self, archive: DataFrame) -> None:
+    def recover_late_ticks(self, archive: Source) -> None:
         """Rebuild from ``archive`` the bars that missed late ticks, this time with them. Run after :meth:`close`."""
         missed = self._with_deadline(self.late_ticks.read())
-        self.bars.table.upsert(_dated_bars(_in_minutes_of(self._with_deadline(archive), missed)), _MINUTE_KEY)
+        if not missed.isEmpty():
+            self.bars.table.upsert(_dated_bars(self._archived_minutes(archive, missed)), _MINUTE_KEY)
+
+    def _archived_minutes(self, archive: Source, some: DataFrame) -> DataFrame:
+        """All archived ticks of the minutes in which ``some`` ticks lie, stored after one scan of their time range."""
+        first, last = some.select(bucket_start(F.col("ts"), MINUTE).alias("at")).agg(F.min("at"), F.max("at")).first()
+        in_range = self._with_deadline(within(archive, "ts", (first, last + timedelta(seconds=MINUTE))))
+        minute = [*INSTRUMENT, "deadline"]
+        return materialize(lookup_join(in_range, some.select(minute).distinct(), minute, "left_semi"), "archived-ticks")
 
     def _by_whether_written(self, ticks: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The ticks of minutes that no earlier batch has written, and the others."""
@@ -115,23 +119,10 @@ class MinuteBars:
         return priced(ticks).withColumn("deadline", deadline)
 
 
-def _believed_time(arrivals: list[str]) -> datetime | None:
-    """The latest of some ISO times, or the one before it if it stands alone. One time is not enough."""
-    if len(arrivals) < 2:
-        return None
-    *_, second, latest = sorted(map(datetime.fromisoformat, arrivals))
-    return latest if latest - second <= MAX_CLOCK_LEAP else second
-
-
 def _minutes_of(ticks: DataFrame, batch_id: int) -> DataFrame:
     return ticks.select("deadline", F.lit(batch_id).cast("long").alias("batch_id")).distinct()
 
 
-def _in_minutes_of(ticks: DataFrame, others: DataFrame) -> DataFrame:
-    minute = [*INSTRUMENT, "deadline"]
-    return lookup_join(ticks, others.select(minute).distinct(), minute, "left_semi")
-
-
 def _dated_bars(ticks: DataFrame) -> DataFrame:
     return tick_bars(ticks).withColumn("trade_date", F.to_date("bar_start"))
 

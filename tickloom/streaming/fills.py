@@ -1,11 +1,15 @@
 """Watching orders for their fill. Nothing is ever cancelled or sent."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.clock import wall_clock
 from tickloom.operators.orders import FILL_LIMIT_MS, FILLED, clean_events
 from tickloom.storage.store import StoredTable
+from tickloom.streaming.feed_clock import advanced, read_clock
 from tickloom.streaming.journal import Journal
 from tickloom.streaming.runner import start_batches
 
@@ -16,6 +20,9 @@ class FillMonitor:
     A result follows from two minima, the order's first event and its first fill. Each batch appends
     its own minima, so waiting orders survive a restart, and an event that is repeated or arrives late,
     by however long, leads to the same result as one that came in order.
+
+    Whether an order's limit has passed is told by the feed's clock, which is committed with each batch. An
+    event from the far future does not move that clock, and so times out no waiting order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit_ms: int = FILL_LIMIT_MS):
@@ -30,20 +37,28 @@ class FillMonitor:
 
     def add_batch(self, events: DataFrame, batch_id: int) -> None:
         """Bring the results of the orders in one batch up to date. Safe to repeat."""
-        sightings = clean_events(events).select(
+        timed = clean_events(events)
+        sightings = timed.select(
             "order_id",
             F.col("order_date").alias("placed_at"),
             F.col("order_date").alias("last_seen_at"),
             F.when(F.col("status") == FILLED, F.struct("order_date", "id", "trade_price")).alias("fill"),
         )
-        self.orders.add(self._judge(sightings), batch_id)
+        shown, notes = read_clock(timed, "order_date", self.orders.table.notes())
+        clock = advanced(self.clock(), shown)
+        self.orders.add(self._judge(sightings), batch_id, clock=clock and clock.isoformat(), **notes)
+
+    def clock(self) -> datetime | None:
+        """The time that the feed has reached; None until it has shown two different ones."""
+        stored = self.orders.table.notes().get("clock")
+        return stored and datetime.fromisoformat(stored)
 
     def results(self, feed_ended: bool = False) -> DataFrame:
         """The decided orders. While the feed runs, an order whose limit has not passed is left out."""
-        orders = self.orders.read()
+        clock, orders = self.clock(), self.orders.read()
         if not feed_ended:
-            clock = self.orders.table.read().agg(F.max("last_seen_at")).scalar()
-            orders = orders.where((F.col("outcome") == "filled") | (F.col("decided_at") < clock))
+            has_passed = F.col("decided_at") < wall_clock(clock) if clock else F.lit(False)
+            orders = orders.where((F.col("outcome") == "filled") | has_passed)
         return orders.select("order_id", "placed_at", "outcome", "decided_at", "traded_price")
 
     def _judge(self, sightings: DataFrame) -> DataFrame:

@@ -29,10 +29,10 @@ class Journal:
         rows = self.table.read()
         return self._settle(rows).select(rows.columns) if self._unsettled() else rows
 
-    def add(self, settled: DataFrame, batch_id: int) -> None:
-        """Append a batch unless the table has it; the id is committed together with the rows."""
+    def add(self, settled: DataFrame, batch_id: int, **notes) -> None:
+        """Append a batch unless the table has it; the id and any notes are committed together with the rows."""
         if not holds_batch(self.table, batch_id):
-            self.table.append(settled, {"batch_id": batch_id})
+            self.table.append(settled, {"batch_id": batch_id, **notes})
         for tier in range(TOP_TIER):
             self._merge_if_full(tier)
 
