@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import call, frame, rows_of, stopped_before_commit, write_tables
 from tickloom.jobs.masters import load_daily_snapshots
+from tickloom.operators.orders import confirm_fills
 from tickloom.plans.responses import response_ingest
 from tickloom.sources.master_dumps import CASH_DUMP, DERIVATIVES_DUMP
 from tickloom.sources.quotes import decode_quotes, subscribed_instruments
@@ -143,6 +144,33 @@ def test_a_text_result_may_be_longer_than_a_variant_can_hold(spark):
     assert rows_of(classify_responses(calls), "outcome", "length(result)") == [("ok", 135 * 1_000_001)]
 
 
+def with_megabytes(spark, route: str, head: str, item: str, tail: str):
+    """A call whose body holds 135 items, each with a megabyte in place of '#' and its number in place of '@'."""
+    filled = F.replace(F.lit(item), F.lit("#"), F.repeat(F.lit("x"), F.col("call_id").cast("int") * 1_000_000))
+    items = F.transform(F.sequence(F.lit(1), F.lit(135)), lambda number: F.replace(filled, F.lit("@"), number))
+    body = F.concat(F.lit(head), F.array_join(items, ","), F.lit(tail))
+    return frame(spark, "api_calls", [call(1, route)]).repartition(1).withColumn("body", body)
+
+
+def test_an_order_book_too_large_for_a_variant_is_ok_and_confirms_its_fills(spark):
+    entry = '{"AppOrderID":@,"OrderStatus":"Filled","OrderAverageTradedPrice":"1,@.50","Note":"#"}'
+    book = with_megabytes(spark, "order_book", '{"type":"success","result":[', entry, "]}")
+    assert rows_of(classify_responses(book), "outcome", "json_array_length(result)") == [("ok", 135)]
+    placed = frame(spark, "api_calls", [call(2, "place_order", {"AppOrderID": 135})])
+    assert rows_of(confirm_fills(book.union(placed))) == [(135, "Filled", 1135.5, None)]
+
+
+def test_quotes_too_large_for_a_variant_are_all_decoded(spark):
+    quote = json.dumps('{"MessageCode":1501,"LastTradedPrice":@,"Note":"#"}')
+    quotes = decode_quotes(with_megabytes(spark, "quotes", '{"result":{"listQuotes":[', quote, "]}}"))
+    assert rows_of(quotes, "quote_no", "price") == [(number, number + 1) for number in range(135)]
+
+
+def test_a_huge_text_that_looks_like_a_list_stays_a_text(spark):
+    calls = with_megabytes(spark, "master", '{"result":"[', "#", ']"}')
+    assert rows_of(classify_responses(calls), "outcome", "left(result, 3)") == [("ok", '"[x')]
+
+
 def test_a_stored_day_is_reused_and_a_half_written_day_is_not(spark, folder):
     def load(*calls):
         snapshots = load_daily_snapshots(frame(spark, "api_calls", calls), CASH_DUMP, folder)

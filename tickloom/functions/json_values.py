@@ -11,13 +11,19 @@ from tickloom.functions.text import strip
 # Drawn anew by every process, so that no input can contain it.
 _END_MARK = f'{{"end":"{uuid4().hex}"}}'
 
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 # Plain JSON only, and without the parser's limit of 20 million characters on a string.
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys count. For variants, Spark offers this only per session."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Let the last of an object's repeated keys count. For variants, Spark offers this only per session.
+
+    A session that has made its own choice keeps it.
+    """
+    if spark.conf.get(_REPEATED_KEYS_SETTING, None) is None:
+        spark.conf.set(_REPEATED_KEYS_SETTING, "true")
 
 
 def json_object(text: Column, kind: str = "variant") -> Column:
@@ -31,6 +37,11 @@ def json_object(text: Column, kind: str = "variant") -> Column:
     return F.when(strip(text).startswith("{"), document)
 
 
+def json_as(text: Column, layout: str) -> Column:
+    """The parts of a JSON ``text`` of any size that a declared ``layout`` names; those of another type are null."""
+    return F.from_json(text, layout, _PARSER_OPTIONS)
+
+
 def json_string(text: Column) -> Column:
     """A non-null ``text`` as JSON, with quotes and escapes."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import codes
 from tickloom.functions.clock import millis_between, wall_clock
-from tickloom.functions.json_values import json_amount, json_number, json_text, member
+from tickloom.functions.json_values import json_amount, json_number, json_text
 from tickloom.functions.money import PRICE
 from tickloom.functions.text import iso_time
 from tickloom.relational.ordering import first_per_group
 from tickloom.relational.screening import first_reason
 from tickloom.relational.timeline import Running, with_preceding
-from tickloom.sources.responses import calls_to, good_responses, open_envelopes
+from tickloom.sources.responses import calls_to, good_responses, open_envelopes, result_as, result_member
 
 # The broker's order states.
 FILLED = "Filled"
@@ -52,7 +52,7 @@ def order_tickets(calls: DataFrame) -> DataFrame:
         F.col("args.qty").alias("quantity"),
         F.lit(0).cast(PRICE).alias("limit_price"),
         stop_price.alias("stop_price"),
-        F.when(F.isnull("failure"), json_number(F.col("result"), "$.AppOrderID", "long")).alias("order_id"),
+        F.when(F.isnull("failure"), json_number(result_member("AppOrderID"), "$", "long")).alias("order_id"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.to_json("args")).alias("payload"),
     )
@@ -60,9 +60,9 @@ def order_tickets(calls: DataFrame) -> DataFrame:
 
 def confirm_fills(calls: DataFrame) -> DataFrame:
     """Each placed order's status in the latest order book that lists it; price and time if filled."""
-    result, entry = F.col("result"), F.col("entry")
-    is_poll = F.col("route") == "order_book"
-    entries = F.when(is_poll, member(result, "$", "array<variant>")).otherwise(F.array(result))
+    entry, is_poll = F.col("entry"), F.col("route") == "order_book"
+    placed = F.to_variant_object(F.struct(result_member("AppOrderID").alias("AppOrderID")))
+    entries = F.when(is_poll, result_as("array<variant>")).otherwise(F.array(placed))
     sighting = F.struct(
         "called_at",
         "call_id",
@@ -74,7 +74,7 @@ def confirm_fills(calls: DataFrame) -> DataFrame:
     is_traded = (F.col("latest.status") == FILLED) & F.isnotnull("latest.price")
     return (
         good_responses(calls, "place_order", "order_book")
-        .select("call_id", "called_at", "route", F.posexplode(entries).alias("offset", "entry"))
+        .select("call_id", "called_at", "route", F.posexplode_outer(entries).alias("offset", "entry"))
         .groupBy(json_number(entry, "$.AppOrderID", "long").alias("order_id"))
         .agg(F.bool_or(~is_poll).alias("placed"), F.max(F.when(is_poll, sighting)).alias("latest"))
         .where("placed AND order_id IS NOT NULL")

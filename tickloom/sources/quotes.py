@@ -9,7 +9,7 @@ from tickloom.functions.json_values import json_number, json_object, json_text,
 from tickloom.functions.money import PRICE
 from tickloom.relational.ordering import greatest_per_key
 from tickloom.relational.screening import first_reason
-from tickloom.sources.responses import calls_to, good_responses, open_envelopes
+from tickloom.sources.responses import calls_to, good_responses, open_envelopes, result_as
 
 # The broker's message codes, and the member that carries the price in each.
 TRADE_QUOTE, INDEX_QUOTE = 1501, 1504
@@ -21,7 +21,7 @@ def decode_quotes(calls: DataFrame) -> DataFrame:
 
     Rows without a price have a ``reason`` and their raw text as ``payload``. Works on streams too.
     """
-    texts = F.when(F.isnull("failure"), member(F.col("result"), "$.listQuotes", "array<string>"))
+    texts = F.when(F.isnull("failure"), result_as("array<string>", "listQuotes"))
     entries = (
         open_envelopes(calls_to(calls, "quotes"))
         .withColumn("body", F.when(F.isnotnull("failure"), F.col("body")))

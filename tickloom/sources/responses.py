@@ -7,6 +7,7 @@ from tickloom.functions.arrays import bind, fields_evaluated_once
 from tickloom.functions.json_values import (
     accept_repeated_keys,
     json_amount,
+    json_as,
     json_object,
     json_string,
     json_text,
@@ -22,11 +23,11 @@ def calls_to(calls: DataFrame, *routes: str) -> DataFrame:
 
 
 def open_envelopes(calls: DataFrame) -> DataFrame:
-    """Parse each body and add ``failure``, ``description``, ``result`` (a variant) and ``result_text``.
+    """Parse each body and add ``failure``, ``description``, ``result_text`` and ``result_json``.
 
     ``failure`` is null for a good response: JSON content holding one object whose type is not
-    'error'. Otherwise it names what went wrong. ``result_text`` is a result that is a text, of any
-    length. Other results must fit a variant's 128 MB, or they fail as 'result_too_large'.
+    'error'. Otherwise it names what went wrong. ``result_text`` is a result that is a text, and
+    ``result_json`` any result but null, as JSON. :func:`result_as` reads its parts. No size is too large.
     """
     accept_repeated_keys(calls.sparkSession)
     is_json = F.col("content_type").contains("json").eqNullSafe(True)
@@ -45,13 +46,47 @@ def open_envelopes(calls: DataFrame) -> DataFrame:
         bad_token=refused & (text_of("description") == "Invalid Token"),
         bad_request=refused & (text_of("description") == "Bad Request"),
         other_error=is_error,
-        result_too_large=oversized["result"].substr(1, 1).isin("[", "{"),
     )
-    result = member(envelope, "$.result")
-    result_text = F.when(envelope.isNull() | (F.schema_of_variant(result) == "STRING"), text_of("result"))
-    parts = {"failure": failure, "description": text_of("description"), "result": result, "result_text": result_text}
-    parsed = calls.select("*", fields_evaluated_once(_parsed(F.when(is_json, F.col("body")))))
-    return parsed.withColumns(parts).drop("envelope", "oversized")
+    result, large_body = F.col("result"), F.when(oversized.isNotNull(), F.col("body"))
+
+    def declared(kind: str) -> Column:
+        return json_as(large_body, f"result {kind}")["result"]
+
+    # Among the oversized members, a text and a structure look alike. Only a structure parses as one.
+    opening = oversized["result"].substr(1, 1)
+    is_structure = F.when(opening == "{", declared("struct<unused: int>").isNotNull()).otherwise(
+        (opening == "[") & declared("array<string>").isNotNull()
+    )
+    is_text = F.coalesce(F.schema_of_variant(result) == "STRING", ~is_structure)
+    text = F.col("result_text")
+    as_json = F.when(text.isNotNull(), json_string(text)).when(result.isNull(), oversized["result"])
+    return (
+        calls.select("*", fields_evaluated_once(_parsed(F.when(is_json, F.col("body")))))
+        .withColumn("result", F.coalesce(member(envelope, "$.result"), declared("variant")))
+        .withColumn("result_text", F.when(is_text, text_of("result")))
+        .withColumn("result_json", as_json.when(~F.is_variant_null(result), F.to_json(result)))
+        .withColumns({"failure": failure, "description": text_of("description"), "large_body": large_body})
+        .drop("envelope", "oversized")
+    )
+
+
+def result_as(kind: str, name: str | None = None) -> Column:
+    """The result of an opened envelope, or its member ``name``, as ``kind``; null if it is of another type.
+
+    A variant holds 128 MB at most. A larger result is read again from the body, with a declared layout.
+    """
+    result = F.col("result")
+    if name is None:
+        parsed, declared = member(result, "$", kind), json_as(F.col("large_body"), f"result {kind}")["result"]
+    else:
+        parsed = member(result, f"$.{name}", kind)
+        declared = json_as(F.col("large_body"), f"result struct<{name}: {kind}>")["result"][name]
+    return F.when(result.isNull(), declared).otherwise(parsed)
+
+
+def result_member(name: str) -> Column:
+    """A member of the result, as a variant."""
+    return result_as("variant", name)
 
 
 def _parsed(body: Column) -> Column:
@@ -79,18 +114,16 @@ def classify_responses(calls: DataFrame) -> DataFrame:
     """One row per call with its ``outcome``: 'ok' with the result as JSON, or an error with the body."""
     outcome = F.when(F.isnull("status_code"), "no_response").otherwise(F.coalesce("failure", F.lit("ok")))
     is_ok = F.col("outcome") == "ok"
-    result, text = F.col("result"), F.col("result_text")
-    as_json = F.when(text.isNotNull(), json_string(text)).when(~F.is_variant_null(result), F.to_json(result))
     return (
         open_envelopes(calls)
         .withColumn("outcome", outcome)
-        .withColumn("json", F.when(is_ok, as_json))
+        .withColumn("json", F.when(is_ok, F.col("result_json")))
         .select(
             "call_id",
             "route",
             "outcome",
             F.when(F.col("outcome") != "no_response", F.col("description")).alias("description"),
-            F.when(F.col("outcome") == "bad_request", json_text(result, "$.errors")).alias("errors"),
+            F.when(F.col("outcome") == "bad_request", json_text(result_member("errors"), "$")).alias("errors"),
             F.isnotnull("json").alias("has_result"),
             F.col("json").alias("result"),
             F.when(~is_ok, F.col("body")).alias("body"),
@@ -100,7 +133,6 @@ def classify_responses(calls: DataFrame) -> DataFrame:
 
 def account_snapshots(calls: DataFrame) -> DataFrame:
     """Each account's latest good profile and balance. Gaps are not filled from older responses."""
-    result = F.col("result")
 
     def latest(route: str, **values):
         snapshot = F.struct("called_at", "call_id", *(value.alias(name) for name, value in values.items()))
@@ -112,13 +144,13 @@ def account_snapshots(calls: DataFrame) -> DataFrame:
         .agg(
             latest(
                 "profile",
-                client_name=json_text(result, "$.ClientName"),
-                segments=F.array_join(member(result, "$.Segments", "array<string>"), ","),
+                client_name=json_text(result_member("ClientName"), "$"),
+                segments=F.array_join(result_as("array<string>", "Segments"), ","),
             ),
             latest(
                 "balance",
-                cash_available=json_amount(result, "$.CashAvailable", AMOUNT),
-                margin_used=json_amount(result, "$.MarginUsed", AMOUNT),
+                cash_available=json_amount(result_member("CashAvailable"), "$", AMOUNT),
+                margin_used=json_amount(result_member("MarginUsed"), "$", AMOUNT),
             ),
         )
         .selectExpr(
