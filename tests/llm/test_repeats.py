@@ -1,57 +1,100 @@
-"""Line and sentence deduplication, against one pass over the corpus that remembers every passage."""
+"""Line and sentence deduplication, against plain passes over the corpus that share no code with the operators."""
 
 import random
+import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
 from textwrap import fill
 
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import by_id, documents, prose, sentence, table, words
 from tests.support import rows_of, session_settings
-from tickloom.llm.line_dedup import MAX_LINES, line_blocks, line_chunks, remove_repeated_lines
-from tickloom.llm.repeats import remove_repeats
+from tickloom.llm import line_dedup
+from tickloom.llm.line_dedup import MAX_LINES, line_chunks, remove_repeated_lines
+from tickloom.llm.sentences import hashed, word_starts
 from tickloom.llm.substring_dedup import remove_repeated_sentences, sentence_spans
 
+# The pass, what must be equal for a repeat, and the characters that then go.
+Passage = tuple[str, object, range]
+
+
+def plain_line_passages(text: str) -> Iterator[Passage]:
+    lines = [line for line in re.finditer(r"(.+)\n*", text) if any(map(str.isalnum, line[1]))]
+    hashes = [0, *(xxh64_intdigest(line[1].encode(), 42) for line in lines)]
+    rolling = [own ^ (older << 1 | older >> 63) % 2**64 ^ 2**63 for older, own in pairwise(hashes)]
+    cuts = [cut for cut in range(2, len(lines) - 1) if rolling[cut - 2] > rolling[cut - 1] < rolling[cut]]
+    chunks = pairwise([0, *cuts, len(lines)]) if len(lines) > 1 else []
+    for name, blocks in (("chunk", chunks), ("lines", enumerate(range(2, len(lines) + 1)))):
+        for first, last in ((lines[start], lines[end - 1]) for start, end in blocks):
+            yield name, text[first.start() : last.end(1)], range(first.start(), last.end())
+
+
+def plain_sentence_passages(text: str) -> Iterator[Passage]:
+    found = list(re.finditer(r"(\S+)(\s*)", text))
+    edges = [0, *(at for at, word in enumerate(found[:-1], 1) if word[1].endswith(".") or "\n" in word[2]), len(found)]
+    fitting = [[end for end in edges[at + 2 :] if end - start >= 20] for at, start in enumerate(edges)]
+    runs = [(start, ends[0]) for start, ends in zip(edges, fitting) if ends]
+    runs = sorted({*runs, *((start, len(found)) for start, _ in runs[-1:])})
+    for name, spans in (("sentences", runs), ("words", enumerate(range(51, len(found) + 1)))):
+        for start, end in spans:
+            yield name, tuple(word[1] for word in found[start:end]), range(found[start].start(), found[end - 1].end())
+
+
 OPERATORS = pytest.mark.parametrize(
-    ("remove", "find", "spelling"),
+    ("remove", "find", "method"),
     [
-        (remove_repeated_lines, line_blocks, lambda passage: passage.rstrip("\n")),
-        (remove_repeated_sentences, sentence_spans, lambda passage: tuple(passage.split())),
+        (remove_repeated_lines, plain_line_passages, "chunk"),
+        (remove_repeated_sentences, plain_sentence_passages, "sentences"),
     ],
     ids=["lines", "sentences"],
 )
 
 
-def passages(find, text: str, **settings) -> list[str]:
-    return [text[start:end] for start, end, _, _ in find(text, **settings)]
+def chunks_of(spark, *texts: str, **settings) -> list[list[str]]:
+    chunks = rows_of(line_chunks(documents(spark, texts), **settings), "sort_id", "start", "content")
+    return [[content for own, _, content in chunks if own == number] for number in range(len(texts))]
+
+
+def spans_of(text: str, **settings) -> list[str]:
+    starts = word_starts(text)
+    return [text[starts[start] : starts[end]] for start, end in sentence_spans(hashed(text).words_before, **settings)]
 
 
 @OPERATORS
-def test_removal_equals_one_pass_in_order_of_id(spark, remove, find, spelling):
+def test_removal_equals_one_pass_in_order_of_id(spark, remove, find, method):
     dice = random.Random(1)
-    shared = [prose(dice, 14) for _ in range(5)]
-    texts = [
-        dice.choice(["\n", "\n\n", " 🙂 "]).join(dice.choice([*shared, prose(dice), prose(dice, 1)]) for _ in range(3))
-        for _ in range(60)
-    ]
+    shared = [*(prose(dice, 14) for _ in range(5)), f"{prose(dice, 3)}\n---\n{sentence(dice, 70)}\n{prose(dice, 2)}"]
+
+    def part() -> str:
+        text = dice.choice([*shared, prose(dice), prose(dice, 1)])
+        return dice.choice([text] * 4 + [text[dice.randrange(300) :], text.replace("\n", " ")[:-90]])
+
+    texts = [dice.choice(["\n", "\n\n", " 🙂 "]).join(part() for _ in range(3)) for _ in range(80)]
     seen, expected = set(), []
     for text in texts:
-        gone = set()
-        for start, end, _, _ in find(text):
-            if spelling(text[start:end]) in seen:
-                gone.update(range(start, end))
-            seen.add(spelling(text[start:end]))
+        gone = {}
+        for name, spelling, characters in find(text):
+            is_broken = name == "words" and any(gone.get(at) == "sentences" for at in characters)
+            if (name, spelling) in seen and not is_broken:
+                gone = dict.fromkeys(characters, name) | gone
+            seen.add((name, spelling))
         expected.append(("".join(character for at, character in enumerate(text) if at not in gone), len(gone), gone))
     assert sum(size > 0 for _, size, _ in expected) > 40
+    shares = Counter(name for _, _, gone in expected for name in gone.values())
+    assert 0.7 * shares.total() < shares[method] < shares.total()
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = by_id(remove(documents(spark, texts).repartition(5)))
-    assert [
-        (row.text, row.removed_chars, {at for span in row.removed_spans for at in range(*span)}) for row in found
-    ] == expected
+    passes = [{at: by for span, by in zip(row.removed_spans, row.removed_by) for at in range(*span)} for row in found]
+    assert [(row.text, row.removed_chars, gone) for row, gone in zip(found, passes)] == expected
 
 
 @OPERATORS
-def test_later_copies_are_left_blank_but_a_repeated_row_is_no_copy(spark, remove, find, spelling):
+def test_later_copies_are_left_blank_but_a_repeated_row_is_no_copy(spark, remove, find, method):
     text = prose(random.Random(2), 9) + " The end."
     rows = [(5, text), (3, text), (3, text), (None, text), (8, None), (9, "Short."), (10, "Short.")]
     assert rows_of(remove(table(spark, "doc_id long, text string", rows)), "doc_id", "text") == [
@@ -65,9 +108,15 @@ def test_later_copies_are_left_blank_but_a_repeated_row_is_no_copy(spark, remove
     ]
 
 
-def test_passages_with_equal_hashes_are_compared_by_content(spark):
-    found = remove_repeats(documents(spark, ["one", "two", "two"]), lambda text: [(0, len(text), 1, text.encode())])
-    assert rows_of(found, "doc_id", "text") == [(0, "one"), (1, "two"), (2, "")]
+def test_passages_with_equal_hashes_are_compared_by_content(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_hash_of", F.length)
+    found = remove_repeated_lines(documents(spark, ["a\none", "a\ntwo", "a\ntwo"]))
+    assert rows_of(found, "doc_id", "text") == [(0, "a\none"), (1, "a\ntwo"), (2, "")]
+
+
+def test_unrelated_functions_keep_their_closing_braces(spark):
+    texts = [f"int {name}(int n) {{\n  while (n > {name}) {{\n    n--;\n  }}\n}}\n" for name in ("low", "high")]
+    assert [row.text for row in by_id(remove_repeated_lines(documents(spark, texts)))] == texts
 
 
 @pytest.mark.parametrize("min_lines", [2, 3])
@@ -84,30 +133,28 @@ def test_a_repeated_block_goes_whole_whatever_lines_surround_it(spark, min_lines
     assert [row.text for row in found] == expected
 
 
-def test_chunks_cover_the_text_and_withstand_a_shift():
+def test_chunks_cover_the_text_and_withstand_a_shift(spark):
     dice = random.Random(3)
     block = prose(dice, 200)
-    chunks = passages(line_chunks, block)
-    assert "".join(chunks) == block and all(2 <= len(chunk.splitlines()) <= MAX_LINES for chunk in chunks)
-    for shift in range(1, 6):
-        assert set(chunks[2:]) <= set(passages(line_chunks, f"{prose(dice, shift)}\n{block}"))
+    chunks, *shifted = chunks_of(spark, block, *(f"{prose(dice, shift)}\n{block}" for shift in range(1, 6)))
+    assert "\n".join(chunks) == block and all(2 <= len(chunk.splitlines()) <= MAX_LINES for chunk in chunks)
+    assert all(set(chunks[2:]) <= set(others) for others in shifted)
 
 
-def test_blank_lines_do_not_count_and_equal_lines_are_still_cut():
-    assert passages(line_chunks, "\nonly line\n\n \n") == []
-    assert passages(line_chunks, "\na\n\nb\n\n") == ["a\n\nb\n\n"]
-    assert passages(line_chunks, "x\n" * 9, max_lines=3) == ["x\n" * 3] * 3
+def test_blank_lines_do_not_count_and_equal_lines_are_still_cut(spark):
+    found = chunks_of(spark, "\nonly line\n\n \n", "\na\n\nb\n\n", "x\n" * 9, max_lines=3)
+    assert found == [[], ["a\n\nb"], ["x\nx\nx"] * 3]
 
 
 def test_a_span_grows_until_it_has_enough_sentences_and_words():
     text = ' Yes. No 3.14 "here!" One two three?\nA line\nEnd'
-    assert passages(sentence_spans, text, min_sentences=2, min_words=5) == [
+    assert spans_of(text, min_sentences=2, min_words=5) == [
         'Yes. No 3.14 "here!" One two three?\n',
         'No 3.14 "here!" One two three?\n',
         "One two three?\nA line\n",
         "One two three?\nA line\nEnd",
     ]
-    assert passages(sentence_spans, "晴れです。雨です。雪。", min_sentences=2, min_words=5) == ["晴れです。雨です。", "雨です。雪。"]
+    assert spans_of("晴れです。雨です。雪。", min_sentences=2, min_words=5) == ["晴れです。雨です。", "雨です。雪。"]
 
 
 def test_a_passage_inside_other_sentences_loses_its_whole_sentences(spark):

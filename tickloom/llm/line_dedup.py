@@ -1,20 +1,31 @@
-"""Removing repeated blocks of lines, such as menus, licence headers and quoted mail, by content-defined chunks."""
+"""Removing repeated blocks of lines, such as menus, licence headers and quoted mail, by content-defined chunks.
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import accumulate, pairwise
+A text is cut after each line where a rolling hash over the last few lines has a local minimum. Such a cut
+depends only on the lines around it, so a block is cut alike wherever it stands, and its chunks recur.
+Only the edges of a block, and blocks of very few lines, are cut by what surrounds them. So once the repeated
+chunks are gone, the lines that are left get a second look, in short runs.
 
-from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest
+Lines are split and hashed by built-in functions. Their bytes are fetched only where a hash recurs.
+"""
 
-from tickloom.llm.repeats import Passage, remove_repeats
+import re
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.arrays import evaluated_once
+from tickloom.llm.documents import DOCUMENT, wrap
+from tickloom.llm.repeats import Span, marked_as_later, remove_spans, spans_by_document
+from tickloom.relational.joins import lookup_join, possible_matches
+from tickloom.storage.workspace import materialize
 
 WINDOW_LINES = 2
 MIN_LINES = 2
 MAX_LINES = 16
 
-_BASE = 0x9E3779B97F4A7C15
-_MODULUS = 2**64
+_PLACE = [*DOCUMENT, "start"]
+_BLANK_LINES = re.compile(r"\s*(?:\Z|\n)|")
 
 
 def remove_repeated_lines(
@@ -22,72 +33,99 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Remove every block of ``min_lines`` or more lines that equals, byte for byte, an earlier one in the corpus.
 
-    See :func:`line_blocks` for the blocks and :func:`remove_repeats` for the result. A single line is
-    never removed on its own, so null, blank and one-line texts stay as they are. A later copy of a longer
-    text is left blank. Rows with equal id and text are one document and get the same result.
-    """
-    if window_lines < 1 or not 2 <= min_lines <= max_lines:
-        raise ValueError("the window needs a line, and a chunk from two lines up to max_lines")
-    blocks = partial(line_blocks, window_lines=window_lines, min_lines=min_lines, max_lines=max_lines)
-    return remove_repeats(docs, blocks)
-
+    The pass 'chunk' removes repeated :func:`line_chunks`. The pass 'lines' then removes repeated runs of
+    ``min_lines`` among the rest. See :func:`remove_spans` for the result.
 
-def line_blocks(
-    text: str, window_lines: int = WINDOW_LINES, min_lines: int = MIN_LINES, max_lines: int = MAX_LINES
-) -> Iterator[Passage]:
-    """The :func:`line_chunks` of a text, and every other run of ``min_lines`` adjacent non-blank lines.
-
-    Chunks miss a short block, and the edges of a long one, where other lines around it move the cuts.
-    The runs cover all of a block whatever surrounds it.
+    Only lines with a letter or digit count. Others go if they lie inside a block, and blank ones also if they
+    follow it, so closing braces and rules stay. A single line is never removed, so null, blank and one-line
+    texts of any length are unchanged. Rows with equal id and text are one document and get the same result.
     """
-    return _passages(text, window_lines, min_lines, max_lines, with_runs=True)
+    rows = wrap(docs)
+    cut = _cut_texts(rows, window_lines, min_lines, max_lines)
+    runs = _runs(min_lines)
+    outline = materialize(_blocks(cut, f"concat({_CHUNKS}, {runs})").drop("content", "end"), "line-hashes")
+
+    by_chunk = spans_by_document(_repeated(_blocks(cut, _CHUNKS), outline.where("is_chunk")), "chunk")
+    # A run inside a removed chunk also lies in that chunk's first occurrence, so no repeat is lost with it.
+    gone = by_chunk.selectExpr(*DOCUMENT, "explode(chunk.start) AS within")
+    rest = lookup_join(outline.where("NOT is_chunk"), gone, [*DOCUMENT, "within"], "left_anti")
+    by_lines = spans_by_document(_repeated(_blocks(cut, runs), rest), "lines")
+    return remove_spans(rows, by_chunk, by_lines, _in_characters)
 
 
 def line_chunks(
-    text: str, window_lines: int = WINDOW_LINES, min_lines: int = MIN_LINES, max_lines: int = MAX_LINES
-) -> Iterator[Passage]:
-    """Cut a text after each line where a rolling hash over its last ``window_lines`` lines has a local minimum.
+    docs: DataFrame, window_lines: int = WINDOW_LINES, min_lines: int = MIN_LINES, max_lines: int = MAX_LINES
+) -> DataFrame:
+    """The chunks of all texts: the document's key, the lines [``start``, ``end``) and their ``content``.
 
-    Such a cut depends only on the lines around it, so a block is cut alike wherever it stands, apart
-    from its edges. Chunks have at least ``min_lines`` lines and about twice as many on average. One that
-    reaches ``max_lines`` is cut there. Blank lines are not counted and go with the line before them.
+    The rolling hash spans ``window_lines``. Chunks have at least ``min_lines`` lines and about twice as many on
+    average. A longer stretch without a minimum is cut every ``max_lines``.
     """
-    return _passages(text, window_lines, min_lines, max_lines, with_runs=False)
-
-
-def _passages(text: str, window_lines: int, min_lines: int, max_lines: int, with_runs: bool) -> Iterator[Passage]:
-    lines = text.split("\n")
-    starts = [0, *accumulate(len(line) + 1 for line in lines)]
-    filled = [number for number, line in enumerate(lines) if line and not line.isspace()]
-    if len(filled) < min_lines:
-        return
-    rolling = _rolling_hashes([xxh3_64_intdigest(lines[number].encode()) for number in filled], window_lines)
-    blocks = set(pairwise(_cuts(rolling, min_lines, max_lines)))
-    if with_runs:
-        blocks.update(enumerate(range(min_lines, len(filled) + 1)))
-    for first, end in sorted(blocks):
-        start = starts[filled[first]]
-        content = text[start : starts[filled[end - 1] + 1] - 1].encode()
-        next_start = starts[filled[end]] if end < len(filled) else len(text)
-        yield start, next_start, xxh3_64_intdigest(content) - 2**63, content
-
-
-def _rolling_hashes(hashes: Sequence[int], window: int) -> list[int]:
-    """A polynomial over the last ``window`` hashes at each line, updated as one enters and one leaves."""
-    leaving_weight = pow(_BASE, window, _MODULUS)
-    value, values = 0, []
-    for entering, leaving in zip(hashes, [0] * window + list(hashes)):
-        value = (value * _BASE + entering - leaving * leaving_weight) % _MODULUS
-        values.append(value)
-    return values
-
-
-def _cuts(rolling: Sequence[int], min_lines: int, max_lines: int) -> list[int]:
-    """The number of lines before each cut, from 0 to all of them."""
-    cuts = [0]
-    for cut in range(min_lines, len(rolling) - min_lines + 1):
-        around = [*rolling[cut - min_lines : cut - 1], *rolling[cut : cut + min_lines - 1]]
-        length = cut - cuts[-1]
-        if length >= max_lines or length >= min_lines and rolling[cut - 1] < min(around):
-            cuts.append(cut)
-    return [*cuts, len(rolling)]
+    chunks = _blocks(_cut_texts(wrap(docs), window_lines, min_lines, max_lines), _CHUNKS)
+    return chunks.select(*_PLACE, "end", "content")
+
+
+def _cut_texts(rows: DataFrame, window_lines: int, min_lines: int, max_lines: int) -> DataFrame:
+    """Per document: its ``lines``, the numbers of those that are ``counted``, and how many of them precede each cut."""
+    if not 1 <= window_lines <= 64 or not 2 <= min_lines <= max_lines:
+        raise ValueError("the window needs 1 to 64 lines, and a chunk from two lines up to max_lines")
+    # A cyclic polynomial: each step rotates the hashes in the window by one more bit.
+    older = (f"coalesce(get(hashes, at - {age}), 0)" for age in range(window_lines))
+    rolling = " ^ ".join(f"({each} << {age} | {each} >>> {64 - age})" for age, each in enumerate(older))
+    reach = (step for step in range(1 - min_lines, min_lines) if step)
+    is_minimum = " AND ".join(f"get(rolling, cut - 1) < get(rolling, cut - 1 + {step})" for step in reach)
+    is_cut = f"cut IN (0, size(rolling)) OR cut <= size(rolling) - {min_lines} AND {is_minimum}"
+    until_next = f"coalesce(get(minima, at + 1) - {min_lines}, cut)"
+    steps = {
+        "hashes": "transform(counted, line -> xxhash64(lines[line]))",
+        "rolling": f"transform(hashes, (hash, at) -> {rolling})",
+        "minima": f"filter(sequence(0, size(rolling)), cut -> {is_cut})",
+        "cuts": f"flatten(transform(minima, (cut, at) -> sequence(cut, {until_next}, {max_lines})))",
+    }
+    counted = r"filter(sequence(0, size(lines) - 1), line -> lines[line] RLIKE r'[\p{L}\p{N}]')"
+    cut = rows.select(*DOCUMENT, evaluated_once(F.split("text", "\n")).alias("lines"))
+    cut = cut.withColumn("counted", evaluated_once(F.expr(counted))).where(F.size("counted") >= min_lines)
+    for name, step in steps.items():
+        cut = cut.withColumn(name, evaluated_once(F.expr(step)))
+    return cut
+
+
+def _block(first: str, stop: str, is_chunk: bool, within: str = "NULL") -> str:
+    """SQL for the counted lines from ``first`` to before ``stop``, and the start of the chunk they are ``within``."""
+    start, end = f"counted[{first}]", f"counted[{stop} - 1] + 1"
+    return f"""named_struct('start', {start}, 'end', {end}, 'is_chunk', {is_chunk}, 'within', int({within}),
+        'content', array_join(slice(lines, {start} + 1, {end} - {start}), '\\n'))"""
+
+
+_CHUNKS = f"transform(slice(cuts, 2, size(cuts)), (stop, at) -> {_block('cuts[at]', 'stop', True)})"
+
+
+def _runs(length: int) -> str:
+    """SQL for all runs of ``length`` counted lines, listed by the chunk that they start in."""
+    run = _block("head", f"head + {length}", False, f"if(head + {length} <= stop, counted[cuts[at]], NULL)")
+    heads = f"sequence(cuts[at], least(stop - 1, size(counted) - {length}))"
+    return f"flatten(transform(slice(cuts, 2, size(cuts)), (stop, at) -> transform({heads}, head -> {run})))"
+
+
+def _blocks(cut: DataFrame, listed: str) -> DataFrame:
+    return cut.select(*DOCUMENT, F.inline_outer(F.expr(listed))).withColumn("hash", _hash_of("content"))
+
+
+def _hash_of(content: str) -> Column:
+    return F.xxhash64(content)
+
+
+def _repeated(blocks: DataFrame, outline: DataFrame) -> DataFrame:
+    """Of the ``blocks`` that the ``outline`` lists by place and hash, those whose bytes have occurred before."""
+    recurring = outline.groupBy("hash").count().where("count > 1")
+    suspects = materialize(lookup_join(outline, recurring, "hash", "left_semi").select(_PLACE), "suspects")
+    contents = lookup_join(possible_matches(blocks, suspects, _PLACE), suspects, _PLACE, "left_semi")
+    return marked_as_later(materialize(contents, "contents"), ["hash", "content"]).where("is_later")
+
+
+def _in_characters(text: str, *passes: list[Span]) -> tuple[list[Span], ...]:
+    """Spans of lines as spans of characters, each with the blank lines after it."""
+    starts = [0, *accumulate(len(line) + 1 for line in text.split("\n"))]
+    return tuple(
+        [(starts[first], _BLANK_LINES.match(text, starts[end]).end()) for first, end in spans] for spans in passes
+    )

@@ -1,113 +1,91 @@
 """Removing every occurrence of a passage but its first in the corpus: the part that all such operators share.
 
-Passages are first counted by hash alone. Only those whose hash recurs are compared by content, and
-only the documents that lose something are shuffled. Firsts are found by aggregation and looked up by
-joins that split hot keys, so a passage may occur in any share of the documents.
+An *occurrence* is a row with the ``DOCUMENT`` key, a ``start`` and an ``end``. The first one is the earliest
+in the first document. Firsts are found by aggregation and looked up by joins that split hot keys, so a
+passage may occur in any share of the documents. Only the documents that lose something are shuffled.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import batch_udf, unnest
-from tickloom.llm.documents import DOCUMENT, own, split_off, unwrap, wrap
+from tickloom.llm.documents import DOCUMENT, own, split_off, unwrap
 from tickloom.relational.joins import lookup_join, possible_matches
-from tickloom.storage.workspace import materialize
+from tickloom.storage.workspace import materialize, materialize_measured
 
-# Start and end in characters, a signed 64-bit hash, and the bytes that decide whether two passages are equal.
-Passage = tuple[int, int, int, bytes]
-PassageFinder = Callable[[str], Iterable[Passage]]
 Span = tuple[int, int]
 
-_PASSAGE_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "hash": pa.int64(), "content": pa.binary()})
+# From a text and the spans that two passes found, in their own units, the spans of characters that each removes.
+Locator = Callable[[str, list[Span], list[Span]], tuple[list[Span], list[Span]]]
 
+_EDIT = pa.struct(
+    {
+        "text": pa.string(),
+        "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
+        "passes": pa.list_(pa.string()),
+    }
+)
+_EDIT_LAYOUT = "text string, spans array<struct<start: int, end: int>>, passes array<string>"
 
-def remove_repeats(docs: DataFrame, find_passages: PassageFinder) -> DataFrame:
-    """Cut the later occurrences out of ``text``, and add ``removed_spans`` and ``removed_chars``.
 
-    The first occurrence is the earliest one in the first document. The spans are [start, end) in
-    characters of the original text, in order and apart from each other. Every row stays, and a text
-    that loses nothing, null included, is returned as it came.
-    """
-    rows = wrap(docs)
-    cuts = later_occurrences(rows, find_passages).groupBy(*DOCUMENT).agg(collected_spans().alias("spans"))
-    return remove_spans(rows, cuts, lambda text, spans: spans)
+def later_occurrences(occurrences: DataFrame, key: list[str]) -> DataFrame:
+    """The stored ``occurrences`` whose ``key`` has occurred before. Unique ones are shuffled once, and not joined."""
+    place = F.struct(*DOCUMENT, "start")
+    counted = occurrences.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    firsts, (n_keys,) = materialize_measured(counted.where("count > 1").drop("count"), "firsts", F.count("*"))
+    joined = lookup_join(possible_matches(occurrences, firsts, key, n_keys), firsts, key)
+    return joined.where(place > F.col("first")).select(*DOCUMENT, "start", "end")
+
+
+def marked_as_later(occurrences: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``is_later``: whether the same ``key`` occurs in an earlier document, or at an earlier ``start``."""
+    place = F.struct(*DOCUMENT, "start")
+    firsts = occurrences.groupBy(key).agg(F.min(place).alias("first"))
+    return lookup_join(occurrences, firsts, key).withColumn("is_later", place > F.col("first")).drop("first")
+
 
+def spans_by_document(occurrences: DataFrame, name: str) -> DataFrame:
+    """One stored row per document, with the distinct (start, end) of its occurrences in order as ``name``."""
+    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return materialize(occurrences.groupBy(*DOCUMENT).agg(spans.alias(name)), name)
 
-def remove_spans(rows: DataFrame, cuts: DataFrame, choose: Callable[..., list[Span]]) -> DataFrame:
-    """The result of :func:`remove_repeats` for wrapped rows, and ``cuts`` with the ``spans`` of some documents.
 
-    ``choose`` gets such a document's text and each list of spans in its row, and returns what is to go, in order.
+def remove_spans(rows: DataFrame, first_pass: DataFrame, second_pass: DataFrame, locate: Locator) -> DataFrame:
+    """Cut two sets of :func:`spans_by_document` out of the ``text`` of wrapped rows.
+
+    Adds ``removed_chars`` and ``removed_spans``, which are [start, end) in characters of the original text, in
+    order and without overlap. ``removed_by`` names the pass that made each span; the second gets only what the
+    first leaves. Every row stays, and a text that loses nothing, null included, is returned as it came.
     """
-    spark, cuts = rows.sparkSession, materialize(cuts, "cuts")
-    touched, untouched = split_off(rows, cuts)
-    cut_out = batch_udf(spark, partial(_cut_out, choose), "text string, spans array<struct<start: int, end: int>>")
-    lists = (F.coalesce(name, F.array()) for name in cuts.columns if name not in DOCUMENT)
-    edit = cut_out(F.when(F.isnotnull("spans"), F.make_valid_utf8(own("text"))), *lists)
-    edited = lookup_join(touched, cuts, DOCUMENT, "left").withColumn("edit", edit)
+    passes = first_pass.columns[-1], second_pass.columns[-1]
+    cuts = first_pass.join(second_pass, list(DOCUMENT), "full")
+    touched, untouched = split_off(rows, first_pass.select(*DOCUMENT).union(second_pass.select(*DOCUMENT)))
+    edit = batch_udf(rows.sparkSession, partial(_edits, locate, passes), _EDIT_LAYOUT)
+    text = F.when(F.coalesce(*passes).isNotNull(), F.make_valid_utf8(own("text")))
+    lists = (F.coalesce(name, F.array()) for name in passes)
+    edited = lookup_join(touched, cuts, DOCUMENT, "left").withColumn("edit", edit(text, *lists))
     removed = F.coalesce("edit.spans", F.array())
     return unwrap(
         edited.unionByName(untouched, allowMissingColumns=True),
         text=F.coalesce("edit.text", own("text")),
         removed_spans=removed,
         removed_chars=F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start),
+        removed_by=F.coalesce("edit.passes", F.array()),
     )
 
 
-def later_occurrences(rows: DataFrame, find_passages: PassageFinder) -> DataFrame:
-    """The document, ``start`` and ``end`` of every passage of the wrapped rows that has occurred before."""
-
-    def passages_of(texts: pa.Array) -> pa.Array:
-        return pa.array([list(find_passages(text)) for text in texts.to_pylist()], pa.list_(_PASSAGE_TYPE))
-
-    def hashes_of(texts: pa.Array) -> pa.Array:
-        hashes = [[passage[2] for passage in find_passages(text)] for text in texts.to_pylist()]
-        return pa.array(hashes, pa.list_(pa.int64()))
-
-    spark = rows.sparkSession
-    hashes = rows.select(F.explode(batch_udf(spark, hashes_of, "array<long>")("text")).alias("hash"))
-    recurring = materialize(hashes.groupBy("hash").count().where("count > 1").select("hash"), "recurring")
-
-    passages = batch_udf(spark, passages_of, "array<struct<start: int, end: int, hash: long, content: binary>>")
-    found = possible_matches(rows.select(*DOCUMENT, F.inline(passages("text"))), recurring, ["hash"])
-    suspects = materialize(lookup_join(found, recurring, "hash", "left_semi"), "suspects")
-    return marked_as_later(suspects, ["hash", "content"]).where("is_later").select(*DOCUMENT, "start", "end")
-
-
-def marked_as_later(occurrences: DataFrame, key: list[str]) -> DataFrame:
-    """Add ``is_later``: whether the same ``key`` occurs in an earlier document, or at an earlier ``start``."""
-    place = F.struct(*DOCUMENT, "start")
-    firsts = occurrences.groupBy(key).agg(F.min(place).alias("first"))
-    return lookup_join(occurrences, firsts, key).withColumn("is_later", place > F.col("first")).drop("first")
-
-
-def collected_spans(wanted: Column | bool = True) -> Column:
-    """An aggregate of the distinct (start, end) of the ``wanted`` rows, in order."""
-    return F.sort_array(F.collect_set(F.when(F.lit(wanted), F.struct("start", "end"))))
-
-
-def span_lists(lists: pa.Array) -> Iterable[list[Span]]:
+def span_lists(lists: pa.Array) -> Iterator[list[Span]]:
     """Each list of (start, end) in a batch."""
     offsets, spans = unnest(lists)
     starts, ends = (spans.field(name).to_numpy().tolist() for name in ("start", "end"))
     return (list(zip(starts[first:last], ends[first:last])) for first, last in pairwise(offsets))
 
 
-def _cut_out(choose: Callable[..., list[Span]], texts: pa.Array, *lists: pa.Array) -> pa.Array:
-    kept, removed = [], []
-    for text, *spans in zip(texts.to_pylist(), *map(span_lists, lists)):
-        merged = merged_spans(choose(text, *spans))
-        edges = [0, *(edge for span in merged for edge in span), None]
-        kept.append(text and "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-        removed.append(merged)
-    span_type = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, span_type)], ["text", "spans"])
-
-
 def merged_spans(ascending: Iterable[Span]) -> list[Span]:
     """Join the spans that overlap or touch."""
     spans: list[Span] = []
@@ -117,3 +95,31 @@ def merged_spans(ascending: Iterable[Span]) -> list[Span]:
         else:
             spans.append((start, end))
     return spans
+
+
+def uncovered(ascending: Iterable[Span], taken: Sequence[Span]) -> Iterator[Span]:
+    """The parts of each span that lie outside the merged spans that are already ``taken``."""
+    first = 0
+    for start, end in ascending:
+        while first < len(taken) and taken[first][1] <= start:
+            first += 1
+        at = first
+        while at < len(taken) and taken[at][0] < end:
+            if start < taken[at][0]:
+                yield start, taken[at][0]
+            start, at = taken[at][1], at + 1
+        if start < end:
+            yield start, end
+
+
+def _edits(locate: Locator, passes: Sequence[str], texts: pa.Array, *lists: pa.Array) -> pa.Array:
+    def edit(text: str, *found: list[Span]) -> tuple:
+        first, second = (merged_spans(sorted(spans)) for spans in locate(text, *found))
+        by_pass = zip(passes, (first, uncovered(second, first)))
+        removed = sorted((span, name) for name, spans in by_pass for span in spans)
+        edges = [0, *(edge for span, _ in removed for edge in span), None]
+        kept = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        return kept, [span for span, _ in removed], [name for _, name in removed]
+
+    rows = zip(texts.to_pylist(), *map(span_lists, lists))
+    return pa.array([None if text is None else edit(text, *found) for text, *found in rows], _EDIT)

@@ -1,25 +1,26 @@
-"""Removing passages that recur inside otherwise different documents, by sliding spans of sentences."""
+"""Removing passages that recur inside otherwise different documents, by sliding spans of sentences.
+
+Every text is split once, into an outline of digests that is stored and joined in place of the corpus.
+"""
 
-import re
 from bisect import bisect_left
-from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
+from tickloom.llm.batches import batch_udf
 from tickloom.llm.documents import DOCUMENT, wrap
-from tickloom.llm.repeats import Passage, Span, collected_spans, later_occurrences, merged_spans, remove_spans
-from tickloom.llm.word_windows import UNSPACED, WINDOW_WORDS, WORD, repeated_windows
+from tickloom.llm.repeats import Span, later_occurrences, merged_spans, remove_spans, spans_by_document, uncovered
+from tickloom.llm.sentences import hashed, word_starts
+from tickloom.llm.word_windows import WINDOW_WORDS, passage_lists, repeated_windows, stretch_lists
+from tickloom.storage.workspace import materialize
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
 
-# A line break, or a closing mark with any quotes and brackets after it, and the white space that follows.
-# Scripts without spaces have full-width marks that need none.
-_SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=\n)|["'”’»)\]]*+(?=\s)|(?<=[。！？])[」』”’）]*+)\s*""")
+_OUTLINE = """spans array<struct<start: int, end: int, hash: long, check: long>>,
+    stretches array<struct<start: int, end: int, anchor: long, check: long>>"""
 
 
 def remove_repeated_sentences(
@@ -27,67 +28,47 @@ def remove_repeated_sentences(
 ) -> DataFrame:
     """Remove the sentences covered by any span that has occurred before, in that document or an earlier one.
 
-    Any 51 words in a row that have occurred before, and that this would leave standing, go as well,
-    however they are divided into sentences and lines.
+    That is the pass 'sentences'; see :func:`sentence_spans`. The pass 'words' then removes any 51 words in a row
+    that have occurred before and are still standing, however they are divided into sentences and lines. Passages
+    are equal if a 128-bit digest of their words is; the white space between the words does not matter.
 
-    See :func:`sentence_spans` for the spans and :func:`remove_repeats` for the result. Null, blank and
-    short texts have no span and stay as they are. A later copy of a longer text is left blank. Rows
-    with equal id and text are one document and get the same result.
+    See :func:`remove_spans` for the result. Null, blank and short texts have no span and stay as they are, and
+    very long ones are searched whole. A later copy of a longer text is left blank. Rows with equal id and text
+    are one document and get the same result.
     """
     if min_sentences < 1:
         raise ValueError("a span has at least one sentence")
     rows = wrap(docs)
-    sentences = later_occurrences(rows, partial(sentence_spans, min_sentences=min_sentences, min_words=min_words))
-    found = sentences.withColumn("in_words", F.lit(False)).unionByName(
-        repeated_windows(rows).withColumn("in_words", F.lit(True))
-    )
-    cuts = found.groupBy(*DOCUMENT).agg(
-        collected_spans(~F.col("in_words")).alias("spans"), collected_spans(F.col("in_words")).alias("windows")
-    )
-    return remove_spans(rows, cuts, _with_standing_windows)
+    outlined = batch_udf(docs.sparkSession, partial(_outlines, min_sentences, min_words), _OUTLINE)("text")
+    outline = materialize(rows.select(*DOCUMENT, outlined.alias("found")).select(*DOCUMENT, "found.*"), "outline")
+    spans = outline.selectExpr(*DOCUMENT, "inline(spans)")
+    by_sentences = spans_by_document(later_occurrences(spans, ["hash", "check"]), "sentences")
+    removed = by_sentences.withColumnRenamed("sentences", "removed")
+    by_words = spans_by_document(repeated_windows(rows, outline.drop("spans"), removed), "words")
+    return remove_spans(rows, by_sentences, by_words, _in_characters)
 
 
-def sentence_spans(text: str, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> Iterator[Passage]:
-    """From every sentence on, the shortest run that has both ``min_sentences`` and ``min_words``.
+def sentence_spans(words_before: list[int], min_sentences: int, min_words: int) -> list[Span]:
+    """From every sentence on, the words of the shortest run that has both ``min_sentences`` and ``min_words``.
 
     One more run reaches the end of the text, so that every sentence is in some span. Counting words
-    keeps stock phrases like "Yes. Thank you. Bye." from passing for copied text. Spans are equal if a
-    128-bit hash of their words is; the white space between the words does not matter.
+    keeps stock phrases like "Yes. Thank you. Bye." from passing for copied text.
     """
-    first = len(text) - len(text.lstrip())
-    edges = [first, *(end.end() for end in _SENTENCE_END.finditer(text, first))]
-    if edges[-1] < len(text):
-        edges.append(len(text))
-    sentences = [text[start:end] for start, end in zip(edges, edges[1:])]
-    if UNSPACED.search(text):
-        sentences = [UNSPACED.sub(r" \g<0> ", sentence) for sentence in sentences]
-    words = [sentence.split() for sentence in sentences]
-    spelled = [" ".join(sentence).encode() for sentence in words]
-    for start, end in _runs([0, *accumulate(map(len, words))], min_sentences, min_words):
-        digest = xxh3_128_digest(b" ".join(spelled[start:end]))
-        yield edges[start], edges[end], int.from_bytes(digest[:8], signed=True), digest[8:]
-
-
-def _with_standing_windows(text: str, spans: list[Span], windows: list[Span]) -> list[Span]:
-    """``spans`` of characters, and those of the repeated ``windows`` of words that they take nothing from."""
-    spans = merged_spans(spans)
-    if not windows or spans == [(0, len(text))]:
-        return spans
-    starts = [*map(re.Match.start, WORD.finditer(text)), len(text)]
-    edges = [0, *(bisect_left(starts, edge) for span in spans for edge in span), len(starts) - 1]
-    kept = [(first, end) for first, end in zip(edges[::2], edges[1::2]) if end - first >= WINDOW_WORDS]
-    for start, end in windows:
-        at = bisect_left(kept, start + WINDOW_WORDS, key=lambda part: part[1])
-        while at < len(kept) and kept[at][0] <= end - WINDOW_WORDS:
-            spans.append((starts[max(start, kept[at][0])], starts[min(end, kept[at][1])]))
-            at += 1
-    return sorted(spans)
-
-
-def _runs(words_before: list[int], min_sentences: int, min_words: int) -> list[tuple[int, int]]:
-    count = len(words_before) - 1
-    ends = (bisect_left(words_before, words_before[start] + min_words, start + min_sentences) for start in range(count))
-    runs = [(start, end) for start, end in enumerate(ends) if end <= count]
-    if runs and runs[-1][1] < count:
-        runs.append((runs[-1][0], count))
-    return runs
+    ends = (bisect_left(words_before, start + min_words, at + min_sentences) for at, start in enumerate(words_before))
+    spans = [(start, words_before[end]) for start, end in zip(words_before, ends) if end < len(words_before)]
+    if spans and spans[-1][1] < words_before[-1]:
+        spans.append((spans[-1][0], words_before[-1]))
+    return spans
+
+
+def _outlines(min_sentences: int, min_words: int, batch: pa.Array) -> pa.Array:
+    texts = list(map(hashed, batch.to_pylist()))
+    spans = [sentence_spans(text.words_before, min_sentences, min_words) for text in texts]
+    return pa.StructArray.from_arrays([passage_lists(texts, spans), stretch_lists(texts)], ["spans", "stretches"])
+
+
+def _in_characters(text: str, sentences: list[Span], windows: list[Span]) -> tuple[list[Span], ...]:
+    """The repeated sentences, and those of the repeated windows that they take nothing from."""
+    sentences, starts = merged_spans(sentences), word_starts(text)
+    standing = [(start, end) for start, end in uncovered(windows, sentences) if end - start >= WINDOW_WORDS]
+    return tuple([(starts[start], starts[end]) for start, end in spans] for spans in (sentences, standing))

@@ -1,87 +1,117 @@
-"""Finding every window of over fifty words that has occurred before, without shuffling a row per word.
+"""Finding the windows of over fifty words that have occurred before, without shuffling a row per word.
 
 A window's anchor is the least hash of a shorter run of words inside it, so equal windows have equal anchors.
-Neighbouring windows mostly share their anchor, and make up one stretch. A stretch whose anchor is unique
-repeats nothing, and one that equals an earlier stretch is a repeat as a whole. Only the others are compared
-window by window. All places are counted in words.
+Neighbouring windows mostly share their anchor, and make up one stretch. An anchor matters only if it occurs
+before a stretch that is still standing. Of its stretches, one that equals an earlier one is a repeat as a
+whole, and only the others are compared window by window. All places are counted in words.
 """
 
-import re
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from tickloom.llm.batches import batch_udf
-from tickloom.llm.documents import DOCUMENT
-from tickloom.llm.repeats import Span, collected_spans, marked_as_later, span_lists
+from tickloom.functions.arrays import last_offset
+from tickloom.llm.batches import batch_udf, nest, offsets_of, unnest
+from tickloom.llm.documents import DOCUMENT, split_off
+from tickloom.llm.repeats import Span, later_occurrences, marked_as_later, span_lists, spans_by_document
+from tickloom.llm.sentences import HashedText, hashed
 from tickloom.relational.joins import lookup_join, possible_matches
 from tickloom.storage.workspace import materialize
 
 WINDOW_WORDS = 51
 
-# Kana and ideographs, each of which counts as a word.
-_UNSPACED_LETTERS = r"぀-ヿ㐀-鿿"
-UNSPACED = re.compile(f"[{_UNSPACED_LETTERS}]")
-WORD = re.compile(rf"[^\s{_UNSPACED_LETTERS}]+|\S")
-
 # Decides only how much work is saved, not what is found.
 _ANCHOR_WORDS = 16
-_HASH_BYTES = 8
 _PLACE_BITS = np.uint64(2**20 - 1)
 _BLOCK_WINDOWS = 2**19
 
-_STRETCH_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32(), "anchor": pa.int64(), "digest": pa.binary()})
-_WINDOW_TYPE = pa.struct({"start": pa.int32(), "digest": pa.binary()})
+# Whether a whole window of each stretch lies between two removed spans. All its windows overlap, so only the
+# gap after the last span that starts before the end of the first window can hold one.
+_ARE_STANDING = f"""transform(stretches, stretch -> named_struct('anchor', stretch.anchor, 'is_standing', exists(
+    array({last_offset("starts", f"< stretch.start + {WINDOW_WORDS}")}),
+    at -> least(stretch.end, get(starts, at + 1)) - greatest(stretch.start, get(ends, at)) >= {WINDOW_WORDS}
+)))"""
+
+
+def passage_lists(texts: Sequence[HashedText], spans: Sequence[list[Span]]) -> pa.ListArray:
+    """Each text's spans as (start, end, hash, check), where the last two are the halves of the digest."""
+    digests = b"".join(text.digest(*span) for text, found in zip(texts, spans) for span in found)
+    places = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int32)
+    fields = [*places.reshape(-1, 2).T, *np.frombuffer(digests, "<i8").reshape(-1, 2).T]
+    passages = pa.StructArray.from_arrays(fields, ["start", "end", "hash", "check"])
+    return nest(offsets_of(list(map(len, spans))), passages)
+
 
+def stretch_lists(texts: Sequence[HashedText]) -> pa.ListArray:
+    """Each text's stretches as (start, end, anchor, check). Anchor and check together tell stretches apart."""
+    found = [dict(_stretches(text)) for text in texts]
+    offsets, passages = unnest(passage_lists(texts, list(map(list, found))))
+    start, end, _, check = passages.flatten()
+    anchor = pa.array([anchor for stretches in found for anchor in stretches.values()], pa.int64())
+    return nest(offsets, pa.StructArray.from_arrays([start, end, anchor, check], ["start", "end", "anchor", "check"]))
 
-def repeated_windows(rows: DataFrame) -> DataFrame:
-    """For wrapped rows, spans of words that together cover exactly the later occurrences of all windows."""
 
-    def stretches_of(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_stretches(text)) for text in texts.to_pylist()], pa.list_(_STRETCH_TYPE))
+def repeated_windows(rows: DataFrame, outline: DataFrame, removed: DataFrame) -> DataFrame:
+    """Spans that consist of later occurrences of windows, and hold all such that nothing ``removed`` touches.
 
-    spark = rows.sparkSession
-    find = batch_udf(spark, stretches_of, "array<struct<start: int, end: int, anchor: long, digest: binary>>")
-    stretches = materialize(rows.select(*DOCUMENT, F.inline(find("text"))), "stretches")
-    recurring = materialize(stretches.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
-    suspects = lookup_join(possible_matches(stretches, recurring, ["anchor"]), recurring, "anchor", "left_semi")
-    marked = materialize(marked_as_later(materialize(suspects, "suspects"), ["digest"]), "marked")
+    ``rows`` are wrapped, and the stored ``outline`` has their :func:`stretch_lists` as ``stretches``. A document's
+    ``removed`` spans ascend by start and by end.
+    """
+    live = materialize(_live_anchors(outline, removed), "anchors")
+    stretches = possible_matches(outline.selectExpr(*DOCUMENT, "inline(stretches)"), live, ["anchor"])
+    suspects = lookup_join(stretches, live, "anchor").where("sort_id <= last_standing").drop("last_standing")
+    marked = materialize(marked_as_later(materialize(suspects, "suspects"), ["anchor", "check"]), "marked")
 
     firsts = marked.where("NOT is_later")
     shared = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
     windows = materialize(_windows(rows, lookup_join(firsts, shared, "anchor", "left_semi")), "windows")
-    later = marked_as_later(windows, ["digest"]).withColumn("end", F.col("start") + WINDOW_WORDS)
-    return marked.drop("anchor").unionByName(later).where("is_later").select(*DOCUMENT, "start", "end")
+    whole = marked.where("is_later").select(*DOCUMENT, "start", "end")
+    return whole.union(later_occurrences(windows, ["hash", "check"]))
+
+
+def _live_anchors(outline: DataFrame, removed: DataFrame) -> DataFrame:
+    """The anchors that may occur before a standing stretch, with the id of the ``last_standing`` one."""
+    touched, untouched = split_off(outline, removed)
+    edges = removed.selectExpr(*DOCUMENT, "removed.start AS starts", "removed.end AS ends")
+    judged = lookup_join(touched, edges, DOCUMENT, "left").selectExpr("sort_id", f"inline({_ARE_STANDING})")
+    return (
+        judged.union(untouched.selectExpr("sort_id", "explode(stretches.anchor)", "true"))
+        .groupBy("anchor")
+        .agg(
+            F.count_if("is_standing").alias("n_standing"),
+            F.expr("max(if(is_standing, sort_id, NULL)) AS last_standing"),
+            F.expr("min(if(is_standing, NULL, sort_id)) AS first_gone"),
+        )
+        .where("n_standing > 1 OR first_gone <= last_standing")
+        .select("anchor", "last_standing")
+    )
 
 
 def _windows(rows: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The ``start`` and ``digest`` of every window in the given stretches."""
+    """Every window in the given stretches, with its digest."""
 
-    def windows_of(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        found = []
-        for hashes, places in zip(map(_word_hashes, texts.to_pylist()), span_lists(spans)):
-            starts = (at for start, end in places for at in range(start, end - WINDOW_WORDS + 1))
-            found.append([(at, _digest(hashes, at, at + WINDOW_WORDS)) for at in starts])
-        return pa.array(found, pa.list_(_WINDOW_TYPE))
+    def windows_of(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        windows = [
+            [(at, at + WINDOW_WORDS) for start, end in spans for at in range(start, end - WINDOW_WORDS + 1)]
+            for spans in span_lists(lists)
+        ]
+        return passage_lists(list(map(hashed, texts.to_pylist())), windows)
 
-    listed = materialize(stretches.groupBy(*DOCUMENT).agg(collected_spans().alias("spans")), "undecided")
+    listed = spans_by_document(stretches, "undecided")
     texts = lookup_join(possible_matches(rows.select(*DOCUMENT, "text"), listed, DOCUMENT), listed, DOCUMENT)
-    find = batch_udf(rows.sparkSession, windows_of, "array<struct<start: int, digest: binary>>")
-    return texts.select(*DOCUMENT, F.inline(find("text", "spans")))
+    find = batch_udf(rows.sparkSession, windows_of, "array<struct<start: int, end: int, hash: long, check: long>>")
+    return texts.select(*DOCUMENT, F.inline(find("text", "undecided")))
 
 
-def _stretches(text: str) -> Iterator[tuple[int, int, int, bytes]]:
-    hashes = _word_hashes(text)
-    numbers = np.frombuffer(hashes, "<u8")
+def _stretches(text: HashedText) -> Iterator[tuple[Span, int]]:
+    numbers = np.frombuffer(text.hashes, "<u8")
     for offset in range(0, len(numbers) - WINDOW_WORDS + 1, _BLOCK_WINDOWS):
         for (first, following), anchor in _anchors(numbers[offset : offset + _BLOCK_WINDOWS + WINDOW_WORDS - 1]):
-            start, end = offset + first, offset + following + WINDOW_WORDS - 1
-            yield start, end, anchor, _digest(hashes, start, end)
+            yield (offset + first, offset + following + WINDOW_WORDS - 1), anchor
 
 
 def _anchors(words: np.ndarray) -> Iterator[tuple[Span, int]]:
@@ -95,12 +125,3 @@ def _anchors(words: np.ndarray) -> Iterator[tuple[Span, int]]:
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     edges = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist(), len(least)]
     return zip(pairwise(edges), runs[least[edges[:-1]] & _PLACE_BITS].view(np.int64).tolist())
-
-
-def _word_hashes(text: str) -> bytes:
-    spaced = text.isascii() or not UNSPACED.search(text)
-    return b"".join(map(xxh3_64_digest, map(str.encode, text.split() if spaced else WORD.findall(text))))
-
-
-def _digest(hashes: bytes, start: int, end: int) -> bytes:
-    return xxh3_128_digest(hashes[start * _HASH_BYTES : end * _HASH_BYTES])
