@@ -1,7 +1,11 @@
 """All texts are made up, with harmless nonsense in place of abuse."""
 
 import random
-from math import exp, fsum
+import re
+from collections import defaultdict
+from itertools import pairwise
+from math import exp, fsum, log
+from statistics import mean
 
 import pytest
 
@@ -20,6 +24,84 @@ def predictions(spark, models, texts) -> list[int]:
     return [row.predicted for row in by_id(score_toxicity(documents(spark, texts), models))]
 
 
+class PlainKneserNey:
+    """The two models from their defining formulas, in dictionaries of words. The empty word is a text's edge."""
+
+    def __init__(self, toxic: list[str], ordinary: list[str]):
+        labels = defaultdict(list)
+        for text, label in [*((text, 1) for text in toxic), *((text, 0) for text in ordinary)]:
+            words = ["", *self.words_of(text)]
+            for triple in zip(words, words[1:], words[2:]):
+                labels[triple].append(label)
+        # Each expression lists the toxic share of each of its contexts.
+        self.pairs, self.words, self.stems = defaultdict(list), defaultdict(list), defaultdict(list)
+        for (_, first, last), seen in labels.items():
+            self.pairs[first, last].append(mean(seen))
+        for (_, last), contexts in self.pairs.items():
+            self.words[last].append(mean(contexts))
+            self.stems[last[:5]].append(mean(contexts))
+        self.prior = (sum(map(sum, self.words.values())) + 0.001) / (len(self.pairs) + 1)
+
+    @staticmethod
+    def words_of(text: str) -> list[str]:
+        return ["", *re.findall(r"\w+", text.lower()), ""]
+
+    def share(self, *expressions: list[float]) -> float:
+        """The toxic share of the last expression, each of which backs off to the one before it."""
+        shared = self.prior
+        for contexts in filter(None, expressions):
+            count, toxic = len(contexts), sum(contexts)
+            evidence = max(toxic * log(odds) - count * log(1 + shared * (odds - 1)) for odds in (20, 0.05))
+            blend = shared + ((toxic + shared) / (count + 1) - shared) / (1 + exp(8 - evidence))
+            shared = min(max(blend, min(shared, 0.001)), max(shared, 0.999))
+        return shared
+
+    def log_likelihood(self, text: str, is_toxic: bool) -> float:
+        def lift(*expressions: list[float]) -> float:
+            share = self.share(*expressions)
+            return share / self.prior if is_toxic else (1 - share) / (1 - self.prior)
+
+        def discounted(word: str, *pair: list[float]) -> float:
+            expressions = [self.stems[word[:5]], self.words[word], *pair]
+            return (len(expressions[-1]) - 0.75) * lift(*expressions)
+
+        of_words, freed = {word: discounted(word) for word in self.words}, 0.75 * len(self.words)
+        all_ids = 1024 * (2**22 + sum(lift(stem) - 1 for stem in self.stems.values()))
+
+        def chance(first: str, last: str) -> float:
+            spread = freed * lift(self.stems.get(last[:5])) / all_ids
+            unigram = (of_words.get(last, 0) + spread) / (sum(of_words.values()) + freed)
+            followers = {word: contexts for (before, word), contexts in self.pairs.items() if before == first}
+            kept = {word: discounted(word, contexts) for word, contexts in followers.items() if len(contexts) >= 3}
+            spare = sum(0.75 if word in kept else len(contexts) for word, contexts in followers.items())
+            return (kept.get(last, 0) + spare * unigram) / (sum(kept.values()) + spare) if followers else unigram
+
+        return mean(log(chance(*pair)) for pair in pairwise(self.words_of(text)))
+
+
+def test_likelihoods_equal_a_plain_model_and_one_curve_serves_all_lengths(spark):
+    dice = random.Random(6)
+    common = "the a river rivers riverbank stone stones walks walked under over green light we they sing".split()
+
+    def text(length: int, *phrases: str) -> str:
+        return " ".join(dice.choices([*common, *phrases], k=length))
+
+    toxic = [text(30, "zorkface", "zorkfaces", "go soak") for _ in range(25)]
+    ordinary = [text(30, "soak go") for _ in range(75)]
+    model, plain = trained(spark, toxic, ordinary), PlainKneserNey(toxic, ordinary)
+    texts = [text(length, "Zorkfacing,", "go soak", "unheard") for length in (1, 3, 20, 199, 201, 900)]
+    for row in score_toxicity(documents(spark, texts), model).collect():
+        likelihoods = [plain.log_likelihood(row.text, is_toxic) for is_toxic in (True, False)]
+        assert [row.toxic_log_likelihood, row.ordinary_log_likelihood] == pytest.approx(likelihoods, abs=1e-5)
+        odds = exp(model.intercept + model.slope * (row.toxic_log_likelihood - row.ordinary_log_likelihood))
+        assert row.score == pytest.approx(odds / (1 + odds))
+
+
+def test_a_pair_counts_all_its_contexts_however_many(spark):
+    models = trained(spark, [], [" ".join(f"{number:05d} dry land" for number in range(70_000))])
+    assert models.weights.where(f"key NOT BETWEEN 0 AND {2**32}").groupBy().max("count").first()[0] > 69_990
+
+
 def test_unseen_texts_are_told_apart(spark, toxicity_models):
     dice = random.Random(2)
     texts = [abusive(dice, prose(dice)) if number % 2 else prose(dice, number + 1) for number in range(100)]

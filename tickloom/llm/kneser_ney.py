@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import flat_map, limit_batches, nest, offsets_of, release_memory, unnest, without_stalling
+from tickloom.llm.batches import flat_map, map_batches, nest, offsets_of, release_memory, unnest
 from tickloom.relational.joins import lookup_join
 from tickloom.storage.workspace import materialize
 
@@ -176,13 +176,13 @@ def _checksums(words: pa.Array) -> np.ndarray:
 
 def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each batch's pairs by the word before them, and pack the counts into one row per bucket of pairs."""
-    for batch in without_stalling(batches):
+    for batch in batches:
         offsets, words = _word_ids(batch["text"])
         first = np.roll(words, 1)
         pair = first << 32 | words
         before = np.where(first == _TEXT_EDGE, _TEXT_EDGE, np.roll(words, 2))
         toxic = np.repeat(batch["label"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        triples = pa.table({"bucket": pair % _BUCKETS, "pair": pair, "before": before.astype(np.int16), "toxic": toxic})
+        triples = pa.table({"bucket": pair % _BUCKETS, "pair": pair, "before": before.astype(np.int32), "toxic": toxic})
         counted = triples.group_by(["bucket", "pair", "before"], use_threads=False)
         counted = counted.aggregate([("toxic", "count"), ("toxic", "sum")]).sort_by("bucket")
         buckets, sizes = np.unique_counts(counted["bucket"].to_numpy())
@@ -194,7 +194,6 @@ def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         }
         lists = {name: nest(offsets_of(sizes), column.combine_chunks()) for name, column in columns.items()}
         yield pa.record_batch({"bucket": buckets, **lists})
-    release_memory()
 
 
 def _continuation_counts(examples: DataFrame) -> DataFrame:
@@ -203,11 +202,10 @@ def _continuation_counts(examples: DataFrame) -> DataFrame:
     A context is divided between the classes as its occurrences are. A word also has the count that is
     ``freed`` by discounting the pairs that start with it.
     """
-    limit_batches(examples.sparkSession)
-    layout = "bucket long, pair array<long>, before array<short>, count array<int>, toxic array<int>"
+    layout = "bucket long, pair array<long>, before array<int>, count array<int>, toxic array<int>"
     # However frequent a pair is, each batch sends it once per context. One shuffle serves both aggregations.
     pairs = (
-        examples.mapInArrow(_count_triples, layout)
+        map_batches(examples, _count_triples, layout)
         .repartition("bucket")
         .select("bucket", F.inline(F.arrays_zip("pair", "before", "count", "toxic")))
         .groupBy("bucket", "pair", "before")

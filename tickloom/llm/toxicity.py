@@ -1,19 +1,25 @@
 """Toxicity scores from the length-normalised log-likelihoods of a toxic and an ordinary language model.
 
+A score is a logistic curve over the difference of the two log-likelihoods per word. The curve is the same at
+every length, and is fitted to the training labels.
+
 The most frequent expressions of the models are broadcast and looked up during the scan. If the models
 have more than that, the rest is joined, so every word of every text meets the whole model.
 """
 
+from dataclasses import dataclass, field, replace
 from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import fields_evaluated_once
-from tickloom.llm.batches import batch_udf, nest, offsets_of
-from tickloom.llm.documents import DOCUMENT, labelled_texts, set_aside, unwrap, wrap
+from tickloom.llm.batches import batch_udf, nest, offsets_of, release_memory
+from tickloom.llm.calibration import fit_logistic_curve
+from tickloom.llm.documents import DOCUMENT, labelled_texts, own, set_aside, unwrap, wrap
 from tickloom.llm.kneser_ney import CLASSES, ClassModels, expression_keys, fit_class_models
 from tickloom.relational.joins import lookup_join, possible_matches
 
@@ -26,57 +32,90 @@ MAX_EXAMPLES = 100_000
 # Sixteen bytes each, in every Python worker.
 MAX_BROADCAST_EXPRESSIONS = 3_000_000
 
-# The mean log-likelihood ratio is weighed as if a text had at most this many words, so that a long
-# text is judged by how dense its abuse is.
-EVIDENCE_WORDS = 200
+# The curve has two parameters, which so many examples settle.
+MAX_CALIBRATION_EXAMPLES = 10_000
+
+
+@dataclass(frozen=True)
+class ToxicityModel(ClassModels):
+    """Both language models, and the log odds of toxicity as a line over their log-likelihood ratio per word."""
+
+    intercept: float = 0.0
+    slope: float = 0.0
+    # The broadcast part by its greatest size, so that it is sent once however often it is used.
+    sent: dict[int, tuple[int, Broadcast]] = field(default_factory=dict, repr=False, compare=False)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ClassModels:
+def train_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_calibration_examples: int = MAX_CALIBRATION_EXAMPLES,
+) -> ToxicityModel:
     """Fit both models on the whole texts of at most ``max_examples`` ids that ``labels.toxic`` marks 0 or 1.
 
-    Without examples, or with only ordinary ones, every text will score close to 0.
+    The curve is fitted on at most ``max_calibration_examples`` of those. Without examples, or with only
+    ordinary ones, every text will score close to 0.
     """
-    return fit_class_models(labelled_texts(docs, labels, "toxic", max_examples))
+    models = fit_class_models(labelled_texts(docs, labels, "toxic", max_examples))
+    flat = ToxicityModel(**vars(models), intercept=log(models.toxic_share / (1 - models.toxic_share)))
+    examples = labelled_texts(docs, labels, "toxic", min(max_examples, max_calibration_examples))
+    rows = _with_likelihoods(wrap(examples.withColumn("doc_id", F.lit(0))), flat, MAX_BROADCAST_EXPRESSIONS)
+    curve = fit_logistic_curve(rows.where("n_words > 0"), F.col("ratio"), own("label"))
+    return replace(flat, **curve._asdict()) if curve else flat
 
 
 def score_toxicity(
     docs: DataFrame,
-    models: ClassModels,
+    model: ToxicityModel,
     threshold: float = THRESHOLD,
     max_broadcast: int = MAX_BROADCAST_EXPRESSIONS,
 ) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from ``threshold`` on) and both log-likelihoods per word.
 
-    Only the text is scored, so equal texts score alike and every row stays. A null or wordless text
-    scores the toxic share of the training text.
+    Only the text is scored, so equal texts score alike and every row stays. A text of any length is judged by
+    how dense its abuse is. A null or wordless text scores the toxic share of the training text.
     """
-    rows = _with_weight_sums(wrap(docs), models, max_broadcast)
-    # The end of the text is predicted too.
-    means = [F.col(name) / (F.col("n_words") + 1) + constant for name, constant in zip(CLASSES, models.per_word)]
-    prior = log(models.toxic_share / (1 - models.toxic_share))
-    score = 1 / (1 + F.exp(-prior - (means[0] - means[1]) * F.least("n_words", F.lit(EVIDENCE_WORDS))))
+    curve = (1 + F.tanh((model.intercept + model.slope * F.col("ratio")) / 2)) / 2
+    score = F.when(F.col("n_words") > 0, curve).otherwise(model.toxic_share)
     return unwrap(
-        rows,
+        _with_likelihoods(wrap(docs), model, max_broadcast),
         score=score,
         predicted=(score >= threshold).cast("int"),
-        toxic_log_likelihood=means[0],
-        ordinary_log_likelihood=means[1],
+        toxic_log_likelihood=F.col("toxic"),
+        ordinary_log_likelihood=F.col("ordinary"),
     )
 
 
-def drop_toxic(docs: DataFrame, models: ClassModels, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    return unwrap(score_toxicity(set_aside(docs, "doc_id", "text"), models, threshold).where("predicted = 0"))
+    return unwrap(score_toxicity(set_aside(docs, "doc_id", "text"), model, threshold).where("predicted = 0"))
 
 
-def _with_weight_sums(rows: DataFrame, models: ClassModels, max_broadcast: int) -> DataFrame:
+def _with_likelihoods(rows: DataFrame, model: ToxicityModel, max_broadcast: int) -> DataFrame:
+    """Add ``n_words``, each class's log-likelihood per word, and their difference as ``ratio``."""
+    # The end of the text is predicted too.
+    means = {name: F.col(name) / (F.col("n_words") + 1) + constant for name, constant in zip(CLASSES, model.per_word)}
+    averaged = _with_weight_sums(rows, model, max_broadcast).withColumns(means)
+    return averaged.withColumn("ratio", F.col("toxic") - F.col("ordinary"))
+
+
+def _broadcast_part(weights: DataFrame, max_broadcast: int) -> tuple[int, Broadcast]:
+    """The least count of the expressions that are sent to every worker, and their sorted keys with their weights."""
+    min_count = _least_broadcast_count(weights, max_broadcast)
+    frequent = weights.where(F.col("count") >= min_count).select("key", *CLASSES).toArrow().sort_by("key")
+    # A key that is not among them is found at position -1, which weighs nothing.
+    tables = [np.append(frequent[name].to_numpy(), np.float32(0)) for name in CLASSES]
+    return min_count, weights.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), tables))
+
+
+def _with_weight_sums(rows: DataFrame, model: ToxicityModel, max_broadcast: int) -> DataFrame:
     """Add ``n_words``, and per class the sum of the weights of the text's expressions."""
     spark = rows.sparkSession
-    min_count = _least_broadcast_count(models.weights, max_broadcast)
-    frequent = models.weights.where(F.col("count") >= min_count).select("key", *CLASSES).toArrow().sort_by("key")
-    # A key that is not among them is found at position -1, which weighs nothing.
-    weights = [np.append(frequent[name].to_numpy(), np.float32(0)) for name in CLASSES]
-    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), weights))
+    if max_broadcast not in model.sent:
+        model.sent[max_broadcast] = _broadcast_part(model.weights, max_broadcast)
+        release_memory()
+    min_count, shared = model.sent[max_broadcast]
 
     def frequent_sums(texts: pa.Array) -> pa.Array:
         (known, tables), (offsets, keys) = shared.value, expression_keys(texts)
@@ -97,7 +136,7 @@ def _with_weight_sums(rows: DataFrame, models: ClassModels, max_broadcast: int)
         return scored
 
     asked = rows.select(*DOCUMENT, F.posexplode(batch_udf(spark, other_keys, "array<long>")("text")).alias("at", "key"))
-    rare = models.weights.where(F.col("count") < min_count)
+    rare = model.weights.where(F.col("count") < min_count)
     # Repeated rows are one document, whose expressions must count once.
     answered = lookup_join(possible_matches(asked, rare, ["key"]), rare, "key").distinct()
     rest = answered.groupBy(*DOCUMENT).agg(*(F.sum(name).alias(f"{name}_rest") for name in CLASSES))
