@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -14,15 +15,22 @@ TREES = 24
 MAX_DEPTH = 10
 
 
+class Split(NamedTuple):
+    """A tree: the subtree for features up to the threshold and that for the rest. A leaf is its share of positives."""
+
+    feature: int
+    threshold: float
+    low: "Split | float"
+    high: "Split | float"
+
+
 @dataclass(frozen=True)
 class Forest:
-    """Each tree as SQL for the share of positive examples in the leaf that a feature array ``x`` falls in."""
-
-    trees: tuple[str, ...]
+    trees: tuple[Split | float, ...]
 
     def scores(self, column: str) -> Column:
         """The trees' mean for each feature array in the named array column, without exploding it."""
-        return F.expr(f"transform({column}, x -> ({' + '.join(self.trees)}) / {len(self.trees)}D)")
+        return F.expr(f"transform({column}, x -> ({' + '.join(map(_as_sql, self.trees))}) / {len(self.trees)}D)")
 
 
 def train_forest(examples: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = 0) -> Forest:
@@ -40,12 +48,19 @@ def train_forest(examples: DataFrame, trees: int = TREES, max_depth: int = MAX_D
     nodes: list[dict[int, Row]] = [{} for _ in range(trees)]
     for tree, node in examples.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
         nodes[tree][node.id] = node
-    return Forest(tuple(_tree_sql(tree, 0) for tree in nodes))
+    return Forest(tuple(_tree(tree, 0) for tree in nodes))
 
 
-def _tree_sql(nodes: Mapping[int, Row], number: int) -> str:
+def _tree(nodes: Mapping[int, Row], number: int) -> Split | float:
     node = nodes[number]
     if node.leftChild < 0:
-        return f"{node.impurityStats[1] / max(sum(node.impurityStats), 1):.4f}D"
-    test = f"x[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-    return f"if({test}, {_tree_sql(nodes, node.leftChild)}, {_tree_sql(nodes, node.rightChild)})"
+        return round(node.impurityStats[1] / max(sum(node.impurityStats), 1), 4)
+    test = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
+    return Split(*test, _tree(nodes, node.leftChild), _tree(nodes, node.rightChild))
+
+
+def _as_sql(tree: Split | float) -> str:
+    """The leaf that a feature array ``x`` falls in."""
+    if not isinstance(tree, Split):
+        return f"{tree}D"
+    return f"if(x[{tree.feature}] <= {tree.threshold!r}D, {_as_sql(tree.low)}, {_as_sql(tree.high)})"

@@ -14,9 +14,10 @@ from tickloom.functions.arrays import bind
 # The published openings of keys from cloud, code-hosting, chat and payment services, of web tokens and of key files.
 ISSUER_PREFIX = (
     r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-"
-    r"|[sr]k_(?:live|test)_|sk-|hf_|npm_|eyJ|-----BEGIN)"
+    r"|[sr]k_(?:live|test)_|sk-|hf_|npm_|eyJ|----[- ]BEGIN)"
 )
-SECRET_WORDS = "password|passwd|passphrase|pwd|pass|secret|token|key|credentials?|bearer|basic|auth"
+PASSWORD_WORDS = "password|passwd|passphrase|pwd|secret"
+SECRET_WORDS = f"{PASSWORD_WORDS}|pass|token|key|credentials?|bearer|basic|auth"
 HARMLESS_WORDS = r"commit|revision|sha\d*|md5|hash|checksum|digest|etag|uuid|guid|id|version|integrity|base64"
 PLACEHOLDER_WORDS = "example|sample|dummy|fake|your|changeme|placeholder|redacted|xxxx"
 SAMPLE_PATHS = r"(?:^|[/_.-])(?:tests?|docs?|examples?|samples?|fixtures?|readme|lock)(?:$|[/_.-])"
@@ -43,12 +44,14 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
 
     of_length = [F.length(value), F.size(F.array_distinct(F.split(value, "")))]
     of_transitions = [share("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"), _counting_steps(value) / F.length(value)]
-    of_characters = [share("[0-9]"), share("[A-Z]"), share("[-_./:]"), share(r"[^\w./:-]")]
+    of_characters = [share("[0-9]"), share("[A-Z]"), share("[-_./:]"), share(r"[^\w\s./:-]"), share(" ")]
     of_form = [value.rlike(r"^\p{XDigit}+$"), value.rlike(ISSUER_PREFIX), value.rlike(r"^[$%{\[*]")]
-    of_words = [_coverage(value, dictionary), value.rlike(f"(?i){PLACEHOLDER_WORDS}")]
+    mentions = [value.rlike(f"(?i){words}") for words in (PLACEHOLDER_WORDS, PASSWORD_WORDS)]
+    of_words = [_coverage(value, dictionary), *mentions]
     of_path = [path.rlike(f"(?i){SAMPLE_PATHS}"), path.rlike(f"(?i){SETTINGS_PATHS}")]
     of_neighbours = [
         named_by(SECRET_WORDS),
+        named_by(PASSWORD_WORDS),
         named_by(HARMLESS_WORDS),
         before.rlike(r"""[:=] ?["']?\z"""),
         before.rlike(r"://[^\s:/]*:\z") & after.startswith("@"),

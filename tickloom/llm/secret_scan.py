@@ -21,13 +21,20 @@ MASK = "[REDACTED]"
 CONTEXT_CHARS = 40
 
 _BLANKS = rf"[ \t]{{0,{CONTEXT_CHARS}}}"
-_KEY_FILE = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_KIND = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?[- ]----"
+# Without an END line, a key lasts as long as header fields and base64 follow, with real or escaped line breaks.
+_KEY_LINE = r"""[\w-]++: [^\n\\]*+|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?=[ \t.]*+(?:\z|[\r\n"'\\]))"""
+_KEY_BODY = rf"(?:[^-]|-(?!---))*+----[- ]END {_KEY_KIND}|(?:(?:\s|\\[nr])++(?:{_KEY_LINE}))*+"
+_KEY_FILE = rf"----[- ]BEGIN {_KEY_KIND}(?:{_KEY_BODY})"
 _ADDRESS_PASSWORD = r"""(?<=:)[^\s:/@"']{4,}+(?=@\w)"""
 _ASSIGNED_VALUE = r"""(?<=[:=] ?["']?)(?!//|=)(?:[^\s"'`,;<>()&]|&(?!\w{1,40}=)){8,}+"""
-# A value of any length that is called a secret. The first, short look behind spares most words the second.
+_NAME = rf"""(?i:(?:{SECRET_WORDS})["']?{_BLANKS}(?:[:=]|[ \t]is[ \t:])){_BLANKS}"""
+# All that stands between quotes after such a name. The first, short look behind spares most words the second.
+_QUOTED_VALUE = rf"""(?<=(["'`]))(?<={_NAME}["'`])(?:\\.|(?!\1)[^\\\n])++(?=\1)"""
+# A value of any length that is called a secret.
 _NAMED_VALUE = (
     r"""(?<=[:="'`]|[:=sS \t][ \t])"""
-    rf"""(?<=(?i:(?:{SECRET_WORDS})["']?{_BLANKS}(?:[:=]|[ \t]is[ \t:])){_BLANKS}["'`]?)"""
+    rf"""(?<={_NAME}["'`]?)"""
     rf"(?!//|=|[\w.+-]*(?:://|(?i:{SECRET_WORDS})[:=]))"
     r"""(?:[^\s"'`,;<>()&.]|\.(?=\S)|&(?!\w{1,40}=))++"""
 )
@@ -35,8 +42,9 @@ _LONG_TOKEN = (
     r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++"
     r"""(?:\.[\w-]{8,}+){0,2}(?:={1,2}+(?![\w"']))?"""
 )
+_KINDS = (_ADDRESS_PASSWORD, _KEY_FILE, _QUOTED_VALUE, _ASSIGNED_VALUE, _NAMED_VALUE, _LONG_TOKEN)
 # No candidate starts inside a token, which rules out most positions at a glance.
-CANDIDATE = rf"(?<![\w+/-])(?:{_ADDRESS_PASSWORD}|{_KEY_FILE}|{_ASSIGNED_VALUE}|{_NAMED_VALUE}|{_LONG_TOKEN})"
+CANDIDATE = rf"(?<![\w+/-])(?:{'|'.join(_KINDS)})"
 
 
 @dataclass(frozen=True)

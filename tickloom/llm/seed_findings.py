@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SEED_FINDINGS = 8_000
+SEED_FINDINGS = 10_000
 
 # In a template, <hex 8 12> is 8 to 12 random characters of that alphabet, and <word>, <Word> and <WORD> are words.
 _ALPHABETS = {
@@ -24,6 +24,7 @@ _ALPHABETS = {
     "url": ascii_letters + digits + "-_",
     "base64": ascii_letters + digits + "+/",
     "any": ascii_letters + digits + "!#$%*+?@^_-",
+    "quoted": ascii_letters + digits + "!#$%*+?@^_-&(),.;<>[]{} ",
 }
 _COMMON_WORDS = 3_000
 
@@ -42,10 +43,15 @@ _ISSUED = (
     "hf_<alnum 34 34>",
     "eyJ<url 20 40>.eyJ<url 30 120>.<url 43 43>",
     "-----BEGIN PRIVATE KEY-----\n<base64 64 64>\n<base64 64 64>\n-----END PRIVATE KEY-----",
+    "-----BEGIN RSA PRIVATE KEY-----\n<base64 64 64>\n<base64 64 64>\n<base64 1 64>",
+    "-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n<base64 64 64>\n=<base64 4 4>\n-----END PGP PRIVATE KEY BLOCK-----",
 )
 _RANDOM = ("<hex 10 24>", "<hex 24 64>", "<alnum 8 20>", "<alnum 20 64>", "<base64 22 86>==", "<url 20 60>", _UUID)
 _PASSWORDS = ("<any 8 24>", "<Word><word><digit 2 4>!", "<word><word><digit 2 6>", "<lower 4 8><digit 4 8>")
 _SHORT_PASSWORDS = ("<any 4 7>", "<alnum 2 3><digit 1 1><any 1 3>", "<lower 3 5><digit 1 2>", "<Word><digit 1 2>!")
+_QUOTED_PASSWORDS = ("<quoted 8 30>", "Bearer <alnum 20 60>")
+_PHRASES = ("<word> <word> <word>", "<word> <word> <word> <word>", "<word> <word> <lower 3 8> <word> <word> <word>")
+_PROMPTS = ("<Word> your password", "<Word> password", "Password <word> <word>", "your <word> here", "{{ <word> }}")
 _PLAIN_VALUES = ("<word>", "<word>", "<Word>", "<lower 1 3>", "<lower 3 10>", "<digit 1 2>", "null", "None", "***")
 _PLACEHOLDERS = (
     "your_<word>_here",
@@ -92,6 +98,8 @@ _AS_SECRET = (
     "client_secret: ",
     "Authorization: Bearer ",
 )
+_AS_QUOTED_PASSWORD = ('<word> password = "', '"password": "', "passphrase: '", '<word>_secret: "', '<WORD>_PWD="')
+_AS_QUOTED_KEY = ('<word> key = "', '"token": "', "<word>_key: '", '"auth": "')
 _AS_SUBJECT = ("<word> the password is ", "<word> key is ", "<word> secret is ")
 _IN_ADDRESS = ("postgres://<word>:", "<word> https://<word>:")
 _AS_HARMLESS = ("<word> commit ", "sha256:", 'checksum = "', "<word>_id=", '"uuid": "', "ETag: ", "image/png;base64,")
@@ -118,6 +126,10 @@ _RECIPES = (
     _Recipe(True, _RANDOM + _PASSWORDS * 2, _AS_SECRET, _SETTINGS_PATHS),
     _Recipe(True, _RANDOM + _PASSWORDS, _IN_ADDRESS, _SETTINGS_PATHS, ("@<word>.org/<word>",)),
     _Recipe(True, _SHORT_PASSWORDS, _AS_SECRET + _AS_SUBJECT, _SETTINGS_PATHS),
+    _Recipe(True, _QUOTED_PASSWORDS, _AS_QUOTED_PASSWORD + _AS_QUOTED_KEY, _SETTINGS_PATHS),
+    _Recipe(True, _PHRASES, _AS_QUOTED_PASSWORD, _SETTINGS_PATHS),
+    _Recipe(False, _PHRASES, _AS_QUOTED_KEY, _SETTINGS_PATHS + _SAMPLE_PATHS),
+    _Recipe(False, _PROMPTS, _AS_QUOTED_PASSWORD + _AS_QUOTED_KEY, _SETTINGS_PATHS + _SAMPLE_PATHS),
     _Recipe(False, _PLAIN_VALUES, _AS_SECRET + _AS_SUBJECT, _SETTINGS_PATHS + _SAMPLE_PATHS),
     _Recipe(False, _RANDOM, _AS_HARMLESS + _AS_SETTING, _SAMPLE_PATHS),
     _Recipe(False, _RANDOM, _IN_PROSE, _SAMPLE_PATHS),
