@@ -1,12 +1,15 @@
 """All conversations, calls and results are made up for the tests."""
 
 import json
+import random
+from graphlib import TopologicalSorter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import table
 from tests.support import rows_of
+from tickloom.llm import queries
 from tickloom.llm.chat import TOOL_CALLS, format_chats
 from tickloom.llm.json_schema import violations
 
@@ -44,6 +47,10 @@ CASES = {
         [calling(("a", '{"x": "${b}"}')), answering("a"), calling(("b", '{"x": "${z}"}')), answering("b")],
         [(0, "a", "unresolved_reference"), (2, "b", "unresolved_reference")],
     ),
+    "no_references": (
+        [calling(("a", r'{"x": 1, "cmd": "echo ${HOME}", "${key}": "say \"${b}\""}')), answering("a")],
+        [],
+    ),
     "strange_roles": ([(None, "?"), ("narrator", "!")], [(0, None, "unknown_role"), (1, None, "unknown_role")]),
 }
 
@@ -57,9 +64,11 @@ def test_each_fault_is_named_and_no_turn_is_lost(spark):
 
 
 def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
-    calls = ("sum", '{"x": "${right}", "y": "${left}"}'), ("right", '{"x": "${left}"}'), (
-        "left", '{ "z": [1.50], "x": 1}'
-    )
+    calls = [
+        ("sum", '{"x": "${right}", "y": "${left}"}'),
+        ("right", '{"x": "${left}"}'),
+        ("left", '{ "z": [1.50], "x": 1}'),
+    ]
     turns = [(" User", 'Add "é"\n'), answering("sum", "3"), calling(*calls), answering("right"), answering("left")]
     rows = [(1, turn, *row) for turn, row in enumerate(turns)]
     (record,) = format_chats(table(spark, LAYOUT, rows[::-1] + rows), TOOLS).collect()
@@ -72,7 +81,55 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
     assert messages[4] == {"content": "3", "name": "add", "role": "tool", "tool_call_id": "sum"}
 
 
-def test_long_conversations_come_in_parts_and_rows_without_a_place_stand_alone(spark):
+def test_random_call_graphs_equal_a_plain_sort_and_dump(spark, tmp_path):
+    dice, rows, expected = random.Random(1), [], []
+    for number, size in enumerate([*range(1, 25), 300]):
+        ids = [f"call{at}" for at in range(size)]
+        needs = {id_: dice.sample(ids[:at], min(at, dice.randrange(3))) for at, id_ in enumerate(ids)}
+        arguments = {id_: {"x": dice.randrange(99), "of": [f"${{{each}}}" for each in needs[id_]]} for id_ in ids}
+        logged, question = dice.sample(ids, size), 'Why "é"?\n' * (100_000 if size == 300 else 1)
+        turns = [("user", question), calling(*((id_, json.dumps(arguments[id_], indent=1)) for id_ in logged))]
+        turns += [answering(id_, f"of {id_}") for id_ in dice.sample(ids, size)]
+        rows += [(number, turn, *row) for turn, row in enumerate(turns)]
+
+        sorter, order = TopologicalSorter(needs), []
+        sorter.prepare()
+        while ready := sorted(sorter.get_ready(), key=logged.index):
+            order += ready
+            sorter.done(*ready)
+        calls = [dict(id=id_, type="function", function=dict(name="add", arguments=arguments[id_])) for id_ in order]
+        messages = [dict(role="user", content=question), dict(role="assistant", content="", tool_calls=calls)]
+        messages += [dict(role="tool", name="add", tool_call_id=id_, content=f"of {id_}") for id_ in order]
+        record = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        expected.append((number, True, record))
+
+    table(spark, LAYOUT, dice.sample(rows, len(rows))).write.parquet(f"{tmp_path}/conversations.parquet")
+    (tmp_path / "tools.json").write_text(json.dumps(TOOLS))
+    found = queries.chat_records(spark, str(tmp_path), tools=f"{tmp_path}/tools.json")
+    assert rows_of(found, "conv_id", "valid", "json") == expected
+
+
+def test_numbers_survive_or_are_flagged_and_kept_as_text(spark):
+    exact = ["9" * 38, "-0.000123", "1.5e300", "25E-3", "0e9", '"1e400"']
+    inexact = ["123456" * 7, "1e400", "-1e-400", "1.234567890123456789012e5"]
+    texts = [f'{{"x": 1, "y": [{number}]}}' for number in exact + inexact]
+    turns = [[calling(("a", text)), answering("a")] for text in texts]
+    rows = [(number, turn, *row) for number, own in enumerate(turns) for turn, row in enumerate(own)]
+    for text, row in zip(texts, sorted(format_chats(table(spark, LAYOUT, rows), TOOLS).collect()), strict=True):
+        function = json.loads(row.json)["messages"][0]["tool_calls"][0]["function"]
+        if row.conv_id < len(exact):
+            assert (row.problems, function["arguments"]) == ([], json.loads(text))
+        else:
+            assert (row.problems, function) == ([(0, "a", "inexact_number")], dict(name="add", unparsed_arguments=text))
+
+
+def test_a_conversation_of_any_length_is_one_record(spark):
+    turns = spark.range(2500).selectExpr("1 AS conv_id", "id * 6 AS turn", "'user' AS role", "string(id) AS text")
+    (record,) = format_chats(turns, {}).collect()
+    assert [message["content"] for message in json.loads(record.json)["messages"]] == list(map(str, range(2500)))
+
+
+def test_long_conversations_can_come_in_parts_and_rows_without_a_place_stand_alone(spark):
     rows = [(1, turn, "user", "hi") for turn in range(25)]
     rows += [(2, 0, "user", "one"), (2, 0, "user", "other"), (2, None, "user", None), (None, 0, "user", "lost")]
     turns = table(spark, "conv_id long, turn long, role string, text string, version int, aside int", rows)

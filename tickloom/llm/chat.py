@@ -2,7 +2,7 @@
 
 A turn has ``conv_id``, ``turn``, ``role`` and ``text``. It may carry ``tool_calls``, an array of (id,
 name, arguments as JSON text), and a turn of the role 'tool' answers the call in its ``tool_call_id``.
-Arguments refer to the result of another call as ``${id}``.
+An argument refers to the result of another call if its whole value is ``${id}``.
 
 Only identifiers and tool results pass through joins. All other text is shuffled once, into its record.
 """
@@ -21,13 +21,15 @@ from tickloom.storage.workspace import materialize
 ROLES = ("system", "user", "assistant", "tool")
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 REFERENCE = r"\$\{([\w.:-]+)\}"
-TURNS_PER_RECORD = 1_000
 
+_JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
+# A variant holds plain numbers of so many digits exactly, and all others in double precision.
+_EXACT_DIGITS = 38
 _CALL = ["conv_id", "call_id"]
 _TURN = ["conv_id", "turn"]
 
 
-def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_record: int = TURNS_PER_RECORD) -> DataFrame:
+def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_record: int | None = None) -> DataFrame:
     """One row per conversation: conv_id, part, n_messages, n_calls, ``problems``, ``valid`` and ``json``.
 
     ``tools`` holds the JSON Schema of each tool's arguments. A turn's calls are sorted so that each
@@ -37,9 +39,12 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_recor
     Nothing is dropped. What is wrong is listed in ``problems`` as (turn, call_id, problem), and a result
     without a call stays at its own turn. Repeated rows count once, and a null text is empty. A row
     without conversation or turn, or that loses its turn to a different row, is a record of its own with a
-    null ``part``. Each ``turns_per_record`` turn numbers start a new part, so that no row is unbounded.
+    null ``part``. Arguments with a number that parsing would round are kept as text, as 'inexact_number'.
+
+    A conversation of any length is one record, its part 0. Where one may be too large for a single row, give
+    ``turns_per_record``: each so many turn numbers then start a new part, which a task of its own assembles.
     """
-    if turns_per_record < 1:
+    if turns_per_record is not None and turns_per_record < 1:
         raise ValueError("a record holds at least one turn")
     accept_repeated_keys(turns.sparkSession)
     rows = _placed(_standardised(turns))
@@ -91,7 +96,10 @@ def _with_ordered_calls(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     calls, ids = F.col("tool_calls"), F.col("ids")
 
     def references(call: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(F.coalesce(call["arguments"], F.lit("")), F.lit(REFERENCE), 1))
+        # All other strings are matched too, so that no match starts inside one.
+        pattern = F.lit(rf'"{REFERENCE}"(?!\s*:)|{_JSON_STRING}')
+        found = F.regexp_extract_all(F.coalesce(call["arguments"], F.lit("")), pattern, 1)
+        return F.array_distinct(F.array_remove(found, ""))
 
     def relaxed(depths: Column, _: Column) -> Column:
         def depth(places: Column) -> Column:
@@ -125,17 +133,38 @@ def _with_ordered_calls(rows: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
 
 def _call_json(call: Column, arguments: Column) -> Column:
-    """A call as it is serialised. Arguments that are not a JSON object are kept as text."""
-    unparsed = F.when(arguments.isNull(), call["arguments"]).alias("unparsed_arguments")
-    function = F.struct(arguments.alias("arguments"), call["name"].alias("name"), unparsed)
+    """A call as it is serialised. Arguments that are not a JSON object, or would be rounded, are kept as text."""
+    is_faithful = arguments.isNotNull() & ~_has_inexact_number(call["arguments"])
+    function = F.struct(
+        F.when(is_faithful, arguments).alias("arguments"),
+        call["name"].alias("name"),
+        F.when(~is_faithful, call["arguments"]).alias("unparsed_arguments"),
+    )
     return F.struct(function.alias("function"), call["id"].alias("id"), F.lit("function").alias("type"))
 
 
+def _has_inexact_number(json_text: Column) -> Column:
+    def significant_digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|\.", ""), F.lit("0"))
+
+    def is_inexact(number: Column) -> Column:
+        is_double = number.rlike("[eE]") | (F.length(F.replace(number, F.lit("."))) > _EXACT_DIGITS)
+        return is_double & (significant_digits(number) != significant_digits(number.try_cast("double").cast("string")))
+
+    numbers = F.regexp_extract_all(json_text, F.lit(rf"{_JSON_STRING}|(\d[\d.eE+-]*+)"), 1)
+    return F.exists(F.array_remove(numbers, ""), is_inexact)
+
+
 def _call_problems(call: Column, arguments: Column, is_cyclic: Column, tools: Mapping[str, Mapping]) -> Column:
     of_arguments = F.when(F.lit(False), F.array())
     for name, schema in tools.items():
         of_arguments = of_arguments.when(call["name"] == name, violations(arguments, schema, REFERENCE, "arguments"))
-    general = _named(missing_call_id=call["id"].isNull(), malformed_arguments=arguments.isNull(), cycle=is_cyclic)
+    general = _named(
+        missing_call_id=call["id"].isNull(),
+        malformed_arguments=arguments.isNull(),
+        inexact_number=arguments.isNotNull() & _has_inexact_number(call["arguments"]),
+        cycle=is_cyclic,
+    )
     return _located(F.concat(general, of_arguments.otherwise(F.array(F.lit("unknown_tool")))), call["id"])
 
 
@@ -208,8 +237,8 @@ def _reference_entries(calls: DataFrame, links: DataFrame) -> DataFrame:
     return broken.select(*_TURN, _located(F.array(F.lit("unresolved_reference")), F.col("caller")).alias("problems"))
 
 
-def _records(entries: DataFrame, turns_per_record: int) -> DataFrame:
-    part = F.when(F.isnull("aside"), F.expr(f"turn div {turns_per_record}")).alias("part")
+def _records(entries: DataFrame, turns_per_record: int | None) -> DataFrame:
+    part = F.when(F.isnull("aside"), F.expr(f"turn div {turns_per_record}" if turns_per_record else "0L")).alias("part")
     message = F.when(F.isnotnull("message"), F.struct("turn", "step", "n_calls", "message"))
     gathered = entries.groupBy("conv_id", part, "aside").agg(
         F.sort_array(F.collect_set(message)).alias("messages"),
