@@ -1,9 +1,11 @@
+from itertools import count
 from threading import Event
+from time import sleep
 
 import pyarrow as pa
 import pytest
 
-from tickloom.llm.batches import flat_map, without_stalling
+from tickloom.llm.batches import MAX_READ_AHEAD, flat_map, without_stalling
 
 
 def test_each_distinct_item_is_converted_once():
@@ -34,3 +36,11 @@ def test_input_is_read_on_while_the_caller_is_blocked_and_its_errors_arrive():
     assert next(batches) == 0 and drained.wait(10)
     with pytest.raises(EOFError):
         list(batches)
+
+
+def test_a_slow_caller_lets_only_a_few_batches_pile_up():
+    source = count()
+    batches = without_stalling(source, patience=0.001)
+    next(batches)
+    sleep(0.3)
+    assert 1 < next(source) <= 1 + MAX_READ_AHEAD

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -67,6 +68,22 @@ def test_every_stage_takes_effect_and_the_run_chains_them(spark, corpus, tokeniz
     assert set(pieces) == expected and len(pieces) == len(expected) > len(masked)
 
 
+def test_every_sequence_can_be_rebuilt_from_the_output_folder_alone(spark, corpus, tokenizer, folder):
+    corpus_pipeline.export(spark, corpus.folder, folder)
+    output = Corpus(spark, folder)
+    texts, rebuilt = dict(rows_of(output.documents(), "doc_id", "text")), defaultdict(list)
+    assert not any(KEY in (text or "") for text in texts.values()) and "[REDACTED]" in texts[405]
+
+    ids = {number: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for number, text in texts.items()}
+    pieces = rows_of(output.table("pieces"), "sequence_id", "offset", "doc_id", "start", "length", "ids_crc32")
+    for sequence_id, offset, number, start, length, checksum in pieces:
+        piece = ids[number][start : start + length]
+        assert offset == len(rebuilt[sequence_id]) and zlib.crc32(np.array(piece, "<u4")) == checksum
+        rebuilt[sequence_id] += piece
+    assert dict(rows_of(output.table("sequences"), "sequence_id", "ids")) == rebuilt
+    assert sum(map(len, rebuilt.values())) == sum(map(len, ids.values()))
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
 def test_no_documents_give_no_rows(spark, corpus, stage):
     assert dict(corpus_pipeline.STAGES)[stage](spark, corpus.documents().limit(0), corpus.folder).collect() == []

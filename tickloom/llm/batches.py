@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 1024**2
+BATCH_BYTES = 2 * 1024**2
 PATIENCE_SECONDS = 3.0
+MAX_READ_AHEAD = 8
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -31,7 +32,7 @@ def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], result_typ
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in without_stalling(batches):
             yield function(*columns) if isinstance(columns, tuple) else function(columns)
-        release_memory()
+            release_memory()
 
     limit_batches(spark)
     return F.arrow_udf(apply, result_type)
@@ -52,12 +53,13 @@ def without_stalling(batches: Iterator, patience: float = PATIENCE_SECONDS) -> I
     """``batches`` as they are, but one more is fetched for each ``patience`` seconds that the caller is busy.
 
     A worker and its executor talk over one connection. If it fills up in both directions and a packet is
-    dropped, Linux can leave the worker's write blocked for good, unless the worker also reads.
+    dropped, Linux can leave the worker's write blocked for good, unless the worker also reads. No more
+    than ``MAX_READ_AHEAD`` batches wait, which is more than the connection holds.
     """
     batches, fetched = iter(batches), deque()
 
     def fetch_until(resumed: Event) -> None:
-        while not resumed.wait(patience) and (following := list(islice(batches, 1))):
+        while len(fetched) < MAX_READ_AHEAD and not resumed.wait(patience) and (following := list(islice(batches, 1))):
             fetched.extend(following)
 
     with ThreadPoolExecutor(1) as helper:

@@ -4,20 +4,23 @@ from dataclasses import dataclass
 from itertools import pairwise
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrays import fields_evaluated_once
 from tickloom.llm.batches import batch_udf, unnest
-from tickloom.llm.bpe import Vocabulary, encode_documents, vocabulary_path
-from tickloom.llm.kneser_ney import ClassModels
-from tickloom.llm.packing import CAPACITY, cut_into_pieces, pack_pieces
+from tickloom.llm.bpe import Vocabulary, vocabulary_path
+from tickloom.llm.documents import clean_text
+from tickloom.llm.packing import CAPACITY, END_OF_DOCUMENT, assemble_sequences, cut_into_pieces, pack_pieces
 from tickloom.llm.secret_features import dictionary_words
 from tickloom.llm.secret_scan import SecretModel, train_secret_model
 from tickloom.llm.seed_findings import seed_findings
-from tickloom.llm.toxicity import train_toxicity
+from tickloom.llm.toxicity import ToxicityModel, train_toxicity
 from tickloom.sources.tables import Tables, for_all_cores
 from tickloom.storage.files import FileSystem
+from tickloom.storage.workspace import materialize
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -35,7 +38,7 @@ class Corpus:
     def documents(self) -> DataFrame:
         return for_all_cores(self.table("documents"), self._path("documents"))
 
-    def toxicity_models(self) -> ClassModels:
+    def toxicity_models(self) -> ToxicityModel:
         """Language models from the labelled documents that are not held out."""
         return train_toxicity(self.documents(), self.table("labels").where(~is_held_out()))
 
@@ -56,20 +59,49 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
 
 
+def packed_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+    """Per piece of each document: doc_id, piece, start, length, ids_crc32, its ``ids``, sequence_id and offset.
+
+    Null and empty texts are one piece of just the end mark, a text of any length is cut into as many pieces
+    as it needs, and repeated rows are packed twice.
+    """
+    return pack_pieces(_checked_pieces(docs, vocabulary, capacity), capacity)
+
+
 def packing_manifest(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Per piece of each document: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    """Like :func:`packed_pieces`, but the tokens give way to their checksum before anything is shuffled."""
+    return pack_pieces(_checked_pieces(docs, vocabulary, capacity).drop("ids"), capacity)
+
 
-    The tokens give way to a checksum before packing, so a loader can verify a piece that it tokenises
-    again. Null and empty texts are one piece of just the end mark, and repeated rows are packed twice.
+def write_training_data(docs: DataFrame, folder: str, vocabulary: str | None = None, capacity: int = CAPACITY) -> None:
+    """Write all that a training run needs to a new folder, as three Parquet tables.
+
+    ``documents`` has the texts as they were tokenised, ``pieces`` says where each part of them lies, and
+    ``sequences`` holds the token ids.
     """
-    encoded = encode_documents(docs.select("doc_id", "text"), Vocabulary(vocabulary_path(vocabulary)))
-    checksum = batch_udf(docs.sparkSession, _checksums, "long")("ids").alias("ids_crc32")
-    pieces = cut_into_pieces(encoded.drop("text"), capacity)
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", checksum), capacity)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    pieces = materialize(packed_pieces(docs, vocabulary, capacity), "packed-pieces")
+    pieces.drop("ids").write.parquet(f"{folder}/pieces.parquet")
+    assemble_sequences(pieces).write.parquet(f"{folder}/sequences.parquet")
+
+
+def _checked_pieces(docs: DataFrame, vocabulary: str | None, capacity: int) -> DataFrame:
+    tokens = Vocabulary(vocabulary_path(vocabulary))
+
+    # A second function in the same scan would double the Python workers of each executor.
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = tokens.encode(texts)
+        return pa.StructArray.from_arrays([ids, _checksums(ids, capacity)], ["ids", "checksums"])
+
+    encoded = batch_udf(docs.sparkSession, encode, "ids array<int>, checksums array<long>")(clean_text())
+    pieces = cut_into_pieces(docs.select("doc_id", fields_evaluated_once(encoded)), capacity)
+    return pieces.selectExpr("doc_id", "piece", "start", "length", "checksums[piece] AS ids_crc32", "ids")
 
 
-def _checksums(id_lists: pa.ListArray) -> pa.Array:
-    """The CRC-32 of each list, taken as little-endian unsigned 32-bit numbers."""
+def _checksums(id_lists: pa.ListArray, capacity: int) -> pa.Array:
+    """Per document, the CRC-32 of each of its pieces, taken as little-endian unsigned 32-bit numbers."""
     offsets, ids = unnest(id_lists)
-    numbers = ids.to_numpy().astype("<u4")
-    return pa.array([crc32(numbers[start:end]) for start, end in pairwise(offsets)], pa.int64())
+    ended = np.insert(ids.to_numpy(), offsets[1:], END_OF_DOCUMENT).astype("<u4")
+    documents = (ended[start:end] for start, end in pairwise(offsets + np.arange(len(offsets))))
+    checksums = [[crc32(whole[at : at + capacity]) for at in range(0, len(whole), capacity)] for whole in documents]
+    return pa.array(checksums, pa.list_(pa.int64()))

@@ -33,6 +33,9 @@ MAX_SHARD_SIZE = 1_000_000
 # Small shards are searched together, in bundles of about this many fingerprints.
 _BUNDLE_SIZE = 2_000
 
+# A shingle is a Python object while it is hashed, so only this many are spelled out at a time.
+_SLICE_SHINGLES = 16_384
+
 
 def duplicate_groups(
     docs: DataFrame,
@@ -89,11 +92,18 @@ def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.A
     has_words = pc.binary_length(trimmed).to_numpy() > 0
     counts = np.maximum(np.diff(offsets) - shingle_words + 1, 1) * has_words
     starts, text_ends = ranges(offsets[:-1], counts), np.repeat(offsets[1:], counts)
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SLICE_SHINGLES):
+        some = slice(first, first + _SLICE_SHINGLES)
+        hashes[some] = _shingle_hashes(words, starts[some], text_ends[some], shingle_words)
+    return pa.array(_majority_bits(hashes, counts))
+
+
+def _shingle_hashes(words: pa.Array, starts: np.ndarray, text_ends: np.ndarray, shingle_words: int) -> np.ndarray:
     columns = [words.take(pa.array(starts + n, mask=starts + n >= text_ends)) for n in range(shingle_words)]
     shingles = pc.binary_join_element_wise(*columns, pa.scalar(" ", words.type), null_handling="skip")
     encoded = shingles.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, encoded, repeat(HASH_SEED)), np.uint64, len(encoded))
-    return pa.array(_majority_bits(hashes, counts))
+    return np.fromiter(map(xxh64_intdigest, encoded, repeat(HASH_SEED)), np.uint64, len(encoded))
 
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
