@@ -4,15 +4,19 @@
 
 Each stage takes what the one before it kept, and its result is stored before the next one starts.
 All but the last return the columns that they were given. Null texts count as empty, null and repeated
-ids are allowed, other columns pass through, and no documents give no rows.
+ids are allowed, other columns pass through, and no documents give no rows. Every stage reads all of a
+text, however long it is.
+
+The output folder gets the cleaned ``documents``, the places of their ``pieces`` and the token ``sequences``.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import Corpus, packing_manifest
+from tickloom.llm.corpus import Corpus, packing_manifest, write_training_data
 from tickloom.llm.documents import own, set_aside, unwrap
 from tickloom.llm.line_dedup import remove_repeated_lines
 from tickloom.llm.secret_scan import scan_secrets
@@ -23,30 +27,47 @@ from tickloom.storage.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the models from the folder's labels predict to be toxic."""
+    """Drop the documents that the models from the folder's labels predict to be toxic.
+
+    A text is judged per word, so a very long one goes only if its abuse is dense. A text without words scores
+    the toxic share of the training text, and equal texts share their fate. Without labels all documents stay.
+    """
     return drop_toxic(docs, Corpus(spark, sf_dir).toxicity_models())
 
 
 def remove_repeated_chunks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out chunks of lines that occur earlier, and drop the documents that this leaves blank."""
+    """Cut out chunks of lines that occur earlier, and drop the documents that this leaves blank.
+
+    Null and blank texts stay, as does a single line of any length. Rows with equal id and text are edited alike.
+    """
     cut = remove_repeated_lines(set_aside(docs, "doc_id", "text"))
     return _edited(docs, cut.where((F.col("removed_chars") == 0) | F.col("text").rlike(r"\S")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Null and blank texts form one group."""
+    """Keep the first document of each SimHash group. Null and blank texts form one group.
+
+    A repeated row stays once, and all shingles of a very long text count toward its fingerprint.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, taking ``source`` as a document's path if there is one. Every document stays."""
+    """Mask credentials, taking ``source`` as a document's path if there is one. Every document stays.
+
+    A text without secrets, null included, is unchanged, and a very long one may hold any number of them.
+    """
     path = F.col("source") if "source" in docs.columns else F.lit("")
     rows = set_aside(docs, "doc_id", "text", path.alias("path"))
     return _edited(docs, scan_secrets(rows, Corpus(spark, sf_dir).secret_model(), "path"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
+    """Tokenise the documents and give each piece its place in a training sequence.
+
+    A null or empty text is one piece of just the end mark, a very long one is cut into full sequences and a
+    remainder, and a repeated row is packed twice.
+    """
     return packing_manifest(docs)
 
 
@@ -60,9 +81,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the packed pieces."""
+    """Apply all stages to the folder's documents and return the places of the packed pieces."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like :func:`run`, but the pieces keep their tokens, and texts, places and sequences go to ``output``."""
+    write_training_data(_apply(STAGES[:-1], spark, sf_dir), output)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = Corpus(spark, sf_dir).documents()
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -79,6 +109,6 @@ def _edited(docs: DataFrame, result: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the cleaned documents, their pieces and the sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    export(build_session(), arguments.data_dir, arguments.output)
