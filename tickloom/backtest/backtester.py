@@ -20,7 +20,7 @@ class Backtester:
     """Takes configurations to runs. Skipped runs stay in every result, with a ``reason``."""
 
     watchlist: DataFrame
-    equity_bars: DataFrame
+    equity_bars: Source
     fo_bars: Source
     master: DataFrame
 

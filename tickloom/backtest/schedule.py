@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import last_offset
-from tickloom.functions.clock import at_time, in_days
+from tickloom.functions.clock import at_time, whole_days
 from tickloom.functions.money import PRICE
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.instruments import watched_indices
 from tickloom.relational.joins import SALTS, join_with_salts, lookup_join, spread
+from tickloom.sources.periods import Source, all_of, within
 
 RUN_KEY = ("config_id", "trade_date", "entry_time")
 VOLATILITY_INDEX = "VOL INDEX"
@@ -22,9 +23,10 @@ _FROM_DATE, _TO_DATE = "coalesce(from_date, DATE '0001-01-01')", "coalesce(to_da
 STARTS_PER_SALT = 200
 
 
-def index_bars(equity_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
+def index_bars(equity_bars: Source, watchlist: DataFrame) -> DataFrame:
     """The bars of the watched indices."""
-    return lookup_join(equity_bars, watched_indices(watchlist).selectExpr("spot_name AS name"), "name", "left_semi")
+    names = watched_indices(watchlist).selectExpr("spot_name AS name")
+    return lookup_join(all_of(equity_bars), names, "name", "left_semi")
 
 
 def daily_closes(bars: DataFrame, *of_name: str) -> DataFrame:
@@ -51,7 +53,7 @@ def traded_days() -> tuple[Column, Column]:
 
 
 def market_slots(
-    configs: DataFrame, equity_bars: DataFrame, first_day: date | None = None, last_day: date | None = None
+    configs: DataFrame, equity_bars: Source, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """One row per index, session, start time and end time that some configuration may trade.
 
@@ -64,7 +66,7 @@ def market_slots(
     times = _by_start_time(configs).groupBy(*_SLOT_KEY).agg(F.count("*").alias("sharers"), *period)
     by_index = configs.where("size(entry_times) > 0").groupBy("spot_name")
     indices = by_index.agg(_salts_for(F.sum(F.size("entry_times"))))
-    bars = equity_bars.where(in_days("datetime", first_day, last_day)).withColumnRenamed("name", "spot_name")
+    bars = within(equity_bars, "datetime", whole_days(first_day, last_day)).withColumnRenamed("name", "spot_name")
     spot_bars = lookup_join(bars, indices, "spot_name").withColumnRenamed("spot_name", "name")
     sessions = daily_closes(spot_bars, SALTS).withColumnRenamed("name", "spot_name")
     return (
@@ -98,9 +100,9 @@ def _by_start_time(configs: DataFrame) -> DataFrame:
     )
 
 
-def with_volatility(runs: DataFrame, equity_bars: DataFrame, name: str = VOLATILITY_INDEX) -> DataFrame:
+def with_volatility(runs: DataFrame, equity_bars: Source, name: str = VOLATILITY_INDEX) -> DataFrame:
     """Add the volatility index at each run's start and end: ``vol_entry``, ``vol_exit``, ``vol_change``."""
-    closes = daily_closes(equity_bars.where(F.col("name") == name)).drop("name")
+    closes = daily_closes(all_of(equity_bars).where(F.col("name") == name)).drop("name")
     return _with_interval_closes(lookup_join(runs, closes, "trade_date", "left"), "vol").drop("vol_entry_ts")
 
 

@@ -26,11 +26,11 @@ _FILE_VERSION = ("_metadata.file_path", "_metadata.file_size", "unix_micros(_met
 
 
 class _Reading(NamedTuple):
-    """The wanted ``bars`` of a source, the versions of its ``new_files``, and whether a ``source_file`` is new."""
+    """The wanted ``bars`` of a source, the versions of its ``new_files``, and if a ``source_file`` may be one."""
 
     bars: DataFrame
     new_files: DataFrame | None
-    is_new: Column
+    may_be_new: Column
 
 
 class BarIntake:
@@ -64,7 +64,7 @@ class BarIntake:
 
             def set_aside() -> None:
                 if n_rejects or not self.quarantine.exists():
-                    is_untimed = F.isnull("trade_date") & reduce(or_, (reading.is_new for reading in readings))
+                    is_untimed = F.isnull("trade_date") & reduce(or_, (reading.may_be_new for reading in readings))
                     is_of_these_days = F.col("trade_date").between(first_day, last_day)
                     self.quarantine.append_missing(rejects, among=is_untimed | is_of_these_days)
                 if new_files := [reading.new_files for reading in readings if reading.new_files is not None]:
@@ -86,10 +86,9 @@ class BarIntake:
         if self.screened_files.exists():
             files = files.join(self.screened_files.read(), files.columns, "left_anti")
         new = files.toArrow()
-
-        def is_new(file: Column) -> Column:
-            return file.isin(new["file_path"].to_pylist()) if 0 < len(new) < len(paths) else F.lit(len(new) > 0)
-
-        scans = whole.where(is_new(path) & is_wanted), within(source, "datetime", *periods, of_files=~is_new(path))
+        names = new["file_path"].to_pylist()
+        is_new = path.isin(names) if 0 < len(names) < len(paths) else F.lit(bool(names))
+        scans = whole.where(is_new & is_wanted), within(source, "datetime", *periods, of_files=~is_new)
         bars = DataFrame.union(*(rows.withColumn("source_file", path) for rows in scans))
-        return _Reading(bars, self.spark.createDataFrame(new) if len(new) else None, is_new(F.col("source_file")))
+        may_be_new = F.col("source_file").between(min(names), max(names)) if names else F.lit(False)
+        return _Reading(bars, self.spark.createDataFrame(new) if names else None, may_be_new)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import in_period, month_of, whole_month
+from tickloom.functions.clock import in_period, month_of, wall_clock, whole_month
 from tickloom.jobs.bar_intake import BarIntake
 from tickloom.operators import bars
 from tickloom.operators.ticks import INSTRUMENT, tick_bars
@@ -69,12 +69,15 @@ class OptionBarStore:
         Of the files that an earlier append has seen, only that period is read. Bars that the store holds, copies
         and unfinished versions count as skipped. Rows without a time or a valid name go to the ``quarantine`` table.
         """
-        is_option = ~bars.is_future(F.col("name"))
+        is_option, period = ~bars.is_future(F.col("name")), (cutoff or date.min, until or date.max)
 
         def add_missing(valid: DataFrame) -> int:
             new = bars.finished_bars(valid.where(is_option))
             if self.table.exists():
-                new = new.join(_stored_period(self.table, cutoff, until), list(bars.BAR_KEY), "left_anti")
+                # Parquet skips row groups by a date, but not by a time without zone.
+                of_days = F.col("date").between(*(F.to_date(wall_clock(day)) for day in period))
+                stored = _stored_period(self.table, cutoff, until).where(of_days)
+                new = new.join(stored, list(bars.BAR_KEY), "left_anti")
             enriched = bars.enrich_option_bars(new, master).withColumn("trade_month", month_of("date"))
             return self.table.append(enriched).count()
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import codes
-from tickloom.functions.clock import in_days
+from tickloom.functions.clock import whole_days
 from tickloom.functions.money import AMOUNT, PRICE
 from tickloom.operators.bars import COMPLETENESS, has_prices
 from tickloom.operators.instruments import latest_listing
 from tickloom.operators.positions import fills
 from tickloom.relational.joins import lookup_join, possible_matches
 from tickloom.relational.screening import first_reason
+from tickloom.sources.periods import Source, within
 from tickloom.storage.workspace import materialize_measured
 
 SETTLEMENT_KEY = ("account_id", "instrument_id", "product_type")
@@ -42,7 +43,7 @@ def contract_terms(master: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def settle_expiries(
-    positions: DataFrame, terms: DataFrame, equity_bars: DataFrame, today: date, since: date | None = None
+    positions: DataFrame, terms: DataFrame, equity_bars: Source, today: date, since: date | None = None
 ) -> DataFrame:
     """One row per position that was open at the end of its expiry date, for expiries from ``since`` through ``today``.
 
@@ -62,7 +63,7 @@ def settle_expiries(
     held, (n_held, *period) = materialize_measured(held, "expiring", F.count("*"), F.min(expiry), F.max(expiry))
 
     key = ["spot_name", "expiry"]
-    bars = equity_bars.where(in_days("datetime", *period) & has_prices())
+    bars = within(equity_bars, "datetime", whole_days(*period)).where(has_prices())
     dated = bars.withColumns({"spot_name": F.col("name"), "expiry": F.to_date("datetime")})
     last_close = F.max(F.struct("datetime", *COMPLETENESS))["close"].alias("level")
     levels = possible_matches(dated, held, key, n_held).groupBy(key).agg(last_close)

@@ -11,7 +11,7 @@ from tickloom.functions.money import quotient
 from tickloom.relational.joins import lookup_join, possible_matches, with_possible_match
 from tickloom.relational.ordering import greatest_per_key
 from tickloom.relational.timeline import Running, join_asof
-from tickloom.sources.periods import Source, within
+from tickloom.sources.periods import Source, all_of, within
 from tickloom.storage.workspace import materialize_measured
 
 # Ids recur across segments, so an instrument is both. The id leads because it sorts faster.
@@ -22,7 +22,7 @@ MINUTE = 60
 _LANE_TICKS = 2**16
 
 # A request of more days than this is first narrowed to the time that the feed covers.
-_LONG_REQUEST_DAYS = 400
+_LONG_REQUEST_DAYS = 31
 
 _BLOCK_KEY = (*INSTRUMENT, "whole", "by_day", "block")
 _SHORT_SPAN_SECONDS = 3600
@@ -148,10 +148,10 @@ def request_spans(requests: DataFrame, ticks: Source) -> DataFrame:
 
 
 def _within_feed(requests: DataFrame, ticks: Source) -> DataFrame:
-    """Keep open-ended requests from expanding over centuries. Only if there is one is the feed's range looked up."""
+    """Keep long requests from expanding beyond the feed. Only if there is one is the feed's range looked up."""
     if requests.where(F.datediff("end_time", "start_time") > _LONG_REQUEST_DAYS).isEmpty():
         return requests
-    feed = within(ticks, "ts", (None, None)).agg(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    feed = all_of(ticks).agg(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last")))
     return (
         requests.withColumn("feed", feed.scalar())
         .where("start_time <= feed.last AND end_time > feed.first")

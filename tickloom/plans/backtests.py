@@ -28,7 +28,8 @@ STRADDLE_ENTRY, STRADDLE_END, STRADDLE_STOP_PCT = "13:00:00", "14:55:00", 30
 
 
 def _backtester(tables: Tables) -> Backtester:
-    return Backtester(tables["watchlist"], tables["equity_bars"], tables.files("fo_bars"), tables["instrument_master"])
+    bars = tables.files("equity_bars"), tables.files("fo_bars")
+    return Backtester(tables["watchlist"], *bars, tables["instrument_master"])
 
 
 def _stored(

@@ -62,6 +62,12 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str], n_k
     return with_possible_match(rows, wanted, key, "_is_wanted", n_keys).where("_is_wanted").drop("_is_wanted")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str], n_keys: int) -> DataFrame:
+    """All rows whose key is in ``wanted``, and hardly any others. Beyond the largest sieve, a join follows."""
+    passed = possible_matches(rows, wanted, key, n_keys)
+    return passed if n_keys <= MAX_SIEVE_WORDS * _KEYS_PER_WORD else lookup_join(passed, wanted, key, "left_semi")
+
+
 def _sieve_shape(n_keys: int | None) -> tuple[int, int]:
     """The words of a sieve, and the bits that a key sets in one of them. A crowded sieve does better with fewer."""
     if not n_keys:

@@ -38,6 +38,10 @@ class TableFiles:
 Source = DataFrame | TableFiles
 
 
+def all_of(source: Source) -> DataFrame:
+    return source.read() if isinstance(source, TableFiles) else source
+
+
 def in_periods(moment: str, periods: Sequence[Period]) -> Column:
     return reduce(or_, (in_period(moment, *period) for period in periods), F.lit(False))
 
@@ -48,10 +52,8 @@ def within(source: Source, moment: str, *periods: Period, of_files: Column | boo
     ``of_files`` is a condition on ``_metadata`` that leaves whole files out.
     """
     condition = in_periods(moment, periods) & of_files
-    if not isinstance(source, TableFiles):
-        return source.where(condition)
-    whole = source.read()
-    if not periods or (None, None) in periods or not _holds_integers(whole, moment):
+    whole, is_bounded = all_of(source), periods and (None, None) not in periods
+    if not (isinstance(source, TableFiles) and is_bounded and _holds_integers(whole, moment)):
         return whole.where(condition)
     rows = source.read(**_range_options(source.spark, moment, periods)).where(condition)
     # A later filter that reached the scan would replace the range. Spark moves none below this one.
