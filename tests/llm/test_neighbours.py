@@ -7,6 +7,7 @@ from tests.llm.support import table
 from tests.support import rows_of
 from tickloom.llm.collisions import CollisionIndex
 from tickloom.llm.neighbours import nearest_neighbours
+from tickloom.llm.routing import route
 
 LAYOUT = "vec_id long, embedding array<float>, score string, shard string"
 
@@ -43,7 +44,19 @@ def test_recall_against_brute_force(spark, kind):
 def test_a_usual_query_verifies_only_a_share_of_the_vectors(kind, share):
     matrix = sample(kind)
     index = CollisionIndex(matrix, 20, 128, 0.95, seed=0)
-    assert np.median([len(index.verified(query)[0]) for query in matrix[:50]]) < share * len(matrix)
+    assert np.median([len(positions) for positions, _ in index.verified(matrix[:50])]) < share * len(matrix)
+
+
+@pytest.mark.parametrize(("kind", "share"), [("clusters", 0.15), ("uneven_norms", 1)])
+def test_a_query_skips_only_shards_without_a_true_neighbour(spark, kind, share):
+    matrix = sample(kind)
+    vectors = table(spark, "vec_id long, embedding array<float>", enumerate(matrix.tolist())).selectExpr(
+        "*", "size(embedding) AS dimensions"
+    )
+    indexed, asked = route(vectors, vectors.where("vec_id < 100"), 21, shard_size=150)
+    shard_of, visits = dict(rows_of(indexed, "vec_id", "shard")), set(rows_of(asked, "vec_id", "shard"))
+    assert {(at, shard_of[other]) for at in range(100) for other in np.argsort(-matrix @ matrix[at])[:21]} <= visits
+    assert len(visits) <= share * 100 * 20 and len(shard_of) == 3000 and max(np.bincount([*shard_of.values()])) < 190
 
 
 def test_ties_go_to_the_smaller_id_however_many_copies_there_are(spark):

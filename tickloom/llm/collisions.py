@@ -13,6 +13,8 @@ from statistics import NormalDist
 
 import numpy as np
 
+from tickloom.llm.vectors import unit_rows
+
 # Half a window, in radii.
 _HALF_WINDOW = 1.7
 _RADIUS_GROWTH = 2.0
@@ -21,9 +23,6 @@ _ROUNDING = 1e-12
 # The first radius reaches the last wanted neighbour for most of a sample of the vectors.
 _RADIUS_SAMPLE, _RADIUS_QUANTILE = 32, 0.75
 
-# Where each projection's window starts and ends.
-_Windows = tuple[np.ndarray, np.ndarray]
-
 
 class CollisionIndex:
     """Finds the ``k`` largest inner products among ``vectors``, none of which may be zero.
@@ -40,64 +39,59 @@ class CollisionIndex:
         directions = _random_directions(projections, vectors.shape[1] + 1, seed)
         self._directions = directions[:, :-1]
 
-        # The sorted arrays lie end to end, each shifted into a range of its own, so one search serves all.
-        self._reach = np.linalg.norm(directions, axis=1).max() + 1
-        self._shifts = 3 * self._reach * np.arange(projections)
-        projected = directions @ np.column_stack([self._scaled, lift]).T + self._shifts[:, None]
+        projected = directions @ np.column_stack([self._scaled, lift]).T
         order = np.argsort(projected, axis=1)
-        self._values = np.take_along_axis(projected, order, axis=1).ravel()
-        self._members = order.astype(np.min_scalar_type(len(vectors))).ravel()
-        self._starts = len(vectors) * np.arange(projections)
+        self._sorted = np.take_along_axis(projected, order, axis=1)
+        # Where each vector stands in each sorted array.
+        self._places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self._places, order, np.arange(len(vectors)), axis=1)
 
         chance = 2 * NormalDist().cdf(_HALF_WINDOW) - 1
         spread = sqrt(projections * chance * (1 - chance))
         self._threshold = min(int(projections * chance - NormalDist().inv_cdf(recall) * spread), projections)
-        sample = vectors[:: -(-len(vectors) // _RADIUS_SAMPLE)]
-        distances = [self._kth_distance(self._scaled @ _unit(vector)) for vector in sample]
+        sample = unit_rows(vectors[:: -(-len(vectors) // _RADIUS_SAMPLE)])
+        distances = list(map(self._kth_distance, sample @ self._scaled.T))
         self._first_radius = max(float(np.quantile(distances, _RADIUS_QUANTILE)), _MIN_RADIUS)
 
-    def search(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and exact inner products of the nearest vectors found; ties go to the earlier position."""
-        candidates, products = self.verified(query)
-        # A matrix product may round copies differently, so all that come close are scored row by row.
-        finalists = np.sort(candidates[products >= np.partition(products, -self._k)[-self._k] - _ROUNDING])
-        scores = (self._vectors[finalists] * query).sum(axis=1)
-        best = np.argsort(-scores, kind="stable")[: self._k]
-        return finalists[best], scores[best]
-
-    def verified(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the vectors that reach the threshold, each verified once, and their scaled products."""
-        direction = _unit(query)
-        centres = self._directions @ direction
-        collisions, windows, radius = 0, None, self._first_radius
-        is_verified, found, products = np.zeros(len(self._vectors), bool), [], []
-        while True:
-            wider = self._windows(centres, radius)
-            collisions, windows = self._widened(collisions, windows or (wider[0], wider[0]), wider), wider
-            found.append(np.flatnonzero((collisions >= self._threshold) & ~is_verified))
-            products.append(self._scaled.take(found[-1], axis=0) @ direction)
-            is_verified[found[-1]] = True
-            needed = self._kth_distance(np.concatenate(products))
-            if needed <= radius:
-                return np.concatenate(found), np.concatenate(products)
-            radius = min(_RADIUS_GROWTH * radius, needed + _ROUNDING)
-
-    def _windows(self, centres: np.ndarray, radius: float) -> _Windows:
-        edges = np.clip(centres[:, None] + np.array([-1, 1]) * _HALF_WINDOW * radius, -self._reach, self._reach)
-        return tuple(np.searchsorted(self._values, edges + self._shifts[:, None]).T)
-
-    def _widened(self, collisions: np.ndarray | int, windows: _Windows, wider: _Windows) -> np.ndarray:
-        """The counts for wider windows: from the entries that they gain, or from those left outside if fewer."""
-        (low, high), (new_low, new_high) = windows, wider
-        inside = (new_high - new_low).sum()
-        if inside - (high - low).sum() <= len(self._members) - inside:
-            return collisions + self._tally(np.append(new_low, high), np.append(low, new_high))
-        ends = self._starts + len(self._vectors)
-        return len(self._starts) - self._tally(np.append(self._starts, new_high), np.append(new_low, ends))
-
-    def _tally(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        entries = [self._members[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        return np.bincount(np.concatenate(entries), minlength=len(self._vectors))
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the positions and exact inner products of the nearest found; ties go to the earlier position."""
+        positions, scores = np.empty((len(queries), self._k), np.int64), np.empty((len(queries), self._k))
+        for at, (candidates, products) in enumerate(self.verified(queries)):
+            # A matrix product may round copies differently, so all that come close are scored row by row.
+            finalists = np.sort(candidates[products >= np.partition(products, -self._k)[-self._k] - _ROUNDING])
+            exact = (self._vectors[finalists] * queries[at]).sum(axis=1)
+            best = np.argsort(-exact, stable=True)[: self._k]
+            positions[at], scores[at] = finalists[best], exact[best]
+        return positions, scores
+
+    def verified(self, queries: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query, the positions that reach the threshold, each verified once, and their scaled products."""
+        units, radii = unit_rows(queries), np.full(len(queries), self._first_radius)
+        centres, is_verified = self._directions @ units.T, np.zeros((len(queries), len(self._vectors)), bool)
+        found = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+        waiting = list(range(len(queries)))
+        while asked := waiting:
+            is_new = (self._collisions(centres[:, asked], radii[asked]) >= self._threshold) & ~is_verified[asked]
+            is_verified[asked] |= is_new
+            waiting = []
+            for at, new in zip(asked, map(np.flatnonzero, is_new)):
+                products = np.append(found[at][1], self._scaled.take(new, axis=0) @ units[at])
+                found[at] = np.append(found[at][0], new), products
+                if (needed := self._kth_distance(products)) > radii[at]:
+                    radii[at] = min(_RADIUS_GROWTH * radii[at], needed + _ROUNDING)
+                    waiting.append(at)
+        return found
+
+    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """In how many of each query's windows each vector lies."""
+        shape, kind = (len(radii), len(self._vectors)), self._places.dtype
+        counts, offsets = np.zeros(shape, np.min_scalar_type(len(centres))), np.empty(shape, kind)
+        reach = _HALF_WINDOW * radii * [[-1], [1]]
+        for values, places, centre in zip(self._sorted, self._places, centres):
+            low, high = np.searchsorted(values, centre + reach).astype(kind)[:, :, None]
+            # A place before the window wraps around to a large unsigned number.
+            counts += (np.subtract(places, low, out=offsets) < high - low).view(np.uint8)
+        return counts
 
     def _kth_distance(self, products: np.ndarray) -> float:
         if len(products) < self._k:
@@ -110,8 +104,3 @@ def _random_directions(count: int, dimensions: int, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
     sets = [random.standard_normal((dimensions, min(dimensions, count - done))) for done in range(0, count, dimensions)]
     return np.vstack([np.linalg.qr(each).Q.T for each in sets]) * np.sqrt(random.chisquare(dimensions, (count, 1)))
-
-
-def _unit(vector: np.ndarray) -> np.ndarray:
-    scaled = vector / np.abs(vector).max()
-    return scaled / np.linalg.norm(scaled)

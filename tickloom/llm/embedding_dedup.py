@@ -8,7 +8,6 @@ of copies or close near copies all but surely draws a pivot, and the links in it
 
 from collections import defaultdict
 from collections.abc import Mapping
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from tickloom.llm.batches import batch_udf, nest, offsets_of
 from tickloom.llm.components import connected_components
 from tickloom.llm.documents import bounded_sample
 from tickloom.llm.pivot_cells import Pivots, join_cell
-from tickloom.llm.vectors import has_direction, matrix_of, unit_rows
+from tickloom.llm.vectors import has_direction, matrices_by_key, matrix_of, unit_rows
 from tickloom.relational.joins import lookup_join, spread
 from tickloom.relational.ordering import first_per_group
 from tickloom.storage.workspace import materialize
@@ -33,7 +32,6 @@ MIN_PIVOTS, MAX_PIVOTS = 32, 4_096
 _CELL = ("space", "cell")
 _TILE = (*_CELL, "block", "turn")
 _GUEST_BLOCKS = 4
-_SLAB_ROWS = 256
 
 # A cell's residents are cut into blocks, and its guests come in turns. In a shell, a resident is also a
 # guest of the blocks before its own.
@@ -45,7 +43,7 @@ _TILES = """inline(concat(
 
 
 def duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, cell_size: int = CELL_SIZE) -> DataFrame:
-    """Per ``vec_id``: its ``n_links``, the least id reachable as ``component_id``, and whether that is itself, ``kept``.
+    """Per ``vec_id``: its ``n_links``, the least id reachable as ``component_id``, and ``kept`` if that is its own.
 
     Two rows link if their ``label``s are equal and not null, and the cosine of their ``embedding``s, in double
     precision, is at least ``threshold``. No link is missed. Vectors of different lengths do not link, nor do
@@ -87,14 +85,11 @@ def _placed(usable: DataFrame, threshold: float, cell_size: int) -> DataFrame:
 
 def _places(pivots: Mapping[str, Pivots], spaces: pa.Array, embeddings: pa.Array) -> pa.Array:
     """The cells of a batch. A space that drew no pivot is a single shell."""
-    positions = defaultdict(list)
-    for at, space in enumerate(spaces.to_pylist()):
-        positions[space].append(at)
     homes, visitors, visited = np.zeros(len(spaces), np.int32), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for space in positions.keys() & pivots.keys():
-        for slab in map(np.array, batched(positions[space], _SLAB_ROWS)):
-            homes[slab], leaving, cells = pivots[space].place(unit_rows(matrix_of(embeddings.take(slab))))
-            visitors.append(slab[leaving])
+    for space, at, vectors in matrices_by_key(spaces, embeddings):
+        if space in pivots:
+            homes[at], leaving, cells = pivots[space].place(unit_rows(vectors))
+            visitors.append(at[leaving])
             visited.append(cells)
     visitors, visited = np.concatenate(visitors), np.concatenate(visited).astype(np.int32)
     visits = nest(offsets_of(np.bincount(visitors, minlength=len(spaces))), visited[np.argsort(visitors, stable=True)])

@@ -1,16 +1,22 @@
 """Approximate nearest neighbours by inner product.
 
-All vectors are dealt by id into shards of bounded size, and the queries into blocks. A task indexes
-one shard (:mod:`tickloom.llm.collisions`) and answers one block; a top-k merges the shards' answers.
-Copies of a vector have different ids, so they spread out like any others.
+The vectors are dealt into shards of bounded size, and each query goes to the shards that may hold one of its
+neighbours (:mod:`tickloom.llm.routing`). A task indexes a shard once (:mod:`tickloom.llm.collisions`) and streams
+its queries past that index a block at a time. A top-k merges the shards' answers.
 """
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.llm.batches import map_batches
 from tickloom.llm.collisions import CollisionIndex
+from tickloom.llm.routing import route
+from tickloom.llm.vectors import has_direction, matrix_of
 from tickloom.relational.joins import spread
 from tickloom.storage.workspace import materialize
 
@@ -18,9 +24,11 @@ NEIGHBOURS = 20
 PROJECTIONS = 128
 RECALL = 0.95
 SHARD_SIZE = 8_192
-BLOCK_SIZE = 16_384
 
-_TASK = ("shard", "block", "dimensions")
+# The collisions of so many queries are counted together, in tables that still fit a processor's cache.
+BLOCK_SIZE = 32
+
+_SHARD = ("dimensions", "shard")
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -45,41 +53,40 @@ def nearest_neighbours(
     if min(k, projections, shard_size, block_size) < 1 or not 0 < recall < 1:
         raise ValueError("counts and sizes must be at least 1, and recall between 0 and 1")
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (shard.num_rows and block.num_rows):
-            return _FOUND.empty_table()
-        shard = shard.sort_by("vec_id")
-        # One more than wanted, as the query itself may be among them.
-        index = CollisionIndex(_matrix(shard), k + 1, projections, recall, seed)
-        positions, scores = map(np.array, zip(*map(index.search, _matrix(block))))
-        query_ids = np.repeat(block["vec_id"].to_numpy(), positions.shape[1])
-        return pa.table([query_ids, shard["vec_id"].take(positions.ravel()), scores.ravel()], _FOUND)
-
-    indexed, asked = materialize(_usable(vectors), "vectors"), materialize(_usable(queries), "queries")
-    shards, blocks = indexed.count() // shard_size + 1, asked.count() // block_size + 1
-    indexed = spread(indexed.withColumns({"shard": _one_of(shards), "block": _each_of(blocks)}), *_TASK)
-    asked = spread(asked.withColumns({"shard": _each_of(shards), "block": _one_of(blocks)}), *_TASK)
-    tasks = indexed.groupBy(*_TASK).cogroup(asked.groupBy(*_TASK))
-    found = tasks.applyInArrow(search, "query_id long, vec_id long, score double").where("vec_id != query_id")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed_shard = None
+        for (*shard, is_query), parts in groupby(_uniform_parts(batches), key=_kind_of):
+            if not is_query:
+                members, indexed_shard = pa.Table.from_batches(parts), shard
+                # One more than wanted, as the query itself may be among them.
+                index = CollisionIndex(matrix_of(members["embedding"]), k + 1, projections, recall, seed)
+                ids = members["vec_id"].to_numpy()
+            elif shard == indexed_shard:
+                for block in (part.slice(at, block_size) for part in parts for at in range(0, len(part), block_size)):
+                    positions, scores = index.search(matrix_of(block["embedding"]))
+                    query_ids = np.repeat(block["vec_id"].to_numpy(), positions.shape[1])
+                    yield pa.record_batch([query_ids, ids[positions.ravel()], scores.ravel()], _FOUND)
+
+    indexed, asked = route(materialize(_usable(vectors), "vectors"), _usable(queries), k + 1, shard_size)
+    both = indexed.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True)))
+    in_order = spread(both, *_SHARD).sortWithinPartitions(*_SHARD, "is_query", "vec_id")
+    found = map_batches(in_order, search, "query_id long, vec_id long, score double").where("vec_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    # Spark orders NaN above infinity.
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0)
-    by_id = vectors.where(is_usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    by_id = vectors.where(F.isnotnull("vec_id") & has_direction()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     return by_id.agg(F.min("embedding").alias("embedding")).withColumn("dimensions", F.size("embedding"))
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count))
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _uniform_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches, cut wherever a shard's vectors or its queries end."""
+    for batch in batches:
+        kinds = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in (*_SHARD, "is_query")])
+        changes = np.flatnonzero(np.diff(kinds, axis=0).any(axis=1)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *changes.tolist(), len(batch)]))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
+def _kind_of(part: pa.RecordBatch) -> tuple:
+    return tuple(part[name][0].as_py() for name in (*_SHARD, "is_query"))

@@ -1,11 +1,17 @@
 """What the operators on embeddings share."""
 
+from collections import defaultdict
+from collections.abc import Hashable, Iterator
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SLAB_ROWS = 128
+
 
 def has_direction(embedding: Column | str = "embedding") -> Column:
     """Whether a vector is not null or zero, and has no null or non-finite component. Never null itself."""
@@ -19,6 +25,21 @@ def matrix_of(lists: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.
     return pc.list_flatten(lists).to_numpy().astype(kind, copy=False).reshape(len(lists), -1)
 
 
+def matrices_by_key(keys: pa.Array, lists: pa.Array) -> Iterator[tuple[Hashable, np.ndarray, np.ndarray]]:
+    """A batch in small slabs of (key, positions, matrix), where lists with equal keys have equal lengths."""
+    positions = defaultdict(list)
+    for at, key in enumerate(keys.to_pylist()):
+        positions[key].append(at)
+    for key, found in positions.items():
+        for slab in map(np.array, batched(found, _SLAB_ROWS)):
+            yield key, slab, matrix_of(lists.take(slab))
+
+
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, even where its square would overflow or vanish."""
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Non-zero rows at length 1. They are first scaled by a power of two, which is exact and prevents overflow."""
     scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1])
