@@ -123,12 +123,21 @@ def test_numbers_survive_or_are_flagged_and_kept_as_text(spark):
             assert (row.problems, function) == ([(0, "a", "inexact_number")], dict(name="add", unparsed_arguments=text))
 
 
-def test_a_conversation_of_any_length_is_one_record(spark):
+def test_a_conversation_of_thousands_of_turns_is_one_record(spark):
     turns = spark.range(2500).selectExpr("1 AS conv_id", "id * 6 AS turn", "'user' AS role", "string(id) AS text")
     (record,) = format_chats(turns, {}).collect()
     assert [message["content"] for message in json.loads(record.json)["messages"]] == list(map(str, range(2500)))
 
 
+def test_a_conversation_too_large_for_a_row_comes_whole_in_flagged_parts(spark):
+    rows = [(1, turn, "user", f"{turn:1000d}") for turn in range(-20, 80)] + [(2, 0, "user", "hi")]
+    *parts, small = sorted(format_chats(table(spark, LAYOUT, rows), {}, max_record_bytes=30_000).collect())
+    messages = [message for row in parts for message in json.loads(row.json)["messages"]]
+    assert [int(message["content"]) for message in messages] == list(range(-20, 80))
+    assert [row.problems for row in parts] == [[(turn, None, "too_large_for_a_row")] for turn in (-20, 5, 30, 55)]
+    assert small.valid and max(len(row.json) for row in parts) < 30_000
+
+
 def test_long_conversations_can_come_in_parts_and_rows_without_a_place_stand_alone(spark):
     rows = [(1, turn, "user", "hi") for turn in range(25)]
     rows += [(2, 0, "user", "one"), (2, 0, "user", "other"), (2, None, "user", None), (None, 0, "user", "lost")]

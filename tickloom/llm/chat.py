@@ -22,6 +22,9 @@ ROLES = ("system", "user", "assistant", "tool")
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
 REFERENCE = r"\$\{([\w.:-]+)\}"
 
+# A record is one row, which a task holds several times over. This is some fifteen million tokens.
+MAX_RECORD_BYTES = 64 * 1024**2
+
 _JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
 # A variant holds plain numbers of so many digits exactly, and all others in double precision.
 _EXACT_DIGITS = 38
@@ -29,7 +32,12 @@ _CALL = ["conv_id", "call_id"]
 _TURN = ["conv_id", "turn"]
 
 
-def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_record: int | None = None) -> DataFrame:
+def format_chats(
+    turns: DataFrame,
+    tools: Mapping[str, Mapping],
+    turns_per_record: int | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
     """One row per conversation: conv_id, part, n_messages, n_calls, ``problems``, ``valid`` and ``json``.
 
     ``tools`` holds the JSON Schema of each tool's arguments. A turn's calls are sorted so that each
@@ -41,13 +49,15 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_recor
     without conversation or turn, or that loses its turn to a different row, is a record of its own with a
     null ``part``. Arguments with a number that parsing would round are kept as text, as 'inexact_number'.
 
-    A conversation of any length is one record, its part 0. Where one may be too large for a single row, give
-    ``turns_per_record``: each so many turn numbers then start a new part, which a task of its own assembles.
+    A conversation is one record, its part 0, however many turns it has. To cut conversations on purpose, give
+    ``turns_per_record``: each so many turn numbers then start a new part. Otherwise only one with more than
+    ``max_record_bytes`` is shared out in parts. Nothing is lost, and each part has the problem 'too_large_for_a_row'.
     """
     if turns_per_record is not None and turns_per_record < 1:
         raise ValueError("a record holds at least one turn")
     accept_repeated_keys(turns.sparkSession)
-    rows = _placed(_standardised(turns))
+    standard = _standardised(turns)
+    rows = _placed(standard)
     is_result = (F.col("role") == "tool").eqNullSafe(True) & (F.size("tool_calls") == 0)
     others = _with_ordered_calls(rows.where(~is_result), tools)
     calls = others.where("aside IS NULL").select(*_TURN, F.posexplode("calls").alias("step", "call"))
@@ -58,7 +68,10 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_recor
     entries = _turn_entries(others)
     for more in (_result_entries(rows.where(is_result), links), _link_entries(links), _reference_entries(calls, links)):
         entries = entries.unionByName(more, allowMissingColumns=True)
-    return _records(entries, turns_per_record)
+    if turns_per_record:
+        return _records(entries, F.expr(f"turn div {turns_per_record}"), is_forced=F.lit(False))
+    sized = lookup_join(entries, materialize(_oversized(standard, max_record_bytes), "oversized"), "conv_id", "left")
+    return _records(sized, F.expr("coalesce((turn - first_turn) div stride, 0)"), is_forced=F.isnotnull("stride"))
 
 
 def _standardised(turns: DataFrame) -> DataFrame:
@@ -237,13 +250,24 @@ def _reference_entries(calls: DataFrame, links: DataFrame) -> DataFrame:
     return broken.select(*_TURN, _located(F.array(F.lit("unresolved_reference")), F.col("caller")).alias("problems"))
 
 
-def _records(entries: DataFrame, turns_per_record: int | None) -> DataFrame:
-    part = F.when(F.isnull("aside"), F.expr(f"turn div {turns_per_record}" if turns_per_record else "0L")).alias("part")
+def _oversized(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """The conversations that no row can hold, with their ``first_turn`` and the ``stride`` of turn numbers per part."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("role", "text", "tool_calls")))).alias("size")
+    sizes = rows.groupBy("conv_id").agg(size, F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"))
+    stride = f"ceil((double(last_turn) - first_turn + 1) / ceil(size / {max_bytes})) AS stride"
+    return sizes.where(F.col("size") > max_bytes).selectExpr("conv_id", "bigint(first_turn) AS first_turn", stride)
+
+
+def _records(entries: DataFrame, part: Column, is_forced: Column) -> DataFrame:
+    has_place = F.isnull("aside")
     message = F.when(F.isnotnull("message"), F.struct("turn", "step", "n_calls", "message"))
-    gathered = entries.groupBy("conv_id", part, "aside").agg(
+    gathered = entries.groupBy("conv_id", F.when(has_place, part).alias("part"), "aside").agg(
         F.sort_array(F.collect_set(message)).alias("messages"),
-        F.sort_array(F.flatten(F.collect_set("problems"))).alias("problems"),
+        F.flatten(F.collect_set("problems")).alias("problems"),
+        F.min(F.when(has_place & is_forced, F.col("turn"))).alias("turn"),
     )
+    forced = _located(_named(too_large_for_a_row=F.isnotnull("turn")), F.lit(None).cast("string"))
+    gathered = gathered.withColumn("problems", F.sort_array(F.concat("problems", forced)))
     return gathered.select(
         "conv_id",
         "part",
