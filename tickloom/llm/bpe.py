@@ -59,8 +59,7 @@ class Vocabulary:
     """A BPE vocabulary that encodes and decodes batches. The file is read once, where the job is submitted."""
 
     def __init__(self, path: str):
-        source = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(source)
+        spec = json.loads(Path(path).read_bytes())
         _check_supported(spec)
         model, ids = spec["model"], spec["model"]["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
@@ -74,7 +73,7 @@ class Vocabulary:
         specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._special_words = pa.array([_SPECIAL_MARK + token.encode() for token in specials], pa.binary())
         self._special_ids = pa.array([[number] for number in specials.values()], pa.list_(pa.int32()))
-        self._splitter = _WordSplitter(spec, Tokenizer.from_str(source), list(specials))
+        self._splitter = _WordSplitter(spec, list(specials))
 
         # Without a decoder, tokens are printed as they are listed, with a space between them.
         self._separator = b"" if spec["decoder"] else b" "
@@ -115,7 +114,10 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _WordSplitter:
     """Cuts texts into the words, as UTF-8, within which merges happen."""
 
-    def __init__(self, spec: dict, tokenizer: Tokenizer, specials: list[str]):
+    def __init__(self, spec: dict, specials: list[str]):
+        # Only the steps before the model are wanted, and the library would keep tens of megabytes for that.
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        tokenizer = Tokenizer.from_str(json.dumps(spec | no_model))
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._specials = sorted(specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, self._specials)) or '(?!)'})")
