@@ -1,6 +1,6 @@
-"""A random forest that Spark ML trains and that is then applied as plain conditional expressions."""
+"""A random forest that Spark ML trains and that is then applied by built-in array functions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,8 +29,25 @@ class Forest:
     trees: tuple[Split | float, ...]
 
     def scores(self, column: str) -> Column:
-        """The trees' mean for each feature array in the named array column, without exploding it."""
-        return F.expr(f"transform({column}, x -> ({' + '.join(map(_as_sql, self.trees))}) / {len(self.trees)}D)")
+        """The trees' mean for each feature array in the named array column, without exploding it.
+
+        The nodes are a table of constants that a short expression walks. As thousands of nested conditions, they
+        would take longer to plan than to apply.
+        """
+        nodes: list[tuple] = []
+        roots, depths = zip(*(_listed(tree, nodes) for tree in self.trees))
+        feature, value, low, high = map(_constants, zip(*nodes), ("int", "double", "int", "int"))
+
+        def score(x: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                return F.when(x[feature[node]] <= value[node], low[node]).otherwise(high[node])
+
+            def add_leaf(total: Column, root: Column) -> Column:
+                return total + value[F.aggregate(F.array_repeat(F.lit(0), max(depths)), root, descend)]
+
+            return F.aggregate(_constants(roots, "int"), F.lit(0.0), add_leaf) / len(roots)
+
+        return F.transform(column, score)
 
 
 def train_forest(examples: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = 0) -> Forest:
@@ -59,8 +76,16 @@ def _tree(nodes: Mapping[int, Row], number: int) -> Split | float:
     return Split(*test, _tree(nodes, node.leftChild), _tree(nodes, node.rightChild))
 
 
-def _as_sql(tree: Split | float) -> str:
-    """The leaf that a feature array ``x`` falls in."""
-    if not isinstance(tree, Split):
-        return f"{tree}D"
-    return f"if(x[{tree.feature}] <= {tree.threshold!r}D, {_as_sql(tree.low)}, {_as_sql(tree.high)})"
+def _listed(tree: Split | float, nodes: list[tuple]) -> tuple[int, int]:
+    """Append a tree's nodes as (feature, value, low, high), and return its root and depth. A leaf leads to itself."""
+    if isinstance(tree, Split):
+        (low, low_depth), (high, high_depth) = _listed(tree.low, nodes), _listed(tree.high, nodes)
+        nodes.append((tree.feature, tree.threshold, low, high))
+        return len(nodes) - 1, max(low_depth, high_depth) + 1
+    nodes.append((0, tree, len(nodes), len(nodes)))
+    return len(nodes) - 1, 0
+
+
+def _constants(values: Sequence[float], kind: str) -> Column:
+    """One literal that Spark folds into an array, in place of an expression per value."""
+    return F.split(F.lit(" ".join(map(repr, values))), " ").cast(f"array<{kind}>")
