@@ -22,7 +22,7 @@ from tickloom.operators.contracts import (
     option_chain,
     tradable_expiry,
 )
-from tickloom.relational.joins import lookup_join, possible_matches, spread
+from tickloom.relational.joins import lookup_join, selective_join, spread
 from tickloom.sources.periods import Source, within
 from tickloom.storage.workspace import materialize_measured
 
@@ -73,15 +73,16 @@ def with_option_prices(runs: DataFrame, plan: SlotPlan, fo_bars: Source) -> Data
     of a popular slot are salted, and its prices are copied once per salt. Few of all option bars are ever at
     the money, so the plan narrows the bar table during its scan, before anything of it is shuffled.
     """
-    contract_day, salts = ["name", "trade_date"], F.ceil(F.col("sharers") / _RUNS_PER_SALT)
-    bars = within(fo_bars, "datetime", whole_days(plan.first_day, plan.last_day)).where(has_prices())
-    picked = plan.slots.selectExpr("explode(contracts) AS name", "trade_date")
-    dated = bars.withColumn("trade_date", F.to_date("datetime"))
-    candidates = possible_matches(dated, picked, contract_day, plan.n_slots * plan.n_series)
-
+    salts = F.ceil(F.col("sharers") / _RUNS_PER_SALT)
     strikes = plan.slots.groupBy(*_STRIKE_DAY, "contracts").agg(F.max(salts).alias("salts"))
     wanted = strikes.selectExpr(*_STRIKE_DAY, "salts", "posexplode(contracts) AS (series, name)")
-    paths = price_paths(lookup_join(candidates, wanted, contract_day), [*_STRIKE_DAY, "salts"], plan.n_series)
+    paths = (
+        within(fo_bars, "datetime", whole_days(plan.first_day, plan.last_day))
+        .where(has_prices())
+        .withColumn("trade_date", F.to_date("datetime"))
+        .transform(selective_join, wanted, ["name", "trade_date"], plan.n_slots * plan.n_series)
+        .transform(price_paths, [*_STRIKE_DAY, "salts"], plan.n_series)
+    )
     copies = paths.selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
     salted, key = runs.withColumn("salt", F.pmod(F.xxhash64("config_id"), salts)), [*_STRIKE_DAY, "salt"]
     # Rows that carry a day of prices are too wide to be worth broadcasting.

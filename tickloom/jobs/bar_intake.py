@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import screen_keys
-from tickloom.relational.screening import accepted, rejected
+from tickloom.relational.screening import rejected
 from tickloom.sources.periods import Period, Source, TableFiles, in_periods, within
 from tickloom.storage.store import StoredTable, run_together
-from tickloom.storage.workspace import cached
+from tickloom.storage.workspace import cached, measure
 
 # A file that is rewritten under its old name counts as new.
 _FILE_VERSION = ("_metadata.file_path", "_metadata.file_size", "unix_micros(_metadata.file_modification_time) AS at")
@@ -48,35 +48,36 @@ class BarIntake:
         self,
         sources: Sequence[Source],
         periods: Sequence[Period],
-        *consumers: Callable[[DataFrame], object],
+        store: Callable[[DataFrame], DataFrame],
+        is_wanted: Column | bool = True,
         combine: Callable[..., DataFrame] = lambda only: only,
-    ) -> list:
-        """Give the periods' valid bars to each consumer, set the others aside, and return the consumers' results.
+    ) -> tuple[DataFrame, int]:
+        """Hand the periods' valid and wanted bars to ``store``, and return its result and how many it was offered.
 
         Every file is scanned once, and ``combine`` makes one frame of several sources. A file is listed as screened
         only when its rejects are committed, so a rerun after a stop misses none, and it adds none twice.
         """
         readings = [self._read(source, periods) for source in sources]
         with cached(screen_keys(combine(*(reading.bars for reading in readings)))) as screened:
-            rejects = rejected(screened).withColumn("trade_date", F.to_date("datetime"))
-            # This also fills the cache, before several jobs want it at once.
-            n_rejects, first_day, last_day = rejects.agg(F.count("*"), F.min("trade_date"), F.max("trade_date")).first()
+            is_offered, day = F.isnull("reason") & is_wanted, F.when(F.isnotnull("reason"), F.to_date("datetime"))
+            counts = F.count_if(is_offered), F.count("reason")
+            n_offered, n_rejects, *days = measure(screened, *counts, F.min(day), F.max(day))
 
             def set_aside() -> None:
                 if n_rejects or not self.quarantine.exists():
                     is_untimed = F.isnull("trade_date") & reduce(or_, (reading.may_be_new for reading in readings))
-                    is_of_these_days = F.col("trade_date").between(first_day, last_day)
-                    self.quarantine.append_missing(rejects, among=is_untimed | is_of_these_days)
+                    rejects = rejected(screened).withColumn("trade_date", day)
+                    self.quarantine.append_missing(rejects, among=is_untimed | F.col("trade_date").between(*days))
                 if new_files := [reading.new_files for reading in readings if reading.new_files is not None]:
                     self.screened_files.append(reduce(DataFrame.union, new_files).coalesce(1))
 
-            valid = accepted(screened).drop("source_file")
-            return run_together(self.spark, set_aside, *(partial(consume, valid) for consume in consumers))[1:]
+            offered = screened.where(is_offered).drop("reason", "source_file")
+            return run_together(self.spark, partial(store, offered), set_aside)[0], n_offered
 
     def _read(self, source: Source, periods: Sequence[Period]) -> _Reading:
-        is_wanted = in_periods("datetime", periods) | F.isnull("datetime")
+        is_due = in_periods("datetime", periods) | F.isnull("datetime")
         if not isinstance(source, TableFiles):
-            bars = source.where(is_wanted).withColumn("source_file", F.lit(None).cast("string"))
+            bars = source.where(is_due).withColumn("source_file", F.lit(None).cast("string"))
             return _Reading(bars, None, F.isnull("source_file"))
 
         whole, path = source.read(), F.col("_metadata.file_path")
@@ -88,7 +89,7 @@ class BarIntake:
         new = files.toArrow()
         names = new["file_path"].to_pylist()
         is_new = path.isin(names) if 0 < len(names) < len(paths) else F.lit(bool(names))
-        scans = whole.where(is_new & is_wanted), within(source, "datetime", *periods, of_files=~is_new)
+        scans = whole.where(is_new & is_due), within(source, "datetime", *periods, of_files=~is_new)
         bars = DataFrame.union(*(rows.withColumn("source_file", path) for rows in scans))
         may_be_new = F.col("source_file").between(min(names), max(names)) if names else F.lit(False)
         return _Reading(bars, self.spark.createDataFrame(new) if names else None, may_be_new)

@@ -69,21 +69,18 @@ class OptionBarStore:
         Of the files that an earlier append has seen, only that period is read. Bars that the store holds, copies
         and unfinished versions count as skipped. Rows without a time or a valid name go to the ``quarantine`` table.
         """
-        is_option, period = ~bars.is_future(F.col("name")), (cutoff or date.min, until or date.max)
 
-        def add_missing(valid: DataFrame) -> int:
-            new = bars.finished_bars(valid.where(is_option))
+        def add_missing(options: DataFrame) -> DataFrame:
+            new = bars.finished_bars(options)
             if self.table.exists():
                 # Parquet skips row groups by a date, but not by a time without zone.
-                of_days = F.col("date").between(*(F.to_date(wall_clock(day)) for day in period))
-                stored = _stored_period(self.table, cutoff, until).where(of_days)
+                days = (F.to_date(wall_clock(day)) for day in (cutoff or date.min, until or date.max))
+                stored = _stored_period(self.table, cutoff, until).where(F.col("date").between(*days))
                 new = new.join(stored, list(bars.BAR_KEY), "left_anti")
-            enriched = bars.enrich_option_bars(new, master).withColumn("trade_month", month_of("date"))
-            return self.table.append(enriched).count()
+            return self.table.append(bars.enrich_option_bars(new, master).withColumn("trade_month", month_of("date")))
 
-        added, offered = self._intake.admit(
-            [fo_bars], [(cutoff, until)], add_missing, lambda valid: valid.where(is_option).count()
-        )
+        written, offered = self._intake.admit([fo_bars], [(cutoff, until)], add_missing, ~bars.is_future(F.col("name")))
+        added = written.count()
         report = AppendReport(added, skipped=offered - added)
         self.table.report(**report._asdict())
         return report

@@ -12,6 +12,9 @@ from tickloom.storage.workspace import is_local
 # if nobody has counted the keys, and at most the second otherwise.
 SIEVE_WORDS, MAX_SIEVE_WORDS = 2**20, 2**22
 
+# So many narrow rows are broadcast as they are, which takes no more memory than a sieve.
+MAX_BROADCAST_ROWS = 200_000
+
 SALTS = "_salts"
 
 _KEYS_PER_WORD = 3
@@ -68,6 +71,13 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str], n_key
     return passed if n_keys <= MAX_SIEVE_WORDS * _KEYS_PER_WORD else lookup_join(passed, wanted, key, "left_semi")
 
 
+def selective_join(facts: DataFrame, wanted: DataFrame, key: Sequence[str], n_wanted: int) -> DataFrame:
+    """An inner join to at most ``n_wanted`` narrow rows, which shuffles hardly any of the ``facts`` that it drops."""
+    if n_wanted <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(wanted), list(key))
+    return lookup_join(possible_matches(facts, wanted, key, n_wanted), wanted, key)
+
+
 def _sieve_shape(n_keys: int | None) -> tuple[int, int]:
     """The words of a sieve, and the bits that a key sets in one of them. A crowded sieve does better with fewer."""
     if not n_keys:

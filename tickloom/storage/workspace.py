@@ -1,9 +1,9 @@
 """Working folders and intermediate results, kept where every executor can reach them."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,9 +49,18 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
 def materialize_measured(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, tuple]:
     """:func:`materialize`, and the values of some ``aggregates``, which are taken as the rows pass and cost no job."""
+    return _observed(rows, aggregates, partial(materialize, label=label))
+
+
+def measure(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The values of some ``aggregates``, from one pass without a shuffle. Cached ``rows`` are filled in by it."""
+    return _observed(rows, aggregates, lambda passing: passing.select().write.save(format="noop", mode="overwrite"))[1]
+
+
+def _observed(rows: DataFrame, aggregates: Sequence[Column], action: Callable[[DataFrame], object]) -> tuple:
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.struct(*aggregates).alias("values")), label)
-    return stored, tuple(observation.get["values"])
+    result = action(rows.observe(observation, F.struct(*aggregates).alias("values")))
+    return result, tuple(observation.get["values"])
 
 
 @contextmanager
