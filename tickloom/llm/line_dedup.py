@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import evaluated_once
 from tickloom.llm.documents import DOCUMENT, wrap
 from tickloom.llm.repeats import Span, marked_as_later, remove_spans, spans_by_document
-from tickloom.relational.joins import lookup_join, possible_matches
-from tickloom.storage.workspace import materialize
+from tickloom.relational.joins import likely_matches, lookup_join
+from tickloom.storage.workspace import materialize, materialize_measured
 
 WINDOW_LINES = 2
 MIN_LINES = 2
 MAX_LINES = 16
 
 _PLACE = [*DOCUMENT, "start"]
+# The shortest chunks are runs as well, and must not pass for repeats of themselves.
+_HASH = ["is_chunk", "hash"]
 _BLANK_LINES = re.compile(r"\s*(?:\Z|\n)|")
 
 
@@ -44,12 +46,16 @@ def remove_repeated_lines(
     cut = _cut_texts(rows, window_lines, min_lines, max_lines)
     runs = _runs(min_lines)
     outline = materialize(_blocks(cut, f"concat({_CHUNKS}, {runs})").drop("content", "end"), "line-hashes")
+    recurring, (n_hashes,) = materialize_measured(_recurring(outline), "recurring", F.count("*"))
+    by_chunk = _later_by_content(likely_matches(_blocks(cut, _CHUNKS), recurring, _HASH, n_hashes), "chunk")
 
-    by_chunk = spans_by_document(_repeated(_blocks(cut, _CHUNKS), outline.where("is_chunk")), "chunk")
     # A run inside a removed chunk also lies in that chunk's first occurrence, so no repeat is lost with it.
     gone = by_chunk.selectExpr(*DOCUMENT, "explode(chunk.start) AS within")
-    rest = lookup_join(outline.where("NOT is_chunk"), gone, [*DOCUMENT, "within"], "left_anti")
-    by_lines = spans_by_document(_repeated(_blocks(cut, runs), rest), "lines")
+    suspects = likely_matches(outline.where("NOT is_chunk"), recurring, _HASH, n_hashes)
+    rest = materialize(lookup_join(suspects, gone, [*DOCUMENT, "within"], "left_anti"), "remaining-runs")
+    undecided = lookup_join(rest, _recurring(rest), _HASH, "left_semi").select(_PLACE)
+    undecided, (n_runs,) = materialize_measured(undecided, "undecided-runs", F.count("*"))
+    by_lines = _later_by_content(likely_matches(_blocks(cut, runs), undecided, _PLACE, n_runs), "lines")
     return remove_spans(rows, by_chunk, by_lines, _in_characters)
 
 
@@ -115,12 +121,14 @@ def _hash_of(content: str) -> Column:
     return F.xxhash64(content)
 
 
-def _repeated(blocks: DataFrame, outline: DataFrame) -> DataFrame:
-    """Of the ``blocks`` that the ``outline`` lists by place and hash, those whose bytes have occurred before."""
-    recurring = outline.groupBy("hash").count().where("count > 1")
-    suspects = materialize(lookup_join(outline, recurring, "hash", "left_semi").select(_PLACE), "suspects")
-    contents = lookup_join(possible_matches(blocks, suspects, _PLACE), suspects, _PLACE, "left_semi")
-    return marked_as_later(materialize(contents, "contents"), ["hash", "content"]).where("is_later")
+def _recurring(outline: DataFrame) -> DataFrame:
+    return outline.groupBy(_HASH).count().where("count > 1").select(_HASH)
+
+
+def _later_by_content(blocks: DataFrame, name: str) -> DataFrame:
+    """Per document, the spans of the ``blocks`` whose bytes have occurred before."""
+    marked = marked_as_later(materialize(blocks.drop("is_chunk", "within"), "contents"), ["hash", "content"])
+    return spans_by_document(marked.where("is_later"), name)
 
 
 def _in_characters(text: str, *passes: list[Span]) -> tuple[list[Span], ...]:
