@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import abusive, by_id, prose, table
+from tests.llm.support import abusive, by_id, documents, prose, table
 from tests.support import rows_of
 from tickloom.llm import queries
 from tickloom.llm.corpus import Corpus
@@ -89,6 +89,24 @@ def test_no_documents_give_no_rows(spark, corpus, stage):
     assert dict(corpus_pipeline.STAGES)[stage](spark, corpus.documents().limit(0), corpus.folder).collect() == []
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_each_stage_reaches_the_end_of_a_very_long_text(spark, corpus, tokenizer, stage):
+    dice = random.Random(2)
+    long, block = prose(dice, 10_000), prose(dice, 8)
+    texts, expected = {
+        "toxicity": ([long, long + "".join(abusive(dice, prose(dice, 1)) for _ in range(10_000))], [long]),
+        "line_dedup": ([block, f"{long}\n{block}"], [block, f"{long}\n"]),
+        "simhash_near_dedup": ([long, f"{long} more", long + block * 999], [long, long + block * 999]),
+        "secret_scans": ([f"{long} {KEY}"], [f"{long} [REDACTED]"]),
+        "best_fit_packing": ([long], None),
+    }[stage]
+    result = dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, texts), corpus.folder)
+    if expected:
+        assert [row.text for row in by_id(result)] == expected
+    else:
+        assert rows_of(result, "sum(length)") == [(len(tokenizer.encode(long, add_special_tokens=False)) + 1,)]
+
+
 def test_token_digests_of_the_sample_equal_the_library(spark, data_root, tokenizer):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()

@@ -113,3 +113,8 @@ def test_null_and_repeated_ids(spark):
     groups = rows_of(simhash.duplicate_groups(docs), "doc_id", "component_id")
     assert groups == [(None, None), (None, None), (None, 7), (7, 7), (7, 7), (7, 7)]
     assert rows_of(simhash.drop_near_duplicates(docs)) == [(None, "d e f"), (7, "a b c"), (7, "g h i")]
+
+
+def test_no_documents_give_no_groups(spark):
+    groups = simhash.duplicate_groups(table(spark, "doc_id long, text string", []))
+    assert groups.collect() == [] and groups.columns == ["doc_id", "fingerprint", "component_id"]
