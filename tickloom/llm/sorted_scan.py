@@ -6,14 +6,22 @@ row exceeds one edit everywhere, the whole range of words with that prefix is sk
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
-from os.path import commonprefix
+from itertools import pairwise, product
 
 # Within one edit, only three cells of a row matter: the edits from the candidate's prefix to the query's
-# prefixes that are one shorter, as long and one longer.
-Band = tuple[int, int, int]
+# prefixes that are one shorter, as long and one longer. Two stands for any more, so a row is one of 27 bands.
+_BANDS = list(product(range(3), repeat=3))
+_EQUAL_PREFIXES, _OUT_OF_REACH = _BANDS.index((1, 0, 1)), _BANDS.index((2, 2, 2))
 
-_BAND_OF_EQUAL_PREFIXES = (1, 0, 1)
+
+def _next_band(band: tuple[int, int, int], differs: tuple[bool, bool, bool]) -> int:
+    """The row for one more code point, given whether it differs from the query's at the end of each prefix."""
+    shorter = min(band[0] + differs[0], band[1] + 1, 2)
+    level = min(band[1] + differs[1], band[2] + 1, shorter + 1, 2)
+    return _BANDS.index((shorter, level, min(band[2] + differs[2], level + 1, 2)))
+
+
+_NEXT_BANDS = [{differs: _next_band(band, differs) for differs in product((False, True), repeat=3)} for band in _BANDS]
 
 
 def near_pairs(words: Sequence[str]) -> Iterator[tuple[int, int]]:
@@ -21,34 +29,38 @@ def near_pairs(words: Sequence[str]) -> Iterator[tuple[int, int]]:
     shared = [0, *(shared_length(*neighbours) for neighbours in pairwise(words))]
     range_ends = _next_smaller(shared)
     for first, query in enumerate(words):
-        padded, rows = (None, *query, None, None, None), [_BAND_OF_EQUAL_PREFIXES] * (len(query) + 1)
+        padded, rows = ("", *query, "", "", ""), [_EQUAL_PREFIXES] * (len(query) + 1)
         at = first + 1
         while at < len(words):
             if shared[at] >= len(rows):
                 at = range_ends[at]
                 continue
             del rows[shared[at] + 1 :]
-            surplus = len(query) - len(words[at])
-            if _extend(rows, words[at], padded) and abs(surplus) <= 1 and rows[-1][surplus + 1] == 1:
-                yield first, at
+            if _extend(rows, words[at], padded):
+                surplus = len(query) - len(words[at])
+                if abs(surplus) <= 1 and _BANDS[rows[-1]][surplus + 1] == 1:
+                    yield first, at
             at += 1
 
 
 def shared_length(word: str, other: str) -> int:
     """The length of the longest common prefix."""
-    return len(commonprefix([word, other]))
+    for at, (letter, counterpart) in enumerate(zip(word, other)):
+        if letter != counterpart:
+            return at
+    return min(len(word), len(other))
 
 
-def _extend(rows: list[Band], candidate: str, padded_query: Sequence[str | None]) -> bool:
+def _extend(rows: list[int], candidate: str, padded: Sequence[str]) -> bool:
     """Append the candidate's missing rows for as long as they stay within one edit, and tell whether all do."""
-    for depth in range(len(rows) - 1, len(candidate)):
-        letter, (shorter, level, longer) = candidate[depth], rows[-1]
-        shorter = min(shorter + (letter != padded_query[depth]), level + 1)
-        level = min(level + (letter != padded_query[depth + 1]), shorter + 1, longer + 1)
-        longer = min(longer + (letter != padded_query[depth + 2]), level + 1)
-        if min(shorter, level, longer) > 1:
+    band, depth = rows[-1], len(rows) - 1
+    while depth < len(candidate):
+        letter = candidate[depth]
+        band = _NEXT_BANDS[band][letter != padded[depth], letter != padded[depth + 1], letter != padded[depth + 2]]
+        if band == _OUT_OF_REACH:
             return False
-        rows.append((shorter, level, longer))
+        rows.append(band)
+        depth += 1
     return True
 
 

@@ -39,9 +39,12 @@ def word_occurrences(docs: DataFrame, pattern: str = WORD) -> DataFrame:
 
     Null and empty texts give no rows, and a repeated document gives its rows again.
     """
-    lowered = F.translate(clean_text(), ascii_uppercase, ascii_lowercase)
-    words = docs.select("doc_id", F.explode_outer(F.regexp_extract_all(lowered, F.lit(pattern), 0)).alias("word"))
-    return words.where("word IS NOT NULL")
+    run, runs = F.col("run"), F.regexp_extract_all(clean_text(), F.lit(pattern), 0)
+    # Spark would lower-case the letters beyond ASCII as well.
+    is_ascii = F.octet_length(run) == F.length(run)
+    word = F.when(is_ascii, F.lower(run)).otherwise(F.translate(run, ascii_uppercase, ascii_lowercase))
+    found = docs.select("doc_id", F.explode_outer(runs).alias("run"))
+    return found.where(run.isNotNull()).select("doc_id", word.alias("word"))
 
 
 def group_spellings(
