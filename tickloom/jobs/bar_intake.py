@@ -86,10 +86,11 @@ class BarIntake:
         files = self.spark.read.format("binaryFile").load(paths).selectExpr(*_FILE_VERSION)
         if self.screened_files.exists():
             files = files.join(self.screened_files.read(), files.columns, "left_anti")
-        new = files.toArrow()
-        names = new["file_path"].to_pylist()
-        is_new = path.isin(names) if 0 < len(names) < len(paths) else F.lit(bool(names))
-        scans = whole.where(is_new & is_due), within(source, "datetime", *periods, of_files=~is_new)
-        bars = DataFrame.union(*(rows.withColumn("source_file", path) for rows in scans))
-        may_be_new = F.col("source_file").between(min(names), max(names)) if names else F.lit(False)
-        return _Reading(bars, self.spark.createDataFrame(new) if names else None, may_be_new)
+        new = [name for (name,) in files.select("file_path").collect()]
+        if not new:
+            return _Reading(within(source, "datetime", *periods).withColumn("source_file", path), None, F.lit(False))
+        bars = whole.where(is_due).withColumn("source_file", path)
+        if len(new) < len(paths):
+            known = within(source, "datetime", *periods, of_files=~path.isin(new))
+            bars = bars.where(F.col("source_file").isin(new)).union(known.withColumn("source_file", path))
+        return _Reading(bars, files, F.col("source_file").between(min(new), max(new)))

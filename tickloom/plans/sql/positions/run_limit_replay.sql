@@ -18,10 +18,10 @@ WITH fills AS (
     GROUP BY ALL
 ), marks AS (
     SELECT subscriber_id, run_counter, trade_date, check_ts,
-           sum(cash + net * if(ts::DATE = trade_date, price, fill_price))::DECIMAL(18, 2) AS mark
+           sum(cash + net * coalesce(price, fill_price))::DECIMAL(18, 2) AS mark
     FROM held h
     ASOF LEFT JOIN {{instant_prices}} p
-        ON p.segment = h.segment AND p.instrument_id = h.instrument_id AND ts <= check_ts
+        ON p.segment = h.segment AND p.instrument_id = h.instrument_id AND ts::DATE = trade_date AND ts <= check_ts
     GROUP BY ALL
 ), limits AS (
     SELECT s.id AS subscriber_id, target, stop_loss
