@@ -86,11 +86,12 @@ class BarIntake:
         files = self.spark.read.format("binaryFile").load(paths).selectExpr(*_FILE_VERSION)
         if self.screened_files.exists():
             files = files.join(self.screened_files.read(), files.columns, "left_anti")
-        new = [name for (name,) in files.select("file_path").collect()]
+        versions = files.toArrow()
+        new = versions["file_path"].to_pylist()
         if not new:
             return _Reading(within(source, "datetime", *periods).withColumn("source_file", path), None, F.lit(False))
         bars = whole.where(is_due).withColumn("source_file", path)
         if len(new) < len(paths):
             known = within(source, "datetime", *periods, of_files=~path.isin(new))
             bars = bars.where(F.col("source_file").isin(new)).union(known.withColumn("source_file", path))
-        return _Reading(bars, files, F.col("source_file").between(min(new), max(new)))
+        return _Reading(bars, self.spark.createDataFrame(versions), F.col("source_file").between(min(new), max(new)))
