@@ -41,7 +41,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, dimensions, threshold,
 
 def test_a_vector_visits_few_cells_and_every_close_pair_meets_once():
     units = unit_rows(np.random.default_rng(1).normal(size=(3000, 3)))
-    homes, visitors, visited = Pivots(units[:60], 0.998).place(units)
+    homes, visitors, visited, *_ = Pivots(units[:60], 0.998).place(units)
     visits = set(zip(visitors, visited))
     pairs = np.argwhere(np.triu(units @ units.T >= 0.998, 1))
     meetings = {int(homes[a] == homes[b]) + ((a, homes[b]) in visits) + ((b, homes[a]) in visits) for a, b in pairs}
@@ -58,6 +58,43 @@ def test_a_hot_group_lies_in_one_core_and_visits_no_shell(spark):
     assert core < 0 and visits == 0 and placed.where(f"array_contains(visits, {core})").isEmpty()
 
 
+def at_cosine(cosine: float, axis: int) -> np.ndarray:
+    """A unit vector with that cosine to the first axis."""
+    return cosine * np.eye(64)[0] + np.sqrt(1 - cosine**2) * np.eye(64)[axis]
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Collects the ids of the vectors that are sent to tiles, once for each tile."""
+    ids, tiles = [], embedding_dedup._tiles
+
+    def recorded(members):
+        ids.extend(row.vec_id for row in tiles(members).select("vec_id").collect())
+        return tiles(members)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", recorded)
+    return ids
+
+
+def test_copies_are_compared_as_one_vector_and_count_as_many(spark, compared):
+    dice = np.random.default_rng(3)
+    drawn = np.concatenate([np.arange(300), dice.zipf(1.3, 1200) % 300])
+    vectors, labels = dice.normal(size=(300, 5))[drawn], drawn % 2
+    found = duplicate_vectors(frame(spark, vectors, labels), cell_size=5)
+    assert rows_of(found) == by_all_pairs(vectors, labels, THRESHOLD)
+    assert max(compared) < 300
+
+
+@pytest.mark.parametrize("cosine, needs_comparing", [(0.95, False), (0.9, False), (THRESHOLD, True)])
+def test_tight_groups_side_by_side_are_compared_only_at_the_threshold(spark, compared, cosine, needs_comparing):
+    dice = np.random.default_rng(4)
+    vectors, labels = dice.normal(size=(900, 64)), np.zeros(900, int)
+    vectors[:600] = np.repeat([at_cosine(1, 1), at_cosine(cosine, 1)], 300, axis=0) + vectors[:600] * 0.002
+    found = duplicate_vectors(frame(spark, vectors, labels), cell_size=50)
+    assert rows_of(found) == by_all_pairs(vectors, labels, THRESHOLD)
+    assert (min(compared) < 600) == needs_comparing
+
+
 def test_odd_rows_and_an_empty_table(spark):
     one, nan, inf = [1.0, 0.0], float("nan"), float("inf")
     unusable = [(one, None), (None, 1), ([], 1), ([0.0, 0.0], 1), ([1.0, None], 1), ([1.0, nan], 1), ([inf, 0.0], 1)]

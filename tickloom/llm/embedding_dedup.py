@@ -2,8 +2,9 @@
 
 Sampled pivots divide each label's vectors into cells, and a vector near a boundary is copied to the cells
 beyond it (:mod:`tickloom.llm.pivot_cells`). Cells are then joined independently. A large cell is cut into
-tiles of bounded size, and a tile returns one count and one link per vector, never its pairs. A large group
-of copies or close near copies all but surely draws a pivot, and the links in its core are only counted.
+tiles of bounded size, and a tile returns one count and one link per vector, never its pairs. Exact copies
+take part as one vector with a weight. A large group of close near copies all but surely draws a pivot, and
+its links, within it and to the vectors around it, are mostly counted without a comparison.
 """
 
 from collections import defaultdict
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import batch_udf, nest, offsets_of
 from tickloom.llm.components import connected_components
 from tickloom.llm.documents import bounded_sample
-from tickloom.llm.pivot_cells import Pivots, join_cell
+from tickloom.llm.pivot_cells import Pivots, join_cell, reach_bounds
 from tickloom.llm.vectors import has_direction, matrices_by_key, matrix_of, unit_rows
 from tickloom.relational.joins import lookup_join, spread
 from tickloom.relational.ordering import first_per_group
@@ -29,6 +30,7 @@ CELL_SIZE = 4_096
 # One pivot is drawn per cell size of vectors, within these bounds. They decide the work, never the result.
 MIN_PIVOTS, MAX_PIVOTS = 32, 4_096
 
+_VALUE = ("space", "embedding")
 _CELL = ("space", "cell")
 _TILE = (*_CELL, "block", "turn")
 _GUEST_BLOCKS = 4
@@ -46,23 +48,33 @@ def duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, cell_siz
     """Per ``vec_id``: its ``n_links``, the least id reachable as ``component_id``, and ``kept`` if that is its own.
 
     Two rows link if their ``label``s are equal and not null, and the cosine of their ``embedding``s, in double
-    precision, is at least ``threshold``. No link is missed. Vectors of different lengths do not link, nor do
-    those that are null or zero or have a null or non-finite component. A repeated id counts once, with the
-    least of its usable rows. Rows without an id give no row, other columns are ignored, and no rows give none.
+    precision, is at least ``threshold``. No link is missed, and equal vectors link at any threshold. Vectors of
+    different lengths do not link, nor do those that are null or zero or have a null or non-finite component.
+    A repeated id counts once, with the least of its usable rows. Rows without an id give no row, other columns
+    are ignored, and no rows give none.
     """
     if not -1 <= threshold <= 1 or cell_size < 1:
         raise ValueError("the threshold is a cosine, and a cell holds at least one vector")
     rows = materialize(_one_per_id(vectors), "vectors")
-    placed = materialize(_placed(rows.where("space IS NOT NULL"), threshold, cell_size), "cells")
-    links = materialize(_links(placed, threshold, cell_size), "links")
+    distinct = rows.where("space IS NOT NULL").groupBy(*_VALUE)
+    originals = materialize(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "originals")
+    members = _members(materialize(_placed(originals, threshold, cell_size), "cells"), threshold, cell_size)
+    links = materialize(_compared_links(members, threshold).union(_counted_links(members)), "links")
     roots = connected_components(links.selectExpr("vec_id AS node", "leader AS other"))
-    facts = (
-        rows.selectExpr("vec_id", "0L AS n_links", "vec_id AS leader")
+    groups = (
+        originals.selectExpr("vec_id AS original", "copies - 1 AS n_links", "vec_id AS leader")
         .union(links.selectExpr("vec_id", "n_links", "vec_id"))
         .union(roots.selectExpr("node", "0L", "root"))
+        .groupBy("original")
+        .agg(F.sum("n_links").alias("n_links"), F.min("leader").alias("leader"))
+    )
+    copied = originals.where("copies > 1").selectExpr(*_VALUE, "vec_id AS original")
+    ids = lookup_join(rows, copied, _VALUE, "left").selectExpr("vec_id", "coalesce(original, vec_id) AS original")
+    return (
+        lookup_join(ids, groups, "original", "left")
+        .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "coalesce(leader, vec_id) AS component_id")
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
-    grouped = facts.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"), F.min("leader").alias("component_id"))
-    return grouped.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
@@ -73,50 +85,88 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
 
 
 def _placed(usable: DataFrame, threshold: float, cell_size: int) -> DataFrame:
-    """Add each vector's ``home`` cell and the cells that it ``visits``."""
+    """Add each vector's ``home`` cell and the cells that it ``visits``, with its distances to their pivots."""
     candidates = defaultdict(list)
     wanted = min(max(usable.count() // cell_size, MIN_PIVOTS), MAX_PIVOTS)
-    for _, space, embedding in sorted(bounded_sample(usable, wanted).collect()):
+    for _, space, embedding in sorted(bounded_sample(usable.select("vec_id", *_VALUE), wanted).collect()):
         candidates[space].append(embedding)
     pivots = {space: Pivots(unit_rows(np.array(found, np.float64)), threshold) for space, found in candidates.items()}
-    place = batch_udf(usable.sparkSession, lambda *columns: _places(pivots, *columns), "home int, visits array<int>")
-    return usable.select("*", place("space", "embedding").alias("place")).select(*usable.columns, "place.*")
+    layout = "home int, home_distance double, visits array<int>, distances array<double>"
+    place = batch_udf(usable.sparkSession, lambda *columns: _places(pivots, *columns), layout)
+    return usable.select("*", place(*_VALUE).alias("place")).select(*usable.columns, "place.*")
 
 
 def _places(pivots: Mapping[str, Pivots], spaces: pa.Array, embeddings: pa.Array) -> pa.Array:
     """The cells of a batch. A space that drew no pivot is a single shell."""
-    homes, visitors, visited = np.zeros(len(spaces), np.int32), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    homes, home_distances = np.zeros(len(spaces), np.int32), np.zeros(len(spaces))
+    visits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for space, at, vectors in matrices_by_key(spaces, embeddings):
         if space in pivots:
-            homes[at], leaving, cells = pivots[space].place(unit_rows(vectors))
-            visitors.append(at[leaving])
-            visited.append(cells)
-    visitors, visited = np.concatenate(visitors), np.concatenate(visited).astype(np.int32)
-    visits = nest(offsets_of(np.bincount(visitors, minlength=len(spaces))), visited[np.argsort(visitors, stable=True)])
-    return pa.StructArray.from_arrays([homes, visits], ["home", "visits"])
-
-
-def _links(placed: DataFrame, threshold: float, cell_size: int) -> DataFrame:
-    """Rows of (vec_id, n_links, leader): some of a vector's links, each counted once, and a vector that they reach."""
-    members = placed.selectExpr("* EXCEPT (visits)", "explode(array_prepend(visits, home)) AS cell")
-    cells = members.groupBy(*_CELL).agg(
-        F.expr("count_if(cell = home) AS residents"),
-        F.expr("min(if(cell = home, vec_id, NULL)) AS leader"),
-        F.expr(f"int(ceil(count_if(cell = home) / {cell_size})) AS blocks"),
-        F.expr(f"int(ceil(count_if(cell != home OR cell >= 0) / {cell_size * _GUEST_BLOCKS})) AS turns"),
+            found = pivots[space].place(unit_rows(vectors))
+            homes[at], home_distances[at] = found.homes, found.home_distances
+            visits.append((at[found.visitors], found.visited, found.visit_distances))
+    visitors, visited, distances = map(np.concatenate, zip(*visits))
+    offsets, order = offsets_of(np.bincount(visitors, minlength=len(spaces))), np.argsort(visitors, stable=True)
+    columns = {
+        "home": homes,
+        "home_distance": home_distances,
+        "visits": nest(offsets, visited[order].astype(np.int32)),
+        "distances": nest(offsets, distances[order]),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _members(placed: DataFrame, threshold: float, cell_size: int) -> DataFrame:
+    """A row for each resident of a cell and each guest that may have a partner there, with the figures of the cell.
+
+    A guest ``is_sure`` if it is a partner of every resident, and ``sure_guests`` counts the copies of those.
+    """
+    surely, possibly = reach_bounds(threshold)
+    distance, radius, is_resident = F.col("distance"), F.col("radius"), F.col("cell") == F.col("home")
+
+    def within_reach(cells: DataFrame) -> DataFrame:
+        near = lookup_join(members, cells, _CELL).where(distance - radius <= possibly)
+        return near.withColumn("is_sure", ~is_resident & (F.col("cell") < 0) & (distance + radius <= surely))
+
+    stays = "arrays_zip(array_prepend(visits, home), array_prepend(distances, home_distance))"
+    members = placed.selectExpr("vec_id", *_VALUE, "copies", "home", f"inline({stays}) AS (cell, distance)")
+    homes = placed.groupBy("space", F.col("home").alias("cell")).agg(
+        F.sum("copies").alias("residents"),
+        F.min("vec_id").alias("leader"),
+        F.max("home_distance").alias("radius"),
+        F.expr(f"int(ceil(count(*) / {cell_size})) AS blocks"),
     )
-    members = lookup_join(members, materialize(cells.where("residents > 0"), "cell-sizes"), _CELL)
+    turns = F.expr(f"int(ceil(count_if(cell >= 0 OR cell != home AND NOT is_sure) / {cell_size * _GUEST_BLOCKS}))")
+    sure_guests = F.expr("sum(if(is_sure, copies, 0))")
+    cells = within_reach(homes).groupBy(homes.columns).agg(turns.alias("turns"), sure_guests.alias("sure_guests"))
+    return within_reach(materialize(cells, "cell-sizes"))
+
+
+def _counted_links(members: DataFrame) -> DataFrame:
+    """Rows of (vec_id, n_links, leader) for the links within a core, and between it and its sure guests."""
+    n_links = "if(is_sure, residents, residents - copies + sure_guests) AS n_links"
+    settled = members.where("is_sure OR cell = home AND cell < 0")
+    return settled.selectExpr("vec_id", n_links, "leader").where("n_links > 0")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """The vectors that must be compared, once for each tile in which they take part."""
+    draws = ("int(pmod(xxhash64(vec_id), blocks)) AS own_block", "int(pmod(xxhash64(vec_id, 1), turns)) AS own_turn")
+    unsettled = members.where("turns > 0 AND NOT is_sure").selectExpr("*", *draws)
+    return unsettled.selectExpr(*_CELL, "vec_id", "embedding", "copies", _TILES)
+
+
+def _compared_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Rows of (vec_id, n_links, leader): a vector's links in one tile, and a vector that they reach."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         # Rows arrive in any order, and a retried task must round alike.
         tile = tile.sort_by([("is_guest", "ascending"), ("vec_id", "ascending")])
         ids, residents = tile["vec_id"].to_numpy(), int(np.count_nonzero(~tile["is_guest"].to_numpy()))
         among_residents = tile["cell"][0].as_py() >= 0 and tile["turn"][0].as_py() == 0
-        counts, leaders = join_cell(unit_rows(matrix_of(tile["embedding"])), residents, among_residents, threshold)
+        units = unit_rows(matrix_of(tile["embedding"]))
+        counts, leaders = join_cell(units, tile["copies"].to_numpy(), residents, among_residents, threshold)
         return pa.table({"vec_id": ids, "n_links": counts, "leader": ids[leaders]}).filter(counts > 0)
 
-    draws = ("int(pmod(xxhash64(vec_id), blocks)) AS own_block", "int(pmod(xxhash64(vec_id, 1), turns)) AS own_turn")
-    tiles = members.where("turns > 0").selectExpr("*", *draws).selectExpr(*_CELL, "vec_id", "embedding", _TILES)
-    compared = spread(tiles, *_TILE).groupBy(*_TILE).applyInArrow(join_tile, "vec_id long, n_links long, leader long")
-    cores = members.where("cell = home AND cell < 0 AND residents > 1")
-    return compared.union(cores.selectExpr("vec_id", "residents - 1", "leader"))
+    tiles = spread(_tiles(members), *_TILE).groupBy(*_TILE)
+    return tiles.applyInArrow(join_tile, "vec_id long, n_links long, leader long")

@@ -8,10 +8,15 @@ with the nearest pivot ``p``, the triangle inequality gives three rules:
 - it can live in the core of ``q`` only if ``d(x, q) <= 1.5 * reach``;
 - any two vectors of one core are partners, so they need not be compared.
 
-A vector visits only cells with a lower number than its home, so that each pair meets once.
+A vector visits only cells with a lower number than its home, so that each pair meets once. When all homes are
+known, a cell has a *radius* ``r`` around its pivot ``q``, and two more rules settle most visits to a tight cell:
+
+- no resident is a partner of ``x`` if ``d(x, q) - r > reach``;
+- every resident is one if ``d(x, q) + r <= reach``.
 """
 
 from math import sqrt
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,22 +24,43 @@ import numpy as np
 _ROUNDING = 1e-6
 _SLAB_CELLS = 2**20
 
+# Two candidates within this share of the reach are a sign of a large and tight group.
+_TIGHT = 1 / 8
+
+
+def reach_bounds(threshold: float) -> tuple[float, float]:
+    """The reach, lowered and raised by what rounding can do to a sum or difference of two distances."""
+    reach = sqrt(2 - 2 * threshold)
+    return reach - 2 * _ROUNDING, reach + 2 * _ROUNDING
+
+
+class Placement(NamedTuple):
+    """Each vector's home, then each visit as the vector's position and the cell, with the distances to their pivots."""
+
+    homes: np.ndarray
+    visitors: np.ndarray
+    visited: np.ndarray
+    home_distances: np.ndarray
+    visit_distances: np.ndarray
+
 
 class Pivots:
     """The pivots among some candidate unit vectors, and the cells around them."""
 
     def __init__(self, candidates: np.ndarray, threshold: float):
         self._reach = sqrt(2 - 2 * threshold)
-        # Several pivots in one group of near copies would tear its core apart. The most central one stays.
-        is_close = candidates @ candidates.T >= threshold
+        # Several pivots in one group of near copies would tear its core apart. The most central one stays,
+        # and so does one for each far tighter group that lies beside that core.
+        apart = np.sqrt(np.maximum(2 - 2 * candidates @ candidates.T, 0))
+        is_tight = (apart <= self._reach * _TIGHT).sum(axis=1, keepdims=True) > 1
+        is_close = apart <= np.where(is_tight, self._reach / 2, self._reach)
         kept: list[int] = []
-        for candidate in np.argsort(-is_close.sum(axis=1), kind="stable"):
+        for candidate in np.argsort(-(apart <= self._reach).sum(axis=1), kind="stable"):
             if not is_close[candidate, kept].any():
                 kept.append(candidate)
         self._points = candidates[kept]
 
-    def place(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's home cell, then the position of the vector and the cell for each visit."""
+    def place(self, units: np.ndarray) -> Placement:
         distances = np.sqrt(np.maximum(2 - 2 * units @ self._points.T, 0))
         nearest, least = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
         homes = np.where(least[:, 0] <= self._reach / 2 - _ROUNDING, -1 - nearest, nearest)
@@ -44,14 +70,16 @@ class Pivots:
             [distances <= least + 2 * self._reach + _ROUNDING, distances <= 1.5 * self._reach + _ROUNDING]
         )
         visitors, visited = np.nonzero(may_meet & (cells < homes[:, None]))
-        return homes, visitors, cells[visited]
+        return Placement(homes, visitors, cells[visited], least[:, 0], distances[visitors, visited % len(shells)])
 
 
-def join_cell(units: np.ndarray, residents: int, among_residents: bool, threshold: float) -> tuple[np.ndarray, ...]:
+def join_cell(
+    units: np.ndarray, copies: np.ndarray, residents: int, among_residents: bool, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Compare the first ``residents`` vectors with all later ones, and with each other if asked to.
 
-    Returns each vector's number of links, and the least position that these links connect it to. Cosines
-    are worked out a slab at a time, so memory does not grow with the number of links.
+    Returns the sum of the ``copies`` of each vector's partners, and the least position that its links connect
+    it to. Cosines are worked out a slab at a time, so memory does not grow with the number of links.
     """
     counts, leaders = np.zeros(len(units), np.int64), np.arange(len(units))
     step = _SLAB_CELLS // max(residents, 1) + 1
@@ -60,7 +88,8 @@ def join_cell(units: np.ndarray, residents: int, among_residents: bool, threshol
         later, earlier = np.nonzero(slab @ units[: min(start + step, residents)].T >= threshold)
         is_pair = earlier < later + start
         later, earlier = later[is_pair] + start, earlier[is_pair]
-        counts += np.bincount(np.concatenate([later, earlier]), minlength=len(units))
+        np.add.at(counts, later, copies[earlier])
+        np.add.at(counts, earlier, copies[later])
         _unite(leaders, later, earlier)
     return counts, leaders
 
