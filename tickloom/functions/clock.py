@@ -39,10 +39,6 @@ def in_days(moment: str, first: date | None, last: date | None) -> Column:
     return in_period(moment, *whole_days(first, last))
 
 
-def in_month(moment: str, day: date) -> Column:
-    return in_period(moment, *whole_month(day))
-
-
 def is_clock_time(text: Column) -> Column:
     """Whether ``text`` is a valid HH:mm:ss time. Such texts sort in time order."""
     return has_shape(text, CLOCK_TIME)

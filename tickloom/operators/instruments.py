@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import codes
-from tickloom.functions.clock import in_days
+from tickloom.functions.clock import whole_days
 from tickloom.functions.text import non_empty
 from tickloom.relational.joins import lookup_join
 from tickloom.relational.ordering import greatest_per_key
+from tickloom.sources.periods import Source, within
 
 MASTER_KEY = ("exchange_instrument_id", "exchange_segment")
 
@@ -18,9 +19,9 @@ MASTER_KEY = ("exchange_instrument_id", "exchange_segment")
 WATCHED_TERMS = ("description", "series", "lotsize", "price_band_low", "price_band_high")
 
 
-def updated_on(master: DataFrame, day: date) -> DataFrame:
+def updated_on(master: Source, day: date) -> DataFrame:
     """The rows of one day's snapshot."""
-    return master.where(in_days("updated_at", day, day))
+    return within(master, "updated_at", whole_days(day, day))
 
 
 def latest_listing(master: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from tickloom.storage.workspace import materialize_measured
 
 # Ids recur across segments, so an instrument is both. The id leads because it sorts faster.
 INSTRUMENT = ("instrument_id", "segment")
+PRICE_COLUMNS = ("segment", "instrument_id", "price", "ts", "seq")
 MINUTE = 60
 
 # So many consecutive tick numbers make a lane, which bounds the ticks that are ever gathered together.
@@ -191,8 +192,14 @@ def latest_prices(ticks: DataFrame, until: datetime | None = None) -> DataFrame:
     """Each instrument's priced tick with the greatest (ts, seq). Works on streams too."""
     if until is not None:
         ticks = ticks.where(F.col("ts") <= wall_clock(until))
-    candidates = priced(ticks).select("segment", "instrument_id", "price", "ts", "seq")
-    return greatest_per_key(candidates, INSTRUMENT, ["ts", "seq"])
+    return greatest_per_key(priced(ticks).select(*PRICE_COLUMNS), INSTRUMENT, ["ts", "seq"])
+
+
+def closing_ticks(ticks: DataFrame) -> DataFrame:
+    """Each instrument's last priced tick per ``trade_date``. A day without one keeps its last unpriced tick."""
+    is_priced = (F.col("price") > 0).eqNullSafe(True)
+    dated = ticks.select(*PRICE_COLUMNS, F.to_date("ts").alias("trade_date"), is_priced.alias("is_priced"))
+    return greatest_per_key(dated, [*INSTRUMENT, "trade_date"], ["is_priced", "ts", "seq"]).drop("is_priced")
 
 
 def with_price_asof(requests: DataFrame, ticks: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

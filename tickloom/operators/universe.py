@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import codes
-from tickloom.functions.clock import in_month, wall_clock
+from tickloom.functions.clock import wall_clock, whole_month
 from tickloom.functions.money import PRICE
 from tickloom.operators.instruments import index_options, updated_on, watched_indices
 from tickloom.relational.joins import lookup_join
+from tickloom.sources.periods import Source, within
 
 # The derivative series that are collected, and the underlying that is left out.
 COLLECTED_SERIES = ("OPTIDX", "FUTIDX", "FUTSTK")
@@ -31,6 +32,9 @@ UNIVERSE_COLUMNS = (
 # A grid is generated in blocks, so that a stray strike cannot build one enormous array.
 _GRID_BLOCK = 10_000
 
+# Within so many years before today, the other months' bars are skipped unread. Older ones are read and filtered.
+_SKIPPED_YEARS = 5
+
 
 def live_contracts(master: DataFrame, today: date) -> DataFrame:
     """Today's rows that expire between today and midnight on the first of the month after next."""
@@ -38,12 +42,21 @@ def live_contracts(master: DataFrame, today: date) -> DataFrame:
     return updated_on(master, today).where(F.col("contract_expiration").between(wall_clock(today), horizon))
 
 
+def bars_of_month(fo_bars: Source, today: date, any_year: bool) -> DataFrame:
+    """The bars of today's month, in this year or in any."""
+    if not any_year:
+        return within(fo_bars, "datetime", whole_month(today))
+    years = range(today.year - _SKIPPED_YEARS, today.year + 1)
+    (_, first_end), *between, (last_start, _) = (whole_month(date(year, today.month, 1)) for year in years)
+    bars = within(fo_bars, "datetime", (None, first_end), *between, (last_start, None))
+    return bars.where(F.month("datetime") == today.month)
+
+
 def strike_bounds(
-    master: DataFrame, fo_bars: DataFrame, watchlist: DataFrame, today: date, any_year: bool = False
+    master: DataFrame, fo_bars: Source, watchlist: DataFrame, today: date, any_year: bool = False
 ) -> DataFrame:
     """Per index, the ``lowest`` and ``highest`` strike with bars this month, widened to its wanted range."""
-    this_month = F.month("datetime") == today.month if any_year else in_month("datetime", today)
-    with_bars = fo_bars.where(this_month).selectExpr("name AS description").distinct()
+    with_bars = bars_of_month(fo_bars, today, any_year).selectExpr("name AS description").distinct()
     seen = (
         lookup_join(master, with_bars, "description", "left_semi")
         .groupBy(F.col("name").alias("underlying"))
@@ -74,7 +87,7 @@ def watched_equities(master: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def instrument_universe(
-    master: DataFrame, fo_bars: DataFrame, watchlist: DataFrame, today: date, strict: bool = False
+    master: DataFrame, fo_bars: Source, watchlist: DataFrame, today: date, strict: bool = False
 ) -> DataFrame:
     """Today's live futures, the live options on the strike grid, and the watched equities.
 
@@ -105,7 +118,7 @@ def feed_names(universe: DataFrame) -> DataFrame:
     )
 
 
-def grid_coverage(master: DataFrame, fo_bars: DataFrame, watchlist: DataFrame, today: date) -> DataFrame:
+def grid_coverage(master: DataFrame, fo_bars: Source, watchlist: DataFrame, today: date) -> DataFrame:
     """How many live calls and puts are listed on each strike of each index's own grid."""
 
     def listed(option_type: int):

@@ -1,5 +1,7 @@
 """Audits to run after a load, and before trusting a backtest."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,11 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_counts({name: tables[name] for name in TABLES})
 
 
-def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_rows(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """List the raw derivative bars that occur more than once, with their count."""
-    return quality.duplicate_rows(Tables(spark, data_dir)["fo_bars"])
+    return quality.duplicate_rows(Tables(spark, data_dir).days("fo_bars", first_day, last_day))
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,18 +74,22 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def bar_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_gap_audit(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """Find the holes in each contract's day of bars, measured against its index's bars."""
     tables = Tables(spark, data_dir)
-    return reconciliation.bar_gaps(
-        tables["fo_bars"], tables["equity_bars"], tables["instrument_master"], tables["watchlist"]
-    )
+    fo_bars, equity_bars = (tables.days(name, first_day, last_day) for name in ("fo_bars", "equity_bars"))
+    return reconciliation.bar_gaps(fo_bars, equity_bars, tables["instrument_master"], tables["watchlist"])
 
 
-def tick_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_bar_reconciliation(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """Check derivative ticks against each day's range of bars, for bad prices and uncollected contracts."""
     tables = Tables(spark, data_dir)
-    return reconciliation.ticks_against_bars(tables["ticks"], tables["fo_bars"], tables["instrument_master"])
+    ticks, fo_bars = (tables.days(name, first_day, last_day) for name in ("ticks", "fo_bars"))
+    return reconciliation.ticks_against_bars(ticks, fo_bars, tables["instrument_master"])
 
 
 def order_position_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

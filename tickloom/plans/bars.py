@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import codes
-from tickloom.functions.clock import in_period
 from tickloom.jobs import bar_stores
 from tickloom.jobs.tick_store import TickStore
 from tickloom.operators import bars, ticks
@@ -17,6 +16,7 @@ from tickloom.operators.universe import instrument_universe
 from tickloom.plans.defaults import TODAY
 from tickloom.relational.ordering import preview
 from tickloom.relational.screening import accepted, rejected
+from tickloom.sources.periods import within
 from tickloom.sources.responses import calls_to
 from tickloom.sources.tables import Tables
 from tickloom.storage.store import StoredTable, replace_tables
@@ -108,7 +108,7 @@ def universe_bar_collection(
 ) -> DataFrame:
     """Build and store one-minute bars from ticks for every instrument in today's universe."""
     tables = Tables(spark, data_dir)
-    universe = instrument_universe(tables["instrument_master"], tables["fo_bars"], tables["watchlist"], today)
+    universe = instrument_universe(tables["instrument_master"], tables.files("fo_bars"), tables["watchlist"], today)
     return bar_stores.collect_universe_bars(
         tables.files("ticks"), universe, output or new_folder(spark, "minute-bars"), start, end
     )
@@ -128,7 +128,7 @@ def tick_store_load(
     ``start`` and ``end`` limit the load to the ticks received in that time. Both kinds of tick are returned.
     """
     store = TickStore(spark, output or new_folder(spark, "tick-store"), slice_seconds)
-    store.load(Tables(spark, data_dir)["ticks"].where(in_period("received_at", start, end)))
+    store.load(within(Tables(spark, data_dir).files("ticks"), "received_at", (start, end)))
     return store.table.read().drop("trade_date")
 
 

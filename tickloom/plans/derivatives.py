@@ -1,5 +1,7 @@
 """Market views from the bars of futures and options."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import futures, options
@@ -12,14 +14,20 @@ def continuous_futures(spark: SparkSession, data_dir: str) -> DataFrame:
     return futures.continuous_series(tables["fo_bars"], tables["instrument_master"])
 
 
-def option_chain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_chain_summary(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """Give each index's interest, volume, put-call ratio and strike of least payout per expiry and day."""
     tables = Tables(spark, data_dir)
-    return options.chain_summary(options.option_bars(tables["fo_bars"], tables["instrument_master"]))
+    fo_bars = tables.days("fo_bars", first_day, last_day)
+    return options.chain_summary(options.option_bars(fo_bars, tables["instrument_master"]))
 
 
-def option_implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def option_implied_volatility(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """Work out the implied volatility and the delta of every index option bar."""
     tables = Tables(spark, data_dir)
-    bars = options.option_bars(tables["fo_bars"], tables["instrument_master"])
-    return options.implied_volatility(bars, tables["equity_bars"], tables["watchlist"])
+    fo_bars, equity_bars = (tables.days(name, first_day, last_day) for name in ("fo_bars", "equity_bars"))
+    bars = options.option_bars(fo_bars, tables["instrument_master"])
+    return options.implied_volatility(bars, equity_bars, tables["watchlist"])

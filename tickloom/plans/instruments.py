@@ -51,7 +51,7 @@ def master_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_facets(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
     """List today's series and indices per segment, expiries per symbol and option types per expiry."""
-    return instruments.facets(instruments.updated_on(Tables(spark, data_dir)["instrument_master"], today))
+    return instruments.facets(instruments.updated_on(Tables(spark, data_dir).files("instrument_master"), today))
 
 
 def index_option_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def instrument_universe(spark: SparkSession, data_dir: str, *, today: date = TOD
     """List, by name, the instruments to collect bars for: futures, options on the grid, and equities."""
     tables = Tables(spark, data_dir)
     wanted = universe.instrument_universe(
-        tables["instrument_master"], tables["fo_bars"], tables["watchlist"], today, strict
+        tables["instrument_master"], tables.files("fo_bars"), tables["watchlist"], today, strict
     )
     return wanted.orderBy("name", "exchange_instrument_id")
 
@@ -72,7 +72,7 @@ def instrument_universe(spark: SparkSession, data_dir: str, *, today: date = TOD
 def strike_grid_coverage(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
     """Count the live calls and puts on every strike of each index's grid for this month."""
     tables = Tables(spark, data_dir)
-    return universe.grid_coverage(tables["instrument_master"], tables["fo_bars"], tables["watchlist"], today)
+    return universe.grid_coverage(tables["instrument_master"], tables.files("fo_bars"), tables["watchlist"], today)
 
 
 def expiry_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +81,12 @@ def expiry_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.resolve_expiries(tables["instrument_master"], tables["equity_bars"])
 
 
-def atm_strike(spark: SparkSession, data_dir: str) -> DataFrame:
+def atm_strike(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
     """Give the at-the-money strike for every index bar."""
     tables = Tables(spark, data_dir)
-    return contracts.atm_strikes(tables["equity_bars"], tables["watchlist"])
+    return contracts.atm_strikes(tables.days("equity_bars", first_day, last_day), tables["watchlist"])
 
 
 def atm_contract_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +112,4 @@ def instrument_search(spark: SparkSession, data_dir: str, *, today: date = TODAY
     """Search today's master for every logged search text, within names and descriptions."""
     tables = Tables(spark, data_dir)
     searches = calls_to(tables["api_calls"], "search_text")
-    return lookups.search_instruments(searches, instruments.updated_on(tables["instrument_master"], today))
+    return lookups.search_instruments(searches, instruments.updated_on(tables.files("instrument_master"), today))

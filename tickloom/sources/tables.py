@@ -1,17 +1,22 @@
 """The desk's input tables: one Parquet file or folder per table, read with a declared schema."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.clock import whole_days
 from tickloom.relational.joins import spread
 from tickloom.schemas import TABLES
-from tickloom.sources.periods import TableFiles
+from tickloom.sources.periods import TableFiles, within
 from tickloom.storage.files import FileSystem
 
 # A usual size for a Parquet row group, the smallest unit that a task can read.
 _ROW_GROUP_BYTES = 32 * 1024**2
 
+# The column that gives a row its trading day.
+_DATED_BY = {"ticks": "ts", "fo_bars": "datetime", "equity_bars": "datetime", "positions": "entry_date"}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -30,6 +35,10 @@ class Tables:
         """A table for jobs that read only a period of it."""
         return TableFiles(self.spark, self.path(name), TABLES[name])
 
+    def days(self, name: str, first_day: date | None, last_day: date | None) -> DataFrame:
+        """The rows of some trading days, skipping other row groups. Without either bound, also rows without a time."""
+        return within(self.files(name), _DATED_BY[name], whole_days(first_day, last_day))
+
     def for_parsing(self, name: str) -> DataFrame:
         """A table of texts that are costly to parse."""
         return for_all_cores(self[name], self.path(name))
