@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import batch_udf, map_batches, nest
+from tickloom.llm.batches import batch_udf, map_batches, nest, offsets_of
 from tickloom.llm.documents import own, set_aside, unwrap
 from tickloom.llm.ptolemy import COMPONENT_LIMIT, PivotPairs, nearest_centroids
 from tickloom.llm.vectors import matrix_of
@@ -114,9 +114,11 @@ def _moved(rows: DataFrame, pivots: PivotPairs, centroids: np.ndarray) -> np.nda
         for batch in batches:
             points = matrix_of(batch["point"], np.int64)
             clusters = _nearest(pivots, centroids, points, batch["cached"])[0]
-            sizes += np.bincount(clusters, minlength=len(centroids))
-            for sums, half in zip(halves, np.divmod(points, 2**31)):
-                np.add.at(sums, clusters, half)
+            present, counts = np.unique_counts(clusters)
+            sizes[present] += counts
+            by_cluster = points[np.argsort(clusters)]
+            for sums, half in zip(halves, (by_cluster >> 31, by_cluster & (2**31 - 1))):
+                sums[present] += np.add.reduceat(half, offsets_of(counts)[:-1])
         for cluster in np.flatnonzero(sizes):
             upper, lower = halves[:, cluster].astype(object)
             totals = pa.array([list(upper * 2**31 + lower)], pa.list_(pa.decimal128(38, 0)))

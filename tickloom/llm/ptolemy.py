@@ -7,7 +7,7 @@ For a vector ``x``, a centroid ``c`` and any two pivots ``p`` and ``q`` (Hetland
 The pivots never move, so a vector's distances to them are worked out once and serve every round.
 """
 
-from itertools import combinations
+from itertools import permutations
 
 import numpy as np
 
@@ -16,15 +16,16 @@ COMPONENT_LIMIT = 2**62
 
 # Pivot distances are cached in single precision. Each bound is lowered by several times what that can cost.
 _ROUNDING = 2.0**-21
+_SIGNS = np.array([1 - _ROUNDING, -1 - _ROUNDING])
 
 
 class PivotPairs:
-    """All pairs of some fixed pivots, which are the rows of ``points``."""
+    """All ordered pairs of some fixed pivots, which are the rows of ``points``."""
 
     def __init__(self, points: np.ndarray):
         self._points = points
         apart = self.distances(points).astype(np.float64)
-        self._pairs = [(p, q, apart[p, q]) for p, q in combinations(range(len(points)), 2) if apart[p, q]]
+        self._pairs = [(p, q, apart[p, q]) for p, q in permutations(range(len(points)), 2) if apart[p, q]]
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's distance to each pivot, as it is cached."""
@@ -33,12 +34,13 @@ class PivotPairs:
 
     def lower_bounds(self, of_vectors: np.ndarray, of_centroids: np.ndarray) -> np.ndarray:
         """From two sets of :meth:`distances`, what each vector's squared distance to each centroid is at least."""
-        x, c = of_vectors.astype(np.float64).T, of_centroids.astype(np.float64).T
-        bounds = np.zeros((len(of_vectors), len(of_centroids)))
+        x, c = (np.ascontiguousarray(cached.T, np.float64) for cached in (of_vectors, of_centroids))
+        bounds, of_pair = np.zeros((2, len(of_centroids), len(of_vectors)))
+        # Each order of a pair gives one sign of the difference, which is a product of two thin matrices.
         for p, q, apart in self._pairs:
-            one, other = np.outer(x[p], c[q] / apart), np.outer(x[q], c[p] / apart)
-            np.maximum(bounds, np.abs(one - other) - _ROUNDING * (one + other), out=bounds)
-        return np.square(bounds)
+            np.matmul(c[[q, p]].T * (_SIGNS / apart), x[[p, q]], out=of_pair)
+            np.maximum(bounds, of_pair, out=bounds)
+        return np.square(bounds.T, order="C")
 
 
 def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -65,6 +67,6 @@ def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray, bounds: np.nda
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Row by row and exact: in Python's own integers where 64 bits might not do."""
     differences = vectors - others
-    if int(np.abs(differences).max()) ** 2 * differences.shape[1] >= 2**63:
-        differences = differences.astype(object)
-    return (differences * differences).sum(axis=1)
+    if int(max(differences.max(), -differences.min())) ** 2 * differences.shape[1] >= 2**63:
+        return np.square(differences.astype(object)).sum(axis=1)
+    return np.einsum("ij,ij->i", differences, differences)
