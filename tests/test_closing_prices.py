@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from tests.support import assert_same_rows, duckdb_over, frame, rows_of, stopped_before_commit, tick
 from tickloom.jobs.closing_prices import ClosingPrices
 from tickloom.operators.ticks import closing_ticks, latest_prices
+from tickloom.plans.bars import last_price_asof
 from tickloom.plans.positions import account_daily_statement, positions_netwise
 from tickloom.plans.restatements import restatements
 from tickloom.schemas import TABLES
@@ -55,7 +56,7 @@ def test_the_abridged_feed_prices_any_moment_with_or_without_stored_days(spark,
 
     def prices_at_noon(day: int) -> list[tuple]:
         moment = datetime(2021, 7, day, 12)
-        return rows_of(latest_prices(closes.abridged_feed(ticks, moment.date()), moment), "price")
+        return rows_of(latest_prices(closes.abridged_feed(ticks, moment.date(), moment.date()), moment), "price")
 
     expected = {11: [], 13: [(1,), (2,)], 20: [(1,), (5,)]}
     assert {day: prices_at_noon(day) for day in expected} == expected
@@ -63,7 +64,7 @@ def test_the_abridged_feed_prices_any_moment_with_or_without_stored_days(spark,
     assert {day: prices_at_noon(day) for day in expected} == expected
 
 
-def test_an_evening_close_and_net_positions_need_no_older_ticks(spark, data_root, tmp_path, folder):
+def test_an_evening_close_net_positions_and_price_requests_need_no_older_ticks(spark, data_root, tmp_path, folder):
     sample = f"{data_root}/sf0.01"
     account_daily_statement(spark, sample, last_day=date(2021, 7, 14), output=folder)
     recent = with_ticks_since(datetime(2021, 7, 14), sample, tmp_path / "recent")
@@ -73,3 +74,9 @@ def test_an_evening_close_and_net_positions_need_no_older_ticks(spark, data_root
     }
     for name, result in results.items():
         assert_same_rows(result.toArrow(), duckdb_over(sample).sql(restatements()[name]).to_arrow_table())
+
+    answers = duckdb_over(sample).sql(restatements()["last_price_asof"])
+    of_today = answers.filter("call_id IN (SELECT call_id FROM api_calls WHERE called_at >= '2021-07-15')")
+    answered = last_price_asof(spark, recent, first_day=date(2021, 7, 15), books=folder).toArrow()
+    assert_same_rows(answered, of_today.to_arrow_table())
+    assert answered["price_ts"].null_count < answered.num_rows

@@ -28,6 +28,7 @@ DATED_BY = {
     "option_implied_volatility": "datetime",
     "atm_strike": "datetime",
     "positions_daywise": "trade_date",
+    "fill_slippage": "trade_date",
 }
 
 

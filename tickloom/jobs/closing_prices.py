@@ -28,10 +28,10 @@ class ClosingPrices:
         replace_days(self.table, closing_ticks(within(ticks, "ts", whole_days(start, last_day))), start, last_day)
         return self.table.read()
 
-    def abridged_feed(self, ticks: Source, day: date) -> DataFrame:
-        """Ticks that give the same last prices as the whole feed at every moment of ``day``. Nothing is written."""
-        start = self._start(day)
-        recent = within(ticks, "ts", whole_days(start, day)).select(*PRICE_COLUMNS)
+    def abridged_feed(self, ticks: Source, first_day: date | None, last_day: date | None) -> DataFrame:
+        """Ticks that give the same last prices as the whole feed at every moment of those days. Nothing is written."""
+        start = self._start(first_day)
+        recent = within(ticks, "ts", whole_days(start, last_day)).select(*PRICE_COLUMNS)
         if start is None:
             return recent
         return recent.union(self.table.read().where(F.col("trade_date") < start).select(*PRICE_COLUMNS))

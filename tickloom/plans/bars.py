@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import codes
 from tickloom.jobs import bar_stores
+from tickloom.jobs.closing_prices import ClosingPrices
 from tickloom.jobs.tick_store import TickStore
 from tickloom.operators import bars, ticks
 from tickloom.operators.lookups import answer_price_requests
@@ -158,10 +159,23 @@ def ohlc_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.requested_bars(requests, tables.files("ticks"))
 
 
-def last_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every last-price request with the latest tick at that moment, or the caller's default."""
+def last_price_asof(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    books: str | None = None,
+) -> DataFrame:
+    """Answer every last-price request with the latest tick at that moment, or the caller's default.
+
+    ``books`` is the output folder of ``account_daily_statement``, whose closing prices stand in for the ticks
+    before ``first_day``.
+    """
     tables = Tables(spark, data_dir)
-    return answer_price_requests(tables["api_calls"], tables["instrument_master"], tables["ticks"])
+    feed = tables.files("ticks")
+    known = ClosingPrices(spark, books).abridged_feed(feed, first_day, last_day) if books else feed.read()
+    return answer_price_requests(tables.days("api_calls", first_day, last_day), tables["instrument_master"], known)
 
 
 def active_instrument_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

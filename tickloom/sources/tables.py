@@ -15,7 +15,13 @@ from tickloom.storage.files import FileSystem
 _ROW_GROUP_BYTES = 32 * 1024**2
 
 # The column that gives a row its trading day.
-_DATED_BY = {"ticks": "ts", "fo_bars": "datetime", "equity_bars": "datetime", "positions": "entry_date"}
+_DATED_BY = {
+    "ticks": "ts",
+    "fo_bars": "datetime",
+    "equity_bars": "datetime",
+    "positions": "entry_date",
+    "api_calls": "called_at",
+}
 
 
 @dataclass(frozen=True)
