@@ -1,5 +1,6 @@
 from bisect import bisect_left, bisect_right
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,54 @@ def test_reports_can_come_as_a_folder_of_files(spark, tmp_path, folder):
     assert rows_of(files.join(without_settings, "report_id"), "file_name") == [("notes.csv",)]
 
 
+def test_writing_many_reports_takes_no_more_tasks_than_writing_a_few(spark, tmp_path):
+    context = spark.sparkContext
+
+    def tasks_for(count: int) -> int:
+        folder = f"{tmp_path}/{count}"
+        texts = spark.range(count).selectExpr("id AS report_id", "concat('report ', id) AS content")
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        try:
+            assert len(reports.write_report_files(texts, folder).collect()) == count
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(folder) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(tracker.getStageInfo(stage).numCompletedTasks for stage in stages)
+
+    assert 0 < tasks_for(30 * context.defaultParallelism) <= tasks_for(15 * context.defaultParallelism)
+
+
+@pytest.fixture(params=["mounted", "viewfs"])
+def address(request, spark, tmp_path) -> str:
+    """``tmp_path`` as an ordinary folder, and behind a file system that only Hadoop can open."""
+    if request.param == "mounted":
+        return f"file:{tmp_path}"
+    table = f"reports{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./desk", tmp_path.as_uri())
+    return f"viewfs://{table}/desk"
+
+
+def test_each_report_gets_one_file_on_any_file_system(spark, tmp_path, address):
+    rows = [(None, "no id"), (-1, "₹5\r\n\nend"), (2, ""), (3, "twice"), (3, "twice"), (2**40, REPORT)]
+    texts = spark.createDataFrame(rows, "report_id long, content string")
+    listed = rows_of(reports.write_report_files(texts, f"{address}/new + café"))
+    files = [(report_id, Path(name.replace(address, str(tmp_path)))) for report_id, name in listed]
+    assert [(report_id, file.parent.name, file.read_bytes().decode()) for report_id, file in files] == [
+        (None, "report_id=__HIVE_DEFAULT_PARTITION__", "no id\n"),
+        (-1, "report_id=-1", "₹5\r\n\nend\n"),
+        (2, "report_id=2", "\n"),
+        (3, "report_id=3", "twice\ntwice\n"),
+        (2**40, f"report_id={2**40}", f"{REPORT}\n"),
+    ]
+    assert reports.read_report_folder(spark, f"{address}/new + café").count() == len(files)
+    assert (tmp_path / "new + café" / "_SUCCESS").exists()
+    assert reports.write_report_files(texts.limit(0), f"{address}/none").collect() == []
+    with pytest.raises(Exception, match="exists"):
+        reports.write_report_files(texts, f"{address}/new + café")
+
+
 def test_exported_files_read_back_as_the_results_they_were_written_from(spark, data_root, folder):
     data_dir = f"{data_root}/sf0.001"
     exported = backtests.backtest_report_export(spark, data_dir, output=folder)

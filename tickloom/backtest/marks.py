@@ -1,5 +1,10 @@
 """The combined mark-to-market result of a run from moment to moment."""
 
+from decimal import Decimal
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +12,7 @@ from tickloom.backtest.market import MAX_SERIES
 from tickloom.backtest.rules import BARS, as_amount, exit_at, sum_over_legs
 from tickloom.backtest.schedule import RUN_KEY
 from tickloom.functions.arrays import evaluated_once
+from tickloom.functions.money import AMOUNT
 from tickloom.relational.screening import accepted
 
 # Between two exits the same legs are open, so the mark is a fixed amount plus a multiple of each
@@ -34,6 +40,8 @@ _MARKS = f"""
 _FIRST_HIT = "array_min(filter(exits, leaving -> leaving.reason IN ('stop', 'target')).bar)"
 _LIMITS = ("bigint(stop_loss * 100) AS money_stop", "bigint(target * 100) AS money_target")
 
+_MICROSECONDS_A_DAY = 24 * 3600 * 10**6
+
 
 def run_marks(exited: DataFrame, *carried: str) -> DataFrame:
     """One row per traded run and moment: its ``bar`` offset, its ``time`` and the ``mark`` in hundredths.
@@ -84,31 +92,54 @@ def with_extremes(exited: DataFrame) -> DataFrame:
 
 
 def with_mark_changes(exited: DataFrame) -> DataFrame:
-    """Add ``changes``: each (time, change) by which the run's mark moves, in hundredths."""
-    changes = """
-        transform(marks, (mark, offset) ->
-            named_struct('time', times[first_bar + offset], 'change', mark - get(marks, offset - 1)))"""
-    return _with_marks(exited).selectExpr("* EXCEPT (marks)", f"filter({changes}, move -> move.change != 0) AS changes")
+    """Add ``changes``: how each leg moves the run's mark while it is held.
+
+    At each of its ``times``, a leg's ``units`` go from one of its ``prices`` to the next, and in the end to its
+    ``exit_price``. These are plain slices of the day's arrays, so no expression is interpreted per bar.
+    """
+    changes = f"""
+        zip_with(legs, exits, (leg, leaving) -> named_struct(
+            'units', leg.signed_units,
+            'times', slice(times, first_bar + 2, leaving.bar - first_bar),
+            'prices', slice({BARS}.close, first_bar + 1, leaving.bar - first_bar),
+            'exit_price', leaving.price
+        ))"""
+    return exited.selectExpr("*", f"filter({changes}, held -> size(held.times) > 0) AS changes")
 
 
 def combined_extremes() -> Column:
     """An aggregate over runs' ``changes``: the ``max_profit`` and ``max_loss`` that their marks reach together.
 
-    Changes at the same time count as one. Group by day at least, so that the clock bounds their number.
+    Changes at the same time count as one. Group by day at least, as they are ordered by their time of day.
     """
-    reached = "'high', greatest(so_far.high, so_far.mark), 'low', least(so_far.low, so_far.mark)"
-    moved = "'time', move.time, 'mark', so_far.mark + move.change"
-    return F.expr(f"""
-        aggregate(
-            sort_array(flatten(collect_list(changes))),
-            named_struct('time', cast(NULL AS timestamp_ntz), 'mark', 0L, 'high', 0L, 'low', 0L),
-            (so_far, move) -> if(move.time = so_far.time,
-                named_struct({moved}, 'high', so_far.high, 'low', so_far.low),
-                named_struct({moved}, {reached})),
-            so_far -> named_struct(
-                'max_profit', {as_amount("greatest(so_far.high, so_far.mark)")},
-                'max_loss', {as_amount("least(so_far.low, so_far.mark)")})
-        )""")
+
+    def amounts(hundredths: np.ndarray) -> pa.Array:
+        return pc.multiply(pa.array(hundredths), Decimal("0.01")).cast(pa.decimal128(18, 2))
+
+    def extremes(days: pa.Array) -> pa.Array:
+        legs = days.flatten()
+        lengths = legs.field("times").value_lengths().to_numpy()
+        before = legs.field("prices").flatten().to_numpy()
+        after = np.roll(before, -1)
+        after[np.cumsum(lengths) - 1] = legs.field("exit_price").to_numpy()
+        changes = pc.multiply_checked(after - before, np.repeat(legs.field("units").to_numpy(), lengths)).to_numpy()
+
+        # One sort puts all days of the batch in order. Each day then first takes back the total of the one before.
+        day = np.repeat(np.repeat(np.arange(len(days), dtype=np.int64), days.value_lengths().to_numpy()), lengths)
+        clock = legs.field("times").flatten().cast(pa.int64()).to_numpy() % _MICROSECONDS_A_DAY
+        moment = day * _MICROSECONDS_A_DAY + clock
+        order = np.argsort(moment, kind="stable")
+        changes, starts = changes[order], np.flatnonzero(np.diff(day, prepend=-1))
+        changes[starts[1:]] -= np.add.reduceat(changes, starts)[:-1]
+        is_last_of_moment = np.diff(moment[order], append=-1) != 0
+        marks = np.where(is_last_of_moment, pc.cumulative_sum_checked(changes).to_numpy(), 0)
+
+        high, low = np.zeros((2, len(days)), np.int64)
+        high[day[starts]] = np.maximum.reduceat(marks, starts).clip(min=0)
+        low[day[starts]] = np.minimum.reduceat(marks, starts).clip(max=0)
+        return pa.StructArray.from_arrays([amounts(high), amounts(low)], ["max_profit", "max_loss"])
+
+    return F.arrow_udf(extremes, f"max_profit {AMOUNT}, max_loss {AMOUNT}")(F.flatten(F.collect_list("changes")))
 
 
 def money_exits(exited: DataFrame) -> DataFrame:

@@ -5,6 +5,11 @@ day lines. The readers take rows of (report_id, file_name, content), one per fil
 taken as printed and never recomputed.
 """
 
+from collections.abc import Iterator
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +21,8 @@ from tickloom.functions.text import has_shape, named_month_date, non_empty, part
 from tickloom.relational.joins import spread
 from tickloom.relational.ordering import first_per_group
 from tickloom.relational.screening import accepted, first_reason
+from tickloom.storage.files import FileSystem
+from tickloom.storage.workspace import materialize
 
 # Wording of the report format.
 LEG_HEADER_START = "Lot Size, Action Type"
@@ -57,6 +64,9 @@ _BY_LINE = "(?dm)"
 _PADDING = r"[^\S\n]*"
 _UP_TO_BLANK_LINE = rf"(?s:.*?)(?=\n{_PADDING}$|\z)"
 
+# What Spark calls the folder of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All UTF-8 files below ``folder`` as reports. The id is a hash of the path, so it is stable."""
@@ -73,9 +83,46 @@ def write_report_files(reports: DataFrame, folder: str) -> DataFrame:
 
     Returns each ``report_id`` with the path of its file as ``file_name``.
     """
-    spread(reports.select("report_id", "content"), "report_id").write.partitionBy("report_id").text(folder)
-    files = reports.sparkSession.read.schema("value string, report_id string").text(folder, wholetext=True)
-    return files.select(F.col("report_id").cast("long"), _unescaped("_metadata.file_path").alias("file_name"))
+    texts = spread(reports.select("report_id", "content"), "report_id")
+    mounted = FileSystem(reports.sparkSession, folder).mounted_path(folder)
+    return _write_to_mounted_folder(texts, mounted) if mounted else _write_through_hadoop(texts, folder)
+
+
+def _write_to_mounted_folder(texts: DataFrame, folder: str) -> DataFrame:
+    """Have each task write its reports in place and name their files, so that nothing is moved or listed later.
+
+    Without its native library, Hadoop starts three ``chmod`` processes per report on such a file system, which
+    takes far longer than the writing. A file appears whole or not at all, and a repeated task writes it anew.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                file = Path(path.as_py())
+                file.parent.mkdir(exist_ok=True)
+                # Readers skip names that start with a dot, and so the draft of a task that was lost.
+                draft = file.with_name(f".{uuid4().hex}.draft")
+                draft.write_bytes(content.as_py() + b"\n")
+                draft.replace(file)
+            yield batch.select(["report_id"])
+
+    subfolder = F.coalesce(F.col("report_id").cast("string"), F.lit(_NULL_PARTITION))
+    path = F.concat(F.lit(f"{folder}/report_id="), subfolder, F.lit("/part-00000.txt"))
+    files = texts.groupBy("report_id").agg(F.concat_ws("\n", F.collect_list("content")).alias("content"))
+    files = files.select(F.col("report_id").cast("long"), path.alias("path"), F.col("content").cast("binary"))
+    Path(folder).mkdir(parents=True)
+    written = materialize(files.mapInArrow(write, "report_id long"), "written-reports")
+    Path(folder, "_SUCCESS").touch()
+    return written.withColumn("file_name", F.concat(F.lit("file:"), path))
+
+
+def _write_through_hadoop(texts: DataFrame, folder: str) -> DataFrame:
+    """Write with Spark, and list the files without opening them."""
+    # Each task moves its own files into the new folder. Otherwise one thread would move them all at the end.
+    texts.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2).partitionBy("report_id").text(folder)
+    files = texts.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    report_id = F.regexp_extract("path", r"/report_id=([^/]*)/[^/]*\z", 1).try_cast("long")
+    return files.select(report_id.alias("report_id"), _unescaped("_metadata.file_path").alias("file_name"))
 
 
 def _unescaped(address: str) -> Column:

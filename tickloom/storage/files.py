@@ -15,6 +15,11 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def mounted_path(self, path: str) -> str | None:
+        """The absolute path by which the operating system knows ``path``; None if only Hadoop can reach it."""
+        address = self._fs.makeQualified(self._path(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
