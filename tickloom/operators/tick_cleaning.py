@@ -1,10 +1,15 @@
 """Telling usable ticks from unpriced ones and from price spikes, by the median of their neighbours.
 
-A window over an instrument's whole day would send the busiest instrument to a few tasks. So the day is cut
-into slices, and a tick with all its neighbours in its own slice is judged there. The first and last few ticks
-of all slices then make a short day of their own, in which the ticks at the edges find the same neighbours.
+An instrument's day is usually small, and one shuffle and sort serve to drop its replays and to find the neighbours.
+
+Such a window would send the busiest instrument to a few tasks. So a busy day is cut into slices, and a tick with
+all its neighbours in its own slice is judged there. The first and last few ticks of all slices then make a short
+day of their own, in which the ticks at the edges find the same neighbours.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,9 +23,19 @@ REACH = 5
 SPIKE_FACTOR = 5
 SLICE_SECONDS = 900
 
+# So many rows of an instrument's day, replays included, are about a megabyte, which unbalances no task.
+WHOLE_DAY_ROWS = 2**14
+
+_DAY_HASH_BITS = 20
+_DAY = (*INSTRUMENT, "day")
+
 
 def judge_ticks(
-    ticks: DataFrame, reach: int = REACH, factor: int = SPIKE_FACTOR, slice_seconds: int = SLICE_SECONDS
+    ticks: DataFrame,
+    reach: int = REACH,
+    factor: int = SPIKE_FACTOR,
+    slice_seconds: int = SLICE_SECONDS,
+    whole_day_rows: int = WHOLE_DAY_ROWS,
 ) -> DataFrame:
     """Each tick once, with the ``median_price`` of its neighbourhood and an ``outcome``.
 
@@ -31,9 +46,42 @@ def judge_ticks(
     """
     if reach < 1 or factor <= 1 or slice_seconds < 1:
         raise ValueError("reach and slice length must be at least 1, and the factor above 1")
+    small, busy = _split_days(ticks.withColumn("day", F.to_date("ts")), whole_day_rows)
+    medians = _medians_of_whole_days(small, reach).unionByName(_medians_of_sliced_days(busy, reach, slice_seconds))
+
+    price, median = F.col("price"), F.col("median_price")
+    is_spike = (price > factor * median) | (factor * price < median)
+    return medians.withColumn("outcome", F.when(median.isNull(), NO_PRICE).when(is_spike, SPIKE).otherwise(KEPT))
+
+
+def _split_days(ticks: DataFrame, whole_day_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The ticks of the instruments' days that are small and have a definite order, and those of all other days.
+
+    The others are broadcast as short hashes, of which there are 2^20 at most, however large the feed is. A small
+    day that shares such a hash is sliced too, which changes no result.
+    """
+    day_hash = F.xxhash64(*_DAY).bitwiseAND(2**_DAY_HASH_BITS - 1)
+    needs_slices = (F.count("*") > whole_day_rows) | F.bool_or(F.isnull("ts") | F.isnull("seq"))
+    days = ticks.groupBy(*_DAY).agg(needs_slices.alias("needs_slices")).where("needs_slices")
+    hashes, is_listed = F.broadcast(days.select(day_hash.alias("listed")).distinct()), day_hash == F.col("listed")
+    return ticks.join(hashes, is_listed, "left_anti"), ticks.join(hashes, is_listed, "left_semi")
+
+
+def _medians_of_whole_days(ticks: DataFrame, reach: int) -> DataFrame:
+    """Each tick once, with a ``median_price`` if it is priced. A replay sorts next to its original and is dropped."""
+    values = ("ts", "seq", "price", "quantity")
+    in_day = Window.partitionBy(*_DAY, "is_priced").orderBy(*values)
+    is_replay = reduce(and_, (F.lag(value).over(in_day).eqNullSafe(F.col(value)) for value in values))
+    marked = ticks.withColumn("is_priced", F.col("price") > 0).withColumn("is_replay", is_replay)
+    medians = _with_median(marked.where("NOT is_replay"), in_day, reach)
+    return medians.select(*TICK_COLUMNS, F.when(F.col("is_priced"), F.col("median_price")).alias("median_price"))
+
+
+def _medians_of_sliced_days(ticks: DataFrame, reach: int, slice_seconds: int) -> DataFrame:
+    """The same for days of any size. Replays collapse before the first shuffle, however many there are."""
     sliced = trades(ticks).withColumns({"day": F.to_date("ts"), "slice": bucket_start(F.col("ts"), slice_seconds)})
-    in_day = Window.partitionBy(*INSTRUMENT, "day").orderBy("ts", "seq")
-    in_slice = Window.partitionBy(*INSTRUMENT, "day", "slice").orderBy("ts", "seq")
+    in_day = Window.partitionBy(*_DAY).orderBy("ts", "seq")
+    in_slice = Window.partitionBy(*_DAY, "slice").orderBy("ts", "seq")
 
     def has_on_both_sides(count: int) -> Column:
         return F.lag("seq", count).over(in_slice).isNotNull() & F.lead("seq", count).over(in_slice).isNotNull()
@@ -41,12 +89,8 @@ def judge_ticks(
     placed = sliced.withColumns({"is_inner": has_on_both_sides(reach), "is_deep": has_on_both_sides(2 * reach)})
     inner = _with_median(placed, in_slice, reach).where("is_inner")
     edges = _with_median(placed.where("NOT is_deep"), in_day, reach).where("NOT is_inner")
-
-    price, median = F.col("price"), F.col("median_price")
-    outcome = F.when((price > factor * median) | (factor * price < median), SPIKE).otherwise(KEPT)
-    judged = inner.union(edges).select(*TICK_COLUMNS, median, outcome.alias("outcome"))
     unpriced = ticks.where("price IS NULL OR price <= 0").select(*TICK_COLUMNS).distinct()
-    return judged.unionByName(unpriced.withColumn("outcome", F.lit(NO_PRICE)), allowMissingColumns=True)
+    return inner.union(edges).select(*TICK_COLUMNS, "median_price").unionByName(unpriced, allowMissingColumns=True)
 
 
 def _with_median(ticks: DataFrame, order: WindowSpec, reach: int) -> DataFrame:
